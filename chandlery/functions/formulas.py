@@ -1,0 +1,23 @@
+"""Glue between formulas written as SQL text and the DataFrame API."""
+
+from pyspark.sql import Column
+from pyspark.sql import functions as F
+
+SO_FAR = "ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW"
+EARLIER = "ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING"
+WHOLE = "ROWS BETWEEN UNBOUNDED PRECEDING AND UNBOUNDED FOLLOWING"
+
+
+def formulas(**sql: str) -> dict[str, Column]:
+    """Named formulas as `withColumns` takes them."""
+    return {name: F.expr(text) for name, text in sql.items()}
+
+
+def aliased(**sql: str) -> list[Column]:
+    """Named formulas as `select` and `agg` take them."""
+    return [F.expr(f"{text} AS `{name}`") for name, text in sql.items()]
+
+
+def window(partition: tuple[str, ...], order: str) -> str:
+    """The inside of an `OVER` clause, to which a frame can be appended."""
+    return f"PARTITION BY {', '.join(partition)} ORDER BY {order}"

@@ -1,0 +1,343 @@
+"""The formulas of the technical indicators, for `operators.indicators.with_indicators`.
+
+Windows count bars, not time, and a window that is short or holds a null gives null.
+Working columns carry their parameters in their names (`close_std20`), so indicators that need
+the same one share it.
+"""
+
+from collections.abc import Sequence
+from dataclasses import dataclass, field, replace
+from itertools import zip_longest
+from math import ceil, gcd, isqrt
+from typing import Self
+
+from chandlery.functions.formulas import SO_FAR
+from chandlery.functions.numbers import double, finite
+
+# Stands for the series' own PARTITION BY and ORDER BY until the indicator is applied.
+SERIES = "<series>"
+
+# Exchanges quote at most eight decimals. Counted in these steps, prices are whole numbers.
+_TICKS_PER_UNIT = "1e8"
+# Doubles add whole numbers without error up to here.
+_EXACT_LIMIT = 2**53
+# Sums that are not exact count as equal when they differ by less than this share.
+_ROUNDING_SHARE = 1e-14
+# Spark adds up a sliding frame anew for each row, so longer sums are built from shorter ones.
+_LONGEST_DIRECT_SUM = 25
+_MOST_PIECES = 16
+
+_BAR_NUMBER = {"bar_number": f"row_number() OVER ({SERIES})"}
+
+Steps = tuple[dict[str, str], ...]
+
+
+@dataclass(frozen=True)
+class Average:
+    """A recursive average of the formula `value`, whose newest value has weight `alpha`."""
+
+    name: str
+    value: str
+    alpha: float
+    keeps_previous: bool = False
+
+
+@dataclass(frozen=True)
+class Indicator:
+    """Named output columns and the work behind them.
+
+    `steps` add working columns, each step seeing those before it. `columns` are outputs read
+    from the working columns, and `smoothed_columns` are outputs read from the `averages`.
+    A bar's outputs depend on at most `lookback` earlier and `lookahead` later bars, apart from
+    the averages, which remember everything.
+    """
+
+    inputs: tuple[str, ...] = ("close",)
+    lookback: int = 0
+    lookahead: int = 0
+    steps: Steps = ()
+    columns: dict[str, str] = field(default_factory=dict)
+    averages: tuple[Average, ...] = ()
+    smoothed_columns: dict[str, str] = field(default_factory=dict)
+
+    @property
+    def names(self) -> list[str]:
+        """The output columns."""
+        return [*self.columns, *self.smoothed_columns]
+
+    def only(self, *names: str) -> Self:
+        """Keep these outputs. If none of them is smoothed, the Python pass is spared."""
+        if unknown := set(names) - set(self.names):
+            raise ValueError(f"no such indicator columns: {sorted(unknown)}")
+        columns, smoothed = (
+            {name: sql for name, sql in outputs.items() if name in names}
+            for outputs in (self.columns, self.smoothed_columns)
+        )
+        averages = self.averages if smoothed else ()
+        return replace(self, columns=columns, averages=averages, smoothed_columns=smoothed)
+
+    def suffixed(self, suffix: str) -> Self:
+        """Rename the outputs, so that several settings of an indicator fit in one frame."""
+        columns, smoothed = (
+            {name + suffix: sql for name, sql in outputs.items()}
+            for outputs in (self.columns, self.smoothed_columns)
+        )
+        return replace(self, columns=columns, smoothed_columns=smoothed)
+
+
+def merged_steps(*all_steps: Steps) -> Steps:
+    """Run several lists of steps side by side, so that each depth is one window operator."""
+    return tuple(
+        {name: sql for step in same_depth for name, sql in step.items()}
+        for same_depth in zip_longest(*all_steps, fillvalue={})
+    )
+
+
+def sma(*lengths: int) -> Indicator:
+    """`sma<n>`, the mean of the last n closes, for each length.
+
+    Closes are summed as whole ticks, which is exact, so flat prices give exactly their own value.
+    Prices that do not fit the tick grid are summed as ordinary doubles.
+    """
+    _require_lengths(1, *lengths)
+    scaled = f"close * {_TICKS_PER_UNIT}"
+    ticks = f"IF(rint({scaled}) / {_TICKS_PER_UNIT} = close, rint({scaled}), {scaled})"
+    pieces, totals = {}, {}
+    for length in lengths:
+        terms = []
+        for offset, size in _pieces(length):
+            pieces[f"piece{size}"] = f"sum({_nan_if_null(ticks)}) OVER ({_trailing(size)})"
+            terms.append(f"lag(piece{size}, {offset}) OVER ({SERIES})" if offset else f"piece{size}")
+        totals[f"ticks{length}"] = f"IF(bar_number >= {length}, {_added(terms)}, NULL)"
+    return Indicator(
+        lookback=max(lengths) - 1,
+        steps=(_BAR_NUMBER | pieces, totals),
+        columns={f"sma{n}": f"{finite(f'ticks{n}')} / ({n} * {_TICKS_PER_UNIT})" for n in lengths},
+    )
+
+
+def sma_signals(lengths: Sequence[int] = (20, 50, 200)) -> Indicator:
+    """The moving averages, whether fast exceeds medium and medium exceeds slow, and the crosses.
+
+    A signal is 1 or 0, and 0 on a tie or a missing average. A cross is the signal's change
+    since the previous bar.
+    """
+    if len(lengths) < 2:
+        raise ValueError("crosses need at least two moving averages")
+    ordered = sorted(lengths)
+    fast, medium, slow = ordered[0], ordered[-2], ordered[-1]
+    averages = sma(*ordered)
+    crosses, columns = {}, dict(averages.columns)
+    for label, short, long in (("fast_medium", fast, medium), ("medium_slow", medium, slow)):
+        above = _mean_exceeds(short, long)
+        crosses[f"above{short}_{long}"] = above
+        crosses[f"was_above{short}_{long}"] = f"lag({above}) OVER ({SERIES})"
+        columns[f"signal_{label}"] = f"above{short}_{long}"
+        columns[f"cross_{label}"] = f"above{short}_{long} - was_above{short}_{long}"
+    return Indicator(lookback=slow, steps=(*averages.steps, crosses), columns=columns)
+
+
+def rsi(length: int = 14) -> Indicator:
+    """Wilder's relative strength index, with the gains, losses and averages behind it.
+
+    The averages start as the plain mean of the first `length` changes. A missing change after
+    that leaves them, and the index, null for good.
+    """
+    _require_lengths(2, length)
+    change = finite("close_change")
+    moves = {
+        "gain": f"CASE WHEN {change} > 0 THEN close_change WHEN {change} <= 0 THEN 0D END",
+        "loss": f"CASE WHEN {change} < 0 THEN -close_change WHEN {change} >= 0 THEN 0D END",
+    }
+    averages = tuple(
+        Average(
+            f"wilder_{name}{length}",
+            f"CASE WHEN bar_number > {length + 1} THEN {_nan_if_null(move)}"
+            f" WHEN bar_number = {length + 1} THEN {_nan_if_null(f'mean_{name}')} END",
+            alpha=1 / length,
+        )
+        for name, move in moves.items()
+    )
+    gain, loss = (f"nanvl({average.name}, NULL)" for average in averages)
+    return Indicator(
+        lookback=length + 1,
+        steps=(
+            _BAR_NUMBER | {"close_change": f"close - lag(close) OVER ({SERIES})"},
+            {f"mean_{name}": f"avg({sql}) OVER ({SERIES} {SO_FAR})" for name, sql in moves.items()},
+        ),
+        columns={"change": change, **moves},
+        averages=averages,
+        smoothed_columns={
+            "avg_gain": gain,
+            "avg_loss": loss,
+            "rsi": f"CASE WHEN {loss} > 0 THEN 100 - 100 / (1 + {gain} / {loss})"
+            f" WHEN {gain} > 0 THEN 100D END",
+        },
+    )
+
+
+def bollinger(length: int = 20, k: float = 2.0) -> Indicator:
+    """Bands `k` sample deviations around the mean close; `signal_bb` is 1 below and -1 above."""
+    _require_lengths(2, length)
+    steps, mid, std = _rolling_moments("close", "close", length)
+    upper, lower = (f"({mid} {sign} {double(k)} * {std})" for sign in "+-")
+    return Indicator(
+        lookback=length - 1,
+        steps=steps,
+        columns={
+            "bb_mid": mid,
+            "bb_std": std,
+            "bb_upper": upper,
+            "bb_lower": lower,
+            "signal_bb": f"CASE WHEN close > {upper} THEN -1 WHEN close < {lower} THEN 1 ELSE 0 END",
+        },
+    )
+
+
+def ema(span: int = 40) -> Indicator:
+    """The exponential average of the close, and the sign of its change as `trend_direction`."""
+    _require_lengths(2, span)
+    average = Average(f"ema_close{span}", "close", alpha=2 / (span + 1), keeps_previous=True)
+    return Indicator(
+        averages=(average,),
+        smoothed_columns={
+            "close_ema": average.name,
+            "trend_direction": f"int(signum({average.name} - {average.name}_previous))",
+        },
+    )
+
+
+def vsa(length: int = 20) -> Indicator:
+    """Volume spread analysis: how a bar's range (result) compares with its volume (effort).
+
+    Both become z-scores against the last `length` bars. `intensity` is the length of that pair,
+    `health` the part on which they agree and `churn` the part where effort outruns result.
+    `vsa_momentum` is the smoothed health, signed by the trend of the close.
+    """
+    _require_lengths(2, length)
+    spread = "(high - low)"
+    spread_steps, spread_mean, spread_std = _rolling_moments("spread", spread, length)
+    volume_steps, volume_mean, volume_std = _rolling_moments("volume", "volume", length)
+    result = f"try_divide({spread} - {spread_mean}, {spread_std})"
+    effort = f"try_divide(volume - {volume_mean}, {volume_std})"
+    close_loc = finite(f"try_divide(close - low, {spread})")
+    health = f"({result} + {effort}) / sqrt(2)"
+    smoothed = Average(f"ema_health{length}", health, alpha=2 / (length + 1))
+    trend = ema(2 * length)
+    trend_direction = trend.smoothed_columns["trend_direction"]
+    return Indicator(
+        inputs=("high", "low", "close", "volume"),
+        lookback=length - 1,
+        steps=merged_steps(spread_steps, volume_steps),
+        columns={
+            "spread": finite(spread),
+            "close_loc": close_loc,
+            "direction": f"2 * {close_loc} - 1",
+            "spread_z": result,
+            "volume_z": effort,
+            "intensity": f"sqrt({result} * {result} + {effort} * {effort})",
+            "health": health,
+            "churn": f"({effort} - {result}) / sqrt(2)",
+        },
+        averages=(smoothed, *trend.averages),
+        smoothed_columns={
+            "health_smooth": smoothed.name,
+            "trend_direction": trend_direction,
+            "vsa_momentum": f"{smoothed.name} * {trend_direction}",
+        },
+    )
+
+
+def later_closes(*horizons: int) -> Indicator:
+    """`close_after<n>`, the close n bars later: the outcome that signals are judged against."""
+    _require_lengths(1, *horizons)
+    leads = {f"close_after{n}": f"lead(close, {n}) OVER ({SERIES})" for n in horizons}
+    return Indicator(lookahead=max(horizons), steps=(leads,), columns={n: n for n in leads})
+
+
+def next_bar() -> Indicator:
+    """`next_ts` and `next_close`, the time and the close of the following bar."""
+    leads = {
+        "next_ts": f"lead(timestamp) OVER ({SERIES})",
+        "next_close": f"lead(close) OVER ({SERIES})",
+    }
+    return Indicator(lookahead=1, steps=(leads,), columns={name: name for name in leads})
+
+
+def context_start(order: str, bars: int) -> Indicator:
+    """`context_from`, where the last `bars` bars begin: what a resumed run must read again."""
+    start = (
+        f"coalesce(lag({order}, {max(bars - 1, 0)}) OVER ({SERIES}),"
+        f" first({order}) OVER ({SERIES} {SO_FAR}))"
+    )
+    return Indicator(
+        inputs=(),
+        lookback=bars,
+        steps=({"context_from": start},),
+        columns={"context_from": "context_from"},
+    )
+
+
+def _trailing(length: int) -> str:
+    return f"{SERIES} ROWS BETWEEN {length - 1} PRECEDING AND CURRENT ROW"
+
+
+def _nan_if_null(value: str) -> str:
+    """Aggregates skip a null but are spoiled by NaN, which saves counting each window's values."""
+    return f"coalesce({value}, double('nan'))"
+
+
+def _pieces(length: int) -> list[tuple[int, int]]:
+    """Cover `length` bars with short windows, each given as (bars back, size)."""
+    size = max(_LONGEST_DIRECT_SUM, ceil(length / _MOST_PIECES))
+    return [(offset, min(size, length - offset)) for offset in range(0, length, size)]
+
+
+def _mean_exceeds(short: int, long: int) -> str:
+    """1 if one mean exceeds another, compared without dividing, so that exact ties stay ties."""
+    shared = gcd(short, long)
+    left, right = f"ticks{short} * {long // shared}", f"ticks{long} * {short // shared}"
+    is_exact = " AND ".join(
+        f"ticks{n} = rint(ticks{n}) AND abs(ticks{n}) < {_EXACT_LIMIT}" for n in (short, long)
+    )
+    margin = f"IF({is_exact}, 0D, {double(_ROUNDING_SHARE)} * abs({right}))"
+    return f"IF(nanvl({left} - {right}, 0D) > {margin}, 1, 0)"
+
+
+def _rolling_moments(name: str, value: str, length: int) -> tuple[Steps, str, str]:
+    """Steps for the mean and sample deviation of `value`, and the two columns that hold them.
+
+    The window is pooled from equal pieces (Chan, Golub and LeVeque, 1979). No large squares are
+    subtracted, and equal values give a deviation of exactly 0 and themselves as the mean.
+    """
+    count = max(n for n in range(1, min(isqrt(length), _MOST_PIECES) + 1) if length % n == 0)
+    size = length // count
+    total, variance = f"{name}_sum{size}", f"{name}_variance{size}"
+    pieces = {
+        total: f"sum({_nan_if_null(value)}) OVER ({_trailing(size)})",
+        variance: f"var_pop({_nan_if_null(value)}) OVER ({_trailing(size)})",
+    }
+    offsets = range(size, length, size)
+    earlier = {f"{p}_lag{n}": f"lag({p}, {n}) OVER ({SERIES})" for p in pieces for n in offsets}
+
+    shifts = [f"({total}_lag{offset} - {total})" for offset in offsets]
+    shift = _added(shifts)
+    within = f"{size} * {_added([variance, *(f'{variance}_lag{offset}' for offset in offsets)])}"
+    between = f"({_added([f'{s} * {s}' for s in shifts])} - {shift} * {shift} / {count}) / {size}"
+    squares, mean, std = (f"{name}_{moment}{length}" for moment in ("squares", "mean", "std"))
+    is_whole = f"bar_number >= {length} AND {squares} < double('inf')"
+    moments = {
+        mean: f"IF({is_whole}, IF({squares} = 0, {value}, {total} / {size} + {shift} / {length}),"
+        " NULL)",
+        std: f"IF({is_whole}, sqrt({squares} / {length - 1}), NULL)",
+    }
+    return (_BAR_NUMBER | pieces, earlier, {squares: f"{within} + {between}"}, moments), mean, std
+
+
+def _added(terms: Sequence[str]) -> str:
+    return f"({' + '.join(terms) or '0D'})"
+
+
+def _require_lengths(least: int, *lengths: int) -> None:
+    if not lengths or min(lengths) < least:
+        raise ValueError(f"lengths must be at least {least}, got {list(lengths)}")

@@ -1,0 +1,25 @@
+"""First come, first served admission of positions to a fixed number of places."""
+
+import heapq
+from collections.abc import Sequence
+
+import numpy as np
+
+
+def admit(
+    entries: np.ndarray, exits: np.ndarray, places: int, taken_until: Sequence[int]
+) -> np.ndarray:
+    """Which candidates, given in order of arrival, find a free place.
+
+    `taken_until` holds the exit times of the positions that occupy places at the start. An exit
+    frees its place for an entry at the same time.
+    """
+    occupied = sorted(taken_until)
+    admitted = np.zeros(len(entries), dtype=bool)
+    for index, (entry, leaves) in enumerate(zip(entries.tolist(), exits.tolist())):
+        while occupied and occupied[0] <= entry:
+            heapq.heappop(occupied)
+        if len(occupied) < places:
+            heapq.heappush(occupied, leaves)
+            admitted[index] = True
+    return admitted

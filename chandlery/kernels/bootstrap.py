@@ -1,0 +1,11 @@
+"""Resampling one stratum of trades."""
+
+import numpy as np
+
+
+def resampled_sums(values: np.ndarray, resamples: int, seed: tuple[int, ...]) -> np.ndarray:
+    """The sum of `values`, followed by the sums of that many draws of them with replacement."""
+    values = np.sort(values)
+    random = np.random.default_rng(seed)
+    drawn = (values[random.integers(len(values), size=len(values))] for _ in range(resamples))
+    return np.array([values.sum(), *(sample.sum() for sample in drawn)])
