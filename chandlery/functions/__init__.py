@@ -1 +1 @@
-"""Column formulas. Each is Spark SQL text, so it fits `selectExpr`, `where` and other formulas."""
+"""Column functions and window frames that fit any DataFrame."""

@@ -1,34 +1,39 @@
 """Numbers from text, and arithmetic in which a missing value is null rather than NaN."""
 
-# The characters that a decimal number padded with ASCII white space can hold.
-_NUMBER_CHARACTERS = r"\A[0123456789.eE+\-\x20\t\n\x0B\f\r]*\z"
+import math
 
+from pyspark.sql import Column
+from pyspark.sql import functions as F
 
-def double(value: float) -> str:
-    """A finite double literal. A plain `1.5` would be a decimal in Spark SQL."""
-    return f"({float(value)!r}D)"
+# The characters that a decimal number padded with ASCII white space can hold.
+_NUMBER_CHARACTERS = r"\A[0123456789.eE+\-\x20\t\n\x0B\f\r]*\z"
 
 
-def finite(value: str) -> str:
+def finite(value: Column) -> Column:
     """`value`, with NaN and the infinities turned into null."""
-    return f"CASE WHEN abs({value}) < double('inf') THEN {value} END"
+    return F.when(F.abs(value) < math.inf, value)
 
 
-def parse_number(text: str) -> str:
+def parse_number(text: Column) -> Column:
     """The double that `text` spells in decimal notation, or null.
 
     Spark's cast knows the grammar, but also takes `NaN`, `1.5d` and hexadecimal, which the
     character test rules out. Overflow still gives infinity, so follow this with `finite`.
     """
-    return f"CASE WHEN {text} RLIKE r'{_NUMBER_CHARACTERS}' THEN try_cast({text} AS DOUBLE) END"
+    return F.when(text.rlike(_NUMBER_CHARACTERS), text.try_cast("double"))
 
 
-def rounded(value: str, decimals: int) -> str:
-    """`value` rounded for ranking or binning, without `round`'s detour through decimals."""
-    return f"(rint(({value}) * 1e{decimals}) / 1e{decimals} + 0D)"
+def rounded(value: Column, decimals: int) -> Column:
+    """`value` rounded for ranking or binning, without `round`'s slow detour through decimals."""
+    scale = 10.0**decimals
+    return unsigned_zero(F.rint(value * scale) / scale)
 
 
-def clamped(value: str, low: float, high: float) -> str:
+def clamped(value: Column, low: float, high: float) -> Column:
     """`value` limited to a range. Null stays null."""
-    low, high = double(low), double(high)
-    return f"CASE WHEN {value} < {low} THEN {low} WHEN {value} > {high} THEN {high} ELSE {value} END"
+    return F.when(value < low, low).when(value > high, high).otherwise(value)
+
+
+def unsigned_zero(value: Column) -> Column:
+    """`value`, with -0.0 turned into 0.0."""
+    return value + 0.0

@@ -7,67 +7,79 @@ times around a clock change, so none of them is used here.
 import re
 from datetime import UTC, datetime
 
-_EPOCH = "TIMESTAMP_NTZ '1970-01-01 00:00:00'"
+from pyspark.sql import Column
+from pyspark.sql import functions as F
+
+_EPOCH = datetime(1970, 1, 1)
 # Seconds in each unit of an interval name such as `15m`.
-_UNIT_SECONDS = {"s": 1, "m": 60, "h": 3_600, "d": 86_400}
+_UNIT_SECONDS = {"s": 1, "m": 60, "h": 3_600, "d": 86_400, "w": 604_800}
 
 
-def timestamp(moment: datetime) -> str:
-    """A timestamp literal. A moment without a zone is taken as UTC."""
+def instant(moment: datetime) -> Column:
+    """A time literal. A moment without a zone is taken as UTC."""
     if moment.tzinfo is not None:
         moment = moment.astimezone(UTC).replace(tzinfo=None)
-    return f"TIMESTAMP_NTZ '{moment.isoformat(sep=' ')}'"
+    return F.lit(moment.isoformat()).cast("timestamp_ntz")
 
 
-def within(time: str, start: datetime | None, end: datetime | None) -> str:
+def within(time: Column, start: datetime | None, end: datetime | None) -> Column:
     """Whether `time` lies in a range. Bounds are inclusive, and a missing one is open."""
-    after_start = "true" if start is None else f"{time} >= {timestamp(start)}"
-    before_end = "true" if end is None else f"{time} <= {timestamp(end)}"
-    return f"({after_start} AND {before_end})"
+    after_start = F.lit(True) if start is None else time >= instant(start)
+    return after_start if end is None else after_start & (time <= instant(end))
 
 
-def micros_between(earlier: str, later: str) -> str:
-    """Microseconds from one time to another."""
-    return f"bigint(CAST({later} - {earlier} AS DECIMAL(20, 6)) * 1000000)"
+def in_micros(duration: Column) -> Column:
+    """The difference between two times as a number of microseconds."""
+    return (_in_seconds(duration) * 1_000_000).cast("long")
 
 
-def epoch_micros(time: str) -> str:
+def epoch_micros(time: Column) -> Column:
     """Microseconds since the epoch."""
-    return micros_between(_EPOCH, time)
+    return in_micros(time - instant(_EPOCH))
 
 
-def epoch_millis(time: str) -> str:
+def epoch_millis(time: Column) -> Column:
     """Whole milliseconds since the epoch, rounded down."""
-    return f"bigint(floor(CAST({time} - {_EPOCH} AS DECIMAL(20, 6)) * 1000))"
+    return F.floor(_in_seconds(time - instant(_EPOCH)) * 1_000).cast("long")
 
 
-def from_epoch_millis(millis: str) -> str:
+def from_epoch_millis(millis: Column) -> Column:
     """The time that many milliseconds after the epoch."""
-    return f"timestampadd(MILLISECOND, {millis}, {_EPOCH})"
+    return F.timestamp_add("MILLISECOND", millis, instant(_EPOCH))
+
+
+def day_of(time: Column) -> Column:
+    """The date that holds `time`."""
+    return time.cast("date")
 
 
-def epoch_hour(time: str) -> str:
+def epoch_hour(time: Column) -> Column:
     """The number of the clock hour that holds `time`."""
-    return f"(bigint(unix_date(date({time}))) * 24 + hour({time}))"
+    return F.unix_date(day_of(time)) * 24 + F.hour(time)
 
 
-def week_start(time: str) -> str:
+def week_start(time: Column) -> Column:
     """The date of the Monday on or before `time`."""
-    return f"trunc(date({time}), 'WEEK')"
+    return F.trunc(day_of(time), "week")
 
 
 def interval_seconds(interval: str) -> int:
-    """The length of an interval such as `4h`, which must divide a day evenly."""
-    match = re.fullmatch(r"([1-9][0-9]*)([smhd])", interval)
-    seconds = int(match[1]) * _UNIT_SECONDS[match[2]] if match else None
-    if seconds is None or _UNIT_SECONDS["d"] % seconds:
-        raise ValueError(f"{interval!r} is not an interval that divides a day, such as '4h'")
-    return seconds
+    """The length of an interval such as `15m` or `4h`."""
+    match = re.fullmatch(r"([1-9][0-9]*)([smhdw])", interval)
+    if match is None:
+        raise ValueError(f"{interval!r} is not an interval of fixed length, such as '4h'")
+    return int(match[1]) * _UNIT_SECONDS[match[2]]
 
 
-def bucket_start(time: str, interval: str) -> str:
+def bucket_start(time: Column, interval: str) -> Column:
     """The start of the bucket that holds `time`, with buckets aligned to midnight."""
-    seconds = interval_seconds(interval)
-    midnight = f"CAST(date({time}) AS TIMESTAMP_NTZ)"
-    offset = f"bigint({time} - {midnight}) DIV {seconds} * {seconds}"
-    return f"timestampadd(SECOND, {offset}, {midnight})"
+    length = interval_seconds(interval)
+    if _UNIT_SECONDS["d"] % length:
+        raise ValueError(f"buckets of {interval!r} do not divide a day evenly")
+    midnight = day_of(time).cast("timestamp_ntz")
+    buckets_before = F.floor((time - midnight).cast("long") / length)
+    return F.timestamp_add("SECOND", buckets_before * length, midnight)
+
+
+def _in_seconds(duration: Column) -> Column:
+    return duration.cast("decimal(20, 6)")

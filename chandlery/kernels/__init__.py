@@ -1,11 +1,11 @@
 """The few numeric steps that Spark has no expression for. Each sees one bounded group of rows.
 
-These modules travel with the tasks that call them, so executors need only NumPy, pandas and
-PyArrow, and not this package. They must import nothing else from it.
+They travel with the tasks that call them, so executors need only NumPy, pandas and PyArrow, and
+not this package.
 """
 
-import sys
-
 from pyspark import cloudpickle
 
-cloudpickle.register_pickle_by_value(sys.modules[__name__])
+import chandlery
+
+cloudpickle.register_pickle_by_value(chandlery)

@@ -1,94 +1,91 @@
 """Exponential smoothing of one chunk, and the summary that carries it across chunks.
 
-The average starts at the first value. A null repeats it and ages it by one bar. A NaN turns it
-into NaN for good. `alpha` is the weight of the newest value.
+The average starts at the first value, and `alpha` is the weight of the newest one. NaN stands for
+a missing value, which repeats the average and ages it by one bar. Infinity stays for good.
 """
 
+import math
 from typing import NamedTuple
 
 import numpy as np
 import pandas as pd
-import pyarrow as pa
 
 
 class State(NamedTuple):
-    """The average after some bar (None before the first value) and the nulls seen since."""
+    """The average after some bar (NaN before the first value) and the values missed since."""
 
-    level: float | None = None
+    level: float = math.nan
     gap: int = 0
 
 
+class Smoothed(NamedTuple):
+    """For each bar of a chunk: the average after it and before it, and its state's `gap`."""
+
+    levels: np.ndarray
+    previous: np.ndarray
+    gaps: np.ndarray
+
+
 class Summary(NamedTuple):
     """What a chunk does to whatever state it starts from.
 
-    After `lead` nulls comes the value `first`. Smoothed on its own the chunk ends at `last`,
-    `gap` nulls after its final value, and `last` moves by `weight` times any change in the
+    After `lead` missing values comes the value `first`. Smoothed on its own the chunk ends at
+    `last`, `gap` bars after its final value, and `last` moves by `weight` times any change in the
     average at `first`.
     """
 
     lead: int
-    first: float | None = None
-    last: float | None = None
+    first: float = math.nan
+    last: float = math.nan
     weight: float = 1.0
     gap: int = 0
 
 
-def smooth(values: pa.Array, alpha: float, state: State) -> pa.Array:
-    """The average after each of `values`, continuing from `state`."""
-    places = _places(values)
-    numbers = np.array(values.to_numpy(zero_copy_only=False), dtype=float)
-    lead = places[0] if places.size else len(numbers)
+def smooth(values: np.ndarray, alpha: float, state: State) -> Smoothed:
+    """The average along `values`, continuing from `state`."""
+    places = np.flatnonzero(~np.isnan(values))
+    levels = np.full(len(values) + 1, state.level)
     if places.size:
-        numbers[lead] = _blend(state, numbers[lead], alpha, lead)
-
-    levels = np.array(pd.Series(numbers).ewm(alpha=alpha, adjust=False).mean())
-    spoiled = places[np.isnan(numbers[places])]
-    if spoiled.size:
-        levels[spoiled[0] :] = np.nan
-    if state.level is None:
-        return pa.array(levels, mask=np.arange(len(levels)) < lead)
-    levels[:lead] = state.level
-    return pa.array(levels)
+        lead = places[0]
+        numbers = values[lead:].copy()
+        numbers[0] = _blend(state, numbers[0], alpha, lead)
+        averaged = pd.Series(numbers).ewm(alpha=alpha, adjust=False).mean().to_numpy()
+        levels[lead + 1 :] = np.where(np.logical_or.accumulate(np.isinf(numbers)), np.inf, averaged)
 
-
-def gaps(values: pa.Array, state: State) -> pa.Array:
-    """For each bar, how many bars ago the latest value came."""
-    places = _places(values)
     latest = np.full(len(values), -1 - state.gap)
     latest[places] = places
-    return pa.array(np.arange(len(values)) - np.maximum.accumulate(latest))
+    return Smoothed(levels[1:], levels[:-1], np.arange(len(values)) - np.maximum.accumulate(latest))
 
 
-def summarise(values: pa.Array, alpha: float) -> Summary:
+def summarise(values: np.ndarray, alpha: float) -> Summary:
     """Reduce a chunk to five numbers."""
-    places = _places(values)
+    places = np.flatnonzero(~np.isnan(values))
     if not places.size:
         return Summary(lead=len(values))
+    alone = smooth(values, alpha, State())
     aged = (1 - alpha) ** np.diff(places)
     return Summary(
         lead=int(places[0]),
-        first=values[places[0]].as_py(),
-        last=smooth(values, alpha, State())[-1].as_py(),
+        first=float(values[places[0]]),
+        last=float(alone.levels[-1]),
         weight=float(np.prod(aged / (aged + alpha))),
-        gap=int(len(values) - 1 - places[-1]),
+        gap=int(alone.gaps[-1]),
     )
 
 
 def advance(state: State, chunk: Summary, alpha: float) -> State:
     """The state after a chunk, from the state before it and its summary alone."""
-    if chunk.first is None:
+    if math.isnan(chunk.first):
         return State(state.level, state.gap + chunk.lead)
+    if math.isinf(state.level) or math.isinf(chunk.last):
+        return State(math.inf, chunk.gap)
     shift = _blend(state, chunk.first, alpha, chunk.lead) - chunk.first
     return State(chunk.last + chunk.weight * shift, chunk.gap)
 
 
-def _places(values: pa.Array) -> np.ndarray:
-    return np.flatnonzero(values.is_valid().to_numpy(zero_copy_only=False))
-
-
-def _blend(state: State, value: float, alpha: float, nulls: int) -> float:
+def _blend(state: State, value: float, alpha: float, missed: int) -> float:
     """One step of the average. Equal inputs skip the arithmetic, so a constant stays exact."""
-    if state.level is None or state.level == value:
+    if math.isnan(state.level) or state.level == value:
         return value
-    aged = (1 - alpha) ** (state.gap + nulls + 1)
+    aged = (1 - alpha) ** (state.gap + missed + 1)
     return (aged * state.level + alpha * value) / (aged + alpha)

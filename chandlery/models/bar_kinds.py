@@ -4,54 +4,56 @@ The points are reduced once to the means of small grid cells, and k-means runs o
 by their counts. Its many passes then cost the same for a trillion points as for a million.
 """
 
+import math
 from concurrent.futures import ThreadPoolExecutor
 
 from pyspark import inheritable_thread_target
 from pyspark.ml.clustering import KMeans, KMeansModel
 from pyspark.ml.functions import array_to_vector
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from chandlery.functions.formulas import aliased
-from chandlery.functions.numbers import clamped, double
+from chandlery.functions.columns import named, sum_of
+from chandlery.functions.numbers import clamped
+from chandlery.scratch import stage
 from chandlery.sources.table import Table
 
 Centres = list[tuple[float, float, float]]
 
-_COORDINATES = ("spread_z", "volume_z", clamped("close_loc", 0, 1))
 # Cell widths to try, from coarse to fine. None stands for the distinct points themselves.
 _CELL_WIDTHS = (1 / 8, 1 / 128, None)
 # A grid is fine enough if the scatter within its cells is at most this share of the k-means cost.
 _GRID_LOSS = 0.02
+_CELLS_PER_TASK = 50_000
 
 
 def learn_centres(points: DataFrame, kinds: int = 6, restarts: int = 4, seed: int = 0) -> Centres:
     """The best centres of several k-means runs, in sorted order; fewer if the points are few."""
     for width in _CELL_WIDTHS:
-        cells = _cells(points, width).persist()
-        try:
-            count, scatter = cells.agg(F.count("*"), F.sum("scatter")).first()
-            if count <= kinds:
-                centres = [row.mean for row in cells.collect()]
-                continue
-            model = _best_run(cells, kinds, range(seed, seed + restarts))
-            centres = model.clusterCenters()
-            if scatter <= _GRID_LOSS * model.summary.trainingCost:
-                break
-        finally:
-            cells.unpersist()
+        cells = stage(_cells(points, width))
+        count, scatter = cells.agg(F.count("*"), F.sum("scatter")).first()
+        if count <= kinds:
+            centres = [row.mean for row in cells.take(kinds)]
+            continue
+        partitions = math.ceil(count / _CELLS_PER_TASK)
+        model = _best_run(cells.coalesce(partitions), kinds, range(seed, seed + restarts))
+        centres = model.clusterCenters()
+        if scatter <= _GRID_LOSS * model.summary.trainingCost:
+            break
     return sorted(tuple(map(float, centre)) for centre in centres)
 
 
 def with_kind(points: DataFrame, centres: Centres) -> DataFrame:
     """Add `cluster_id`, the index of the nearest centre."""
-    distances = (
-        " + ".join(f"pow({axis} - {double(at)}, 2)" for axis, at in zip(_COORDINATES, centre))
-        for centre in centres
-    )
-    candidates = [f"struct({sql} AS distance, {i} AS kind)" for i, sql in enumerate(distances)]
-    nearest = f"least({', '.join(candidates)}).kind" if len(candidates) > 1 else "0"
-    return points.withColumn("cluster_id", F.expr(nearest))
+    coordinates = _coordinates()
+    distances = F.array(
+        *(
+            sum_of((axis - at) ** 2 for axis, at in zip(coordinates, centre, strict=True))
+            for centre in centres
+        )
+    ).cast("array<double>")
+    nearest = F.array_position(distances, F.array_min(distances)) - 1
+    return points.withColumn("cluster_id", nearest.cast("int"))
 
 
 def save_centres(centres: Centres, table: Table) -> None:
@@ -67,22 +69,27 @@ def load_centres(table: Table) -> Centres:
     return [tuple(row[1:]) for row in sorted(table.read().collect())]
 
 
+def _coordinates() -> list[Column]:
+    return [F.col("spread_z"), F.col("volume_z"), clamped(F.col("close_loc"), 0.0, 1.0)]
+
+
 def _cells(points: DataFrame, width: float | None) -> DataFrame:
+    coordinates, count = _coordinates(), F.count("*")
     cell = {
-        f"cell{i}": axis if width is None else f"floor({axis} / {double(width)})"
-        for i, axis in enumerate(_COORDINATES)
+        f"cell{index}": axis if width is None else F.floor(axis / width)
+        for index, axis in enumerate(coordinates)
     }
-    summary = aliased(
-        mean=f"array({', '.join(f'avg({axis})' for axis in _COORDINATES)})",
-        weight="double(count(*))",
-        scatter=f"count(*) * ({' + '.join(f'var_pop({axis})' for axis in _COORDINATES)})",
+    return points.groupBy(*named(cell)).agg(
+        F.array(*map(F.avg, coordinates)).alias("mean"),
+        count.cast("double").alias("weight"),
+        (count * sum_of(map(F.var_pop, coordinates))).alias("scatter"),
     )
-    cells = points.groupBy(*aliased(**cell)).agg(*summary)
-    return cells.sortWithinPartitions(*cell).withColumn("features", array_to_vector("mean"))
 
 
 def _best_run(cells: DataFrame, kinds: int, seeds: range) -> KMeansModel:
     """The cheapest of the runs that left the fewest clusters empty."""
+    cells = cells.sortWithinPartitions("cell0", "cell1", "cell2")
+    cells = cells.select(array_to_vector("mean").alias("features"), "weight")
 
     @inheritable_thread_target(cells.sparkSession)
     def run(seed: int) -> tuple[tuple, KMeansModel]:

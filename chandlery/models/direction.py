@@ -9,18 +9,18 @@ from pyspark.ml.feature import VectorAssembler
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from chandlery.functions.indicators import next_bar
-from chandlery.functions.numbers import clamped, double
-from chandlery.functions.times import timestamp
-from chandlery.operators.candles import KEY
+from chandlery.functions.columns import sum_of
+from chandlery.functions.numbers import clamped
+from chandlery.functions.times import instant
+from chandlery.indicators import NextBar
 from chandlery.operators.series import Series
 from chandlery.operators.strategy import strategy_signals
 from chandlery.parameters import DEFAULT_PARAMS, StrategyParams
+from chandlery.schema import KEY
 from chandlery.scratch import stage
 from chandlery.sources.table import Table
 
-FEATURES = (
-    "regime",
+_INDICATORS = (
     "signal_fast_medium",
     "rsi",
     "signal_bb",
@@ -29,6 +29,7 @@ FEATURES = (
     "vsa_momentum",
     "close_loc",
 )
+FEATURES = ("regime", *_INDICATORS)
 
 
 def direction_examples(
@@ -36,8 +37,8 @@ def direction_examples(
 ) -> DataFrame:
     """The tradable bars that have all `FEATURES` and a next bar, with `next_ts` and `went_up`."""
     return (
-        strategy_signals(candles, params, also=FEATURES, extra=[next_bar()])
-        .withColumn("close_loc", F.expr(clamped("close_loc", 0, 1)))
+        strategy_signals(candles, params, NextBar(), also=[*_INDICATORS, "next_ts", "next_close"])
+        .withColumn("close_loc", clamped(F.col("close_loc"), 0.0, 1.0))
         .selectExpr(*KEY, *FEATURES, "next_ts", "next_close > close AS went_up")
         .dropna()
     )
@@ -68,20 +69,20 @@ class DirectionModel:
 
     def save(self, table: Table) -> None:
         """Store the model as one row per feature."""
-        rows = [("intercept", self.intercept), *zip(FEATURES, self.weights)]
+        rows = [("intercept", self.intercept), *zip(FEATURES, self.weights, strict=True)]
         table.replace_with_rows(rows, "feature string, weight double")
 
     def score(self, bars: DataFrame) -> DataFrame:
         """Add `prob_up` to bars that have the `FEATURES`."""
-        terms = [f"{double(weight)} * {name}" for name, weight in zip(FEATURES, self.weights)]
-        log_odds = " + ".join([double(self.intercept), *terms])
-        return bars.withColumn("prob_up", F.expr(f"1 / (1 + exp(-({log_odds})))"))
+        weighted = zip(FEATURES, self.weights, strict=True)
+        log_odds = sum_of(F.col(name) * weight for name, weight in weighted) + self.intercept
+        return bars.withColumn("prob_up", 1 / (1 + F.exp(-log_odds)))
 
 
 def train_and_score(candles: DataFrame | Series, cut: datetime, model_table: Table) -> DataFrame:
     """Train on the outcomes known before `cut`, save the model, and score the bars from then on."""
     examples = stage(direction_examples(candles))
-    model = DirectionModel.train(examples.where(f"next_ts < {timestamp(cut)}"))
+    model = DirectionModel.train(examples.where(F.col("next_ts") < instant(cut)))
     model.save(model_table)
-    unseen = examples.where(f"timestamp >= {timestamp(cut)}")
+    unseen = examples.where(F.col("timestamp") >= instant(cut))
     return model.score(unseen).select(*KEY, "went_up", "prob_up")

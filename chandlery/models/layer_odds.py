@@ -2,20 +2,15 @@
 
 import numpy as np
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from chandlery.functions.formulas import aliased
-from chandlery.functions.indicators import later_closes
+from chandlery.functions.columns import named
+from chandlery.indicators import LaterCloses
 from chandlery.operators.series import Series
-from chandlery.operators.strategy import strategy_signals
+from chandlery.operators.strategy import passes, strategy_signals
 from chandlery.parameters import DEFAULT_PARAMS, StrategyParams
 from chandlery.session import small_frame
 
-_FEATURES = {
-    "intercept": "true",
-    "regime": "regime = cross_fast_medium",
-    "timing": "IF(trigger_long, timing_ok_long, timing_ok_short)",
-    "conviction": "IF(trigger_long, conviction_long, conviction_short)",
-}
 _MOST_STEPS = 200
 _SMALLEST_STEP = 1e-10
 
@@ -23,26 +18,31 @@ _SMALLEST_STEP = 1e-10
 def layer_odds(
     candles: DataFrame | Series, horizon: int = 24, params: StrategyParams = DEFAULT_PARAMS
 ) -> DataFrame:
-    """Each layer's `weight` in log odds that the close `horizon` bars on has gone the trigger's way.
+    """Each layer's `weight` in the log odds of a move the trigger's way over `horizon` bars.
 
     Three yes-or-no features allow only eight kinds of trigger. Spark counts the trials and
     successes of each, and those counts are all that the regression needs.
     """
     series = Series.of(candles)
-    later = f"close_after{horizon}"
-    success = f"IF(trigger_long, {later} > close, {later} < close)"
+    side, later = F.col("cross_fast_medium"), f"close_after{horizon}"
+    features = {
+        "intercept": F.lit(True),
+        "regime": F.col("regime") == side,
+        "timing": passes("timing_ok", side),
+        "conviction": passes("conviction", side),
+    }
     counts = (
-        strategy_signals(series, params, extra=[later_closes(horizon)])
-        .where(f"cross_fast_medium != 0 AND {later} IS NOT NULL")
-        .select(*aliased(**_FEATURES, success=success))
-        .groupBy(*_FEATURES)
-        .agg(*aliased(trials="count(*)", successes="count_if(success)"))
+        strategy_signals(series, params, LaterCloses([horizon]), also=[later], where=side != 0)
+        .dropna(subset=later)
+        .select(*named(features), (F.signum(F.col(later) - F.col("close")) == side).alias("success"))
+        .groupBy(*features)
+        .agg(F.count("*"), F.count_if("success"))
         .collect()
     )
-    table = np.array(sorted(counts), dtype=float).reshape(-1, len(_FEATURES) + 2)
-    features, trials, successes = table[:, :-2], table[:, -2], table[:, -1]
-    weights = ridge_logistic(features, trials, successes)
-    rows = zip(_FEATURES, (trials @ features).astype(int).tolist(), weights.tolist())
+    table = np.array(sorted(counts), dtype=float).reshape(-1, len(features) + 2)
+    kinds, trials, successes = table[:, :-2], table[:, -2], table[:, -1]
+    weights = ridge_logistic(kinds, trials, successes)
+    rows = zip(features, (trials @ kinds).astype(int).tolist(), weights.tolist(), strict=True)
     schema = "feature string, example_count bigint, weight double"
     return small_frame(series.rows.sparkSession, list(rows), schema)
 

@@ -14,14 +14,14 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from chandlery.functions.formulas import aliased
-from chandlery.functions.indicators import rsi
+from chandlery.functions.columns import named
 from chandlery.functions.numbers import clamped, finite
+from chandlery.indicators import Rsi
 from chandlery.kernels.markov import Chain, expected_counts, filtered
-from chandlery.operators.candles import KEY
+from chandlery.operators.candles import tradable
 from chandlery.operators.indicators import with_indicators
 from chandlery.operators.series import IS_CONTEXT, Series
-from chandlery.operators.trades import tradable
+from chandlery.schema import KEY, KEY_SCHEMA
 from chandlery.scratch import stage
 from chandlery.sources.table import Table
 
@@ -37,9 +37,7 @@ _MEMORY_DOUBLINGS = 7
 _FIRST_PERSISTENCE = 0.98
 # Added to every variance, so that the identical bars of a halt cannot collapse a state.
 _VARIANCE_FLOOR = 0.01
-_LABELS = (
-    "symbol string, timestamp timestamp_ntz, state int, probability double, expected_move double"
-)
+_LABELS = f"{KEY_SCHEMA}, state int, probability double, expected_move double"
 _STATES = (
     "state int, share double, transitions array<double>, mean array<double>,"
     " covariance array<array<double>>"
@@ -53,25 +51,25 @@ def state_features(candles: DataFrame | Series) -> Series:
     skewed, so their square roots are taken. A feature that cannot be had is null.
     """
     series = tradable(candles)
-    keep = ["high", "low", "close", "volume"]
+    inputs = ("high", "low", "close", "volume", "change")
+    high, low, close, volume, change = map(F.col, inputs)
     measures = {
-        "move": "ln(try_divide(close, close - change))",
-        "spread": "IF(high >= low, (high - low) / close, NULL)",
-        "volume": "IF(volume >= 0, volume, NULL)",
+        "move": finite(F.ln(F.try_divide(close, close - change))),
+        "spread": finite(F.when(high >= low, (high - low) / close)),
+        "volume": F.when(volume >= 0, volume),
     }
-    bars = with_indicators(series, rsi().only("change"), keep=keep).select(
-        *series.partition, "timestamp", *aliased(**{k: finite(v) for k, v in measures.items()})
-    )
-    totals = {"bars_so_far": ("sum", "1")}
-    features = {}
+    bars = with_indicators(series, Rsi(), columns=inputs).withColumns(measures)
+
+    totals, features = {"bars_so_far": F.lit(1)}, {}
     for name in FEATURES:
-        totals[f"{name}_total"] = ("sum", f"abs({name})")
-        totals[f"{name}_count"] = ("sum", f"int({name} IS NOT NULL)")
-        multiple = f"IF({name} = 0, 0D, {name} * {name}_count / {name}_total)"
+        measure = F.col(name)
+        totals |= {f"{name}_total": F.abs(measure), f"{name}_count": F.isnotnull(name).cast("int")}
+        usual = F.col(f"{name}_total") / F.col(f"{name}_count")
+        multiple = F.when(measure == 0, 0.0).when(measure != 0, measure / usual)
         multiple = clamped(multiple, -_LARGEST_MULTIPLE, _LARGEST_MULTIPLE)
-        features[name] = multiple if name == "move" else f"sqrt({multiple})"
-    scaled = series.running(bars, **totals).select(
-        *series.partition, "timestamp", "bars_so_far", *aliased(**features)
+        features[name] = multiple if name == "move" else F.sqrt(multiple)
+    scaled = series.running_sums(bars, **totals).select(
+        *series.partition, "timestamp", "bars_so_far", *named(features)
     )
     return series.derive(stage(scaled))
 
@@ -120,22 +118,23 @@ def label_states(features: Series, chain: Chain) -> DataFrame:
 
 def save_states(chain: Chain, table: Table) -> None:
     """Store a chain as one row per state."""
-    rows = zip(range(len(chain.shares)), *(part.tolist() for part in chain))
+    rows = zip(range(len(chain.shares)), *(part.tolist() for part in chain), strict=True)
     table.replace_with_rows(list(rows), _STATES)
 
 
 def load_states(table: Table) -> Chain:
     """Read what `save_states` stored."""
-    _, *parts = zip(*sorted(table.read().collect()))
+    _, *parts = zip(*sorted(table.read().collect()), strict=True)
     return Chain(*map(np.array, parts))
 
 
 def _segments(features: DataFrame) -> DataFrame:
     """One row per stretch of a series, with its bars' places and features as parallel arrays."""
-    bar = f"struct(int(bars_so_far % {_SEGMENT_BARS}) AS place, {', '.join(FEATURES)})"
+    number = F.col("bars_so_far")
+    bar = F.struct((number % _SEGMENT_BARS).cast("int").alias("place"), *FEATURES)
     return (
-        features.groupBy("symbol", *aliased(segment=f"bars_so_far DIV {_SEGMENT_BARS}"))
-        .agg(*aliased(bars=f"collect_list({bar})"))
+        features.groupBy("symbol", F.floor(number / _SEGMENT_BARS))
+        .agg(F.collect_list(bar).alias("bars"))
         .select(*(f"bars.{name}" for name in ("place", *FEATURES)))
     )
 

@@ -1,24 +1,25 @@
 """An adaptive search for strategy parameters, judged out of sample.
 
-Time is cut into three periods. The first round runs the given sets, and each later round tries
+Time is cut into three periods. The first generation is the given sets, and each later one holds
 variations of those that did best in the *training* period, with ever smaller changes. The winner
 is the candidate with the best expectancy in the *validation* period, which never steers the
 search. The *test* period plays no part in any choice, so it says what the winner is worth.
 """
 
 import random
-from dataclasses import astuple, dataclass
+from dataclasses import astuple, dataclass, field
 from datetime import datetime
 from math import exp
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from chandlery.functions.formulas import aliased
-from chandlery.functions.times import bucket_start, timestamp
+from chandlery.functions.columns import sum_of
+from chandlery.functions.times import bucket_start, instant
+from chandlery.operators.candles import tradable
 from chandlery.operators.series import Series
+from chandlery.operators.strategy import INPUTS
 from chandlery.operators.sweep import swept_trades
-from chandlery.operators.trades import tradable
 from chandlery.parameters import DEFAULT_PARAMS, StrategyParams
 from chandlery.scratch import stage, staging_area
 from chandlery.session import small_frame
@@ -30,12 +31,12 @@ _PERIOD_CUTS = (0.5, 0.75)
 # Candidates are ranked as if they had this many more trades without profit, so that a few lucky
 # trades do not beat many sound ones.
 _NEUTRAL_TRADES = 10
-# The typical change in the logarithm of a length in the first round of variations.
+# The typical change in the logarithm of a length in the first variations.
 _FIRST_SPREAD = 0.4
 _SHRINK = 0.6
 _MOST_DRAWS = 1_000
 _REPORT = (
-    "candidate_id bigint, search_round int, param_id bigint, parent_id bigint,"
+    "candidate_id bigint, generation int, param_id bigint, parent_id bigint,"
     " sma_rolls array<int>, rsi_length int, rsi_high double, rsi_low double, bb_rolls int,"
     " bb_k double, vsa_rolls int, "
     + ", ".join(f"{period}_trades bigint, {period}_expectancy double" for period in PERIODS)
@@ -46,11 +47,11 @@ _REPORT = (
 @dataclass
 class _Candidate:
     number: int
-    search_round: int
+    generation: int
     params: StrategyParams
     param_id: int | None = None
     parent: int | None = None
-    results: dict[str, tuple[int, float]] | None = None
+    results: dict[str, tuple[int, float]] = field(default_factory=dict)
 
     def merit(self, period: str) -> tuple[bool, float]:
         trades, pnl = self.results[period]
@@ -60,8 +61,8 @@ class _Candidate:
 def search_parameters(
     candles: DataFrame | Series,
     sets: dict[int, StrategyParams],
-    rounds: int = 3,
-    per_round: int = 6,
+    generations: int = 3,
+    per_generation: int = 6,
     parents: int = 3,
     seed: int = 0,
 ) -> DataFrame:
@@ -69,7 +70,7 @@ def search_parameters(
 
     A trade counts in a period only if it lies wholly within it. `is_best` marks the winner.
     """
-    series = tradable(candles).select("high", "low", "close", "volume")
+    series = tradable(candles).select(*INPUTS)
     series = series.derive(stage(series.bars()))
     cuts = _period_starts(series.rows)
     listed = {params: param_id for param_id, params in reversed(sets.items())}
@@ -78,9 +79,9 @@ def search_parameters(
     _evaluate(series, tried, cuts)
 
     chance = random.Random(seed)
-    for search_round in range(1, rounds):
+    for generation in range(1, generations):
         leaders = sorted(tried, key=lambda each: each.merit("train"), reverse=True)[:parents]
-        children = _variations(leaders, tried, search_round, per_round, chance)
+        children = _variations(leaders, tried, generation, per_generation, chance)
         _evaluate(series, children, cuts)
         tried += children
 
@@ -113,40 +114,41 @@ def vary(params: StrategyParams, spread: float, chance: random.Random) -> Strate
 
 
 def _period_starts(bars: DataFrame) -> list[datetime]:
-    """When validation and test begin. Whole hours keep the sketch exact and so repeatable."""
-    hours = bars.groupBy(*aliased(hour=bucket_start("timestamp", "1h"))).count().collect()
-    total, seen, starts = sum(row["count"] for row in hours), 0, []
-    for hour, count in sorted(hours):
-        starts += [hour for share in _PERIOD_CUTS if seen <= share * total < seen + count]
+    """The days on which validation and test begin, found from one count of bars per day."""
+    days = bars.groupBy(bucket_start(F.col("timestamp"), "1d")).count().collect()
+    total, seen, starts = sum(count for _, count in days), 0, []
+    for day, count in sorted(days):
+        starts += [day for share in _PERIOD_CUTS if seen <= share * total < seen + count]
         seen += count
     return starts or [datetime.max] * len(_PERIOD_CUTS)
 
 
 def _evaluate(series: Series, candidates: list[_Candidate], cuts: list[datetime]) -> None:
-    def period_of(time: str) -> str:
-        return " + ".join(f"int({time} >= {timestamp(cut)})" for cut in cuts)
+    def period_of(time: str) -> Column:
+        return sum_of((F.col(time) >= instant(cut)).cast("int") for cut in cuts)
 
     with staging_area(series.rows.sparkSession):
         totals = (
             swept_trades(series, {candidate.number: candidate.params for candidate in candidates})
-            .where(f"{period_of('entry_ts')} = {period_of('exit_ts')}")
-            .groupBy("param_id", *aliased(period=period_of("exit_ts")))
+            .where(period_of("entry_ts") == period_of("exit_ts"))
+            .groupBy("param_id", period_of("exit_ts"))
             .agg(F.count("*"), F.sum("pnl"))
             .collect()
         )
     found = {(number, PERIODS[period]): (trades, pnl) for number, period, trades, pnl in totals}
     for candidate in candidates:
-        candidate.results = {name: found.get((candidate.number, name), (0, 0.0)) for name in PERIODS}
+        for period in PERIODS:
+            candidate.results[period] = found.get((candidate.number, period), (0, 0.0))
 
 
 def _variations(
     leaders: list[_Candidate],
     tried: list[_Candidate],
-    search_round: int,
+    generation: int,
     count: int,
     chance: random.Random,
 ) -> list[_Candidate]:
-    spread = _FIRST_SPREAD * _SHRINK ** (search_round - 1)
+    spread = _FIRST_SPREAD * _SHRINK ** (generation - 1)
     seen = {candidate.params for candidate in tried}
     children = []
     for _ in range(_MOST_DRAWS):
@@ -157,12 +159,12 @@ def _variations(
         if params.can_trigger and params not in seen:
             seen.add(params)
             number = len(tried) + len(children)
-            children.append(_Candidate(number, search_round, params, parent=parent.number))
+            children.append(_Candidate(number, generation, params, parent=parent.number))
     return children
 
 
 def _report_row(candidate: _Candidate, is_best: bool) -> tuple:
-    origin = (candidate.number, candidate.search_round, candidate.param_id, candidate.parent)
+    origin = (candidate.number, candidate.generation, candidate.param_id, candidate.parent)
     results = []
     for trades, pnl in candidate.results.values():
         results += [trades, pnl / trades if trades else None]

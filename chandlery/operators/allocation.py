@@ -12,7 +12,6 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from chandlery.functions.formulas import aliased
 from chandlery.functions.times import epoch_micros
 from chandlery.kernels.allocation import admit
 from chandlery.operators.chunking import CHUNK
@@ -34,12 +33,12 @@ def allocate(trades: DataFrame, places: int = 5) -> DataFrame:
     the rest are refused without a look, and the work left is bounded by the calendar.
     """
     trades = stage(trades.select("symbol", "entry_ts", "exit_ts", "pnl"))
-    contenders = first_rows(trades, ["entry_ts"], "symbol", places).selectExpr(
-        "0 AS portfolio",
+    contenders = first_rows(trades, ["entry_ts"], ["symbol"], places).select(
+        F.lit(0).alias("portfolio"),
         "symbol",
         "entry_ts",
-        f"{epoch_micros('entry_ts')} AS enters",
-        f"coalesce({epoch_micros('exit_ts')}, {_NEVER}) AS leaves",
+        epoch_micros(F.col("entry_ts")).alias("enters"),
+        F.coalesce(epoch_micros(F.col("exit_ts")), F.lit(_NEVER)).alias("leaves"),
     )
     timeline = Series.of(stage(contenders), keys=["portfolio"], order="entry_ts")
     if timeline.is_split:
@@ -48,12 +47,12 @@ def allocate(trades: DataFrame, places: int = 5) -> DataFrame:
         decided = _decide(timeline.rows.withColumnRenamed("portfolio", CHUNK), places, {})
 
     admitted = decided.where("accepted").select("symbol", "entry_ts", "accepted")
-    return trades.join(admitted, ["symbol", "entry_ts"], "left").selectExpr(
+    return trades.join(admitted, ["symbol", "entry_ts"], "left").select(
         "symbol",
         "entry_ts",
         "exit_ts",
-        "accepted IS NOT NULL AS accepted",
-        "IF(accepted, pnl, NULL) AS pnl",
+        F.isnotnull("accepted").alias("accepted"),
+        F.when(F.col("accepted"), F.col("pnl")).alias("pnl"),
     )
 
 
@@ -83,11 +82,12 @@ def _decide_until_consistent(contenders: DataFrame, places: int) -> DataFrame:
 
 
 def _openings(decided: DataFrame, places: int) -> Openings:
-    """What the decisions so far leave open at each chunk's start, from `places` times per chunk."""
-    latest_exits = f"slice(sort_array(collect_list(IF(accepted, leaves, NULL)), false), 1, {places})"
-    summaries = decided.groupBy(CHUNK).agg(*aliased(begins="min(enters)", exits=latest_exits))
+    """What the decisions so far leave open at each chunk's start, from a few times per chunk."""
+    exits = F.collect_list(F.when(F.col("accepted"), F.col("leaves")))
+    latest_exits = F.slice(F.sort_array(exits, asc=False), 1, places)
+    summaries = decided.groupBy(CHUNK).agg(F.min("enters"), latest_exits)
     openings, held = {}, []
-    for chunk, begins, exits in sorted(summaries.collect()):
+    for chunk, begins, own_exits in sorted(summaries.collect()):
         openings[chunk] = [leaves for leaves in held if leaves > begins]
-        held = heapq.nlargest(places, held + exits)
+        held = heapq.nlargest(places, held + own_exits)
     return openings

@@ -2,31 +2,22 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from chandlery.functions.formulas import aliased, formulas
+from chandlery.functions.columns import any_of
 from chandlery.functions.numbers import finite, parse_number
-from chandlery.functions.times import bucket_start, within
+from chandlery.functions.times import bucket_start, day_of, within
+from chandlery.operators.ordering import latest_rows
 from chandlery.operators.series import Series
-
-KEY = ("symbol", "timestamp")
-NUMBERS = ("open", "high", "low", "close", "volume")
-
-# What a candle can get wrong. A comparison with null breaks no rule.
-RULES = {
-    "missing_number": " OR ".join(f"{name} IS NULL" for name in NUMBERS),
-    "price_not_positive": "least(open, high, low, close) <= 0",
-    "negative_volume": "volume < 0",
-    "high_below_low": "high < low",
-    "outside_range": "greatest(open, close) > high OR least(open, close) < low",
-}
+from chandlery.schema import KEY, NUMBERS
 
 
 def coerce_numbers(rows: DataFrame) -> DataFrame:
     """Turn the text prices and volume into doubles. Anything but a finite decimal becomes null."""
-    parsed = rows.withColumns(formulas(**{name: parse_number(name) for name in NUMBERS}))
-    return parsed.withColumns(formulas(**{name: finite(name) for name in NUMBERS}))
+    columns = {name: F.col(name) for name in NUMBERS}
+    parsed = rows.withColumns({name: parse_number(text) for name, text in columns.items()})
+    return parsed.withColumns({name: finite(number) for name, number in columns.items()})
 
 
 def of_symbols(rows: DataFrame, symbols: Sequence[str] | None) -> DataFrame:
@@ -34,10 +25,10 @@ def of_symbols(rows: DataFrame, symbols: Sequence[str] | None) -> DataFrame:
     return rows if symbols is None else rows.where(F.col("symbol").isin(list(symbols)))
 
 
-def time_span(rows: DataFrame) -> str:
+def time_span(rows: DataFrame) -> Column:
     """A condition for the times from the first of `rows` to the last, which scans can push down."""
     first, last = rows.agg(F.min("timestamp"), F.max("timestamp")).first()
-    return "false" if first is None else within("timestamp", first, last)
+    return F.lit(False) if first is None else within(F.col("timestamp"), first, last)
 
 
 def candle_series(candles: DataFrame) -> Series:
@@ -50,16 +41,35 @@ def candle_series(candles: DataFrame) -> Series:
     return Series.of(candles)
 
 
+def tradable(bars: DataFrame | Series) -> Series:
+    """The bars at which a fill is possible: those with a finite, positive close."""
+    return Series.of(bars).where(finite(F.col("close")) > 0)
+
+
 def with_bar_index(bars: DataFrame | Series) -> DataFrame:
     """Add `bar_index`, which numbers each series' bars from 0 in time order."""
     series = Series.of(bars)
-    return series.running(series.bars(), exclusive=True, bar_index=("sum", "1"))
+    return series.running_sums(series.bars(), exclusive=True, bar_index=F.lit(1))
+
+
+def day_ends(bars: DataFrame, **aggregates: Column) -> DataFrame:
+    """Each symbol's last row of each `bar_date`, plus any `aggregates` over that day."""
+    dated = bars.withColumn("bar_date", day_of(F.col("timestamp")))
+    return latest_rows(dated, ["symbol", "bar_date"], "timestamp", **aggregates)
 
 
 def with_broken_rules(candles: DataFrame) -> DataFrame:
-    """Add `broken_rules`, the names of the `RULES` that a typed candle breaks."""
-    verdicts = ", ".join(f"IF({test}, '{rule}', NULL)" for rule, test in RULES.items())
-    return candles.withColumn("broken_rules", F.expr(f"array_compact(array({verdicts}))"))
+    """Add `broken_rules`, what is wrong with a typed candle. A comparison with null is no fault."""
+    opened, high, low, closed, volume = numbers = [F.col(name) for name in NUMBERS]
+    rules = {
+        "missing_number": any_of(number.isNull() for number in numbers),
+        "price_not_positive": F.least(opened, high, low, closed) <= 0,
+        "negative_volume": volume < 0,
+        "high_below_low": high < low,
+        "outside_range": (F.greatest(opened, closed) > high) | (F.least(opened, closed) < low),
+    }
+    verdicts = F.array(*(F.when(is_broken, rule) for rule, is_broken in rules.items()))
+    return candles.withColumn("broken_rules", F.array_compact(verdicts))
 
 
 def resample(bars: DataFrame, intervals: Sequence[str]) -> DataFrame:
@@ -67,22 +77,21 @@ def resample(bars: DataFrame, intervals: Sequence[str]) -> DataFrame:
 
     Every number skips nulls. Partial buckets stay, and empty ones are not filled in.
     """
-    buckets = ", ".join(
-        f"struct('{interval}' AS bar_interval, {bucket_start('timestamp', interval)} AS bucket)"
-        for interval in dict.fromkeys(intervals)
-    )
+    time = F.col("timestamp")
+    buckets = [
+        F.struct(F.lit(name).alias("bar_interval"), bucket_start(time, name).alias("bucket"))
+        for name in dict.fromkeys(intervals)
+    ]
     return (
-        bars.selectExpr(*KEY, *NUMBERS, f"inline(array({buckets}))")
+        bars.select(*KEY, *NUMBERS, F.inline(F.array(*buckets)))
         .groupBy("symbol", "bar_interval", "bucket")
         .agg(
-            *aliased(
-                open="min_by(open, timestamp) FILTER (WHERE open IS NOT NULL)",
-                high="max(high)",
-                low="min(low)",
-                close="max_by(close, timestamp) FILTER (WHERE close IS NOT NULL)",
-                volume="sum(volume)",
-                bar_count="count(*)",
-            )
+            F.min_by("open", F.when(F.isnotnull("open"), time)).alias("open"),
+            F.max("high").alias("high"),
+            F.min("low").alias("low"),
+            F.max_by("close", F.when(F.isnotnull("close"), time)).alias("close"),
+            F.sum("volume").alias("volume"),
+            F.count("*").alias("bar_count"),
         )
         .withColumnRenamed("bucket", "timestamp")
     )

@@ -5,12 +5,14 @@ estimated from the counts of the earlier cells and its position within its own,
 names its chunk. The estimate never falls as time advances, so chunks are consecutive stretches.
 """
 
-from pyspark.sql import DataFrame
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import IntegralType
 
-from chandlery.functions.formulas import EARLIER, WHOLE, aliased, formulas, window
-from chandlery.functions.times import bucket_start
+from chandlery.functions.times import bucket_start, day_of
+from chandlery.functions.windows import earlier, whole
 from chandlery.operators.ordering import latest_rows
 from chandlery.scratch import stage
 
@@ -21,54 +23,64 @@ _CROWDED_CHUNKS = 4
 
 
 def cut_into_chunks(
-    rows: DataFrame, keys: tuple[str, ...], order: str, version: str | None, limit: int
+    rows: DataFrame, keys: Sequence[str], order: str, version: str | None, limit: int
 ) -> DataFrame:
     """Add `chunk`: 0 for series of at most `limit` rows, and rising from 1 along longer ones.
 
     If a cell is crowded, copies of a bar are first merged by a map-side aggregation, and time is
-    counted again by the minute, which holds at most 60,000 distinct bars.
+    counted again by the minute.
     """
+    position = F.col(order)
     if isinstance(rows.schema[order].dataType, IntegralType):
-        cell = fine_cell = f"{order} DIV {limit}"
+        cell = fine_cell = F.floor(position / limit)
     else:
-        cell, fine_cell = f"date({order})", bucket_start(order, "1m")
+        cell, fine_cell = day_of(position), bucket_start(position, "1m")
 
-    cells = _count_cells(rows, keys, order, cell, limit)
-    if not cells.where(f"cell_rows > {_CROWDED_CHUNKS * limit}").isEmpty():
+    cells = _count_cells(rows, keys, position, cell, limit)
+    if not cells.where(F.col("cell_rows") > _CROWDED_CHUNKS * limit).isEmpty():
         if version is not None:
-            rows = stage(latest_rows(rows, (*keys, order), version))
+            rows = stage(latest_rows(rows, [*keys, order], version))
         cell = fine_cell
-        cells = _count_cells(rows, keys, order, cell, limit)
+        cells = _count_cells(rows, keys, position, cell, limit)
 
-    place = f"rows_before + floor(pace * {_since_cell_first(order)})"
+    place = F.col("rows_before") + F.floor(F.col("pace") * _into_cell(position))
     return (
-        rows.withColumn("cell", F.expr(cell))
+        rows.withColumn("cell", cell)
         .join(cells, [*keys, "cell"], "left")
-        .withColumn(CHUNK, F.expr(f"IF(cell_rows IS NULL, 0, 1 + ({place}) DIV {limit})"))
-        .select(*rows.columns, CHUNK)
+        .select(*rows.columns, F.zeroifnull(F.floor(place / limit) + 1).alias(CHUNK))
     )
 
 
+def long_series(rows: DataFrame) -> DataFrame:
+    """The rows of the series that were cut."""
+    return rows.where(F.col(CHUNK) > 0)
+
+
 def _count_cells(
-    rows: DataFrame, keys: tuple[str, ...], order: str, cell: str, limit: int
+    rows: DataFrame, keys: Sequence[str], position: Column, cell: Column, limit: int
 ) -> DataFrame:
-    """One row per cell of each long series."""
-    by_cell = window(keys, "cell")
+    """One row per cell of each long series, with the rows before it and its own rows' pace."""
+    along = Window.partitionBy(*keys).orderBy("cell")
+    span = _into_cell(F.col("cell_last"))
     return stage(
-        rows.groupBy(*keys, *aliased(cell=cell))
-        .agg(*aliased(cell_rows="count(*)", cell_first=f"min({order})", cell_last=f"max({order})"))
+        rows.groupBy(*keys, cell.alias("cell"))
+        .agg(
+            F.count("*").alias("cell_rows"),
+            F.min(position).alias("cell_first"),
+            F.max(position).alias("cell_last"),
+        )
         .withColumns(
-            formulas(
-                rows_before=f"coalesce(sum(cell_rows) OVER ({by_cell} {EARLIER}), 0)",
-                series_rows=f"sum(cell_rows) OVER ({by_cell} {WHOLE})",
-                pace=f"coalesce(try_divide(cell_rows - 1, {_since_cell_first('cell_last')}), 0)",
-            )
+            {
+                "rows_before": F.zeroifnull(F.sum("cell_rows").over(earlier(along))),
+                "series_rows": F.sum("cell_rows").over(whole(along)),
+                "pace": F.zeroifnull(F.try_divide(F.col("cell_rows") - 1, span)),
+            }
         )
-        .where(f"series_rows > {limit}")
+        .where(F.col("series_rows") > limit)
         .drop("series_rows", "cell_last")
     )
 
 
-def _since_cell_first(value: str) -> str:
-    """Seconds since the cell's first time, or the distance from its first integer."""
-    return f"double(CAST({value} - cell_first AS DECIMAL(18, 6)))"
+def _into_cell(position: Column) -> Column:
+    """Whole seconds since the cell's first time, or the distance from its first integer."""
+    return (position - F.col("cell_first")).cast("long")

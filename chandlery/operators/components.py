@@ -31,7 +31,8 @@ def _both_ways(links: DataFrame) -> DataFrame:
 
 
 def _with_least_neighbour(links: DataFrame) -> DataFrame:
-    return lookup(links, links.groupBy("node").agg(F.expr("least(node, min(other)) AS hub")))
+    hubs = links.groupBy("node").agg(F.least("node", F.min("other")).alias("hub"))
+    return lookup(links, hubs, ["node"])
 
 
 def _large_star(links: DataFrame) -> DataFrame:
@@ -49,5 +50,5 @@ def _small_star(links: DataFrame) -> DataFrame:
 def _are_stars(links: DataFrame) -> bool:
     """Whether every node with a lesser neighbour has no other neighbour."""
     neighbours = _both_ways(links).groupBy("node")
-    is_inner = F.expr("count(*) > 1 AND min(other) < node AS is_inner")
-    return neighbours.agg(is_inner).where("is_inner").isEmpty()
+    is_inner = (F.count("*") > 1) & (F.min("other") < F.col("node"))
+    return neighbours.agg(is_inner.alias("is_inner")).where("is_inner").isEmpty()

@@ -11,18 +11,17 @@ from math import ceil
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from chandlery.functions.formulas import aliased
 from chandlery.functions.numbers import finite, rounded
 from chandlery.functions.times import epoch_hour
 from chandlery.kernels.correlation import Tile, best_peers, correlate, spanning_links
+from chandlery.operators.candles import tradable
 from chandlery.operators.components import component_roots
 from chandlery.operators.joins import lookup
 from chandlery.operators.ordering import first_rows, with_running_totals
 from chandlery.operators.series import Series
-from chandlery.operators.trades import tradable
 from chandlery.scratch import stage
 
 # A tile holds at most this many symbols, and fewer if it would exceed this many returns.
@@ -35,21 +34,18 @@ def hourly_returns(candles: DataFrame | Series) -> DataFrame:
 
     An hour has a return if both it and the clock hour before it have a close.
     """
-    by_hour = "OVER (PARTITION BY symbol ORDER BY hour)"
-    change = f"IF(lag(hour) {by_hour} = hour - 1, close / lag(close) {by_hour} - 1, NULL)"
+    hour, close = F.col("hour"), F.col("close")
+    along = Window.partitionBy("symbol").orderBy(hour)
+    change = F.when(F.lag(hour).over(along) == hour - 1, close / F.lag(close).over(along) - 1)
+    point = F.when(finite(F.col("change")).isNotNull(), F.struct("hour", "change"))
     return (
         tradable(candles)
         .bars()
-        .groupBy("symbol", *aliased(hour=f"int({epoch_hour('timestamp')})"))
-        .agg(*aliased(close="max_by(close, timestamp)"))
-        .withColumn("change", F.expr(change))
+        .groupBy("symbol", epoch_hour(F.col("timestamp")).alias("hour"))
+        .agg(F.max_by(close, "timestamp").alias("close"))
+        .withColumn("change", change)
         .groupBy("symbol")
-        .agg(
-            *aliased(
-                points="collect_list(struct(hour, change))"
-                f" FILTER (WHERE {finite('change')} IS NOT NULL)"
-            )
-        )
+        .agg(F.collect_list(point).alias("points"))
         .selectExpr("symbol", "points.hour AS hours", "points.change AS returns")
     )
 
@@ -71,7 +67,8 @@ def closest_peers(
 
     schema = "symbol string, peer string, common_hours bigint, correlation double"
     found = _over_tile_pairs(stage(returns), least_hours, tile_symbols, best_in_tiles, schema)
-    best = first_rows(found, ["symbol"], f"{rounded('correlation', 9)} DESC, peer", count, "place")
+    closest_first = [rounded(F.col("correlation"), 9).desc(), "peer"]
+    best = first_rows(found, ["symbol"], closest_first, count, rank="place")
     return best.select("symbol", "place", "peer", "common_hours", "correlation")
 
 
@@ -117,8 +114,8 @@ def _over_tile_pairs(
     symbols, longest = spans.agg(F.count("*"), F.max("size")).first()
     size = max(1, min(tile_symbols, _TILE_RETURNS // (longest or 1)))
     tile_count = max(1, ceil(symbols / size))
-    tiles = with_running_totals(spans, ["listed", "symbol"], number="1").selectExpr(
-        "symbol", f"int((number - 1) DIV {size}) AS tile"
+    tiles = with_running_totals(spans, ["listed", "symbol"], number=F.lit(1)).select(
+        "symbol", ((F.col("number") - 1) / size).cast("int").alias("tile")
     )
 
     def reduce_group(key: tuple, members: pa.Table) -> pa.Table:
@@ -128,8 +125,9 @@ def _over_tile_pairs(
 
     return (
         returns.join(tiles, "symbol")
-        .withColumn("partner", F.expr(f"explode(sequence(0, {tile_count - 1}))"))
-        .select("*", *aliased(left_tile="least(tile, partner)", right_tile="greatest(tile, partner)"))
+        .withColumn("partner", F.explode(F.sequence(F.lit(0), F.lit(tile_count - 1))))
+        .withColumn("left_tile", F.least("tile", "partner"))
+        .withColumn("right_tile", F.greatest("tile", "partner"))
         .groupBy("left_tile", "right_tile")
         .applyInArrow(reduce_group, schema)
     )

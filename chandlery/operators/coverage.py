@@ -3,10 +3,11 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from chandlery.functions.formulas import aliased
-from chandlery.functions.times import epoch_millis, micros_between
+from chandlery.functions.columns import named
+from chandlery.functions.times import day_of, epoch_millis, in_micros
 from chandlery.operators.joins import lookup
 from chandlery.operators.series import Series
+from chandlery.scratch import stage
 
 # 2**14 registers give distinct counts a standard error of about 0.8 percent.
 _SKETCH_BITS = 14
@@ -17,17 +18,23 @@ def last_times(candles: DataFrame) -> DataFrame:
     return candles.groupBy("symbol").agg(F.max("timestamp").alias("last_ts"))
 
 
+def with_is_new(candles: DataFrame, last_times: DataFrame) -> DataFrame:
+    """Add `is_new`: whether a candle is later than its symbol's `last_ts`, or there is none."""
+    is_new = F.isnull("last_ts") | (F.col("timestamp") > F.col("last_ts"))
+    return lookup(candles, last_times, how="left").withColumn("is_new", is_new).drop("last_ts")
+
+
 def high_water_marks(candles: DataFrame) -> DataFrame:
     """Where each symbol's next load starts, and how far that lags behind the whole table's."""
     marks = last_times(candles)
-    own, overall = (f"{epoch_millis(name)} + 1" for name in ("last_ts", "global_last_ts"))
-    return marks.withColumn("global_last_ts", marks.agg(F.max("last_ts")).scalar()).selectExpr(
+    own, overall = (epoch_millis(F.col(name)) + 1 for name in ("last_ts", "global_last_ts"))
+    return marks.withColumn("global_last_ts", marks.agg(F.max("last_ts")).scalar()).select(
         "symbol",
         "last_ts",
-        f"{own} AS next_start_ms",
+        own.alias("next_start_ms"),
         "global_last_ts",
-        f"{overall} AS global_next_start_ms",
-        f"{overall} - ({own}) AS lag_ms",
+        overall.alias("global_next_start_ms"),
+        (overall - own).alias("lag_ms"),
     )
 
 
@@ -37,26 +44,27 @@ def gaps(bars: DataFrame | Series) -> DataFrame:
     The step is the symbol's most frequent distance between neighbours, the smallest on ties.
     """
     series = Series.of(bars).select()
-    neighbours = (
-        series.running(series.bars(), exclusive=True, last_before=("max", "timestamp"))
-        .where("last_before IS NOT NULL")
-        .withColumn("distance", F.expr(micros_between("last_before", "timestamp")))
+    time, distance, step = F.col("timestamp"), F.col("distance"), F.col("step")
+    distances = stage(
+        series.running_maxima(series.bars(), exclusive=True, previous=time)
+        .where("previous IS NOT NULL")
+        .select("symbol", "timestamp", (time - F.col("previous")).alias("distance"))
     )
     steps = (
-        neighbours.groupBy("symbol", "distance")
+        distances.groupBy("symbol", "distance")
         .count()
         .groupBy("symbol")
-        .agg(F.expr("min_by(distance, struct(-count, distance)) AS step"))
+        .agg(F.min_by(distance, F.struct(-F.col("count"), distance)).alias("step"))
     )
     return (
-        lookup(neighbours, steps)
-        .where("distance > step")
-        .selectExpr(
+        lookup(distances, steps)
+        .where(distance > step)
+        .select(
             "symbol",
-            "last_before",
-            "timestamp AS first_after",
-            "step / 1e6 AS step_seconds",
-            "(distance - 1) DIV step AS missing_bars",
+            (time - distance).alias("last_before"),
+            time.alias("first_after"),
+            (in_micros(step) / 1e6).alias("step_seconds"),
+            (F.ceil(in_micros(distance) / in_micros(step)) - 1).alias("missing_bars"),
         )
     )
 
@@ -66,18 +74,22 @@ def approximate_coverage(rows: DataFrame) -> DataFrame:
 
     One scan builds a sketch per day; longer periods are unions of those sketches.
     """
-    identities = {"symbols": "xxhash64(symbol)", "bars": "xxhash64(symbol, timestamp)"}
-    sketches = {name: f"hll_sketch_agg({sql}, {_SKETCH_BITS})" for name, sql in identities.items()}
+    sketches = {
+        "symbols": F.hll_sketch_agg(F.xxhash64("symbol"), _SKETCH_BITS),
+        "bars": F.hll_sketch_agg(F.xxhash64("symbol", "timestamp"), _SKETCH_BITS),
+    }
+    raw_rows = F.sum("day_rows")
     estimates = {
-        f"approx_{name}": f"least(hll_sketch_estimate(hll_union_agg({name})), sum(day_rows))"
-        for name in identities
+        f"approx_{name}": F.least(F.hll_sketch_estimate(F.hll_union_agg(name)), raw_rows)
+        for name in sketches
     }
     return (
-        rows.groupBy(F.expr("date(timestamp) AS bar_date"))
-        .agg(*aliased(day_rows="count(*)", **sketches))
-        .selectExpr("*", "date_format(bar_date, 'yyyy-MM') AS month", "string(bar_date) AS day")
+        rows.groupBy(day_of(F.col("timestamp")).alias("bar_date"))
+        .agg(F.count("*").alias("day_rows"), *named(sketches))
+        .withColumn("month", F.date_format("bar_date", "yyyy-MM"))
+        .withColumn("day", F.date_format("bar_date", "yyyy-MM-dd"))
         .rollup("month", "day")
-        .agg(*aliased(raw_rows="sum(day_rows)", **estimates))
+        .agg(raw_rows.alias("raw_rows"), *named(estimates))
         .where("raw_rows > 0")
-        .selectExpr("coalesce(day, month, 'all') AS period", "raw_rows", *estimates)
+        .select(F.coalesce("day", "month", F.lit("all")).alias("period"), "raw_rows", *estimates)
     )

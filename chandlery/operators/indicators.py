@@ -1,57 +1,70 @@
 """Computing any mix of indicators with one shuffle, one sort and at most one Python pass."""
 
-from collections.abc import Iterable, Sequence
+from collections.abc import Sequence
 from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
-from chandlery.functions.formulas import aliased
-from chandlery.functions.indicators import SERIES, Indicator, context_start, merged_steps
+from chandlery.functions.columns import Columns, named
+from chandlery.indicators import ContextStart, Indicator
+from chandlery.indicators.base import side_by_side
+from chandlery.operators.chunking import CHUNK
 from chandlery.operators.series import IS_CONTEXT, Series
 from chandlery.operators.smoothing import with_averages
+from chandlery.schema import KEY
 
 
 def with_indicators(
     bars: DataFrame | Series,
     *indicators: Indicator,
-    keep: Sequence[str] | None = None,
+    columns: Sequence[str] | None = None,
+    where: Column | None = None,
     resumable: bool = False,
 ) -> DataFrame:
-    """One row per bar: its key, its time, the input columns in `keep` and the indicators.
+    """One row per bar, with its key and time, its other columns and those of the indicators.
 
-    A DataFrame must have one row per `symbol` and `timestamp`. By default all its columns are
-    kept. A `Series` that was cut also keeps its `chunk`, for further work along the series.
-    With `resumable`, every row carries what `Series.resume` needs to continue after it.
+    Args:
+        bars: A DataFrame with one row per `symbol` and `timestamp`, or a `Series`. A series that
+            was cut keeps its `chunk` column, for further work along it.
+        columns: The input and indicator columns to return, by default all. Work that none of them
+            needs is skipped, the Python pass included.
+        where: The bars to return, as a condition on returned columns that are not smoothed. The
+            other bars still count in all windows and averages.
+        resumable: Whether every row also carries what `Series.resume` needs to continue after it.
     """
     series = Series.of(bars)
     identity = [*series.partition, series.order]
-    if keep is None:
-        keep = [name for name in series.bars().columns if name not in identity]
-    lookback = max(indicator.lookback for indicator in indicators)
-    lookahead = max(indicator.lookahead for indicator in indicators)
+
+    needed, windowed, smoothed, averages = [], {}, {}, []
+    for indicator in indicators:
+        own_windowed = _selected(indicator.columns(), columns)
+        own_smoothed = _selected(indicator.smoothed_columns(), columns)
+        windowed |= own_windowed
+        smoothed |= own_smoothed
+        if own_windowed or own_smoothed:
+            needed.append(indicator)
+        if own_smoothed:
+            averages += indicator.averages()
+    if columns is None:
+        columns = [*series.bars().columns, *windowed, *smoothed]
+    returned = list(dict.fromkeys([*identity, *columns]))
+    kept = [name for name in returned if name not in windowed | smoothed]
+
     if resumable:
-        indicators = (*indicators, context_start(series.order, lookback))
+        context = ContextStart(max(indicator.lookback for indicator in needed))
+        needed.append(context)
+        windowed |= context.columns()
+        returned += ["context_from", *(f"{a.name}{end}" for a in averages for end in ("", "_gap"))]
 
-    inputs = {name for indicator in indicators for name in indicator.inputs}
-    frame = series.select(*inputs, *keep).bars_in_context(lookback, lookahead)
-    for step in merged_steps(*(indicator.steps for indicator in indicators)):
-        working = {name: sql.replace(SERIES, series.window) for name, sql in step.items()}
-        frame = frame.select("*", *aliased(**working))
-
-    columns = _merged(indicator.columns for indicator in indicators)
-    averages = {a.name: a for indicator in indicators for a in indicator.averages}
-    frame = frame.where(f"NOT {IS_CONTEXT}").select(
-        *identity, *keep, *aliased(**columns, **{name: a.value for name, a in averages.items()})
-    )
+    to_smooth = {average.name: average.value for average in averages}
+    frame = _with_working_columns(series, needed, kept).select(*kept, *named(windowed | to_smooth))
     if averages:
-        smoothed = _merged(indicator.smoothed_columns for indicator in indicators)
-        state = [f"{name}{part}" for name in averages for part in ("", "_gap")] if resumable else []
-        frame = with_averages(series, frame, list(averages.values()), resumable).select(
-            *identity, *keep, *columns, *aliased(**smoothed), *state
-        )
-    if isinstance(bars, DataFrame):
-        return frame.drop(*set(series.partition) - set(series.keys))
-    return frame
+        frame = with_averages(series, frame, averages, where, resumable).withColumns(smoothed)
+    elif where is not None:
+        frame = frame.where(where)
+    frame = frame.select(*returned)
+    return frame.drop(CHUNK) if series.is_split and isinstance(bars, DataFrame) else frame
 
 
 def combine_indicators(*tables: DataFrame) -> DataFrame:
@@ -61,11 +74,23 @@ def combine_indicators(*tables: DataFrame) -> DataFrame:
     """
 
     def join(left: DataFrame, right: DataFrame) -> DataFrame:
-        key = ["symbol", "timestamp"]
-        return left.join(right.drop(*set(left.columns) - set(key)), key)
+        return left.join(right.drop(*set(left.columns) - set(KEY)), list(KEY))
 
     return reduce(join, tables)
 
 
-def _merged(parts: Iterable[dict[str, str]]) -> dict[str, str]:
-    return {name: sql for part in parts for name, sql in part.items()}
+def _selected(outputs: Columns, names: Sequence[str] | None) -> Columns:
+    return {name: column for name, column in outputs.items() if names is None or name in names}
+
+
+def _with_working_columns(
+    series: Series, indicators: Sequence[Indicator], kept: Sequence[str]
+) -> DataFrame:
+    inputs = {name for indicator in indicators for name in indicator.inputs}
+    lookback = max((indicator.lookback for indicator in indicators), default=0)
+    lookahead = max((indicator.lookahead for indicator in indicators), default=0)
+    frame = series.select(*inputs, *kept).bars_in_context(lookback, lookahead)
+    along = series.window
+    for step in side_by_side(indicator.steps(along) for indicator in indicators):
+        frame = frame.withColumns(step)
+    return frame.where(~F.col(IS_CONTEXT))

@@ -1,4 +1,4 @@
-"""Joining many rows to one row per key, when a single key may own a large share of the rows."""
+"""Combining frames: joins in which one key may own a large share of the rows, and unions."""
 
 from collections.abc import Sequence
 
@@ -31,3 +31,12 @@ def lookup(
     busy_rows = rows.join(busy, keys, "left_semi").join(busy_facts, keys, how)
     other_rows = rows.join(busy, keys, "left_anti").join(facts, keys, how)
     return busy_rows.unionByName(other_rows)
+
+
+def stacked(*frames: DataFrame | None) -> DataFrame | None:
+    """The union by name of the frames that are there. Columns that one of them lacks are null."""
+    union = None
+    for frame in frames:
+        if frame is not None:
+            union = frame if union is None else union.unionByName(frame, allowMissingColumns=True)
+    return union

@@ -5,23 +5,28 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from chandlery.functions.formulas import aliased, window
+from chandlery.functions.columns import named
+from chandlery.functions.windows import earlier, so_far
 from chandlery.scratch import stage
 from chandlery.session import chunk_rows
 
+Order = Sequence[Column | str]
 
-def latest_rows(rows: DataFrame, keys: Sequence[str], order: str, **aggregates: str) -> DataFrame:
+
+def latest_rows(
+    rows: DataFrame, keys: Sequence[str], order: str, **aggregates: Column
+) -> DataFrame:
     """Each key's row with the greatest `order`, plus any `aggregates` over all its rows.
 
     Rows that tie must be copies. This is an aggregation, so a key's rows are reduced before
     the shuffle, however many there are.
     """
-    latest = {name: f"max_by(`{name}`, {order})" for name in rows.columns if name not in keys}
-    return rows.groupBy(*keys).agg(*aliased(**latest, **aggregates))
+    latest = {name: F.max_by(name, order) for name in rows.columns if name not in keys}
+    return rows.groupBy(*keys).agg(*named(latest | aggregates))
 
 
 def first_rows(
-    rows: DataFrame, keys: Sequence[str], order: str, limit: int, rank: str | None = None
+    rows: DataFrame, keys: Sequence[str], order: Order, limit: int, rank: str | None = None
 ) -> DataFrame:
     """Each key's first `limit` rows by `order`, numbered from 1 in column `rank` if given.
 
@@ -29,38 +34,32 @@ def first_rows(
     default) in every input task, so only those rows are shuffled.
     """
     number = rank or "row_rank"
-    ranked = rows.withColumn(number, F.expr(f"row_number() OVER ({window(tuple(keys), order)})"))
-    kept = ranked.where(f"{number} <= {limit}")
+    along = Window.partitionBy(*keys).orderBy(*order)
+    kept = rows.withColumn(number, F.row_number().over(along)).where(F.col(number) <= limit)
     return kept if rank else kept.drop(number)
 
 
-def with_running_totals(rows: DataFrame, order: Sequence[Column | str], **terms: str) -> DataFrame:
+def with_running_totals(rows: DataFrame, order: Order, **terms: Column) -> DataFrame:
     """Add the running sum of each non-null term down the whole table. `order` must be unique.
 
     A table longer than one chunk is cut into ranges, which are summed in parallel and offset by
     the totals of the ranges before them.
     """
     rows = stage(rows)
+    sums = {name: F.sum(term) for name, term in terms.items()}
     if rows.count() <= chunk_rows(rows.sparkSession):
-        so_far = Window.orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
-        return rows.withColumns(
-            {name: F.sum(F.expr(term)).over(so_far) for name, term in terms.items()}
-        )
+        frame = so_far(Window.orderBy(*order))
+        return rows.withColumns({name: total.over(frame) for name, total in sums.items()})
 
+    # The bounds of the ranges are sampled, so staging is what keeps them fixed.
     ranges = stage(rows.repartitionByRange(*order).withColumn("range_id", F.spark_partition_id()))
-    totals = ranges.groupBy("range_id").agg(
-        *aliased(**{name: f"sum({term})" for name, term in terms.items()})
-    )
-    earlier = Window.orderBy("range_id").rowsBetween(Window.unboundedPreceding, -1)
-    offsets = [F.coalesce(F.sum(name).over(earlier), F.lit(0)).alias(name) for name in terms]
-    in_range = Window.partitionBy("range_id").orderBy(*order)
-    so_far = in_range.rowsBetween(Window.unboundedPreceding, 0)
-    sums = {
-        name: F.col("offsets")[name] + F.sum(F.expr(term)).over(so_far)
-        for name, term in terms.items()
-    }
-    return (
-        ranges.join(totals.select("range_id", F.struct(*offsets).alias("offsets")), "range_id")
-        .withColumns(sums)
-        .drop("range_id", "offsets")
+    ranges_before = earlier(Window.orderBy("range_id"))
+    offsets = {name: F.zeroifnull(F.sum(name).over(ranges_before)) for name in terms}
+    per_range = (
+        ranges.groupBy("range_id")
+        .agg(*named(sums))
+        .select("range_id", F.struct(*named(offsets)).alias("offsets"))
     )
+    frame = so_far(Window.partitionBy("range_id").orderBy(*order))
+    totals = {name: F.col("offsets")[name] + total.over(frame) for name, total in sums.items()}
+    return ranges.join(per_range, "range_id").withColumns(totals).drop("range_id", "offsets")

@@ -7,19 +7,22 @@ epoch milliseconds, followed by open, high, low, close and volume.
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from chandlery.functions.formulas import aliased
+from chandlery.functions.columns import any_of
 from chandlery.functions.times import from_epoch_millis
-from chandlery.operators.candles import NUMBERS, coerce_numbers
+from chandlery.operators.candles import coerce_numbers
+from chandlery.schema import NUMBERS
 
 # The most candles that the exchange returns for one symbol and request.
 PAGE_SIZE = 1_000
 
+_HTTP_OK = 200
+_EPOCH_MILLIS = r"\A[0-9]{1,13}\z"
 _STRICT_JSON = {
     "allowSingleQuotes": "false",
     "allowNonNumericNumbers": "false",
     "maxNumLen": str(2**31 - 1),
 }
-_PAGE_COLUMNS = ("page_id", "symbol", "bar_interval", "fetched_at", "http_status")
+_ABOUT_PAGE = ("symbol", "bar_interval", "fetched_at", "http_status")
 
 
 def with_entries(pages: DataFrame) -> DataFrame:
@@ -28,15 +31,18 @@ def with_entries(pages: DataFrame) -> DataFrame:
     Spark's parser stops after the first JSON value and would pass text that trails it. So the
     body is wrapped with a closing element, its own hash, which only a clean body lets through.
     """
-    closing = "string(xxhash64(body))"
-    wrapped = F.expr(f"IF(http_status = 200, concat('[', body, ',[[', {closing}, ']]]'), NULL)")
+    closing = F.xxhash64("body").cast("string")
+    wrapped = F.concat(F.lit("["), "body", F.lit(",[["), closing, F.lit("]]]"))
+    answered = F.when(F.col("http_status") == _HTTP_OK, wrapped)
+    body, after_body = F.get("parsed", 0), F.get("parsed", 1)
     is_whole = (
-        f"size(parsed) = 2 AND get(parsed, 1) = array(array({closing}))"
-        " AND forall(get(parsed, 0), entry -> entry IS NOT NULL)"
+        (F.size("parsed") == 2)
+        & (after_body == F.array(F.array(closing)))
+        & F.forall(body, F.isnotnull)
     )
     return (
-        pages.withColumn("parsed", F.from_json(wrapped, "array<array<array<string>>>", _STRICT_JSON))
-        .withColumn("entries", F.expr(f"IF({is_whole}, get(parsed, 0), NULL)"))
+        pages.withColumn("parsed", F.from_json(answered, "array<array<array<string>>>", _STRICT_JSON))
+        .withColumn("entries", F.when(is_whole, body))
         .drop("parsed")
     )
 
@@ -48,26 +54,27 @@ def parse_pages(pages: DataFrame) -> DataFrame:
     be loaded keeps its `body` and has a `failure`: `http_error`, `unparsable`, or `damaged` if
     it does not even name a symbol.
     """
-    kept = {name: f"first({name})" for name in (*_PAGE_COLUMNS[1:], "body")}
-    failure = """CASE WHEN symbol IS NULL THEN 'damaged' WHEN NOT http_status <=> 200
-        THEN 'http_error' WHEN entries IS NULL THEN 'unparsable' END"""
-    millis = r"IF(get(entry, 0) RLIKE r'\A[0-9]{1,13}\z', try_cast(get(entry, 0) AS BIGINT), NULL)"
-    page = (*_PAGE_COLUMNS, "copies", "failure", "body")
+    once = pages.groupBy("page_id").agg(
+        *(F.first(name).alias(name) for name in (*_ABOUT_PAGE, "body")),
+        F.count("*").alias("copies"),
+    )
+    failure = (
+        F.when(F.isnull("symbol"), "damaged")
+        .when(~F.col("http_status").eqNullSafe(_HTTP_OK), "http_error")
+        .when(F.isnull("entries"), "unparsable")
+    )
+    is_good = F.isnull("failure")
+    each_entry = F.posexplode_outer(F.when(is_good, F.col("entries")))
+    start = F.get("entry", 0)
+    millis = F.when(start.rlike(_EPOCH_MILLIS), start.try_cast("long"))
+    fields = {name: F.get("entry", place) for place, name in enumerate(NUMBERS, start=1)}
     return (
-        pages.groupBy("page_id")
-        .agg(*aliased(**kept, copies="count(*)"))
-        .transform(with_entries)
-        .withColumn("failure", F.expr(failure))
-        .withColumn("body", F.expr("IF(failure IS NULL, NULL, body)"))
-        .selectExpr(
-            *page, "posexplode_outer(IF(failure IS NULL, entries, NULL)) AS (entry_index, entry)"
-        )
-        .selectExpr(
-            *page,
-            "entry_index",
-            f"{from_epoch_millis(millis)} AS timestamp",
-            *(f"get(entry, {place}) AS {name}" for place, name in enumerate(NUMBERS, start=1)),
-        )
+        with_entries(once)
+        .withColumn("failure", failure)
+        .withColumn("body", F.when(~is_good, F.col("body")))
+        .select("*", each_entry.alias("entry_index", "entry"))
+        .withColumns({"timestamp": from_epoch_millis(millis), **fields})
+        .drop("entries", "entry")
         .transform(coerce_numbers)
     )
 
@@ -81,24 +88,22 @@ def entries(parsed: DataFrame) -> DataFrame:
 
 def failed_pages(parsed: DataFrame) -> DataFrame:
     """The pages that cannot be loaded, with their `body` and `verdict`."""
-    return parsed.where("failure IS NOT NULL").selectExpr(
-        *_PAGE_COLUMNS, "body", "failure AS verdict"
+    return parsed.where("failure IS NOT NULL").select(
+        "page_id", *_ABOUT_PAGE, "body", F.col("failure").alias("verdict")
     )
 
 
 def page_verdicts(parsed: DataFrame) -> DataFrame:
     """Each page's failure, or else `empty`, `flawed` (an entry lacks a field) or `ok`."""
-    is_flawed = " OR ".join(f"{name} IS NULL" for name in ("timestamp", *NUMBERS))
-    count, flawed = "count(entry_index)", f"count(entry_index) FILTER (WHERE {is_flawed})"
+    lacks_field = any_of(F.isnull(name) for name in ("timestamp", *NUMBERS))
+    count, flawed = F.count("entry_index"), F.count_if(F.isnotnull("entry_index") & lacks_field)
+    if_good = F.when(count == 0, "empty").when(flawed > 0, "flawed").otherwise("ok")
     return (
         parsed.groupBy("page_id", "symbol", "copies", "failure")
         .agg(
-            *aliased(
-                verdict=f"CASE WHEN failure IS NOT NULL THEN failure WHEN {count} = 0 THEN 'empty'"
-                f" WHEN {flawed} > 0 THEN 'flawed' ELSE 'ok' END",
-                entry_count=f"IF(failure IS NULL, {count}, NULL)",
-                flawed_entries=f"IF(failure IS NULL, {flawed}, NULL)",
-            )
+            F.coalesce("failure", if_good).alias("verdict"),
+            F.when(F.isnull("failure"), count).alias("entry_count"),
+            F.when(F.isnull("failure"), flawed).alias("flawed_entries"),
         )
         .drop("failure")
     )
@@ -110,11 +115,11 @@ def latest_candles(parsed: DataFrame) -> DataFrame:
     `fetched` says which entry that was, in a form that compares by age, and `versions` how
     many there were.
     """
-    fetched = "struct(fetched_at, page_id, entry_index) AS fetched"
+    fetched = F.struct("fetched_at", "page_id", "entry_index").alias("fetched")
     return (
         parsed.where("timestamp IS NOT NULL")
         .groupBy("symbol", "bar_interval", "timestamp")
-        .agg(*aliased(latest=f"max(struct({fetched}, {', '.join(NUMBERS)}))", versions="count(*)"))
+        .agg(F.max(F.struct(fetched, *NUMBERS)).alias("latest"), F.count("*").alias("versions"))
         .select("symbol", "bar_interval", "timestamp", "latest.*", "versions")
     )
 
@@ -125,12 +130,10 @@ def delivered_coverage(parsed: DataFrame) -> DataFrame:
         parsed.where("timestamp IS NOT NULL")
         .groupBy("symbol", "bar_interval")
         .agg(
-            *aliased(
-                page_count="count(DISTINCT page_id)",
-                entry_count="count(*)",
-                candle_count="count(DISTINCT timestamp)",
-                first_ts="min(timestamp)",
-                last_ts="max(timestamp)",
-            )
+            F.count_distinct("page_id").alias("page_count"),
+            F.count("*").alias("entry_count"),
+            F.count_distinct("timestamp").alias("candle_count"),
+            F.min("timestamp").alias("first_ts"),
+            F.max("timestamp").alias("last_ts"),
         )
     )

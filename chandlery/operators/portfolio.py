@@ -1,14 +1,14 @@
 """All symbols' accounts seen together."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import functions as F
 
-from chandlery.functions.formulas import SO_FAR, aliased
-from chandlery.functions.numbers import double
+from chandlery.functions.windows import so_far
 from chandlery.operators.joins import lookup
 from chandlery.operators.ordering import with_running_totals
 from chandlery.operators.risk import daily_profits
-from chandlery.operators.trades import IS_ENTRY, IS_EXIT
 from chandlery.parameters import DEFAULT_CAPITAL
+from chandlery.schema import KEY
 from chandlery.scratch import stage
 
 
@@ -18,13 +18,13 @@ def chained_equity(accounts: DataFrame, capital: float = DEFAULT_CAPITAL) -> Dat
     A symbol's `opening_cash` is the capital plus what all earlier symbols realised. Positions
     that they left open carry nothing over.
     """
-    curves = stage(accounts.selectExpr("symbol", "timestamp", "pnl", "realised + unrealised AS own"))
-    results = curves.groupBy("symbol").agg(*aliased(result="coalesce(sum(pnl), 0D)"))
-    openings = with_running_totals(results, ["symbol"], so_far="result").selectExpr(
-        "symbol", f"{double(capital)} + (so_far - result) AS opening_cash"
+    curves = stage(accounts.selectExpr(*KEY, "pnl", "realised + unrealised AS own_profit"))
+    results = curves.groupBy("symbol").agg(F.zeroifnull(F.sum("pnl")).alias("result"))
+    openings = with_running_totals(results, ["symbol"], so_far=F.col("result")).select(
+        "symbol", (F.col("so_far") - F.col("result") + capital).alias("opening_cash")
     )
     return lookup(curves, openings).selectExpr(
-        "symbol", "timestamp", "opening_cash", "opening_cash + own AS value"
+        *KEY, "opening_cash", "opening_cash + own_profit AS value"
     )
 
 
@@ -34,29 +34,45 @@ def daily_equity(accounts: DataFrame, capital: float = DEFAULT_CAPITAL) -> DataF
     An account counts from its first day on, at its latest value. Summing daily changes gives that
     without filling in idle days, and leaves one row per day for the running sums.
     """
-    days = daily_profits(accounts, capital).groupBy("bar_date")
-    changes = aliased(active="count(*)", opened="count_if(is_first_day)", profit="sum(profit)")
-    symbols, profit = (f"sum({c}) OVER (ORDER BY bar_date {SO_FAR})" for c in ("opened", "profit"))
-    return days.agg(*changes).selectExpr(
+    days = (
+        daily_profits(accounts, capital)
+        .groupBy("bar_date")
+        .agg(
+            F.count("*").alias("active_symbols"),
+            F.count_if("is_first_day").alias("opened"),
+            F.sum("profit").alias("profit"),
+        )
+    )
+    to_date = so_far(Window.orderBy("bar_date"))
+    symbols, profit = F.sum("opened").over(to_date), F.sum("profit").over(to_date)
+    return days.select(
         "bar_date",
-        f"{symbols} AS symbol_count",
-        "active AS active_symbols",
-        f"{symbols} * {double(capital)} + {profit} AS total_value",
-        f"{profit} AS total_pnl",
+        symbols.alias("symbol_count"),
+        "active_symbols",
+        (symbols * capital + profit).alias("total_value"),
+        profit.alias("total_pnl"),
     )
 
 
 def exposure(ledger: DataFrame, capital: float = DEFAULT_CAPITAL) -> DataFrame:
     """At each time that any symbol trades: the events, the positions open and their capital."""
-    changes = aliased(
-        entries=f"count_if({IS_ENTRY})",
-        exits=f"count_if({IS_EXIT})",
-        more_long="count_if(position = 1) - count_if(previous_position = 1)",
-        more_short="count_if(position = -1) - count_if(previous_position = -1)",
+
+    def net_opened(side: int) -> Column:
+        after, before = F.col("position") == side, F.col("previous_position") == side
+        return F.count_if(after) - F.count_if(before)
+
+    moments = (
+        ledger.where("is_entry OR is_exit")
+        .groupBy("timestamp")
+        .agg(
+            F.count_if("is_entry").alias("entries"),
+            F.count_if("is_exit").alias("exits"),
+            net_opened(1).alias("more_long"),
+            net_opened(-1).alias("more_short"),
+        )
     )
-    moments = ledger.where("position != previous_position").groupBy("timestamp").agg(*changes)
     totals = with_running_totals(
-        moments, ["timestamp"], open_long="more_long", open_short="more_short"
+        moments, ["timestamp"], open_long=F.col("more_long"), open_short=F.col("more_short")
     )
-    committed = f"(open_long + open_short) * {double(capital)} AS committed"
-    return totals.selectExpr("timestamp", "entries", "exits", "open_long", "open_short", committed)
+    committed = (F.col("open_long") + F.col("open_short")) * float(capital)
+    return totals.drop("more_long", "more_short").withColumn("committed", committed)

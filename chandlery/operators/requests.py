@@ -7,15 +7,15 @@ bar numbers, and requests then meet only the blocks of candles that they return.
 Candles have a `bar_interval`, start on whole milliseconds and are unique per series and time.
 """
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from chandlery.functions.formulas import aliased
+from chandlery.functions.columns import named
 from chandlery.functions.times import from_epoch_millis
-from chandlery.operators.candles import NUMBERS
-from chandlery.operators.joins import lookup
+from chandlery.operators.joins import lookup, stacked
 from chandlery.operators.pages import PAGE_SIZE
-from chandlery.operators.series import Series, stacked
+from chandlery.operators.series import Series
+from chandlery.schema import KEY, NUMBERS
 from chandlery.scratch import stage
 
 _SERIES = ("symbol", "bar_interval")
@@ -29,38 +29,42 @@ _SALTS = 64
 def answer_requests(requests: DataFrame, candles: DataFrame, limit: int = PAGE_SIZE) -> DataFrame:
     """The earliest `limit` candles within each request's bounds, for each symbol that it lists."""
     numbered, ranges = _locate(requests, candles)
-    blocks = f"sequence(first_bar DIV {_BLOCK_BARS}, last_bar DIV {_BLOCK_BARS})"
+    first, last = F.col("first_bar"), F.col("last_bar")
     wanted = (
-        ranges.withColumn("last_bar", F.expr(f"least(bars_to_end, first_bar + {limit}) - 1"))
-        .withColumn("salt", F.expr(f"pmod(xxhash64(request_id), {_SALTS})"))
-        .withColumn("block", F.expr(f"explode({blocks})"))
+        ranges.withColumn("last_bar", F.least("bars_to_end", first + limit) - 1)
+        .withColumn("salt", F.pmod(F.xxhash64("request_id"), F.lit(_SALTS)))
+        .withColumn("block", F.explode(F.sequence(_block(first), _block(last))))
     )
     block_key = [*_SERIES, "block"]
     return (
-        numbered.withColumn("block", F.expr(f"bars_before DIV {_BLOCK_BARS}"))
+        numbered.withColumn("block", _block(F.col("bars_before")))
         .join(wanted.select(*block_key, "salt").distinct(), block_key)
         .join(wanted, [*block_key, "salt"])
-        .where("bars_before BETWEEN first_bar AND last_bar")
-        .select("request_id", "symbol", "timestamp", *NUMBERS)
+        .where(F.col("bars_before").between(first, last))
+        .select("request_id", *KEY, *NUMBERS)
     )
 
 
 def request_progress(requests: DataFrame, candles: DataFrame, limit: int = PAGE_SIZE) -> DataFrame:
     """Whether each request's answer reaches its end for every symbol that returned candles."""
-    _, ranges = _locate(requests, candles)
-    reaches_end = f"bars_to_end > bars_before_end AND bars_to_end <= first_bar + {limit}"
-    behind = f"count_if(NOT ({reaches_end}))"
+    _, ranges = _locate(requests, candles.drop(*NUMBERS))
+    to_end = F.col("bars_to_end")
+    reaches_end = (to_end > F.col("bars_before_end")) & (to_end <= F.col("first_bar") + limit)
     return (
         stacked(requests.select("request_id"), ranges)
         .groupBy("request_id")
         .agg(
-            *aliased(
-                symbols_returned="count(symbol)", symbols_behind=behind, complete=f"{behind} = 0"
-            )
+            F.count("symbol").alias("symbols_returned"),
+            F.count_if(~reaches_end).alias("symbols_behind"),
         )
+        .withColumn("complete", F.col("symbols_behind") == 0)
     )
 
 
+def _block(bar: Column) -> Column:
+    return F.floor(bar / _BLOCK_BARS)
+
+
 def _locate(requests: DataFrame, candles: DataFrame) -> tuple[DataFrame, DataFrame]:
     """Number the candles (`bars_before`), and count those before each request's bounds.
 
@@ -68,31 +72,32 @@ def _locate(requests: DataFrame, candles: DataFrame) -> tuple[DataFrame, DataFra
     counts the candles before the start, `bars_before_end` those before the end and
     `bars_to_end` those up to and including it.
     """
-    start = f"least(greatest(start_ms, {_EARLIEST_MS}), {_LATEST_MS})"
-    end = f"greatest(least(end_ms, {_LATEST_MS}), {_EARLIEST_MS})"
-    just_before = f"{from_epoch_millis('bound')} - INTERVAL 1 MICROSECOND"
+    earliest, latest = F.lit(_EARLIEST_MS), F.lit(_LATEST_MS)
+    start = F.least(F.greatest("start_ms", earliest), latest)
+    end = F.greatest(F.least("end_ms", latest), earliest)
+    counted_before = {"first_bar": start, "bars_before_end": end, "bars_to_end": end + 1}
+    just_before = from_epoch_millis(F.col("bound")) - F.expr("INTERVAL 1 MICROSECOND")
     bounds = (
-        requests.where(f"bar_interval IS NOT NULL AND {start} <= {end}")
-        .withColumn("symbol", F.expr("explode(array_distinct(array_compact(symbols)))"))
-        .selectExpr("*", f"posexplode(array({start}, {end}, {end} + 1)) AS (kind, bound)")
-        .selectExpr("request_id", *_SERIES, "kind", f"{just_before} AS timestamp")
+        requests.where(F.isnotnull("bar_interval") & (start <= end))
+        .withColumn("symbol", F.explode(F.array_distinct(F.array_compact("symbols"))))
+        .select("*", F.posexplode(F.array(*counted_before.values())).alias("kind", "bound"))
+        .select("request_id", *_SERIES, "kind", just_before.alias("timestamp"))
     )
+
     place = [*_SERIES, "timestamp"]
     markers = bounds.select(*place).distinct().withColumn("is_candle", F.lit(False))
-    bars = candles.select(*place, *NUMBERS).withColumn("is_candle", F.lit(True))
-    series = Series.of(stage(stacked(bars, markers)), keys=_SERIES)
-    timeline = stage(
-        series.running(series.bars(), exclusive=True, bars_before=("sum", "int(is_candle)"))
-    )
+    series = Series.of(stage(stacked(candles.withColumn("is_candle", F.lit(True)), markers)), _SERIES)
+    one_per_candle = F.col("is_candle").cast("int")
+    timeline = stage(series.running_sums(series.bars(), exclusive=True, bars_before=one_per_candle))
 
     counts = {
-        name: f"max(bars_before) FILTER (WHERE kind = {kind})"
-        for kind, name in enumerate(("first_bar", "bars_before_end", "bars_to_end"))
+        name: F.max(F.when(F.col("kind") == kind, F.col("bars_before")))
+        for kind, name in enumerate(counted_before)
     }
     ranges = (
         lookup(bounds, timeline.where("NOT is_candle").select(*place, "bars_before"), place)
         .groupBy("request_id", *_SERIES)
-        .agg(*aliased(**counts))
+        .agg(*named(counts))
         .where("bars_to_end > first_bar")
     )
-    return timeline.where("is_candle").select(*place, *NUMBERS, "bars_before"), ranges
+    return timeline.where("is_candle").select(*candles.columns, "bars_before"), ranges

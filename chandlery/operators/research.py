@@ -1,27 +1,27 @@
 """Questions about the strategy: what each layer is worth, and where and when it works."""
 
+import operator
 from collections.abc import Sequence
+from itertools import accumulate
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from chandlery.functions.formulas import aliased
-from chandlery.functions.indicators import later_closes
-from chandlery.functions.numbers import double, rounded
+from chandlery.functions.numbers import rounded
+from chandlery.indicators import LaterCloses
 from chandlery.operators.candles import resample
 from chandlery.operators.ordering import with_running_totals
 from chandlery.operators.series import Series
 from chandlery.operators.statistics import summary_of_each
 from chandlery.operators.strategy import (
     FILTERS,
-    FLAGS,
+    decisive_signals,
     entry_signal,
-    layers,
+    passes,
     strategy_events,
     strategy_signals,
-    variant_events,
 )
-from chandlery.operators.trades import IS_ENTRY, ledger, tradable
+from chandlery.operators.trades import ledger
 from chandlery.parameters import DEFAULT_CAPITAL, DEFAULT_PARAMS, StrategyParams
 from chandlery.scratch import stage
 
@@ -32,46 +32,25 @@ _ABLATIONS = {
     "no_conviction": ("trigger", "timing_ok"),
     "sma_only": ("trigger",),
 }
-_SIGNAL_KINDS = {
-    "any_bar": "true",
-    "golden": "cross_medium_slow = 1",
-    "death": "cross_medium_slow = -1",
-    "below_band": "signal_bb = 1",
-    "above_band": "signal_bb = -1",
-    "long_entry": "entry_signal = 1",
-    "short_entry": "entry_signal = -1",
-}
 
 
 def funnel(candles: DataFrame | Series, params: StrategyParams = DEFAULT_PARAMS) -> DataFrame:
     """Per symbol and side, the triggers that survive each layer and become positions."""
     series = Series.of(candles)
-    first_bar_turn_or_trigger = "NOT cross_medium_slow <=> 0 OR cross_fast_medium != 0"
-    events = (
-        strategy_signals(series, params)
-        .where(first_bar_turn_or_trigger)
-        .select(*series.partition, "timestamp", "close", "regime", "entry_signal", *FLAGS)
-    )
-    sides = []
-    for side, name in ((1, "long"), (-1, "short")):
-        hurdles = {
-            "triggers": f"trigger_{name}",
-            "in_regime": f"regime = {side}",
-            "timed": f"timing_ok_{name}",
-            "convinced": f"conviction_{name}",
-            "entered": IS_ENTRY,
-        }
-        tests = list(hurdles.values())
-        counts = ", ".join(
-            f"count_if({' AND '.join(tests[:passed])}) AS {stage_name}"
-            for passed, stage_name in enumerate(hurdles, start=1)
-        )
-        sides.append(f"struct({side} AS side, {counts})")
+    side = F.col("side")
+    hurdles = {
+        "triggers": passes("trigger", side),
+        "in_regime": F.col("regime") == side,
+        "timed": passes("timing_ok", side),
+        "convinced": passes("conviction", side),
+        "entered": F.col("is_entry"),
+    }
+    survivors = map(F.count_if, accumulate(hurdles.values(), operator.and_))
     return (
-        ledger(series.derive(events))
-        .groupBy("symbol")
-        .agg(F.expr(f"array({', '.join(sides)}) AS sides"))
-        .select("symbol", F.inline("sides"))
+        ledger(series.derive(decisive_signals(series, params)))
+        .withColumn("side", F.explode(F.lit([1, -1])))
+        .groupBy("symbol", "side")
+        .agg(*(count.alias(name) for name, count in zip(hurdles, survivors, strict=True)))
     )
 
 
@@ -81,21 +60,30 @@ def forward_returns(
     params: StrategyParams = DEFAULT_PARAMS,
 ) -> DataFrame:
     """What the close did in the bars after each kind of signal, with `any_bar` as the baseline."""
-    kinds = ", ".join(f"IF({test}, '{kind}', NULL)" for kind, test in _SIGNAL_KINDS.items())
-    moves = {f"move{horizon}": f"close_after{horizon} / close - 1" for horizon in horizons}
-    outcomes = ", ".join(
-        f"struct({horizon} AS horizon, count({move}) AS bar_count, avg({move}) AS mean_return,"
-        f" stddev_samp({move}) AS std_return, avg(double({move} > 0)) AS up_share)"
-        for horizon, move in zip(horizons, moves)
+    cross, band, entry = map(F.col, ("cross_medium_slow", "signal_bb", "entry_signal"))
+    kinds = F.array(
+        F.lit("any_bar"),
+        F.when(cross == 1, "golden").when(cross == -1, "death"),
+        F.when(band == 1, "below_band").when(band == -1, "above_band"),
+        F.when(entry == 1, "long_entry").when(entry == -1, "short_entry"),
     )
+    later_closes = {horizon: f"close_after{horizon}" for horizon in horizons}
+    outcomes = [
+        F.struct(F.lit(horizon).alias("horizon"), (F.col(later) / F.col("close") - 1).alias("move"))
+        for horizon, later in later_closes.items()
+    ]
     return (
-        strategy_signals(candles, params, extra=[later_closes(*horizons)])
-        .select(*aliased(**moves, kind=f"explode(array({kinds}))"))
-        .where("kind IS NOT NULL")
-        .groupBy("kind")
-        .agg(F.expr(f"array({outcomes}) AS outcomes"))
-        .select("kind", F.inline("outcomes"))
-        .where("bar_count > 0")
+        strategy_signals(candles, params, LaterCloses(horizons), also=list(later_closes.values()))
+        .withColumn("kind", F.explode(kinds))
+        .select("kind", F.inline(F.array(*outcomes)))
+        .where("kind IS NOT NULL AND move IS NOT NULL")
+        .groupBy("kind", "horizon")
+        .agg(
+            F.count("*").alias("bar_count"),
+            F.avg("move").alias("mean_return"),
+            F.stddev_samp("move").alias("std_return"),
+            (F.count_if(F.col("move") > 0) / F.count("*")).alias("up_share"),
+        )
     )
 
 
@@ -104,31 +92,20 @@ def leaderboard(candles: DataFrame | Series, params: StrategyParams = DEFAULT_PA
 
     A position that is still open counts at the symbol's last close.
     """
-    series = tradable(candles)
-    closes = aliased(first_close="min_by(close, timestamp)", last_close="max_by(close, timestamp)")
-    results = aliased(
-        total_trades="count(pnl)",
-        realised="sum(pnl)",
-        held="max_by(position * qty, timestamp)",
-        entry_price="max_by(entry_price, timestamp)",
-    )
-    profit = "(realised + (last_close - entry_price) * held)"
+    profit = F.zeroifnull(F.sum("pnl")) + F.max_by("unrealised", "timestamp")
+    growth = F.max_by("close", "timestamp") / F.min_by("close", "timestamp")
     returns = (
-        series.bars()
+        strategy_events(candles, params, DEFAULT_CAPITAL)
         .groupBy("symbol")
-        .agg(*closes)
-        .join(strategy_events(series, params).groupBy("symbol").agg(*results), "symbol", "left")
-        .fillna(0)
-        .selectExpr(
-            "symbol",
-            "total_trades",
-            f"{profit} / {double(DEFAULT_CAPITAL)} AS strategy_return",
-            "last_close / first_close - 1 AS hold_return",
+        .agg(
+            F.count("pnl").alias("total_trades"),
+            (profit / DEFAULT_CAPITAL).alias("strategy_return"),
+            (growth - 1).alias("hold_return"),
         )
-        .withColumn("excess_return", F.expr("strategy_return - hold_return"))
+        .withColumn("excess_return", F.col("strategy_return") - F.col("hold_return"))
     )
-    order = [F.expr(rounded("excess_return", 9)).desc(), "symbol"]
-    ranked = with_running_totals(returns, order, place="1")
+    best_first = [rounded(F.col("excess_return"), 9).desc(), "symbol"]
+    ranked = with_running_totals(returns, best_first, place=F.lit(1))
     return ranked.select("symbol", "place", *returns.columns[1:])
 
 
@@ -137,16 +114,20 @@ def ablation(
     params: StrategyParams = DEFAULT_PARAMS,
     capital: float = DEFAULT_CAPITAL,
 ) -> DataFrame:
-    """The strategy's summary in full and with its timing or conviction layer switched off."""
+    """The strategy's summary in full and with its timing or conviction layer switched off.
+
+    The indicators are computed once, and each `variant` then trades its own accounts.
+    """
     series = Series.of(candles)
-    rules = layers(params)
     variants = [
-        (rules["regime"], entry_signal(rules, filters), "cross_medium_slow != 0")
-        for filters in _ABLATIONS.values()
+        F.struct(F.lit(name).alias("variant"), entry_signal(filters).alias("entry_signal"))
+        for name, filters in _ABLATIONS.items()
     ]
-    events = variant_events(series, strategy_signals(series, params), variants, capital)
-    named = events.withColumn("variant", F.lit(list(_ABLATIONS))[F.col("variant")])
-    return summary_of_each(named, "variant", list(_ABLATIONS), capital)
+    calls = decisive_signals(series, params).select(
+        *series.partition, "timestamp", "close", "regime", F.inline(F.array(*variants))
+    )
+    events = ledger(series.derive(calls, extra_keys=["variant"]), capital)
+    return summary_of_each(events, "variant", list(_ABLATIONS), capital)
 
 
 def compare_intervals(
@@ -157,8 +138,8 @@ def compare_intervals(
 ) -> DataFrame:
     """The strategy's summary on the bars resampled to each interval, with the bars it used."""
     coarse = stage(resample(bars, intervals).where("close > 0").drop("open", "bar_count"))
-    events = strategy_events(Series.of(coarse, keys=("bar_interval", "symbol")), params, capital)
+    events = strategy_events(Series.of(coarse, keys=("symbol", "bar_interval")), params, capital)
     summaries = summary_of_each(events, "bar_interval", intervals, capital)
     return summaries.join(coarse.groupBy("bar_interval").count(), "bar_interval", "left").select(
-        "bar_interval", F.expr("coalesce(count, 0) AS bar_count"), *summaries.columns[1:]
+        "bar_interval", F.zeroifnull("count").alias("bar_count"), *summaries.columns[1:]
     )

@@ -1,59 +1,62 @@
 """How much an account or a trade stood to lose along the way."""
 
-from pyspark.sql import DataFrame
+import math
+
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from chandlery.functions.formulas import aliased
-from chandlery.functions.numbers import double
+from chandlery.functions.columns import named
+from chandlery.operators.candles import day_ends
 from chandlery.operators.joins import lookup
-from chandlery.operators.screens import day_ends
 from chandlery.operators.series import Series
 from chandlery.operators.trades import accounts
 from chandlery.parameters import DEFAULT_CAPITAL
+from chandlery.schema import KEY
 from chandlery.scratch import stage
 
 # Values this close count as the same peak or trough, so rounding noise cannot move their times.
-_SAME_VALUE = double(1e-4)
-_SMALLEST_DIVISOR = double(1e-9)
+_SAME_VALUE = 1e-4
+_SMALLEST_DIVISOR = 1e-9
 _TRADING_DAYS = 365
 
 
 def drawdowns(calls: DataFrame | Series, capital: float = DEFAULT_CAPITAL) -> DataFrame:
     """Each symbol's deepest fall from an earlier peak, in money and as a share, and its times."""
     series = Series.of(calls)
-    curve = series.running(accounts(series, capital), peak=("max", "value"))
-    curve = stage(curve.select("symbol", "timestamp", "value", "peak"))
-    depths = {"max_drawdown": "max(peak - value)", "max_drawdown_ratio": "max(1 - value / peak)"}
+    value, peak = F.col("value"), F.col("peak")
+    curve = series.running_maxima(accounts(series, capital), peak=value)
+    curve = stage(curve.select(*KEY, "value", "peak"))
+
+    fall = peak - value
+    depths = {"max_drawdown": F.max(fall), "max_drawdown_ratio": F.max(fall / peak)}
     troughs = (
-        lookup(curve, curve.groupBy("symbol").agg(*aliased(**depths)))
-        .where(f"peak - value >= max_drawdown - {_SAME_VALUE}")
+        lookup(curve, curve.groupBy("symbol").agg(*named(depths)))
+        .where(fall >= F.col("max_drawdown") - _SAME_VALUE)
         .groupBy("symbol", *depths)
-        .agg(*aliased(trough_ts="min(timestamp)", fallen_from="min_by(peak, timestamp)"))
+        .agg(F.min("timestamp").alias("trough_ts"), F.min(peak).alias("fallen_from"))
     )
     return (
         lookup(curve, troughs)
-        .where(f"value >= fallen_from - {_SAME_VALUE}")
+        .where(value >= F.col("fallen_from") - _SAME_VALUE)
         .groupBy("symbol", *depths)
-        .agg(*aliased(peak_ts="min(timestamp)", trough_ts="min(trough_ts)"))
+        .agg(F.min("timestamp").alias("peak_ts"), F.min("trough_ts").alias("trough_ts"))
     )
 
 
 def excursions(ledger: DataFrame) -> DataFrame:
-    """The best and worst profit that each closed trade showed, when it first did, and its length."""
+    """Each closed trade's best and worst profit, when it first showed them, and its length."""
+    profit, time = F.coalesce("pnl", "unrealised"), F.col("timestamp")
     return (
-        ledger.where("position != 0 OR previous_position != 0")
-        .withColumn("profit", F.expr("coalesce(pnl, unrealised)"))
+        ledger.where("position != 0 OR is_exit")
         .groupBy("symbol", "entry_ts")
         .agg(
-            *aliased(
-                exit_ts="max(timestamp)",
-                pnl="max(pnl)",
-                best_pnl="max(profit)",
-                best_ts="min_by(timestamp, struct(-profit, timestamp))",
-                worst_pnl="min(profit)",
-                worst_ts="min_by(timestamp, struct(profit, timestamp))",
-                bars_held="count(*) - 1",
-            )
+            F.max(time).alias("exit_ts"),
+            F.max("pnl").alias("pnl"),
+            F.max(profit).alias("best_pnl"),
+            F.min_by(time, F.struct(-profit, time)).alias("best_ts"),
+            F.min(profit).alias("worst_pnl"),
+            F.min_by(time, F.struct(profit, time)).alias("worst_ts"),
+            (F.count("*") - 1).alias("bars_held"),
         )
         .where("pnl IS NOT NULL")
     )
@@ -64,32 +67,32 @@ def daily_profits(accounts: DataFrame, capital: float = DEFAULT_CAPITAL) -> Data
 
     The window sees one row per day, so the calendar bounds it however fine the bars are.
     """
-    day_before = "lag(value) OVER (PARTITION BY symbol ORDER BY bar_date)"
-    return day_ends(accounts.select("symbol", "timestamp", "value")).selectExpr(
+    day_before = F.lag("value").over(Window.partitionBy("symbol").orderBy("bar_date"))
+    return day_ends(accounts.select(*KEY, "value")).select(
         "symbol",
         "bar_date",
-        f"value - coalesce({day_before}, {double(capital)}) AS profit",
-        f"{day_before} IS NULL AS is_first_day",
+        (F.col("value") - F.coalesce(day_before, F.lit(capital))).alias("profit"),
+        day_before.isNull().alias("is_first_day"),
     )
 
 
 def risk_ratios(accounts: DataFrame, capital: float = DEFAULT_CAPITAL) -> DataFrame:
     """Each symbol's mean daily return, its volatility, and annual Sharpe and Sortino ratios."""
+    daily_return = F.col("profit") / capital
+    shortfall = F.least(daily_return, F.lit(0.0))
+    mean, volatility = F.avg(daily_return), F.stddev_samp(daily_return)
 
-    def annual_ratio(risk: str) -> str:
-        return f"IF({risk} >= {_SMALLEST_DIVISOR}, avg(gain) / {risk} * sqrt({_TRADING_DAYS}), NULL)"
+    def annual_ratio(risk: Column) -> Column:
+        return F.when(risk >= _SMALLEST_DIVISOR, mean / risk * math.sqrt(_TRADING_DAYS))
 
     return (
         daily_profits(accounts, capital)
-        .withColumn("gain", F.expr(f"profit / {double(capital)}"))
         .groupBy("symbol")
         .agg(
-            *aliased(
-                day_count="count(*)",
-                mean_return="avg(gain)",
-                volatility="stddev_samp(gain)",
-                sharpe=annual_ratio("stddev_samp(gain)"),
-                sortino=annual_ratio("sqrt(avg(pow(least(gain, 0D), 2)))"),
-            )
+            F.count("*").alias("day_count"),
+            mean.alias("mean_return"),
+            volatility.alias("volatility"),
+            annual_ratio(volatility).alias("sharpe"),
+            annual_ratio(F.sqrt(F.avg(shortfall * shortfall))).alias("sortino"),
         )
     )

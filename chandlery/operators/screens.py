@@ -5,29 +5,27 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from chandlery.functions.formulas import aliased
-from chandlery.functions.indicators import bollinger, later_closes, rsi, sma_signals, vsa
-from chandlery.functions.numbers import double
-from chandlery.operators.candles import KEY
+from chandlery.indicators import Crosses, NextBar
+from chandlery.operators.candles import day_ends, tradable
 from chandlery.operators.indicators import with_indicators
 from chandlery.operators.ordering import latest_rows
 from chandlery.operators.series import Series
-from chandlery.operators.strategy import layers, strategy_signals
-from chandlery.operators.trades import tradable
+from chandlery.operators.strategy import decisive_signals, indicator_families, regime
 from chandlery.parameters import DEFAULT_PARAMS, StrategyParams
+from chandlery.schema import KEY
 
 # A quantile estimate is off by at most one in this many ranks.
 _QUANTILE_ACCURACY = 2_000
 
 
 def cross_markers(averages: DataFrame, params: StrategyParams = DEFAULT_PARAMS) -> DataFrame:
-    """The bars of an `sma_signals` frame where the medium average crosses the slow one.
+    """The bars of a frame of `Crosses` where the medium average crosses the slow one.
 
     `kind` is `golden` for a cross upwards and `death` for one downwards.
     """
-    kind = "IF(cross_medium_slow = 1, 'golden', 'death') AS kind"
-    medium = f"sma{params.sma_rolls[-2]}"
-    return averages.where("cross_medium_slow != 0").selectExpr(*KEY, kind, medium)
+    cross = F.col("cross_medium_slow")
+    kind = F.when(cross == 1, "golden").otherwise("death")
+    return averages.where(cross != 0).select(*KEY, kind.alias("kind"), f"sma{params.medium}")
 
 
 def latest_readings(
@@ -35,36 +33,29 @@ def latest_readings(
 ) -> DataFrame:
     """Each symbol's indicators, regime and signal on its newest tradable bar."""
     averages = [f"sma{length}" for length in dict.fromkeys(params.sma_rolls)]
-    readings = strategy_signals(candles, params, also=averages).select(
+    readings = decisive_signals(candles, params, also=averages).select(
         *KEY, "close", *averages, "rsi", "signal_bb", "vsa_momentum", "regime", "entry_signal"
     )
-    last_signal = "max(timestamp) FILTER (WHERE entry_signal != 0)"
+    last_signal = F.max(F.when(F.col("entry_signal") != 0, F.col("timestamp")))
     return latest_rows(readings, ["symbol"], "timestamp", last_signal_ts=last_signal)
 
 
 def breadth(candles: DataFrame | Series, params: StrategyParams = DEFAULT_PARAMS) -> DataFrame:
     """Per day, how many symbols closed it in an uptrend, stretched, or outside their bands."""
-    indicators = (
-        sma_signals(params.sma_rolls).only("signal_medium_slow"),
-        rsi(params.rsi_length).only("rsi"),
-        bollinger(params.bb_rolls, params.bb_k).only("signal_bb"),
-    )
-    bars = with_indicators(tradable(candles), *indicators, keep=[])
-    counts = aliased(
-        symbol_count="count(*)",
-        long_regime="count_if(signal_medium_slow = 1)",
-        overbought=f"count_if(rsi >= {double(params.rsi_high)})",
-        oversold=f"count_if(rsi <= {double(params.rsi_low)})",
-        above_band="count_if(signal_bb = -1)",
-        below_band="count_if(signal_bb = 1)",
+    readings = ("signal_medium_slow", "rsi", "signal_bb")
+    bars = with_indicators(tradable(candles), *indicator_families(params), columns=readings)
+    return (
+        day_ends(bars)
+        .groupBy("bar_date")
+        .agg(
+            F.count("*").alias("symbol_count"),
+            F.count_if(regime() == 1).alias("long_regime"),
+            F.count_if(F.col("rsi") >= params.rsi_high).alias("overbought"),
+            F.count_if(F.col("rsi") <= params.rsi_low).alias("oversold"),
+            F.count_if(F.col("signal_bb") == -1).alias("above_band"),
+            F.count_if(F.col("signal_bb") == 1).alias("below_band"),
+        )
     )
-    return day_ends(bars).groupBy("bar_date").agg(*counts)
-
-
-def day_ends(bars: DataFrame, **aggregates: str) -> DataFrame:
-    """Each symbol's last row of each `bar_date`, plus any `aggregates` over that day."""
-    dated = bars.withColumn("bar_date", F.expr("date(timestamp)"))
-    return latest_rows(dated, ["symbol", "bar_date"], "timestamp", **aggregates)
 
 
 def trend_periods(
@@ -72,19 +63,19 @@ def trend_periods(
 ) -> DataFrame:
     """One row per unbroken run of one regime, with its length and price move."""
     series = tradable(candles)
-    trend = sma_signals(params.sma_rolls).only("signal_medium_slow", "cross_medium_slow")
-    bars = with_indicators(series, trend, later_closes(1), keep=["close"])
+    columns = ("close", "signal_medium_slow", "cross_medium_slow", "next_ts")
+    bars = with_indicators(series, Crosses(params.sma_rolls), NextBar(), columns=columns)
+    begins_run = ~F.col("cross_medium_slow").eqNullSafe(0)
+    growth = F.max_by("close", "timestamp") / F.min_by("close", "timestamp")
     return (
-        series.running(bars, start_ts=("max", "IF(cross_medium_slow = 0, NULL, timestamp)"))
+        series.running_maxima(bars, start_ts=F.when(begins_run, F.col("timestamp")))
         .groupBy("symbol", "start_ts")
         .agg(
-            *aliased(
-                end_ts="max(timestamp)",
-                regime=f"max({layers(params)['regime']})",
-                bar_count="count(*)",
-                price_return="max_by(close, timestamp) / min_by(close, timestamp) - 1",
-                ongoing="bool_or(close_after1 IS NULL)",
-            )
+            F.max("timestamp").alias("end_ts"),
+            F.max(regime()).alias("regime"),
+            F.count("*").alias("bar_count"),
+            (growth - 1).alias("price_return"),
+            F.bool_or(F.isnull("next_ts")).alias("ongoing"),
         )
     )
 
@@ -95,23 +86,22 @@ def indicator_quantiles(
     params: StrategyParams = DEFAULT_PARAMS,
 ) -> DataFrame:
     """Sketched percentiles of each symbol's RSI, intensity and momentum."""
-    indicators = (
-        rsi(params.rsi_length).only("rsi"),
-        vsa(params.vsa_rolls).only("intensity", "vsa_momentum"),
-    )
-    shares = ", ".join(double(percent / 100) for percent in percents)
-    sketches = ", ".join(
-        f"struct('{name}' AS measure, count({name}) AS value_count,"
-        f" percentile_approx({name}, array({shares}), {_QUANTILE_ACCURACY}) AS estimates)"
-        for indicator in indicators
-        for name in indicator.names
-    )
-    percent = F.lit(list(percents))[F.col("place")].alias("pct")
+    measures = ("rsi", "intensity", "vsa_momentum")
+    shares = [percent / 100 for percent in percents]
+    sketches = [
+        F.struct(
+            F.lit(measure).alias("measure"),
+            F.count(measure).alias("value_count"),
+            F.percentile_approx(measure, shares, _QUANTILE_ACCURACY).alias("estimates"),
+        )
+        for measure in measures
+    ]
     return (
-        with_indicators(bars, *indicators, keep=[])
+        with_indicators(bars, *indicator_families(params), columns=measures)
         .groupBy("symbol")
-        .agg(F.expr(f"array({sketches}) AS sketches"))
+        .agg(F.array(*sketches).alias("sketches"))
         .select("symbol", F.inline("sketches"))
         .select("*", F.posexplode("estimates").alias("place", "estimate"))
-        .select("symbol", "measure", percent, "value_count", "estimate")
+        .withColumn("pct", F.lit(list(percents))[F.col("place")])
+        .select("symbol", "measure", "pct", "value_count", "estimate")
     )

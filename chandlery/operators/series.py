@@ -6,7 +6,7 @@ simply run per key. Otherwise long series are cut into consecutive chunks, windo
 and chunk, and what has to cross a cut is handed over exactly:
 
 * fixed windows read copies of the neighbouring bars (`bars_in_context`);
-* running sums and maxima start from the totals of the earlier chunks (`running`);
+* running sums and maxima start from the totals of the earlier chunks;
 * smoothed averages and positions start from a one-row summary of each earlier chunk.
 
 Long series number their chunks from 1. Chunk 0 is the whole of a short series, and also the
@@ -17,21 +17,21 @@ from __future__ import annotations
 
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass, replace
+from math import isqrt
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from chandlery.functions.formulas import EARLIER, SO_FAR, WHOLE, aliased, formulas, window
-from chandlery.operators.chunking import CHUNK, cut_into_chunks
+from chandlery.functions.columns import Columns, named
+from chandlery.functions.windows import earlier, so_far, whole
+from chandlery.operators.chunking import CHUNK, cut_into_chunks, long_series
+from chandlery.operators.joins import stacked
 from chandlery.scratch import stage
 from chandlery.session import chunk_rows
 
 IS_CONTEXT = "is_context"
 _IS_USABLE = "is_usable"
 
-# How a running aggregate within a chunk is combined with that of everything before the chunk.
-_COMBINE = {"sum": "coalesce({}, 0) + coalesce({}, 0)", "max": "greatest({}, {})"}
-
 
 @dataclass(frozen=True)
 class Series:
@@ -60,43 +60,44 @@ class Series:
         """
         if isinstance(rows, Series):
             return rows
-        keys = tuple(keys)
-        limit = chunk_rows(rows.sparkSession)
-        is_split = not rows.groupBy(*keys).count().where(f"count > {limit}").isEmpty()
-        if is_split:
+        longest = rows.groupBy(*keys).count().orderBy(F.desc("count")).first()
+        length = 0 if longest is None else longest["count"]
+        # Chunks grow with the square root of a huge series, and so does the number of them.
+        limit = max(chunk_rows(rows.sparkSession), isqrt(length))
+        if length > limit:
             rows = cut_into_chunks(rows, keys, order, version, limit)
-        return Series(rows, keys, order, is_split, version)
+        return Series(rows, tuple(keys), order, length > limit, version)
 
     @property
-    def partition(self) -> tuple[str, ...]:
+    def partition(self) -> list[str]:
         """The columns that name one chunk."""
-        return (*self.keys, CHUNK) if self.is_split else self.keys
+        return [*self.keys, CHUNK] if self.is_split else list(self.keys)
 
     @property
-    def window(self) -> str:
+    def window(self) -> WindowSpec:
         """The window over the bars of one chunk."""
-        return window(self.partition, self.order)
+        return Window.partitionBy(*self.partition).orderBy(self.order)
 
     @property
-    def chunk_window(self) -> str:
+    def chunk_window(self) -> WindowSpec:
         """The window over a series' chunks, for frames with one row per chunk."""
-        return window(self.keys, CHUNK)
+        return Window.partitionBy(*self.keys).orderBy(CHUNK)
 
     def transform(self, change: Callable[[DataFrame], DataFrame]) -> Series:
         """Apply a row-by-row change that leaves keys, order and version alone."""
         history = None if self.history is None else change(self.history)
         return replace(self, rows=change(self.rows), history=history)
 
-    def where(self, condition: str) -> Series:
+    def where(self, condition: Column) -> Series:
         """Keep the bars that meet `condition`. A dropped bar's older versions stay superseded."""
         if _IS_USABLE in self.rows.columns:
-            condition = f"{_IS_USABLE} AND ({condition})"
-        return self.transform(lambda rows: rows.withColumn(_IS_USABLE, F.expr(condition)))
+            condition &= F.col(_IS_USABLE)
+        return self.transform(lambda rows: rows.withColumn(_IS_USABLE, condition))
 
     def select(self, *columns: str) -> Series:
         """Narrow the bars to `columns`, besides their key and order."""
         wanted = {*self.partition, self.order, self.version, _IS_USABLE, *columns}
-        return self.transform(lambda rows: rows.select(*(c for c in rows.columns if c in wanted)))
+        return self.transform(lambda rows: rows.drop(*set(rows.columns) - wanted))
 
     def resume(self, history: DataFrame | None, state: DataFrame) -> Series:
         """Continue an earlier run, given its last bars and its final row for each key."""
@@ -113,60 +114,70 @@ class Series:
 
     def bars_in_context(self, before: int, after: int = 0) -> DataFrame:
         """The bars, each chunk padded with its neighbouring bars, which `is_context` marks."""
-        contexts = [] if self.history is None else [self._in_first_chunk(self.history)]
+        context = self._in_first_chunk(self.history)
         if self.is_split and (before or after):
-            contexts.append(self._neighbours(before, after))
+            context = stacked(context, self._neighbours(before, after))
         rows = self.rows.withColumn(IS_CONTEXT, F.lit(False))
-        for context in contexts:
+        if context is not None:
             rows = stacked(rows, context.withColumn(IS_CONTEXT, F.lit(True)))
         return self._settle(rows)
 
-    def saved(self, *columns: str) -> DataFrame | None:
-        """The given formulas over the state of an earlier run, as the rows of chunk 0."""
+    def saved(self, *columns: Column | str) -> DataFrame | None:
+        """The given columns of an earlier run's state, if there is one, as the rows of chunk 0."""
         if self.state is None:
             return None
-        return self._in_first_chunk(self.state.selectExpr(*self.keys, *columns))
+        return self._in_first_chunk(self.state.select(*self.keys, *columns))
 
-    def running(
-        self, bars: DataFrame, exclusive: bool = False, **measures: tuple[str, str]
-    ) -> DataFrame:
-        """Add running aggregates over each whole series: `name=("sum" or "max", formula)`.
+    def running_sums(self, bars: DataFrame, exclusive: bool = False, **values: Column) -> DataFrame:
+        """Add the running sum of each value along its whole series. Nulls add nothing.
 
         `bars` must stem from this series. With `exclusive`, a bar's own value is left out.
         A resumed series starts from the saved column of the same name.
         """
-        totals = {name: f"{kind}({value})" for name, (kind, value) in measures.items()}
-        openings = saved = self.saved(*measures)
+        return self._running(bars, values, exclusive, F.sum, _null_safe_sum)
+
+    def running_maxima(
+        self, bars: DataFrame, exclusive: bool = False, **values: Column
+    ) -> DataFrame:
+        """Like `running_sums`, for the greatest value so far, which is null until there is one."""
+        return self._running(bars, values, exclusive, F.max, F.greatest)
+
+    def _running(
+        self,
+        bars: DataFrame,
+        values: Columns,
+        exclusive: bool,
+        aggregate: Callable[[Column | str], Column],
+        combine: Callable[[Column, Column], Column],
+    ) -> DataFrame:
+        totals = {name: aggregate(value) for name, value in values.items()}
+        openings = saved = self.saved(*values)
         if self.is_split:
-            per_chunk = long_series(bars).groupBy(*self.partition).agg(*aliased(**totals))
-            earlier = {
-                name: f"{kind}({name}) OVER ({self.chunk_window} {EARLIER})"
-                for name, (kind, _) in measures.items()
-            }
-            handed_over = stacked(per_chunk, saved).withColumns(formulas(**earlier))
+            per_chunk = long_series(bars).groupBy(*self.partition).agg(*named(totals))
+            before = {name: aggregate(name).over(earlier(self.chunk_window)) for name in values}
+            handed_over = stacked(per_chunk, saved).withColumns(before)
             openings = stacked(stage(long_series(handed_over)), saved)
         if openings is not None:
-            packed = openings.select(*self.partition, F.struct(*measures).alias("opening"))
-            bars = bars.join(packed, list(self.partition), "left")
-
-        combined = {
-            name: _COMBINE[kind].format(
-                "NULL" if openings is None else f"opening.{name}",
-                f"{totals[name]} OVER ({self.window} {EARLIER if exclusive else SO_FAR})",
-            )
-            for name, (kind, _) in measures.items()
-        }
-        return bars.withColumns(formulas(**combined)).drop("opening")
-
-    def _in_first_chunk(self, rows: DataFrame) -> DataFrame:
-        return rows.withColumn(CHUNK, F.expr("0L")) if self.is_split else rows
+            packed = openings.select(*self.partition, F.struct(*values).alias("opening"))
+            bars = bars.join(packed, self.partition, "left")
+
+        frame = earlier(self.window) if exclusive else so_far(self.window)
+        running = {}
+        for name, total in totals.items():
+            opening = F.lit(None) if openings is None else F.col("opening")[name]
+            running[name] = combine(opening, total.over(frame))
+        return bars.withColumns(running).drop("opening")
+
+    def _in_first_chunk(self, rows: DataFrame | None) -> DataFrame | None:
+        if rows is None or not self.is_split:
+            return rows
+        return rows.withColumn(CHUNK, F.lit(0).cast("long"))
 
     def _settle(self, rows: DataFrame) -> DataFrame:
         """Drop superseded versions and unusable bars, in the shuffle that windows will reuse."""
         if self.version is not None:
-            by_version = window(self.partition, f"{self.order}, {self.version}")
-            superseded = F.expr(f"lead({self.order}) OVER ({by_version}) <=> {self.order}")
-            rows = rows.withColumn("is_superseded", superseded)
+            following = F.lead(self.order).over(self.window.orderBy(self.order, self.version))
+            rows = rows.withColumn("is_superseded", following.eqNullSafe(F.col(self.order)))
             rows = rows.where("NOT is_superseded").drop("is_superseded")
         if _IS_USABLE in rows.columns:
             rows = rows.where(_IS_USABLE).drop(_IS_USABLE)
@@ -174,58 +185,44 @@ class Series:
 
     def _neighbours(self, before: int, after: int) -> DataFrame:
         """Copies of the bars next to each chunk, labelled with the chunk that needs them."""
-        history = None if self.history is None else self._in_first_chunk(self.history)
-        chunk_size = f"count(*) OVER ({self.window} {WHOLE})"
-        edges = stage(
-            self._settle(stacked(long_series(self.rows), history))
-            .withColumns(formulas(from_start=f"row_number() OVER ({self.window})", size=chunk_size))
-            .withColumn("from_end", F.expr("size - from_start + 1"))
-            .where(f"from_end <= {before} OR from_start <= {after}")
-            .drop("size")
-        )
-        preceding = self._hand_on(edges, "from_end", before, "ASC") if before else None
-        following = self._hand_on(edges, "from_start", after, "DESC") if after else None
+        bars = self._settle(stacked(long_series(self.rows), self._in_first_chunk(self.history)))
+        number = F.row_number().over(self.window)
+        size = F.count("*").over(whole(self.window))
+        ranked = bars.withColumns({"from_start": number, "from_end": size - number + 1})
+        edges = stage(ranked.where((F.col("from_end") <= before) | (F.col("from_start") <= after)))
+
+        preceding = self._hand_on(edges, "from_end", before, F.asc(CHUNK)) if before else None
+        following = self._hand_on(edges, "from_start", after, F.desc(CHUNK)) if after else None
         neighbours = stage(stacked(preceding, following).drop("from_start", "from_end"))
         if _IS_USABLE in self.rows.columns:
             return neighbours.withColumn(_IS_USABLE, F.lit(True))
         return neighbours
 
-    def _hand_on(self, edges: DataFrame, depth: str, count: int, direction: str) -> DataFrame:
+    def _hand_on(self, edges: DataFrame, depth: str, count: int, direction: Column) -> DataFrame:
         """Copy edge bars to every chunk within `count` bars, past chunks shorter than that.
 
         Only chunk sizes pass through the per-series window; the bars are routed by a join.
         """
-        edges = edges.where(f"{depth} <= {count}")
-        along = window(self.keys, f"{CHUNK} {direction}")
-        nearby = f"{window(self.keys, 'reach')} RANGE BETWEEN CURRENT ROW AND {count - 1} FOLLOWING"
+        edges = edges.where(F.col(depth) <= count)
+        along = Window.partitionBy(*self.keys).orderBy(direction)
+        within_reach = along.orderBy("reach").rangeBetween(Window.currentRow, count - 1)
         routes = (
             edges.groupBy(*self.partition)
             .count()
-            .withColumns(
-                formulas(
-                    reach=f"sum(count) OVER ({along} {SO_FAR})",
-                    reader=f"lead({CHUNK}) OVER ({along})",
-                )
-            )
-            .withColumn("routes", F.expr(f"collect_list(struct(reader, reach)) OVER ({nearby})"))
-            .select(*self.partition, "reach", F.explode("routes").alias("route"))
-            .where("route.reader IS NOT NULL")
+            .withColumn("reach", F.sum("count").over(so_far(along)))
+            .withColumn("reader", F.lead(CHUNK).over(along))
+            .withColumn("routes", F.collect_list(F.struct("reader", "reach")).over(within_reach))
+            .withColumn("route", F.explode("routes"))
+            .selectExpr(*self.partition, "route.reader", "route.reach - reach AS bars_between")
+            .where("reader IS NOT NULL")
         )
         return (
-            edges.join(routes, list(self.partition))
-            .where(f"{depth} + route.reach - reach <= {count}")
-            .withColumn(CHUNK, F.col("route.reader"))
-            .drop("route", "reach")
+            edges.join(routes, self.partition)
+            .where(F.col(depth) + F.col("bars_between") <= count)
+            .withColumn(CHUNK, F.col("reader"))
+            .drop("reader", "bars_between")
         )
 
 
-def long_series(rows: DataFrame) -> DataFrame:
-    """The rows of the series that were cut."""
-    return rows.where(f"{CHUNK} > 0")
-
-
-def stacked(first: DataFrame | None, second: DataFrame | None) -> DataFrame | None:
-    """The union of two frames, either of which may be absent."""
-    if first is None or second is None:
-        return second if first is None else first
-    return first.unionByName(second, allowMissingColumns=True)
+def _null_safe_sum(first: Column, second: Column) -> Column:
+    return F.zeroifnull(first) + F.zeroifnull(second)

@@ -6,117 +6,161 @@ previous average, so a chunk reduces to a few numbers, and folding those along a
 every chunk its true opening state (Blelloch, "Prefix Sums and Their Applications", 1990).
 """
 
-from collections.abc import Iterator, Sequence
+import math
+from collections.abc import Callable, Sequence
+from typing import Protocol
 
+import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
-from pyspark.sql.pandas.types import to_arrow_type
-from pyspark.sql.types import DoubleType, LongType, StructField, StructType
-
-from chandlery.functions.indicators import Average
-from chandlery.kernels.smoothing import State, Summary, advance, gaps, smooth, summarise
-from chandlery.operators.series import Series, long_series, stacked
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+from chandlery.indicators import Average
+from chandlery.kernels.smoothing import Smoothed, State, Summary, advance, smooth, summarise
+from chandlery.operators.chunking import CHUNK, long_series
+from chandlery.operators.joins import stacked
+from chandlery.operators.series import Series
 from chandlery.scratch import stage
 
-_STATE = StructType().add("level", DoubleType()).add("gap", LongType())
-_SUMMARY = (
-    StructType()
-    .add("lead", LongType())
-    .add("first", DoubleType())
-    .add("last", DoubleType())
-    .add("weight", DoubleType())
-    .add("gap", LongType())
-)
+# States and summaries travel as one array of numbers per average.
+_PER_AVERAGE = "array<array<double>>"
+_PER_AVERAGE_IN_ARROW = pa.list_(pa.list_(pa.float64()))
+
+
+class ChunkWork(Protocol):
+    """What to smooth in a chunk, whose rows are in time order, and what to make of the result."""
+
+    alphas: dict[str, float]
+    inputs: Sequence[str]
+
+    def values(self, chunk: pa.Table) -> dict[str, np.ndarray]:
+        """What each average in `alphas` smooths, worked out from the columns in `inputs`."""
+
+    def result(self, chunk: pa.Table, averages: dict[str, Smoothed]) -> pa.Table:
+        """The chunk's output rows."""
 
 
 def with_averages(
-    series: Series, bars: DataFrame, averages: Sequence[Average], resumable: bool = False
+    series: Series,
+    bars: DataFrame,
+    averages: Sequence[Average],
+    where: Column | None = None,
+    resumable: bool = False,
 ) -> DataFrame:
     """Replace the column named by each average, which holds its input, by the smoothed values.
 
-    An average with `keeps_previous` also gets `<name>_previous`. With `resumable`, each gets
-    `<name>_gap`, which makes any output row a state that a later run can resume from.
+    All bars count, but only those that meet `where` come back from Python. With `resumable`, each
+    average also gets `<name>_gap`, which makes any output row a state to resume from.
     """
+    work = _SmoothColumns(averages, resumable)
+    schema = [
+        bars.schema.toNullable().toDDL(),
+        *(f"{name}_previous double" for name in work.with_previous),
+        *(f"{name}_gap bigint" for name in work.with_gap),
+    ]
+    if where is not None:
+        bars = bars.withColumn("is_wanted", where)
+    return smooth_chunks(series, bars, work, ", ".join(schema))
+
+
+def smooth_chunks(series: Series, bars: DataFrame, work: ChunkWork, schema: str) -> DataFrame:
+    """Do `work` on each chunk of `bars`, with averages that run on from the chunk before."""
     order = series.order
-    alphas = {average.name: average.alpha for average in averages}
-    with_previous = [average.name for average in averages if average.keeps_previous]
-    with_gap = list(alphas) if resumable else []
 
-    def smooth_chunk(chunk: pa.Table, opening: pa.Table | None) -> pa.Table:
+    def smooth_chunk(chunk: pa.Table, states: list[State]) -> pa.Table:
         chunk = chunk.sort_by(order)
-        columns = dict(zip(chunk.column_names, chunk.columns))
-        for name, alpha in alphas.items():
-            state = State(**opening[name][0].as_py()) if opening else State()
-            values = chunk[name].combine_chunks()
-            columns[name] = levels = smooth(values, alpha, state)
-            if name in with_previous:
-                shifted = pa.concat_arrays([pa.array([state.level], pa.float64()), levels])
-                columns[f"{name}_previous"] = shifted[:-1]
-            if name in with_gap:
-                columns[f"{name}_gap"] = gaps(values, state)
-        return pa.table(columns)
-
-    schema = StructType(
-        bars.schema.toNullable().fields
-        + [StructField(f"{name}_previous", DoubleType()) for name in with_previous]
-        + [StructField(f"{name}_gap", LongType()) for name in with_gap]
-    )
-    openings = series.saved(
-        *(f"struct({name} AS level, coalesce({name}_gap, 0) AS gap) AS {name}" for name in alphas)
-    )
+        values = work.values(chunk)
+        averages = {
+            name: smooth(values[name], alpha, state)
+            for (name, alpha), state in zip(work.alphas.items(), states, strict=True)
+        }
+        return work.result(chunk, averages)
+
+    openings = saved = _saved_states(series, work)
     if series.is_split:
-        openings = stacked(stage(_opening_states(series, bars, alphas)), openings)
+        openings = stacked(stage(_opening_states(series, bars, work, saved)), saved)
+    return _apply_from(openings, bars, series.partition, work, smooth_chunk, schema)
 
-    chunks = bars.groupBy(*series.partition)
-    if openings is None:
-        return chunks.applyInArrow(lambda chunk: smooth_chunk(chunk, None), schema)
-    return chunks.cogroup(openings.groupBy(*series.partition)).applyInArrow(smooth_chunk, schema)
 
+class _SmoothColumns:
+    """The `ChunkWork` of `with_averages`."""
+
+    def __init__(self, averages: Sequence[Average], resumable: bool) -> None:
+        self.alphas = {average.name: average.alpha for average in averages}
+        self.inputs = list(self.alphas)
+        self.with_previous = sorted({each.name for each in averages if each.keeps_previous})
+        self.with_gap = list(self.alphas) if resumable else []
+
+    def values(self, chunk: pa.Table) -> dict[str, np.ndarray]:
+        return {name: chunk[name].to_numpy() for name in self.alphas}
+
+    def result(self, chunk: pa.Table, averages: dict[str, Smoothed]) -> pa.Table:
+        added = {name: average.levels for name, average in averages.items()}
+        added |= {f"{name}_previous": averages[name].previous for name in self.with_previous}
+        added |= {f"{name}_gap": averages[name].gaps for name in self.with_gap}
+        columns = dict(zip(chunk.column_names, chunk.columns, strict=True))
+        columns |= {name: pa.array(values, from_pandas=True) for name, values in added.items()}
+        is_wanted = columns.pop("is_wanted", None)
+        return pa.table(columns) if is_wanted is None else pa.table(columns).filter(is_wanted)
 
-def _opening_states(series: Series, bars: DataFrame, alphas: dict[str, float]) -> DataFrame:
+
+def _saved_states(series: Series, work: ChunkWork) -> DataFrame | None:
+    if series.state is None:
+        return None
+    states = [
+        F.array(F.coalesce(name, F.lit(math.nan)), F.zeroifnull(f"{name}_gap"))
+        for name in work.alphas
+    ]
+    return series.saved(F.array(*states).alias("states"))
+
+
+def _opening_states(
+    series: Series, bars: DataFrame, work: ChunkWork, saved: DataFrame | None
+) -> DataFrame:
     """The state of every average at the start of each chunk of the long series."""
-    keys, partition, order = series.keys, series.partition, series.order
-    key_fields = bars.select(*partition).schema.toNullable().fields
-    summary_type, state_type = (to_arrow_type(struct) for struct in (_SUMMARY, _STATE))
+    partition, order = series.partition, series.order
+    identity = bars.select(*partition).schema.toNullable().toDDL()
 
     def summarise_chunk(chunk: pa.Table) -> pa.Table:
-        chunk = chunk.sort_by(order)
-        result = chunk.select(partition).slice(0, 1)
-        for name, alpha in alphas.items():
-            summary = summarise(chunk[name].combine_chunks(), alpha)
-            result = result.append_column(name, pa.array([summary], summary_type))
-        return result
-
-    def fold(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        current_key, states = None, {}
-        for batch in batches:
-            openings = {name: [] for name in alphas}
-            for row in batch.to_pylist():
-                if (key := [row[name] for name in keys]) != current_key:
-                    current_key, states = key, dict.fromkeys(alphas, State())
-                for name, alpha in alphas.items():
-                    openings[name].append(states[name])
-                    states[name] = advance(states[name], Summary(**row[name]), alpha)
-            result = batch.select(partition)
-            for name, values in openings.items():
-                result = result.append_column(name, pa.array(values, state_type))
-            yield result
-
-    def one_per_average(struct: StructType) -> StructType:
-        return StructType(key_fields + [StructField(name, struct) for name in alphas])
-
-    summaries = (
-        long_series(bars)
-        .select(*partition, order, *alphas)
-        .groupBy(*partition)
-        .applyInArrow(summarise_chunk, one_per_average(_SUMMARY))
-    )
-    saved = series.saved(
-        *(
-            f"struct(0L AS lead, {name} AS first, {name} AS last, 1D AS weight,"
-            f" coalesce({name}_gap, 0) AS gap) AS {name}"
-            for name in alphas
-        )
-    )
-    in_order = stacked(summaries, saved).repartition(*keys).sortWithinPartitions(*partition)
-    return long_series(in_order.mapInArrow(fold, one_per_average(_STATE)))
+        values = work.values(chunk.sort_by(order))
+        summaries = [summarise(values[name], alpha) for name, alpha in work.alphas.items()]
+        row = chunk.select(partition).slice(0, 1)
+        return row.append_column("summaries", pa.array([summaries], _PER_AVERAGE_IN_ARROW))
+
+    def fold(chunks: pa.Table, states: list[State]) -> pa.Table:
+        chunks, openings = chunks.sort_by(CHUNK), []
+        for packed in chunks["summaries"]:
+            openings.append(states)
+            summaries = map(Summary._make, packed.as_py())
+            states = list(map(advance, states, summaries, work.alphas.values()))
+        rows = chunks.select(partition)
+        return rows.append_column("states", pa.array(openings, _PER_AVERAGE_IN_ARROW))
+
+    chunks = long_series(bars).select(*partition, order, *work.inputs).groupBy(*partition)
+    summarised = chunks.applyInArrow(summarise_chunk, f"{identity}, summaries {_PER_AVERAGE}")
+    schema = f"{identity}, states {_PER_AVERAGE}"
+    return _apply_from(saved, summarised, series.keys, work, fold, schema)
+
+
+def _apply_from(
+    openings: DataFrame | None,
+    rows: DataFrame,
+    keys: Sequence[str],
+    work: ChunkWork,
+    function: Callable[[pa.Table, list[State]], pa.Table],
+    schema: str,
+) -> DataFrame:
+    """Call `function` with each group of `rows` and its opening states, fresh if it has none."""
+    fresh = [State()] * len(work.alphas)
+
+    def from_start(group: pa.Table) -> pa.Table:
+        return function(group, fresh)
+
+    def from_opening(group: pa.Table, opening: pa.Table) -> pa.Table:
+        packed = opening["states"][0].as_py() if opening else fresh
+        return function(group, [State(level, int(gap)) for level, gap in packed])
+
+    groups = rows.groupBy(*keys)
+    if openings is None:
+        return groups.applyInArrow(from_start, schema)
+    return groups.cogroup(openings.groupBy(*keys)).applyInArrow(from_opening, schema)

@@ -4,30 +4,20 @@ Inputs have a `pnl` column in which null means "no trade", so a ledger serves as
 of trades, and a group without trades still gets its row.
 """
 
+import math
 from collections.abc import Sequence
-from math import ceil, frexp, ldexp
 
-import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from chandlery.functions.formulas import aliased, formulas
-from chandlery.functions.numbers import double, finite
-from chandlery.kernels.bootstrap import resampled_sums
+from chandlery.functions.columns import Columns, named
+from chandlery.functions.numbers import finite
+from chandlery.functions.times import day_of
 from chandlery.operators.joins import lookup
 from chandlery.parameters import DEFAULT_CAPITAL
-from chandlery.scratch import stage
-from chandlery.session import chunk_rows, small_frame
+from chandlery.session import small_frame
 
-# Sums from which all of the summary follows, and which can be added across groups.
-_TOTALS = {
-    "total_trades": "count(pnl)",
-    "wins": "count_if(pnl > 0)",
-    "won": "coalesce(sum(greatest(pnl, 0D)), 0D)",
-    "lost": "coalesce(sum(greatest(-pnl, 0D)), 0D)",
-}
-# Strata smaller than this would differ enough from one another to narrow a bootstrap interval.
-_SMALLEST_STRATUM = 1_000
+_BASIS_POINTS = 10_000
 
 
 def summary(
@@ -37,7 +27,7 @@ def summary(
 
     A trade without profit is a loss. With no trades, all but cash and count are null.
     """
-    return trades.groupBy(*by).agg(*aliased(**_TOTALS)).select(*by, *_summary(double(capital)))
+    return trades.groupBy(*by).agg(*named(_totals())).select(*by, *_summary(F.lit(capital)))
 
 
 def summary_of_each(
@@ -56,33 +46,38 @@ def run_summaries(runs: DataFrame, trades: DataFrame) -> DataFrame:
     A run pools the symbols it lists, as often as it lists them. Profit is proportional to
     capital, so totals are scaled rather than traded again. Unusable capitals give no row.
     """
+    capital, totals = F.col("capital"), _totals()
     listed = (
-        runs.withColumn("capital", F.expr(f"coalesce(capital, {double(DEFAULT_CAPITAL)})"))
-        .where(f"{finite('capital')} > 0")
-        .selectExpr("run_id", "capital", "explode_outer(symbols) AS symbol")
+        runs.withColumn("capital", F.coalesce(capital, F.lit(DEFAULT_CAPITAL)))
+        .where(finite(capital) > 0)
+        .select("run_id", "capital", F.explode_outer("symbols").alias("symbol"))
     )
-    scale = f"(capital / {double(DEFAULT_CAPITAL)})"
     return (
-        lookup(listed, trades.groupBy("symbol").agg(*aliased(**_TOTALS)), how="left")
+        lookup(listed, trades.groupBy("symbol").agg(*named(totals)), how="left")
         .groupBy("run_id", "capital")
-        .agg(*aliased(**{name: f"coalesce(sum({name}), 0)" for name in _TOTALS}))
-        .withColumns(formulas(won=f"won * {scale}", lost=f"lost * {scale}"))
-        .select("run_id", "capital", *_summary("capital"))
+        .agg(*(F.zeroifnull(F.sum(name)).alias(name) for name in totals))
+        .withColumns({name: F.col(name) * (capital / DEFAULT_CAPITAL) for name in ("won", "lost")})
+        .select("run_id", "capital", *_summary(capital))
     )
 
 
 def net_of_costs(trades: DataFrame, levels_bps: Sequence[int] = (0, 5, 10, 25)) -> DataFrame:
     """The profit left at each cost level, charged on the value of both fills of a closed trade."""
+    pnl, turnover = F.col("pnl"), F.col("qty") * (F.col("entry_price") + F.col("exit_price"))
     per_level = []
     for level in levels_bps:
-        cost = f"({level} / 1e4 * qty * (entry_price + exit_price))"
-        per_level.append(
-            f"""struct({level} AS cost_bps, count(*) AS total_trades,
-                count_if(pnl - {cost} > 0) AS net_wins, coalesce(sum(pnl), 0D) AS gross_pnl,
-                coalesce(sum({cost}), 0D) AS total_cost,
-                coalesce(sum(pnl - {cost}), 0D) AS net_pnl, avg(pnl - {cost}) AS expectancy)"""
-        )
-    return trades.agg(F.expr(f"array({', '.join(per_level)}) AS levels")).select(F.inline("levels"))
+        cost = turnover * (level / _BASIS_POINTS)
+        results = {
+            "cost_bps": F.lit(level),
+            "total_trades": F.count(pnl),
+            "net_wins": F.count_if(pnl - cost > 0),
+            "gross_pnl": _total(pnl),
+            "total_cost": _total(cost),
+            "net_pnl": _total(pnl - cost),
+            "expectancy": F.avg(pnl - cost),
+        }
+        per_level.append(F.struct(*named(results)))
+    return trades.agg(F.array(*per_level).alias("levels")).select(F.inline("levels"))
 
 
 def pnl_rollup(trades: DataFrame) -> DataFrame:
@@ -90,78 +85,57 @@ def pnl_rollup(trades: DataFrame) -> DataFrame:
 
     A column that a row is not grouped by holds `*`.
     """
-    labels = ("symbol", "exit_month", "side")
-    grain = """CASE WHEN grouping(symbol) + grouping(exit_month) = 0 THEN 'symbol_month'
-        WHEN grouping(symbol) = 0 THEN 'symbol' WHEN grouping(exit_month) = 0 THEN 'month'
-        WHEN grouping(side) = 0 THEN 'side' ELSE 'total' END"""
-    measures = {"total_trades": "count(*)", "wins": "count_if(pnl > 0)", "total_pnl": "sum(pnl)"}
+    labels = ["symbol", "exit_month", "side"]
+    by_symbol, by_month, by_side = (F.grouping(label) == 0 for label in labels)
+    grain = (
+        F.when(by_symbol & by_month, "symbol_month")
+        .when(by_symbol, "symbol")
+        .when(by_month, "month")
+        .when(by_side, "side")
+        .otherwise("total")
+    )
+    measures = {
+        "total_trades": F.count("*"),
+        "wins": F.count_if(F.col("pnl") > 0),
+        "total_pnl": F.sum("pnl"),
+    }
     return (
-        trades.selectExpr(
-            "symbol",
-            "date_format(date(exit_ts), 'yyyy-MM') AS exit_month",
-            "IF(side = 1, 'long', 'short') AS side",
-            "pnl",
-        )
-        .groupingSets([labels[:2], *([label] for label in labels), []], *labels)
-        .agg(*aliased(grain=grain, **measures))
+        trades.withColumn("exit_month", F.date_format(day_of(F.col("exit_ts")), "yyyy-MM"))
+        .withColumn("side", F.when(F.col("side") == 1, "long").otherwise("short"))
+        .groupingSets([["symbol", "exit_month"], ["symbol"], ["exit_month"], ["side"], []], *labels)
+        .agg(grain.alias("grain"), *named(measures))
         .where("total_trades > 0")
         .select("grain", *labels, *measures)
-        .fillna("*", list(labels))
+        .fillna("*", labels)
     )
 
 
-def expectancy_interval(
-    trades: DataFrame, confidence: float = 0.95, resamples: int = 2_000, seed: int = 0
-) -> DataFrame:
-    """The mean profit per closed trade, with a bootstrap percentile interval around it.
+def _total(value: Column) -> Column:
+    return F.zeroifnull(F.sum(value))
 
-    Trades are hashed into strata of about one chunk, and each task resamples its own. Sums are
-    rounded to a common binary grid, on which addition is exact, so the result does not depend
-    on the order or the partitioning of the input.
-    """
-    trades = stage(trades.selectExpr("xxhash64(symbol, entry_ts) AS identity", "pnl"))
-    count, least, greatest = trades.agg(F.count("*"), F.min("pnl"), F.max("pnl")).first()
-    strata = max(1, ceil(count / max(chunk_rows(trades.sparkSession), _SMALLEST_STRATUM)))
-    largest_sum = count * max(abs(least), abs(greatest)) if count else 0.0
-    grid = ldexp(1.0, frexp(largest_sum)[1] - 52)
-
-    def resample(key: tuple, stratum: pa.Table) -> pa.Table:
-        sums = resampled_sums(stratum["pnl"].to_numpy(), resamples, (seed, key[0].as_py()))
-        return pa.table({"resample": range(len(sums)), "total": (sums / grid).round() * grid})
-
-    tail = (1 - confidence) / 2
-    estimates = {
-        "expectancy": "max(mean) FILTER (WHERE resample = 0)",
-        "ci_low": f"percentile(mean, {double(tail)}) FILTER (WHERE resample > 0)",
-        "ci_high": f"percentile(mean, {double(1 - tail)}) FILTER (WHERE resample > 0)",
+
+def _totals() -> Columns:
+    """Sums from which all of the summary follows, and which can be added across groups."""
+    pnl = F.col("pnl")
+    return {
+        "total_trades": F.count(pnl),
+        "wins": F.count_if(pnl > 0),
+        "won": _total(F.when(pnl > 0, pnl)),
+        "lost": _total(F.when(pnl < 0, -pnl)),
     }
-    within_range = [
-        F.least(F.greatest(F.expr(sql), F.lit(least)), F.lit(greatest)).alias(name)
-        for name, sql in estimates.items()
-    ]
-    return (
-        trades.selectExpr(f"pmod(identity, {strata}) AS stratum", "pnl")
-        .groupBy("stratum")
-        .applyInArrow(resample, "resample bigint, total double")
-        .groupBy("resample")
-        .agg(F.expr(f"try_divide(sum(total), {count}) AS mean"))
-        .agg(F.expr(f"{count}L AS total_trades"), *within_range)
-    )
 
 
-def _summary(capital: str) -> list:
-    """The summary's columns, from the `_TOTALS`."""
-    avg_win = "coalesce(try_divide(won, wins), 0D)"
-    avg_loss = "coalesce(try_divide(lost, total_trades - wins), 0D)"
+def _summary(capital: Column) -> list[Column]:
+    """The summary's columns, from the `_totals`."""
+    count, wins, won, lost = map(F.col, ("total_trades", "wins", "won", "lost"))
+    mean_win = F.zeroifnull(F.try_divide(won, wins))
+    mean_loss = F.zeroifnull(F.try_divide(lost, count - wins))
     per_trade = {
-        "win_rate": "wins / total_trades",
-        "avg_win": avg_win,
-        "avg_loss": avg_loss,
-        "risk_reward": f"coalesce(try_divide({avg_win}, {avg_loss}), double('inf'))",
-        "expectancy": "(won - lost) / total_trades",
+        "win_rate": wins / count,
+        "avg_win": mean_win,
+        "avg_loss": mean_loss,
+        "risk_reward": F.coalesce(F.try_divide(mean_win, mean_loss), F.lit(math.inf)),
+        "expectancy": (won - lost) / count,
     }
-    return aliased(
-        final_cash=f"{capital} + (won - lost)",
-        total_trades="total_trades",
-        **{name: f"IF(total_trades > 0, {sql}, NULL)" for name, sql in per_trade.items()},
-    )
+    if_traded = {name: F.when(count > 0, value) for name, value in per_trade.items()}
+    return named({"final_cash": capital + (won - lost), "total_trades": count, **if_traded})

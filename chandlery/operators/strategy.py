@@ -10,73 +10,82 @@ An entry needs all four on one side. The exit is the regime's next turn.
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from chandlery.functions.formulas import aliased, formulas
-from chandlery.functions.indicators import Indicator, bollinger, rsi, sma_signals, vsa
-from chandlery.functions.numbers import double
+from chandlery.functions.columns import Columns, all_of, named
+from chandlery.indicators import Bollinger, Crosses, Indicator, Rsi, Tail, VolumeSpread
+from chandlery.operators.candles import tradable
 from chandlery.operators.indicators import with_indicators
 from chandlery.operators.series import Series
-from chandlery.operators.trades import ledger, tradable
+from chandlery.operators.trades import CALL, ledger
 from chandlery.parameters import DEFAULT_CAPITAL, DEFAULT_PARAMS, StrategyParams
 
+# The candle's numbers that the strategy reads.
+INPUTS = ("high", "low", "close", "volume")
 FILTERS = ("trigger", "timing_ok", "conviction")
 FLAGS = tuple(f"{layer}_{side}" for layer in FILTERS for side in ("long", "short"))
 
 # The indicator columns that each layer reads. The regime's cross marks its turns.
-_INPUTS = {
+_READS = {
     "regime": ("signal_medium_slow", "cross_medium_slow"),
     "trigger": ("cross_fast_medium",),
     "timing_ok": ("rsi", "signal_bb"),
     "conviction": ("vsa_momentum",),
 }
-_LAYER_INPUTS = tuple(name for names in _INPUTS.values() for name in names)
+READINGS = tuple(name for names in _READS.values() for name in names)
 
 
-def indicator_families(params: StrategyParams) -> tuple[Indicator, ...]:
-    """Moving averages, RSI, Bollinger Bands and volume spread analysis, in that order."""
+def indicator_families(params: StrategyParams) -> tuple[Crosses, Rsi, Bollinger, VolumeSpread]:
+    """The four indicators that the layers read."""
     return (
-        sma_signals(params.sma_rolls),
-        rsi(params.rsi_length),
-        bollinger(params.bb_rolls, params.bb_k),
-        vsa(params.vsa_rolls),
+        Crosses(params.sma_rolls),
+        Rsi(params.rsi_length),
+        Bollinger(*params.bands),
+        VolumeSpread(params.vsa_rolls),
     )
 
 
-def strategy_indicators(params: StrategyParams, also: Sequence[str] = ()) -> list[Indicator]:
-    """The four families, narrowed to what the layers read plus the columns in `also`."""
-    wanted = {*_LAYER_INPUTS, *also}
-    return [each.only(*wanted.intersection(each.names)) for each in indicator_families(params)]
+def lookback(params: StrategyParams) -> int:
+    """How many bars back the strategy's longest window reaches."""
+    return max(family.lookback for family in indicator_families(params))
 
 
-def layers(params: StrategyParams, suffix: str = "") -> dict[str, str]:
-    """Formulas for `regime` and the six `FLAGS`. A missing indicator never passes a filter."""
-    trend, _, cross, strength, band, momentum = (name + suffix for name in _LAYER_INPUTS)
+def regime() -> Column:
+    """1 while the medium average is above the slow one, and otherwise -1, warm-up included."""
+    return F.when(F.col("signal_medium_slow") == 1, 1).otherwise(-1)
+
+
+def layers(params: StrategyParams = DEFAULT_PARAMS) -> Columns:
+    """`regime` and the six `FLAGS`. A missing indicator never passes a filter."""
+    cross, strength, band, momentum = map(
+        F.col, ("cross_fast_medium", "rsi", "signal_bb", "vsa_momentum")
+    )
     flags = {
-        "trigger_long": f"{cross} = 1",
-        "trigger_short": f"{cross} = -1",
-        "timing_ok_long": f"{strength} < {double(params.rsi_high)} OR {band} = 1",
-        "timing_ok_short": f"{strength} > {double(params.rsi_low)} OR {band} = -1",
-        "conviction_long": f"{momentum} > 0",
-        "conviction_short": f"{momentum} < 0",
+        "trigger_long": cross == 1,
+        "trigger_short": cross == -1,
+        "timing_ok_long": (strength < params.rsi_high) | (band == 1),
+        "timing_ok_short": (strength > params.rsi_low) | (band == -1),
+        "conviction_long": momentum > 0,
+        "conviction_short": momentum < 0,
     }
-    never_null = {name: f"coalesce({test}, false)" for name, test in flags.items()}
-    return {"regime": f"IF({trend} = 1, 1, -1)", **never_null}
+    return {"regime": regime()} | {name: flag.eqNullSafe(True) for name, flag in flags.items()}
+
 
+def passes(layer: str, side: Column) -> Column:
+    """The flag of one of the `FILTERS` for a side, which is 1 or -1."""
+    return F.when(side == 1, F.col(f"{layer}_long")).otherwise(F.col(f"{layer}_short"))
 
-def entry_signal(layers: dict[str, str], filters: Sequence[str] = FILTERS) -> str:
+
+def entry_signal(filters: Sequence[str] = FILTERS) -> Column:
     """The regime's side if all of `filters` pass on that side, otherwise 0."""
-    long, short = (
-        " AND ".join(layers[f"{name}_{side}"] for name in filters) for side in ("long", "short")
-    )
-    return f"IF({layers['regime']} = 1, int({long}), -int({short}))"
+    side = F.col("regime")
+    return F.when(all_of(passes(layer, side) for layer in filters), side).otherwise(0)
 
 
 def with_entry_signals(indicators: DataFrame, params: StrategyParams = DEFAULT_PARAMS) -> DataFrame:
-    """Add `regime`, the six `FLAGS` and `entry_signal` to a frame of indicators."""
-    rules = layers(params)
-    return indicators.withColumns(formulas(**rules, entry_signal=entry_signal(rules)))
+    """Add `regime`, the six `FLAGS` and `entry_signal` to a frame that has the `READINGS`."""
+    return indicators.withColumns(layers(params)).withColumn("entry_signal", entry_signal())
 
 
 def single_layer(
@@ -84,31 +93,58 @@ def single_layer(
 ) -> DataFrame:
     """`regime`, or both flags of one of the `FILTERS`, computing only the indicators they read."""
     series = tradable(candles)
-    rules = {name: sql for name, sql in layers(params).items() if name.startswith(layer)}
-    narrowed = (
-        family.only(*set(_INPUTS[layer]).intersection(family.names))
-        for family in indicator_families(params)
-    )
-    frame = with_indicators(series, *(family for family in narrowed if family.names), keep=[])
-    return frame.select(*series.keys, "timestamp", *aliased(**rules))
+    frame = with_indicators(series, *indicator_families(params), columns=_READS[layer])
+    own = {name: column for name, column in layers(params).items() if name.startswith(layer)}
+    return frame.select(*series.keys, series.order, *named(own))
 
 
 def strategy_signals(
     candles: DataFrame | Series,
     params: StrategyParams = DEFAULT_PARAMS,
+    *others: Indicator,
     also: Sequence[str] = (),
-    extra: Sequence[Indicator] = (),
+    where: Column | None = None,
     resumable: bool = False,
 ) -> DataFrame:
     """The layers and the entry signal on every tradable bar; other bars are dropped first.
 
-    `also` names further columns of the four families to keep, and `extra` other indicators.
+    `also` names further columns to return, of the bars, the four families or the `others`.
+    `where` and `resumable` are as in `with_indicators`.
     """
-    indicators = (*strategy_indicators(params, also), *extra)
-    frame = with_indicators(tradable(candles), *indicators, keep=["close"], resumable=resumable)
+    frame = with_indicators(
+        tradable(candles),
+        *indicator_families(params),
+        *others,
+        columns=["close", *READINGS, *also],
+        where=where,
+        resumable=resumable,
+    )
     return with_entry_signals(frame, params)
 
 
+def decisive_signals(
+    candles: DataFrame | Series,
+    params: StrategyParams = DEFAULT_PARAMS,
+    also: Sequence[str] = (),
+    last_bars: int = 1,
+    resumable: bool = False,
+) -> DataFrame:
+    """`strategy_signals` on the crosses, and on each series' first bar and `last_bars`.
+
+    A position can change only on a cross, so these few bars are enough for the trades, and all
+    others are spared the way back from the smoothing pass and a second shuffle.
+    """
+    is_decisive = F.expr("NOT cross_medium_slow <=> 0 OR cross_fast_medium != 0 OR in_tail")
+    return strategy_signals(
+        candles,
+        params,
+        Tail(last_bars),
+        also=[*also, "in_tail"],
+        where=is_decisive,
+        resumable=resumable,
+    ).drop("in_tail")
+
+
 def strategy_calls(candles: DataFrame | Series, params: StrategyParams = DEFAULT_PARAMS) -> Series:
     """The strategy's call on every tradable bar, ready for `operators.trades`."""
     series = Series.of(candles)
@@ -120,38 +156,10 @@ def strategy_events(
     params: StrategyParams = DEFAULT_PARAMS,
     capital: float = DEFAULT_CAPITAL,
 ) -> DataFrame:
-    """The strategy's ledger on the few bars where a position can change.
-
-    That is enough for trades, and spares all other bars a second shuffle.
-    """
+    """The strategy's ledger on the bars of `decisive_signals`."""
     series = Series.of(candles)
-    events = strategy_signals(series, params).where("cross_medium_slow != 0 OR entry_signal != 0")
-    return ledger(_as_calls(series, events), capital)
-
-
-def variant_events(
-    series: Series,
-    indicators: DataFrame,
-    variants: Sequence[tuple[str, str, str]],
-    capital: float = DEFAULT_CAPITAL,
-) -> DataFrame:
-    """Like `strategy_events`, for several variants of the strategy over one frame of indicators.
-
-    A variant is three formulas: its regime, its entry signal and whether its regime just turned.
-    Column `variant` holds its index, and each variant trades its own accounts.
-    """
-    calls = ", ".join(
-        f"IF({turned} OR {signal} != 0,"
-        f" struct({index} AS variant, {regime} AS regime, {signal} AS entry_signal), NULL)"
-        for index, (regime, signal, turned) in enumerate(variants)
-    )
-    events = indicators.select(
-        *series.partition, "timestamp", "close", F.expr(f"inline(array({calls}))")
-    ).where("variant IS NOT NULL")
-    return ledger(series.derive(events, extra_keys=["variant"]), capital)
+    return ledger(_as_calls(series, decisive_signals(series, params)), capital)
 
 
 def _as_calls(series: Series, signals: DataFrame) -> Series:
-    return series.derive(
-        signals.select(*series.partition, "timestamp", "close", "regime", "entry_signal")
-    )
+    return series.derive(signals.select(*series.partition, series.order, *CALL))

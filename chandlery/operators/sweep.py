@@ -2,31 +2,32 @@
 
 import logging
 from collections.abc import Sequence
-from functools import reduce
 from itertools import batched
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from chandlery.functions.formulas import aliased
 from chandlery.functions.numbers import rounded
 from chandlery.functions.times import week_start
-from chandlery.operators.indicators import with_indicators
+from chandlery.kernels.sweep import SweepWork
+from chandlery.operators.candles import tradable
+from chandlery.operators.joins import stacked
 from chandlery.operators.ordering import first_rows
-from chandlery.operators.series import Series, stacked
+from chandlery.operators.series import Series
+from chandlery.operators.smoothing import smooth_chunks
 from chandlery.operators.statistics import summary_of_each
-from chandlery.operators.strategy import entry_signal, layers, strategy_indicators, variant_events
-from chandlery.operators.trades import closed_trades, tradable
+from chandlery.operators.strategy import lookback
+from chandlery.operators.trades import closed_trades, ledger
 from chandlery.parameters import DEFAULT_CAPITAL, StrategyParams
 from chandlery.scratch import stage
 from chandlery.session import small_frame
 
 logger = logging.getLogger(__name__)
 
-# Parameter sets shape the query plan, so they are read by the application and must be few.
+# Parameter sets travel with the tasks, so their number is checked.
 MOST_SETS = 10_000
-# Sets that share one scan and shuffle of the candles. More would make the rows too wide.
-_SETS_PER_PASS = 12
+# Sets that share one scan and shuffle of the candles. A task holds a few arrays for each.
+_SETS_PER_PASS = 64
 _TRADES = (
     "param_id bigint, symbol string, entry_ts timestamp_ntz, exit_ts timestamp_ntz, pnl double"
 )
@@ -51,7 +52,8 @@ def swept_trades(
 ) -> DataFrame:
     """The closed trades of every parameter set: `param_id`, `symbol`, both times and `pnl`.
 
-    Equal sets run once, and sets in one pass share the averages and windows they have in common.
+    The candles are not copied per set: a chunk finds the turning points of many sets at once, and
+    only those go on to the accounting. Equal sets run once.
     """
     series = tradable(candles)
     ids_by_set: dict[StrategyParams, list[int]] = {}
@@ -59,15 +61,14 @@ def swept_trades(
         if params.can_trigger:
             ids_by_set.setdefault(params, []).append(param_id)
 
-    passes = []
+    passes = [small_frame(series.rows.sparkSession, [], _TRADES)]
     for group in batched(ids_by_set, _SETS_PER_PASS):
-        ids = F.array(*(_ids(ids_by_set[params]) for params in group))[F.col("variant")]
-        trades = closed_trades(_events(series, group, capital), capital, ("variant", "symbol"))
-        trades = trades.select(
-            F.explode(ids).alias("param_id"), "symbol", "entry_ts", "exit_ts", "pnl"
-        )
-        passes.append(stage(trades))
-    return reduce(stacked, passes, small_frame(series.rows.sparkSession, [], _TRADES))
+        ids = F.array(*(F.lit(ids_by_set[params]).cast("array<bigint>") for params in group))
+        events = ledger(_turning_points(series, group), capital)
+        trades = closed_trades(events, capital, keys=("variant", "symbol"))
+        param_id = F.explode(ids[F.col("variant")]).alias("param_id")
+        passes.append(trades.select(param_id, "symbol", "entry_ts", "exit_ts", "pnl"))
+    return stacked(*passes)
 
 
 def sweep_summaries(
@@ -84,35 +85,34 @@ def weekly_choices(trades: DataFrame, candles: DataFrame, train_weeks: int = 4)
     their exits, so nothing later can sway the choice. The trades which that set then enters
     during the week are its out-of-sample result.
     """
-    exits = (
-        trades.groupBy("param_id", *aliased(exit_week=week_start("exit_ts")))
-        .agg(F.sum("pnl").alias("pnl"))
-        .withColumn("weeks_later", F.expr(f"explode(sequence(1, {train_weeks}))"))
-        .groupBy("param_id", *aliased(week_start="date_add(exit_week, 7 * weeks_later)"))
+    entry_week, exit_week = week_start(F.col("entry_ts")), week_start(F.col("exit_ts"))
+    weekly = stage(
+        trades.groupBy("param_id", entry_week.alias("entry_week"), exit_week.alias("exit_week")).agg(
+            F.count("*").alias("trades"), F.sum("pnl").alias("pnl")
+        )
+    )
+    training = (
+        weekly.withColumn("days_later", F.explode(F.lit([7 * (n + 1) for n in range(train_weeks)])))
+        .groupBy("param_id", F.date_add("exit_week", "days_later").alias("week_start"))
         .agg(F.sum("pnl").alias("train_pnl"))
     )
-    entries = trades.groupBy("param_id", *aliased(week_start=week_start("entry_ts"))).agg(
-        *aliased(test_trades="count(*)", test_pnl="sum(pnl)")
+    testing = weekly.groupBy("param_id", F.col("entry_week").alias("week_start")).agg(
+        F.sum("trades").alias("test_trades"), F.sum("pnl").alias("test_pnl")
     )
-    weeks = candles.select(*aliased(week_start=week_start("timestamp"))).distinct()
+    weeks = candles.select(week_start(F.col("timestamp")).alias("week_start")).distinct()
+    best_first = [rounded(F.col("train_pnl"), 2).desc(), "param_id"]
     return (
-        first_rows(exits, ["week_start"], f"{rounded('train_pnl', 2)} DESC, param_id", 1)
+        first_rows(training, ["week_start"], best_first, 1)
         .join(weeks, "week_start", "left_semi")
-        .join(entries, ["week_start", "param_id"], "left")
+        .join(testing, ["week_start", "param_id"], "left")
         .fillna(0, ["test_trades", "test_pnl"])
     )
 
 
-def _ids(param_ids: list[int]):
-    return F.lit(param_ids).cast("array<bigint>")
-
-
-def _events(series: Series, group: Sequence[StrategyParams], capital: float) -> DataFrame:
-    indicators, variants = [], []
-    for index, params in enumerate(group):
-        suffix = f"_of_set{index}"
-        indicators += [family.suffixed(suffix) for family in strategy_indicators(params)]
-        rules = layers(params, suffix)
-        variants.append((rules["regime"], entry_signal(rules), f"cross_medium_slow{suffix} != 0"))
-    frame = with_indicators(series, *indicators, keep=["close"])
-    return variant_events(series, frame, variants, capital)
+def _turning_points(series: Series, sets: Sequence[StrategyParams]) -> Series:
+    """One series of turns and entry signals for each symbol and `variant`, an index into `sets`."""
+    bars = series.select(*SweepWork.inputs).bars_in_context(max(map(lookback, sets)))
+    kept = bars.select(*series.partition, series.order, "close").schema.toNullable()
+    schema = f"{kept.toDDL()}, variant int, regime int, entry_signal int"
+    calls = smooth_chunks(series, bars, SweepWork(sets, kept.names), schema)
+    return series.derive(calls, extra_keys=["variant"])

@@ -4,33 +4,30 @@ A flat account enters on the regime's side when the entry signal equals the regi
 the first bar of the opposite regime and never enters again on that bar. Fills are at the close,
 and every position is sized by the starting capital.
 
-That is a state machine, but its state is one bit, open or flat, and each bar keeps, sets,
-clears or toggles the bit. So the state is the last set or clear, corrected by the parity of the
-toggles since, and window functions can compute it.
+That reads like a loop over the bars, but window functions can do it. Two kinds of bar settle the
+position whatever came before: a signal without a turn leaves it open, and a turn without a signal
+leaves it flat. Between such bars every turn has a signal, and so swaps open for flat. The account
+is therefore open under one regime and flat under the other, and the last settling bar says which.
 """
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, WindowSpec
 from pyspark.sql import functions as F
 
-from chandlery.functions.formulas import EARLIER, SO_FAR, aliased, formulas, window
-from chandlery.functions.numbers import double, finite
-from chandlery.operators.series import Series, long_series, stacked
+from chandlery.functions.numbers import unsigned_zero
+from chandlery.functions.windows import earlier, so_far
+from chandlery.operators.candles import tradable
+from chandlery.operators.chunking import long_series
+from chandlery.operators.joins import stacked
+from chandlery.operators.series import Series
 from chandlery.parameters import DEFAULT_CAPITAL
 from chandlery.scratch import stage
 
-IS_ENTRY = "previous_position = 0 AND position != 0"
-IS_EXIT = "previous_position != 0 AND position = 0"
+# What the accounting needs to know of a bar, besides its key and time.
+CALL = ("close", "regime", "entry_signal")
 
-_HOLDING = "struct(position, entry_ts, entry_price)"
-_NO_ENTRY = "CAST(NULL AS TIMESTAMP_NTZ) AS entry_ts, double(NULL) AS entry_price"
-_FLAT = f"struct(0 AS position, {_NO_ENTRY})"
-
-
-def tradable(bars: DataFrame | Series) -> Series:
-    """The bars at which a fill is possible: those with a finite, positive close."""
-    return Series.of(bars).where(f"{finite('close')} > 0")
+_HOLDING = ("position", "entry_ts", "entry_price")
 
 
 def feed_calls(feed: DataFrame) -> Series:
@@ -38,55 +35,60 @@ def feed_calls(feed: DataFrame) -> Series:
     return tradable(Series.of(feed, version="signal_id"))
 
 
+def turning_points(calls: DataFrame | Series) -> Series:
+    """Each series' first bar, turns and signals. They give the same trades as all of its bars."""
+    series = Series.of(calls)
+    bars = _two_sided(series.bars()).select(*series.partition, series.order, *CALL)
+    return series.derive(_turns_and_signals(bars, series.window))
+
+
 def ledger(calls: DataFrame | Series, capital: float = DEFAULT_CAPITAL) -> DataFrame:
     """Trade `calls`, tradable bars with `close`, `regime` and `entry_signal`.
 
     Any regime but 1 counts as -1. Each bar keeps its columns and gains:
 
     * `previous_position` and `position`: the side held before and after it (1, -1 or 0);
+    * `is_entry` and `is_exit`;
     * `entry_ts`, `entry_price` and `qty` of the latest entry, if there was one;
     * `pnl`, on exit bars only, and `unrealised`, the open position's profit at this close.
     """
     series = Series.of(calls)
-    bars = series.bars().withColumn("regime", F.expr("IF(regime = 1, 1, -1)"))
-    openings = series.saved(f"{_HOLDING} AS opening")
+    bars = _two_sided(series.bars())
+    openings = series.saved(F.struct(*_HOLDING).alias("opening"))
     if series.is_split:
         openings = stacked(stage(_opening_holdings(series, bars)), openings)
     if openings is None:
-        bars = bars.withColumn("opening", F.expr(_FLAT))
+        bars = bars.withColumn("opening", _without_entry(F.lit(0)))
     else:
-        bars = bars.join(openings, list(series.partition), "left")
-
-    qty = f"({double(capital)} / entry_price)"
-    move = f"(close - entry_price) * {qty}"
-    return (
-        _follow(bars, series.window)
-        .drop("opening")
-        .withColumns(
-            formulas(
-                qty=qty,
-                pnl=f"IF({IS_EXIT}, {move} * previous_position + 0D, NULL)",
-                unrealised=f"IF(position = 0, 0D, {move} * position + 0D)",
-            )
-        )
-    )
+        bars = bars.join(openings, series.partition, "left")
+
+    qty = float(capital) / F.col("entry_price")
+    rise = (F.col("close") - F.col("entry_price")) * qty
+    money = {
+        "qty": qty,
+        "pnl": F.when(F.col("is_exit"), unsigned_zero(rise * F.col("previous_position"))),
+        "unrealised": F.when(F.col("position") == 0, 0.0).otherwise(
+            unsigned_zero(rise * F.col("position"))
+        ),
+    }
+    return _follow(bars, series.window).drop("opening").withColumns(money)
 
 
 def accounts(calls: DataFrame | Series, capital: float = DEFAULT_CAPITAL) -> DataFrame:
-    """The ledger with each series' `total_trades`, `realised`, `cash` and `value` after each bar."""
+    """The ledger with the series' `total_trades`, `realised`, `cash` and `value` after each bar."""
     series = Series.of(calls)
-    cash = f"{double(capital)} + realised"
-    return series.running(
-        ledger(series, capital),
-        total_trades=("sum", "int(pnl IS NOT NULL)"),
-        realised=("sum", "pnl"),
-    ).withColumns(formulas(cash=cash, value=f"{cash} + unrealised"))
+    totals = series.running_sums(
+        ledger(series, capital), total_trades=F.col("is_exit").cast("int"), realised=F.col("pnl")
+    )
+    cash = F.col("realised") + capital
+    return totals.withColumns({"cash": cash, "value": cash + F.col("unrealised")})
 
 
 def holdings(ledger: DataFrame) -> DataFrame:
     """The ledger with `entry_price` and `qty` describing the open position, and 0 when flat."""
+    is_flat = F.col("position") == 0
     return ledger.withColumns(
-        formulas(entry_price="IF(position = 0, 0D, entry_price)", qty="IF(position = 0, 0D, qty)")
+        {name: F.when(is_flat, 0.0).otherwise(F.col(name)) for name in ("entry_price", "qty")}
     )
 
 
@@ -94,124 +96,148 @@ def closed_trades(
     ledger: DataFrame, capital: float = DEFAULT_CAPITAL, keys: Sequence[str] = ("symbol",)
 ) -> DataFrame:
     """One row per round trip, with its profit and its return on the capital."""
-    return ledger.where(IS_EXIT).selectExpr(
+    return ledger.where("is_exit").select(
         *keys,
         "entry_ts",
-        "previous_position AS side",
+        F.col("previous_position").alias("side"),
         "entry_price",
-        "timestamp AS exit_ts",
-        "close AS exit_price",
+        F.col("timestamp").alias("exit_ts"),
+        F.col("close").alias("exit_price"),
         "qty",
         "pnl",
-        f"pnl / {double(capital)} AS trade_return",
+        (F.col("pnl") / capital).alias("trade_return"),
     )
 
 
 def all_trades(ledger: DataFrame, capital: float = DEFAULT_CAPITAL) -> DataFrame:
     """One row per position opened. The exit columns are null while it is still open."""
+    is_exit = F.col("is_exit")
     return (
-        ledger.where("position != previous_position")
-        .groupBy("symbol", "entry_ts")
+        ledger.where("is_entry OR is_exit")
+        .withColumn("side", F.col("position") + F.col("previous_position"))
+        .groupBy("symbol", "entry_ts", "side", "entry_price", "qty")
         .agg(
-            *aliased(
-                side="max(position + previous_position)",
-                entry_price="max(entry_price)",
-                qty="max(qty)",
-                exit_ts="max(timestamp) FILTER (WHERE position = 0)",
-                exit_price="max(close) FILTER (WHERE position = 0)",
-                pnl="max(pnl)",
-                trade_return=f"max(pnl) / {double(capital)}",
-            )
+            F.max(F.when(is_exit, F.col("timestamp"))).alias("exit_ts"),
+            F.max(F.when(is_exit, F.col("close"))).alias("exit_price"),
+            F.max("pnl").alias("pnl"),
+            (F.max("pnl") / capital).alias("trade_return"),
         )
     )
 
 
 def trade_log(ledger: DataFrame) -> DataFrame:
     """One `buy`, `short`, `sell` or `cover` per event. Entries carry `qty` and exits `pnl`."""
-    return ledger.where("position != previous_position").selectExpr(
+    action = (
+        F.when(F.col("position") == 1, "buy")
+        .when(F.col("position") == -1, "short")
+        .when(F.col("previous_position") == 1, "sell")
+        .otherwise("cover")
+    )
+    return ledger.where("is_entry OR is_exit").select(
         "symbol",
         "timestamp",
-        "CASE WHEN position = 1 THEN 'buy' WHEN position = -1 THEN 'short'"
-        " WHEN previous_position = 1 THEN 'sell' ELSE 'cover' END AS action",
-        "close AS price",
-        "IF(position = 0, NULL, qty) AS qty",
+        action.alias("action"),
+        F.col("close").alias("price"),
+        F.when(F.col("is_entry"), F.col("qty")).alias("qty"),
         "pnl",
     )
 
 
-def _with_open_bit(steps: DataFrame, along: str, at_first: str = "0") -> DataFrame:
-    """Add `is_open` (1 or 0) to steps that say what the bit becomes `if_flat` and `if_open`."""
-    toggles = f"count_if(if_flat AND NOT if_open) OVER ({along} {SO_FAR})"
-    forced = "IF(if_flat = if_open, int(if_flat) - toggles, NULL)"
-    anchor = f"coalesce(last({forced}, true) OVER ({along} {SO_FAR}), {at_first})"
-    return (
-        steps.withColumn("toggles", F.expr(toggles))
-        .withColumn("is_open", F.expr(f"int(pmod({anchor} + toggles, 2))"))
-        .drop("if_flat", "if_open", "toggles")
+def _two_sided(calls: DataFrame) -> DataFrame:
+    return calls.withColumn("regime", F.when(F.col("regime") == 1, 1).otherwise(-1))
+
+
+def _turns_and_signals(bars: DataFrame, along: WindowSpec) -> DataFrame:
+    continues = F.col("regime").eqNullSafe(F.lag("regime").over(along))
+    marked = bars.withColumn("continues", continues)
+    return marked.where("NOT continues OR entry_signal = regime").drop("continues")
+
+
+def _without_entry(position: Column) -> Column:
+    """A holding whose entry, if it has one, is not known."""
+    return F.struct(
+        position.alias("position"),
+        F.lit(None).cast("timestamp_ntz").alias("entry_ts"),
+        F.lit(None).cast("double").alias("entry_price"),
     )
 
 
-def _follow(bars: DataFrame, along: str) -> DataFrame:
-    """Positions and entries within each chunk, starting from its `opening` holding."""
-    held = "coalesce(opening.position, 0)"
-    steps = bars.withColumns(
-        formulas(
-            if_flat="entry_signal <=> regime",
-            if_open=f"regime = coalesce(lag(regime) OVER ({along}), {held})",
-        )
+def _with_positions(
+    steps: DataFrame, along: WindowSpec, leaves_open: Column, held_at_first: Column
+) -> DataFrame:
+    """Add `position` and `previous_position`. `leaves_open` is null unless a step settles it."""
+    regime, previous = F.col("regime"), F.col("previous_regime")
+    settled = F.when(leaves_open, regime).when(~leaves_open, -regime)
+    open_under = F.last(settled, ignorenulls=True)
+    return steps.withColumns(
+        {
+            "position": F.when(open_under.over(so_far(along)) == regime, regime).otherwise(0),
+            "previous_position": F.when(previous.isNull(), held_at_first)
+            .when(open_under.over(earlier(along)) == previous, previous)
+            .otherwise(0),
+        }
     )
-    latest_entry = {
-        name: f"coalesce(last(IF({IS_ENTRY}, {value}, NULL), true) OVER ({along} {SO_FAR}),"
-        f" opening.{name})"
-        for name, value in (("entry_ts", "timestamp"), ("entry_price", "close"))
-    }
+
+
+def _follow(bars: DataFrame, along: WindowSpec) -> DataFrame:
+    """Positions and entries within each chunk, starting from its `opening` holding."""
+    regime, previous = F.col("regime"), F.col("previous_regime")
+    held = F.zeroifnull("opening.position")
+    has_signal = F.col("entry_signal").eqNullSafe(regime)
+    on_first_bar = F.when(held == 0, has_signal).otherwise(held == regime)
+    settles = has_signal == (regime == previous)
+    leaves_open = F.when(previous.isNull(), on_first_bar).when(settles, has_signal)
+
+    was_flat, is_flat = F.col("previous_position") == 0, F.col("position") == 0
+    latest_entry = {}
+    for name, source in (("entry_ts", "timestamp"), ("entry_price", "close")):
+        in_chunk = F.last(F.when(F.col("is_entry"), F.col(source)), ignorenulls=True)
+        latest_entry[name] = F.coalesce(in_chunk.over(so_far(along)), f"opening.{name}")
     return (
-        _with_open_bit(steps, along, at_first=f"abs({held})")
-        .withColumns(
-            formulas(
-                position="is_open * regime",
-                previous_position=f"coalesce(lag(is_open * regime) OVER ({along}), {held})",
-            )
-        )
-        .withColumns(formulas(**latest_entry))
-        .drop("is_open")
+        bars.withColumn("previous_regime", F.lag("regime").over(along))
+        .transform(_with_positions, along, leaves_open, held)
+        .drop("previous_regime")
+        .withColumns({"is_entry": was_flat & ~is_flat, "is_exit": is_flat & ~was_flat})
+        .withColumns(latest_entry)
     )
 
 
 def _opening_holdings(series: Series, bars: DataFrame) -> DataFrame:
     """What each chunk of the long series holds when it begins.
 
-    A chunk's turning points are followed from all three possible positions. The outcomes make
-    the chunk a single step that keeps, sets, clears or toggles the bit, just like a bar.
+    A chunk's turning points are followed from all three possible positions. If it closes alike
+    from flat and from open, it settles the position just as a bar does.
     """
-    closings = (
-        long_series(bars)
-        .withColumn("continues", F.expr(f"regime <=> lag(regime) OVER ({series.window})"))
-        .where("NOT continues OR entry_signal = regime")
-        .withColumn("trial", F.expr("explode(array(-1, 0, 1))"))
-        .withColumn("opening", F.expr(f"struct(trial AS position, {_NO_ENTRY})"))
-        .transform(_follow, window((*series.partition, "trial"), series.order))
-        .groupBy(*series.partition, "trial")
-        .agg(*aliased(closing=f"max_by({_HOLDING}, timestamp)", regime="max_by(regime, timestamp)"))
-        .groupBy(*series.partition, "regime")
-        .agg(*aliased(closings="map_from_entries(collect_list(struct(trial, closing)))"))
+    trials = (-1, 0, 1)
+    holding, time = F.struct(*_HOLDING), F.col(series.order)
+    outcomes = [F.max_by(holding, F.when(F.col("trial") == trial, time)) for trial in trials]
+    chunks = (
+        _turns_and_signals(long_series(bars), series.window)
+        .withColumn("trial", F.explode(F.lit(list(trials))))
+        .withColumn("opening", _without_entry(F.col("trial")))
+        .transform(_follow, series.window.partitionBy(*series.partition, "trial"))
+        .groupBy(*series.partition)
+        .agg(F.max_by("regime", time).alias("regime"), F.array(*outcomes).alias("closings"))
+    )
+    saved = series.saved(
+        F.col("position").alias("regime"), F.array_repeat(holding, len(trials)).alias("closings")
     )
-    saved = series.saved("position AS regime", f"map(0, {_HOLDING}) AS closings")
+
+    def closing_from(position: Column | int) -> Column:
+        return F.col("closings")[position + 1]
 
     along = series.chunk_window
-    steps = stacked(closings, saved).withColumns(
-        formulas(
-            if_flat="closings[0].position != 0",
-            if_open=f"closings[lag(regime, 1, 0) OVER ({along})].position != 0",
-        )
+    from_flat, from_open = closing_from(0), closing_from(F.zeroifnull("previous_regime"))
+    leaves_open = F.when(from_flat.position == from_open.position, from_flat.position != 0)
+    closing = closing_from(F.col("previous_position"))
+    opening = F.struct(
+        F.col("previous_position").alias("position"),
+        F.last(closing.entry_ts, ignorenulls=True).over(earlier(along)).alias("entry_ts"),
+        F.last(closing.entry_price, ignorenulls=True).over(earlier(along)).alias("entry_price"),
     )
-    earlier_entry = {
-        name: f"last(closings[position].{name}, true) OVER ({along} {EARLIER})"
-        for name in ("entry_ts", "entry_price")
-    }
     return long_series(
-        _with_open_bit(steps, along)
-        .withColumn("position", F.expr(f"lag(is_open * regime, 1, 0) OVER ({along})"))
-        .withColumns(formulas(**earlier_entry))
-        .selectExpr(*series.partition, f"{_HOLDING} AS opening")
+        stacked(chunks, saved)
+        .withColumn("previous_regime", F.lag("regime").over(along))
+        .transform(_with_positions, along, leaves_open, F.lit(0))
+        .select(*series.partition, opening.alias("opening"))
     )

@@ -1,15 +1,15 @@
 """Views of the volume spread space, in which a bar is a point of result, effort and close."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from chandlery.functions.formulas import aliased
-from chandlery.functions.indicators import vsa
 from chandlery.functions.numbers import clamped, rounded
-from chandlery.operators.candles import KEY
+from chandlery.functions.times import day_of
+from chandlery.indicators import VolumeSpread
 from chandlery.operators.indicators import with_indicators
 from chandlery.operators.ordering import first_rows
 from chandlery.operators.series import Series
+from chandlery.schema import KEY
 
 AXES = ("spread_z", "volume_z", "close_loc")
 
@@ -24,59 +24,68 @@ def complete_points(indicators: DataFrame) -> DataFrame:
 
 def vsa_points(bars: DataFrame | Series, length: int = 20) -> DataFrame:
     """The bars that are points of the space. Those left out still count in the windows."""
-    return complete_points(with_indicators(bars, vsa(length).only(*AXES), keep=[]))
+    return complete_points(with_indicators(bars, VolumeSpread(length), columns=AXES))
 
 
 def recent_points(points: DataFrame, count: int = 60) -> DataFrame:
     """Each symbol's latest points. `recency` is 1 for the newest."""
-    recent = first_rows(points, ["symbol"], "timestamp DESC", count, rank="recency")
+    recent = first_rows(points, ["symbol"], [F.desc("timestamp")], count, rank="recency")
     return recent.select(*KEY, "recency", *AXES)
 
 
 def extent(points: DataFrame) -> DataFrame:
     """The range that each symbol's points cover on the two z-score axes."""
-    bounds = {f"{axis}_{end}": f"{end}({axis})" for axis in AXES[:2] for end in ("min", "max")}
-    return points.groupBy("symbol").agg(*aliased(vector_count="count(*)", **bounds))
+    return points.groupBy("symbol").agg(
+        F.count("*").alias("vector_count"),
+        F.min("spread_z").alias("spread_z_min"),
+        F.max("spread_z").alias("spread_z_max"),
+        F.min("volume_z").alias("volume_z_min"),
+        F.max("volume_z").alias("volume_z_max"),
+    )
 
 
 def density(points: DataFrame, z_step: float = 0.5, location_bins: int = 4) -> DataFrame:
     """The points and distinct symbols in each cell of a grid over the space.
 
-    Coordinates are rounded first, so that noise in the last digits cannot move a point that lies
-    on a cell's edge. A close outside its bar's range counts in the nearest bin.
+    A close outside its bar's range counts in the nearest bin.
     """
-    location = rounded(clamped("close_loc", 0, 1), 9)
-    cell = aliased(
-        spread_bin=f"int(floor({rounded('spread_z', 9)} / {z_step}))",
-        volume_bin=f"int(floor({rounded('volume_z', 9)} / {z_step}))",
-        loc_bin=f"int(least(floor({location} * {location_bins}), {location_bins - 1}))",
-    )
-    counts = aliased(point_count="count(*)", symbol_count="count(DISTINCT symbol)")
-    return points.groupBy(*cell).agg(*counts)
+    location = _bin(clamped(F.col("close_loc"), 0.0, 1.0), 1 / location_bins)
+    return points.groupBy(
+        _bin(F.col("spread_z"), z_step).alias("spread_bin"),
+        _bin(F.col("volume_z"), z_step).alias("volume_bin"),
+        F.least(location, F.lit(location_bins - 1)).alias("loc_bin"),
+    ).agg(F.count("*").alias("point_count"), F.count_distinct("symbol").alias("symbol_count"))
 
 
 def most_intense_bars(bars: DataFrame | Series, per_day: int = 10, length: int = 20) -> DataFrame:
     """Each day's most unusual bars across the market, by `intensity`, numbered by `place`."""
     measures = ("intensity", "health", "churn")
     scored = (
-        with_indicators(bars, vsa(length).only(*measures), keep=[])
+        with_indicators(bars, VolumeSpread(length), columns=measures)
         .where("intensity IS NOT NULL")
-        .withColumn("bar_date", F.expr("date(timestamp)"))
+        .withColumn("bar_date", day_of(F.col("timestamp")))
     )
-    order = f"{rounded('intensity', 6)} DESC, symbol, timestamp"
+    order = [rounded(F.col("intensity"), 6).desc(), *KEY]
     top = first_rows(scored, ["bar_date"], order, per_day, rank="place")
     return top.select("bar_date", "place", *KEY, *measures)
 
 
 def effort_result_lines(points: DataFrame) -> DataFrame:
     """Each symbol's least-squares line from effort (`volume_z`) to result (`spread_z`)."""
-    varies = {axis: f"max({axis}) - min({axis}) >= {_CONSTANT_RANGE}" for axis in AXES[:2]}
-    can_fit = f"count(*) >= 3 AND {varies['volume_z']}"
+    result, effort = F.col("spread_z"), F.col("volume_z")
+    can_fit = (F.count("*") >= 3) & _varies(effort)
     return points.groupBy("symbol").agg(
-        *aliased(
-            point_count="count(*)",
-            slope=f"IF({can_fit}, regr_slope(spread_z, volume_z), NULL)",
-            intercept=f"IF({can_fit}, regr_intercept(spread_z, volume_z), NULL)",
-            r_squared=f"IF({can_fit} AND {varies['spread_z']}, regr_r2(spread_z, volume_z), NULL)",
-        )
+        F.count("*").alias("point_count"),
+        F.when(can_fit, F.regr_slope(result, effort)).alias("slope"),
+        F.when(can_fit, F.regr_intercept(result, effort)).alias("intercept"),
+        F.when(can_fit & _varies(result), F.regr_r2(result, effort)).alias("r_squared"),
     )
+
+
+def _bin(value: Column, width: float) -> Column:
+    """Rounding first keeps noise in the last digits from moving a point that lies on an edge."""
+    return F.floor(rounded(value, 9) / width).cast("int")
+
+
+def _varies(value: Column) -> Column:
+    return F.max(value) - F.min(value) >= _CONSTANT_RANGE

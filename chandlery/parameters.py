@@ -11,8 +11,7 @@ DEFAULT_CAPITAL = 10_000.0
 class StrategyParams:
     """One usable parameter set. Lengths count bars, whatever the bars' interval.
 
-    `sma_rolls` may come in any order: the shortest is the fast average, the second longest the
-    medium one and the longest the slow one. Unusable values raise `ValueError`.
+    `sma_rolls` may come in any order. Unusable values raise `ValueError`.
     """
 
     sma_rolls: tuple[int, ...] = (20, 50, 200)
@@ -32,10 +31,30 @@ class StrategyParams:
             raise ValueError("rsi_high, rsi_low and bb_k must be finite")
         object.__setattr__(self, "sma_rolls", tuple(sorted(self.sma_rolls)))
 
+    @property
+    def fast(self) -> int:
+        """The length of the fast moving average: the shortest."""
+        return self.sma_rolls[0]
+
+    @property
+    def medium(self) -> int:
+        """The length of the medium moving average: the second longest."""
+        return self.sma_rolls[-2]
+
+    @property
+    def slow(self) -> int:
+        """The length of the slow moving average: the longest."""
+        return self.sma_rolls[-1]
+
+    @property
+    def bands(self) -> tuple[int, float]:
+        """The length of the Bollinger Bands and their width in deviations."""
+        return self.bb_rolls, self.bb_k
+
     @property
     def can_trigger(self) -> bool:
         """Whether the fast average differs from the medium one, so that the two can cross."""
-        return self.sma_rolls[0] != self.sma_rolls[-2]
+        return self.fast != self.medium
 
     @classmethod
     def from_record(cls, record: dict) -> Self:

@@ -3,13 +3,13 @@
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from chandlery.functions.formulas import aliased
-from chandlery.operators.candles import candle_series, of_symbols
+from chandlery.operators.candles import candle_series, of_symbols, tradable
 from chandlery.operators.chunking import CHUNK
 from chandlery.operators.statistics import summary
 from chandlery.operators.strategy import strategy_calls, strategy_events
-from chandlery.operators.trades import accounts, all_trades, closed_trades, tradable, trade_log
+from chandlery.operators.trades import accounts, all_trades, closed_trades, trade_log
 from chandlery.parameters import DEFAULT_CAPITAL, DEFAULT_PARAMS, StrategyParams
 from chandlery.plans.loading import EVERYTHING, Selection, load_history
 from chandlery.scratch import stage, staging_area
@@ -54,15 +54,19 @@ def update_and_backtest(
         events = stage(strategy_events(bars, params, capital))
         tables = publish(folder, trades=all_trades(events, capital), trade_log=trade_log(events))
 
-    results = aliased(
-        total_trades="count(pnl)",
-        realised_pnl="sum(pnl)",
-        final_position="max(side) FILTER (WHERE exit_ts IS NULL)",
+    results = (
+        tables["trades"]
+        .groupBy("symbol")
+        .agg(
+            F.count("pnl").alias("total_trades"),
+            F.sum("pnl").alias("realised_pnl"),
+            F.max(F.when(F.isnull("exit_ts"), F.col("side"))).alias("final_position"),
+        )
     )
     return (
         bars.bars()
         .groupBy("symbol")
-        .agg(*aliased(bar_count="count(*)", last_ts="max(timestamp)"))
-        .join(tables["trades"].groupBy("symbol").agg(*results), "symbol", "left")
+        .agg(F.count("*").alias("bar_count"), F.max("timestamp").alias("last_ts"))
+        .join(results, "symbol", "left")
         .fillna(0)
     )

@@ -12,22 +12,18 @@ from datetime import datetime
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from chandlery.functions.formulas import aliased
-from chandlery.functions.times import timestamp, within
-from chandlery.operators.candles import KEY
-from chandlery.operators.coverage import last_times
-from chandlery.operators.joins import lookup
+from chandlery.functions.times import instant, within
+from chandlery.operators.coverage import last_times, with_is_new
 from chandlery.operators.ordering import first_rows
 from chandlery.operators.pages import PAGE_SIZE, failed_pages, latest_candles, parse_pages
 from chandlery.plans.reports import count_rows
+from chandlery.schema import KEY
 from chandlery.scratch import stage, staging_area
 from chandlery.sources.store import CandleStore
 from chandlery.sources.table import Table
 
 logger = logging.getLogger(__name__)
 
-_IS_PAST_OWN_MARK = "(last_ts IS NULL OR timestamp > last_ts)"
-
 
 @dataclass(frozen=True)
 class Selection:
@@ -57,7 +53,7 @@ def fetched_candles(store: CandleStore, pages: DataFrame, selection: Selection)
     if selection.symbols is not None:
         wanted &= F.col("symbol").isin(list(selection.symbols))
     parsed = screen_pages(pages.where(wanted | F.isnull("symbol")), store.quarantine)
-    return latest_candles(parsed.where(within("timestamp", selection.start, selection.end)))
+    return latest_candles(parsed.where(within(F.col("timestamp"), selection.start, selection.end)))
 
 
 def backfill(store: CandleStore, pages: DataFrame, selection: Selection = EVERYTHING) -> DataFrame:
@@ -67,7 +63,9 @@ def backfill(store: CandleStore, pages: DataFrame, selection: Selection = EVERYT
     return store.read()
 
 
-def fill_holes(store: CandleStore, pages: DataFrame, selection: Selection = EVERYTHING) -> DataFrame:
+def fill_holes(
+    store: CandleStore, pages: DataFrame, selection: Selection = EVERYTHING
+) -> DataFrame:
     """Load like `backfill`, and report each symbol's bars before, offered, appended and after."""
     before = store.read()
     offered = stage(fetched_candles(store, pages, selection))
@@ -91,25 +89,23 @@ def load_history(
     with staging_area(store.spark):
         source = stage(fetched_candles(store, pages, selection))
         first_page = store.append_missing(_earliest(source, page_size))
-        stored = store.read().where(within("timestamp", selection.start, None))
-        later_pages = store.append(_with_own_marks(source, stored).where(_IS_PAST_OWN_MARK))
+        stored = store.read().where(within(F.col("timestamp"), selection.start, None))
+        later_pages = store.append(with_is_new(source, last_times(stored)).where("is_new"))
 
-    at_end = "false" if selection.end is None else f"last_ts >= {timestamp(selection.end)}"
-    span = aliased(bar_count="count(*)", first_ts="min(timestamp)", last_ts="max(timestamp)")
-    return (
+    last = F.max("timestamp")
+    reached_end = F.lit(False) if selection.end is None else last >= instant(selection.end)
+    coverage = (
         store.read()
         .groupBy("symbol")
-        .agg(*span)
-        .join(count_rows(bars_added=first_page.unionByName(later_pages)), "symbol", "left")
-        .selectExpr(
-            "symbol",
-            "coalesce(bars_added, 0) AS bars_added",
-            "bar_count",
-            "first_ts",
-            "last_ts",
-            f"{at_end} AS reached_end",
+        .agg(
+            F.count("*").alias("bar_count"),
+            F.min("timestamp").alias("first_ts"),
+            last.alias("last_ts"),
+            reached_end.alias("reached_end"),
         )
     )
+    added = count_rows(bars_added=first_page.unionByName(later_pages))
+    return added.join(coverage, "symbol", "right").fillna(0, ["bars_added"])
 
 
 def load_next_page(
@@ -120,8 +116,8 @@ def load_next_page(
 ) -> DataFrame:
     """Append one page after each symbol's own latest stored time, and return the new candles."""
     with staging_area(store.spark):
-        source = _with_own_marks(fetched_candles(store, pages, selection), store.read())
-        return store.append(_earliest(source.where(_IS_PAST_OWN_MARK), page_size))
+        source = with_is_new(fetched_candles(store, pages, selection), last_times(store.read()))
+        return store.append(_earliest(source.where("is_new"), page_size))
 
 
 def load_next_page_after_shared_mark(
@@ -135,44 +131,39 @@ def load_next_page_after_shared_mark(
     A lagging or new symbol loses the candles between its own latest time and that mark. The
     report counts them as `bars_skipped`, and those beyond the page as `bars_pending`.
     """
-    stored = store.read()
-    (mark,) = stored.agg(F.max("timestamp")).first()
-    is_past_mark = "true" if mark is None else f"timestamp > {timestamp(mark)}"
+    own_marks = stage(last_times(store.read()))
+    (mark,) = own_marks.agg(F.max("last_ts")).first()
+    is_due = F.lit(True) if mark is None else F.col("timestamp") > instant(mark)
     source = stage(fetched_candles(store, pages, selection))
-    added = store.append(_earliest(source.where(is_past_mark), page_size))
+    appended = store.append(_earliest(source.where(is_due), page_size))
 
-    offered = aliased(
-        bars_due=f"count_if({is_past_mark})",
-        bars_skipped=f"count_if({_IS_PAST_OWN_MARK} AND NOT {is_past_mark})",
+    added = appended.groupBy("symbol").agg(
+        F.count("*").alias("bars_added"),
+        F.min("timestamp").alias("first_added"),
+        F.max("timestamp").alias("last_added"),
     )
-    span = aliased(added="count(*)", first_added="min(timestamp)", last_added="max(timestamp)")
-    return (
-        _with_own_marks(source, stored)
+    offered = (
+        with_is_new(source, own_marks)
         .groupBy("symbol")
-        .agg(*offered)
-        .join(added.groupBy("symbol").agg(*span), "symbol", "left")
-        .selectExpr(
-            "symbol",
-            "coalesce(added, 0) AS bars_added",
-            "first_added",
-            "last_added",
-            "bars_due - coalesce(added, 0) AS bars_pending",
-            "bars_skipped",
+        .agg(
+            F.count_if(is_due).alias("bars_due"),
+            F.count_if(F.col("is_new") & ~is_due).alias("bars_skipped"),
         )
     )
+    return (
+        offered.join(added, "symbol", "left")
+        .fillna(0, ["bars_added"])
+        .selectExpr(*added.columns, "bars_due - bars_added AS bars_pending", "bars_skipped")
+    )
 
 
 def apply_corrections(
     store: CandleStore, pages: DataFrame, selection: Selection = EVERYTHING
 ) -> DataFrame:
     """Merge fetched candles over stored ones. Returns the store, with each candle's `outcome`."""
-    outcomes = store.upsert(fetched_candles(store, pages, selection))
+    outcomes = store.upsert(fetched_candles(store, pages, selection)).where("outcome != 'kept'")
     return store.read().join(outcomes, list(KEY), "left").fillna("kept", ["outcome"])
 
 
 def _earliest(candles: DataFrame, count: int) -> DataFrame:
-    return first_rows(candles, ["symbol"], "timestamp", count)
-
-
-def _with_own_marks(candles: DataFrame, stored: DataFrame) -> DataFrame:
-    return lookup(candles, last_times(stored), how="left")
+    return first_rows(candles, ["symbol"], ["timestamp"], count)

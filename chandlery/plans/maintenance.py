@@ -1,22 +1,16 @@
 """Jobs that turn the raw append-only store into typed, checked and coarser tables."""
 
 from collections.abc import Sequence
-from functools import reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from chandlery.functions.formulas import aliased
-from chandlery.operators.candles import (
-    KEY,
-    NUMBERS,
-    candle_series,
-    coerce_numbers,
-    resample,
-    with_broken_rules,
-)
+from chandlery.functions.columns import any_of
+from chandlery.operators.candles import candle_series, coerce_numbers, resample, with_broken_rules
+from chandlery.operators.joins import stacked
 from chandlery.operators.ordering import latest_rows
-from chandlery.operators.series import Series, stacked
+from chandlery.operators.series import Series
+from chandlery.schema import KEY, NUMBERS
 from chandlery.scratch import stage, staging_area
 from chandlery.sources.store import CandleStore
 from chandlery.sources.table import publish
@@ -34,24 +28,22 @@ def compact_raw(store: CandleStore, raw: DataFrame) -> DataFrame:
     Per symbol: `raw_rows`, `bar_count`, `repeated_keys`, and `conflicting_keys`, the repeated
     ones whose rows disagree on a number.
     """
-    disagree = " OR ".join(
-        f"count({name}) NOT IN (0, count(*)) OR min({name}) < max({name})" for name in NUMBERS
-    )
-    bars = stage(
-        latest_rows(coerce_numbers(raw), KEY, "row_id", copies="count(*)", conflicts=disagree)
+    copies = F.count("*")
+    disagree = any_of(
+        (F.min(name) < F.max(name)) | F.count(name).between(1, copies - 1) for name in NUMBERS
     )
+    bars = stage(latest_rows(coerce_numbers(raw), KEY, "row_id", copies=copies, conflicts=disagree))
     written = store.replace(bars)
     if not written.groupBy(*KEY).count().where("count > 1").isEmpty():
         raise RuntimeError(f"{store.table.path} holds a symbol and time more than once")
 
-    repeats = aliased(
-        raw_rows="sum(copies)",
-        repeated_keys="count_if(copies > 1)",
-        conflicting_keys="count_if(conflicts)",
-    )
     return (
         bars.groupBy("symbol")
-        .agg(*repeats)
+        .agg(
+            F.sum("copies").alias("raw_rows"),
+            F.count_if(F.col("copies") > 1).alias("repeated_keys"),
+            F.count_if("conflicts").alias("conflicting_keys"),
+        )
         .join(written.groupBy("symbol").agg(F.count("*").alias("bar_count")), "symbol")
         .select("symbol", "raw_rows", "bar_count", "repeated_keys", "conflicting_keys")
     )
@@ -64,14 +56,13 @@ def validate_raw(raw: DataFrame, folder: str) -> DataFrame:
     """
     with staging_area(raw.sparkSession):
         bars = Series.of(raw, version="row_id").bars().withColumn("raw", F.struct(*NUMBERS))
-        is_sound = "size(broken_rules) = 0"
+        is_sound = F.size("broken_rules") == 0
         checked = with_broken_rules(coerce_numbers(bars))
-        checked = stage(checked.withColumn("raw", F.expr(f"IF({is_sound}, NULL, raw)")))
-        offenders = checked.where(f"NOT {is_sound}")
+        checked = stage(checked.withColumn("raw", F.when(~is_sound, F.col("raw"))))
         written = publish(
             folder,
             sound=checked.where(is_sound).select(*KEY, *NUMBERS),
-            quarantine=offenders.select(*KEY, "row_id", "raw.*", "broken_rules"),
+            quarantine=checked.where(~is_sound).select(*KEY, "row_id", "raw.*", "broken_rules"),
         )
     return written["quarantine"].select(*KEY, F.explode("broken_rules").alias("rule"), "row_id")
 
@@ -80,5 +71,8 @@ def derive_intervals(candles: DataFrame, folder: str, intervals: Sequence[str])
     """Write the table `candles_<interval>` for each coarser interval, and return them all."""
     with staging_area(candles.sparkSession):
         coarse = stage(resample(candle_series(candles).bars(), intervals))
-        tables = {f"candles_{name}": coarse.where(coarse.bar_interval == name) for name in intervals}
-        return reduce(stacked, publish(folder, **tables).values())
+        tables = {
+            f"candles_{interval}": coarse.where(F.col("bar_interval") == interval)
+            for interval in intervals
+        }
+        return stacked(*publish(folder, **tables).values())

@@ -1,14 +1,15 @@
 """Row counts with which jobs account for what they wrote."""
 
-from functools import reduce
-
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from chandlery.functions.formulas import aliased
+from chandlery.operators.joins import stacked
 
 
 def count_rows(**frames: DataFrame) -> DataFrame:
     """One row per symbol in any of the frames, with its number of rows in each."""
-    tagged = [rows.selectExpr("symbol", f"{i} AS frame") for i, rows in enumerate(frames.values())]
-    counts = {name: f"count_if(frame = {i})" for i, name in enumerate(frames)}
-    return reduce(lambda a, b: a.unionByName(b), tagged).groupBy("symbol").agg(*aliased(**counts))
+    tagged, counts = [], []
+    for number, (name, rows) in enumerate(frames.items()):
+        tagged.append(rows.select("symbol", F.lit(number).alias("frame")))
+        counts.append(F.count_if(F.col("frame") == number).alias(name))
+    return stacked(*tagged).groupBy("symbol").agg(*counts)

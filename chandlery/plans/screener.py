@@ -4,18 +4,19 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 
-from chandlery.operators.candles import KEY, candle_series, of_symbols
+from chandlery.indicators import Indicator
+from chandlery.operators.candles import candle_series, of_symbols
 from chandlery.operators.chunking import CHUNK
+from chandlery.operators.coverage import with_is_new
 from chandlery.operators.indicators import combine_indicators, with_indicators
-from chandlery.operators.joins import lookup
-from chandlery.operators.ordering import first_rows
 from chandlery.operators.screens import cross_markers
-from chandlery.operators.series import stacked
-from chandlery.operators.strategy import indicator_families, strategy_indicators
+from chandlery.operators.strategy import INPUTS, READINGS, indicator_families, lookback
 from chandlery.operators.vsa_views import AXES, complete_points, extent, recent_points
 from chandlery.parameters import DEFAULT_PARAMS, StrategyParams
 from chandlery.plans.reports import count_rows
+from chandlery.schema import KEY
 from chandlery.scratch import stage, staging_area
+from chandlery.sources.bookmark import Bookmark
 from chandlery.sources.table import Table, publish
 
 
@@ -30,18 +31,19 @@ def export_charts(
     The tables are `moving_averages`, `crosses`, `bands`, `rsi`, `vsa_points`, `recent_vectors`
     and `recent_extent`.
     """
-    averages, strength, bands, volume_spread = indicator_families(params)
+    families = indicator_families(params)
+    averages, strength, bands, _ = map(_table_columns, families)
     with staging_area(candles.sparkSession):
         series = candle_series(of_symbols(candles, symbols))
-        families = (averages, strength, bands, volume_spread.only(*AXES))
-        frame = stage(with_indicators(series, *families, keep=["close"]))
+        columns = [*averages, *strength, *bands, *AXES]
+        frame = stage(with_indicators(series, *families, columns=columns))
         points = complete_points(frame)
         tables = publish(
             folder,
-            moving_averages=frame.select(*KEY, "close", *averages.names),
+            moving_averages=frame.select(averages),
             crosses=cross_markers(frame, params),
-            bands=frame.select(*KEY, "close", *bands.names),
-            rsi=frame.select(*KEY, "close", *strength.names),
+            bands=frame.select(bands),
+            rsi=frame.select(strength),
             vsa_points=points,
             recent_vectors=recent_points(points),
         )
@@ -49,11 +51,11 @@ def export_charts(
 
     return count_rows(
         bar_count=tables["moving_averages"],
-        sma_points=tables["moving_averages"].where(f"sma{params.sma_rolls[-1]} IS NOT NULL"),
+        sma_points=tables["moving_averages"].dropna(subset=f"sma{params.slow}"),
         golden_crosses=tables["crosses"].where("kind = 'golden'"),
         death_crosses=tables["crosses"].where("kind = 'death'"),
-        band_points=tables["bands"].where("bb_mid IS NOT NULL"),
-        rsi_points=tables["rsi"].where("rsi IS NOT NULL"),
+        band_points=tables["bands"].dropna(subset="bb_mid"),
+        rsi_points=tables["rsi"].dropna(subset="rsi"),
         vsa_points=tables["vsa_points"],
         recent_points=tables["recent_vectors"],
     )
@@ -65,10 +67,11 @@ def store_families(
     """Write the tables `sma`, `rsi`, `bollinger` and `vsa`, and return them joined by bar."""
     families = indicator_families(params)
     with staging_area(candles.sparkSession):
-        frame = stage(with_indicators(candle_series(candles), *families, keep=["close"]))
+        columns = [name for family in families for name in _table_columns(family)]
+        frame = stage(with_indicators(candle_series(candles), *families, columns=columns))
         tables = {
-            name: frame.select(*KEY, "close", *family.names)
-            for name, family in zip(("sma", "rsi", "bollinger", "vsa"), families)
+            name: frame.select(_table_columns(family))
+            for name, family in zip(("sma", "rsi", "bollinger", "vsa"), families, strict=True)
         }
         return combine_indicators(*publish(folder, **tables).values())
 
@@ -78,29 +81,25 @@ def extend_indicators(
 ) -> DataFrame:
     """Append to the table `indicators` the bars after each symbol's last one, and return them.
 
-    The values are those of a run over the whole history, yet the history is not read: the table
-    `recent_bars` keeps the rows that the longest window needs, and with them the state of the
-    smoothed averages. Bars at or before a symbol's last stored one are ignored.
+    The values are those of a run over the whole history, yet the history is not computed again:
+    the table `bookmark` keeps the rows that the longest window needs, and with them the state of
+    the smoothed averages. Bars at or before a symbol's last stored one are ignored.
     """
     spark = candles.sparkSession
-    table, recent_bars = Table(spark, f"{folder}/indicators"), Table(spark, f"{folder}/recent_bars")
-    indicators = strategy_indicators(params, also=indicator_families(params)[0].names)
-    inputs = sorted({name for indicator in indicators for name in indicator.inputs})
-    lookback = max(indicator.lookback for indicator in indicators)
-    version = recent_bars.next_version()
+    table, marks = Table(spark, f"{folder}/indicators"), Table(spark, f"{folder}/bookmark")
+    bookmark = Bookmark(marks, lookback(params), marks.next_version())
+    families = indicator_families(params)
+    columns = [*INPUTS, *_table_columns(families[0]), *READINGS]
 
     with staging_area(spark):
-        recent = recent_bars.read() if version else None
-        if recent is None:
-            series = candle_series(candles)
-        else:
-            newest = recent.where("recency = 1")
-            marks = newest.selectExpr("symbol", "timestamp AS last_ts")
-            later = lookup(candles, marks, how="left").where("NOT (timestamp <= last_ts) <=> true")
-            series = candle_series(later).resume(recent.select(*KEY, *inputs), newest)
-
-        rows = with_indicators(series, *indicators, keep=inputs, resumable=True)
-        added = table.append(rows.drop(CHUNK, "context_from"), version)
-        kept = first_rows(stacked(added, recent), ["symbol"], "timestamp DESC", lookback, "recency")
-        recent_bars.replace(kept, version)
+        if (last_times := bookmark.last_times()) is not None:
+            candles = with_is_new(candles, last_times).where("is_new")
+        series = bookmark.resume(candle_series(candles))
+        rows = with_indicators(series, *families, columns=columns, resumable=True)
+        added = table.append(rows.drop(CHUNK, "context_from"), bookmark.version)
+        bookmark.advance(added)
     return added
+
+
+def _table_columns(family: Indicator) -> list[str]:
+    return [*KEY, "close", *family.columns(), *family.smoothed_columns()]

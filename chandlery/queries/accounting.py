@@ -2,9 +2,9 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from chandlery.operators import allocation, portfolio, risk, statistics, trades
-from chandlery.operators.candles import KEY
+from chandlery.operators import allocation, bootstrap, portfolio, risk, statistics, trades
 from chandlery.queries.common import outside_calls
+from chandlery.schema import KEY
 
 
 def positions(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -15,18 +15,18 @@ def positions(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def position_sizing(spark: SparkSession, data_dir: str) -> DataFrame:
     """The side, price and quantity of every entry."""
-    entries = _ledger(spark, data_dir).where(trades.IS_ENTRY)
+    entries = _events(spark, data_dir).where("is_entry")
     return entries.selectExpr("symbol", "entry_ts", "position AS side", "entry_price", "qty")
 
 
 def closed_trades(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each round trip with its profit and return."""
-    return trades.closed_trades(_ledger(spark, data_dir))
+    return trades.closed_trades(_events(spark, data_dir))
 
 
 def trade_log(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every buy, short, sell and cover."""
-    return trades.trade_log(_ledger(spark, data_dir))
+    return trades.trade_log(_events(spark, data_dir))
 
 
 def equity_curve(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -36,7 +36,7 @@ def equity_curve(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def trade_statistics(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each symbol's final cash and win and loss statistics."""
-    return statistics.summary(_ledger(spark, data_dir), ["symbol"])
+    return statistics.summary(_events(spark, data_dir), ["symbol"])
 
 
 def trading_costs(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -51,7 +51,7 @@ def pnl_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def expectancy_interval(spark: SparkSession, data_dir: str) -> DataFrame:
     """The mean profit per trade with its 95 percent bootstrap interval."""
-    return statistics.expectancy_interval(closed_trades(spark, data_dir))
+    return bootstrap.expectancy_interval(closed_trades(spark, data_dir))
 
 
 def max_drawdown(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -76,17 +76,21 @@ def portfolio_equity(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def concurrent_exposure(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many positions are open at once, and the capital that they tie up."""
-    return portfolio.exposure(_ledger(spark, data_dir))
+    return portfolio.exposure(_events(spark, data_dir))
 
 
 def capital_allocation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Which positions a portfolio with room for five could have taken."""
-    return allocation.allocate(trades.all_trades(_ledger(spark, data_dir)))
+    return allocation.allocate(trades.all_trades(_events(spark, data_dir)))
 
 
 def _ledger(spark: SparkSession, data_dir: str) -> DataFrame:
     return trades.ledger(outside_calls(spark, data_dir))
 
 
+def _events(spark: SparkSession, data_dir: str) -> DataFrame:
+    return trades.ledger(trades.turning_points(outside_calls(spark, data_dir)))
+
+
 def _accounts(spark: SparkSession, data_dir: str) -> DataFrame:
     return trades.accounts(outside_calls(spark, data_dir))

@@ -1,92 +1,105 @@
 """Queries for the indicators of every stored bar, with the default lengths."""
 
-from collections.abc import Sequence
-
 from pyspark.sql import DataFrame, SparkSession
-
-from chandlery.functions import indicators as formulas
-from chandlery.functions.times import timestamp
-from chandlery.operators.candles import KEY
+from pyspark.sql import functions as F
+
+from chandlery.functions.times import instant
+from chandlery.indicators import (
+    Bollinger,
+    Crosses,
+    Ema,
+    Indicator,
+    MovingAverages,
+    Rsi,
+    VolumeSpread,
+)
 from chandlery.operators.indicators import with_indicators
 from chandlery.plans import screener
 from chandlery.queries.common import CUT, raw_candles, stored_bars
+from chandlery.schema import KEY
 from chandlery.scratch import scratch_path
 
 _AVERAGES = ("sma20", "sma50", "sma200")
+_SIGNALS = ("signal_fast_medium", "cross_fast_medium", "signal_medium_slow", "cross_medium_slow")
+_MOVES = ("change", "gain", "loss")
+_BANDS = ("bb_mid", "bb_std", "bb_upper", "bb_lower")
+_GEOMETRY = ("spread", "close_loc", "direction")
+_Z_SCORES = ("spread_z", "volume_z")
+_DECOMPOSITION = ("intensity", "health", "churn")
+_MOMENTUM = ("health_smooth", "trend_direction", "vsa_momentum")
 _READINGS = ("rsi", "signal_bb", "vsa_momentum")
 
 
 def sma(spark: SparkSession, data_dir: str) -> DataFrame:
     """The 20, 50 and 200-bar mean close."""
-    return _per_bar(spark, data_dir, formulas.sma(20, 50, 200))
+    return _per_bar(spark, data_dir, MovingAverages(), "close", *_AVERAGES)
 
 
 def sma_signals(spark: SparkSession, data_dir: str) -> DataFrame:
     """The three moving averages with their signals and crosses."""
-    return _per_bar(spark, data_dir, formulas.sma_signals())
+    return _per_bar(spark, data_dir, Crosses(), "close", *_AVERAGES, *_SIGNALS)
 
 
 def gain_loss(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each bar's change of close, split into gain and loss."""
-    return _per_bar(spark, data_dir, formulas.rsi().only("change", "gain", "loss"))
+    return _per_bar(spark, data_dir, Rsi(), "close", *_MOVES)
 
 
 def wilder_average(spark: SparkSession, data_dir: str) -> DataFrame:
     """Wilder's 14-bar averages of gain and loss."""
-    return _per_bar(spark, data_dir, formulas.rsi().only("avg_gain", "avg_loss"), keep=[])
+    return _per_bar(spark, data_dir, Rsi(), "avg_gain", "avg_loss")
 
 
 def rsi(spark: SparkSession, data_dir: str) -> DataFrame:
     """The 14-bar relative strength index and all that leads to it."""
-    return _per_bar(spark, data_dir, formulas.rsi())
+    return _per_bar(spark, data_dir, Rsi(), "close", *_MOVES, "avg_gain", "avg_loss", "rsi")
 
 
 def bollinger_bands(spark: SparkSession, data_dir: str) -> DataFrame:
     """The 20-bar mean and deviation of the close, and the bands two deviations away."""
-    bands = formulas.bollinger().only("bb_mid", "bb_std", "bb_upper", "bb_lower")
-    return _per_bar(spark, data_dir, bands)
+    return _per_bar(spark, data_dir, Bollinger(), "close", *_BANDS)
 
 
 def bollinger_signal(spark: SparkSession, data_dir: str) -> DataFrame:
     """The bands, and whether the close is outside them."""
-    return _per_bar(spark, data_dir, formulas.bollinger())
+    return _per_bar(spark, data_dir, Bollinger(), "close", *_BANDS, "signal_bb")
 
 
 def ema(spark: SparkSession, data_dir: str) -> DataFrame:
     """The 40-bar exponential average of the close, and its direction."""
-    return _per_bar(spark, data_dir, formulas.ema(), keep=[])
+    return _per_bar(spark, data_dir, Ema(), "close_ema", "trend_direction")
 
 
 def trend_direction(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether the exponential average of the close rose, fell or stayed."""
-    return _per_bar(spark, data_dir, formulas.ema().only("trend_direction"))
+    return _per_bar(spark, data_dir, Ema(), "close", "trend_direction")
 
 
 def bar_geometry(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each bar's range, and where in it the bar closed."""
-    geometry = formulas.vsa().only("spread", "close_loc", "direction")
-    return _per_bar(spark, data_dir, geometry, keep=[])
+    return _per_bar(spark, data_dir, VolumeSpread(), *_GEOMETRY)
 
 
 def rolling_zscore(spark: SparkSession, data_dir: str) -> DataFrame:
     """The z-scores of spread and volume against the last 20 bars."""
-    return _per_bar(spark, data_dir, formulas.vsa().only("spread_z", "volume_z"), keep=[])
+    return _per_bar(spark, data_dir, VolumeSpread(), *_Z_SCORES)
 
 
 def vsa_decomposition(spark: SparkSession, data_dir: str) -> DataFrame:
     """The two z-scores as intensity, health and churn."""
-    return _per_bar(spark, data_dir, formulas.vsa().only("intensity", "health", "churn"), keep=[])
+    return _per_bar(spark, data_dir, VolumeSpread(), *_DECOMPOSITION)
 
 
 def vsa_momentum(spark: SparkSession, data_dir: str) -> DataFrame:
     """The whole volume spread analysis, ending in its momentum."""
-    return _per_bar(spark, data_dir, formulas.vsa(), keep=[])
+    columns = (*_GEOMETRY, *_Z_SCORES, *_DECOMPOSITION, *_MOMENTUM)
+    return _per_bar(spark, data_dir, VolumeSpread(), *columns)
 
 
 def indicator_frame(spark: SparkSession, data_dir: str) -> DataFrame:
     """What the strategy reads of the four families, joined from their stored tables."""
     joined = screener.store_families(raw_candles(spark, data_dir), scratch_path(spark))
-    return joined.select(*KEY, "close", *formulas.sma_signals().names, *_READINGS)
+    return joined.select(*KEY, "close", *_AVERAGES, *_SIGNALS, *_READINGS)
 
 
 def screener_export(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -97,16 +110,12 @@ def screener_export(spark: SparkSession, data_dir: str) -> DataFrame:
 def incremental_indicators(spark: SparkSession, data_dir: str) -> DataFrame:
     """The rows with which a second run, from February 2026 on, extends a first run's table."""
     raw, folder = raw_candles(spark, data_dir), scratch_path(spark)
-    screener.extend_indicators(raw.where(f"timestamp < {timestamp(CUT)}"), folder)
-    added = screener.extend_indicators(raw.where(f"timestamp >= {timestamp(CUT)}"), folder)
+    is_early = F.col("timestamp") < instant(CUT)
+    screener.extend_indicators(raw.where(is_early), folder)
+    added = screener.extend_indicators(raw.where(~is_early), folder)
     return added.select(*KEY, *_AVERAGES, "cross_fast_medium", "cross_medium_slow", *_READINGS)
 
 
-def _per_bar(
-    spark: SparkSession,
-    data_dir: str,
-    indicator: formulas.Indicator,
-    keep: Sequence[str] = ("close",),
-) -> DataFrame:
-    bars = with_indicators(stored_bars(spark, data_dir), indicator, keep=keep)
-    return bars.select(*KEY, *keep, *indicator.names)
+def _per_bar(spark: SparkSession, data_dir: str, indicator: Indicator, *columns: str) -> DataFrame:
+    bars = with_indicators(stored_bars(spark, data_dir), indicator, columns=columns)
+    return bars.select(*KEY, *columns)

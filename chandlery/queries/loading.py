@@ -47,13 +47,13 @@ def ingest_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
 def candle_range_page(spark: SparkSession, data_dir: str) -> DataFrame:
     """The first page of candles for every request and symbol."""
     asked = read_input(spark, data_dir, "fetch_requests")
-    return requests.answer_requests(asked, clean_candles(spark, data_dir))
+    return requests.answer_requests(asked, clean_candles(spark, data_dir).drop("versions"))
 
 
 def ingest_complete(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether each request's first page reaches its end, or another page is needed."""
     asked = read_input(spark, data_dir, "fetch_requests")
-    return requests.request_progress(asked, clean_candles(spark, data_dir))
+    return requests.request_progress(asked, clean_candles(spark, data_dir).drop("versions"))
 
 
 def backfill(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -2,10 +2,11 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from chandlery.operators import coverage
-from chandlery.operators.candles import KEY, NUMBERS, coerce_numbers, with_bar_index
+from chandlery.operators import coverage, paging
+from chandlery.operators.candles import coerce_numbers, with_bar_index
 from chandlery.plans import maintenance
 from chandlery.queries.common import empty_store, raw_candles, stored_bars
+from chandlery.schema import KEY, NUMBERS
 from chandlery.scratch import scratch_path
 
 
@@ -39,6 +40,11 @@ def candle_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
     return coverage.gaps(stored_bars(spark, data_dir))
 
 
+def refetch_requests(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The page requests that would fill those holes."""
+    return paging.repair_requests(candle_gaps(spark, data_dir))
+
+
 def resample_candles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Four-hour and daily candles, read back from one table per interval."""
     raw = raw_candles(spark, data_dir)

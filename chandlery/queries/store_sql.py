@@ -63,4 +63,19 @@ CANDLE_GAPS = """
     FROM neighbours JOIN steps USING (symbol) WHERE distance > step
 """
 
+REFETCH_REQUESTS = f"""
+    WITH holes AS (
+        SELECT symbol, step_seconds, ceil(step_seconds)::BIGINT * 1000 * 1000 AS page_ms,
+            epoch_us(last_before) // 1000 + 1 AS from_ms, epoch_us(first_after) // 1000 - 1 AS to_ms
+        FROM ({CANDLE_GAPS})
+    )
+    SELECT symbol, step_seconds, greatest(min(from_ms), page_start) AS start_ms,
+        least(max(to_ms), page_start + page_ms - 1) AS end_ms, count(*) AS holes
+    FROM (
+        SELECT *, unnest(generate_series(from_ms - from_ms % page_ms, to_ms, page_ms)) AS page_start
+        FROM holes WHERE from_ms <= to_ms
+    )
+    GROUP BY symbol, step_seconds, page_ms, page_start
+"""
+
 RESAMPLE_CANDLES = resampled({"4h": 4, "1d": 24})

@@ -3,7 +3,6 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from chandlery.operators import portfolio, research, statistics, sweep, trades
-from chandlery.operators.candles import KEY
 from chandlery.operators.strategy import (
     FLAGS,
     single_layer,
@@ -19,6 +18,7 @@ from chandlery.queries.common import (
     seeded_store,
     stored_bars,
 )
+from chandlery.schema import KEY
 from chandlery.scratch import scratch_path
 from chandlery.sources.inputs import read_input
 

@@ -1,79 +1,65 @@
-"""Queries that play an input table through a streaming job and return the job's final table.
-
-The table arrives in two deliveries, in the order of its ids. The job is started for each and
-stops when it has caught up, so the second run has to resume from what the first one wrote.
-"""
+"""Queries that run a streaming job on an input table and return its result once it has caught up."""
 
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from chandlery.queries.common import FIRST_QUARTER, empty_store
+from chandlery.functions.times import instant
+from chandlery.queries import common
 from chandlery.scratch import scratch_path
-from chandlery.sources import landing
-from chandlery.sources.inputs import read_input
+from chandlery.sources.inputs import stream_input
+from chandlery.sources.landing import land_pages, stream_pages
 from chandlery.streaming import candles, pages, signals
 from chandlery.streaming.runner import LiveJob
 
-# For each input: the id that rises with arrival, how it lands and how it is streamed.
-_FEEDS = {
-    "bronze_candles": ("row_id", landing.land_rows, landing.stream_candles),
-    "signal_feed": ("signal_id", landing.land_rows, landing.stream_signals),
-    "kline_pages": ("page_id", landing.land_pages, landing.stream_pages),
-}
-
 
 def catch_up_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
-    """A new store, loaded with the first quarter of 2026 from pages as they land."""
-    store = empty_store(spark)
-
-    def start(stream: DataFrame, folder: str) -> LiveJob:
-        return pages.catch_up(stream, folder, store, FIRST_QUARTER)
-
-    return _play(spark, data_dir, "kline_pages", start).drop("fetched")
+    """A new store, loaded with the first quarter of 2026 from pages as they land.
+
+    The pages fetched before February land first. The job loads them and stops, and is started
+    again when the others have landed.
+    """
+    store, inbox, folder = common.empty_store(spark), scratch_path(spark), scratch_path(spark)
+    is_early = F.col("fetched_at") < instant(common.CUT)
+    for delivery in (is_early, ~is_early):
+        land_pages(common.pages(spark, data_dir).where(delivery), inbox)
+        job = pages.catch_up(stream_pages(spark, inbox), folder, store, common.FIRST_QUARTER)
+        job.query.awaitTermination()
+    return store.read()
 
 
 def stream_feed_health(spark: SparkSession, data_dir: str) -> DataFrame:
     """The page feed's failures, empty answers and entries, hour by hour."""
-    return _play(spark, data_dir, "kline_pages", pages.follow_feed_health)
+    return _caught_up(spark, data_dir, "kline_pages", pages.follow_feed_health)
 
 
 def stream_crosses(spark: SparkSession, data_dir: str) -> DataFrame:
     """The golden and death crosses, after all late and corrected candles."""
-    return _play(spark, data_dir, "bronze_candles", candles.follow_crosses)
+    return _caught_up(spark, data_dir, "bronze_candles", candles.follow_crosses)
 
 
 def stream_latest_screen(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every symbol's newest RSI, band signal and volume momentum."""
-    return _play(spark, data_dir, "bronze_candles", candles.follow_screen)
+    return _caught_up(spark, data_dir, "bronze_candles", candles.follow_screen)
 
 
 def stream_trade_log(spark: SparkSession, data_dir: str) -> DataFrame:
     """The events of the strategy run live, never revising a decision."""
-    return _play(spark, data_dir, "bronze_candles", candles.trade_live)
+    return _caught_up(spark, data_dir, "bronze_candles", candles.trade_live)
 
 
 def stream_daily_candles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Daily candles in which repeated and corrected bars count once."""
-    return _play(spark, data_dir, "bronze_candles", candles.follow_daily_candles)
+    return _caught_up(spark, data_dir, "bronze_candles", candles.follow_daily_candles)
 
 
 def stream_positions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each symbol's open position and cash under the outside signals."""
-    return _play(spark, data_dir, "signal_feed", signals.follow_accounts)
+    return _caught_up(spark, data_dir, "signal_feed", signals.follow_accounts)
 
 
-def _play(
+def _caught_up(
     spark: SparkSession, data_dir: str, name: str, start: Callable[[DataFrame, str], LiveJob]
 ) -> DataFrame:
-    arrival, land, stream = _FEEDS[name]
-    rows = read_input(spark, data_dir, name)
-    first, last = rows.agg(F.min(arrival), F.max(arrival)).first()
-    is_early = F.col(arrival) <= (0 if first is None else (first + last) // 2)
-    inbox, folder = scratch_path(spark), scratch_path(spark)
-    for delivery in (rows.where(is_early), rows.where(~is_early)):
-        land(delivery, inbox)
-        job = start(stream(spark, inbox), folder)
-        job.query.awaitTermination()
-    return job.result()
+    return start(stream_input(spark, data_dir, name), scratch_path(spark)).result()

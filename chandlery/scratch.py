@@ -4,6 +4,7 @@ A staged frame survives the loss of any executor, is computed once however often
 and has a true size on which Spark can base its choice of join.
 """
 
+import re
 import tempfile
 import uuid
 from collections.abc import Iterator
@@ -58,11 +59,12 @@ def staging_area(spark: SparkSession) -> Iterator[None]:
 
 
 def _shared_folder(spark: SparkSession) -> str:
+    """The cluster's checkpoint folder. Only a session on one machine may do without."""
     context = spark.sparkContext
     folder = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
     if folder:
         return folder
-    if context.master == "local" or context.master.startswith("local["):
+    if re.fullmatch(r"local(-cluster)?(\[.*\])?", context.master):
         return tempfile.gettempdir()
     raise ValueError("set spark.checkpoint.dir to a folder that all executors share")
 

@@ -39,3 +39,9 @@ SCHEMAS = {
 def read_input(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """Read `<data_dir>/<name>.parquet`, a file or a folder, with its declared schema."""
     return spark.read.schema(SCHEMAS[name]).parquet(f"{data_dir}/{name}.parquet")
+
+
+def stream_input(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+    """The same table as a stream of its files, those added later included."""
+    # A stream refuses the path of a single file, but takes a pattern that matches just that path.
+    return spark.readStream.schema(SCHEMAS[name]).parquet(f"{data_dir}/{{{name}.parquet}}")

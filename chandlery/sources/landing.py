@@ -1,6 +1,8 @@
 """Landing folders, where pages arrive as JSON lines and candles and signals as Parquet files."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, DataFrameReader, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.streaming import DataStreamReader
 
 from chandlery.sources.inputs import PAGES, RAW_CANDLES, SIGNALS
 
@@ -10,7 +12,7 @@ _MICROSECONDS = "yyyy-MM-dd'T'HH:mm:ss.SSSSSS"
 
 
 def land_pages(pages: DataFrame, folder: str) -> None:
-    """Add pages to a landing folder, one JSON object per line, as a downloader would."""
+    """Add pages to a landing folder, one JSON object per line."""
     pages.write.mode("append").option("timestampNTZFormat", _MICROSECONDS).json(folder)
 
 
@@ -39,14 +41,14 @@ def stream_signals(spark: SparkSession, folder: str, **options) -> DataFrame:
     return spark.readStream.options(**options).schema(SIGNALS).parquet(folder)
 
 
-def _pages(reader, folder: str) -> DataFrame:
+def _pages(reader: DataFrameReader | DataStreamReader, folder: str) -> DataFrame:
     """A line that is no page at all becomes a page without a symbol, which gets quarantined."""
     lines = reader.schema(_LANDED_PAGES).json(folder, columnNameOfCorruptRecord=_DAMAGED_LINE)
-    if_damaged = {"page_id": f"xxhash64({_DAMAGED_LINE})", "body": _DAMAGED_LINE}
-    return lines.selectExpr(
-        *(
-            f"IF({_DAMAGED_LINE} IS NULL, {name}, {if_damaged.get(name, 'NULL')}) AS {name}"
-            for name in lines.columns
-            if name != _DAMAGED_LINE
-        )
-    )
+    line = F.col(_DAMAGED_LINE)
+    return lines.withColumns(
+        {
+            "page_id": F.when(line.isNull(), F.col("page_id")).otherwise(F.xxhash64(line)),
+            "symbol": F.when(line.isNull(), F.col("symbol")),
+            "body": F.coalesce(line, "body"),
+        }
+    ).drop(_DAMAGED_LINE)

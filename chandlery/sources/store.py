@@ -3,16 +3,16 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from chandlery.operators.candles import KEY, NUMBERS, time_span
+from chandlery.functions.columns import all_of
+from chandlery.functions.times import day_of
+from chandlery.operators.candles import time_span
+from chandlery.schema import KEY, KEY_SCHEMA, NUMBERS, NUMBERS_SCHEMA
 from chandlery.scratch import stage
 from chandlery.sources.table import Table
 
 # The page entry that a candle came from. It is null for candles imported from elsewhere.
 _FETCHED = "struct<fetched_at: timestamp_ntz, page_id: bigint, entry_index: int>"
-_SCHEMA = (
-    "symbol string, timestamp timestamp_ntz, open double, high double, low double, close double,"
-    f" volume double, fetched {_FETCHED}"
-)
+_SCHEMA = f"{KEY_SCHEMA}, {NUMBERS_SCHEMA}, fetched {_FETCHED}"
 
 
 class CandleStore:
@@ -54,25 +54,30 @@ class CandleStore:
         Returns the keys written, each with its `outcome`: `inserted`, `updated`, or `kept` if
         the numbers are the same.
         """
+        if not self.table.exists():
+            return self.append(candles).select(*KEY, F.lit("inserted").alias("outcome"))
+
         candles = stage(candles)
         stored = self.table.read().where(time_span(candles))
         stored = stored.select(*KEY, F.struct(*NUMBERS, "fetched").alias("stored"))
-        same_numbers = " AND ".join(f"{name} <=> stored.{name}" for name in NUMBERS)
-        outcome = f"IF(stored IS NULL, 'inserted', IF({same_numbers}, 'kept', 'updated'))"
+        is_same = all_of(F.col(name).eqNullSafe(F.col(f"stored.{name}")) for name in NUMBERS)
+        outcome = F.when(F.isnull("stored"), "inserted").when(is_same, "kept").otherwise("updated")
         changes = stage(
             candles.join(stored, list(KEY), "left")
             .where("stored.fetched IS NULL OR stored.fetched < fetched")
-            .selectExpr(*KEY, *NUMBERS, "fetched", f"{outcome} AS outcome")
+            .select(*KEY, *NUMBERS, "fetched", outcome.alias("outcome"))
         )
         self.table.merge(_as_stored(changes))
         return changes.select(*KEY, "outcome")
 
     def compact(self) -> None:
-        """Rewrite all appends and upserts as one commit, clustered by symbol and time."""
-        self.table.replace(_as_stored(self.table.read().repartitionByRange(*KEY)))
+        """Rewrite all appends and upserts as one set of files, each covering a few symbols."""
+        self.replace(self.table.read().repartitionByRange(*KEY))
 
 
 def _as_stored(candles: DataFrame) -> DataFrame:
-    """The store's columns, sorted so that Parquet statistics let readers skip other symbols."""
-    fetched = "fetched" if "fetched" in candles.columns else f"CAST(NULL AS {_FETCHED}) AS fetched"
-    return candles.selectExpr(*KEY, *NUMBERS, fetched).sortWithinPartitions(*KEY)
+    """The store's columns, sorted so that readers can skip other months and other symbols."""
+    fetched = F.col("fetched") if "fetched" in candles.columns else F.lit(None).cast(_FETCHED)
+    month = F.trunc(day_of(F.col("timestamp")), "month")
+    stored = candles.select(*KEY, *NUMBERS, fetched.alias("fetched"))
+    return stored.sortWithinPartitions(month, *KEY)

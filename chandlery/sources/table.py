@@ -17,8 +17,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from chandlery.operators.joins import stacked
 from chandlery.operators.ordering import latest_rows
-from chandlery.operators.series import stacked
 from chandlery.scratch import hadoop_path
 from chandlery.session import small_frame
 
@@ -177,4 +177,4 @@ def publish(folder: str, **outputs: DataFrame) -> dict[str, DataFrame]:
 
 def _revised(rows: DataFrame | None, revision: int) -> DataFrame | None:
     """Odd revisions insert a key and even ones remove it; a key's highest revision counts."""
-    return None if rows is None else rows.withColumn("revision", F.expr(f"{revision}L"))
+    return None if rows is None else rows.withColumn("revision", F.lit(revision).cast("long"))

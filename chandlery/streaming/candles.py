@@ -7,29 +7,31 @@ resumes after a stop. `every` is as in `runner.start_batches`.
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from chandlery.functions.indicators import sma_signals
-from chandlery.operators.candles import KEY, NUMBERS, coerce_numbers, resample
-from chandlery.operators.coverage import last_times
+from chandlery.functions.times import day_of
+from chandlery.indicators import Crosses
+from chandlery.operators.candles import coerce_numbers, resample, tradable
+from chandlery.operators.chunking import CHUNK
 from chandlery.operators.indicators import with_indicators
 from chandlery.operators.joins import lookup
 from chandlery.operators.ordering import latest_rows
 from chandlery.operators.screens import cross_markers
 from chandlery.operators.series import Series
-from chandlery.operators.strategy import strategy_indicators, strategy_signals
-from chandlery.operators.trades import ledger, tradable, trade_log
+from chandlery.operators.strategy import INPUTS, decisive_signals, indicator_families, lookback
+from chandlery.operators.trades import ledger, trade_log
 from chandlery.parameters import DEFAULT_CAPITAL, DEFAULT_PARAMS, StrategyParams
+from chandlery.schema import KEY, KEY_SCHEMA, NUMBERS, NUMBERS_SCHEMA
 from chandlery.scratch import stage
+from chandlery.sources.bookmark import Bookmark
 from chandlery.sources.table import Table
 from chandlery.streaming.replay import Replay
 from chandlery.streaming.runner import LiveJob, live_table, start_batches
 
-_BAR = "symbol string, timestamp timestamp_ntz"
-_SCREEN = f"{_BAR}, close double, rsi double, signal_bb int, vsa_momentum double, bar_count bigint"
-_TRADE_LOG = f"{_BAR}, action string, price double, qty double, pnl double"
-_DAILY_CANDLES = (
-    "symbol string, bar_date date, open double, high double, low double, close double,"
-    " volume double, bar_count bigint"
+_READINGS = ("close", "rsi", "signal_bb", "vsa_momentum")
+_SCREEN = (
+    f"{KEY_SCHEMA}, close double, rsi double, signal_bb int, vsa_momentum double, bar_count bigint"
 )
+_TRADE_LOG = f"{KEY_SCHEMA}, action string, price double, qty double, pnl double"
+_DAILY_CANDLES = f"symbol string, bar_date date, {NUMBERS_SCHEMA}, bar_count bigint"
 
 
 def follow_crosses(
@@ -39,13 +41,15 @@ def follow_crosses(
     params: StrategyParams = DEFAULT_PARAMS,
 ) -> LiveJob:
     """Keep the golden and death `crosses` current, withdrawing those that later rows undo."""
-    spark = candles.sparkSession
-    medium = f"sma{params.sma_rolls[-2]}"
-    table = live_table(spark, f"{folder}/crosses", *KEY, schema=f"{_BAR}, kind string, {medium} double")
-    trend = sma_signals(params.sma_rolls).only(medium, "cross_medium_slow")
-    replay = Replay(
-        spark, folder, lambda bars: with_indicators(bars, trend, keep=[], resumable=True), "row_id"
-    )
+    spark, medium = candles.sparkSession, f"sma{params.medium}"
+    schema = f"{KEY_SCHEMA}, kind string, {medium} double"
+    table = live_table(spark, f"{folder}/crosses", *KEY, schema=schema)
+
+    def compute(bars: Series) -> DataFrame:
+        columns = [medium, "cross_medium_slow"]
+        return with_indicators(bars, Crosses(params.sma_rolls), columns=columns, resumable=True)
+
+    replay = Replay(spark, folder, compute, version="row_id")
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
         revision = replay.apply(coerce_numbers(batch).select("row_id", *KEY, "close"), batch_id)
@@ -65,20 +69,17 @@ def follow_screen(
     params: StrategyParams = DEFAULT_PARAMS,
 ) -> LiveJob:
     """Keep a `screen` of each symbol's newest RSI, band signal and volume momentum."""
-    spark = candles.sparkSession
+    spark, families = candles.sparkSession, indicator_families(params)
     table = live_table(spark, f"{folder}/screen", "symbol", schema=_SCREEN)
-    _, *readings = strategy_indicators(params)
 
     def compute(bars: Series) -> DataFrame:
-        return with_indicators(tradable(bars), *readings, keep=["close"], resumable=True)
+        return with_indicators(tradable(bars), *families, columns=_READINGS, resumable=True)
 
-    replay = Replay(spark, folder, compute, "row_id")
+    replay = Replay(spark, folder, compute, version="row_id")
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
-        revision = replay.apply(coerce_numbers(batch).drop("open"), batch_id)
-        screen = revision.newest.select(
-            *KEY, "close", "rsi", "signal_bb", "vsa_momentum", "bar_count"
-        )
+        revision = replay.apply(coerce_numbers(batch).select("row_id", *KEY, *INPUTS), batch_id)
+        screen = revision.newest.select(*KEY, *_READINGS, "bar_count")
         table.merge(screen, revision.changed, batch_id)
 
     return LiveJob(start_batches(candles, write_batch, folder, every), table)
@@ -98,48 +99,49 @@ def trade_live(
     """
     spark = candles.sparkSession
     table = Table(spark, f"{folder}/trade_log", schema=_TRADE_LOG)
-
-    def compute(bars: Series) -> DataFrame:
-        return ledger(bars.derive(strategy_signals(bars, params, resumable=True)), capital)
-
-    replay = Replay(spark, folder, compute, version=None)
+    marks = Table(spark, f"{folder}/bookmark")
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
-        accepted = _advancing(coerce_numbers(batch).where("close > 0"), replay.points(batch_id))
-        table.append(trade_log(replay.apply(accepted, batch_id).bars), batch_id)
+        bookmark = Bookmark(marks, lookback(params), batch_id)
+        typed = stage(coerce_numbers(batch).select("row_id", *KEY, *INPUTS))
+        accepted = stage(_advancing(typed.where("close > 0"), bookmark.last_times()))
+        series = bookmark.resume(Series.of(accepted))
+        signals = decisive_signals(series, params, INPUTS, last_bars=bookmark.bars, resumable=True)
+        decisions = stage(ledger(series.derive(signals), capital).drop(CHUNK))
+        table.append(trade_log(decisions), batch_id)
+        bookmark.advance(decisions)
 
     return LiveJob(start_batches(candles, write_batch, folder, every), table)
 
 
 def follow_daily_candles(candles: DataFrame, folder: str, every: str | None = None) -> LiveJob:
     """Keep `daily_candles` current. A day is rebuilt from the log whenever a batch touches it."""
-    spark = candles.sparkSession
-    day = ["symbol", "bar_date"]
+    spark, day = candles.sparkSession, ["symbol", "bar_date"]
     table = live_table(spark, f"{folder}/daily_candles", *day, schema=_DAILY_CANDLES)
     log = Table(spark, f"{folder}/arrivals")
 
+    def dated(rows: DataFrame) -> DataFrame:
+        return rows.withColumn("bar_date", day_of(F.col("timestamp")))
+
     def write_batch(batch: DataFrame, batch_id: int) -> None:
-        dated = coerce_numbers(batch).withColumn("bar_date", F.expr("date(timestamp)"))
-        rows = arrived = log.append(dated, batch_id)
+        rows = arrived = log.append(dated(coerce_numbers(batch)), batch_id)
         if log.exists(batch_id):
             (first_day,) = arrived.agg(F.min("bar_date")).first()
             recent = log.read().where(F.col("bar_date") >= F.lit(first_day))
             rows = lookup(recent, arrived.select(*day).distinct(), day)
-        daily = resample(latest_rows(rows, KEY, "row_id"), ["1d"])
-        daily = daily.selectExpr("symbol", "date(timestamp) AS bar_date", *NUMBERS, "bar_count")
-        table.merge(daily, version=batch_id)
+        daily = dated(resample(latest_rows(rows, KEY, "row_id"), ["1d"]))
+        table.merge(daily.select(*day, *NUMBERS, "bar_count"), version=batch_id)
 
     return LiveJob(start_batches(candles, write_batch, folder, every), table)
 
 
-def _advancing(rows: DataFrame, earlier: DataFrame | None) -> DataFrame:
-    """The rows that are later than all `earlier` ones and all with a lower `row_id`."""
-    columns = (*KEY, "high", "low", "close", "volume")
-    arrivals = Series.of(stage(rows.select("row_id", *columns)), order="row_id")
-    if earlier is not None:
-        arrivals = arrivals.resume(None, last_times(earlier))
+def _advancing(rows: DataFrame, last_times: DataFrame | None) -> DataFrame:
+    """The rows that are later than their symbol's last time and all rows with a lower `row_id`."""
+    arrivals = Series.of(rows, order="row_id")
+    if last_times is not None:
+        arrivals = arrivals.resume(None, last_times)
     return (
-        arrivals.running(arrivals.bars(), exclusive=True, last_ts=("max", "timestamp"))
+        arrivals.running_maxima(arrivals.bars(), exclusive=True, last_ts=F.col("timestamp"))
         .where("last_ts IS NULL OR timestamp > last_ts")
-        .select(*columns)
+        .select(*KEY, *INPUTS)
     )

@@ -1,8 +1,8 @@
 """Loading and watching the stream of landed pages."""
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from chandlery.functions.formulas import aliased
 from chandlery.functions.times import bucket_start
 from chandlery.operators.pages import with_entries
 from chandlery.plans.loading import EVERYTHING, Selection, fetched_candles
@@ -41,23 +41,23 @@ def follow_feed_health(pages: DataFrame, folder: str, every: str | None = None)
     No page is too late to count, so the state holds the id of every page seen. Give a
     long-running feed the RocksDB state store.
     """
-    table = live_table(pages.sparkSession, f"{folder}/feed_health", "hour_start", schema=_FEED_HEALTH)
-    counts = aliased(
-        page_count="count(*)",
-        failed_pages="count_if(delivered IS NULL)",
-        empty_pages="count_if(delivered = 0)",
-        entry_count="coalesce(sum(delivered), 0)",
-    )
+    spark, delivered = pages.sparkSession, F.col("delivered")
+    table = live_table(spark, f"{folder}/feed_health", "hour_start", schema=_FEED_HEALTH)
     hourly = (
         with_entries(pages)
-        .selectExpr(
+        .select(
             "page_id",
-            f"{bucket_start('fetched_at', '1h')} AS hour_start",
-            "array_size(entries) AS delivered",
+            bucket_start(F.col("fetched_at"), "1h").alias("hour_start"),
+            F.array_size("entries").alias("delivered"),
         )
         .dropDuplicates(["page_id"])
         .groupBy("hour_start")
-        .agg(*counts)
+        .agg(
+            F.count("*").alias("page_count"),
+            F.count_if(delivered.isNull()).alias("failed_pages"),
+            F.count_if(delivered == 0).alias("empty_pages"),
+            F.zeroifnull(F.sum(delivered)).alias("entry_count"),
+        )
     )
 
     def write_batch(changed_hours: DataFrame, batch_id: int) -> None:

@@ -10,17 +10,17 @@ operators as the batch jobs. Its cost follows how far back it reaches, not the h
 from collections.abc import Callable
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from chandlery.functions.formulas import SO_FAR
-from chandlery.functions.times import within
-from chandlery.operators.candles import KEY
+from chandlery.functions.times import bucket_start, within
+from chandlery.functions.windows import so_far
+from chandlery.operators.candles import day_ends
 from chandlery.operators.chunking import CHUNK
-from chandlery.operators.joins import lookup
+from chandlery.operators.joins import lookup, stacked
 from chandlery.operators.ordering import latest_rows
-from chandlery.operators.screens import day_ends
-from chandlery.operators.series import Series, stacked
+from chandlery.operators.series import Series
+from chandlery.schema import KEY
 from chandlery.scratch import stage
 from chandlery.sources.table import Table
 from chandlery.streaming.runner import live_table
@@ -47,66 +47,54 @@ class Replay:
     """
 
     def __init__(
-        self,
-        spark: SparkSession,
-        folder: str,
-        compute: Callable[[Series], DataFrame],
-        version: str | None,
+        self, spark: SparkSession, folder: str, compute: Callable[[Series], DataFrame], version: str
     ) -> None:
         self._log = Table(spark, f"{folder}/arrivals")
         self._points = live_table(spark, f"{folder}/resume_points", "symbol", "bar_date")
         self._compute = compute
         self._version = version
 
-    def points(self, batch_id: int) -> DataFrame | None:
-        """The resume points as they were before this batch, if there was an earlier one."""
-        return self._points.read(batch_id) if self._points.exists(batch_id) else None
-
     def apply(self, batch: DataFrame, batch_id: int) -> Revision:
         """Take in a batch. Taking it in again writes nothing and gives the same revision."""
         arrived = self._log.append(batch, batch_id)
         changed = arrived.groupBy("symbol").agg(F.min("timestamp").alias("changed_from"))
-        points = self.points(batch_id)
-        if points is None:
-            series, valid, stale = Series.of(arrived, version=self._version), None, None
-        else:
+        if self._points.exists(batch_id):
             changed = stage(changed)
-            points = lookup(points, changed)
+            points = lookup(self._points.read(batch_id), changed)
             stale = points.where("timestamp >= changed_from")
-            earlier = points.where("timestamp < changed_from").drop("changed_from")
-            valid = stage(latest_rows(earlier, ["symbol"], "timestamp"))
-            series = self._rewind(changed, valid)
+            sound = points.where("timestamp < changed_from").drop("changed_from")
+            resumed = stage(latest_rows(sound, ["symbol"], "timestamp"))
+            series = self._rewind(changed, resumed)
+        else:
+            series, resumed, stale = Series.of(arrived, version=self._version), None, None
 
         bars = stage(self._compute(series).drop(CHUNK))
-        ends = stage(_counted(valid, day_ends(bars, day_bars="count(*)")))
+        ends = stage(_with_bar_counts(day_ends(bars, day_bars=F.count("*")), resumed))
         self._points.merge(ends.where("day_bars IS NOT NULL").drop("day_bars"), stale, batch_id)
         return Revision(changed, bars, latest_rows(ends, ["symbol"], "timestamp"))
 
-    def _rewind(self, changed: DataFrame, valid: DataFrame) -> Series:
-        """The logged rows after each symbol's last `valid` point, resumed from that point.
+    def _rewind(self, changed: DataFrame, resumed: DataFrame) -> Series:
+        """The logged rows after each symbol's point in `resumed`, going on from that point.
 
         A symbol without one had no bar before the day of its change, so reading starts there.
         """
-        midnight = "CAST(date(changed_from) AS TIMESTAMP_NTZ)"
+        read_from = F.coalesce("context_from", bucket_start(F.col("changed_from"), "1d"))
         bounds = stage(
-            changed.join(valid, "symbol", "left").selectExpr(
-                "symbol",
-                "timestamp AS settled_until",
-                f"coalesce(context_from, {midnight}) AS read_from",
+            changed.join(resumed, "symbol", "left").select(
+                "symbol", F.col("timestamp").alias("settled_until"), read_from.alias("read_from")
             )
         )
         (earliest,) = bounds.agg(F.min("read_from")).first()
-        recent = self._log.read().where(within("timestamp", earliest, None))
+        recent = self._log.read().where(within(F.col("timestamp"), earliest, None))
         rows = lookup(recent, bounds).where("timestamp >= read_from")
-        is_settled = F.expr("coalesce(timestamp <= settled_until, false)")
-        history, later = (rows.where(c).select(*recent.columns) for c in (is_settled, ~is_settled))
-        if self._version is not None:
-            history = latest_rows(history, KEY, self._version)
-        return Series.of(later, version=self._version).resume(history, valid)
-
-
-def _counted(valid: DataFrame | None, new_ends: DataFrame) -> DataFrame:
-    """The old point and the new day ends of each symbol, with a running `bar_count`."""
-    bars = "day_bars" if valid is None else "coalesce(day_bars, bar_count)"
-    total = f"sum({bars}) OVER (PARTITION BY symbol ORDER BY timestamp {SO_FAR})"
-    return stacked(new_ends, valid).withColumn("bar_count", F.expr(total))
+        settled = rows.where("timestamp <= settled_until").select(recent.columns)
+        later = rows.where("settled_until IS NULL OR timestamp > settled_until")
+        series = Series.of(later.select(recent.columns), version=self._version)
+        return series.resume(latest_rows(settled, KEY, self._version), resumed)
+
+
+def _with_bar_counts(new_ends: DataFrame, resumed: DataFrame | None) -> DataFrame:
+    """Each symbol's resumed point and its new day ends, with a running `bar_count`."""
+    bars = F.col("day_bars") if resumed is None else F.coalesce("day_bars", "bar_count")
+    to_date = so_far(Window.partitionBy("symbol").orderBy("timestamp"))
+    return stacked(new_ends, resumed).withColumn("bar_count", F.sum(bars).over(to_date))

@@ -2,8 +2,9 @@
 
 from pyspark.sql import DataFrame
 
+from chandlery.operators.candles import tradable
 from chandlery.operators.series import Series
-from chandlery.operators.trades import accounts, holdings, tradable
+from chandlery.operators.trades import accounts, holdings
 from chandlery.parameters import DEFAULT_CAPITAL
 from chandlery.streaming.replay import Replay
 from chandlery.streaming.runner import LiveJob, live_table, start_batches
@@ -30,7 +31,7 @@ def follow_accounts(
             "symbol", "timestamp", *_BALANCES, "entry_ts", "realised", "timestamp AS context_from"
         )
 
-    replay = Replay(spark, folder, compute, "signal_id")
+    replay = Replay(spark, folder, compute, version="signal_id")
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
         revision = replay.apply(batch, batch_id)
