@@ -26,7 +26,7 @@ class Indicator:
     """Columns computed along a series of bars.
 
     The work comes in parts, so that several indicators can share their window operators and one
-    smoothing pass. A subclass overrides the parts that it needs.
+    smoothing pass. A subclass overrides the parts that it needs, and must not change once made.
 
     `inputs` names the bar's columns that it reads. Its windows reach at most `lookback` bars back
     and `lookahead` bars ahead, while its averages remember the whole history.

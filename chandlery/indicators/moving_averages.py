@@ -36,6 +36,7 @@ class MovingAverages(Indicator):
 
     def __post_init__(self) -> None:
         require_at_least(1, *self.lengths)
+        object.__setattr__(self, "lengths", tuple(sorted(self.lengths)))
 
     @property
     def lookback(self) -> int:
@@ -96,8 +97,8 @@ class Crosses(MovingAverages):
         return columns
 
     def _pairs(self) -> dict[str, tuple[int, int]]:
-        ordered = sorted(self.lengths)
-        return {"fast_medium": (ordered[0], ordered[-2]), "medium_slow": (ordered[-2], ordered[-1])}
+        fast, medium, slow = self.lengths[0], *self.lengths[-2:]
+        return {"fast_medium": (fast, medium), "medium_slow": (medium, slow)}
 
 
 def _pieces(length: int) -> list[tuple[int, int]]:

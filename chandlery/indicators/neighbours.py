@@ -19,6 +19,7 @@ class LaterCloses(Indicator):
 
     def __post_init__(self) -> None:
         require_at_least(1, *self.horizons)
+        object.__setattr__(self, "horizons", tuple(self.horizons))
 
     @property
     def lookahead(self) -> int:

@@ -1,13 +1,14 @@
 """Computing any mix of indicators with one shuffle, one sort and at most one Python pass."""
 
 from collections.abc import Sequence
-from functools import reduce
+from functools import lru_cache, reduce
+from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from chandlery.functions.columns import Columns, named
-from chandlery.indicators import ContextStart, Indicator
+from chandlery.indicators import Average, ContextStart, Indicator
 from chandlery.indicators.base import side_by_side
 from chandlery.operators.chunking import CHUNK
 from chandlery.operators.series import IS_CONTEXT, Series
@@ -15,6 +16,13 @@ from chandlery.operators.smoothing import with_averages
 from chandlery.schema import KEY
 
 
+class _Expressions(NamedTuple):
+    steps: list[Columns]
+    columns: Columns
+    averages: list[Average]
+    smoothed_columns: Columns
+
+
 def with_indicators(
     bars: DataFrame | Series,
     *indicators: Indicator,
@@ -34,18 +42,19 @@ def with_indicators(
         resumable: Whether every row also carries what `Series.resume` needs to continue after it.
     """
     series = Series.of(bars)
-    identity = [*series.partition, series.order]
+    identity = (*series.partition, series.order)
 
     needed, windowed, smoothed, averages = [], {}, {}, []
     for indicator in indicators:
-        own_windowed = _selected(indicator.columns(), columns)
-        own_smoothed = _selected(indicator.smoothed_columns(), columns)
+        expressions = _expressions(indicator, identity)
+        own_windowed = _selected(expressions.columns, columns)
+        own_smoothed = _selected(expressions.smoothed_columns, columns)
         windowed |= own_windowed
         smoothed |= own_smoothed
         if own_windowed or own_smoothed:
             needed.append(indicator)
         if own_smoothed:
-            averages += indicator.averages()
+            averages += expressions.averages
     if columns is None:
         columns = [*series.bars().columns, *windowed, *smoothed]
     returned = list(dict.fromkeys([*identity, *columns]))
@@ -79,6 +88,15 @@ def combine_indicators(*tables: DataFrame) -> DataFrame:
     return reduce(join, tables)
 
 
+@lru_cache(maxsize=128)
+def _expressions(indicator: Indicator, identity: tuple[str, ...]) -> _Expressions:
+    """Building columns takes many calls to the JVM, which a stream would repeat every batch."""
+    *partition, order = identity
+    steps = indicator.steps(Window.partitionBy(*partition).orderBy(order))
+    smoothed = indicator.smoothed_columns()
+    return _Expressions(steps, indicator.columns(), indicator.averages(), smoothed)
+
+
 def _selected(outputs: Columns, names: Sequence[str] | None) -> Columns:
     return {name: column for name, column in outputs.items() if names is None or name in names}
 
@@ -90,7 +108,7 @@ def _with_working_columns(
     lookback = max((indicator.lookback for indicator in indicators), default=0)
     lookahead = max((indicator.lookahead for indicator in indicators), default=0)
     frame = series.select(*inputs, *kept).bars_in_context(lookback, lookahead)
-    along = series.window
-    for step in side_by_side(indicator.steps(along) for indicator in indicators):
+    identity = (*series.partition, series.order)
+    for step in side_by_side(_expressions(each, identity).steps for each in indicators):
         frame = frame.withColumns(step)
     return frame.where(~F.col(IS_CONTEXT))

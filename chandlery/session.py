@@ -10,10 +10,21 @@ from pyspark.sql.types import StructType
 CHUNK_ROWS = "spark.chandlery.chunkRows"
 BROADCAST_ROWS = "spark.chandlery.broadcastRows"
 
+_DEFAULTS = {
+    "spark.ui.enabled": "false",
+    # Recording the Python line behind every column expression doubles the time to build a query.
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
+    # The strategy alone generates about as many classes as the default cache holds.
+    "spark.sql.codegen.cache.maxEntries": "2000",
+}
+
 
 def build_session(master: str | None = None, settings: dict | None = None) -> SparkSession:
-    """Start or reuse a session. Without `master`, the one given to spark-submit applies."""
-    builder = SparkSession.builder.appName("chandlery").config(map=settings or {})
+    """Start or reuse a tuned session. Without `master`, the one given to spark-submit applies.
+
+    The library works with any other session too.
+    """
+    builder = SparkSession.builder.appName("chandlery").config(map=_DEFAULTS | (settings or {}))
     if master is not None:
         builder = builder.master(master)
     return builder.getOrCreate()

@@ -15,10 +15,9 @@ def spark(tmp_path_factory):
         "local[*]",
         {
             "spark.driver.memory": "8g",
-            "spark.sql.shuffle.partitions": "8",
+            "spark.sql.shuffle.partitions": "4",
             "spark.sql.session.timeZone": "America/New_York",
             "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("warehouse")),
-            "spark.ui.enabled": "false",
             "spark.ui.showConsoleProgress": "false",
         },
     )
