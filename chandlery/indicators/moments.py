@@ -29,11 +29,12 @@ def moment_steps(name: str, value: Column, length: int, along: WindowSpec) -> li
         variance: F.var_pop(number).over(piece),
     }
 
-    shifts, squares = [F.lit(0.0)], [F.col(variance)]
-    for bars_back in range(size, length, size):
-        shift = F.lag(mean, bars_back).over(along) - F.col(mean)
-        shifts.append(shift)
-        squares.append(F.lag(variance, bars_back).over(along) + shift * shift)
+    older_pieces, shifts, squares = {}, [F.lit(0.0)], [F.col(variance)]
+    for back in range(size, length, size):
+        older_pieces[f"{name}_shift{back}"] = F.lag(mean, back).over(along) - F.col(mean)
+        older_pieces[f"{variance}{back}"] = F.lag(variance, back).over(along)
+        shifts.append(F.col(f"{name}_shift{back}"))
+        squares.append(F.col(f"{variance}{back}") + shifts[-1] * shifts[-1])
     around_newest_piece = {
         f"{name}_shift": sum_of(shifts) / count,
         f"{name}_square": sum_of(squares) / count,
@@ -46,4 +47,4 @@ def moment_steps(name: str, value: Column, length: int, along: WindowSpec) -> li
         f"{name}_mean": F.when(is_whole, F.when(pooled == 0, value).otherwise(F.col(mean) + shift)),
         f"{name}_std": F.when(is_whole, F.sqrt(pooled * (length / (length - 1)))),
     }
-    return [newest_piece, around_newest_piece, moments]
+    return [newest_piece, older_pieces, around_newest_piece, moments]

@@ -19,6 +19,7 @@ from chandlery.functions.numbers import clamped, finite
 from chandlery.indicators import Rsi
 from chandlery.kernels.markov import Chain, expected_counts, filtered
 from chandlery.operators.candles import tradable
+from chandlery.operators.groups import map_groups
 from chandlery.operators.indicators import with_indicators
 from chandlery.operators.series import IS_CONTEXT, Series
 from chandlery.schema import KEY, KEY_SCHEMA
@@ -97,7 +98,6 @@ def label_states(features: Series, chain: Chain) -> DataFrame:
     """
 
     def label(chunk: pa.Table) -> pa.Table:
-        chunk = chunk.sort_by("timestamp")
         observations = np.column_stack([chunk[name].to_numpy() for name in FEATURES])
         chances = filtered(chain, observations, _MEMORY_DOUBLINGS)
         labels = {name: chunk[name] for name in KEY} | {
@@ -107,13 +107,9 @@ def label_states(features: Series, chain: Chain) -> DataFrame:
         }
         return pa.table(labels).filter(~chunk[IS_CONTEXT].to_numpy())
 
-    return (
-        features.select(*FEATURES)
-        .bars_in_context(2**_MEMORY_DOUBLINGS - 1)
-        .groupBy(*features.partition)
-        .applyInArrow(label, _LABELS)
-        .withColumn("regime", F.expr("IF(expected_move > 0, 1, -1)"))
-    )
+    bars = features.select(*FEATURES).bars_in_context(2**_MEMORY_DOUBLINGS - 1)
+    labelled = map_groups(bars, features.partition, features.order, label, _LABELS)
+    return labelled.withColumn("regime", F.when(F.col("expected_move") > 0, 1).otherwise(-1))
 
 
 def save_states(chain: Chain, table: Table) -> None:

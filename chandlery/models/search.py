@@ -72,7 +72,7 @@ def search_parameters(
     """
     series = tradable(candles).select(*INPUTS)
     series = series.derive(stage(series.bars()))
-    cuts = _period_starts(series.rows)
+    cuts = period_starts(series.rows)
     listed = {params: param_id for param_id, params in reversed(sets.items())}
     starters = sorted(listed.items(), key=lambda item: item[1]) or [(DEFAULT_PARAMS, None)]
     tried = [_Candidate(i, 0, params, param_id) for i, (params, param_id) in enumerate(starters)]
@@ -113,7 +113,7 @@ def vary(params: StrategyParams, spread: float, chance: random.Random) -> Strate
     )
 
 
-def _period_starts(bars: DataFrame) -> list[datetime]:
+def period_starts(bars: DataFrame) -> list[datetime]:
     """The days on which validation and test begin, found from one count of bars per day."""
     days = bars.groupBy(bucket_start(F.col("timestamp"), "1d")).count().collect()
     total, seen, starts = sum(count for _, count in days), 0, []

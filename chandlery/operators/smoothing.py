@@ -7,7 +7,7 @@ every chunk its true opening state (Blelloch, "Prefix Sums and Their Application
 """
 
 import math
-from collections.abc import Callable, Sequence
+from collections.abc import Sequence
 from typing import Protocol
 
 import numpy as np
@@ -18,10 +18,13 @@ from pyspark.sql import functions as F
 from chandlery.indicators import Average
 from chandlery.kernels.smoothing import Smoothed, State, Summary, advance, smooth, summarise
 from chandlery.operators.chunking import CHUNK, long_series
+from chandlery.operators.groups import map_groups
 from chandlery.operators.joins import stacked
 from chandlery.operators.series import Series
 from chandlery.scratch import stage
 
+_STATES = "opening_states"
+_IS_WANTED = "is_wanted"
 # States and summaries travel as one array of numbers per average.
 _PER_AVERAGE = "array<array<double>>"
 _PER_AVERAGE_IN_ARROW = pa.list_(pa.list_(pa.float64()))
@@ -59,17 +62,15 @@ def with_averages(
         *(f"{name}_gap bigint" for name in work.with_gap),
     ]
     if where is not None:
-        bars = bars.withColumn("is_wanted", where)
+        bars = bars.withColumn(_IS_WANTED, where)
     return smooth_chunks(series, bars, work, ", ".join(schema))
 
 
 def smooth_chunks(series: Series, bars: DataFrame, work: ChunkWork, schema: str) -> DataFrame:
     """Do `work` on each chunk of `bars`, with averages that run on from the chunk before."""
-    order = series.order
 
-    def smooth_chunk(chunk: pa.Table, states: list[State]) -> pa.Table:
-        chunk = chunk.sort_by(order)
-        values = work.values(chunk)
+    def smooth_chunk(chunk: pa.Table) -> pa.Table:
+        values, states = work.values(chunk), _opening(chunk, work)
         averages = {
             name: smooth(values[name], alpha, state)
             for (name, alpha), state in zip(work.alphas.items(), states, strict=True)
@@ -79,7 +80,7 @@ def smooth_chunks(series: Series, bars: DataFrame, work: ChunkWork, schema: str)
     openings = saved = _saved_states(series, work)
     if series.is_split:
         openings = stacked(stage(_opening_states(series, bars, work, saved)), saved)
-    return _apply_from(openings, bars, series.partition, work, smooth_chunk, schema)
+    return map_groups(bars, series.partition, series.order, smooth_chunk, schema, openings)
 
 
 class _SmoothColumns:
@@ -100,7 +101,8 @@ class _SmoothColumns:
         added |= {f"{name}_gap": averages[name].gaps for name in self.with_gap}
         columns = dict(zip(chunk.column_names, chunk.columns, strict=True))
         columns |= {name: pa.array(values, from_pandas=True) for name, values in added.items()}
-        is_wanted = columns.pop("is_wanted", None)
+        columns.pop(_STATES, None)
+        is_wanted = columns.pop(_IS_WANTED, None)
         return pa.table(columns) if is_wanted is None else pa.table(columns).filter(is_wanted)
 
 
@@ -111,7 +113,7 @@ def _saved_states(series: Series, work: ChunkWork) -> DataFrame | None:
         F.array(F.coalesce(name, F.lit(math.nan)), F.zeroifnull(f"{name}_gap"))
         for name in work.alphas
     ]
-    return series.saved(F.array(*states).alias("states"))
+    return series.saved(F.array(*states).alias(_STATES))
 
 
 def _opening_states(
@@ -122,45 +124,31 @@ def _opening_states(
     identity = bars.select(*partition).schema.toNullable().toDDL()
 
     def summarise_chunk(chunk: pa.Table) -> pa.Table:
-        values = work.values(chunk.sort_by(order))
+        values = work.values(chunk)
         summaries = [summarise(values[name], alpha) for name, alpha in work.alphas.items()]
         row = chunk.select(partition).slice(0, 1)
         return row.append_column("summaries", pa.array([summaries], _PER_AVERAGE_IN_ARROW))
 
-    def fold(chunks: pa.Table, states: list[State]) -> pa.Table:
-        chunks, openings = chunks.sort_by(CHUNK), []
+    def fold(chunks: pa.Table) -> pa.Table:
+        openings, states = [], _opening(chunks, work)
         for packed in chunks["summaries"]:
             openings.append(states)
             summaries = map(Summary._make, packed.as_py())
             states = list(map(advance, states, summaries, work.alphas.values()))
         rows = chunks.select(partition)
-        return rows.append_column("states", pa.array(openings, _PER_AVERAGE_IN_ARROW))
-
-    chunks = long_series(bars).select(*partition, order, *work.inputs).groupBy(*partition)
-    summarised = chunks.applyInArrow(summarise_chunk, f"{identity}, summaries {_PER_AVERAGE}")
-    schema = f"{identity}, states {_PER_AVERAGE}"
-    return _apply_from(saved, summarised, series.keys, work, fold, schema)
-
-
-def _apply_from(
-    openings: DataFrame | None,
-    rows: DataFrame,
-    keys: Sequence[str],
-    work: ChunkWork,
-    function: Callable[[pa.Table, list[State]], pa.Table],
-    schema: str,
-) -> DataFrame:
-    """Call `function` with each group of `rows` and its opening states, fresh if it has none."""
-    fresh = [State()] * len(work.alphas)
-
-    def from_start(group: pa.Table) -> pa.Table:
-        return function(group, fresh)
-
-    def from_opening(group: pa.Table, opening: pa.Table) -> pa.Table:
-        packed = opening["states"][0].as_py() if opening else fresh
-        return function(group, [State(level, int(gap)) for level, gap in packed])
-
-    groups = rows.groupBy(*keys)
-    if openings is None:
-        return groups.applyInArrow(from_start, schema)
-    return groups.cogroup(openings.groupBy(*keys)).applyInArrow(from_opening, schema)
+        return rows.append_column(_STATES, pa.array(openings, _PER_AVERAGE_IN_ARROW))
+
+    inputs = long_series(bars).select(*partition, order, *work.inputs)
+    schema = f"{identity}, summaries {_PER_AVERAGE}"
+    summarised = map_groups(inputs, partition, order, summarise_chunk, schema)
+    schema = f"{identity}, {_STATES} {_PER_AVERAGE}"
+    per_series = None if saved is None else saved.drop(CHUNK)
+    return map_groups(summarised, series.keys, CHUNK, fold, schema, per_series)
+
+
+def _opening(group: pa.Table, work: ChunkWork) -> list[State]:
+    """The states that were joined to the group's first row, or fresh ones."""
+    packed = group[_STATES][0].as_py() if _STATES in group.column_names else None
+    if packed is None:
+        return [State()] * len(work.alphas)
+    return [State(level, int(gap)) for level, gap in packed]

@@ -8,8 +8,6 @@ from chandlery.operators.joins import stacked
 
 def count_rows(**frames: DataFrame) -> DataFrame:
     """One row per symbol in any of the frames, with its number of rows in each."""
-    tagged, counts = [], []
-    for number, (name, rows) in enumerate(frames.items()):
-        tagged.append(rows.select("symbol", F.lit(number).alias("frame")))
-        counts.append(F.count_if(F.col("frame") == number).alias(name))
-    return stacked(*tagged).groupBy("symbol").agg(*counts)
+    counts = [rows.groupBy("symbol").agg(F.count("*").alias(name)) for name, rows in frames.items()]
+    totals = [F.zeroifnull(F.sum(name)).alias(name) for name in frames]
+    return stacked(*counts).groupBy("symbol").agg(*totals)

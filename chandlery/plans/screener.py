@@ -87,7 +87,11 @@ def extend_indicators(
     """
     spark = candles.sparkSession
     table, marks = Table(spark, f"{folder}/indicators"), Table(spark, f"{folder}/bookmark")
-    bookmark = Bookmark(marks, lookback(params), marks.next_version())
+    version = table.next_version()
+    if marks.next_version() < version:
+        # The last run was stopped between its two writes.
+        Bookmark(marks, lookback(params), version - 1).advance(table.last_appended())
+    bookmark = Bookmark(marks, lookback(params), version)
     families = indicator_families(params)
     columns = [*INPUTS, *_table_columns(families[0]), *READINGS]
 

@@ -67,6 +67,10 @@ class Table:
             raise FileNotFoundError(f"no table at {self.path}")
         return small_frame(self.spark, [], self.schema)
 
+    def last_appended(self) -> DataFrame:
+        """The rows of the latest write, which must have been an append."""
+        return self._resolve(self._commits()[-1:])
+
     def append(self, rows: DataFrame, version: int | None = None) -> DataFrame:
         """Add rows with new keys, and return them as written."""
         return self._write(rows, "append", version, rows.schema)

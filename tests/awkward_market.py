@@ -147,7 +147,8 @@ def _raw_candles(chance: random.Random) -> list[tuple]:
         for i, (time, numbers) in enumerate(_walk(chance, symbol, first, step, count)):
             if i % 400 in range(310, 340) or i % 97 == 96:
                 continue
-            rows.append((_arrival(chance, time), time, *_spelled(chance, numbers, flaw_rate), symbol))
+            arrival = _arrival(chance, time)
+            rows.append((arrival, time, *_spelled(chance, numbers, flaw_rate), symbol))
             if chance.random() < 0.03:
                 numbers[4] *= chance.choice((1, 2))
                 corrected = _spelled(chance, numbers, 10 * flaw_rate)

@@ -10,10 +10,11 @@ from tests.support import settings
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
-    """A session whose time zone has clock changes, which must not affect any result."""
+    """A session that retries failed tasks, in a time zone whose clock changes must not matter."""
     session = build_session(
-        "local[*]",
+        "local[*, 2]",
         {
+            "spark.checkpoint.dir": str(tmp_path_factory.mktemp("checkpoints")),
             "spark.driver.memory": "8g",
             "spark.sql.shuffle.partitions": "4",
             "spark.sql.session.timeZone": "America/New_York",

@@ -1,11 +1,15 @@
 """Building small inputs, and comparing results."""
 
 import math
+import random
+from collections import defaultdict
 from contextlib import contextmanager
 from datetime import datetime, timedelta
 
 import duckdb
+import pytest
 
+from chandlery.schema import KEY_SCHEMA
 from chandlery.session import small_frame
 from chandlery.sources.inputs import SCHEMAS
 
@@ -20,18 +24,36 @@ def millis(moment: datetime) -> int:
     return (moment - datetime(1970, 1, 1)) // timedelta(milliseconds=1)
 
 
-def bars_of(spark, symbol="AAA", **columns):
-    """Hourly bars with the given columns. `regime` and `entry_signal` are integers."""
-    types = {name: "int" if name in ("regime", "entry_signal") else "double" for name in columns}
-    schema = ", ".join(f"{name} {kind}" for name, kind in types.items())
-    rows = [(symbol, hour(i), *values) for i, values in enumerate(zip(*columns.values()))]
-    return small_frame(spark, rows, f"symbol string, timestamp timestamp_ntz, {schema}")
+def bars_of(spark, **symbols: dict[str, list]):
+    """Hourly bars from each symbol's columns. `regime` and `entry_signal` are integers."""
+    names = list(next(iter(symbols.values())))
+    types = [f"{name} {'int' if name in ('regime', 'entry_signal') else 'double'}" for name in names]
+    rows = [
+        (symbol, hour(index), *values)
+        for symbol, columns in symbols.items()
+        for index, values in enumerate(zip(*(columns[name] for name in names), strict=True))
+    ]
+    random.Random(0).shuffle(rows)
+    return small_frame(spark, rows, ", ".join([KEY_SCHEMA, *types]))
 
 
-def columns_of(frame, order=("symbol", "timestamp")) -> dict[str, list]:
-    """The frame's columns as lists, in the given order."""
-    rows = sorted(frame.collect(), key=lambda row: [row[name] for name in order])
-    return {name: [row[name] for row in rows] for name in frame.columns}
+def closes_of(spark, **symbols: list):
+    """Hourly bars that have only a close."""
+    return bars_of(spark, **{symbol: {"close": closes} for symbol, closes in symbols.items()})
+
+
+def by_symbol(frame, order: str = "timestamp") -> dict[str, dict[str, list]]:
+    """Each symbol's columns as lists, in the given order."""
+    result = defaultdict(lambda: defaultdict(list))
+    for row in sorted(frame.toArrow().to_pylist(), key=lambda row: row[order]):
+        for name, value in row.items():
+            result[row["symbol"]][name].append(value)
+    return {symbol: dict(columns) for symbol, columns in result.items()}
+
+
+def about(expected):
+    """Equal to six decimals. None equals only None."""
+    return pytest.approx(expected, abs=1e-6)
 
 
 @contextmanager
@@ -51,7 +73,7 @@ def settings(spark, values: dict):
 
 def run_sql(sql: str, data_dir: str) -> tuple[list[str], list[tuple]]:
     """The column names and rows that DuckDB gives for `sql` over the tables in `data_dir`."""
-    with duckdb.connect() as database:
+    with duckdb.connect(config={"threads": 1}) as database:
         for name in SCHEMAS:
             database.execute(f"CREATE VIEW {name} AS FROM '{data_dir}/{name}.parquet'")
         result = database.sql(sql)

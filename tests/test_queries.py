@@ -23,16 +23,24 @@ def stated_queries():
 each_query = pytest.mark.parametrize("query, sql", list(stated_queries()))
 
 
+@each_query
+def test_awkward_tables(spark, awkward_dir, query, sql):
+    assert_matches_sql(query(spark, awkward_dir), sql, awkward_dir)
+
+
+@pytest.mark.exhaustive
 @each_query
 def test_sample_tables(spark, sample_dir, query, sql):
     assert_matches_sql(query(spark, sample_dir), sql, sample_dir)
 
 
+@pytest.mark.exhaustive
 @each_query
 def test_awkward_tables_cut_into_chunks(spark, awkward_dir, as_if_huge, query, sql):
     assert_matches_sql(query(spark, awkward_dir), sql, awkward_dir)
 
 
+@pytest.mark.exhaustive
 @each_query
 def test_empty_tables(spark, empty_dir, query, sql):
     assert_matches_sql(query(spark, empty_dir), sql, empty_dir)
