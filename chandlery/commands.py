@@ -24,6 +24,7 @@ from chandlery.streaming import candles, pages, signals
 # For each live table: how its landing folder is read, and the job that keeps it current.
 LIVE_TABLES = {
     "feed-health": (landing.stream_pages, pages.follow_feed_health),
+    "coverage": (landing.stream_candles, candles.follow_coverage),
     "crosses": (landing.stream_candles, candles.follow_crosses),
     "screen": (landing.stream_candles, candles.follow_screen),
     "daily-candles": (landing.stream_candles, candles.follow_daily_candles),

@@ -31,7 +31,9 @@ class Bollinger(Indicator):
         return moment_steps("close", F.col("close"), self.length, along)
 
     def columns(self) -> Columns:
-        close, mean, deviation = F.col("close"), F.col("close_mean"), F.col("close_std")
+        close, deviation = F.col("close"), F.col("close_std")
+        # The mean of equal closes may be off in its last digit, which would look like a breakout.
+        mean = F.when(deviation > 0, F.col("close_mean")).when(deviation == 0, close)
         upper, lower = mean + deviation * self.k, mean - deviation * self.k
         return {
             "bb_mid": mean,

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from chandlery.functions.columns import Columns, sum_of
 from chandlery.functions.windows import trailing
 
-_MOST_PIECES = 16
+_MOST_PIECES = 8
 
 
 def moment_steps(name: str, value: Column, length: int, along: WindowSpec) -> list[Columns]:
@@ -16,17 +16,19 @@ def moment_steps(name: str, value: Column, length: int, along: WindowSpec) -> li
 
     Spark goes through a sliding frame anew for each row, so the window is pooled from a few short
     pieces of equal size (Chan, Golub and LeVeque, 1979). No large squares are subtracted, and equal
-    values give a deviation of exactly 0 and themselves as the mean.
+    values give a deviation of exactly 0. The mean holds only where the deviation is not null.
     """
     count = max(n for n in range(1, min(math.isqrt(length), _MOST_PIECES) + 1) if length % n == 0)
     size = length // count
     mean, variance = f"{name}_piece_mean", f"{name}_piece_variance"
-    # An aggregate skips a null but is spoiled by NaN, which saves counting each window's values.
-    number, piece = F.coalesce(value, F.lit(math.nan)), trailing(along, size)
+
+    piece = trailing(along, size)
+    # Checking each piece keeps the pooled formula short. A filter on it gets a copy of the whole
+    # formula, and a long one would grow the generated method beyond what the JVM compiles.
+    is_whole = F.count(value).over(piece) == size
     newest_piece = {
-        "bar_number": F.row_number().over(along),
-        mean: F.sum(number).over(piece) / size,
-        variance: F.var_pop(number).over(piece),
+        mean: F.sum(value).over(piece) / size,
+        variance: F.when(is_whole, F.var_pop(value).over(piece)),
     }
 
     older_pieces, shifts, squares = {}, [F.lit(0.0)], [F.col(variance)]
@@ -34,17 +36,12 @@ def moment_steps(name: str, value: Column, length: int, along: WindowSpec) -> li
         older_pieces[f"{name}_shift{back}"] = F.lag(mean, back).over(along) - F.col(mean)
         older_pieces[f"{variance}{back}"] = F.lag(variance, back).over(along)
         shifts.append(F.col(f"{name}_shift{back}"))
-        squares.append(F.col(f"{variance}{back}") + shifts[-1] * shifts[-1])
-    around_newest_piece = {
-        f"{name}_shift": sum_of(shifts) / count,
-        f"{name}_square": sum_of(squares) / count,
-    }
+        squares.append(F.col(f"{variance}{back}") + shifts[-1] ** 2)
 
-    shift = F.col(f"{name}_shift")
-    pooled = F.col(f"{name}_square") - shift * shift
-    is_whole = (F.col("bar_number") >= length) & (pooled < math.inf)
+    shift = sum_of(shifts) / count
+    pooled = sum_of(squares) / count - shift**2
     moments = {
-        f"{name}_mean": F.when(is_whole, F.when(pooled == 0, value).otherwise(F.col(mean) + shift)),
-        f"{name}_std": F.when(is_whole, F.sqrt(pooled * (length / (length - 1)))),
+        f"{name}_mean": F.col(mean) + shift,
+        f"{name}_std": F.nanvl(F.sqrt(pooled * (length / (length - 1))), F.lit(None)),
     }
-    return [newest_piece, older_pieces, around_newest_piece, moments]
+    return [newest_piece, older_pieces, moments]

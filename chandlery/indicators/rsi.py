@@ -52,7 +52,9 @@ class Rsi(Indicator):
         changes_so_far = F.col("bar_number") - 1
         averages = []
         for move in _MOVES:
-            value = F.when(changes_so_far > self.length, F.col(move)).otherwise(F.col(f"mean_{move}"))
+            seed = F.col(f"mean_{move}")
+            value = F.when(changes_so_far == self.length, seed).otherwise(F.col(move))
+            # From the seed on, a missing move enters as infinity, which no later move can undo.
             value = F.when(changes_so_far >= self.length, F.coalesce(value, F.lit(math.inf)))
             averages.append(Average(f"wilder_{move}{self.length}", value, 1 / self.length))
         return averages

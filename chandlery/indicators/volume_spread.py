@@ -51,7 +51,7 @@ class VolumeSpread(Indicator):
             "direction": location * 2 - 1,
             "spread_z": result,
             "volume_z": effort,
-            "intensity": F.sqrt(result * result + effort * effort),
+            "intensity": F.sqrt(result**2 + effort**2),
             "health": _health(),
             "churn": (effort - result) / math.sqrt(2),
         }

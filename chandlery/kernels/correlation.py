@@ -88,4 +88,4 @@ def spanning_links(left: Tile, right: Tile, linked: np.ndarray) -> pa.Table:
         first, *others = sorted(group)
         members += others
         firsts += [first] * len(others)
-    return pa.table({"node": pa.array(members, pa.string()), "other": pa.array(firsts, pa.string())})
+    return pa.table([members, firsts], schema=pa.schema({"node": "string", "other": "string"}))

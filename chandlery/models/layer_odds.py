@@ -31,10 +31,11 @@ def layer_odds(
         "timing": passes("timing_ok", side),
         "conviction": passes("conviction", side),
     }
+    went_its_way = F.signum(F.col(later) - F.col("close")) == side
     counts = (
         strategy_signals(series, params, LaterCloses([horizon]), also=[later], where=side != 0)
         .dropna(subset=later)
-        .select(*named(features), (F.signum(F.col(later) - F.col("close")) == side).alias("success"))
+        .select(*named(features), went_its_way.alias("success"))
         .groupBy(*features)
         .agg(F.count("*"), F.count_if("success"))
         .collect()

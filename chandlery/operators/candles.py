@@ -25,10 +25,10 @@ def of_symbols(rows: DataFrame, symbols: Sequence[str] | None) -> DataFrame:
     return rows if symbols is None else rows.where(F.col("symbol").isin(list(symbols)))
 
 
-def time_span(rows: DataFrame) -> Column:
+def time_span(rows: DataFrame, time: str = "timestamp") -> Column:
     """A condition for the times from the first of `rows` to the last, which scans can push down."""
-    first, last = rows.agg(F.min("timestamp"), F.max("timestamp")).first()
-    return F.lit(False) if first is None else within(F.col("timestamp"), first, last)
+    first, last = rows.agg(F.min(time), F.max(time)).first()
+    return F.lit(False) if first is None else within(F.col(time), first, last)
 
 
 def candle_series(candles: DataFrame) -> Series:

@@ -11,6 +11,9 @@ from pyspark.sql import functions as F
 from chandlery.functions.columns import all_of
 
 _IS_FIRST = "is_first_of_group"
+# Results go back in bursts of this size. Sent one by one, they would keep the worker's connection
+# full in both directions, and in that state a single dropped packet can stall the task.
+_BURST_BYTES = 256 * 2**20
 
 
 def map_groups(
@@ -36,8 +39,14 @@ def map_groups(
         rows = rows.drop(*renamed.values())
 
     def apply(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for group in _groups(batches):
-            yield from function(group).to_batches()
+        burst, size = [], 0
+        for result in map(function, _groups(batches)):
+            burst += result.to_batches()
+            size += result.nbytes
+            if size >= _BURST_BYTES:
+                yield from burst
+                burst, size = [], 0
+        yield from burst
 
     return rows.sortWithinPartitions(*keys, order).mapInArrow(apply, schema)
 

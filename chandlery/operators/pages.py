@@ -16,6 +16,7 @@ from chandlery.schema import NUMBERS
 PAGE_SIZE = 1_000
 
 _HTTP_OK = 200
+_BODY = "array<array<string>>"
 _EPOCH_MILLIS = r"\A[0-9]{1,13}\z"
 _STRICT_JSON = {
     "allowSingleQuotes": "false",
@@ -34,17 +35,14 @@ def with_entries(pages: DataFrame) -> DataFrame:
     closing = F.xxhash64("body").cast("string")
     wrapped = F.concat(F.lit("["), "body", F.lit(",[["), closing, F.lit("]]]"))
     answered = F.when(F.col("http_status") == _HTTP_OK, wrapped)
+    parsed = pages.withColumn("parsed", F.from_json(answered, f"array<{_BODY}>", _STRICT_JSON))
     body, after_body = F.get("parsed", 0), F.get("parsed", 1)
     is_whole = (
         (F.size("parsed") == 2)
         & (after_body == F.array(F.array(closing)))
         & F.forall(body, F.isnotnull)
     )
-    return (
-        pages.withColumn("parsed", F.from_json(answered, "array<array<array<string>>>", _STRICT_JSON))
-        .withColumn("entries", F.when(is_whole, body))
-        .drop("parsed")
-    )
+    return parsed.withColumn("entries", F.when(is_whole, body)).drop("parsed")
 
 
 def parse_pages(pages: DataFrame) -> DataFrame:

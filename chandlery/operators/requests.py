@@ -86,7 +86,8 @@ def _locate(requests: DataFrame, candles: DataFrame) -> tuple[DataFrame, DataFra
 
     place = [*_SERIES, "timestamp"]
     markers = bounds.select(*place).distinct().withColumn("is_candle", F.lit(False))
-    series = Series.of(stage(stacked(candles.withColumn("is_candle", F.lit(True)), markers)), _SERIES)
+    mixed = stage(stacked(candles.withColumn("is_candle", F.lit(True)), markers))
+    series = Series.of(mixed, keys=_SERIES)
     one_per_candle = F.col("is_candle").cast("int")
     timeline = stage(series.running_sums(series.bars(), exclusive=True, bars_before=one_per_candle))
 

@@ -15,7 +15,7 @@ from chandlery.parameters import DEFAULT_PARAMS, StrategyParams
 from chandlery.schema import KEY
 
 # A quantile estimate is off by at most one in this many ranks.
-_QUANTILE_ACCURACY = 2_000
+_QUANTILE_ACCURACY = 1_000
 
 
 def cross_markers(averages: DataFrame, params: StrategyParams = DEFAULT_PARAMS) -> DataFrame:

@@ -126,7 +126,7 @@ def _opening_states(
     def summarise_chunk(chunk: pa.Table) -> pa.Table:
         values = work.values(chunk)
         summaries = [summarise(values[name], alpha) for name, alpha in work.alphas.items()]
-        row = chunk.select(partition).slice(0, 1)
+        row = chunk.select(partition).take([0])
         return row.append_column("summaries", pa.array([summaries], _PER_AVERAGE_IN_ARROW))
 
     def fold(chunks: pa.Table) -> pa.Table:

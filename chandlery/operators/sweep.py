@@ -85,11 +85,11 @@ def weekly_choices(trades: DataFrame, candles: DataFrame, train_weeks: int = 4)
     their exits, so nothing later can sway the choice. The trades which that set then enters
     during the week are its out-of-sample result.
     """
-    entry_week, exit_week = week_start(F.col("entry_ts")), week_start(F.col("exit_ts"))
     weekly = stage(
-        trades.groupBy("param_id", entry_week.alias("entry_week"), exit_week.alias("exit_week")).agg(
-            F.count("*").alias("trades"), F.sum("pnl").alias("pnl")
-        )
+        trades.withColumn("entry_week", week_start(F.col("entry_ts")))
+        .withColumn("exit_week", week_start(F.col("exit_ts")))
+        .groupBy("param_id", "entry_week", "exit_week")
+        .agg(F.count("*").alias("trades"), F.sum("pnl").alias("pnl"))
     )
     training = (
         weekly.withColumn("days_later", F.explode(F.lit([7 * (n + 1) for n in range(train_weeks)])))

@@ -62,7 +62,7 @@ def most_intense_bars(bars: DataFrame | Series, per_day: int = 10, length: int =
     measures = ("intensity", "health", "churn")
     scored = (
         with_indicators(bars, VolumeSpread(length), columns=measures)
-        .where("intensity IS NOT NULL")
+        .where("health IS NOT NULL")
         .withColumn("bar_date", day_of(F.col("timestamp")))
     )
     order = [rounded(F.col("intensity"), 6).desc(), *KEY]

@@ -1,4 +1,4 @@
-"""Queries that run a streaming job on an input table and return its result once it has caught up."""
+"""Queries that run a streaming job on an input table until it has caught up."""
 
 from collections.abc import Callable
 
@@ -54,6 +54,11 @@ def stream_daily_candles(spark: SparkSession, data_dir: str) -> DataFrame:
     return _caught_up(spark, data_dir, "bronze_candles", candles.follow_daily_candles)
 
 
+def stream_store_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each symbol's rows so far, their first and last time, and where its next load starts."""
+    return _caught_up(spark, data_dir, "bronze_candles", candles.follow_coverage)
+
+
 def stream_positions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each symbol's open position and cash under the outside signals."""
     return _caught_up(spark, data_dir, "signal_feed", signals.follow_accounts)

@@ -11,6 +11,7 @@ from chandlery.queries.common_sql import (
 )
 from chandlery.queries.loading_sql import BACKFILL, PAGE_VALIDATION
 from chandlery.queries.screens_sql import GOLDEN_DEATH_CROSSES
+from chandlery.queries.store_sql import HIGH_WATER_MARK
 from chandlery.queries.strategy_sql import SIGNALS
 
 CATCH_UP_INGEST = BACKFILL
@@ -42,6 +43,11 @@ STREAM_DAILY_CANDLES = f"""
     FROM ({resampled({"1d": 24})})
 """
 
+STREAM_STORE_COVERAGE = f"""
+    SELECT symbol, count(*) AS raw_rows, min(timestamp) AS first_ts, last_ts, next_start_ms
+    FROM bronze_candles JOIN ({HIGH_WATER_MARK}) USING (symbol) GROUP BY ALL
+"""
+
 STREAM_POSITIONS = f"""
     SELECT symbol, timestamp AS last_ts, position, if(position = 0, 0, entry_price) AS entry_price,
         if(position = 0, 0, qty) AS qty, count(pnl) OVER (PARTITION BY symbol) AS total_trades,

@@ -1,4 +1,4 @@
-"""Where a computation along each symbol's bars stopped, so that a later run can go on from there."""
+"""Where a computation along each symbol's bars stopped, so that a later run can go on."""
 
 from dataclasses import dataclass
 

@@ -35,10 +35,10 @@ def read_sqlite_candles(
     fields = pa.schema([("row_id", pa.int64()), *((name, pa.string()) for name in _TEXT_COLUMNS)])
 
     def read_slices(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        with closing(sqlite3.connect(uri, uri=True)) as connection:
+        with closing(sqlite3.connect(uri, uri=True)) as database:
             for batch in batches:
                 for start in batch["id"].to_pylist():
-                    if rows := connection.execute(statement, (start, start + slice_rows)).fetchall():
+                    if rows := database.execute(statement, (start, start + slice_rows)).fetchall():
                         yield pa.record_batch(list(zip(*rows, strict=True)), schema=fields)
 
     schema = ", ".join(["row_id bigint", *(f"{name} string" for name in _TEXT_COLUMNS)])

@@ -7,7 +7,7 @@ resumes after a stop. `every` is as in `runner.start_batches`.
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from chandlery.functions.times import day_of
+from chandlery.functions.times import bucket_start, day_of, epoch_millis
 from chandlery.indicators import Crosses
 from chandlery.operators.candles import coerce_numbers, resample, tradable
 from chandlery.operators.chunking import CHUNK
@@ -23,6 +23,7 @@ from chandlery.schema import KEY, KEY_SCHEMA, NUMBERS, NUMBERS_SCHEMA
 from chandlery.scratch import stage
 from chandlery.sources.bookmark import Bookmark
 from chandlery.sources.table import Table
+from chandlery.streaming.periods import rows_of_touched_periods
 from chandlery.streaming.replay import Replay
 from chandlery.streaming.runner import LiveJob, live_table, start_batches
 
@@ -31,7 +32,11 @@ _SCREEN = (
     f"{KEY_SCHEMA}, close double, rsi double, signal_bb int, vsa_momentum double, bar_count bigint"
 )
 _TRADE_LOG = f"{KEY_SCHEMA}, action string, price double, qty double, pnl double"
-_DAILY_CANDLES = f"symbol string, bar_date date, {NUMBERS_SCHEMA}, bar_count bigint"
+_DAILY = f"symbol string, bar_date date, {NUMBERS_SCHEMA}, bar_count bigint"
+_COVERAGE = (
+    "symbol string, raw_rows bigint, first_ts timestamp_ntz, last_ts timestamp_ntz,"
+    " next_start_ms bigint"
+)
 
 
 def follow_crosses(
@@ -50,16 +55,17 @@ def follow_crosses(
         return with_indicators(bars, Crosses(params.sma_rolls), columns=columns, resumable=True)
 
     replay = Replay(spark, folder, compute, version="row_id")
+    typed = coerce_numbers(candles).select("row_id", *KEY, "close")
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
-        revision = replay.apply(coerce_numbers(batch).select("row_id", *KEY, "close"), batch_id)
+        revision = replay.apply(batch, batch_id)
         outdated = None
         if table.exists(batch_id):
             known = lookup(table.read(batch_id), revision.changed)
             outdated = known.where("timestamp >= changed_from")
         table.merge(cross_markers(revision.bars, params), outdated, batch_id)
 
-    return LiveJob(start_batches(candles, write_batch, folder, every), table)
+    return LiveJob(start_batches(typed, write_batch, folder, every), table)
 
 
 def follow_screen(
@@ -76,13 +82,14 @@ def follow_screen(
         return with_indicators(tradable(bars), *families, columns=_READINGS, resumable=True)
 
     replay = Replay(spark, folder, compute, version="row_id")
+    typed = coerce_numbers(candles).select("row_id", *KEY, *INPUTS)
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
-        revision = replay.apply(coerce_numbers(batch).select("row_id", *KEY, *INPUTS), batch_id)
+        revision = replay.apply(batch, batch_id)
         screen = revision.newest.select(*KEY, *_READINGS, "bar_count")
         table.merge(screen, revision.changed, batch_id)
 
-    return LiveJob(start_batches(candles, write_batch, folder, every), table)
+    return LiveJob(start_batches(typed, write_batch, folder, every), table)
 
 
 def trade_live(
@@ -100,39 +107,55 @@ def trade_live(
     spark = candles.sparkSession
     table = Table(spark, f"{folder}/trade_log", schema=_TRADE_LOG)
     marks = Table(spark, f"{folder}/bookmark")
+    typed = coerce_numbers(candles).select("row_id", *KEY, *INPUTS)
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
         bookmark = Bookmark(marks, lookback(params), batch_id)
-        typed = stage(coerce_numbers(batch).select("row_id", *KEY, *INPUTS))
-        accepted = stage(_advancing(typed.where("close > 0"), bookmark.last_times()))
+        accepted = stage(_advancing(stage(batch).where("close > 0"), bookmark.last_times()))
         series = bookmark.resume(Series.of(accepted))
         signals = decisive_signals(series, params, INPUTS, last_bars=bookmark.bars, resumable=True)
         decisions = stage(ledger(series.derive(signals), capital).drop(CHUNK))
         table.append(trade_log(decisions), batch_id)
         bookmark.advance(decisions)
 
-    return LiveJob(start_batches(candles, write_batch, folder, every), table)
+    return LiveJob(start_batches(typed, write_batch, folder, every), table)
 
 
 def follow_daily_candles(candles: DataFrame, folder: str, every: str | None = None) -> LiveJob:
-    """Keep `daily_candles` current. A day is rebuilt from the log whenever a batch touches it."""
-    spark, day = candles.sparkSession, ["symbol", "bar_date"]
-    table = live_table(spark, f"{folder}/daily_candles", *day, schema=_DAILY_CANDLES)
+    """Keep `daily_candles` current, in which a repeated or corrected bar counts once."""
+    spark, time = candles.sparkSession, F.col("timestamp")
+    table = live_table(spark, f"{folder}/daily_candles", "symbol", "bar_date", schema=_DAILY)
     log = Table(spark, f"{folder}/arrivals")
-
-    def dated(rows: DataFrame) -> DataFrame:
-        return rows.withColumn("bar_date", day_of(F.col("timestamp")))
+    typed = coerce_numbers(candles).withColumn("day_start", bucket_start(time, "1d"))
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
-        rows = arrived = log.append(dated(coerce_numbers(batch)), batch_id)
-        if log.exists(batch_id):
-            (first_day,) = arrived.agg(F.min("bar_date")).first()
-            recent = log.read().where(F.col("bar_date") >= F.lit(first_day))
-            rows = lookup(recent, arrived.select(*day).distinct(), day)
-        daily = dated(resample(latest_rows(rows, KEY, "row_id"), ["1d"]))
-        table.merge(daily.select(*day, *NUMBERS, "bar_count"), version=batch_id)
-
-    return LiveJob(start_batches(candles, write_batch, folder, every), table)
+        rows = rows_of_touched_periods(log, batch, batch_id, "day_start", ["symbol"])
+        daily = resample(latest_rows(rows, KEY, "row_id"), ["1d"])
+        dated = daily.select("symbol", day_of(time).alias("bar_date"), *NUMBERS, "bar_count")
+        table.merge(dated, version=batch_id)
+
+    return LiveJob(start_batches(typed, write_batch, folder, every), table)
+
+
+def follow_coverage(candles: DataFrame, folder: str, every: str | None = None) -> LiveJob:
+    """Keep the `coverage` of each symbol current: its rows, their span and where to load on from.
+
+    Late rows cannot undo any of these, so one row of stream state per symbol is enough.
+    """
+    last = F.max("timestamp")
+    coverage = candles.groupBy("symbol").agg(
+        F.count("*").alias("raw_rows"),
+        F.min("timestamp").alias("first_ts"),
+        last.alias("last_ts"),
+        (epoch_millis(last) + 1).alias("next_start_ms"),
+    )
+    table = live_table(candles.sparkSession, f"{folder}/coverage", "symbol", schema=_COVERAGE)
+
+    def write_batch(changed: DataFrame, batch_id: int) -> None:
+        # A repeated batch is not merged again, but must still run, since that commits its state.
+        table.merge(stage(changed), version=batch_id)
+
+    return LiveJob(start_batches(coverage, write_batch, folder, every, "update"), table)
 
 
 def _advancing(rows: DataFrame, last_times: DataFrame | None) -> DataFrame:

@@ -6,8 +6,9 @@ from pyspark.sql import functions as F
 from chandlery.functions.times import bucket_start
 from chandlery.operators.pages import with_entries
 from chandlery.plans.loading import EVERYTHING, Selection, fetched_candles
-from chandlery.scratch import stage
 from chandlery.sources.store import CandleStore
+from chandlery.sources.table import Table
+from chandlery.streaming.periods import rows_of_touched_periods
 from chandlery.streaming.runner import LiveJob, live_table, start_batches
 
 _FEED_HEALTH = (
@@ -38,30 +39,29 @@ def catch_up(
 def follow_feed_health(pages: DataFrame, folder: str, every: str | None = None) -> LiveJob:
     """Keep hourly counts of pages, failures, empty answers and entries in `<folder>/feed_health`.
 
-    No page is too late to count, so the state holds the id of every page seen. Give a
-    long-running feed the RocksDB state store.
+    A page counts once, however often and however late it lands.
     """
     spark, delivered = pages.sparkSession, F.col("delivered")
     table = live_table(spark, f"{folder}/feed_health", "hour_start", schema=_FEED_HEALTH)
-    hourly = (
-        with_entries(pages)
-        .select(
-            "page_id",
-            bucket_start(F.col("fetched_at"), "1h").alias("hour_start"),
-            F.array_size("entries").alias("delivered"),
-        )
-        .dropDuplicates(["page_id"])
-        .groupBy("hour_start")
-        .agg(
-            F.count("*").alias("page_count"),
-            F.count_if(delivered.isNull()).alias("failed_pages"),
-            F.count_if(delivered == 0).alias("empty_pages"),
-            F.zeroifnull(F.sum(delivered)).alias("entry_count"),
-        )
+    log = Table(spark, f"{folder}/arrivals")
+    outcomes = with_entries(pages.where("fetched_at IS NOT NULL")).select(
+        "page_id",
+        bucket_start(F.col("fetched_at"), "1h").alias("hour_start"),
+        F.array_size("entries").alias("delivered"),
     )
 
-    def write_batch(changed_hours: DataFrame, batch_id: int) -> None:
-        # Staging runs the batch exactly once, which is what commits its state.
-        table.merge(stage(changed_hours), version=batch_id)
+    def write_batch(batch: DataFrame, batch_id: int) -> None:
+        hours = (
+            rows_of_touched_periods(log, batch, batch_id, "hour_start")
+            .distinct()
+            .groupBy("hour_start")
+            .agg(
+                F.count("*").alias("page_count"),
+                F.count_if(delivered.isNull()).alias("failed_pages"),
+                F.count_if(delivered == 0).alias("empty_pages"),
+                F.zeroifnull(F.sum(delivered)).alias("entry_count"),
+            )
+        )
+        table.merge(hours, version=batch_id)
 
-    return LiveJob(start_batches(hourly, write_batch, folder, every, "update"), table)
+    return LiveJob(start_batches(outcomes, write_batch, folder, every), table)

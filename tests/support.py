@@ -27,7 +27,8 @@ def millis(moment: datetime) -> int:
 def bars_of(spark, **symbols: dict[str, list]):
     """Hourly bars from each symbol's columns. `regime` and `entry_signal` are integers."""
     names = list(next(iter(symbols.values())))
-    types = [f"{name} {'int' if name in ('regime', 'entry_signal') else 'double'}" for name in names]
+    integers = ("regime", "entry_signal")
+    types = [f"{name} int" if name in integers else f"{name} double" for name in names]
     rows = [
         (symbol, hour(index), *values)
         for symbol, columns in symbols.items()

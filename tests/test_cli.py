@@ -47,7 +47,8 @@ def test_load_then_backtest(spark, run, awkward_dir, tmp_path, capsys):
         ("fill {landing} {store}", loading_sql.BRONZE_APPEND),
         (
             "update {landing} {store} --end 2026-04-01",
-            f"SELECT symbol, count(*) bars_added FROM ({loading_sql.INCREMENTAL_UPDATE}) GROUP BY 1",
+            f"""SELECT symbol, count(*) AS bars_added
+            FROM ({loading_sql.INCREMENTAL_UPDATE}) GROUP BY symbol""",
         ),
         (
             "update {landing} {store} --end 2026-04-01 --shared-mark",
@@ -79,7 +80,7 @@ def test_a_store_that_was_streamed_into_can_be_compacted_and_screened(run):
     assert run("extend {store} {out}").count() == symbols
 
 
-@pytest.mark.parametrize("line", ["", "backtest --store s", "backtest --store s --out o --capital 0"])
+@pytest.mark.parametrize("line", ["", "load --store s", "backtest --store s --out o --capital 0"])
 def test_bad_command_lines_are_refused(line):
     with pytest.raises(SystemExit):
         build_parser().parse_args(line.split())

@@ -62,8 +62,9 @@ def test_page_verdicts(spark):
     whole = body([0])
     expected = {whole: "ok", f" \n{whole}\n": "ok", "[]": "empty", "[[]]": "flawed"}
     expected[body([0], close="bad")] = "flawed"
-    broken = [None, "", "null", "[1]", "[[1], null]", '{"code": -1}', "<html>", "[['1']]", "[[NaN]]"]
-    broken += [whole[:-1], f"{whole} x", f"{whole},{whole}", f"{whole}]", "[[1],]", '[""]', '""']
+    broken = [None, "", "null", "[1]", "[[1], null]", '{"code": -1}', "<html>", "[['1']]"]
+    broken += ["[[NaN]]", "[[1],]", '[""]', '""']
+    broken += [whole[:-1], f"{whole} x", f"{whole},{whole}", f"{whole}]"]
     expected |= dict.fromkeys(broken, "unparsable")
 
     pages = pages_of(spark, *(("AAA", text) for text in expected))

@@ -141,6 +141,18 @@ def test_fixed_windows_read_only_what_they_need_and_stay_in_the_jvm(spark, sampl
     assert "struct<row_id:bigint,timestamp:timestamp_ntz,close:string,symbol:string>" in plan
 
 
+@pytest.mark.parametrize(
+    "query", [strategy.strategy_trades, screens.vsa_density, screens.top_vsa_bars]
+)
+def test_generated_methods_are_small_enough_for_the_jvm_to_compile(
+    spark, sample_dir, capsys, query
+):
+    with settings(spark, {"spark.sql.adaptive.enabled": False}):
+        query(spark, sample_dir).explain("codegen")
+
+    assert max(map(int, re.findall(r"maxMethodCodeSize:(\d+)", capsys.readouterr().out))) < 8_000
+
+
 def test_a_backtest_survives_tasks_that_fail_halfway(spark, awkward_dir, tmp_path):
     def fail_on_first_attempt(batches):
         yield from batches

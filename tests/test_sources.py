@@ -50,7 +50,10 @@ def test_repair_requests_cover_every_hole_within_the_page_size(spark):
 
     requests = repair_requests(gaps(bars), page_size=10).collect()
 
-    asked = [[at for at in range(60) if r.start_ms <= millis(hour(at)) <= r.end_ms] for r in requests]
+    asked = [
+        [at for at in range(60) if request.start_ms <= millis(hour(at)) <= request.end_ms]
+        for request in requests
+    ]
     assert all(sum(at in page for page in asked) == 1 for at in missing)
     assert all(0 < len(page) <= 10 for page in asked)
 

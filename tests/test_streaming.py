@@ -59,10 +59,11 @@ def play(spark, data_dir, name, start, deliveries, folder: Path):
         (candles.follow_crosses, "bronze_candles", streams_sql.STREAM_CROSSES),
         (candles.follow_screen, "bronze_candles", streams_sql.STREAM_LATEST_SCREEN),
         (candles.follow_daily_candles, "bronze_candles", streams_sql.STREAM_DAILY_CANDLES),
+        (candles.follow_coverage, "bronze_candles", streams_sql.STREAM_STORE_COVERAGE),
         (signals.follow_accounts, "signal_feed", streams_sql.STREAM_POSITIONS),
         (candles.trade_live, "bronze_candles", streams_sql.STREAM_TRADE_LOG),
     ],
-    ids=["store", "feed_health", "crosses", "screen", "daily_candles", "accounts", "trade_log"],
+    ids=["store", "health", "crosses", "screen", "daily", "coverage", "accounts", "trade_log"],
 )
 class TestAgainstBatchResult:
     def test_whole_series(self, spark, awkward_dir, tmp_path, start, name, sql):

@@ -38,7 +38,8 @@ def test_merges_replace_and_withdraw_keys(spark, tmp_path, rows, compact_after):
     table.merge(rows(changed=None, new=2), withdrawn=rows(changed=0, gone=0, back=0))
     table.merge(rows(back=3))
 
-    assert sorted(table.read().collect()) == [("back", 3), ("changed", None), ("kept", 1), ("new", 2)]
+    expected = [("back", 3), ("changed", None), ("kept", 1), ("new", 2)]
+    assert sorted(table.read().collect()) == expected
 
 
 def test_a_version_is_written_only_once(spark, tmp_path, rows):
