@@ -27,15 +27,11 @@ def cut_into_chunks(
 ) -> DataFrame:
     """Add `chunk`: 0 for series of at most `limit` rows, and rising from 1 along longer ones.
 
-    If a cell is crowded, copies of a bar are first merged by a map-side aggregation, and time is
-    counted again by the minute.
+    If a cell is crowded, copies of a bar are first merged by a map-side aggregation, and the rows
+    are counted again in finer cells.
     """
     position = F.col(order)
-    if isinstance(rows.schema[order].dataType, IntegralType):
-        cell = fine_cell = F.floor(position / limit)
-    else:
-        cell, fine_cell = day_of(position), bucket_start(position, "1m")
-
+    cell, fine_cell = _cells(rows, order, limit)
     cells = _count_cells(rows, keys, position, cell, limit)
     if not cells.where(F.col("cell_rows") > _CROWDED_CHUNKS * limit).isEmpty():
         if version is not None:
@@ -56,6 +52,16 @@ def long_series(rows: DataFrame) -> DataFrame:
     return rows.where(F.col(CHUNK) > 0)
 
 
+def _cells(rows: DataFrame, order: str, limit: int) -> tuple[Column, Column]:
+    """A row's usual and its fine cell: a day and a minute, or ranges of integers."""
+    position = F.col(order)
+    if not isinstance(rows.schema[order].dataType, IntegralType):
+        return day_of(position), bucket_start(position, "1m")
+    first, last, count = rows.agg(F.min(position), F.max(position), F.count("*")).first()
+    spacing = max((last - first) / count, 1)
+    return F.floor(position / (limit * spacing)), F.floor(position / limit)
+
+
 def _count_cells(
     rows: DataFrame, keys: Sequence[str], position: Column, cell: Column, limit: int
 ) -> DataFrame:

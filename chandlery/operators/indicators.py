@@ -12,16 +12,25 @@ from chandlery.indicators import Average, ContextStart, Indicator
 from chandlery.indicators.base import side_by_side
 from chandlery.operators.chunking import CHUNK
 from chandlery.operators.series import IS_CONTEXT, Series
-from chandlery.operators.smoothing import with_averages
+from chandlery.operators.smoothing import state_columns, with_averages
 from chandlery.schema import KEY
 
 
-class _Expressions(NamedTuple):
+class _Formulas(NamedTuple):
+    """The parts of one or more `Indicator`s, built for one series' window."""
+
+    inputs: Sequence[str]
+    lookback: int
+    lookahead: int
     steps: list[Columns]
     columns: Columns
     averages: list[Average]
     smoothed_columns: Columns
 
+    @property
+    def outputs(self) -> list[str]:
+        return [*self.columns, *self.smoothed_columns]
+
 
 def with_indicators(
     bars: DataFrame | Series,
@@ -35,6 +44,7 @@ def with_indicators(
     Args:
         bars: A DataFrame with one row per `symbol` and `timestamp`, or a `Series`. A series that
             was cut keeps its `chunk` column, for further work along it.
+        indicators: What to compute. No two may have an output of the same name.
         columns: The input and indicator columns to return, by default all. Work that none of them
             needs is skipped, the Python pass included.
         where: The bars to return, as a condition on returned columns that are not smoothed. The
@@ -43,36 +53,28 @@ def with_indicators(
     """
     series = Series.of(bars)
     identity = (*series.partition, series.order)
-
-    needed, windowed, smoothed, averages = [], {}, {}, []
-    for indicator in indicators:
-        expressions = _expressions(indicator, identity)
-        own_windowed = _selected(expressions.columns, columns)
-        own_smoothed = _selected(expressions.smoothed_columns, columns)
-        windowed |= own_windowed
-        smoothed |= own_smoothed
-        if own_windowed or own_smoothed:
-            needed.append(indicator)
-        if own_smoothed:
-            averages += expressions.averages
+    formulas = _merged([_limited_to(columns, _built(each, identity)) for each in indicators])
     if columns is None:
-        columns = [*series.bars().columns, *windowed, *smoothed]
+        columns = [*series.bars().columns, *formulas.outputs]
     returned = list(dict.fromkeys([*identity, *columns]))
-    kept = [name for name in returned if name not in windowed | smoothed]
-
+    kept = [name for name in returned if name not in formulas.outputs]
     if resumable:
-        context = ContextStart(max(indicator.lookback for indicator in needed))
-        needed.append(context)
-        windowed |= context.columns()
-        returned += ["context_from", *(f"{a.name}{end}" for a in averages for end in ("", "_gap"))]
-
-    to_smooth = {average.name: average.value for average in averages}
-    frame = _with_working_columns(series, needed, kept).select(*kept, *named(windowed | to_smooth))
-    if averages:
-        frame = with_averages(series, frame, averages, where, resumable).withColumns(smoothed)
+        context = _built(ContextStart(formulas.lookback), identity)
+        formulas = _merged([formulas, context])
+        returned += [*context.outputs, *state_columns(formulas.averages)]
+
+    narrowed = series.select(*formulas.inputs, *kept)
+    frame = narrowed.bars_in_context(formulas.lookback, formulas.lookahead)
+    for step in formulas.steps:
+        frame = frame.withColumns(step)
+    to_smooth = {average.name: average.value for average in formulas.averages}
+    frame = frame.where(~F.col(IS_CONTEXT)).select(*kept, *named(formulas.columns | to_smooth))
+
+    if formulas.averages:
+        frame = with_averages(series, frame, formulas.averages, where, resumable)
     elif where is not None:
         frame = frame.where(where)
-    frame = frame.select(*returned)
+    frame = frame.withColumns(formulas.smoothed_columns).select(*returned)
     return frame.drop(CHUNK) if series.is_split and isinstance(bars, DataFrame) else frame
 
 
@@ -89,26 +91,42 @@ def combine_indicators(*tables: DataFrame) -> DataFrame:
 
 
 @lru_cache(maxsize=128)
-def _expressions(indicator: Indicator, identity: tuple[str, ...]) -> _Expressions:
+def _built(indicator: Indicator, identity: tuple[str, ...]) -> _Formulas:
     """Building columns takes many calls to the JVM, which a stream would repeat every batch."""
     *partition, order = identity
-    steps = indicator.steps(Window.partitionBy(*partition).orderBy(order))
-    smoothed = indicator.smoothed_columns()
-    return _Expressions(steps, indicator.columns(), indicator.averages(), smoothed)
-
-
-def _selected(outputs: Columns, names: Sequence[str] | None) -> Columns:
-    return {name: column for name, column in outputs.items() if names is None or name in names}
-
-
-def _with_working_columns(
-    series: Series, indicators: Sequence[Indicator], kept: Sequence[str]
-) -> DataFrame:
-    inputs = {name for indicator in indicators for name in indicator.inputs}
-    lookback = max((indicator.lookback for indicator in indicators), default=0)
-    lookahead = max((indicator.lookahead for indicator in indicators), default=0)
-    frame = series.select(*inputs, *kept).bars_in_context(lookback, lookahead)
-    identity = (*series.partition, series.order)
-    for step in side_by_side(_expressions(each, identity).steps for each in indicators):
-        frame = frame.withColumns(step)
-    return frame.where(~F.col(IS_CONTEXT))
+    return _Formulas(
+        indicator.inputs,
+        indicator.lookback,
+        indicator.lookahead,
+        indicator.steps(Window.partitionBy(*partition).orderBy(order)),
+        indicator.columns(),
+        indicator.averages(),
+        indicator.smoothed_columns(),
+    )
+
+
+def _limited_to(names: Sequence[str] | None, formulas: _Formulas) -> _Formulas:
+    """Only the named outputs, and no averages unless one of those outputs needs them."""
+    columns, smoothed = (
+        {name: column for name, column in outputs.items() if names is None or name in names}
+        for outputs in (formulas.columns, formulas.smoothed_columns)
+    )
+    averages = formulas.averages if smoothed else []
+    return formulas._replace(columns=columns, averages=averages, smoothed_columns=smoothed)
+
+
+def _merged(parts: Sequence[_Formulas]) -> _Formulas:
+    """The formulas of all parts that have an output."""
+    parts = [part for part in parts if part.outputs]
+    names = [name for part in parts for name in part.outputs]
+    if repeated := sorted({name for name in names if names.count(name) > 1}):
+        raise ValueError(f"several indicators give {repeated}; leave them out of `columns`")
+    return _Formulas(
+        inputs=[name for part in parts for name in part.inputs],
+        lookback=max((part.lookback for part in parts), default=0),
+        lookahead=max((part.lookahead for part in parts), default=0),
+        steps=side_by_side(part.steps for part in parts),
+        columns=dict(pair for part in parts for pair in part.columns.items()),
+        averages=[average for part in parts for average in part.averages],
+        smoothed_columns=dict(pair for part in parts for pair in part.smoothed_columns.items()),
+    )

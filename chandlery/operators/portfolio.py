@@ -1,5 +1,7 @@
 """All symbols' accounts seen together."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -12,15 +14,20 @@ from chandlery.schema import KEY
 from chandlery.scratch import stage
 
 
-def chained_equity(accounts: DataFrame, capital: float = DEFAULT_CAPITAL) -> DataFrame:
-    """One account that passes through the symbols in name order and carries its cash along.
+def chained_equity(
+    accounts: DataFrame, capital: float = DEFAULT_CAPITAL, first: Sequence[str] = ()
+) -> DataFrame:
+    """One account that passes through the symbols in turn and carries its cash along.
 
-    A symbol's `opening_cash` is the capital plus what all earlier symbols realised. Positions
-    that they left open carry nothing over.
+    The symbols listed in `first` go in that order, and the others follow by name. A symbol's
+    `opening_cash` is the capital plus what all earlier symbols realised. Positions that they left
+    open carry nothing over.
     """
+    listed = F.array_position(F.lit(list(first)).cast("array<string>"), F.col("symbol"))
+    turns = [F.nullifzero(listed).asc_nulls_last(), "symbol"]
     curves = stage(accounts.selectExpr(*KEY, "pnl", "realised + unrealised AS own_profit"))
     results = curves.groupBy("symbol").agg(F.zeroifnull(F.sum("pnl")).alias("result"))
-    openings = with_running_totals(results, ["symbol"], so_far=F.col("result")).select(
+    openings = with_running_totals(results, turns, so_far=F.col("result")).select(
         "symbol", (F.col("so_far") - F.col("result") + capital).alias("opening_cash")
     )
     return lookup(curves, openings).selectExpr(

@@ -66,6 +66,11 @@ def with_averages(
     return smooth_chunks(series, bars, work, ", ".join(schema))
 
 
+def state_columns(averages: Sequence[Average]) -> list[str]:
+    """The columns in which a resumable row holds the state of `averages`."""
+    return [name for average in averages for name in (average.name, f"{average.name}_gap")]
+
+
 def smooth_chunks(series: Series, bars: DataFrame, work: ChunkWork, schema: str) -> DataFrame:
     """Do `work` on each chunk of `bars`, with averages that run on from the chunk before."""
 

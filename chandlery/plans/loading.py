@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from chandlery.functions.times import instant, within
 from chandlery.operators.coverage import last_times, with_is_new
+from chandlery.operators.joins import stacked
 from chandlery.operators.ordering import first_rows
 from chandlery.operators.pages import PAGE_SIZE, failed_pages, latest_candles, parse_pages
 from chandlery.plans.reports import count_rows
@@ -113,10 +114,14 @@ def load_next_page(
     pages: DataFrame,
     selection: Selection = EVERYTHING,
     page_size: int = PAGE_SIZE,
+    archive: DataFrame | None = None,
 ) -> DataFrame:
-    """Append one page after each symbol's own latest stored time, and return the new candles."""
+    """Append one page after each symbol's own latest stored time, and return the new candles.
+
+    Candles in `archive`, such as a raw store that was never imported, count as stored.
+    """
     with staging_area(store.spark):
-        source = with_is_new(fetched_candles(store, pages, selection), last_times(store.read()))
+        source = with_is_new(fetched_candles(store, pages, selection), _marks(store, archive))
         return store.append(_earliest(source.where("is_new"), page_size))
 
 
@@ -125,13 +130,14 @@ def load_next_page_after_shared_mark(
     pages: DataFrame,
     selection: Selection = EVERYTHING,
     page_size: int = PAGE_SIZE,
+    archive: DataFrame | None = None,
 ) -> DataFrame:
-    """Append one page per symbol after the latest time in the whole store.
+    """Append one page per symbol after the latest time in the whole store and its `archive`.
 
     A lagging or new symbol loses the candles between its own latest time and that mark. The
     report counts them as `bars_skipped`, and those beyond the page as `bars_pending`.
     """
-    own_marks = stage(last_times(store.read()))
+    own_marks = stage(_marks(store, archive))
     (mark,) = own_marks.agg(F.max("last_ts")).first()
     is_due = F.lit(True) if mark is None else F.col("timestamp") > instant(mark)
     source = stage(fetched_candles(store, pages, selection))
@@ -165,5 +171,10 @@ def apply_corrections(
     return store.read().join(outcomes, list(KEY), "left").fillna("kept", ["outcome"])
 
 
+def _marks(store: CandleStore, archive: DataFrame | None) -> DataFrame:
+    archived = None if archive is None else archive.select(*KEY)
+    return last_times(stacked(store.read().select(*KEY), archived))
+
+
 def _earliest(candles: DataFrame, count: int) -> DataFrame:
     return first_rows(candles, ["symbol"], ["timestamp"], count)

@@ -17,6 +17,7 @@ from chandlery.queries.common import (
     landed_pages,
     new_table,
     pages,
+    raw_candles,
     seeded_store,
 )
 from chandlery.sources.inputs import read_input
@@ -69,14 +70,15 @@ def load_history(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def incremental_update(spark: SparkSession, data_dir: str) -> DataFrame:
     """The page of candles appended after each symbol's own latest stored time."""
-    store = seeded_store(spark, data_dir)
-    return loading.load_next_page(store, pages(spark, data_dir), _UNTIL_QUARTER_END)
+    store, raw = empty_store(spark), raw_candles(spark, data_dir)
+    return loading.load_next_page(store, pages(spark, data_dir), _UNTIL_QUARTER_END, archive=raw)
 
 
 def incremental_update_global(spark: SparkSession, data_dir: str) -> DataFrame:
     """What one page after the whole store's latest time adds, leaves pending and skips."""
+    store, raw = empty_store(spark), raw_candles(spark, data_dir)
     return loading.load_next_page_after_shared_mark(
-        seeded_store(spark, data_dir), pages(spark, data_dir), _UNTIL_QUARTER_END
+        store, pages(spark, data_dir), _UNTIL_QUARTER_END, archive=raw
     )
 
 

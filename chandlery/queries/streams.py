@@ -55,7 +55,7 @@ def stream_daily_candles(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def stream_store_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each symbol's rows so far, their first and last time, and where its next load starts."""
+    """Each symbol's newest row, its first and last time, and where its next load starts."""
     return _caught_up(spark, data_dir, "bronze_candles", candles.follow_coverage)
 
 

@@ -44,7 +44,7 @@ STREAM_DAILY_CANDLES = f"""
 """
 
 STREAM_STORE_COVERAGE = f"""
-    SELECT symbol, count(*) AS raw_rows, min(timestamp) AS first_ts, last_ts, next_start_ms
+    SELECT symbol, max(row_id) AS last_row_id, min(timestamp) AS first_ts, last_ts, next_start_ms
     FROM bronze_candles JOIN ({HIGH_WATER_MARK}) USING (symbol) GROUP BY ALL
 """
 

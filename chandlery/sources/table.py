@@ -7,7 +7,7 @@ was when it was opened. A table must have one writer at a time.
 
 import json
 import uuid
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 from typing import NamedTuple
@@ -41,7 +41,7 @@ class Table:
     `compact_after`, a merge rewrites the table once that many commits would have to be read.
 
     A write that names a `version` happens at most once, which is how a repeated micro-batch
-    avoids writing twice.
+    avoids writing twice. Only the latest version can be repeated.
     """
 
     spark: SparkSession
@@ -52,11 +52,11 @@ class Table:
 
     def exists(self, before: int | None = None) -> bool:
         """Whether anything has been written (in a version below `before`)."""
-        return bool(self._live_commits(before))
+        return any(self._newest_first(before))
 
     def next_version(self) -> int:
         """The version that the next write gets."""
-        return max((commit.version + 1 for commit in self._commits()), default=0)
+        return next((commit.version + 1 for commit in self._newest_first()), 0)
 
     def read(self, before: int | None = None) -> DataFrame:
         """The table's rows now, or as they were before the given version was written."""
@@ -69,7 +69,7 @@ class Table:
 
     def last_appended(self) -> DataFrame:
         """The rows of the latest write, which must have been an append."""
-        return self._resolve(self._commits()[-1:])
+        return self._resolve([next(self._newest_first())])
 
     def append(self, rows: DataFrame, version: int | None = None) -> DataFrame:
         """Add rows with new keys, and return them as written."""
@@ -99,25 +99,24 @@ class Table:
     def superseded_paths(self) -> list[str]:
         """Folders that new readers no longer need. Deleting them is left to the table's owner."""
         live = self._live_commits(None)
-        return [commit.path for commit in self._commits() if commit not in live]
+        return [commit.path for commit in self._newest_first() if commit not in live]
 
-    def _commits(self) -> list[Commit]:
-        file_system, folder = hadoop_path(self.spark, self.path)
-        if not file_system.exists(folder):
-            return []
-        commits = []
-        for entry in file_system.listStatus(folder):
-            location = entry.getPath()
-            if file_system.exists(location.suffix(f"/{_MARKER}")):
-                name = location.getName()
-                version, kind, _ = name.split("-")
-                commits.append(Commit(int(version), kind, f"{self.path}/{name}"))
-        return sorted(commits)
+    def _newest_first(self, before: int | None = None) -> Iterator[Commit]:
+        file_system, markers = hadoop_path(self.spark, f"{self.path}/*/{_MARKER}")
+        for marker in reversed(file_system.globStatus(markers)):
+            name = marker.getPath().getParent().getName()
+            version, kind, _ = name.split("-")
+            if before is None or int(version) < before:
+                yield Commit(int(version), kind, f"{self.path}/{name}")
 
     def _live_commits(self, before: int | None) -> list[Commit]:
-        commits = [c for c in self._commits() if before is None or c.version < before]
-        start = max((i for i, commit in enumerate(commits) if commit.kind == "replace"), default=0)
-        return commits[start:]
+        """The last replacement and all writes since, oldest first."""
+        commits = []
+        for commit in self._newest_first(before):
+            commits.append(commit)
+            if commit.kind == "replace":
+                break
+        return commits[::-1]
 
     def _resolve(self, commits: list[Commit], pending: DataFrame | None = None) -> DataFrame:
         """Lay the merges over the plain commits. Only the merged rows are shuffled by key."""
@@ -138,14 +137,16 @@ class Table:
     def _write(
         self, rows: DataFrame, kind: str, version: int | None, schema: StructType
     ) -> DataFrame:
-        written = {commit.version: commit.path for commit in self._commits()}
-        if version is None:
-            version = max(written, default=-1) + 1
-        if version not in written:
-            written[version] = path = f"{self.path}/{version:08d}-{kind}-{uuid.uuid4().hex[:8]}"
-            rows.write.parquet(path)
-            self._write_marker(path, schema)
-        return self._scan([written[version]], schema)
+        version = self.next_version() if version is None else version
+        latest = next(self._newest_first(), None)
+        if latest is not None and latest.version > version:
+            raise ValueError(f"{self.path} is already past version {version}")
+        if latest is not None and latest.version == version:
+            return self._scan([latest.path], schema)
+        path = f"{self.path}/{version:010d}-{kind}-{uuid.uuid4().hex[:8]}"
+        rows.write.parquet(path)
+        self._write_marker(path, schema)
+        return self._scan([path], schema)
 
     def _write_marker(self, folder: str, schema: StructType) -> None:
         file_system, marker = hadoop_path(self.spark, f"{folder}/{_MARKER}")

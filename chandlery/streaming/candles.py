@@ -34,7 +34,7 @@ _SCREEN = (
 _TRADE_LOG = f"{KEY_SCHEMA}, action string, price double, qty double, pnl double"
 _DAILY = f"symbol string, bar_date date, {NUMBERS_SCHEMA}, bar_count bigint"
 _COVERAGE = (
-    "symbol string, raw_rows bigint, first_ts timestamp_ntz, last_ts timestamp_ntz,"
+    "symbol string, last_row_id bigint, first_ts timestamp_ntz, last_ts timestamp_ntz,"
     " next_start_ms bigint"
 )
 
@@ -138,13 +138,13 @@ def follow_daily_candles(candles: DataFrame, folder: str, every: str | None = No
 
 
 def follow_coverage(candles: DataFrame, folder: str, every: str | None = None) -> LiveJob:
-    """Keep the `coverage` of each symbol current: its rows, their span and where to load on from.
+    """Keep the `coverage` of each symbol current: its newest row, its span and where to load next.
 
-    Late rows cannot undo any of these, so one row of stream state per symbol is enough.
+    Late or repeated rows cannot falsify these, so one row of stream state per symbol is enough.
     """
     last = F.max("timestamp")
     coverage = candles.groupBy("symbol").agg(
-        F.count("*").alias("raw_rows"),
+        F.max("row_id").alias("last_row_id"),
         F.min("timestamp").alias("first_ts"),
         last.alias("last_ts"),
         (epoch_millis(last) + 1).alias("next_start_ms"),

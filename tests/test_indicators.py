@@ -152,6 +152,11 @@ def test_a_custom_indicator_sees_across_the_cuts(spark, any_chunking):
     assert result["close_after7"] == [0] * 4 + [None] * 7
 
 
+def test_indicators_with_the_same_output_are_refused(spark):
+    with pytest.raises(ValueError, match="trend_direction"):
+        with_indicators(closes_of(spark, AAA=[1]), Ema(10), VolumeSpread())
+
+
 def test_stored_tables_combine_by_symbol_and_time(spark):
     first = bars_of(spark, AAA={"close": [1, 2], "rsi": [40, 50]}, BBB={"close": [3], "rsi": [60]})
     second = bars_of(spark, AAA={"close": [7], "bb_mid": [8]})

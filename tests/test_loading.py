@@ -13,7 +13,7 @@ from chandlery.session import small_frame
 from chandlery.sources.inputs import PAGES
 from chandlery.sources.landing import land_pages, read_pages
 from chandlery.sources.store import CandleStore
-from tests.support import bars_of, by_symbol, hour, millis
+from tests.support import bars_of, by_symbol, closes_of, hour, millis
 
 
 def body(hours, close="1.5") -> str:
@@ -83,6 +83,14 @@ def test_updates_go_on_from_each_symbols_own_mark(store, five_bars_each):
     assert third.isEmpty()
 
 
+def test_archived_candles_count_for_the_marks(spark, store, five_bars_each):
+    archive = closes_of(spark, AAA=[7], CCC=[7] * 4)
+
+    added = loading.load_next_page(store, five_bars_each, archive=archive)
+
+    assert hours_in(added) == {"AAA": [3, 4], "BBB": [2, 3, 4], "CCC": [4]}
+
+
 def test_a_shared_mark_reports_what_lagging_symbols_lose(store, five_bars_each):
     report = loading.load_next_page_after_shared_mark(store, five_bars_each, page_size=1)
 

@@ -17,6 +17,7 @@ from chandlery.operators.vsa_views import AXES
 from chandlery.parameters import StrategyParams
 from chandlery.queries import models
 from chandlery.queries.common import CUT, stored_bars
+from chandlery.queries.common_sql import TRADABLE_BARS
 from chandlery.queries.screens_sql import VSA_VECTOR_SPACE
 from chandlery.queries.strategy_sql import SIGNALS
 from chandlery.session import CHUNK_ROWS, small_frame
@@ -162,8 +163,16 @@ def test_learned_states_find_the_regimes_of_an_unseen_market(spark, tmp_path):
     assert_same_rows(without_later_bars, labels.where(is_early).collect())
 
 
-def test_the_search_reports_what_its_winner_really_earned(spark, sample_dir):
-    bars = stored_bars(spark, sample_dir)
+def test_every_tradable_bar_gets_a_state_despite_halts_and_junk(spark, awkward_dir):
+    labels = models.learned_regimes(spark, awkward_dir)
+
+    sound = labels.where("probability BETWEEN 0.25 AND 1 AND abs(expected_move) < 8")
+    bars = f"SELECT symbol, timestamp FROM ({TRADABLE_BARS})"
+    assert_matches_sql(sound.select("symbol", "timestamp"), bars, awkward_dir)
+
+
+def test_the_search_reports_what_its_winner_really_earned(spark, awkward_dir):
+    bars = stored_bars(spark, awkward_dir)
     starters = {7: StrategyParams((5, 20, 60), vsa_rolls=10), 8: StrategyParams()}
     tried = search_parameters(bars, starters | {9: starters[7]}, per_generation=4).collect()
 

@@ -65,6 +65,17 @@ def test_no_chunk_holds_much_of_a_busy_symbol(spark, hours):
     assert {row[:2] for row in cut} == {row[:2] for row in rows}
 
 
+def test_ids_that_lie_far_apart_are_cut_evenly(spark):
+    chance = random.Random(0)
+    rows = [("HOT", chance.randrange(-(2**63), 2**63)) for _ in range(2_000)]
+    with settings(spark, {CHUNK_ROWS: 100}):
+        series = Series.of(small_frame(spark, rows, "symbol string, id bigint"), order="id")
+
+    chunks = [row.chunk for row in sorted(series.rows.collect())]
+    assert chunks == sorted(chunks)
+    assert max(Counter(chunks).values()) <= 200
+
+
 @pytest.mark.parametrize(
     "query, sql",
     [

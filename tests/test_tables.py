@@ -50,6 +50,16 @@ def test_a_version_is_written_only_once(spark, tmp_path, rows):
     assert table.read().collect() == [("a", 1)]
 
 
+def test_a_stream_that_lost_its_progress_cannot_write_over_later_versions(spark, tmp_path, rows):
+    table = Table(spark, str(tmp_path))
+    for version in (9, 10):
+        table.append(rows(a=version), version)
+
+    assert table.next_version() == 11
+    with pytest.raises(ValueError, match="already past"):
+        table.append(rows(a=0), version=0)
+
+
 def test_a_failed_write_leaves_the_table_as_it_was(spark, tmp_path, rows):
     table = Table(spark, str(tmp_path))
     table.append(rows(a=1))

@@ -81,10 +81,11 @@ def test_every_short_sequence_of_calls_trades_like_a_loop(spark, any_chunking):
 
 
 def test_a_chained_account_carries_cash_but_no_position(spark):
-    curves = by_symbol(chained_equity(trades.accounts(bars_of(spark, BBB=CALLS, AAA=CALLS))))
+    accounts = trades.accounts(bars_of(spark, BBB=CALLS, CCC=CALLS, AAA=CALLS))
+    curves = by_symbol(chained_equity(accounts, first=["CCC"]))
 
-    assert curves["AAA"]["value"] == about(VALUES)
-    assert curves["BBB"]["value"] == about([value + 1_600 for value in VALUES])
+    for turn, symbol in enumerate(["CCC", "AAA", "BBB"]):
+        assert curves[symbol]["value"] == about([value + turn * 1_600 for value in VALUES])
 
 
 def test_summary(spark):
