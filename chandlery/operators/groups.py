@@ -26,9 +26,11 @@ def map_groups(
 ) -> DataFrame:
     """Call `function` with the rows of each key, sorted by `order`.
 
-    `facts` has at most one row per key, and its other columns are joined to the group's first row.
     Unlike with `applyInArrow`, many groups share an Arrow batch, which makes the transfer about
     three times cheaper. Rows that come from a window over the same groups are not shuffled again.
+
+    `facts` has at most one row per key, and its other columns are joined to the group's first row.
+    They should not be arrays, since Spark takes quadratic time to write a run of null arrays.
     """
     along = Window.partitionBy(*keys).orderBy(order)
     rows = rows.withColumn(_IS_FIRST, F.row_number().over(along) == 1)

@@ -6,6 +6,7 @@ previous average, so a chunk reduces to a few numbers, and folding those along a
 every chunk its true opening state (Blelloch, "Prefix Sums and Their Applications", 1990).
 """
 
+import json
 import math
 from collections.abc import Sequence
 from typing import Protocol
@@ -23,11 +24,9 @@ from chandlery.operators.joins import stacked
 from chandlery.operators.series import Series
 from chandlery.scratch import stage
 
+# States and summaries travel as JSON text, with one list of numbers per average.
 _STATES = "opening_states"
 _IS_WANTED = "is_wanted"
-# States and summaries travel as one array of numbers per average.
-_PER_AVERAGE = "array<array<double>>"
-_PER_AVERAGE_IN_ARROW = pa.list_(pa.list_(pa.float64()))
 
 
 class ChunkWork(Protocol):
@@ -118,7 +117,7 @@ def _saved_states(series: Series, work: ChunkWork) -> DataFrame | None:
         F.array(F.coalesce(name, F.lit(math.nan)), F.zeroifnull(f"{name}_gap"))
         for name in work.alphas
     ]
-    return series.saved(F.array(*states).alias(_STATES))
+    return series.saved(F.to_json(F.array(*states)).alias(_STATES))
 
 
 def _opening_states(
@@ -132,21 +131,20 @@ def _opening_states(
         values = work.values(chunk)
         summaries = [summarise(values[name], alpha) for name, alpha in work.alphas.items()]
         row = chunk.select(partition).take([0])
-        return row.append_column("summaries", pa.array([summaries], _PER_AVERAGE_IN_ARROW))
+        return row.append_column("summaries", pa.array([json.dumps(summaries)]))
 
     def fold(chunks: pa.Table) -> pa.Table:
         openings, states = [], _opening(chunks, work)
         for packed in chunks["summaries"]:
-            openings.append(states)
-            summaries = map(Summary._make, packed.as_py())
+            openings.append(json.dumps(states))
+            summaries = map(Summary._make, json.loads(packed.as_py()))
             states = list(map(advance, states, summaries, work.alphas.values()))
-        rows = chunks.select(partition)
-        return rows.append_column(_STATES, pa.array(openings, _PER_AVERAGE_IN_ARROW))
+        return chunks.select(partition).append_column(_STATES, pa.array(openings))
 
     inputs = long_series(bars).select(*partition, order, *work.inputs)
-    schema = f"{identity}, summaries {_PER_AVERAGE}"
+    schema = f"{identity}, summaries string"
     summarised = map_groups(inputs, partition, order, summarise_chunk, schema)
-    schema = f"{identity}, {_STATES} {_PER_AVERAGE}"
+    schema = f"{identity}, {_STATES} string"
     per_series = None if saved is None else saved.drop(CHUNK)
     return map_groups(summarised, series.keys, CHUNK, fold, schema, per_series)
 
@@ -156,4 +154,4 @@ def _opening(group: pa.Table, work: ChunkWork) -> list[State]:
     packed = group[_STATES][0].as_py() if _STATES in group.column_names else None
     if packed is None:
         return [State()] * len(work.alphas)
-    return [State(level, int(gap)) for level, gap in packed]
+    return [State(float(level), int(gap)) for level, gap in json.loads(packed)]
