@@ -4,11 +4,13 @@ The method (Kiveris et al., "Connected Components in MapReduce and Beyond", 2014
 links and needs about a logarithmic number of passes, even for long chains.
 """
 
+from functools import partial
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from chandlery.operators.joins import lookup
-from chandlery.scratch import stage
+from chandlery.scratch import stage, stage_result
 
 
 def component_roots(links: DataFrame) -> DataFrame:
@@ -22,10 +24,14 @@ def component_roots(links: DataFrame) -> DataFrame:
         .distinct()
     )
     while not _are_stars(links):
-        links = stage(_small_star(stage(_large_star(links))))
+        links = stage_result(links.sparkSession, partial(_contracted, links))
     return links.withColumnRenamed("other", "root")
 
 
+def _contracted(links: DataFrame) -> DataFrame:
+    return _small_star(stage(_large_star(links)))
+
+
 def _both_ways(links: DataFrame) -> DataFrame:
     return links.unionByName(links.selectExpr("other AS node", "node AS other"))
 

@@ -7,7 +7,7 @@ and has a true size on which Spark can base its choice of join.
 import re
 import tempfile
 import uuid
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 from contextvars import ContextVar
 from functools import cache
@@ -35,14 +35,14 @@ def scratch_path(spark: SparkSession) -> str:
 
 def stage(frame: DataFrame) -> DataFrame:
     """Compute `frame` now and return it as read back from scratch storage."""
-    if frame in _staged:
-        return frame
-    spark = frame.sparkSession
+    return frame if frame in _staged else _written(frame, scratch_path(frame.sparkSession))
+
+
+def stage_result(spark: SparkSession, build: Callable[[], DataFrame]) -> DataFrame:
+    """Stage the frame that `build` returns, and free everything that it staged on the way."""
     path = scratch_path(spark)
-    frame.write.parquet(path)
-    staged = spark.read.schema(frame.schema).parquet(path)
-    _staged.add(staged)
-    return staged
+    with staging_area(spark):
+        return _written(build(), path)
 
 
 @contextmanager
@@ -58,13 +58,20 @@ def staging_area(spark: SparkSession) -> Iterator[None]:
         file_system.delete(own_folder, True)
 
 
+def _written(frame: DataFrame, path: str) -> DataFrame:
+    frame.write.parquet(path)
+    staged = frame.sparkSession.read.schema(frame.schema).parquet(path)
+    _staged.add(staged)
+    return staged
+
+
 def _shared_folder(spark: SparkSession) -> str:
-    """The cluster's checkpoint folder. Only a session on one machine may do without."""
+    """The cluster's checkpoint folder. Only a session in a single process may do without."""
     context = spark.sparkContext
     folder = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
     if folder:
         return folder
-    if re.fullmatch(r"local(-cluster)?(\[.*\])?", context.master):
+    if re.fullmatch(r"local(\[.*\])?", context.master):
         return tempfile.gettempdir()
     raise ValueError("set spark.checkpoint.dir to a folder that all executors share")
 
