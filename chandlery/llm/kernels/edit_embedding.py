@@ -15,6 +15,8 @@ from chandlery.llm.kernels.hashing import MULTIPLIER, random_table, scramble
 
 _WALKS, _SAMPLES = 4, 64
 DIGITS = _WALKS * _SAMPLES
+# Single characters of unrelated texts agree so often that bands would collide by chance.
+_SAMPLED_CHARACTERS = 4
 # A group takes as many steps as its longest text has characters, so large slices are cheaper.
 SLICE_BYTES = 64 * 2**20
 _GROUP_CHARACTERS = 2**21
@@ -86,7 +88,7 @@ def _sample_jumps() -> np.ndarray:
 def _sampled_digits(
     codes: np.ndarray, lengths: np.ndarray, walks: np.ndarray, jumps: np.ndarray
 ) -> np.ndarray:
-    """Four hashed bits of what each walk wrote at each of its sampled steps."""
+    """Four hashed bits of the last characters that each walk had written at each sampled step."""
     inside = np.arange(codes.shape[1]) < lengths[:, None]
     samples = []
     for walk, walk_jumps in zip(walks, jumps, strict=True):
@@ -94,6 +96,9 @@ def _sampled_digits(
         ends = leaves_at.reshape(codes.shape)[:, -1]
         durations = np.diff(ends, prepend=0)
         steps = np.column_stack([own[own.searchsorted(durations) - 1] for own in walk_jumps])
-        written = codes.take(leaves_at.searchsorted((ends - durations)[:, None] + steps, "right"))
-        samples.append((steps << 21 | written).view(np.uint64))
+        cells = leaves_at.searchsorted((ends - durations)[:, None] + steps, "right")
+        written, places = scramble(steps), cells % codes.shape[1]
+        for back in range(_SAMPLED_CHARACTERS):
+            written = written * MULTIPLIER + codes.take(cells - np.minimum(places, back))
+        samples.append(written)
     return scramble(np.hstack(samples) ^ random_table(5, DIGITS)) & 15
