@@ -67,7 +67,8 @@ def _bits_set_twice(masks: DataFrame) -> DataFrame:
 
 def _pages(words: DataFrame, slots: int) -> DataFrame:
     """The words folded onto `slots` places and packed into dense arrays."""
-    folded = words.groupBy((F.col("word") % slots).alias("slot")).agg(F.bit_or("bits").alias("bits"))
+    slot = (F.col("word") % slots).alias("slot")
+    folded = words.groupBy(slot).agg(F.bit_or("bits").alias("bits"))
     entries = F.collect_list(F.struct((F.col("slot") % _PAGE_WORDS).cast("int"), "bits"))
     sparse = folded.groupBy(quotient(F.col("slot"), _PAGE_WORDS).alias("page")).agg(
         F.map_from_entries(entries).alias("bits")

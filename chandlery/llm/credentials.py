@@ -12,6 +12,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from chandlery.functions.columns import all_of
 from chandlery.llm import spans
 from chandlery.llm.columns import document_key, let, quotient, running, text_or_empty
 from chandlery.scratch import stage
@@ -63,14 +64,24 @@ PARTS = (
         check="^(?=.*[a-z])(?=.*[A-Z])(?=.*[0-9])",
         clue="[0-9]",
     ),
-    Part("loose_secret", SECRET, rf"(?i)(?<![a-z])(?:pwd|pass|key|auth){_IS_SET_TO}{_VALUE}{{4,}}", clue="[:=]"),
+    Part(
+        "loose_secret",
+        SECRET,
+        rf"(?i)(?<![a-z])(?:pwd|pass|key|auth){_IS_SET_TO}{_VALUE}{{4,}}",
+        clue="[:=]",
+    ),
     Part(
         "account",
         IDENTIFIER,
         rf"(?i)(?<![a-z])(?:user(?:name)?|login|uid|(?:client|key|app)_?id){_IS_SET_TO}{_VALUE}+",
         clue="[:=]",
     ),
-    Part("host", ENDPOINT, rf"(?i)(?<![a-z])(?:host|server|endpoint){_IS_SET_TO}{_VALUE}+", clue="[:=]"),
+    Part(
+        "host",
+        ENDPOINT,
+        rf"(?i)(?<![a-z])(?:host|server|endpoint){_IS_SET_TO}{_VALUE}+",
+        clue="[:=]",
+    ),
     Part("url", ENDPOINT, rf"\b[a-z][a-z0-9+]{{1,15}}://{_VALUE}+", clue="://"),
 )
 
@@ -145,7 +156,7 @@ def _with_partners(candidates: DataFrame, reach: int) -> DataFrame:
 
     gap = F.greatest(F.expr("near.start - own.end"), F.expr("own.start - near.end"))
     complements = (F.col("own.role") == SECRET) != (F.col("near.role") == SECRET)
-    same_bin = F.expr("own.document = near.document AND own.scope = near.scope AND own.bin = near.bin")
+    same_bin = all_of(F.expr(f"own.{key} = near.{key}") for key in ("document", "scope", "bin"))
     own, near = binned(reach).alias("own"), binned(0).alias("near")
     return (
         own.join(near, same_bin & complements & gap.between(0, reach), "left")

@@ -51,7 +51,8 @@ class MergeRules:
         entries = self._memo[pairs % _MEMO_SLOTS]
         if (is_new := entries >> 1 != pairs).any():
             new_pairs, places = np.unique(pairs[is_new], return_inverse=True)
-            new_entries = new_pairs << 1 | self._stay_apart(*np.divmod(new_pairs, len(self._scores)))
+            verdicts = self._stay_apart(*np.divmod(new_pairs, len(self._scores)))
+            new_entries = new_pairs << 1 | verdicts
             self._memo[new_pairs % _MEMO_SLOTS] = new_entries
             entries[is_new] = new_entries[places]
         return entries & 1 == 1

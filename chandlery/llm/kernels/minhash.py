@@ -36,7 +36,7 @@ def shingle_hashes(text: bytes, shingle_words: int) -> np.ndarray:
 
 
 def signatures(sets: list[np.ndarray]) -> np.ndarray:
-    """A row of `BINS` hashes per sorted set. Two rows agree about as often as their sets overlap."""
+    """A row of `BINS` hashes per sorted set. Rows agree about as much as their sets overlap."""
     hashes = np.concatenate(sets)
     owners = np.repeat(np.arange(len(sets)), [len(shingles) for shingles in sets])
     cells = owners * BINS + (hashes >> (64 - _BIN_BITS)).astype(np.int64)

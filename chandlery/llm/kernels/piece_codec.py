@@ -25,7 +25,8 @@ def decode_ids(ids: pa.ListArray, model: PieceModel) -> pa.Array:
     surfaces = list_array(model.surfaces.take(known), ids.value_lengths().to_numpy())
     added = b" " if model.adds_space else b""
     joined = pc.binary_join(surfaces, b"").to_pylist()
-    return pa.array([raw.removeprefix(added).decode(errors="replace") for raw in joined], pa.string())
+    texts = [raw.removeprefix(added).decode(errors="replace") for raw in joined]
+    return pa.array(texts, pa.string())
 
 
 def _normalized(texts: pa.Array, model: PieceModel) -> pa.Array:

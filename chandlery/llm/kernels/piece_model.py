@@ -42,7 +42,7 @@ class PieceModel:
             or normalizer.get(_CHARACTER_MAP)
             or not {_NORMAL, _UNKNOWN} <= set(kinds) <= {_NORMAL, _UNKNOWN, _CONTROL, _BYTE}
         ):
-            raise ValueError("only plain unigram and BPE models without a character map are supported")
+            raise ValueError("not a plain unigram or BPE model without a character map")
 
         texts = [entry[_TEXT].decode().replace(SPACE_MARK, " ") for entry in entries]
         ids = {text: i for i, text in enumerate(texts) if kinds[i] == _NORMAL}

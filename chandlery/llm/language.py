@@ -97,15 +97,17 @@ def identify_languages(docs: DataFrame, model: LanguageModel) -> DataFrame:
     return predicted.select("doc_id", "prediction.*")
 
 
-def keep_known_languages(docs: DataFrame, model: LanguageModel, min_score: float = 0.3) -> DataFrame:
+def keep_known_languages(
+    docs: DataFrame, model: LanguageModel, min_score: float = 0.3
+) -> DataFrame:
     """The input rows, unchanged, whose text is in one of the model's languages by `min_score`.
 
     Null and letterless texts go. A model without languages has no ground to reject any others.
     """
     if not model.filters:
         return docs.where(has_letter())
-    prediction = model.predict(F.col("text"))
-    return docs.where((prediction["lang_pred"] != UNDETERMINED) & (prediction["score"] >= min_score))
+    found = model.predict(F.col("text"))
+    return docs.where((found["lang_pred"] != UNDETERMINED) & (found["score"] >= min_score))
 
 
 def _sample(labelled: DataFrame, texts_per_language: int) -> DataFrame:
@@ -114,11 +116,12 @@ def _sample(labelled: DataFrame, texts_per_language: int) -> DataFrame:
     cutoffs = stage(lowest.groupBy("lang").agg(F.max("draw").alias("cutoff")))
     if cutoffs.count() > MAX_LANGUAGES:
         raise ValueError(f"a model holds at most {MAX_LANGUAGES} languages")
-    return lookup(drawn, cutoffs, ["lang"]).where("draw <= cutoff").select("lang", "text").distinct()
+    chosen = lookup(drawn, cutoffs, ["lang"]).where("draw <= cutoff")
+    return chosen.select("lang", "text").distinct()
 
 
 def _typical_ngrams(sample: DataFrame) -> DataFrame:
-    """Each language's frequent n-grams. No more than `CAPACITY` can have a share of 1/`CAPACITY`."""
+    """Each language's frequent n-grams. At most `CAPACITY` can have a share of 1/`CAPACITY`."""
     partial_counts = sample.mapInArrow(_count_batches, "lang string, ngram long, n long")
     counts = stage(partial_counts.groupBy("lang", "ngram").agg(F.sum("n").alias("n")))
     totals = counts.groupBy("lang").agg(F.sum("n").alias("total"))

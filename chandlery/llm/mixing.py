@@ -32,7 +32,7 @@ class Mix:
     pieces: DataFrame
 
     def usage(self) -> DataFrame:
-        """Per document: `doc_id`, `size`, `source_size`, its source's `target` and words `taken`."""
+        """Per document: `doc_id`, `size`, `source_size`, the source's `target`, words `taken`."""
         taken = self.pieces.groupBy("document").agg(F.sum("words").alias("taken"))
         return self.members.join(taken, "document", "left").select(
             "document.doc_id", "size", "source_size", "target", F.zeroifnull("taken").alias("taken")
@@ -48,8 +48,8 @@ class Mix:
         )
         taken = stage(turns.where("2 * words >= size").select("document", "begins.*"))
         rows = self.docs.select(document_key("source").alias("document"), whole_row())
-        ordered = rows.dropDuplicates(["document"]).join(taken, "document").orderBy("slot", "position")
-        return ordered.select("row.*")
+        repeated = rows.dropDuplicates(["document"]).join(taken, "document")
+        return repeated.orderBy("slot", "position").select("row.*")
 
 
 def cycled_weights(docs: DataFrame, cycle: Sequence[float]) -> DataFrame:
@@ -102,7 +102,8 @@ def _with_targets(sources: DataFrame, share: float, max_epochs: int) -> DataFram
     weight = F.zeroifnull("weight")
     supply = F.when(weight > 0, F.col("source_size") * max_epochs).otherwise(0)
     sources = sources.withColumn("depth", F.try_divide(supply, weight))
-    ranked = stage(with_running_totals(sources, ["depth", "origin"], supplied=supply, weighed=weight))
+    driest_first = ["depth", "origin"]
+    ranked = stage(with_running_totals(sources, driest_first, supplied=supply, weighed=weight))
     words, all_weight = ranked.agg(F.sum("source_size"), F.max("weighed")).first()
     words_left = (words or 0) * share - (F.col("supplied") - supply)
     weight_left = (all_weight or 0) - F.col("weighed") + weight

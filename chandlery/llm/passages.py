@@ -13,6 +13,7 @@ import xxhash
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from chandlery.functions.columns import named
 from chandlery.llm import spans
 from chandlery.llm.columns import document_key, text_or_empty
 from chandlery.llm.kernels.arrays import in_slices
@@ -53,9 +54,8 @@ def remove_repeated_passages(
     cuts = stage_result(docs.sparkSession, lambda: _long_runs(_repeats(stage(units)), min_words))
     joined = docs.select(document, "text").join(cuts, "document", "left")
     remaining = spans.replaced(F.col("text"), F.col("removed"), lambda span: F.lit(""))
-    return joined.select(
-        "document.doc_id", remaining.alias("text"), F.coalesce("removed", F.array()).alias("removed")
-    )
+    removed = F.coalesce("removed", F.array())
+    return joined.select("document.doc_id", remaining.alias("text"), removed.alias("removed"))
 
 
 def split_units(text: str, unit_end: re.Pattern) -> Iterator[tuple[bytes, int, int, int]]:
@@ -84,8 +84,10 @@ def _repeats(units: DataFrame) -> DataFrame:
     split the join's partitions where one unit is very common.
     """
     occurrence = F.struct("rank", "document", "start")
-    earliest = units.groupBy("digest").agg(F.min(occurrence).alias("first"), F.count("*").alias("n"))
-    repeated = stage(earliest.where("n > 1").drop("n"))
+    earliest = units.groupBy("digest").agg(
+        F.min(occurrence).alias("first"), F.count("*").alias("occurrences")
+    )
+    repeated = stage(earliest.where("occurrences > 1").drop("occurrences"))
     later = units.join(repeated, "digest").where(occurrence != F.col("first"))
     return later.select("document", "start", "end", "words").distinct()
 
@@ -97,7 +99,8 @@ def _long_runs(repeats: DataFrame, min_words: int) -> DataFrame:
         repeats.withColumn("begins_run", begins_run)
         .withColumn("run", F.count_if("begins_run").over(along))
         .groupBy("document", "run")
-        .agg(F.min("start").alias("start"), F.max("end").alias("end"), F.sum("words").alias("words"))
+        .agg(*named({"start": F.min("start"), "end": F.max("end"), "words": F.sum("words")}))
+        .where(F.col("words") >= min_words)
     )
     in_order = F.array_sort(F.collect_list(F.struct("start", "end", "words")))
-    return runs.where(F.col("words") >= min_words).groupBy("document").agg(in_order.alias("removed"))
+    return runs.groupBy("document").agg(in_order.alias("removed"))

@@ -53,7 +53,12 @@ RECOGNIZERS = (
         core=True,
     ),
     Recognizer(
-        "ip", r"(?<![0-9])[0-9]++(?:\.[0-9]++){3}", 0.6, _ADDRESS_WORDS, checksums.is_ipv4, core=True
+        "ip",
+        r"(?<![0-9])[0-9]++(?:\.[0-9]++){3}",
+        0.6,
+        _ADDRESS_WORDS,
+        checksums.is_ipv4,
+        core=True,
     ),
     Recognizer(
         "card", r"[0-9](?:[ -]?[0-9])++", 0.7, _CARD_WORDS, checksums.is_card_number, core=True
@@ -99,7 +104,9 @@ RECOGNIZERS = (
 )
 
 
-def personal_spans(recognizers: Sequence[Recognizer] = RECOGNIZERS, min_score: float = 0.5) -> Column:
+def personal_spans(
+    recognizers: Sequence[Recognizer] = RECOGNIZERS, min_score: float = 0.5
+) -> Column:
     """The spans (`kind`, `start`, `end`, `score`) in `text`, by start and then recognizer.
 
     A match that fails its validator is dropped, and no shorter match is tried in its place.

@@ -40,7 +40,7 @@ def personal_data_report(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The words taken from each document by a mix as large as the corpus, in three epochs at most."""
+    """The words taken from each document by a mix as large as the corpus, in up to 3 epochs."""
     docs = read_documents(spark, data_dir)
     return mix_sources(docs, cycled_weights(docs, WEIGHT_CYCLE)).usage()
 
@@ -67,7 +67,7 @@ def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def credential_report(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each document's counts of assigned secrets, access keys and hex strings, and all its parts."""
+    """Each document's counts of assigned secrets, access keys and hex strings, and its spans."""
     found = find_credentials(read_documents(spark, data_dir))
     return _span_report(found, ["assign", "access", "hex"])
 

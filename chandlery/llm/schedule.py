@@ -52,9 +52,8 @@ def schedule_blocks(sources: DataFrame) -> DataFrame:
     side = math.isqrt(count) + 1
     first, last = F.col("first_block"), F.col("first_block") + F.col("blocks") - 1
     first_cell, last_cell = quotient(first, _CELL_POINTS), quotient(last, _CELL_POINTS)
-    strips = sources.where("blocks > 0").select(
-        "first_block", "blocks", F.explode(F.sequence(first_cell, last_cell, F.lit(side))).alias("strip")
-    )
+    strip = F.explode(F.sequence(first_cell, last_cell, F.lit(side))).alias("strip")
+    strips = sources.where("blocks > 0").select("first_block", "blocks", strip)
     strip_cells = F.sequence("strip", F.least(F.col("strip") + side - 1, last_cell))
     cells = strips.repartition("strip").withColumn("cell", F.explode(strip_cells))
     drawn = (
