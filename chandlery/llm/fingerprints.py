@@ -4,19 +4,28 @@
 to find the documents that are within a small edit distance of each other.
 """
 
+import math
+from fractions import Fraction
 from functools import partial
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from chandlery.llm import stars
 from chandlery.llm.kernels.arrays import in_slices
+from chandlery.llm.kernels.edit_distance import bounded_distances, gram_sets
 from chandlery.llm.kernels.edit_embedding import DIGITS, SLICE_BYTES, embed
+from chandlery.llm.kernels.minhash import SET_TYPE
+from chandlery.llm.overlap_filter import possible_links
 from chandlery.operators.components import component_roots
+from chandlery.operators.joins import lookup
 from chandlery.scratch import stage, stage_result
 
 _BAND_DIGITS = 16
 _CHANCE_AGREEMENT = 1 / 16
+# Wider runs of characters are rarer, but the allowed edits should spoil only this share of them.
+_WIDEST_GRAM, _MOST_SPOILED = 8, 0.1
 
 
 def fingerprint(text: Column) -> Column:
@@ -40,6 +49,29 @@ def bands(digits: Column) -> Column:
     return F.transform(starts, lambda at: F.xxhash64(at, F.substring(digits, at, _BAND_DIGITS)))
 
 
+def edit_distance(one: Column, other: Column, max_edit_share: float = 0.01) -> Column:
+    """The edits between two whole texts. Null if either is, or above that share of the longer."""
+
+    @F.arrow_udf("int")
+    def distances(ones: pa.Array, others: pa.Array) -> pa.Array:
+        return bounded_distances(ones, others, max_edit_share)
+
+    return distances(one, other)
+
+
+def compare(one: Column, other: Column, max_edit_share: float = 0.01) -> Column:
+    """The `likeness` and `edits` of two structs that each hold a `text` and its `fingerprint`.
+
+    Only a pair that shares a band is verified. `edits` is null for others, and beyond the limit.
+    """
+    is_candidate = F.arrays_overlap(bands(one["fingerprint"]), bands(other["fingerprint"]))
+    texts = (F.when(is_candidate, side["text"]) for side in (one, other))
+    return F.struct(
+        likeness(one["fingerprint"], other["fingerprint"]).alias("likeness"),
+        edit_distance(*texts, max_edit_share).alias("edits"),
+    )
+
+
 def find_edited_copies(docs: DataFrame, max_edit_share: float = 0.01) -> DataFrame:
     """`doc_id`, `fingerprint`, `component_id` and `kept` for every input row.
 
@@ -51,6 +83,8 @@ def find_edited_copies(docs: DataFrame, max_edit_share: float = 0.01) -> DataFra
     Null and empty texts have no links, nor have rows with a null id. Rows that share an id are one
     document with the links of all its texts. An empty table gives no rows.
     """
+    if not 0 <= max_edit_share <= 0.5:
+        raise ValueError("max_edit_share must be from 0 to 0.5")
     return stage_result(docs.sparkSession, partial(_verdicts, docs, max_edit_share))
 
 
@@ -65,22 +99,23 @@ def _verdicts(docs: DataFrame, max_edit_share: float) -> DataFrame:
     texts = stage(stars.texts_on(candidates, docs))
     roots = component_roots(_verified(candidates, texts, max_edit_share))
 
-    strays = _stray_edges(stage(stars.unsettled_members(candidates, roots)))
+    unsettled = stage(stars.unsettled_members(candidates, roots))
+    late_edges = _possibly_close(lookup(texts, unsettled, ["node"]), max_edit_share)
     links = roots.withColumnRenamed("root", "other").unionByName(copies)
-    links = links.unionByName(_verified(strays, texts, max_edit_share))
+    links = links.unionByName(_verified(late_edges, texts, max_edit_share))
     return stars.with_components(prints.drop("digest"), component_roots(links))
 
 
-def _stray_edges(members: DataFrame) -> DataFrame:
-    """A further star around each document outside its bucket's largest group."""
-    leaders = members.groupBy("bucket").agg(F.mode("group", deterministic=True).alias("leader"))
-    strays = stage(members.join(stage(leaders), "bucket").where("group != leader"))
-    others = members.selectExpr("bucket", "node AS other", "group AS other_group")
-    return strays.join(others, "bucket").where("other_group = leader OR other_group < group")
+def _possibly_close(texts: DataFrame, max_edit_share: float) -> DataFrame:
+    """The pairs from different groups that share enough runs of characters to be close."""
+    share = Fraction(math.ceil(max_edit_share * 10_000), 10_000)
+    width = max((w for w in range(1, _WIDEST_GRAM + 1) if w * share <= _MOST_SPOILED), default=1)
+    grams = F.arrow_udf(in_slices(partial(gram_sets, width=width)), SET_TYPE)
+    sets = stage(texts.withColumn("set", grams("text")).select("node", "group", "set.*"))
+    return possible_links(sets, (1 - width * share) / (1 + width * share))
 
 
 def _verified(edges: DataFrame, texts: DataFrame, max_edit_share: float) -> DataFrame:
-    longer = F.greatest(F.length("text"), F.length("other_text"))
-    most_edits = F.floor(longer * max_edit_share).cast("int")
-    edits = F.call_function("levenshtein", F.col("text"), F.col("other_text"), most_edits)
-    return stars.with_both_ends(edges, texts, "text").where(edits >= 0).select("node", "other")
+    edits = edit_distance(F.col("text"), F.col("other_text"), max_edit_share)
+    pairs = stars.with_both_ends(edges, texts, "text")
+    return pairs.where(edits.isNotNull()).select("node", "other")

@@ -15,6 +15,8 @@ from chandlery.llm.kernels.hashing import MULTIPLIER, random_table, scramble
 _BIN_BITS = 8
 BINS = 2**_BIN_BITS
 PARITY_WORDS = 16
+SET_TYPE = "struct<shingles: array<long>, parity: array<long>>"
+SKETCH_TYPE = "struct<n_shingles: long, digest: binary, buckets: array<long>>"
 _MISS_CHANCE = 1e-5
 
 
@@ -71,8 +73,13 @@ def sketch(texts: pa.Array, shingle_words: int, rows: int) -> pa.StructArray:
 
 
 def shingle_sets(texts: pa.Array, shingle_words: int) -> pa.StructArray:
-    """Per text: its full set, and a bitmap in which every shingle has flipped one bit."""
-    sets = [shingles.view(np.int64) for shingles in _sets(texts, shingle_words)]
+    """Each text's full set, `with_parity`."""
+    return with_parity(_sets(texts, shingle_words))
+
+
+def with_parity(sets: list[np.ndarray]) -> pa.StructArray:
+    """Each set of hashes, and a bitmap in which every member has flipped one bit."""
+    sets = [shingles.view(np.int64) for shingles in sets]
     bits = 64 * PARITY_WORDS
     parity = [np.packbits(np.bincount(shingles % bits, minlength=bits) & 1) for shingles in sets]
     return pa.StructArray.from_arrays(

@@ -16,15 +16,12 @@ from pyspark.sql import functions as F
 from chandlery.llm import stars
 from chandlery.llm.columns import text_or_empty, whole_row
 from chandlery.llm.kernels.arrays import in_slices
-from chandlery.llm.kernels.minhash import band_rows, shingle_sets, sketch
+from chandlery.llm.kernels.minhash import SET_TYPE, SKETCH_TYPE, band_rows, shingle_sets, sketch
 from chandlery.llm.overlap_filter import possible_links
 from chandlery.operators.components import component_roots
 from chandlery.operators.joins import lookup
 from chandlery.scratch import stage, stage_result
 
-_SKETCH = "struct<n_shingles: long, digest: binary, buckets: array<long>>"
-_SET = "struct<shingles: array<long>, parity: array<long>>"
-
 
 def find_near_duplicates(
     docs: DataFrame, shingle_words: int = 5, min_similarity: float = 0.8
@@ -68,18 +65,18 @@ def drop_near_duplicates(
 
 def _verdicts(docs: DataFrame, shingle_words: int, threshold: Fraction) -> DataFrame:
     sketcher = partial(sketch, shingle_words=shingle_words, rows=band_rows(float(threshold)))
-    sketched = F.arrow_udf(in_slices(sketcher), _SKETCH)(text_or_empty()).alias("sketch")
+    sketched = F.arrow_udf(in_slices(sketcher), SKETCH_TYPE)(text_or_empty()).alias("sketch")
     sketches = stage(docs.select("doc_id", sketched).select("doc_id", "sketch.*"))
     linkable = sketches.where("n_shingles > 0 AND doc_id IS NOT NULL")
     copies, members = stars.collapse_copies(linkable.withColumnRenamed("doc_id", "node"))
     candidates = stars.star_edges(members)
 
-    shingler = F.arrow_udf(in_slices(partial(shingle_sets, shingle_words=shingle_words)), _SET)
+    shingler = F.arrow_udf(in_slices(partial(shingle_sets, shingle_words=shingle_words)), SET_TYPE)
     texts = stars.texts_on(candidates, docs)
     sets = stage(texts.withColumn("set", shingler(text_or_empty())).select("node", "set.*"))
     roots = component_roots(_confirmed(candidates, sets, threshold))
 
-    unsettled = stage(stars.unsettled_members(candidates, roots).drop("bucket").distinct())
+    unsettled = stage(stars.unsettled_members(candidates, roots))
     open_sets = lookup(sets, unsettled, ["node"])
     late_links = _confirmed(possible_links(open_sets, threshold), open_sets, threshold)
     links = roots.withColumnRenamed("root", "other").unionByName(late_links).unionByName(copies)

@@ -25,8 +25,11 @@ def possible_links(sets: DataFrame, threshold: Fraction) -> DataFrame:
     """
     sets = sets.withColumn("size", F.size("shingles").cast("long"))
     postings = stage(_rare_shingles(sets, threshold).join(sets.drop("shingles"), ["node", "size"]))
-    per_shingle = postings.groupBy("shingle").agg(
-        F.mode("group", deterministic=True).alias("leader"),
+    per_group = postings.groupBy("shingle", "group").agg(
+        F.count("*").alias("members"), F.min("size").alias("size"), F.max("room").alias("room")
+    )
+    per_shingle = per_group.groupBy("shingle").agg(
+        F.max_by("group", F.struct("members", "group")).alias("leader"),
         F.min("size").alias("least_size"),
         F.max("room").alias("most_room"),
     )

@@ -59,7 +59,7 @@ def with_both_ends(edges: DataFrame, facts: DataFrame, name: str) -> DataFrame:
 
 
 def unsettled_members(stars: DataFrame, roots: DataFrame) -> DataFrame:
-    """(`bucket`, `node`, `group`) for the buckets in which a link could still join two groups.
+    """Each `node`, with its `group`, of the buckets in which a link could still join two groups.
 
     A hub has been compared with its whole bucket, so it is left out.
     """
@@ -68,7 +68,7 @@ def unsettled_members(stars: DataFrame, roots: DataFrame) -> DataFrame:
     )
     is_mixed = (F.min("group") != F.max("group")).alias("is_mixed")
     mixed = stage(members.groupBy("bucket").agg(is_mixed).where("is_mixed"))
-    return members.join(mixed, "bucket", "left_semi")
+    return members.join(mixed, "bucket", "left_semi").drop("bucket").distinct()
 
 
 def with_components(rows: DataFrame, roots: DataFrame) -> DataFrame:

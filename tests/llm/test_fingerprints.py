@@ -3,11 +3,14 @@ import random
 import numpy as np
 import pyarrow as pa
 import pytest
+from hypothesis import given, settings
+from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from chandlery.llm.fingerprints import find_edited_copies, fingerprint, likeness
 from chandlery.llm.kernels import edit_embedding
 from chandlery.llm.kernels.arrays import code_points
+from chandlery.llm.kernels.edit_distance import bounded_distance, gram_sets
 from chandlery.session import small_frame
 from tests.llm.corpus import by_id, documents, prose
 
@@ -35,6 +38,21 @@ def test_the_batched_walks_equal_a_walk_coin_by_coin():
         assert found[walk, text].tolist() == stays
 
 
+@settings(max_examples=1_000, deadline=None)
+@given(st.text("ab😀", max_size=25), st.text("ab😀", max_size=25), st.integers(0, 30))
+def test_the_bounded_distance_equals_the_full_table_and_bounds_the_lost_grams(one, other, limit):
+    row = list(range(len(other) + 1))
+    for i, a in enumerate(one, start=1):
+        above, row = row, [i]
+        for j, b in enumerate(other):
+            row.append(min(above[j] + (a != b), above[j + 1] + 1, row[j] + 1))
+
+    ones, others = gram_sets(pa.array([one, other]), 3).field("shingles").to_pylist()
+
+    assert bounded_distance(one, other, limit) == (row[-1] if row[-1] <= limit else None)
+    assert len(set(ones) & set(others)) >= max(len(one), len(other)) + 2 - 3 * row[-1]
+
+
 def test_a_fingerprint_does_not_depend_on_the_texts_around_it():
     texts = ["", "\x00", "a", "b", "😀", prose(30, 0), prose(5000, 1)]
 
