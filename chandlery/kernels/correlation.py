@@ -43,13 +43,13 @@ def correlate(left: Tile, right: Tile, least_hours: int) -> tuple[np.ndarray, np
             (p, a), (q, b) = (tile.dense(shared[start:][:_SLAB_HOURS]) for tile in (left, right))
             sums += [p @ q.T, a @ q.T, p @ b.T, (a * a) @ q.T, p @ (b * b).T, a @ b.T]
         x_scatter, y_scatter = xx - x * x / count, yy - y * y / count
-        result = (xy - x * y / count) / np.sqrt(x_scatter * y_scatter)
+        result = (xy - x * y / count) / (np.sqrt(x_scatter) * np.sqrt(y_scatter))
 
     exists = (count >= least_hours) & (xx > 0) & (yy > 0)
     if left is right:
         np.fill_diagonal(exists, False)
-    doubtful = (x_scatter < _ILL_CONDITIONED * xx) | (y_scatter < _ILL_CONDITIONED * yy)
-    for i, j in np.argwhere(exists & doubtful):
+    is_sound = (x_scatter > _ILL_CONDITIONED * xx) & (y_scatter > _ILL_CONDITIONED * yy)
+    for i, j in np.argwhere(exists & ~is_sound):
         result[i, j] = _pearson(left.series(i), right.series(j))
     return np.where(exists, result.clip(-1, 1), np.nan), count.astype(np.int64)
 
@@ -89,3 +89,12 @@ def spanning_links(left: Tile, right: Tile, linked: np.ndarray) -> pa.Table:
         members += others
         firsts += [first] * len(others)
     return pa.table([members, firsts], schema=pa.schema({"node": "string", "other": "string"}))
+
+
+def _pearson(one: tuple[np.ndarray, np.ndarray], other: tuple[np.ndarray, np.ndarray]) -> float:
+    """One pair's correlation from centred returns, or NaN if either is constant where they meet."""
+    _, *common = np.intersect1d(one[0], other[0], assume_unique=True, return_indices=True)
+    sides = [returns[places] for (_, returns), places in zip((one, other), common, strict=True)]
+    if any(np.ptp(side) == 0 for side in sides):
+        return np.nan
+    return np.corrcoef([(side - side[0]) / np.ptp(side) for side in sides])[0, 1]

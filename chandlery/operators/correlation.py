@@ -7,7 +7,7 @@ reduced to one value per hour first, so the calendar bounds its vector.
 """
 
 from collections.abc import Callable
-from math import ceil
+from math import ceil, sqrt
 
 import numpy as np
 import pyarrow as pa
@@ -105,29 +105,47 @@ def _over_tile_pairs(
     reduce_pair: Callable[[Tile, Tile], pa.Table],
     schema: str,
 ) -> DataFrame:
-    """Call `reduce_pair` once for every two tiles, and once for each tile with itself.
+    """Call `reduce_pair` for every two tiles that overlap in time, and for each tile with itself.
 
-    Symbols that were listed at about the same time share a tile, which keeps its hours few.
+    Symbols that were listed at about the same time share a tile, which keeps its hours few. Tiles
+    are small enough to give every core a pair.
     """
     returns = returns.where(f"size(hours) >= {least_hours}")
-    spans = stage(returns.selectExpr("symbol", "array_min(hours) AS listed", "size(hours) AS size"))
-    symbols, longest = spans.agg(F.count("*"), F.max("size")).first()
-    size = max(1, min(tile_symbols, _TILE_RETURNS // (longest or 1)))
-    tile_count = max(1, ceil(symbols / size))
-    tiles = with_running_totals(spans, ["listed", "symbol"], number=F.lit(1)).select(
-        "symbol", ((F.col("number") - 1) / size).cast("int").alias("tile")
+    spans = stage(
+        returns.selectExpr(
+            "symbol", "array_min(hours) AS first", "array_max(hours) AS last", "size(hours) AS size"
+        )
     )
+    symbols, longest = spans.agg(F.count("*"), F.max("size")).first()
+    fewest_tiles = sqrt(2 * returns.sparkSession.sparkContext.defaultParallelism)
+    size = max(1, min(tile_symbols, _TILE_RETURNS // (longest or 1), ceil(symbols / fewest_tiles)))
+    numbered = with_running_totals(spans, ["first", "symbol"], exclusive=True, number=F.lit(1))
+    tiles = stage(numbered.withColumn("tile", (F.col("number") / size).cast("int")))
 
     def reduce_group(key: tuple, members: pa.Table) -> pa.Table:
         is_left = members["tile"].to_numpy() == key[0].as_py()
         left = Tile(members.filter(is_left))
         return reduce_pair(left, left if is_left.all() else Tile(members.filter(~is_left)))
 
+    pair = ["left_tile", "right_tile"]
+    routes = _overlapping(tiles, ceil(symbols / size), least_hours).withColumn(
+        "tile", F.explode(F.array_distinct(F.array(*pair)))
+    )
     return (
-        returns.join(tiles, "symbol")
-        .withColumn("partner", F.explode(F.sequence(F.lit(0), F.lit(tile_count - 1))))
-        .withColumn("left_tile", F.least("tile", "partner"))
-        .withColumn("right_tile", F.greatest("tile", "partner"))
-        .groupBy("left_tile", "right_tile")
+        returns.join(tiles.select("symbol", "tile"), "symbol")
+        .join(routes, "tile")
+        .groupBy(*pair)
         .applyInArrow(reduce_group, schema)
     )
+
+
+def _overlapping(tiles: DataFrame, count: int, least_hours: int) -> DataFrame:
+    """The pairs of tiles of which the later begins at least `least_hours` before the other ends."""
+    spans = tiles.groupBy("tile").agg(F.min("first").alias("first"), F.max("last").alias("last"))
+    later = F.explode(F.sequence("tile", F.lit(count - 1))).alias("right_tile")
+    return (
+        spans.select(F.col("tile").alias("left_tile"), "last", later)
+        .join(spans.selectExpr("tile AS right_tile", "first"), "right_tile")
+        .where(F.col("last") - F.col("first") + 1 >= least_hours)
+        .select("left_tile", "right_tile")
+    )
