@@ -2,10 +2,10 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from chandlery.functions.columns import named
+from chandlery.functions.columns import Columns, named
 from chandlery.functions.windows import earlier, so_far
 from chandlery.scratch import stage
 from chandlery.session import chunk_rows
@@ -39,17 +39,23 @@ def first_rows(
     return kept if rank else kept.drop(number)
 
 
-def with_running_totals(rows: DataFrame, order: Order, **terms: Column) -> DataFrame:
+def with_running_totals(
+    rows: DataFrame, order: Order, exclusive: bool = False, **terms: Column
+) -> DataFrame:
     """Add the running sum of each non-null term down the whole table. `order` must be unique.
 
-    A table longer than one chunk is cut into ranges, which are summed in parallel and offset by
-    the totals of the ranges before them.
+    With `exclusive`, a row's own term is left out. A table longer than one chunk is cut into
+    ranges, which are summed in parallel and offset by the totals of the ranges before them.
     """
     rows = stage(rows)
     sums = {name: F.sum(term) for name, term in terms.items()}
+
+    def running(along: WindowSpec) -> Columns:
+        frame = earlier(along) if exclusive else so_far(along)
+        return {name: F.zeroifnull(total.over(frame)) for name, total in sums.items()}
+
     if rows.count() <= chunk_rows(rows.sparkSession):
-        frame = so_far(Window.orderBy(*order))
-        return rows.withColumns({name: total.over(frame) for name, total in sums.items()})
+        return rows.withColumns(running(Window.orderBy(*order)))
 
     # The bounds of the ranges are sampled, so staging is what keeps them fixed.
     ranges = stage(rows.repartitionByRange(*order).withColumn("range_id", F.spark_partition_id()))
@@ -60,6 +66,6 @@ def with_running_totals(rows: DataFrame, order: Order, **terms: Column) -> DataF
         .agg(*named(sums))
         .select("range_id", F.struct(*named(offsets)).alias("offsets"))
     )
-    frame = so_far(Window.partitionBy("range_id").orderBy(*order))
-    totals = {name: F.col("offsets")[name] + total.over(frame) for name, total in sums.items()}
+    in_range = running(Window.partitionBy("range_id").orderBy(*order))
+    totals = {name: F.col("offsets")[name] + total for name, total in in_range.items()}
     return ranges.join(per_range, "range_id").withColumns(totals).drop("range_id", "offsets")

@@ -5,10 +5,10 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from chandlery.functions.windows import so_far
+from chandlery.functions.windows import whole
+from chandlery.operators.candles import day_ends
 from chandlery.operators.joins import lookup
 from chandlery.operators.ordering import with_running_totals
-from chandlery.operators.risk import daily_profits
 from chandlery.parameters import DEFAULT_CAPITAL
 from chandlery.schema import KEY
 from chandlery.scratch import stage
@@ -27,9 +27,8 @@ def chained_equity(
     turns = [F.nullifzero(listed).asc_nulls_last(), "symbol"]
     curves = stage(accounts.selectExpr(*KEY, "pnl", "realised + unrealised AS own_profit"))
     results = curves.groupBy("symbol").agg(F.zeroifnull(F.sum("pnl")).alias("result"))
-    openings = with_running_totals(results, turns, so_far=F.col("result")).select(
-        "symbol", (F.col("so_far") - F.col("result") + capital).alias("opening_cash")
-    )
+    carried = with_running_totals(results, turns, exclusive=True, carried=F.col("result"))
+    openings = carried.select("symbol", (F.col("carried") + capital).alias("opening_cash"))
     return lookup(curves, openings).selectExpr(
         *KEY, "opening_cash", "opening_cash + own_profit AS value"
     )
@@ -38,27 +37,27 @@ def chained_equity(
 def daily_equity(accounts: DataFrame, capital: float = DEFAULT_CAPITAL) -> DataFrame:
     """The value of all accounts at the end of each day on which any symbol has a bar.
 
-    An account counts from its first day on, at its latest value. Summing daily changes gives that
-    without filling in idle days, and leaves one row per day for the running sums.
+    An account counts from its first day on, and its latest value is repeated on its idle days. Each
+    day is summed afresh, so an extreme value spoils no later one. The windows see one row per day.
     """
-    days = (
-        daily_profits(accounts, capital)
-        .groupBy("bar_date")
+    ends = stage(day_ends(accounts.select(*KEY, "value")))
+    by_date = Window.orderBy("bar_date")
+    numbering = {"day": F.row_number().over(by_date), "days": F.count("*").over(whole(by_date))}
+    calendar = ends.select("bar_date").distinct().withColumns(numbering)
+    next_active = F.lead("day").over(Window.partitionBy("symbol").orderBy("day"))
+    totals = (
+        lookup(ends, calendar, ["bar_date"])
+        .withColumn("until", F.coalesce(next_active - 1, "days"))
+        .select("value", F.posexplode(F.sequence("day", "until")).alias("days_idle", "day"))
+        .groupBy("day")
         .agg(
-            F.count("*").alias("active_symbols"),
-            F.count_if("is_first_day").alias("opened"),
-            F.sum("profit").alias("profit"),
+            F.count("*").alias("symbol_count"),
+            F.count_if(F.col("days_idle") == 0).alias("active_symbols"),
+            F.sum("value").alias("total_value"),
+            F.sum(F.col("value") - capital).alias("total_pnl"),
         )
     )
-    to_date = so_far(Window.orderBy("bar_date"))
-    symbols, profit = F.sum("opened").over(to_date), F.sum("profit").over(to_date)
-    return days.select(
-        "bar_date",
-        symbols.alias("symbol_count"),
-        "active_symbols",
-        (symbols * capital + profit).alias("total_value"),
-        profit.alias("total_pnl"),
-    )
+    return calendar.join(totals, "day").drop(*numbering)
 
 
 def exposure(ledger: DataFrame, capital: float = DEFAULT_CAPITAL) -> DataFrame:
