@@ -1,28 +1,21 @@
 """Sharing a limited number of positions among all symbols, first come, first served.
 
-Each decision depends on all earlier ones, but only through the exit times of the few positions
-that hold a place. So the timeline is cut into chunks, which are decided in parallel from a guess
-at those times. A chunk whose guess the earlier chunks then contradict is decided again. Every
-pass settles at least the earliest such chunk, and a wrong guess is usually forgotten within one.
+Which free place a position takes changes no decision, so let it take the first. Then the first
+place is independent of the others: it goes to the earliest candidate, then to the earliest that
+enters once that one has left, and so on. That is a chain of successors. The second place follows
+the same chain among the candidates that the first one missed, and so do all further places.
 """
 
-import heapq
+from functools import partial
 
-import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from chandlery.functions.times import epoch_micros
-from chandlery.kernels.allocation import admit
-from chandlery.operators.chunking import CHUNK
-from chandlery.operators.ordering import first_rows
-from chandlery.operators.series import Series
-from chandlery.scratch import stage
+from chandlery.operators.chains import chain_from_zero
+from chandlery.operators.ordering import first_rows, with_running_totals
+from chandlery.scratch import stage, stage_result
 
-_NEVER = 2**63 - 1
-
-# For each chunk, the exit times of the positions that hold a place when it begins.
-Openings = dict[int, list[int]]
+_TRADE = ["symbol", "entry_ts"]
 
 
 def allocate(trades: DataFrame, places: int = 5) -> DataFrame:
@@ -30,64 +23,35 @@ def allocate(trades: DataFrame, places: int = 5) -> DataFrame:
 
     Candidates come in order of entry, then symbol. A refused one is skipped whole, and its `pnl`
     becomes null. Of those entering at one time only the first `places` can ever be accepted, so
-    the rest are refused without a look, and the work left is bounded by the calendar.
+    the rest are refused without a look.
     """
-    trades = stage(trades.select("symbol", "entry_ts", "exit_ts", "pnl"))
-    contenders = first_rows(trades, ["entry_ts"], ["symbol"], places).select(
-        F.lit(0).alias("portfolio"),
-        "symbol",
-        "entry_ts",
-        epoch_micros(F.col("entry_ts")).alias("enters"),
-        F.coalesce(epoch_micros(F.col("exit_ts")), F.lit(_NEVER)).alias("leaves"),
-    )
-    timeline = Series.of(stage(contenders), keys=["portfolio"], order="entry_ts")
-    if timeline.is_split:
-        decided = _decide_until_consistent(stage(timeline.rows), places)
-    else:
-        decided = _decide(timeline.rows.withColumnRenamed("portfolio", CHUNK), places, {})
-
-    admitted = decided.where("accepted").select("symbol", "entry_ts", "accepted")
-    return trades.join(admitted, ["symbol", "entry_ts"], "left").select(
-        "symbol",
-        "entry_ts",
+    trades = stage(trades.select(*_TRADE, "exit_ts", "pnl"))
+    waiting = contenders = stage(first_rows(trades.drop("pnl"), ["entry_ts"], ["symbol"], places))
+    for _ in range(places):
+        waiting = stage_result(trades.sparkSession, partial(_missed_by_one_place, waiting))
+
+    admitted = contenders.join(waiting, _TRADE, "left_anti").selectExpr(*_TRADE, "true AS accepted")
+    return trades.join(admitted, _TRADE, "left").select(
+        *_TRADE,
         "exit_ts",
         F.isnotnull("accepted").alias("accepted"),
         F.when(F.col("accepted"), F.col("pnl")).alias("pnl"),
     )
 
 
-def _decide(contenders: DataFrame, places: int, openings: Openings) -> DataFrame:
-    def decide_chunk(key: tuple, chunk: pa.Table) -> pa.Table:
-        chunk = chunk.sort_by([("enters", "ascending"), ("symbol", "ascending")])
-        times = chunk["enters"].to_numpy(), chunk["leaves"].to_numpy()
-        accepted = admit(*times, places, openings.get(key[0].as_py(), []))
-        return chunk.append_column("accepted", pa.array(accepted))
-
-    schema = contenders.schema.toNullable().add("accepted", "boolean")
-    return contenders.groupBy(CHUNK).applyInArrow(decide_chunk, schema)
-
+def _missed_by_one_place(candidates: DataFrame) -> DataFrame:
+    """The entries before a candidate's entry number it, and those before its exit its successor.
 
-def _decide_until_consistent(contenders: DataFrame, places: int) -> DataFrame:
-    assumed: Openings = {}
-    decided = stage(_decide(contenders, places, assumed))
-    while True:
-        actual = _openings(decided, places)
-        wrong = [chunk for chunk, exits in actual.items() if exits != assumed.get(chunk, [])]
-        if not wrong:
-            return decided
-        assumed = actual
-        is_wrong = F.col(CHUNK).isin(wrong)
-        redone = _decide(contenders.where(is_wrong), places, assumed)
-        decided = stage(decided.where(~is_wrong).unionByName(redone))
-
-
-def _openings(decided: DataFrame, places: int) -> Openings:
-    """What the decisions so far leave open at each chunk's start, from a few times per chunk."""
-    exits = F.collect_list(F.when(F.col("accepted"), F.col("leaves")))
-    latest_exits = F.slice(F.sort_array(exits, asc=False), 1, places)
-    summaries = decided.groupBy(CHUNK).agg(F.min("enters"), latest_exits)
-    openings, held = {}, []
-    for chunk, begins, own_exits in sorted(summaries.collect()):
-        openings[chunk] = [leaves for leaves in held if leaves > begins]
-        held = heapq.nlargest(places, held + own_exits)
-    return openings
+    An exit frees its place for an entry at the same time, and a position without one never does.
+    """
+    is_entry, before = F.col("is_entry"), F.col("entries_before")
+    events = candidates.withColumn("is_entry", F.explode(F.lit([True, False])))
+    time = F.when(is_entry, F.col("entry_ts")).otherwise(F.col("exit_ts"))
+    in_turn = [time.asc_nulls_last(), "is_entry", *_TRADE]
+    steps = stage(
+        with_running_totals(events, in_turn, exclusive=True, entries_before=is_entry.cast("int"))
+        .groupBy(*candidates.columns)
+        .agg(F.min(before).alias("node"), F.max(before).alias("successor"))
+    )
+    served = chain_from_zero(steps, candidates.count())
+    return steps.join(served, "node", "left_anti").select(candidates.columns)
