@@ -1,18 +1,16 @@
 """Telling an edge from luck: a confidence interval for the mean profit per trade."""
 
 import math
+from itertools import accumulate
 
-import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from chandlery.kernels.bootstrap import resampled_sums
+from chandlery.functions.columns import sum_of
 from chandlery.scratch import stage
-from chandlery.session import chunk_rows
 
-# Strata smaller than this would differ enough from one another to narrow the interval.
-_SMALLEST_STRATUM = 1_000
-_MANTISSA_BITS = 52
+# A Poisson weight with mean 1 exceeds this less than once in 10**14 draws.
+_LARGEST_WEIGHT = 16
 
 
 def expectancy_interval(
@@ -20,35 +18,41 @@ def expectancy_interval(
 ) -> DataFrame:
     """The mean profit of the closed `trades`, with a bootstrap percentile interval around it.
 
-    Trades are hashed into strata of about one chunk, and each task resamples its own. Sums are
-    rounded to a common binary grid, on which addition is exact, so the result does not depend
-    on the order or the partitioning of the input.
+    Each resample takes every trade a Poisson number of times, drawn from a hash of the trade's
+    identity (Chamandy et al., "Estimating Uncertainty for Massive Data Streams", 2012). A task
+    sums its own trades and passes on one row per resample, so the method and the result are the
+    same at any size and under any partitioning.
     """
-    trades = stage(trades.select(F.xxhash64("symbol", "entry_ts").alias("identity"), "pnl"))
+    identity = F.xxhash64("symbol", "entry_ts", F.lit(seed)).alias("identity")
+    trades = stage(trades.select(identity, "pnl"))
     count, least, greatest = trades.agg(F.count("*"), F.min("pnl"), F.max("pnl")).first()
-    strata = max(1, math.ceil(count / max(chunk_rows(trades.sparkSession), _SMALLEST_STRATUM)))
-    _, largest_exponent = math.frexp(count * max(abs(least), abs(greatest)) if count else 0.0)
-    grid = math.ldexp(1.0, largest_exponent - _MANTISSA_BITS)
-
-    def resample(key: tuple, stratum: pa.Table) -> pa.Table:
-        sums = resampled_sums(stratum["pnl"].to_numpy(), resamples, (seed, key[0].as_py()))
-        return pa.table({"resample": range(len(sums)), "total": (sums / grid).round() * grid})
 
+    is_drawn, tail = F.col("resample") > 0, (1 - confidence) / 2
     means = (
-        trades.select(F.pmod("identity", F.lit(strata)).alias("stratum"), "pnl")
-        .groupBy("stratum")
-        .applyInArrow(resample, "resample bigint, total double")
+        trades.withColumn("resample", F.explode(F.sequence(F.lit(0), F.lit(resamples))))
+        .withColumn("draw", F.xxhash64("identity", "resample"))
+        .withColumn("weight", F.when(is_drawn, _poisson(F.col("draw"))).otherwise(1))
         .groupBy("resample")
-        .agg(F.try_divide(F.sum("total"), F.lit(count)).alias("mean"))
+        .agg(F.try_divide(F.sum(F.expr("weight * pnl")), F.sum("weight")).alias("mean"))
     )
-    is_drawn, tail = F.col("resample") > 0, (1 - confidence) / 2
     estimates = {
         "expectancy": F.max(F.when(~is_drawn, F.col("mean"))),
         "ci_low": F.percentile(F.when(is_drawn, F.col("mean")), tail),
         "ci_high": F.percentile(F.when(is_drawn, F.col("mean")), 1 - tail),
     }
     within_range = [
-        F.least(F.greatest(estimate, F.lit(least)), F.lit(greatest)).alias(name)
+        F.least(F.greatest(_steadied(estimate), F.lit(least)), F.lit(greatest)).alias(name)
         for name, estimate in estimates.items()
     ]
     return means.agg(F.lit(count).cast("long").alias("total_trades"), *within_range)
+
+
+def _poisson(draw: Column) -> Column:
+    """A Poisson count with mean 1, from a uniform 64-bit number."""
+    chances = accumulate(math.exp(-1) / math.factorial(count) for count in range(_LARGEST_WEIGHT))
+    return sum_of((draw > int((chance - 0.5) * 2**64)).cast("int") for chance in chances)
+
+
+def _steadied(value: Column) -> Column:
+    """`value` to twelve digits, without those that depend on the order of addition."""
+    return F.format_string("%.11e", value).try_cast("double")

@@ -10,8 +10,8 @@ from chandlery.operators.bootstrap import expectancy_interval
 from chandlery.queries import accounting, screens, store
 from chandlery.queries.accounting_sql import CLOSED_TRADES
 from chandlery.queries.indicators_sql import SMOOTHED_BARS
-from chandlery.session import small_frame
-from tests.support import about, hour, run_sql
+from chandlery.session import CHUNK_ROWS, small_frame
+from tests.support import about, hour, run_sql, settings
 
 MEASURES = ("rsi", "intensity", "vsa_momentum")
 
@@ -69,13 +69,14 @@ def test_the_feeds_interval_matches_a_plain_bootstrap(spark, awkward_dir):
     assert_is_bootstrap_interval(accounting.expectancy_interval(spark, awkward_dir).first(), pnls)
 
 
-def test_strata_give_the_same_interval_under_any_partitioning(spark, as_if_huge):
+def test_the_interval_is_the_same_under_any_partitioning_and_chunk_size(spark):
     pnls = np.random.default_rng(1).lognormal(3, 1.5, 4_000) - 50
     trades = trades_of(spark, pnls.tolist())
     row = expectancy_interval(trades).first()
 
     assert_is_bootstrap_interval(row, pnls)
-    assert expectancy_interval(trades.repartition(3)).first() == row
+    with settings(spark, {CHUNK_ROWS: 90}):
+        assert expectancy_interval(trades.repartition(3)).first() == row
 
 
 @pytest.mark.parametrize("pnls, mean", [([], None), ([0.1], 0.1), ([0.1] * 3, 0.1)])
