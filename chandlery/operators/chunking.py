@@ -6,6 +6,7 @@ names its chunk. The estimate never falls as time advances, so chunks are consec
 """
 
 from collections.abc import Sequence
+from math import isqrt
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -24,20 +25,32 @@ _CROWDED_CHUNKS = 4
 
 def cut_into_chunks(
     rows: DataFrame, keys: Sequence[str], order: str, version: str | None, limit: int
-) -> DataFrame:
+) -> DataFrame | None:
     """Add `chunk`: 0 for series of at most `limit` rows, and rising from 1 along longer ones.
 
-    If a cell is crowded, copies of a bar are first merged by a map-side aggregation, and the rows
-    are counted again in finer cells.
+    Returns None if no series is longer. One scan of the keys and the order gives both the lengths
+    and the cells. If a cell is crowded, copies of a bar are first merged by a map-side aggregation,
+    and the rows are counted again in finer cells.
     """
     position = F.col(order)
     cell, fine_cell = _cells(rows, order, limit)
-    cells = _count_cells(rows, keys, position, cell, limit)
-    if not cells.where(F.col("cell_rows") > _CROWDED_CHUNKS * limit).isEmpty():
-        if version is not None:
-            rows = stage(latest_rows(rows, [*keys, order], version))
-        cell = fine_cell
-        cells = _count_cells(rows, keys, position, cell, limit)
+    counts = _count_cells(rows, keys, position, cell).persist()
+    try:
+        lengths = counts.groupBy(*keys).agg(F.sum("cell_rows").alias("length"))
+        longest = lengths.orderBy(F.desc("length")).first()
+        if longest is None or longest.length <= limit:
+            return None
+        # Chunks grow with the square root of a huge series, and so does the number of them.
+        limit = max(limit, isqrt(longest.length))
+        if counts.where(F.col("cell_rows") > _CROWDED_CHUNKS * limit).isEmpty():
+            cells = _paced(counts, keys, limit)
+        else:
+            if version is not None:
+                rows = stage(latest_rows(rows, [*keys, order], version))
+            cell = fine_cell
+            cells = _paced(_count_cells(rows, keys, position, cell), keys, limit)
+    finally:
+        counts.unpersist()
 
     place = F.col("rows_before") + F.floor(F.col("pace") * _into_cell(position))
     return (
@@ -58,24 +71,24 @@ def _cells(rows: DataFrame, order: str, limit: int) -> tuple[Column, Column]:
     if not isinstance(rows.schema[order].dataType, IntegralType):
         return day_of(position), bucket_start(position, "1m")
     first, last, count = rows.agg(F.min(position), F.max(position), F.count("*")).first()
-    spacing = max((last - first) / count, 1)
+    spacing = max((last - first) / count, 1) if count else 1
     return F.floor(position / (limit * spacing)), F.floor(position / limit)
 
 
-def _count_cells(
-    rows: DataFrame, keys: Sequence[str], position: Column, cell: Column, limit: int
-) -> DataFrame:
+def _count_cells(rows: DataFrame, keys: Sequence[str], position: Column, cell: Column) -> DataFrame:
+    return rows.groupBy(*keys, cell.alias("cell")).agg(
+        F.count("*").alias("cell_rows"),
+        F.min(position).alias("cell_first"),
+        F.max(position).alias("cell_last"),
+    )
+
+
+def _paced(counts: DataFrame, keys: Sequence[str], limit: int) -> DataFrame:
     """One row per cell of each long series, with the rows before it and its own rows' pace."""
     along = Window.partitionBy(*keys).orderBy("cell")
     span = _into_cell(F.col("cell_last"))
     return stage(
-        rows.groupBy(*keys, cell.alias("cell"))
-        .agg(
-            F.count("*").alias("cell_rows"),
-            F.min(position).alias("cell_first"),
-            F.max(position).alias("cell_last"),
-        )
-        .withColumns(
+        counts.withColumns(
             {
                 "rows_before": F.zeroifnull(F.sum("cell_rows").over(earlier(along))),
                 "series_rows": F.sum("cell_rows").over(whole(along)),

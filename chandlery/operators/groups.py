@@ -13,7 +13,7 @@ from chandlery.functions.columns import all_of
 _IS_FIRST = "is_first_of_group"
 # Results go back in bursts of this size. Sent one by one, they would keep the worker's connection
 # full in both directions, and in that state a single dropped packet can stall the task.
-_BURST_BYTES = 256 * 2**20
+_BURST_BYTES = 8 * 2**20
 
 
 def map_groups(

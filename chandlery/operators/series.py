@@ -17,7 +17,6 @@ from __future__ import annotations
 
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass, replace
-from math import isqrt
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
@@ -60,13 +59,8 @@ class Series:
         """
         if isinstance(rows, Series):
             return rows
-        longest = rows.groupBy(*keys).count().orderBy(F.desc("count")).first()
-        length = 0 if longest is None else longest["count"]
-        # Chunks grow with the square root of a huge series, and so does the number of them.
-        limit = max(chunk_rows(rows.sparkSession), isqrt(length))
-        if length > limit:
-            rows = cut_into_chunks(rows, keys, order, version, limit)
-        return Series(rows, tuple(keys), order, length > limit, version)
+        cut = cut_into_chunks(rows, keys, order, version, chunk_rows(rows.sparkSession))
+        return Series(rows if cut is None else cut, tuple(keys), order, cut is not None, version)
 
     @property
     def partition(self) -> list[str]:
@@ -113,14 +107,22 @@ class Series:
         return self._settle(self.rows)
 
     def bars_in_context(self, before: int, after: int = 0) -> DataFrame:
-        """The bars, each chunk padded with its neighbouring bars, which `is_context` marks."""
-        context = self._in_first_chunk(self.history)
-        if self.is_split and (before or after):
-            context = stacked(context, self._neighbours(before, after))
+        """The bars, each chunk padded with its neighbouring bars, which `is_context` marks.
+
+        A series that was cut is typed and rid of its repeats once. The neighbours and all later
+        passes read that copy, and not the input.
+        """
         rows = self.rows.withColumn(IS_CONTEXT, F.lit(False))
-        if context is not None:
-            rows = stacked(rows, context.withColumn(IS_CONTEXT, F.lit(True)))
-        return self._settle(rows)
+        if (history := self._in_first_chunk(self.history)) is not None:
+            rows = stacked(rows, history.withColumn(IS_CONTEXT, F.lit(True)))
+        bars = self._settle(rows)
+        if not (self.is_split and (before or after)):
+            return bars
+        number = F.row_number().over(self.window)
+        size = F.count("*").over(whole(self.window))
+        ranked = stage(bars.withColumns({"from_start": number, "from_end": size - number + 1}))
+        neighbours = self._neighbours(ranked, before, after).withColumn(IS_CONTEXT, F.lit(True))
+        return ranked.unionByName(neighbours).drop("from_start", "from_end")
 
     def saved(self, *columns: Column | str) -> DataFrame | None:
         """The given columns of an earlier run's state, if there is one, as the rows of chunk 0."""
@@ -183,27 +185,19 @@ class Series:
             rows = rows.where(_IS_USABLE).drop(_IS_USABLE)
         return rows
 
-    def _neighbours(self, before: int, after: int) -> DataFrame:
+    def _neighbours(self, ranked: DataFrame, before: int, after: int) -> DataFrame:
         """Copies of the bars next to each chunk, labelled with the chunk that needs them."""
-        bars = self._settle(stacked(long_series(self.rows), self._in_first_chunk(self.history)))
-        number = F.row_number().over(self.window)
-        size = F.count("*").over(whole(self.window))
-        ranked = bars.withColumns({"from_start": number, "from_end": size - number + 1})
-        edges = stage(ranked.where((F.col("from_end") <= before) | (F.col("from_start") <= after)))
-
-        preceding = self._hand_on(edges, "from_end", before, F.asc(CHUNK)) if before else None
-        following = self._hand_on(edges, "from_start", after, F.desc(CHUNK)) if after else None
-        neighbours = stage(stacked(preceding, following).drop("from_start", "from_end"))
-        if _IS_USABLE in self.rows.columns:
-            return neighbours.withColumn(_IS_USABLE, F.lit(True))
-        return neighbours
+        bars = ranked.where((F.col(CHUNK) > 0) | F.col(IS_CONTEXT))
+        preceding = self._hand_on(bars, "from_end", before, F.asc(CHUNK)) if before else None
+        following = self._hand_on(bars, "from_start", after, F.desc(CHUNK)) if after else None
+        return stage(stacked(preceding, following))
 
-    def _hand_on(self, edges: DataFrame, depth: str, count: int, direction: Column) -> DataFrame:
+    def _hand_on(self, bars: DataFrame, depth: str, count: int, direction: Column) -> DataFrame:
         """Copy edge bars to every chunk within `count` bars, past chunks shorter than that.
 
         Only chunk sizes pass through the per-series window; the bars are routed by a join.
         """
-        edges = edges.where(F.col(depth) <= count)
+        edges = bars.where(F.col(depth) <= count)
         along = Window.partitionBy(*self.keys).orderBy(direction)
         within_reach = along.orderBy("reach").rangeBetween(Window.currentRow, count - 1)
         routes = (
