@@ -43,11 +43,8 @@ class MovingAverages(Indicator):
         return max(self.lengths) - 1
 
     def steps(self, along: WindowSpec) -> list[Columns]:
-        close = F.col("close")
-        scaled = close * TICKS_PER_UNIT
-        on_grid = F.when(F.rint(scaled) / TICKS_PER_UNIT == close, F.rint(scaled))
         # A sum skips a null but is spoiled by NaN, which saves counting each window's values.
-        ticks = F.coalesce(on_grid, scaled, F.lit(math.nan))
+        ticks = F.coalesce(in_ticks(F.col("close")), F.lit(math.nan))
 
         pieces, totals = {"bar_number": F.row_number().over(along)}, {}
         for length in self.lengths:
@@ -101,6 +98,12 @@ class Crosses(MovingAverages):
         return {"fast_medium": (fast, medium), "medium_slow": (medium, slow)}
 
 
+def in_ticks(price: Column) -> Column:
+    """The price in ticks, which is a whole number if the price lies on their grid."""
+    scaled = price * TICKS_PER_UNIT
+    return F.when(F.rint(scaled) / TICKS_PER_UNIT == price, F.rint(scaled)).otherwise(scaled)
+
+
 def _pieces(length: int) -> list[tuple[int, int]]:
     """Cover `length` bars with short windows, each given as (bars back, size)."""
     size = max(_PIECE_BARS, math.ceil(length / _MOST_PIECES))

@@ -18,17 +18,31 @@ from chandlery.kernels.smoothing import Smoothed
 from chandlery.parameters import StrategyParams
 
 
+def windows_of(params: StrategyParams) -> set[tuple[str, int]]:
+    """The value and the length of every trailing window that a set needs."""
+    return {
+        *(("ticks", length) for length in (params.fast, params.medium, params.slow)),
+        *((move, params.rsi_length) for move in ("gain", "loss")),
+        *((measure, params.vsa_rolls) for measure in ("spread", "volume")),
+        ("close", params.bb_rolls),
+    }
+
+
 class SweepWork:
     """The `ChunkWork` of a sweep, over tradable bars that follow their context.
 
     Its result has the `kept` columns of each turn or entry signal, its `regime`, its
-    `entry_signal`, and as `variant` the index of the parameter set.
+    `entry_signal`, and as `variant` the index of the parameter set. Windows that are among the
+    chunk's `columns`, as `with_long_windows` names them, are taken from there.
     """
 
-    inputs = ("is_context", "high", "low", "close", "volume")
+    candle_inputs = ("high", "low", "close", "volume")
 
-    def __init__(self, sets: Sequence[StrategyParams], kept: Sequence[str]) -> None:
+    def __init__(
+        self, sets: Sequence[StrategyParams], kept: Sequence[str], columns: Sequence[str]
+    ) -> None:
         self.sets, self.kept = sets, list(kept)
+        self.inputs = ["close", *(name for name in columns if name not in kept)]
         self.alphas = {}
         for params in sets:
             rsi, vsa = params.rsi_length, params.vsa_rolls
@@ -36,15 +50,17 @@ class SweepWork:
             self.alphas |= {f"health{vsa}": 2 / (vsa + 1), f"trend{vsa}": 2 / (2 * vsa + 1)}
 
     def values(self, chunk: pa.Table) -> dict[str, np.ndarray]:
-        is_context, high, low, close, volume = (chunk[name].to_numpy() for name in self.inputs)
+        high, low, close, volume = (chunk[name].to_numpy() for name in self.candle_inputs)
+        is_context = chunk["is_context"].to_numpy()
         change = np.diff(close, prepend=np.nan)
         values = {}
         with np.errstate(all="ignore"):
             for length in {params.rsi_length for params in self.sets}:
-                values[f"gain{length}"] = _seeded(np.maximum(change, 0), length)
-                values[f"loss{length}"] = _seeded(np.maximum(-change, 0), length)
+                values[f"gain{length}"] = _seeded(chunk, "gain", np.maximum(change, 0), length)
+                values[f"loss{length}"] = _seeded(chunk, "loss", np.maximum(-change, 0), length)
             for length in {params.vsa_rolls for params in self.sets}:
-                agreement = _z_scores(high - low, length) + _z_scores(volume, length)
+                agreement = _z_scores(chunk, "spread", high - low, length)
+                agreement += _z_scores(chunk, "volume", volume, length)
                 values |= {f"health{length}": agreement / math.sqrt(2), f"trend{length}": close}
         return {name: column[~is_context] for name, column in values.items()}
 
@@ -54,8 +70,8 @@ class SweepWork:
         found = []
         with np.errstate(all="ignore"):
             ticks = _in_ticks(close)
-            total = cache(lambda length: trailing_sums(ticks, length))
-            band = cache(lambda length, k: _band_signals(close, length, k)[own])
+            total = cache(lambda length: _totals(chunk, ticks, length))
+            band = cache(lambda length, k: _band_signals(chunk, close, length, k)[own])
             for variant, params in enumerate(self.sets):
                 fast, medium, slow = params.fast, params.medium, params.slow
                 leads = _mean_exceeds(total(fast), fast, total(medium), medium)
@@ -74,8 +90,22 @@ class SweepWork:
         return pa.table(columns, [*self.kept, "variant", "regime", "entry_signal"])
 
 
-def _seeded(moves: np.ndarray, length: int) -> np.ndarray:
+def _totals(chunk: pa.Table, ticks: np.ndarray, length: int) -> np.ndarray:
+    if (given := f"ticks_{length}_total") in chunk.column_names:
+        return chunk[given].to_numpy()
+    return trailing_sums(ticks, length)
+
+
+def _moments(chunk: pa.Table, name: str, values: np.ndarray, length: int) -> Sequence[np.ndarray]:
+    if f"{name}_{length}_mean" in chunk.column_names:
+        return [chunk[f"{name}_{length}_{part}"].to_numpy() for part in ("mean", "deviation")]
+    return trailing_moments(values, length)
+
+
+def _seeded(chunk: pa.Table, name: str, moves: np.ndarray, length: int) -> np.ndarray:
     """The input of a Wilder average, which starts from the mean of the first `length` moves."""
+    if (given := f"{name}_{length}_mean") in chunk.column_names:
+        return np.where(chunk["bar_index"].to_numpy() > length, moves, chunk[given].to_numpy())
     seeded = np.full(len(moves), np.nan)
     if len(moves) > length:
         seeded[length:] = moves[length:]
@@ -83,8 +113,8 @@ def _seeded(moves: np.ndarray, length: int) -> np.ndarray:
     return seeded
 
 
-def _z_scores(values: np.ndarray, length: int) -> np.ndarray:
-    mean, deviation = trailing_moments(values, length)
+def _z_scores(chunk: pa.Table, name: str, values: np.ndarray, length: int) -> np.ndarray:
+    mean, deviation = _moments(chunk, name, values, length)
     return np.where(deviation > 0, (values - mean) / deviation, np.nan)
 
 
@@ -105,8 +135,8 @@ def _changes(values: np.ndarray) -> np.ndarray:
     return np.diff(values, prepend=values[:1])
 
 
-def _band_signals(close: np.ndarray, length: int, k: float) -> np.ndarray:
-    mean, deviation = trailing_moments(close, length)
+def _band_signals(chunk: pa.Table, close: np.ndarray, length: int, k: float) -> np.ndarray:
+    mean, deviation = _moments(chunk, "close", close, length)
     return np.where(close > mean + deviation * k, -1, close < mean - deviation * k)
 
 

@@ -9,23 +9,22 @@ from pyspark.sql import functions as F
 
 from chandlery.functions.numbers import rounded
 from chandlery.functions.times import week_start
-from chandlery.kernels.sweep import SweepWork
+from chandlery.indicators.moving_averages import in_ticks
+from chandlery.kernels.sweep import SweepWork, windows_of
 from chandlery.operators.candles import tradable
-from chandlery.operators.joins import stacked
+from chandlery.operators.long_windows import with_long_windows
 from chandlery.operators.ordering import first_rows
-from chandlery.operators.series import Series
+from chandlery.operators.series import IS_CONTEXT, Series
 from chandlery.operators.smoothing import smooth_chunks
 from chandlery.operators.statistics import summary_of_each
 from chandlery.operators.strategy import lookback
 from chandlery.operators.trades import closed_trades, ledger
 from chandlery.parameters import DEFAULT_CAPITAL, StrategyParams
-from chandlery.scratch import stage
-from chandlery.session import small_frame
+from chandlery.scratch import scratch_path, stage, staging_area
+from chandlery.session import chunk_rows, small_frame
 
 logger = logging.getLogger(__name__)
 
-# Parameter sets travel with the tasks, so their number is checked.
-MOST_SETS = 10_000
 # Sets that share one scan and shuffle of the candles. A task holds a few arrays for each.
 _SETS_PER_PASS = 64
 _TRADES = (
@@ -35,16 +34,13 @@ _TRADES = (
 
 def usable_sets(parameter_sets: DataFrame) -> dict[int, StrategyParams]:
     """The usable rows of a parameter table by `param_id`. The others are logged and skipped."""
-    rows = parameter_sets.take(MOST_SETS + 1)
-    if len(rows) > MOST_SETS:
-        raise ValueError(f"more than {MOST_SETS} parameter sets; sweep them in several runs")
     sets = {}
-    for row in sorted(rows, key=lambda row: row.param_id):
+    for row in parameter_sets.toLocalIterator():
         try:
             sets[row.param_id] = StrategyParams.from_record(row.asDict())
         except ValueError as problem:
             logger.warning("parameter set %s skipped: %s", row.param_id, problem)
-    return sets
+    return dict(sorted(sets.items()))
 
 
 def swept_trades(
@@ -53,7 +49,8 @@ def swept_trades(
     """The closed trades of every parameter set: `param_id`, `symbol`, both times and `pnl`.
 
     The candles are not copied per set: a chunk finds the turning points of many sets at once, and
-    only those go on to the accounting. Equal sets run once.
+    only those go on to the accounting. Equal sets run once, and sets that look back about as far
+    share a pass. Each pass writes its trades and frees the rest, so the sets may be any number.
     """
     series = tradable(candles)
     ids_by_set: dict[StrategyParams, list[int]] = {}
@@ -61,14 +58,19 @@ def swept_trades(
         if params.can_trigger:
             ids_by_set.setdefault(params, []).append(param_id)
 
-    passes = [small_frame(series.rows.sparkSession, [], _TRADES)]
-    for group in batched(ids_by_set, _SETS_PER_PASS):
+    spark = series.rows.sparkSession
+    if not ids_by_set:
+        return small_frame(spark, [], _TRADES)
+    path = scratch_path(spark)
+    for group in batched(sorted(ids_by_set, key=lookback), _SETS_PER_PASS):
         ids = F.array(*(F.lit(ids_by_set[params]).cast("array<bigint>") for params in group))
-        events = ledger(_turning_points(series, group), capital)
-        trades = closed_trades(events, capital, keys=("variant", "symbol"))
         param_id = F.explode(ids[F.col("variant")]).alias("param_id")
-        passes.append(trades.select(param_id, "symbol", "entry_ts", "exit_ts", "pnl"))
-    return stacked(*passes)
+        with staging_area(spark):
+            events = ledger(_turning_points(series, group), capital)
+            trades = closed_trades(events, capital, keys=("variant", "symbol"))
+            listed = trades.select(param_id, "symbol", "entry_ts", "exit_ts", "pnl")
+            listed.write.mode("append").parquet(path)
+    return spark.read.schema(_TRADES).parquet(path)
 
 
 def sweep_summaries(
@@ -110,9 +112,33 @@ def weekly_choices(trades: DataFrame, candles: DataFrame, train_weeks: int = 4)
 
 
 def _turning_points(series: Series, sets: Sequence[StrategyParams]) -> Series:
-    """One series of turns and entry signals for each symbol and `variant`, an index into `sets`."""
-    bars = series.select(*SweepWork.inputs).bars_in_context(max(map(lookback, sets)))
+    """One series of turns and entry signals for each symbol and `variant`, an index into `sets`.
+
+    A chunk is padded with at most one chunk of earlier bars. Windows that are longer are computed
+    beforehand, and come along as columns.
+    """
+    series, reach = series.select(*SweepWork.candle_inputs), max(map(lookback, sets))
+    if series.is_split and reach > (limit := chunk_rows(series.rows.sparkSession)) + 1:
+        long = {window for params in sets for window in windows_of(params) if window[1] > limit}
+        series, reach = _with_windows(series, long, limit), limit + 1
+    bars = series.bars_in_context(reach)
     kept = bars.select(*series.partition, series.order, "close").schema.toNullable()
     schema = f"{kept.toDDL()}, variant int, regime int, entry_signal int"
-    calls = smooth_chunks(series, bars, SweepWork(sets, kept.names), schema)
+    calls = smooth_chunks(series, bars, SweepWork(sets, kept.names, bars.columns), schema)
     return series.derive(calls, extra_keys=["variant"])
+
+
+def _with_windows(series: Series, windows: set[tuple[str, int]], block_bars: int) -> Series:
+    close, change = F.col("close"), F.col("change")
+    values = {
+        "ticks": in_ticks(close),
+        "close": close,
+        "spread": F.col("high") - F.col("low"),
+        "volume": F.col("volume"),
+        "gain": (F.abs(change) + change) / 2,
+        "loss": (F.abs(change) - change) / 2,
+    }
+    bars = series.bars_in_context(1).withColumn("change", close - F.lag(close).over(series.window))
+    bars = bars.where(~F.col(IS_CONTEXT)).drop(IS_CONTEXT)
+    numbered = series.running_sums(bars, exclusive=True, bar_index=F.lit(1))
+    return series.derive(with_long_windows(numbered, values, windows, block_bars).drop("change"))

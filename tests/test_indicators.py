@@ -49,6 +49,19 @@ def test_means_that_tie_in_decimals_give_no_signal(spark):
     assert result["ONE_TICK"]["signal_medium_slow"] == [0] * 259 + [1]
 
 
+def test_prices_too_large_or_too_fine_for_whole_ticks_tie_only_within_rounding(spark):
+    cycles = {
+        "LARGE": [98_765_432.1, 98_765_432.7, 98_765_431.9, 98_765_432.3, 98_765_432.2] * 52,
+        "FINE": [1.1e-9, 1.7e-9, 0.9e-9, 1.3e-9, 1.2e-9] * 52,
+    }
+    nudged = {f"{name}_UP": [*own[:-1], own[-1] * (1 + 1e-11)] for name, own in cycles.items()}
+    result = by_symbol(with_indicators(closes_of(spark, **cycles, **nudged), Crosses()))
+
+    for name in cycles:
+        assert not any(result[name]["signal_fast_medium"] + result[name]["signal_medium_slow"])
+        assert result[f"{name}_UP"]["signal_medium_slow"] == [0] * 259 + [1]
+
+
 def test_an_outlier_leaves_no_trace_once_it_is_out_of_the_window(spark):
     bars = closes_of(spark, AAA=[1e30] + [1.5, 2.5] * 30)
     result = by_symbol(with_indicators(bars, MovingAverages([50]), Bollinger(4)))["AAA"]
