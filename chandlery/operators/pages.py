@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from chandlery.functions.columns import any_of
 from chandlery.functions.times import from_epoch_millis
 from chandlery.operators.candles import coerce_numbers
+from chandlery.operators.joins import lookup
 from chandlery.schema import NUMBERS
 
 # The most candles that the exchange returns for one symbol and request.
@@ -18,6 +19,8 @@ PAGE_SIZE = 1_000
 _HTTP_OK = 200
 _BODY = "array<array<string>>"
 _EPOCH_MILLIS = r"\A[0-9]{1,13}\z"
+# The parser would respell this as 0, which would then pass for a time.
+_LEADING_NEGATIVE_ZERO = r"\[\s*-0(?=\s*[,\]])"
 _STRICT_JSON = {
     "allowSingleQuotes": "false",
     "allowNonNumericNumbers": "false",
@@ -33,7 +36,10 @@ def with_entries(pages: DataFrame) -> DataFrame:
     body is wrapped with a closing element, its own hash, which only a clean body lets through.
     """
     closing = F.xxhash64("body").cast("string")
-    wrapped = F.concat(F.lit("["), "body", F.lit(",[["), closing, F.lit("]]]"))
+    spelled = F.when(~F.col("body").contains("-0"), F.col("body")).otherwise(
+        F.regexp_replace("body", _LEADING_NEGATIVE_ZERO, "$0.0")
+    )
+    wrapped = F.concat(F.lit("["), spelled, F.lit(",[["), closing, F.lit("]]]"))
     answered = F.when(F.col("http_status") == _HTTP_OK, wrapped)
     parsed = pages.withColumn("parsed", F.from_json(answered, f"array<{_BODY}>", _STRICT_JSON))
     body, after_body = F.get("parsed", 0), F.get("parsed", 1)
@@ -52,10 +58,6 @@ def parse_pages(pages: DataFrame) -> DataFrame:
     be loaded keeps its `body` and has a `failure`: `http_error`, `unparsable`, or `damaged` if
     it does not even name a symbol.
     """
-    once = pages.groupBy("page_id").agg(
-        *(F.first(name).alias(name) for name in (*_ABOUT_PAGE, "body")),
-        F.count("*").alias("copies"),
-    )
     failure = (
         F.when(F.isnull("symbol"), "damaged")
         .when(~F.col("http_status").eqNullSafe(_HTTP_OK), "http_error")
@@ -67,7 +69,7 @@ def parse_pages(pages: DataFrame) -> DataFrame:
     millis = F.when(start.rlike(_EPOCH_MILLIS), start.try_cast("long"))
     fields = {name: F.get("entry", place) for place, name in enumerate(NUMBERS, start=1)}
     return (
-        with_entries(once)
+        with_entries(_once_each(pages))
         .withColumn("failure", failure)
         .withColumn("body", F.when(~is_good, F.col("body")))
         .select("*", each_entry.alias("entry_index", "entry"))
@@ -135,3 +137,11 @@ def delivered_coverage(parsed: DataFrame) -> DataFrame:
             F.max("timestamp").alias("last_ts"),
         )
     )
+
+
+def _once_each(pages: DataFrame) -> DataFrame:
+    """One row per page, with its `copies`. Only the bodies of repeated pages are shuffled."""
+    repeats = pages.groupBy("page_id").agg(F.count("*").alias("copies")).where("copies > 1")
+    counted = lookup(pages.select("page_id", *_ABOUT_PAGE, "body"), repeats, ["page_id"], "left")
+    single = counted.where("copies IS NULL").fillna(1, ["copies"])
+    return single.unionByName(counted.where("copies > 1").dropDuplicates(["page_id"]))

@@ -1,4 +1,4 @@
-"""Answering many candle requests at once, at most one page per request and symbol.
+"""Answering many candle requests at once, up to a limit per request and symbol or without one.
 
 Joining requests to candles by symbol would pair every request with a whole history. Instead the
 requests' bounds are sorted in among the candles, which turns each time range into a range of
@@ -26,12 +26,19 @@ _BLOCK_BARS = 250
 _SALTS = 64
 
 
-def answer_requests(requests: DataFrame, candles: DataFrame, limit: int = PAGE_SIZE) -> DataFrame:
+def requested_pages(requests: DataFrame, pages: DataFrame) -> DataFrame:
+    """The pages of the symbols and intervals that some request names. No other need be parsed."""
+    return lookup(pages, _each_symbol(requests).select(*_SERIES).distinct(), _SERIES)
+
+
+def answer_requests(
+    requests: DataFrame, candles: DataFrame, limit: int | None = PAGE_SIZE
+) -> DataFrame:
     """The earliest `limit` candles within each request's bounds, for each symbol that it lists."""
     numbered, ranges = _locate(requests, candles)
     first, last = F.col("first_bar"), F.col("last_bar")
     wanted = (
-        ranges.withColumn("last_bar", F.least("bars_to_end", first + limit) - 1)
+        ranges.withColumn("last_bar", _past_answer(limit) - 1)
         .withColumn("salt", F.pmod(F.xxhash64("request_id"), F.lit(_SALTS)))
         .withColumn("block", F.explode(F.sequence(_block(first), _block(last))))
     )
@@ -45,22 +52,74 @@ def answer_requests(requests: DataFrame, candles: DataFrame, limit: int = PAGE_S
     )
 
 
-def request_progress(requests: DataFrame, candles: DataFrame, limit: int = PAGE_SIZE) -> DataFrame:
+def request_progress(
+    requests: DataFrame, candles: DataFrame, limit: int | None = PAGE_SIZE
+) -> DataFrame:
     """Whether each request's answer reaches its end for every symbol that returned candles."""
     _, ranges = _locate(requests, candles.drop(*NUMBERS))
-    to_end = F.col("bars_to_end")
-    reaches_end = (to_end > F.col("bars_before_end")) & (to_end <= F.col("first_bar") + limit)
     return (
         stacked(requests.select("request_id"), ranges)
         .groupBy("request_id")
         .agg(
             F.count("symbol").alias("symbols_returned"),
-            F.count_if(~reaches_end).alias("symbols_behind"),
+            F.count_if(~_reaches_end(limit)).alias("symbols_behind"),
         )
         .withColumn("complete", F.col("symbols_behind") == 0)
     )
 
 
+def requested_candles(requests: DataFrame, candles: DataFrame, limit: int | None) -> DataFrame:
+    """The candles that are in the answer to any request, each once.
+
+    The answers themselves are never built. A candle is wanted if a range that starts at or before
+    it ends after it, which a running maximum of the ranges' ends tells.
+    """
+    numbered, ranges = _locate(requests, candles)
+    starts = ranges.groupBy(*_SERIES, F.col("first_bar").alias("bars_before")).agg(
+        F.max(_past_answer(limit)).alias("until")
+    )
+    series = Series.of(numbered, keys=_SERIES)
+    marked = series.bars().join(stage(starts), [*_SERIES, "bars_before"], "left")
+    covered = series.running_maxima(marked, covered_until=F.col("until"))
+    return covered.where("bars_before < covered_until").select(candles.columns)
+
+
+def request_coverage(requests: DataFrame, candles: DataFrame, limit: int | None) -> DataFrame:
+    """Per request and symbol: its `candle_count`, first and last time and `reached_end`."""
+    numbered, ranges = _locate(requests, candles.drop(*NUMBERS))
+    outer_bars = F.explode(F.array("first_bar", _past_answer(limit) - 1)).alias("bars_before")
+    count = (_past_answer(limit) - F.col("first_bar")).alias("candle_count")
+    reached = _reaches_end(limit).alias("reached_end")
+    ends = stage(ranges.select("request_id", *_SERIES, count, reached, outer_bars))
+    bar = [*_SERIES, "bars_before"]
+    answered = (
+        lookup(ends, numbered.join(ends.select(*bar).distinct(), bar), bar)
+        .groupBy("request_id", "symbol", "candle_count", "reached_end")
+        .agg(F.min("timestamp").alias("first_ts"), F.max("timestamp").alias("last_ts"))
+    )
+    return (
+        _each_symbol(requests)
+        .join(answered, ["request_id", "symbol"], "left")
+        .fillna({"candle_count": 0, "reached_end": False})
+        .select("request_id", "symbol", "candle_count", "first_ts", "last_ts", "reached_end")
+    )
+
+
+def _each_symbol(requests: DataFrame) -> DataFrame:
+    return requests.withColumn("symbol", F.explode(F.array_distinct(F.array_compact("symbols"))))
+
+
+def _past_answer(limit: int | None) -> Column:
+    """The number of the first candle after a range's answer."""
+    to_end = F.col("bars_to_end")
+    return to_end if limit is None else F.least(to_end, F.col("first_bar") + limit)
+
+
+def _reaches_end(limit: int | None) -> Column:
+    """Whether a range's answer has a candle at the very end that was asked for."""
+    return _past_answer(limit) > F.col("bars_before_end")
+
+
 def _block(bar: Column) -> Column:
     return F.floor(bar / _BLOCK_BARS)
 
@@ -78,8 +137,7 @@ def _locate(requests: DataFrame, candles: DataFrame) -> tuple[DataFrame, DataFra
     counted_before = {"first_bar": start, "bars_before_end": end, "bars_to_end": end + 1}
     just_before = from_epoch_millis(F.col("bound")) - F.expr("INTERVAL 1 MICROSECOND")
     bounds = (
-        requests.where(F.isnotnull("bar_interval") & (start <= end))
-        .withColumn("symbol", F.explode(F.array_distinct(F.array_compact("symbols"))))
+        _each_symbol(requests.where(F.isnotnull("bar_interval") & (start <= end)))
         .select("*", F.posexplode(F.array(*counted_before.values())).alias("kind", "bound"))
         .select("request_id", *_SERIES, "kind", just_before.alias("timestamp"))
     )
