@@ -11,9 +11,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from chandlery.functions.columns import Columns, named
-from chandlery.functions.numbers import finite
 from chandlery.functions.times import day_of
 from chandlery.operators.joins import lookup
+from chandlery.operators.runs import valid_runs
 from chandlery.parameters import DEFAULT_CAPITAL
 from chandlery.session import small_frame
 
@@ -47,11 +47,7 @@ def run_summaries(runs: DataFrame, trades: DataFrame) -> DataFrame:
     capital, so totals are scaled rather than traded again. Unusable capitals give no row.
     """
     capital, totals = F.col("capital"), _totals()
-    listed = (
-        runs.withColumn("capital", F.coalesce(capital, F.lit(DEFAULT_CAPITAL)))
-        .where(finite(capital) > 0)
-        .select("run_id", "capital", F.explode_outer("symbols").alias("symbol"))
-    )
+    listed = valid_runs(runs).select("run_id", capital, F.explode_outer("symbols").alias("symbol"))
     return (
         lookup(listed, trades.groupBy("symbol").agg(*named(totals)), how="left")
         .groupBy("run_id", "capital")
