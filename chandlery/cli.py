@@ -24,6 +24,9 @@ _OPTIONS = {
     "endpoint": {"help": "URL of the exchange's candle endpoint"},
     "source": {"help": "raw candles: a Parquet file or folder, or a SQLite file (.db, .sqlite)"},
     "sets": {"help": "Parquet table of parameter sets"},
+    "requests": {"help": "Parquet table of candle requests"},
+    "runs": {"help": "Parquet table of requested runs"},
+    "page-size": {"type": int, "help": "most candles per request and symbol (default: no limit)"},
     "table": {"choices": commands.LIVE_TABLES, "help": "the table to keep current"},
     "interval": {"default": "1h", "help": "bar interval (default: 1h)"},
     "symbols": {"nargs": "+", "help": "trading pairs"},
@@ -48,6 +51,7 @@ _COMMANDS = {
     "download": (commands.download, ("endpoint", "landing", *_RANGE[1:]), ("interval",)),
     "import": (commands.import_candles, ("source", "store"), ("interval",)),
     "load": (commands.load, ("landing", "store"), _RANGE),
+    "load-ranges": (commands.load_ranges, ("requests", "landing", "store"), ("page-size",)),
     "update": (commands.update, ("landing", "store"), (*_RANGE, "shared-mark")),
     "fill": (commands.fill, ("landing", "store"), _RANGE),
     "correct": (commands.correct, ("landing", "store"), _RANGE),
@@ -57,9 +61,11 @@ _COMMANDS = {
     "screen": (commands.screen, ("store", "out"), ("interval", "symbols", *_STRATEGY)),
     "extend": (commands.extend, ("store", "out"), ("interval", "symbols", *_STRATEGY)),
     "backtest": (commands.backtest, ("store", "out"), (*_RANGE[:2], "capital", *_STRATEGY)),
+    "curves": (commands.curves, ("store", "runs", "out"), ("interval", "symbols", *_STRATEGY)),
     "run": (commands.run, ("landing", "store", "out"), (*_RANGE, "capital", *_STRATEGY)),
     "sweep": (commands.sweep, ("store", "sets", "out"), ("interval", "symbols", "capital")),
     "follow": (commands.follow, ("table", "landing", "out"), ("every",)),
+    "trade": (commands.trade, ("landing", "out"), ("every", "capital", *_STRATEGY)),
 }
 
 

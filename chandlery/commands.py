@@ -10,16 +10,16 @@ from chandlery.operators.statistics import summary_of_each
 from chandlery.operators.sweep import swept_trades, usable_sets, weekly_choices
 from chandlery.parameters import StrategyParams
 from chandlery.plans import loading, maintenance, screener
-from chandlery.plans.backtest import run_backtest, update_and_backtest
+from chandlery.plans.backtest import run_backtest, update_and_backtest, write_run_curves
 from chandlery.plans.reports import count_rows
 from chandlery.scratch import stage
 from chandlery.session import small_frame
 from chandlery.sources import inputs, landing
 from chandlery.sources.exchange import download_pages
+from chandlery.sources.snapshots import publish
 from chandlery.sources.sqlite import read_sqlite_candles
 from chandlery.sources.store import CandleStore
-from chandlery.sources.table import publish
-from chandlery.streaming import candles, pages, signals
+from chandlery.streaming import candles, pages, signals, trading
 
 # For each live table: how its landing folder is read, and the job that keeps it current.
 LIVE_TABLES = {
@@ -28,7 +28,6 @@ LIVE_TABLES = {
     "crosses": (landing.stream_candles, candles.follow_crosses),
     "screen": (landing.stream_candles, candles.follow_screen),
     "daily-candles": (landing.stream_candles, candles.follow_daily_candles),
-    "trade-log": (landing.stream_candles, candles.trade_live),
     "accounts": (landing.stream_signals, signals.follow_accounts),
 }
 
@@ -57,6 +56,13 @@ def load(spark: SparkSession, options: Namespace) -> DataFrame:
     return loading.load_history(*_load_arguments(spark, options))
 
 
+def load_ranges(spark: SparkSession, options: Namespace) -> DataFrame:
+    """Load every requested range from landed pages, and report what each request received."""
+    asked = spark.read.schema(inputs.FETCH_REQUESTS).parquet(options.requests)
+    landed = landing.read_pages(spark, options.landing)
+    return loading.load_requests(asked, landed, options.store, options.page_size)
+
+
 def update(spark: SparkSession, options: Namespace) -> DataFrame:
     """Append the next page of candles after each symbol's latest stored time."""
     if options.shared_mark:
@@ -90,7 +96,8 @@ def compact(spark: SparkSession, options: Namespace) -> DataFrame:
     """Rewrite the store in one piece, and list the folders that it no longer needs."""
     store = _store(spark, options)
     store.compact()
-    return small_frame(spark, [(path,) for path in store.table.superseded_paths()], "path string")
+    unused = store.versions.superseded_paths()
+    return small_frame(spark, [(path,) for path in unused], "path string")
 
 
 def screen(spark: SparkSession, options: Namespace) -> DataFrame:
@@ -106,9 +113,14 @@ def extend(spark: SparkSession, options: Namespace) -> DataFrame:
 
 def backtest(spark: SparkSession, options: Namespace) -> DataFrame:
     """Run the strategy on the store, and write its equity, trades, trade log and summary."""
-    return run_backtest(
-        _stored(spark, options), options.out, capital=options.capital, params=_params(options)
-    )
+    stored = _stored(spark, options)
+    return run_backtest(stored, options.out, options.symbols, options.capital, _params(options))
+
+
+def curves(spark: SparkSession, options: Namespace) -> DataFrame:
+    """Write the daily account curve of every requested run."""
+    runs = spark.read.schema(inputs.BACKTEST_RUNS).parquet(options.runs)
+    return write_run_curves(runs, _stored(spark, options), options.out, _params(options))
 
 
 def run(spark: SparkSession, options: Namespace) -> DataFrame:
@@ -137,14 +149,21 @@ def follow(spark: SparkSession, options: Namespace) -> DataFrame:
     return start(read(spark, options.landing), options.out, options.every).result()
 
 
+def trade(spark: SparkSession, options: Namespace) -> DataFrame:
+    """Run the strategy live on the candles of a landing folder, and log each trade event once."""
+    return trading.trade_live(
+        spark, options.landing, options.out, options.every, _params(options), options.capital
+    ).result()
+
+
 def _store(spark: SparkSession, options: Namespace) -> CandleStore:
     return CandleStore(spark, options.store, options.interval)
 
 
 def _stored(spark: SparkSession, options: Namespace) -> DataFrame:
     store = _store(spark, options)
-    if not store.table.exists():
-        raise FileNotFoundError(f"no candles at {store.table.path}")
+    if not store.exists():
+        raise FileNotFoundError(f"no candles at {store.versions.path}")
     return of_symbols(store.read(), options.symbols)
 
 

@@ -53,6 +53,11 @@ def day_of(time: Column) -> Column:
     return time.cast("date")
 
 
+def month_of(time: Column) -> Column:
+    """The first date of the month that holds `time`."""
+    return F.trunc(day_of(time), "month")
+
+
 def epoch_hour(time: Column) -> Column:
     """The number of the clock hour that holds `time`."""
     return F.unix_date(day_of(time)) * 24 + F.hour(time)

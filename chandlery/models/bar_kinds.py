@@ -1,7 +1,8 @@
 """Recurring kinds of bar, found by k-means in the volume spread space.
 
-The points are reduced once to the means of small grid cells, and k-means runs on those, weighted
-by their counts. Its many passes then cost the same for a trillion points as for a million.
+The centres are the fixed point of Lloyd's steps over all points, each step one aggregation. To need
+few of those, they start from the best of several runs on the weighted means of small grid cells,
+which cost the same for a trillion points as for a million.
 """
 
 import math
@@ -16,7 +17,7 @@ from pyspark.sql import functions as F
 from chandlery.functions.columns import named, sum_of
 from chandlery.functions.numbers import clamped
 from chandlery.scratch import stage
-from chandlery.sources.table import Table
+from chandlery.sources.snapshots import Snapshots
 
 Centres = list[tuple[float, float, float]]
 
@@ -27,20 +28,17 @@ _GRID_LOSS = 0.02
 _CELLS_PER_TASK = 50_000
 
 
-def learn_centres(points: DataFrame, kinds: int = 6, restarts: int = 4, seed: int = 0) -> Centres:
-    """The best centres of several k-means runs, in sorted order; fewer if the points are few."""
-    for width in _CELL_WIDTHS:
-        cells = stage(_cells(points, width))
-        count, scatter = cells.agg(F.count("*"), F.sum("scatter")).first()
-        if count <= kinds:
-            centres = [row.mean for row in cells.take(kinds)]
-            continue
-        partitions = math.ceil(count / _CELLS_PER_TASK)
-        model = _best_run(cells.coalesce(partitions), kinds, range(seed, seed + restarts))
-        centres = model.clusterCenters()
-        if scatter <= _GRID_LOSS * model.summary.trainingCost:
-            break
-    return sorted(tuple(map(float, centre)) for centre in centres)
+def learn_centres(
+    points: DataFrame, kinds: int = 6, restarts: int = 4, seed: int = 0, tolerance: float = 1e-3
+) -> Centres:
+    """The sorted centres once no step moves one by `tolerance`; fewer if the points are few."""
+    centres, shift = _first_centres(points, kinds, restarts, seed), math.inf
+    while centres and shift > tolerance:
+        mean = F.struct(*map(F.avg, _coordinates()))
+        means = dict(with_kind(points, centres).groupBy("cluster_id").agg(mean).collect())
+        moved = [tuple(means.get(kind, centre)) for kind, centre in enumerate(centres)]
+        centres, shift = moved, max(map(math.dist, centres, moved))
+    return sorted(centres)
 
 
 def with_kind(points: DataFrame, centres: Centres) -> DataFrame:
@@ -56,15 +54,13 @@ def with_kind(points: DataFrame, centres: Centres) -> DataFrame:
     return points.withColumn("cluster_id", nearest.cast("int"))
 
 
-def save_centres(centres: Centres, table: Table) -> None:
+def save_centres(centres: Centres, table: Snapshots) -> None:
     """Store the centres, so that later bars can be labelled alike."""
     rows = [(kind, *centre) for kind, centre in enumerate(centres)]
-    table.replace_with_rows(
-        rows, "cluster_id int, spread_z double, volume_z double, close_loc double"
-    )
+    table.write_rows(rows, "cluster_id int, spread_z double, volume_z double, close_loc double")
 
 
-def load_centres(table: Table) -> Centres:
+def load_centres(table: Snapshots) -> Centres:
     """Read what `save_centres` stored."""
     return [tuple(row[1:]) for row in sorted(table.read().collect())]
 
@@ -73,6 +69,21 @@ def _coordinates() -> list[Column]:
     return [F.col("spread_z"), F.col("volume_z"), clamped(F.col("close_loc"), 0.0, 1.0)]
 
 
+def _first_centres(points: DataFrame, kinds: int, restarts: int, seed: int) -> Centres:
+    for width in _CELL_WIDTHS:
+        cells = stage(_cells(points, width))
+        count, scatter = cells.agg(F.count("*"), F.sum("scatter")).first()
+        if count <= kinds:
+            centres = [row.mean for row in cells.take(kinds)]
+            continue
+        partitions = math.ceil(count / _CELLS_PER_TASK)
+        model = _best_run(cells.coalesce(partitions), kinds, range(seed, seed + restarts))
+        centres = model.clusterCenters()
+        if scatter <= _GRID_LOSS * model.summary.trainingCost:
+            break
+    return sorted(tuple(map(float, centre)) for centre in centres)
+
+
 def _cells(points: DataFrame, width: float | None) -> DataFrame:
     coordinates, count = _coordinates(), F.count("*")
     cell = {
@@ -93,7 +104,7 @@ def _best_run(cells: DataFrame, kinds: int, seeds: range) -> KMeansModel:
 
     @inheritable_thread_target(cells.sparkSession)
     def run(seed: int) -> tuple[tuple, KMeansModel]:
-        model = KMeans(k=kinds, weightCol="weight", seed=seed, maxIter=30, tol=1e-3).fit(cells)
+        model = KMeans(k=kinds, weightCol="weight", seed=seed, maxIter=1_000, tol=1e-3).fit(cells)
         used = sum(size > 0 for size in model.summary.clusterSizes)
         return (-used, model.summary.trainingCost, seed), model
 

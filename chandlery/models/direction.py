@@ -18,7 +18,7 @@ from chandlery.operators.strategy import strategy_signals
 from chandlery.parameters import DEFAULT_PARAMS, StrategyParams
 from chandlery.schema import KEY
 from chandlery.scratch import stage
-from chandlery.sources.table import Table
+from chandlery.sources.snapshots import Snapshots
 
 _INDICATORS = (
     "signal_fast_medium",
@@ -62,15 +62,15 @@ class DirectionModel:
         return cls(fit.intercept, tuple(fit.coefficients.toArray().tolist()))
 
     @classmethod
-    def load(cls, table: Table) -> Self:
+    def load(cls, table: Snapshots) -> Self:
         """Read a model that `save` stored."""
         weights = dict(table.read().collect())
         return cls(weights["intercept"], tuple(weights[name] for name in FEATURES))
 
-    def save(self, table: Table) -> None:
+    def save(self, table: Snapshots) -> None:
         """Store the model as one row per feature."""
         rows = [("intercept", self.intercept), *zip(FEATURES, self.weights, strict=True)]
-        table.replace_with_rows(rows, "feature string, weight double")
+        table.write_rows(rows, "feature string, weight double")
 
     def score(self, bars: DataFrame) -> DataFrame:
         """Add `prob_up` to bars that have the `FEATURES`."""
@@ -79,7 +79,9 @@ class DirectionModel:
         return bars.withColumn("prob_up", 1 / (1 + F.exp(-log_odds)))
 
 
-def train_and_score(candles: DataFrame | Series, cut: datetime, model_table: Table) -> DataFrame:
+def train_and_score(
+    candles: DataFrame | Series, cut: datetime, model_table: Snapshots
+) -> DataFrame:
     """Train on the outcomes known before `cut`, save the model, and score the bars from then on."""
     examples = stage(direction_examples(candles))
     model = DirectionModel.train(examples.where(F.col("next_ts") < instant(cut)))

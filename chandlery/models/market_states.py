@@ -1,12 +1,14 @@
 """Hidden market states learned from returns, spread and volume, shared by all symbols.
 
-A hidden Markov model is trained by expectation-maximisation. Each pass is one Spark job, in which
-tasks sum expected counts over short segments of the series and only those sums come back.
+A hidden Markov model is trained by expectation-maximisation. In each pass tasks sum expected counts
+over stretches of the series, and only those sums come back. A series of several stretches hands its
+state probabilities across them exactly, so the cuts change neither the model nor the labels.
 
 Features and labels use no later bars, so with a saved model the resulting `regime` can stand in
 for the moving-average regime in `operators.trades`.
 """
 
+import math
 from collections.abc import Iterator
 
 import numpy as np
@@ -17,23 +19,20 @@ from pyspark.sql import functions as F
 from chandlery.functions.columns import named
 from chandlery.functions.numbers import clamped, finite
 from chandlery.indicators import Rsi
-from chandlery.kernels.markov import Chain, expected_counts, filtered
+from chandlery.kernels.markov import SEGMENT_BARS, Chain, Stretches, hand_over
 from chandlery.operators.candles import tradable
-from chandlery.operators.groups import map_groups
 from chandlery.operators.indicators import with_indicators
-from chandlery.operators.series import IS_CONTEXT, Series
-from chandlery.schema import KEY, KEY_SCHEMA
-from chandlery.scratch import stage
-from chandlery.sources.table import Table
+from chandlery.operators.series import Series
+from chandlery.schema import KEY_SCHEMA
+from chandlery.scratch import stage, staging_area
+from chandlery.session import chunk_rows
+from chandlery.sources.snapshots import Snapshots
 
 FEATURES = ("move", "spread", "volume")
 
 # A bar's measures are limited to this multiple of the symbol's usual size, to tame outliers.
 _LARGEST_MULTIPLE = 8
-_SEGMENT_BARS = 256
-_SEGMENTS_AT_ONCE = 512
-# A label rests on the last 2**7 bars.
-_MEMORY_DOUBLINGS = 7
+_BARS_AT_ONCE = 100_000
 # Each state starts out with this chance of lasting another bar.
 _FIRST_PERSISTENCE = 0.98
 # Added to every variance, so that the identical bars of a halt cannot collapse a state.
@@ -76,15 +75,24 @@ def state_features(candles: DataFrame | Series) -> Series:
 
 
 def learn_states(
-    features: Series, states: int = 4, most_passes: int = 12, tolerance: float = 0.01
+    features: Series, states: int = 4, tolerance: float = 1e-4, most_passes: int = 1_000
 ) -> Chain:
-    """Fit a chain, stopping once no mean moves by `tolerance`. States are ordered by mean move."""
-    segments = stage(_segments(features.rows))
+    """Fit a chain until the log-likelihood per bar changes by less than `tolerance` in a pass.
+
+    Raises `RuntimeError` if `most_passes` do not get there. States are ordered by mean move.
+    """
     prior = chain = _first_guess(states)
-    for _ in range(most_passes):
-        previous, chain = chain, _most_likely(_summed_counts(segments, chain), prior)
-        if np.abs(chain.means - previous.means).max() < tolerance:
-            break
+    with staging_area(features.rows.sparkSession):
+        stretches, bars, previous = _stretches(features), features.rows.count(), -math.inf
+        for _ in range(most_passes):
+            bounded = _with_boundaries(stretches, chain, features.is_split)
+            counts, log_likelihood = _summed_counts(bounded, chain)
+            chain = _most_likely(counts, prior)
+            if abs(log_likelihood - previous) <= tolerance * bars:
+                break
+            previous = log_likelihood
+        else:
+            raise RuntimeError(f"the states have not settled in {most_passes} passes")
     order = np.argsort(chain.means[:, 0], kind="stable")
     chain = Chain(*(part[order] for part in chain))
     return chain._replace(transitions=chain.transitions[:, order])
@@ -97,65 +105,113 @@ def label_states(features: Series, chain: Chain) -> DataFrame:
     the regime is its side: 1 if it is positive, otherwise -1.
     """
 
-    def label(chunk: pa.Table) -> pa.Table:
-        observations = np.column_stack([chunk[name].to_numpy() for name in FEATURES])
-        chances = filtered(chain, observations, _MEMORY_DOUBLINGS)
-        labels = {name: chunk[name] for name in KEY} | {
-            "state": chances.argmax(axis=1).astype(np.int32),
-            "probability": chances.max(axis=1),
-            "expected_move": chances @ chain.transitions @ chain.means[:, 0],
-        }
-        return pa.table(labels).filter(~chunk[IS_CONTEXT].to_numpy())
-
-    bars = features.select(*FEATURES).bars_in_context(2**_MEMORY_DOUBLINGS - 1)
-    labelled = map_groups(bars, features.partition, features.order, label, _LABELS)
+    def label(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for rows, stretches in _unpacked(batches, chain):
+            chances = stretches.filtered(_boundaries(rows, chain)[0])
+            yield pa.record_batch(
+                {
+                    "symbol": rows["symbol"].take(rows["timestamp"].value_parent_indices()),
+                    "timestamp": rows["timestamp"].flatten(),
+                    "state": chances.argmax(axis=1).astype(np.int32),
+                    "probability": chances.max(axis=1),
+                    "expected_move": chances @ chain.transitions @ chain.means[:, 0],
+                }
+            )
+
+    bounded = _with_boundaries(_stretches(features), chain, features.is_split)
+    labelled = bounded.mapInArrow(label, _LABELS)
     return labelled.withColumn("regime", F.when(F.col("expected_move") > 0, 1).otherwise(-1))
 
 
-def save_states(chain: Chain, table: Table) -> None:
+def save_states(chain: Chain, table: Snapshots) -> None:
     """Store a chain as one row per state."""
     rows = zip(range(len(chain.shares)), *(part.tolist() for part in chain), strict=True)
-    table.replace_with_rows(list(rows), _STATES)
+    table.write_rows(list(rows), _STATES)
 
 
-def load_states(table: Table) -> Chain:
+def load_states(table: Snapshots) -> Chain:
     """Read what `save_states` stored."""
     _, *parts = zip(*sorted(table.read().collect()), strict=True)
     return Chain(*map(np.array, parts))
 
 
-def _segments(features: DataFrame) -> DataFrame:
-    """One row per stretch of a series, with its bars' places and features as parallel arrays."""
-    number = F.col("bars_so_far")
-    bar = F.struct((number % _SEGMENT_BARS).cast("int").alias("place"), *FEATURES)
-    return (
-        features.groupBy("symbol", F.floor(number / _SEGMENT_BARS))
-        .agg(F.collect_list(bar).alias("bars"))
-        .select(*(f"bars.{name}" for name in ("place", *FEATURES)))
+def _stretches(features: Series) -> DataFrame:
+    """One row per stretch of about a chunk, with its times and features as parallel arrays."""
+    rows = features.rows
+    longest = rows.agg(F.max("bars_so_far")).first()[0] if features.is_split else 0
+    length = max(chunk_rows(rows.sparkSession), math.isqrt(longest or 0))
+    stretch = F.expr(f"(bars_so_far - 1) div {length + -length % SEGMENT_BARS}").alias("stretch")
+    bars = F.sort_array(F.collect_list(F.struct("timestamp", *FEATURES))).alias("bars")
+    arrays = [f"bars.{name}" for name in ("timestamp", *FEATURES)]
+    return stage(rows.groupBy("symbol", stretch).agg(bars).select("symbol", "stretch", *arrays))
+
+
+def _with_boundaries(stretches: DataFrame, chain: Chain, is_split: bool) -> DataFrame:
+    """Add each stretch's `opening` and `closing`, folded from one matrix per stretch."""
+    if not is_split:
+        return stretches
+    states = len(chain.shares)
+
+    def summarise(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for rows, own in _unpacked(batches, chain):
+            transfers = pa.array(own.transfers().reshape(len(rows), -1).tolist())
+            yield rows.select(["symbol", "stretch"]).append_column("transfer", transfers)
+
+    def fold(series: pa.Table) -> pa.Table:
+        series = series.sort_by("stretch")
+        transfers = np.reshape(series["transfer"].to_pylist(), (-1, states, states))
+        ends = [side.tolist() for side in hand_over(transfers, chain.shares, np.ones(states))]
+        names = ["symbol", "stretch", "opening", "closing"]
+        return pa.table([series["symbol"], series["stretch"], *ends], names)
+
+    key = "symbol string, stretch bigint"
+    boundaries = (
+        stretches.drop("timestamp")
+        .mapInArrow(summarise, f"{key}, transfer array<double>")
+        .groupBy("symbol")
+        .applyInArrow(fold, f"{key}, opening array<double>, closing array<double>")
     )
+    return stretches.join(boundaries, ["symbol", "stretch"])
+
+
+def _unpacked(
+    batches: Iterator[pa.RecordBatch], chain: Chain
+) -> Iterator[tuple[pa.RecordBatch, Stretches]]:
+    """The rows of `_stretches`, a bounded number of bars at a time."""
+    for batch in batches:
+        lengths = batch[FEATURES[0]].value_lengths().to_numpy()
+        portions = np.cumsum(lengths + SEGMENT_BARS) // _BARS_AT_ONCE
+        for portion in np.unique(portions):
+            rows = batch.filter(portions == portion)
+            values = [rows[name].flatten().to_numpy(zero_copy_only=False) for name in FEATURES]
+            ends = np.cumsum(lengths[portions == portion])
+            yield rows, Stretches(chain, np.split(np.column_stack(values), ends[:-1]))
+
+
+def _boundaries(rows: pa.RecordBatch, chain: Chain) -> tuple[np.ndarray, np.ndarray]:
+    """The rows' openings and closings. Without any, each row is a whole series."""
+    if "opening" in rows.column_names:
+        return np.array(rows["opening"].to_pylist()), np.array(rows["closing"].to_pylist())
+    openings = np.tile(chain.shares, (len(rows), 1))
+    return openings, np.ones_like(openings)
 
 
-def _summed_counts(segments: DataFrame, chain: Chain) -> np.ndarray:
-    """`expected_counts` over all segments."""
-    shape = (len(chain.shares), len(chain.shares) + (len(FEATURES) + 1) ** 2)
+def _summed_counts(stretches: DataFrame, chain: Chain) -> tuple[np.ndarray, float]:
+    """`Stretches.expected_counts` over all stretches."""
+    states = len(chain.shares)
+    cells = states * (states + (len(FEATURES) + 1) ** 2) + 1
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        total = np.zeros(shape)
-        for batch in batches:
-            for start in range(0, len(batch), _SEGMENTS_AT_ONCE):
-                part = batch.slice(start, _SEGMENTS_AT_ONCE)
-                owners = np.repeat(np.arange(len(part)), part["place"].value_lengths())
-                places, *values = (c.flatten().to_numpy(zero_copy_only=False) for c in part.columns)
-                dense = np.full((_SEGMENT_BARS, len(part), len(values)), np.nan)
-                dense[places, owners] = np.column_stack(values)
-                total += expected_counts(chain, dense)
-        yield pa.record_batch({"cell": np.arange(total.size), "total": total.ravel()})
-
-    counts = np.zeros(shape)
-    sums = segments.mapInArrow(count, "cell bigint, total double").groupBy("cell").sum("total")
-    for cell, total in sums.collect():
-        counts.flat[cell] = total
-    return counts
+        total = np.zeros(cells)
+        for rows, own in _unpacked(batches, chain):
+            total += np.append(*own.expected_counts(*_boundaries(rows, chain)))
+        yield pa.record_batch({"cell": np.arange(cells), "total": total})
+
+    per_task = stretches.drop("timestamp").mapInArrow(count, "cell bigint, total double")
+    sums = np.zeros(cells)
+    for cell, total in per_task.groupBy("cell").sum("total").collect():
+        sums[cell] = total
+    return sums[:-1].reshape(states, -1), sums[-1]
 
 
 def _first_guess(states: int) -> Chain:

@@ -7,14 +7,19 @@ from pyspark.sql import functions as F
 
 from chandlery.operators.candles import candle_series, of_symbols, tradable
 from chandlery.operators.chunking import CHUNK
+from chandlery.operators.joins import lookup
+from chandlery.operators.runs import daily_curves, turns, valid_runs
 from chandlery.operators.statistics import summary
 from chandlery.operators.strategy import strategy_calls, strategy_events
 from chandlery.operators.trades import accounts, all_trades, closed_trades, trade_log
 from chandlery.parameters import DEFAULT_CAPITAL, DEFAULT_PARAMS, StrategyParams
 from chandlery.plans.loading import EVERYTHING, Selection, load_history
+from chandlery.schema import KEY
 from chandlery.scratch import stage, staging_area
+from chandlery.session import small_frame
+from chandlery.sources.inputs import BACKTEST_RUNS
+from chandlery.sources.snapshots import publish
 from chandlery.sources.store import CandleStore
-from chandlery.sources.table import publish
 
 
 def run_backtest(
@@ -28,14 +33,34 @@ def run_backtest(
 
     Writes `equity` (each symbol's account after every bar), `trades`, `trade_log` and `summary`.
     Each is derived from the table written before it, so they cannot disagree.
+
+    With `symbols`, one account takes them in that order and carries its cash along, and a name that
+    is listed twice gets two turns. Trades and events then have their turn's `place`, and
+    `chained_equity` has that account's value after every bar.
     """
     with staging_area(candles.sparkSession):
         calls = strategy_calls(candle_series(of_symbols(candles, symbols)), params)
         equity = publish(folder, equity=accounts(calls, capital).drop(CHUNK))["equity"]
-    tables = publish(folder, trades=closed_trades(equity, capital), trade_log=trade_log(equity))
+        outputs = {"trades": closed_trades(equity, capital), "trade_log": trade_log(equity)}
+        if symbols is not None:
+            outputs = _in_turns(equity, outputs, symbols, capital)
+        tables = publish(folder, **outputs)
     return publish(folder, summary=summary(tables["trades"], capital=capital))["summary"]
 
 
+def write_run_curves(
+    runs: DataFrame, candles: DataFrame, folder: str, params: StrategyParams = DEFAULT_PARAMS
+) -> DataFrame:
+    """Write and return `run_curves`, the daily account curve of every requested run.
+
+    Only symbols that some run lists are traded, each of them once.
+    """
+    with staging_area(candles.sparkSession):
+        listed = valid_runs(runs).select(F.explode("symbols").alias("symbol")).distinct()
+        calls = strategy_calls(candle_series(lookup(candles, listed)), params)
+        return publish(folder, run_curves=daily_curves(runs, accounts(calls)))["run_curves"]
+
+
 def update_and_backtest(
     store: CandleStore,
     pages: DataFrame,
@@ -70,3 +95,18 @@ def update_and_backtest(
         .join(results, "symbol", "left")
         .fillna(0)
     )
+
+
+def _in_turns(
+    equity: DataFrame, outputs: dict[str, DataFrame], symbols: Sequence[str], capital: float
+) -> dict[str, DataFrame]:
+    """The outputs once for each turn, and the carried curve. The list bounds what is broadcast."""
+    run = small_frame(equity.sparkSession, [(0, list(symbols), float(capital))], BACKTEST_RUNS)
+    own_turns = F.broadcast(stage(turns(run, equity, traded_with=capital)))
+    chained = equity.join(own_turns, "symbol").selectExpr(
+        "place", *KEY, "opening_cash", "opening_cash + (realised + unrealised) AS value"
+    )
+    return {"chained_equity": chained} | {
+        name: rows.join(own_turns, "symbol").select("place", *rows.columns)
+        for name, rows in outputs.items()
+    }

@@ -1,7 +1,8 @@
 """Loading fetched pages into the candle store.
 
 Every job sets aside the pages that it cannot load, leaves its input untouched, and may be
-stopped and run again: each step works out from the store what is still missing.
+stopped and run again: each step works out from the store what is still missing. It reads only
+the stored months that its candles can concern. A `page_size` of None lifts the limit of a page.
 """
 
 import logging
@@ -13,13 +14,16 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from chandlery.functions.times import instant, within
+from chandlery.operators.candles import with_bar_index
 from chandlery.operators.coverage import last_times, with_is_new
 from chandlery.operators.joins import stacked
 from chandlery.operators.ordering import first_rows
 from chandlery.operators.pages import PAGE_SIZE, failed_pages, latest_candles, parse_pages
+from chandlery.operators.requests import request_coverage, requested_candles, requested_pages
 from chandlery.plans.reports import count_rows
-from chandlery.schema import KEY
-from chandlery.scratch import stage, staging_area
+from chandlery.schema import KEY, KEY_SCHEMA, NUMBERS
+from chandlery.scratch import stage, stage_result, staging_area
+from chandlery.session import small_frame
 from chandlery.sources.store import CandleStore
 from chandlery.sources.table import Table
 
@@ -43,7 +47,7 @@ def screen_pages(pages: DataFrame, quarantine: Table) -> DataFrame:
     parsed = stage(parse_pages(pages))
     failed = failed_pages(parsed)
     if verdicts := dict(failed.groupBy("verdict").count().collect()):
-        quarantine.merge(failed)
+        quarantine.append_missing(failed, ["page_id"])
         logger.warning("pages set aside in %s: %s", quarantine.path, verdicts)
     return parsed
 
@@ -80,19 +84,22 @@ def load_history(
     store: CandleStore,
     pages: DataFrame,
     selection: Selection = EVERYTHING,
-    page_size: int = PAGE_SIZE,
+    page_size: int | None = PAGE_SIZE,
 ) -> DataFrame:
     """Store each symbol's first page of the range, then all after its latest stored time.
 
-    Paging forward until the range ends amounts to that second step, so it is one append. Returns
-    each stored symbol's `bars_added`, `bar_count`, first and last time, and `reached_end`.
+    Paging forward until the range ends amounts to that second step, so both are one append.
+    Returns each stored symbol's `bars_added`, `bar_count`, first and last time, and `reached_end`.
     """
-    with staging_area(store.spark):
+
+    def load() -> DataFrame:
         source = stage(fetched_candles(store, pages, selection))
-        first_page = store.append_missing(_earliest(source, page_size))
-        stored = store.read().where(within(F.col("timestamp"), selection.start, None))
-        later_pages = store.append(with_is_new(source, last_times(stored)).where("is_new"))
+        first_page = _earliest(source, page_size)
+        marks = last_times(stacked(_stored_since(source, store), first_page.select(*KEY)))
+        later_pages = with_is_new(source, marks).where("is_new").drop("is_new")
+        return count_rows(bars_added=store.append_missing(first_page.unionByName(later_pages)))
 
+    added = stage_result(store.spark, load)
     last = F.max("timestamp")
     reached_end = F.lit(False) if selection.end is None else last >= instant(selection.end)
     coverage = (
@@ -105,7 +112,6 @@ def load_history(
             reached_end.alias("reached_end"),
         )
     )
-    added = count_rows(bars_added=first_page.unionByName(later_pages))
     return added.join(coverage, "symbol", "right").fillna(0, ["bars_added"])
 
 
@@ -113,23 +119,29 @@ def load_next_page(
     store: CandleStore,
     pages: DataFrame,
     selection: Selection = EVERYTHING,
-    page_size: int = PAGE_SIZE,
+    page_size: int | None = PAGE_SIZE,
     archive: DataFrame | None = None,
 ) -> DataFrame:
     """Append one page after each symbol's own latest stored time, and return the new candles.
 
     Candles in `archive`, such as a raw store that was never imported, count as stored.
     """
-    with staging_area(store.spark):
-        source = with_is_new(fetched_candles(store, pages, selection), _marks(store, archive))
-        return store.append(_earliest(source.where("is_new"), page_size))
+
+    def next_page() -> DataFrame:
+        source = fetched_candles(store, pages, selection)
+        marks = last_times(_stored_since(source, store, archive))
+        return _earliest(with_is_new(source, marks).where("is_new"), page_size)
+
+    page = stage_result(store.spark, next_page)
+    store.append(page)
+    return page.select(*KEY, *NUMBERS)
 
 
 def load_next_page_after_shared_mark(
     store: CandleStore,
     pages: DataFrame,
     selection: Selection = EVERYTHING,
-    page_size: int = PAGE_SIZE,
+    page_size: int | None = PAGE_SIZE,
     archive: DataFrame | None = None,
 ) -> DataFrame:
     """Append one page per symbol after the latest time in the whole store and its `archive`.
@@ -137,11 +149,12 @@ def load_next_page_after_shared_mark(
     A lagging or new symbol loses the candles between its own latest time and that mark. The
     report counts them as `bars_skipped`, and those beyond the page as `bars_pending`.
     """
-    own_marks = stage(_marks(store, archive))
+    source = stage(fetched_candles(store, pages, selection))
+    own_marks = stage(last_times(_stored_since(source, store, archive)))
     (mark,) = own_marks.agg(F.max("last_ts")).first()
     is_due = F.lit(True) if mark is None else F.col("timestamp") > instant(mark)
-    source = stage(fetched_candles(store, pages, selection))
-    appended = store.append(_earliest(source.where(is_due), page_size))
+    appended = stage(_earliest(source.where(is_due), page_size))
+    store.append(appended)
 
     added = appended.groupBy("symbol").agg(
         F.count("*").alias("bars_added"),
@@ -171,10 +184,42 @@ def apply_corrections(
     return store.read().join(outcomes, list(KEY), "left").fillna("kept", ["outcome"])
 
 
-def _marks(store: CandleStore, archive: DataFrame | None) -> DataFrame:
+def load_requests(
+    requests: DataFrame, pages: DataFrame, root: str, page_size: int | None = None
+) -> DataFrame:
+    """Store every candle that any request asks for, in one store per interval under `root`.
+
+    Returns the `request_coverage` of the stores as written. An interval whose name is not made of
+    letters and digits is stored under `x` and the name's bytes in hexadecimal.
+    """
+    spark = requests.sparkSession
+    stored = [small_frame(spark, [], f"{KEY_SCHEMA}, bar_interval string")]
+    with staging_area(spark):
+        wanted = requested_pages(requests, pages).unionByName(pages.where(F.isnull("symbol")))
+        parsed = screen_pages(wanted, Table(spark, f"{root}/request_quarantine", time=None))
+        candles = stage(requested_candles(requests, latest_candles(parsed), page_size))
+        for (interval,) in candles.select("bar_interval").distinct().collect():
+            is_plain = interval.isascii() and interval.isalnum()
+            name = interval if is_plain else f"x{interval.encode().hex()}"
+            store = CandleStore(spark, root, name)
+            store.append_missing(candles.where(F.col("bar_interval") == interval))
+            stored.append(store.read().select(*KEY, F.lit(interval).alias("bar_interval")))
+    return request_coverage(requests, stacked(*stored), page_size)
+
+
+def _stored_since(
+    candles: DataFrame, store: CandleStore, archive: DataFrame | None = None
+) -> DataFrame:
+    """The stored keys from the earliest of `candles` on. No earlier one can be later than them."""
+    start = candles.agg(F.min("timestamp")).first()[0] if store.exists() else None
     archived = None if archive is None else archive.select(*KEY)
-    return last_times(stacked(store.read().select(*KEY), archived))
+    return stacked(store.since(start).select(*KEY), archived)
 
 
-def _earliest(candles: DataFrame, count: int) -> DataFrame:
-    return first_rows(candles, ["symbol"], ["timestamp"], count)
+def _earliest(candles: DataFrame, count: int | None) -> DataFrame:
+    """Each symbol's first candles. Spark limits at most a page's worth within the input tasks."""
+    if count is None:
+        return candles
+    if count <= PAGE_SIZE:
+        return first_rows(candles, ["symbol"], ["timestamp"], count)
+    return with_bar_index(stage(candles)).where(F.col("bar_index") < count).select(candles.columns)

@@ -12,8 +12,8 @@ from chandlery.operators.ordering import latest_rows
 from chandlery.operators.series import Series
 from chandlery.schema import KEY, NUMBERS
 from chandlery.scratch import stage, staging_area
+from chandlery.sources.snapshots import publish
 from chandlery.sources.store import CandleStore
-from chandlery.sources.table import publish
 
 
 def import_raw(store: CandleStore, raw: DataFrame) -> DataFrame:
@@ -35,7 +35,7 @@ def compact_raw(store: CandleStore, raw: DataFrame) -> DataFrame:
     bars = stage(latest_rows(coerce_numbers(raw), KEY, "row_id", copies=copies, conflicts=disagree))
     written = store.replace(bars)
     if not written.groupBy(*KEY).count().where("count > 1").isEmpty():
-        raise RuntimeError(f"{store.table.path} holds a symbol and time more than once")
+        raise RuntimeError(f"{store.versions.path} holds a symbol and time more than once")
 
     return (
         bars.groupBy("symbol")

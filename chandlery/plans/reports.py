@@ -3,11 +3,17 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from chandlery.functions.columns import Columns, named
 from chandlery.operators.joins import stacked
 
 
 def count_rows(**frames: DataFrame) -> DataFrame:
     """One row per symbol in any of the frames, with its number of rows in each."""
-    counts = [rows.groupBy("symbol").agg(F.count("*").alias(name)) for name, rows in frames.items()]
-    totals = [F.zeroifnull(F.sum(name)).alias(name) for name in frames]
-    return stacked(*counts).groupBy("symbol").agg(*totals)
+    return count_where(*((rows, {name: F.lit(True)}) for name, rows in frames.items()))
+
+
+def count_where(*tallies: tuple[DataFrame, Columns]) -> DataFrame:
+    """Per symbol, how many rows of each frame meet each of its conditions, in one aggregation."""
+    flags = stacked(*(rows.select("symbol", *named(conditions)) for rows, conditions in tallies))
+    counts = {name: F.count_if(name) for _, conditions in tallies for name in conditions}
+    return flags.groupBy("symbol").agg(*named(counts))

@@ -3,6 +3,7 @@
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from chandlery.indicators import Indicator
 from chandlery.operators.candles import candle_series, of_symbols
@@ -13,11 +14,12 @@ from chandlery.operators.screens import cross_markers
 from chandlery.operators.strategy import INPUTS, READINGS, indicator_families, lookback
 from chandlery.operators.vsa_views import AXES, complete_points, extent, recent_points
 from chandlery.parameters import DEFAULT_PARAMS, StrategyParams
-from chandlery.plans.reports import count_rows
+from chandlery.plans.reports import count_where
 from chandlery.schema import KEY
-from chandlery.scratch import stage, staging_area
+from chandlery.scratch import stage, stage_result, staging_area
 from chandlery.sources.bookmark import Bookmark
-from chandlery.sources.table import Table, publish
+from chandlery.sources.snapshots import publish
+from chandlery.sources.table import Table
 
 
 def export_charts(
@@ -49,15 +51,16 @@ def export_charts(
         )
         publish(folder, recent_extent=extent(tables["recent_vectors"]))
 
-    return count_rows(
-        bar_count=tables["moving_averages"],
-        sma_points=tables["moving_averages"].dropna(subset=f"sma{params.slow}"),
-        golden_crosses=tables["crosses"].where("kind = 'golden'"),
-        death_crosses=tables["crosses"].where("kind = 'death'"),
-        band_points=tables["bands"].dropna(subset="bb_mid"),
-        rsi_points=tables["rsi"].dropna(subset="rsi"),
-        vsa_points=tables["vsa_points"],
-        recent_points=tables["recent_vectors"],
+    kind = F.col("kind")
+    every_row = F.lit(True)
+    has_averages = F.isnotnull(f"sma{params.slow}")
+    return count_where(
+        (tables["moving_averages"], {"bar_count": every_row, "sma_points": has_averages}),
+        (tables["crosses"], {"golden_crosses": kind == "golden", "death_crosses": kind == "death"}),
+        (tables["bands"], {"band_points": F.isnotnull("bb_mid")}),
+        (tables["rsi"], {"rsi_points": F.isnotnull("rsi")}),
+        (tables["vsa_points"], {"vsa_points": every_row}),
+        (tables["recent_vectors"], {"recent_points": every_row}),
     )
 
 
@@ -86,22 +89,20 @@ def extend_indicators(
     the smoothed averages. Bars at or before a symbol's last stored one are ignored.
     """
     spark = candles.sparkSession
-    table, marks = Table(spark, f"{folder}/indicators"), Table(spark, f"{folder}/bookmark")
-    version = table.next_version()
-    if marks.next_version() < version:
-        # The last run was stopped between its two writes.
-        Bookmark(marks, lookback(params), version - 1).advance(table.last_appended())
-    bookmark = Bookmark(marks, lookback(params), version)
+    bookmark = Bookmark(spark, f"{folder}/bookmark", lookback(params))
     families = indicator_families(params)
     columns = [*INPUTS, *_table_columns(families[0]), *READINGS]
+    if (last_times := bookmark.last_times()) is not None:
+        candles = with_is_new(candles, last_times).where("is_new")
+    series = bookmark.resume(candle_series(candles))
 
-    with staging_area(spark):
-        if (last_times := bookmark.last_times()) is not None:
-            candles = with_is_new(candles, last_times).where("is_new")
-        series = bookmark.resume(candle_series(candles))
+    def compute() -> DataFrame:
         rows = with_indicators(series, *families, columns=columns, resumable=True)
-        added = table.append(rows.drop(CHUNK, "context_from"), bookmark.version)
-        bookmark.advance(added)
+        return rows.drop(CHUNK, "context_from")
+
+    added = stage_result(spark, compute)
+    Table(spark, f"{folder}/indicators").append_missing(added, KEY)
+    bookmark.advance(added)
     return added
 
 

@@ -2,8 +2,8 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from chandlery.operators import allocation, bootstrap, portfolio, risk, statistics, trades
-from chandlery.queries.common import outside_calls
+from chandlery.operators import allocation, bootstrap, fills, portfolio, risk, statistics, trades
+from chandlery.queries.common import outside_calls, raw_candles
 from chandlery.schema import KEY
 
 
@@ -44,6 +44,11 @@ def trading_costs(spark: SparkSession, data_dir: str) -> DataFrame:
     return statistics.net_of_costs(closed_trades(spark, data_dir))
 
 
+def fill_slippage(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What each trade loses if it is filled at the exchange's next open, not the sender's close."""
+    return fills.slippage(closed_trades(spark, data_dir), raw_candles(spark, data_dir))
+
+
 def pnl_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
     """Realised profit by symbol, month and side, with subtotals."""
     return statistics.pnl_rollup(closed_trades(spark, data_dir))

@@ -1,6 +1,6 @@
 """The results of the accounting queries, stated for DuckDB."""
 
-from chandlery.queries.common_sql import SUMMARY, events, positions_taken, traded
+from chandlery.queries.common_sql import STORED_BARS, SUMMARY, events, positions_taken, traded
 
 ACCOUNT = traded("""
     SELECT 0 AS run, symbol, timestamp, close, if(regime = 1, 1, -1) AS regime, entry_signal
@@ -25,6 +25,18 @@ CLOSED_TRADES = f"""
     FROM ({_TAKEN}) WHERE exit_ts IS NOT NULL
 """
 
+FILL_SLIPPAGE = f"""
+    WITH opens AS MATERIALIZED (SELECT symbol, timestamp, open FROM ({STORED_BARS}) WHERE open > 0)
+    SELECT trade.symbol, entry_ts, exit_ts, side, pnl,
+        bought.timestamp AS entry_fill_ts, bought.open AS entry_fill_price,
+        sold.timestamp AS exit_fill_ts, sold.open AS exit_fill_price,
+        (sold.open - bought.open) * (10000 / bought.open) * side AS filled_pnl,
+        pnl - filled_pnl AS slippage
+    FROM ({CLOSED_TRADES}) AS trade
+    ASOF LEFT JOIN opens AS bought ON trade.symbol = bought.symbol AND entry_ts < bought.timestamp
+    ASOF LEFT JOIN opens AS sold ON trade.symbol = sold.symbol AND exit_ts < sold.timestamp
+"""
+
 POSITION_SIZING = f"SELECT symbol, entry_ts, side, entry_price, qty FROM ({_TAKEN})"
 TRADE_LOG = events(ACCOUNT)
 EQUITY_CURVE = f"SELECT symbol, timestamp, cash, unrealised, value FROM ({ACCOUNT})"

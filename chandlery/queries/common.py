@@ -12,6 +12,7 @@ from chandlery.plans.maintenance import import_raw
 from chandlery.scratch import scratch_path
 from chandlery.sources.inputs import read_input
 from chandlery.sources.landing import land_pages, read_pages
+from chandlery.sources.snapshots import Snapshots
 from chandlery.sources.store import CandleStore
 from chandlery.sources.table import Table
 
@@ -60,6 +61,11 @@ def seeded_store(spark: SparkSession, data_dir: str) -> CandleStore:
     return store
 
 
-def new_table(spark: SparkSession, *key: str) -> Table:
-    """A table that has not been written yet."""
-    return Table(spark, scratch_path(spark), key)
+def new_quarantine(spark: SparkSession) -> Table:
+    """An empty table for the pages that cannot be loaded."""
+    return Table(spark, scratch_path(spark), time=None)
+
+
+def new_output(spark: SparkSession) -> Snapshots:
+    """An output that has not been written yet."""
+    return Snapshots(spark, scratch_path(spark))

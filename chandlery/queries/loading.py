@@ -15,11 +15,12 @@ from chandlery.queries.common import (
     FIRST_QUARTER,
     empty_store,
     landed_pages,
-    new_table,
+    new_quarantine,
     pages,
     raw_candles,
     seeded_store,
 )
+from chandlery.scratch import scratch_path
 from chandlery.sources.inputs import read_input
 
 _UNTIL_QUARTER_END = loading.Selection(end=FIRST_QUARTER.end)
@@ -27,12 +28,12 @@ _UNTIL_QUARTER_END = loading.Selection(end=FIRST_QUARTER.end)
 
 def kline_scan(spark: SparkSession, data_dir: str) -> DataFrame:
     """One typed row per entry of every good page. Failed pages are quarantined."""
-    return entries(loading.screen_pages(pages(spark, data_dir), new_table(spark, "page_id")))
+    return entries(loading.screen_pages(pages(spark, data_dir), new_quarantine(spark)))
 
 
 def page_validation(spark: SparkSession, data_dir: str) -> DataFrame:
     """A verdict on every page. Those that cannot be loaded are quarantined."""
-    return page_verdicts(loading.screen_pages(pages(spark, data_dir), new_table(spark, "page_id")))
+    return page_verdicts(loading.screen_pages(pages(spark, data_dir), new_quarantine(spark)))
 
 
 def clean_candles(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -47,14 +48,18 @@ def ingest_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def candle_range_page(spark: SparkSession, data_dir: str) -> DataFrame:
     """The first page of candles for every request and symbol."""
-    asked = read_input(spark, data_dir, "fetch_requests")
-    return requests.answer_requests(asked, clean_candles(spark, data_dir).drop("versions"))
+    return requests.answer_requests(*_requests_and_candles(spark, data_dir))
 
 
 def ingest_complete(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether each request's first page reaches its end, or another page is needed."""
+    return requests.request_progress(*_requests_and_candles(spark, data_dir))
+
+
+def load_requested_ranges(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What each request receives when all requested ranges are loaded in full into new stores."""
     asked = read_input(spark, data_dir, "fetch_requests")
-    return requests.request_progress(asked, clean_candles(spark, data_dir).drop("versions"))
+    return loading.load_requests(asked, pages(spark, data_dir), scratch_path(spark))
 
 
 def backfill(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -90,3 +95,9 @@ def bronze_append(spark: SparkSession, data_dir: str) -> DataFrame:
 def candle_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     """The store after fetched candles were merged over it, with what happened to each."""
     return loading.apply_corrections(seeded_store(spark, data_dir), pages(spark, data_dir))
+
+
+def _requests_and_candles(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
+    asked = read_input(spark, data_dir, "fetch_requests")
+    parsed = parse_pages(requests.requested_pages(asked, pages(spark, data_dir)))
+    return asked, latest_candles(parsed).drop("fetched", "versions")

@@ -67,6 +67,17 @@ CANDLE_RANGE_PAGE = f"""
     QUALIFY row_number() OVER (PARTITION BY request_id, symbol ORDER BY timestamp) <= 1000
 """
 
+LOAD_REQUESTED_RANGES = f"""
+    SELECT request_id, asked.symbol, count(timestamp) AS candle_count, min(timestamp) AS first_ts,
+        max(timestamp) AS last_ts, (epoch_ms(last_ts) = any_value(end_ms)) IS TRUE AS reached_end
+    FROM (SELECT *, unnest(list_distinct(symbols)) AS symbol FROM fetch_requests) AS asked
+    LEFT JOIN ({CLEAN_CANDLES}) AS candle
+        ON asked.symbol = candle.symbol AND asked.bar_interval = candle.bar_interval
+        AND coalesce(epoch_ms(timestamp) >= start_ms, true)
+        AND coalesce(epoch_ms(timestamp) <= end_ms, true)
+    GROUP BY request_id, asked.symbol
+"""
+
 INGEST_COMPLETE = f"""
     SELECT request_id, count(symbol) AS symbols_returned,
         count(symbol) FILTER (end_ms IS NULL OR last_ms < end_ms) AS symbols_behind,

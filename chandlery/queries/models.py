@@ -7,7 +7,7 @@ from chandlery.models.layer_odds import layer_odds
 from chandlery.models.search import search_parameters
 from chandlery.operators.sweep import usable_sets
 from chandlery.operators.vsa_views import vsa_points
-from chandlery.queries.common import CUT, new_table, stored_bars
+from chandlery.queries.common import CUT, new_output, stored_bars
 from chandlery.scratch import stage
 from chandlery.sources.inputs import read_input
 
@@ -16,13 +16,13 @@ def vsa_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every volume spread point with the nearest of six learned and saved centres."""
     points = stage(vsa_points(stored_bars(spark, data_dir)))
     centres = bar_kinds.learn_centres(points)
-    bar_kinds.save_centres(centres, new_table(spark))
+    bar_kinds.save_centres(centres, new_output(spark))
     return bar_kinds.with_kind(points, centres)
 
 
 def direction_model(spark: SparkSession, data_dir: str) -> DataFrame:
     """The chance of a higher next close from February 2026 on, learned from the bars before."""
-    return direction.train_and_score(stored_bars(spark, data_dir), CUT, new_table(spark))
+    return direction.train_and_score(stored_bars(spark, data_dir), CUT, new_output(spark))
 
 
 def layer_weights(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -34,7 +34,7 @@ def learned_regimes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every tradable bar's hidden market state, and the regime that follows from it."""
     features = market_states.state_features(stored_bars(spark, data_dir))
     chain = market_states.learn_states(features)
-    market_states.save_states(chain, new_table(spark))
+    market_states.save_states(chain, new_output(spark))
     return market_states.label_states(features, chain)
 
 

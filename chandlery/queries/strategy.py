@@ -90,6 +90,12 @@ def backtest_run_reports(spark: SparkSession, data_dir: str) -> DataFrame:
     return statistics.run_summaries(runs, _events(spark, data_dir))
 
 
+def backtest_run_curves(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Day by day, the value of every requested run's account as it takes its symbols in turn."""
+    runs = read_input(spark, data_dir, "backtest_runs")
+    return backtest.write_run_curves(runs, raw_candles(spark, data_dir), scratch_path(spark))
+
+
 def load_and_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each symbol's result after loading the first quarter of 2026 and trading its history."""
     store, pages = seeded_store(spark, data_dir), landed_pages(spark, data_dir)

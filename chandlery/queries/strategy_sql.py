@@ -45,11 +45,32 @@ CHAINED_EQUITY_CURVE = f"""
     )
 """
 
+_VALID_RUNS = """
+    SELECT * FROM (SELECT * REPLACE (coalesce(capital, 10000) AS capital) FROM backtest_runs)
+    WHERE isfinite(capital) AND capital > 0
+"""
+
+BACKTEST_RUN_CURVES = f"""
+    WITH bars AS (
+        SELECT run_id, place::INT AS place, symbol, timestamp,
+            capital + coalesce(sum(pnl * capital / 10000) OVER earlier_turns, 0) AS opening_cash,
+            (value - 10000) * capital / 10000 AS profit
+        FROM (
+            SELECT *, unnest(symbols) AS symbol, generate_subscripts(symbols, 1) AS place
+            FROM ({_VALID_RUNS})
+        ) JOIN ({_ACCOUNT}) USING (symbol)
+        WINDOW earlier_turns AS (
+            PARTITION BY run_id ORDER BY place RANGE BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING)
+    )
+    SELECT run_id, place, timestamp::DATE AS bar_date, symbol, min(opening_cash) AS opening_cash,
+        count(*) AS bar_count, min(opening_cash + profit) AS low_value,
+        max(opening_cash + profit) AS high_value,
+        arg_max(opening_cash + profit, timestamp) AS last_value
+    FROM bars GROUP BY ALL
+"""
+
 BACKTEST_RUN_REPORTS = f"""
-    WITH runs AS (
-        SELECT * FROM (SELECT * REPLACE (coalesce(capital, 10000) AS capital) FROM backtest_runs)
-        WHERE isfinite(capital) AND capital > 0
-    ), scaled AS (
+    WITH runs AS ({_VALID_RUNS}), scaled AS (
         SELECT run_id, pnl * capital / 10000 AS pnl
         FROM (SELECT run_id, capital, unnest(symbols) AS symbol FROM runs)
         JOIN ({STRATEGY_TRADES}) USING (symbol)

@@ -8,9 +8,9 @@ from pyspark.sql import functions as F
 from chandlery.functions.times import instant
 from chandlery.queries import common
 from chandlery.scratch import scratch_path
-from chandlery.sources.inputs import stream_input
+from chandlery.sources.inputs import input_pattern, stream_input
 from chandlery.sources.landing import land_pages, stream_pages
-from chandlery.streaming import candles, pages, signals
+from chandlery.streaming import candles, pages, signals, trading
 from chandlery.streaming.runner import LiveJob
 
 
@@ -46,7 +46,8 @@ def stream_latest_screen(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_trade_log(spark: SparkSession, data_dir: str) -> DataFrame:
     """The events of the strategy run live, never revising a decision."""
-    return _caught_up(spark, data_dir, "bronze_candles", candles.trade_live)
+    inbox = input_pattern(data_dir, "bronze_candles")
+    return trading.trade_live(spark, inbox, scratch_path(spark)).result()
 
 
 def stream_daily_candles(spark: SparkSession, data_dir: str) -> DataFrame:

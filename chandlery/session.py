@@ -1,4 +1,4 @@
-"""The session, and the two settings that bound how much data one task may hold."""
+"""The session, and the settings that bound how much data one task or one batch may hold."""
 
 from collections.abc import Sequence
 
@@ -9,6 +9,7 @@ from pyspark.sql.types import StructType
 
 CHUNK_ROWS = "spark.chandlery.chunkRows"
 BROADCAST_ROWS = "spark.chandlery.broadcastRows"
+BATCH_BYTES = "spark.chandlery.batchBytes"
 
 _DEFAULTS = {
     "spark.ui.enabled": "false",
@@ -45,3 +46,8 @@ def chunk_rows(spark: SparkSession) -> int:
 def broadcast_rows(spark: SparkSession) -> int:
     """Most rows of a per-symbol table that may be broadcast."""
     return int(spark.conf.get(BROADCAST_ROWS, "500000"))
+
+
+def batch_bytes(spark: SparkSession) -> int:
+    """Most bytes of landed files that one micro-batch takes, so that a backlog comes in steps."""
+    return int(spark.conf.get(BATCH_BYTES, str(16 * 2**30)))

@@ -1,49 +1,60 @@
 """Where a computation along each symbol's bars stopped, so that a later run can go on."""
 
-from dataclasses import dataclass
+import uuid
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from chandlery.operators.joins import stacked
 from chandlery.operators.ordering import first_rows
 from chandlery.operators.series import Series
-from chandlery.sources.table import Table
+from chandlery.scratch import stage
+from chandlery.sources.snapshots import Snapshots
 
 
-@dataclass(frozen=True)
 class Bookmark:
-    """Each symbol's last `bars` output rows, as the run numbered `version` finds them in `table`.
+    """Each symbol's last `bars` output rows, kept under `folder`. It serves one run.
 
     The rows must be resumable and keep the computation's input columns. They then give the windows
-    their earlier bars, and the newest one gives the averages and positions their state. The size
-    depends on the number of symbols alone, and a repeated run finds what it found the first time.
+    their earlier bars, and the newest one gives the averages and positions their state. A run reads
+    and writes only the rows of the symbols that it continues. An index with one row per symbol
+    names the run that wrote them last.
     """
 
-    table: Table
-    bars: int
-    version: int
+    def __init__(self, spark: SparkSession, folder: str, bars: int) -> None:
+        self._spark, self._folder, self._bars = spark, folder, bars
+        self._indexes = Snapshots(spark, f"{folder}/index")
+        self._index = self._indexes.read() if self._indexes.exists() else None
+        self._resumed: DataFrame | None = None
 
     def last_times(self) -> DataFrame | None:
         """Each symbol's latest time as `last_ts`, unless this is the first run."""
-        rows = self._rows()
-        if rows is None:
-            return None
-        return rows.where("recency = 1").select("symbol", F.col("timestamp").alias("last_ts"))
+        return None if self._index is None else self._index.select("symbol", "last_ts")
 
     def resume(self, later_bars: Series) -> Series:
-        """Join `later_bars` on to the bars of the earlier runs."""
-        rows = self._rows()
-        if rows is None:
+        """Join `later_bars` on to their symbols' bars of the earlier runs."""
+        if self._index is None:
             return later_bars
+        continued = stage(self._index.join(later_bars.rows.select("symbol").distinct(), "symbol"))
+        paths = [self._path(row.run) for row in continued.select("run").distinct().collect()]
+        if not paths:
+            return later_bars
+        rows = stage(self._spark.read.parquet(*paths).join(continued, ["symbol", "run"], "semi"))
+        self._resumed = rows
         history = rows.select([name for name in later_bars.rows.columns if name in rows.columns])
         return later_bars.resume(history, rows.where("recency = 1"))
 
     def advance(self, new_rows: DataFrame) -> None:
-        """Move on past this run's output, which must include each symbol's last `bars` bars."""
-        rows = stacked(new_rows, self._rows())
-        latest = first_rows(rows, ["symbol"], [F.desc("timestamp")], self.bars, rank="recency")
-        self.table.replace(latest, self.version)
-
-    def _rows(self) -> DataFrame | None:
-        return self.table.read(self.version) if self.table.exists(self.version) else None
+        """Move on past the resumed series' output, which must include each symbol's last bars."""
+        run = uuid.uuid4().hex
+        rows = stacked(new_rows, self._resumed).withColumn("run", F.lit(run))
+        latest = first_rows(rows, ["symbol"], [F.desc("timestamp")], self._bars, rank="recency")
+        latest.write.parquet(self._path(run))
+
+        written = self._spark.read.schema(latest.schema).parquet(self._path(run))
+        moved = written.where("recency = 1").selectExpr("symbol", "timestamp AS last_ts", "run")
+        others = None if self._index is None else self._index.join(moved, "symbol", "left_anti")
+        self._indexes.write(stacked(moved, others))
+
+    def _path(self, run: str) -> str:
+        return f"{self._folder}/rows/{run}"

@@ -1,6 +1,9 @@
 """The input tables and their declared schemas. Times are UTC without a zone."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.streaming import DataStreamReader
+
+from chandlery.session import batch_bytes
 
 # The raw candle store: append-only, numbers as text, a higher row_id appended later.
 RAW_CANDLES = (
@@ -43,5 +46,15 @@ def read_input(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 
 def stream_input(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """The same table as a stream of its files, those added later included."""
-    # A stream refuses the path of a single file, but takes a pattern that matches just that path.
-    return spark.readStream.schema(SCHEMAS[name]).parquet(f"{data_dir}/{{{name}.parquet}}")
+    return file_stream(spark).schema(SCHEMAS[name]).parquet(input_pattern(data_dir, name))
+
+
+def input_pattern(data_dir: str, name: str) -> str:
+    """A pattern that matches just the table's path. A stream refuses the path of a single file."""
+    return f"{data_dir}/{{{name}.parquet}}"
+
+
+def file_stream(spark: SparkSession, **options) -> DataStreamReader:
+    """Spark's file source, with batches of bounded size unless `options` bound them otherwise."""
+    bound = {} if "maxFilesPerTrigger" in options else {"maxBytesPerTrigger": batch_bytes(spark)}
+    return spark.readStream.options(**bound | options)

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader
 
-from chandlery.sources.inputs import PAGES, RAW_CANDLES, SIGNALS
+from chandlery.sources.inputs import PAGES, RAW_CANDLES, SIGNALS, file_stream
 
 _DAMAGED_LINE = "damaged_line"
 _LANDED_PAGES = f"{PAGES}, {_DAMAGED_LINE} string"
@@ -28,17 +28,17 @@ def read_pages(spark: SparkSession, folder: str) -> DataFrame:
 
 def stream_pages(spark: SparkSession, folder: str, **options) -> DataFrame:
     """The pages of a landing folder as they arrive. `options` go to Spark's file source."""
-    return _pages(spark.readStream.options(**options), folder)
+    return _pages(file_stream(spark, **options), folder)
 
 
 def stream_candles(spark: SparkSession, folder: str, **options) -> DataFrame:
     """The raw candles of a landing folder as they arrive."""
-    return spark.readStream.options(**options).schema(RAW_CANDLES).parquet(folder)
+    return file_stream(spark, **options).schema(RAW_CANDLES).parquet(folder)
 
 
 def stream_signals(spark: SparkSession, folder: str, **options) -> DataFrame:
     """The signals of a landing folder as they arrive."""
-    return spark.readStream.options(**options).schema(SIGNALS).parquet(folder)
+    return file_stream(spark, **options).schema(SIGNALS).parquet(folder)
 
 
 def _pages(reader: DataFrameReader | DataStreamReader, folder: str) -> DataFrame:

@@ -1,13 +1,16 @@
 """The candle store: one typed table per interval, with one row per symbol and time."""
 
+from collections.abc import Callable
+from datetime import datetime
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from chandlery.functions.columns import all_of
-from chandlery.functions.times import day_of
-from chandlery.operators.candles import time_span
+from chandlery.operators.ordering import latest_rows
 from chandlery.schema import KEY, KEY_SCHEMA, NUMBERS, NUMBERS_SCHEMA
 from chandlery.scratch import stage
+from chandlery.sources.snapshots import Snapshots
 from chandlery.sources.table import Table
 
 # The page entry that a candle came from. It is null for candles imported from elsewhere.
@@ -18,7 +21,8 @@ _SCHEMA = f"{KEY_SCHEMA}, {NUMBERS_SCHEMA}, fetched {_FETCHED}"
 class CandleStore:
     """The candles of one interval under `root`, and the quarantine for that interval's pages.
 
-    Every method takes typed candles with one row per key.
+    The table `candles` has each candle as it was first stored, and `corrections` its later
+    versions. Both are partitioned by month. Every method takes typed candles with one row per key.
     """
 
     def __init__(self, spark: SparkSession, root: str, interval: str = "1h") -> None:
@@ -26,27 +30,36 @@ class CandleStore:
             raise ValueError(f"{interval!r} is not an interval name such as '1h'")
         self.spark = spark
         self.interval = interval
-        self.table = Table(spark, f"{root}/{interval}/candles", KEY, _SCHEMA)
-        self.quarantine = Table(spark, f"{root}/{interval}/quarantine", key=("page_id",))
+        self.versions = Snapshots(spark, f"{root}/{interval}")
+        self.quarantine = Table(spark, f"{root}/{interval}/quarantine", time=None)
+
+    def exists(self) -> bool:
+        """Whether any candle is stored."""
+        return self._table("candles").exists()
 
     def read(self) -> DataFrame:
         """The stored candles; none if the store is new."""
-        return self.table.read().drop("fetched")
+        return self._corrected(Table.read).drop("fetched")
+
+    def since(self, start: datetime | None) -> DataFrame:
+        """The candles from `start` on, read from those months alone; none without a start."""
+        return self._corrected(lambda table: table.since(start)).drop("fetched")
 
     def replace(self, candles: DataFrame) -> DataFrame:
-        """Make `candles` the whole store, and return them as written."""
-        return self.table.replace(_as_stored(candles)).drop("fetched")
+        """Make `candles` the whole store, in a new folder, and return them as written."""
+        with self.versions.next_path() as folder:
+            self._table("candles", folder).append(_as_stored(candles), KEY)
+        return self.read()
 
-    def append(self, candles: DataFrame) -> DataFrame:
-        """Add candles that are known not to be stored yet, and return them as written."""
-        return self.table.append(_as_stored(candles)).drop("fetched")
+    def append(self, candles: DataFrame) -> None:
+        """Add candles that are known not to be stored yet."""
+        self._table("candles").append(_as_stored(candles), KEY)
 
     def append_missing(self, candles: DataFrame) -> DataFrame:
-        """Add the candles whose key is not stored, and return them as written."""
-        if self.table.exists():
-            candles = stage(candles)
-            candles = candles.join(self.read().where(time_span(candles)), list(KEY), "left_anti")
-        return self.append(candles)
+        """Add and return the candles whose key is not stored."""
+        table = self._table("candles")
+        offered = stage(candles) if table.exists() else candles
+        return table.append_missing(_as_stored(offered), KEY).drop("fetched")
 
     def upsert(self, candles: DataFrame) -> DataFrame:
         """Insert fetched candles and replace stored ones, unless those were fetched later.
@@ -54,11 +67,12 @@ class CandleStore:
         Returns the keys written, each with its `outcome`: `inserted`, `updated`, or `kept` if
         the numbers are the same.
         """
-        if not self.table.exists():
-            return self.append(candles).select(*KEY, F.lit("inserted").alias("outcome"))
+        if not self.exists():
+            self.append(candles)
+            return self.read().select(*KEY, F.lit("inserted").alias("outcome"))
 
         candles = stage(candles)
-        stored = self.table.read().where(time_span(candles))
+        stored = self._corrected(lambda table: table.around(candles))
         stored = stored.select(*KEY, F.struct(*NUMBERS, "fetched").alias("stored"))
         is_same = all_of(F.col(name).eqNullSafe(F.col(f"stored.{name}")) for name in NUMBERS)
         outcome = F.when(F.isnull("stored"), "inserted").when(is_same, "kept").otherwise("updated")
@@ -67,17 +81,25 @@ class CandleStore:
             .where("stored.fetched IS NULL OR stored.fetched < fetched")
             .select(*KEY, *NUMBERS, "fetched", outcome.alias("outcome"))
         )
-        self.table.merge(_as_stored(changes))
+        self.append(changes.where("outcome = 'inserted'"))
+        self._table("corrections").append(_as_stored(changes.where("outcome != 'inserted'")), KEY)
         return changes.select(*KEY, "outcome")
 
     def compact(self) -> None:
-        """Rewrite all appends and upserts as one set of files, each covering a few symbols."""
-        self.replace(self.table.read().repartitionByRange(*KEY))
+        """Rewrite the store in large files, with its corrections worked in."""
+        self.replace(self._corrected(Table.read))
+
+    def _table(self, name: str, folder: str | None = None) -> Table:
+        return Table(self.spark, f"{folder or self.versions.current_path()}/{name}", _SCHEMA)
+
+    def _corrected(self, read: Callable[[Table], DataFrame]) -> DataFrame:
+        candles, corrections = read(self._table("candles")), self._table("corrections")
+        if not corrections.exists():
+            return candles
+        latest = latest_rows(read(corrections), KEY, "fetched")
+        return candles.join(latest, list(KEY), "left_anti").unionByName(latest)
 
 
 def _as_stored(candles: DataFrame) -> DataFrame:
-    """The store's columns, sorted so that readers can skip other months and other symbols."""
     fetched = F.col("fetched") if "fetched" in candles.columns else F.lit(None).cast(_FETCHED)
-    month = F.trunc(day_of(F.col("timestamp")), "month")
-    stored = candles.select(*KEY, *NUMBERS, fetched.alias("fetched"))
-    return stored.sortWithinPartitions(month, *KEY)
+    return candles.select(*KEY, *NUMBERS, fetched.alias("fetched"))

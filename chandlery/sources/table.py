@@ -1,185 +1,103 @@
-"""Parquet tables that a job can stop writing at any moment and write again.
+"""Append-only Parquet tables, partitioned so that a job reads only what its rows can touch."""
 
-Every write goes to a new subfolder, `<version>-<kind>-<id>`, and counts only once a marker
-file is in it. Nothing is overwritten or deleted, so a DataFrame keeps reading the table as it
-was when it was opened. A table must have one writer at a time.
-"""
-
-import json
-import uuid
-from collections.abc import Iterator, Sequence
-from concurrent.futures import ThreadPoolExecutor
+from collections.abc import Sequence
 from dataclasses import dataclass
-from typing import NamedTuple
+from datetime import datetime
 
-from pyspark import inheritable_thread_target
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
-from chandlery.operators.joins import stacked
-from chandlery.operators.ordering import latest_rows
+from chandlery.functions.columns import Columns, any_of
+from chandlery.functions.times import instant, month_of, within
 from chandlery.scratch import hadoop_path
 from chandlery.session import small_frame
 
-_MARKER = "_schema.json"
-
-
-class Commit(NamedTuple):
-    """One finished write."""
-
-    version: int
-    kind: str
-    path: str
-
 
 @dataclass(frozen=True)
 class Table:
-    """A table in the folder `path`.
-
-    `key` is needed for merges, and `schema` to read a table that has not been written yet. With
-    `compact_after`, a merge rewrites the table once that many commits would have to be read.
+    """A folder of plain Parquet that any engine can read. It must have one writer at a time.
 
-    A write that names a `version` happens at most once, which is how a repeated micro-batch
-    avoids writing twice. Only the latest version can be repeated.
+    It is partitioned by the `month` of the column `time`, if there is one, and with several
+    `buckets` also by a hash of the symbol. `schema` is needed to read it while it has no rows.
     """
 
     spark: SparkSession
     path: str
-    key: Sequence[str] = ()
     schema: str | None = None
-    compact_after: int | None = None
-
-    def exists(self, before: int | None = None) -> bool:
-        """Whether anything has been written (in a version below `before`)."""
-        return any(self._newest_first(before))
-
-    def next_version(self) -> int:
-        """The version that the next write gets."""
-        return next((commit.version + 1 for commit in self._newest_first()), 0)
-
-    def read(self, before: int | None = None) -> DataFrame:
-        """The table's rows now, or as they were before the given version was written."""
-        commits = self._live_commits(before)
-        if commits:
-            return self._resolve(commits)
-        if self.schema is None:
-            raise FileNotFoundError(f"no table at {self.path}")
-        return small_frame(self.spark, [], self.schema)
-
-    def last_appended(self) -> DataFrame:
-        """The rows of the latest write, which must have been an append."""
-        return self._resolve([next(self._newest_first())])
-
-    def append(self, rows: DataFrame, version: int | None = None) -> DataFrame:
-        """Add rows with new keys, and return them as written."""
-        return self._write(rows, "append", version, rows.schema)
-
-    def replace(self, rows: DataFrame, version: int | None = None) -> DataFrame:
-        """Make `rows` the whole table, and return them as written."""
-        return self._write(rows, "replace", version, rows.schema)
-
-    def replace_with_rows(self, rows: Sequence[tuple], schema: str) -> None:
-        """Make a few local rows, such as a model's parameters, the whole table."""
-        self.replace(small_frame(self.spark, rows, schema))
-
-    def merge(
-        self, rows: DataFrame, withdrawn: DataFrame | None = None, version: int | None = None
-    ) -> None:
-        """Remove the keys in `withdrawn`, then insert `rows` over any with the same key."""
-        version = self.next_version() if version is None else version
-        removals = None if withdrawn is None else withdrawn.select(*self.key)
-        changes = stacked(_revised(rows, 2 * version + 1), _revised(removals, 2 * version))
-        commits = self._live_commits(version)
-        if self.compact_after is not None and len(commits) >= self.compact_after:
-            self.replace(self._resolve(commits, changes), version)
-        else:
-            self._write(changes, "merge", version, rows.schema)
-
-    def superseded_paths(self) -> list[str]:
-        """Folders that new readers no longer need. Deleting them is left to the table's owner."""
-        live = self._live_commits(None)
-        return [commit.path for commit in self._newest_first() if commit not in live]
-
-    def _newest_first(self, before: int | None = None) -> Iterator[Commit]:
-        file_system, markers = hadoop_path(self.spark, f"{self.path}/*/{_MARKER}")
-        for marker in reversed(file_system.globStatus(markers)):
-            name = marker.getPath().getParent().getName()
-            version, kind, _ = name.split("-")
-            if before is None or int(version) < before:
-                yield Commit(int(version), kind, f"{self.path}/{name}")
-
-    def _live_commits(self, before: int | None) -> list[Commit]:
-        """The last replacement and all writes since, oldest first."""
-        commits = []
-        for commit in self._newest_first(before):
-            commits.append(commit)
-            if commit.kind == "replace":
-                break
-        return commits[::-1]
-
-    def _resolve(self, commits: list[Commit], pending: DataFrame | None = None) -> DataFrame:
-        """Lay the merges over the plain commits. Only the merged rows are shuffled by key."""
-        schema = self._read_marker(commits[-1].path)
-        plain = self._scan([c.path for c in commits if c.kind != "merge"], schema)
-        with_revision = StructType(list(schema)).add("revision", "long")
-        merges = self._scan([c.path for c in commits if c.kind == "merge"], with_revision)
-        changes = stacked(merges, pending)
-        if changes is None:
-            return plain
-        current = latest_rows(changes, self.key, "revision").where("revision % 2 = 1")
-        untouched = None if plain is None else plain.join(changes, list(self.key), "left_anti")
-        return stacked(untouched, current).select(*schema.names)
-
-    def _scan(self, paths: list[str], schema: StructType) -> DataFrame | None:
-        return self.spark.read.schema(schema).parquet(*paths) if paths else None
-
-    def _write(
-        self, rows: DataFrame, kind: str, version: int | None, schema: StructType
-    ) -> DataFrame:
-        version = self.next_version() if version is None else version
-        latest = next(self._newest_first(), None)
-        if latest is not None and latest.version > version:
-            raise ValueError(f"{self.path} is already past version {version}")
-        if latest is not None and latest.version == version:
-            return self._scan([latest.path], schema)
-        path = f"{self.path}/{version:010d}-{kind}-{uuid.uuid4().hex[:8]}"
-        rows.write.parquet(path)
-        self._write_marker(path, schema)
-        return self._scan([path], schema)
-
-    def _write_marker(self, folder: str, schema: StructType) -> None:
-        file_system, marker = hadoop_path(self.spark, f"{folder}/{_MARKER}")
-        draft = marker.suffix(".draft")
-        stream = file_system.create(draft, False)
-        try:
-            stream.write(schema.json().encode())
-        finally:
-            stream.close()
-        if not file_system.rename(draft, marker):
-            raise OSError(f"could not commit {folder}")
-
-    def _read_marker(self, folder: str) -> StructType:
-        file_system, marker = hadoop_path(self.spark, f"{folder}/{_MARKER}")
-        stream = file_system.open(marker)
-        try:
-            return StructType.fromJson(json.loads(stream.readAllBytes()))
-        finally:
-            stream.close()
-
-
-def publish(folder: str, **outputs: DataFrame) -> dict[str, DataFrame]:
-    """Replace the table `<folder>/<name>` by each output, side by side, and return them as read."""
-    spark = next(iter(outputs.values())).sparkSession
-    in_callers_job_group = inheritable_thread_target(spark)
-    with ThreadPoolExecutor(len(outputs)) as pool:
-        writes = {
-            name: pool.submit(in_callers_job_group(Table(spark, f"{folder}/{name}").replace), rows)
-            for name, rows in outputs.items()
-        }
-    return {name: write.result() for name, write in writes.items()}
-
-
-def _revised(rows: DataFrame | None, revision: int) -> DataFrame | None:
-    """Odd revisions insert a key and even ones remove it; a key's highest revision counts."""
-    return None if rows is None else rows.withColumn("revision", F.lit(revision).cast("long"))
+    time: str | None = "timestamp"
+    buckets: int = 1
+
+    def exists(self) -> bool:
+        """Whether any data file has been written."""
+        file_system, data = hadoop_path(self.spark, f"{self.path}/[!_.]*")
+        return len(file_system.globStatus(data)) > 0
+
+    def read(self) -> DataFrame:
+        """The rows written so far. Later appends do not change the returned frame."""
+        return self._scan(F.lit(True))
+
+    def since(self, start: datetime | None) -> DataFrame:
+        """The rows from `start` on, or none without one."""
+        return self._scan(F.lit(False) if start is None else self._from(start))
+
+    def around(self, rows: DataFrame) -> DataFrame:
+        """The stored rows in the partitions and the span of time that `rows` fall into."""
+        time = F.col(self.time)
+        spans = self._per_bucket(rows, F.collect_set(month_of(time)), F.min(time), F.max(time))
+        return self._scan(
+            *(
+                in_bucket & F.col("month").isin(months) & within(time, first, last)
+                for in_bucket, months, first, last in spans
+            )
+        )
+
+    def onwards(self, rows: DataFrame, start: Column | None) -> DataFrame:
+        """The stored rows of the buckets that `rows` fall into, each from its earliest `start`."""
+        starts = self._per_bucket(rows, F.min(F.lit(start)))
+        return self._scan(
+            *(own if first is None else own & self._from(first) for own, first in starts)
+        )
+
+    def append(self, rows: DataFrame, order: Sequence[str] = ()) -> None:
+        """Add rows, in files of even size that are sorted by `order`."""
+        partitions = self._partitions()
+        laid_out = rows.withColumns(partitions).hint("rebalance", *partitions)
+        if order:
+            laid_out = laid_out.sortWithinPartitions(*partitions, *order)
+        laid_out.write.mode("append").partitionBy(*partitions).parquet(self.path)
+
+    def append_missing(self, rows: DataFrame, key: Sequence[str]) -> DataFrame:
+        """Add and return the rows whose key is not stored, which makes a job safe to repeat.
+
+        `rows` is read more than once, so stage it first if it is costly to compute.
+        """
+        if self.exists():
+            stored = self.read() if self.time is None else self.around(rows)
+            rows = rows.join(stored, list(key), "left_anti")
+        self.append(rows, key)
+        return rows
+
+    def _partitions(self) -> Columns:
+        by_bucket = {"bucket": self._bucket()} if self.buckets > 1 else {}
+        return by_bucket | ({} if self.time is None else {"month": month_of(F.col(self.time))})
+
+    def _bucket(self) -> Column:
+        return F.pmod(F.hash("symbol"), F.lit(self.buckets)) if self.buckets > 1 else F.lit(0)
+
+    def _per_bucket(self, rows: DataFrame, *aggregates: Column) -> list[tuple]:
+        """For each bucket of `rows`, the condition that selects it and the aggregates over it."""
+        found = rows.groupBy(self._bucket().alias("bucket")).agg(*aggregates).collect()
+        stored_in = F.col("bucket") if self.buckets > 1 else F.lit(0)
+        return [(stored_in == bucket, *values) for bucket, *values in found]
+
+    def _from(self, start: datetime) -> Column:
+        return (F.col("month") >= month_of(instant(start))) & within(F.col(self.time), start, None)
+
+    def _scan(self, *alternatives: Column) -> DataFrame:
+        if not self.exists():
+            if self.schema is None:
+                raise FileNotFoundError(f"no table at {self.path}")
+            return small_frame(self.spark, [], self.schema)
+        reader = self.spark.read if self.schema is None else self.spark.read.schema(self.schema)
+        wanted = reader.parquet(self.path).where(any_of([F.lit(False), *alternatives]))
+        return wanted.drop(*self._partitions())

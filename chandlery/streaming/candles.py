@@ -10,28 +10,24 @@ from pyspark.sql import functions as F
 from chandlery.functions.times import bucket_start, day_of, epoch_millis
 from chandlery.indicators import Crosses
 from chandlery.operators.candles import coerce_numbers, resample, tradable
-from chandlery.operators.chunking import CHUNK
 from chandlery.operators.indicators import with_indicators
 from chandlery.operators.joins import lookup
 from chandlery.operators.ordering import latest_rows
 from chandlery.operators.screens import cross_markers
 from chandlery.operators.series import Series
-from chandlery.operators.strategy import INPUTS, decisive_signals, indicator_families, lookback
-from chandlery.operators.trades import ledger, trade_log
-from chandlery.parameters import DEFAULT_CAPITAL, DEFAULT_PARAMS, StrategyParams
+from chandlery.operators.strategy import INPUTS, indicator_families
+from chandlery.parameters import DEFAULT_PARAMS, StrategyParams
 from chandlery.schema import KEY, KEY_SCHEMA, NUMBERS, NUMBERS_SCHEMA
-from chandlery.scratch import stage
-from chandlery.sources.bookmark import Bookmark
 from chandlery.sources.table import Table
+from chandlery.streaming.live_table import LiveTable
 from chandlery.streaming.periods import rows_of_touched_periods
 from chandlery.streaming.replay import Replay
-from chandlery.streaming.runner import LiveJob, live_table, start_batches
+from chandlery.streaming.runner import LOG_BUCKETS, LiveJob, start_batches
 
 _READINGS = ("close", "rsi", "signal_bb", "vsa_momentum")
 _SCREEN = (
     f"{KEY_SCHEMA}, close double, rsi double, signal_bb int, vsa_momentum double, bar_count bigint"
 )
-_TRADE_LOG = f"{KEY_SCHEMA}, action string, price double, qty double, pnl double"
 _DAILY = f"symbol string, bar_date date, {NUMBERS_SCHEMA}, bar_count bigint"
 _COVERAGE = (
     "symbol string, last_row_id bigint, first_ts timestamp_ntz, last_ts timestamp_ntz,"
@@ -48,7 +44,7 @@ def follow_crosses(
     """Keep the golden and death `crosses` current, withdrawing those that later rows undo."""
     spark, medium = candles.sparkSession, f"sma{params.medium}"
     schema = f"{KEY_SCHEMA}, kind string, {medium} double"
-    table = live_table(spark, f"{folder}/crosses", *KEY, schema=schema)
+    table = LiveTable(spark, f"{folder}/crosses", KEY, schema, time="timestamp")
 
     def compute(bars: Series) -> DataFrame:
         columns = [medium, "cross_medium_slow"]
@@ -60,10 +56,10 @@ def follow_crosses(
     def write_batch(batch: DataFrame, batch_id: int) -> None:
         revision = replay.apply(batch, batch_id)
         outdated = None
-        if table.exists(batch_id):
-            known = lookup(table.read(batch_id), revision.changed)
-            outdated = known.where("timestamp >= changed_from")
-        table.merge(cross_markers(revision.bars, params), outdated, batch_id)
+        if table.log.exists():
+            known = table.before(batch_id, revision.changed, F.col("changed_from"))
+            outdated = lookup(known, revision.changed).where("timestamp >= changed_from")
+        table.record(batch_id, cross_markers(revision.bars, params), outdated)
 
     return LiveJob(start_batches(typed, write_batch, folder, every), table)
 
@@ -76,7 +72,7 @@ def follow_screen(
 ) -> LiveJob:
     """Keep a `screen` of each symbol's newest RSI, band signal and volume momentum."""
     spark, families = candles.sparkSession, indicator_families(params)
-    table = live_table(spark, f"{folder}/screen", "symbol", schema=_SCREEN)
+    table = LiveTable(spark, f"{folder}/screen", ["symbol"], _SCREEN)
 
     def compute(bars: Series) -> DataFrame:
         return with_indicators(tradable(bars), *families, columns=_READINGS, resumable=True)
@@ -87,36 +83,7 @@ def follow_screen(
     def write_batch(batch: DataFrame, batch_id: int) -> None:
         revision = replay.apply(batch, batch_id)
         screen = revision.newest.select(*KEY, *_READINGS, "bar_count")
-        table.merge(screen, revision.changed, batch_id)
-
-    return LiveJob(start_batches(typed, write_batch, folder, every), table)
-
-
-def trade_live(
-    candles: DataFrame,
-    folder: str,
-    every: str | None = None,
-    params: StrategyParams = DEFAULT_PARAMS,
-    capital: float = DEFAULT_CAPITAL,
-) -> LiveJob:
-    """Run the strategy on candles as they arrive, and append each event to `trade_log` once.
-
-    A live decision cannot be revised, so a row counts only if its close is positive and it is
-    later than all that counted before for its symbol. Batches must come in `row_id` order.
-    """
-    spark = candles.sparkSession
-    table = Table(spark, f"{folder}/trade_log", schema=_TRADE_LOG)
-    marks = Table(spark, f"{folder}/bookmark")
-    typed = coerce_numbers(candles).select("row_id", *KEY, *INPUTS)
-
-    def write_batch(batch: DataFrame, batch_id: int) -> None:
-        bookmark = Bookmark(marks, lookback(params), batch_id)
-        accepted = stage(_advancing(stage(batch).where("close > 0"), bookmark.last_times()))
-        series = bookmark.resume(Series.of(accepted))
-        signals = decisive_signals(series, params, INPUTS, last_bars=bookmark.bars, resumable=True)
-        decisions = stage(ledger(series.derive(signals), capital).drop(CHUNK))
-        table.append(trade_log(decisions), batch_id)
-        bookmark.advance(decisions)
+        table.record(batch_id, screen, revision.changed)
 
     return LiveJob(start_batches(typed, write_batch, folder, every), table)
 
@@ -124,15 +91,15 @@ def trade_live(
 def follow_daily_candles(candles: DataFrame, folder: str, every: str | None = None) -> LiveJob:
     """Keep `daily_candles` current, in which a repeated or corrected bar counts once."""
     spark, time = candles.sparkSession, F.col("timestamp")
-    table = live_table(spark, f"{folder}/daily_candles", "symbol", "bar_date", schema=_DAILY)
-    log = Table(spark, f"{folder}/arrivals")
+    table = LiveTable(spark, f"{folder}/daily_candles", ["symbol", "bar_date"], _DAILY)
+    log = Table(spark, f"{folder}/arrivals", time="day_start", buckets=LOG_BUCKETS)
     typed = coerce_numbers(candles).withColumn("day_start", bucket_start(time, "1d"))
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
-        rows = rows_of_touched_periods(log, batch, batch_id, "day_start", ["symbol"])
+        rows = rows_of_touched_periods(log, batch, ["symbol"])
         daily = resample(latest_rows(rows, KEY, "row_id"), ["1d"])
         dated = daily.select("symbol", day_of(time).alias("bar_date"), *NUMBERS, "bar_count")
-        table.merge(dated, version=batch_id)
+        table.record(batch_id, dated)
 
     return LiveJob(start_batches(typed, write_batch, folder, every), table)
 
@@ -149,22 +116,9 @@ def follow_coverage(candles: DataFrame, folder: str, every: str | None = None) -
         last.alias("last_ts"),
         (epoch_millis(last) + 1).alias("next_start_ms"),
     )
-    table = live_table(candles.sparkSession, f"{folder}/coverage", "symbol", schema=_COVERAGE)
+    table = LiveTable(candles.sparkSession, f"{folder}/coverage", ["symbol"], _COVERAGE)
 
     def write_batch(changed: DataFrame, batch_id: int) -> None:
-        # A repeated batch is not merged again, but must still run, since that commits its state.
-        table.merge(stage(changed), version=batch_id)
+        table.record(batch_id, changed)
 
     return LiveJob(start_batches(coverage, write_batch, folder, every, "update"), table)
-
-
-def _advancing(rows: DataFrame, last_times: DataFrame | None) -> DataFrame:
-    """The rows that are later than their symbol's last time and all rows with a lower `row_id`."""
-    arrivals = Series.of(rows, order="row_id")
-    if last_times is not None:
-        arrivals = arrivals.resume(None, last_times)
-    return (
-        arrivals.running_maxima(arrivals.bars(), exclusive=True, last_ts=F.col("timestamp"))
-        .where("last_ts IS NULL OR timestamp > last_ts")
-        .select(*KEY, *INPUTS)
-    )

@@ -1,0 +1,51 @@
+"""The result of a stream, kept as a log of the rows that each batch changed."""
+
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from chandlery.operators.joins import stacked
+from chandlery.operators.ordering import latest_rows
+from chandlery.sources.table import Table
+
+
+class LiveTable:
+    """A `Table` of changes, in which each key's last change counts.
+
+    A batch that is repeated after a failure appends the same changes again, which alters nothing.
+    `time` and `buckets` partition the log as in `Table`, and must rest on columns of the key.
+    """
+
+    def __init__(
+        self,
+        spark: SparkSession,
+        path: str,
+        key: Sequence[str],
+        schema: str | None = None,
+        time: str | None = None,
+        buckets: int = 1,
+    ) -> None:
+        logged = schema and f"{schema}, batch_id bigint, is_present boolean"
+        self.key, self.log = list(key), Table(spark, path, logged, time, buckets)
+
+    def read(self) -> DataFrame:
+        """The current rows."""
+        return self._current(self.log.read())
+
+    def before(self, batch_id: int, rows: DataFrame, start: Column | None) -> DataFrame:
+        """What a batch finds for the symbols of `rows`, from at least their `start` on."""
+        changes = self.log.onwards(rows, start).where(F.col("batch_id") < batch_id)
+        return self._current(changes.join(rows, "symbol", "left_semi"))
+
+    def record(self, batch_id: int, rows: DataFrame, withdrawn: DataFrame | None = None) -> None:
+        """Take the keys of `withdrawn` out, and then put `rows` in."""
+        changes = rows.withColumn("is_present", F.lit(True))
+        if withdrawn is not None:
+            changes = stacked(changes, withdrawn.selectExpr(*self.key, "false AS is_present"))
+        self.log.append(changes.withColumn("batch_id", F.lit(batch_id).cast("long")))
+
+    def _current(self, changes: DataFrame) -> DataFrame:
+        ordered = changes.withColumn("recorded", F.expr("2 * batch_id + int(is_present)"))
+        present = latest_rows(ordered, self.key, "recorded").where("is_present")
+        return present.select(changes.columns).drop("batch_id", "is_present")

@@ -8,8 +8,9 @@ from chandlery.operators.pages import with_entries
 from chandlery.plans.loading import EVERYTHING, Selection, fetched_candles
 from chandlery.sources.store import CandleStore
 from chandlery.sources.table import Table
+from chandlery.streaming.live_table import LiveTable
 from chandlery.streaming.periods import rows_of_touched_periods
-from chandlery.streaming.runner import LiveJob, live_table, start_batches
+from chandlery.streaming.runner import LiveJob, start_batches
 
 _FEED_HEALTH = (
     "hour_start timestamp_ntz, page_count bigint, failed_pages bigint, empty_pages bigint,"
@@ -33,7 +34,7 @@ def catch_up(
     def write_batch(batch: DataFrame, _batch_id: int) -> None:
         store.upsert(fetched_candles(store, batch, selection))
 
-    return LiveJob(start_batches(pages, write_batch, folder, every), store.table)
+    return LiveJob(start_batches(pages, write_batch, folder, every), store)
 
 
 def follow_feed_health(pages: DataFrame, folder: str, every: str | None = None) -> LiveJob:
@@ -42,8 +43,8 @@ def follow_feed_health(pages: DataFrame, folder: str, every: str | None = None)
     A page counts once, however often and however late it lands.
     """
     spark, delivered = pages.sparkSession, F.col("delivered")
-    table = live_table(spark, f"{folder}/feed_health", "hour_start", schema=_FEED_HEALTH)
-    log = Table(spark, f"{folder}/arrivals")
+    table = LiveTable(spark, f"{folder}/feed_health", ["hour_start"], _FEED_HEALTH)
+    log = Table(spark, f"{folder}/arrivals", time="hour_start")
     outcomes = with_entries(pages.where("fetched_at IS NOT NULL")).select(
         "page_id",
         bucket_start(F.col("fetched_at"), "1h").alias("hour_start"),
@@ -52,7 +53,7 @@ def follow_feed_health(pages: DataFrame, folder: str, every: str | None = None)
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
         hours = (
-            rows_of_touched_periods(log, batch, batch_id, "hour_start")
+            rows_of_touched_periods(log, batch)
             .distinct()
             .groupBy("hour_start")
             .agg(
@@ -62,6 +63,6 @@ def follow_feed_health(pages: DataFrame, folder: str, every: str | None = None)
                 F.zeroifnull(F.sum(delivered)).alias("entry_count"),
             )
         )
-        table.merge(hours, version=batch_id)
+        table.record(batch_id, hours)
 
     return LiveJob(start_batches(outcomes, write_batch, folder, every), table)

@@ -1,27 +1,25 @@
 """Keeping aggregates over periods current when rows may be late, repeated or corrected.
 
 Without a watermark a state store would have to remember every row for ever. Instead rows go to a
-log, and each batch rebuilds just the groups that it touches.
+log, and each batch rebuilds just the groups that it touches, from just their partitions.
 """
 
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 
-from chandlery.operators.candles import time_span
 from chandlery.operators.joins import lookup
+from chandlery.scratch import stage
 from chandlery.sources.table import Table
 
 
-def rows_of_touched_periods(
-    log: Table, batch: DataFrame, batch_id: int, period: str, keys: Sequence[str] = ()
-) -> DataFrame:
-    """Log the batch, and return all logged rows that share `keys` and `period` with one of its own.
+def rows_of_touched_periods(log: Table, batch: DataFrame, keys: Sequence[str] = ()) -> DataFrame:
+    """Log the batch, and return all logged rows that share `keys` and period with one of its own.
 
-    `period` is a column that holds the time at which a row's period starts.
+    The log's time column holds the start of a row's period. A repeated batch is logged twice.
     """
-    arrived, group = log.append(batch, batch_id), [*keys, period]
-    if not log.exists(batch_id):
+    arrived, group, is_first = stage(batch), [*keys, log.time], not log.exists()
+    log.append(arrived, [log.time])
+    if is_first:
         return arrived
-    candidates = log.read().where(time_span(arrived, period))
-    return lookup(candidates, arrived.select(*group).distinct(), group)
+    return lookup(log.around(arrived), arrived.select(*group).distinct(), group)

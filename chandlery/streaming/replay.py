@@ -13,7 +13,7 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from chandlery.functions.times import bucket_start, within
+from chandlery.functions.times import bucket_start
 from chandlery.functions.windows import so_far
 from chandlery.operators.candles import day_ends
 from chandlery.operators.chunking import CHUNK
@@ -23,7 +23,8 @@ from chandlery.operators.series import Series
 from chandlery.schema import KEY
 from chandlery.scratch import stage
 from chandlery.sources.table import Table
-from chandlery.streaming.runner import live_table
+from chandlery.streaming.live_table import LiveTable
+from chandlery.streaming.runner import LOG_BUCKETS
 
 
 class Revision(NamedTuple):
@@ -49,18 +50,20 @@ class Replay:
     def __init__(
         self, spark: SparkSession, folder: str, compute: Callable[[Series], DataFrame], version: str
     ) -> None:
-        self._log = Table(spark, f"{folder}/arrivals")
-        self._points = live_table(spark, f"{folder}/resume_points", "symbol", "bar_date")
+        self._log = Table(spark, f"{folder}/arrivals", buckets=LOG_BUCKETS)
+        day = ["symbol", "bar_date"]
+        self._points = LiveTable(spark, f"{folder}/resume_points", day, time="bar_date")
         self._compute = compute
         self._version = version
 
     def apply(self, batch: DataFrame, batch_id: int) -> Revision:
-        """Take in a batch. Taking it in again writes nothing and gives the same revision."""
-        arrived = self._log.append(batch, batch_id)
+        """Take in a batch. Taking it in again gives the same revision."""
+        arrived = stage(batch)
+        self._log.append(arrived, ["timestamp"])
         changed = arrived.groupBy("symbol").agg(F.min("timestamp").alias("changed_from"))
-        if self._points.exists(batch_id):
+        if self._points.log.exists():
             changed = stage(changed)
-            points = lookup(self._points.read(batch_id), changed)
+            points = lookup(self._known_points(changed, batch_id), changed)
             stale = points.where("timestamp >= changed_from")
             sound = points.where("timestamp < changed_from").drop("changed_from")
             resumed = stage(latest_rows(sound, ["symbol"], "timestamp"))
@@ -70,9 +73,20 @@ class Replay:
 
         bars = stage(self._compute(series).drop(CHUNK))
         ends = stage(_with_bar_counts(day_ends(bars, day_bars=F.count("*")), resumed))
-        self._points.merge(ends.where("day_bars IS NOT NULL").drop("day_bars"), stale, batch_id)
+        self._points.record(batch_id, ends.where("day_bars IS NOT NULL").drop("day_bars"), stale)
         return Revision(changed, bars, latest_rows(ends, ["symbol"], "timestamp"))
 
+    def _known_points(self, changed: DataFrame, batch_id: int) -> DataFrame:
+        """The changed symbols' points from the last one before their change on, and maybe more.
+
+        That one is mostly of the day before. Earlier days are read only for the other symbols.
+        """
+        day_before = F.col("changed_from") - F.expr("INTERVAL 1 DAY")
+        recent = stage(self._points.before(batch_id, changed, bucket_start(day_before, "1d")))
+        found = recent.join(changed, "symbol").where("timestamp < changed_from").select("symbol")
+        others = changed.join(found, "symbol", "left_anti")
+        return recent.unionByName(self._points.before(batch_id, others, start=None))
+
     def _rewind(self, changed: DataFrame, resumed: DataFrame) -> Series:
         """The logged rows after each symbol's point in `resumed`, going on from that point.
 
@@ -84,8 +98,7 @@ class Replay:
                 "symbol", F.col("timestamp").alias("settled_until"), read_from.alias("read_from")
             )
         )
-        (earliest,) = bounds.agg(F.min("read_from")).first()
-        recent = self._log.read().where(within(F.col("timestamp"), earliest, None))
+        recent = self._log.onwards(bounds, F.col("read_from"))
         rows = lookup(recent, bounds).where("timestamp >= read_from")
         settled = rows.where("timestamp <= settled_until").select(recent.columns)
         later = rows.where("settled_until IS NULL OR timestamp > settled_until")

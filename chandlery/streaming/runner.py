@@ -7,16 +7,19 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from chandlery.scratch import staging_area
+from chandlery.sources.store import CandleStore
 from chandlery.sources.table import Table
+from chandlery.streaming.live_table import LiveTable
 
-_COMMITS_BETWEEN_COMPACTIONS = 32
+# Logs of arrivals are split by symbol into this many buckets, so a late row rereads only its own.
+LOG_BUCKETS = 8
 
 
 class LiveJob(NamedTuple):
     """A running query and the table that it keeps current."""
 
     query: StreamingQuery
-    table: Table
+    table: LiveTable | Table | CandleStore
 
     def result(self) -> DataFrame:
         """Wait for the query to end, and read the table."""
@@ -49,8 +52,3 @@ def start_batches(
         .trigger(**trigger)
         .start()
     )
-
-
-def live_table(spark: SparkSession, path: str, *key: str, schema: str | None = None) -> Table:
-    """A table into which every batch merges only the rows that it changes."""
-    return Table(spark, path, key, schema, compact_after=_COMMITS_BETWEEN_COMPACTIONS)

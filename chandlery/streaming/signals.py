@@ -6,8 +6,9 @@ from chandlery.operators.candles import tradable
 from chandlery.operators.series import Series
 from chandlery.operators.trades import accounts, holdings
 from chandlery.parameters import DEFAULT_CAPITAL
+from chandlery.streaming.live_table import LiveTable
 from chandlery.streaming.replay import Replay
-from chandlery.streaming.runner import LiveJob, live_table, start_batches
+from chandlery.streaming.runner import LiveJob, start_batches
 
 _BALANCES = ("position", "entry_price", "qty", "total_trades", "cash", "value")
 _ACCOUNTS = (
@@ -24,7 +25,7 @@ def follow_accounts(
     Late and corrected signals rewrite the trades that follow them.
     """
     spark = signals.sparkSession
-    table = live_table(spark, f"{folder}/accounts", "symbol", schema=_ACCOUNTS)
+    table = LiveTable(spark, f"{folder}/accounts", ["symbol"], _ACCOUNTS)
 
     def compute(calls: Series) -> DataFrame:
         return accounts(tradable(calls), capital).selectExpr(
@@ -36,6 +37,6 @@ def follow_accounts(
     def write_batch(batch: DataFrame, batch_id: int) -> None:
         revision = replay.apply(batch, batch_id)
         newest = holdings(revision.newest).selectExpr("symbol", "timestamp AS last_ts", *_BALANCES)
-        table.merge(newest, revision.changed, batch_id)
+        table.record(batch_id, newest, revision.changed)
 
     return LiveJob(start_batches(signals, write_batch, folder, every), table)

@@ -72,6 +72,14 @@ def settings(spark, values: dict):
                 spark.conf.set(name, value)
 
 
+def files_read(frame) -> int:
+    """How many files are opened for a frame that is one scan without a shuffle."""
+    unread = frame.select("*")
+    unread.collect()
+    scan = unread._jdf.queryExecution().executedPlan().collectLeaves().head()
+    return scan.metrics().apply("numFiles").value()
+
+
 def run_sql(sql: str, data_dir: str) -> tuple[list[str], list[tuple]]:
     """The column names and rows that DuckDB gives for `sql` over the tables in `data_dir`."""
     with duckdb.connect(config={"threads": 1}) as database:

@@ -63,6 +63,15 @@ def test_load_then_backtest(spark, run, awkward_dir, tmp_path, capsys):
             strategy_sql.LOAD_AND_BACKTEST,
         ),
         ("sweep {store} {out} --sets {data}/strategy_params.parquet", strategy_sql.PARAMETER_SWEEP),
+        (
+            "curves {store} {out} --runs {data}/backtest_runs.parquet",
+            strategy_sql.BACKTEST_RUN_CURVES,
+        ),
+        (
+            "load-ranges {landing} {store}-new --requests {data}/fetch_requests.parquet",
+            loading_sql.LOAD_REQUESTED_RANGES,
+        ),
+        ("trade --landing {data}/bronze_candles.* {out}", streams_sql.STREAM_TRADE_LOG),
         ("follow --table feed-health {landing} {out}", streams_sql.STREAM_FEED_HEALTH),
     ],
     ids=lambda text: text.split()[0],
@@ -75,7 +84,7 @@ def test_reports(run, awkward_dir, line, sql):
 def test_a_store_that_was_streamed_into_can_be_compacted_and_screened(run):
     symbols = run("catch-up {landing} {store} {out}").count()
 
-    assert run("compact {store}").count() == 2
+    assert run("compact {store}").count() == 1
     assert run("screen {store} {out}").count() == symbols
     assert run("extend {store} {out}").count() == symbols
 

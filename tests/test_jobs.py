@@ -12,6 +12,7 @@ from chandlery.queries.indicators_sql import INDICATOR_FRAME
 from chandlery.queries.strategy_sql import SIGNALS
 from chandlery.schema import KEY
 from chandlery.sources.bookmark import Bookmark
+from chandlery.sources.snapshots import Snapshots
 from chandlery.sources.store import CandleStore
 from chandlery.sources.table import Table
 from tests.support import about, assert_matches_sql, assert_same_rows, run_sql
@@ -24,7 +25,7 @@ def raw(spark, awkward_dir):
 
 @pytest.fixture
 def written(spark, tmp_path):
-    return lambda name: Table(spark, f"{tmp_path}/{name}").read()
+    return lambda name: Snapshots(spark, f"{tmp_path}/{name}").read()
 
 
 def test_a_backtest_writes_tables_that_agree(raw, awkward_dir, tmp_path, written):
@@ -33,11 +34,23 @@ def test_a_backtest_writes_tables_that_agree(raw, awkward_dir, tmp_path, written
     account = f"FROM ({traded(SIGNALS)}) WHERE symbol IN ('AAA', 'HOT')"
     equity = f"SELECT symbol, timestamp, value FROM ({account})"
     assert_matches_sql(written("equity").select(*KEY, "value"), equity, awkward_dir)
-    assert_matches_sql(written("trade_log"), events(account), awkward_dir)
+    assert_matches_sql(written("trade_log").drop("place"), events(account), awkward_dir)
     count, pnl = written("trades").agg(F.count("*"), F.sum("pnl")).first()
     assert (summary.total_trades, summary.final_cash) == (count, about(10_000 + pnl))
 
 
+def test_one_account_takes_the_listed_symbols_in_turn(raw, tmp_path, written):
+    summary = run_backtest(raw, str(tmp_path), ["HOT", "UNKNOWN", "AAA", "HOT"], 500).first()
+
+    earned = dict(written("trades").groupBy("place").sum("pnl").collect())
+    curve = written("chained_equity")
+    turns = curve.groupBy("place", "symbol", "opening_cash").agg(F.min_by("value", "timestamp"))
+    openings = [500, about(500 + earned[1]), about(500 + earned[1] + earned[3])]
+    expected = zip([1, 3, 4], ["HOT", "AAA", "HOT"], openings, openings, strict=True)
+    assert sorted(turns.collect()) == list(expected)
+    assert summary.final_cash == about(500 + 2 * earned[1] + earned[3])
+
+
 def test_validation_puts_every_bar_in_exactly_one_table(raw, awkward_dir, tmp_path, written):
     validate_raw(raw, str(tmp_path))
 
@@ -54,7 +67,7 @@ def test_compacting_again_replaces_the_store(spark, raw, awkward_dir, tmp_path):
     assert_matches_sql(store.read(), f"SELECT {CANDLE} FROM ({STORED_BARS})", awkward_dir)
 
 
-def test_an_indicator_table_grows_across_stops(raw, awkward_dir, tmp_path, written, monkeypatch):
+def test_an_indicator_table_grows_across_stops(spark, raw, awkward_dir, tmp_path, monkeypatch):
     def stop(*_):
         raise KeyboardInterrupt
 
@@ -67,4 +80,4 @@ def test_an_indicator_table_grows_across_stops(raw, awkward_dir, tmp_path, writt
 
     assert extend_indicators(raw, folder).isEmpty()
     names, expected = run_sql(INDICATOR_FRAME, awkward_dir)
-    assert_same_rows(written("indicators").select(names).collect(), expected)
+    assert_same_rows(Table(spark, f"{folder}/indicators").read().select(names).collect(), expected)

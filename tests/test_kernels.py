@@ -9,7 +9,7 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from chandlery.kernels.markov import Chain, expected_counts, filtered, likelihoods
+from chandlery.kernels.markov import SEGMENT_BARS, Chain, Stretches, hand_over, likelihoods
 from chandlery.kernels.rolling import trailing_moments, trailing_sums
 from chandlery.kernels.smoothing import State, advance, smooth, summarise
 
@@ -79,7 +79,7 @@ def test_hidden_states_agree_with_a_sum_over_all_paths():
         covariances=np.array([[[1.0]], [[2.0]]]),
     )
     observations = np.array([[-1.2], [0.4], [2.0], [-0.3]])
-    fits = likelihoods(chain, observations)
+    fits, best_fit = likelihoods(chain, observations)
     moves, endings = np.zeros((2, 2)), np.zeros(2)
     for path in product(range(2), repeat=len(observations)):
         chance = chain.shares[path[0]] * fits[range(len(path)), path].prod()
@@ -87,6 +87,29 @@ def test_hidden_states_agree_with_a_sum_over_all_paths():
         endings[path[-1]] += chance
         for step in pairwise(path):
             moves[step] += chance
-
-    assert filtered(chain, observations, doublings=2)[-1] == close_to(endings / endings.sum())
-    assert expected_counts(chain, observations[:, None])[:, :2] == close_to(moves / endings.sum())
+    # The last bar moves on too, though nothing is known of where to.
+    moves += endings[:, None] * chain.transitions
+
+    whole = Stretches(chain, [observations])
+    counts, log_likelihood = whole.expected_counts(chain.shares[None], np.ones((1, 2)))
+    assert whole.filtered(chain.shares[None])[-1] == close_to(endings / endings.sum())
+    assert counts[:, :2] == close_to(moves / endings.sum())
+    assert log_likelihood == close_to(best_fit + math.log(endings.sum()))
+
+
+def test_persistent_states_are_remembered_across_segments_and_stretches():
+    sticky = np.array([[1 - 1e-7, 1e-7], [1e-7, 1 - 1e-7]])
+    chain = Chain(np.array([0.5, 0.5]), sticky, np.array([[-0.02], [0.02]]), np.ones((2, 1, 1)))
+    observations = np.random.default_rng(0).normal(size=(1_000, 1))
+    expected, chances = [], chain.shares
+    for fits in likelihoods(chain, observations)[0]:
+        expected.append(chances * fits / (chances @ fits))
+        chances = expected[-1] @ sticky
+
+    cut = Stretches(chain, np.split(observations, [3 * SEGMENT_BARS, 4 * SEGMENT_BARS]))
+    openings, closings = hand_over(cut.transfers(), chain.shares, np.ones(2))
+
+    uncut = Stretches(chain, [observations]).expected_counts(openings[:1], closings[-1:])
+    np.testing.assert_allclose(cut.filtered(openings), expected)
+    for found, wanted in zip(cut.expected_counts(openings, closings), uncut, strict=True):
+        np.testing.assert_allclose(found, wanted)

@@ -1,16 +1,18 @@
 """Parsing pages and loading them. All pages are made up, and some are corrupted on purpose."""
 
 import json
+from datetime import datetime
 
 import pytest
 
 from chandlery.operators.candles import coerce_numbers
-from chandlery.operators.pages import page_verdicts, parse_pages
+from chandlery.operators.pages import entries, latest_candles, page_verdicts, parse_pages
+from chandlery.operators.requests import answer_requests
 from chandlery.plans import loading
 from chandlery.plans.loading import Selection
 from chandlery.schema import NUMBERS
 from chandlery.session import small_frame
-from chandlery.sources.inputs import PAGES
+from chandlery.sources.inputs import FETCH_REQUESTS, PAGES
 from chandlery.sources.landing import land_pages, read_pages
 from chandlery.sources.store import CandleStore
 from tests.support import bars_of, by_symbol, closes_of, hour, millis
@@ -73,6 +75,54 @@ def test_page_verdicts(spark):
     assert dict(zip(expected, verdicts, strict=True)) == expected
 
 
+def test_a_time_is_judged_by_its_own_spelling(spark):
+    page = pages_of(spark, ("AAA", '[[-0,1,2,3,4,5], [ -0 ], [0,-0], ["-0"], [1e3], [-0.5]]'))
+
+    found = by_symbol(entries(parse_pages(page)), "entry_index")["AAA"]
+
+    assert found["timestamp"] == [None, None, datetime(1970, 1, 1), None, None, None]
+    assert found["open"] == [1, None, 0, None, None, None]
+
+
+@pytest.mark.parametrize("limit, count", [(None, 2_500), (1_200, 1_200)])
+def test_the_page_limit_can_be_raised_or_lifted(spark, store, as_if_huge, limit, count):
+    pages = pages_of(spark, ("NEW", body(range(2_500))))
+    asked = small_frame(spark, [(1, ["NEW"], "1h", None, None)], FETCH_REQUESTS)
+    earliest = [hour(at) for at in range(count)]
+
+    answer = answer_requests(asked, latest_candles(parse_pages(pages)), limit)
+    added = loading.load_next_page(store, pages, page_size=limit)
+
+    assert by_symbol(answer)["NEW"]["timestamp"] == by_symbol(added)["NEW"]["timestamp"] == earliest
+
+
+def test_overlapping_requests_store_each_wanted_candle_once(spark, tmp_path):
+    pages = pages_of(spark, ("AAA", body(range(12))), ("BBB", body(range(12))))
+    ranges = [(1, 3), (2, 4), (7, 11)]
+    rows = [(i, ["AAA"], "1h", *(millis(hour(at)) for at in own)) for i, own in enumerate(ranges)]
+    asked = small_frame(spark, rows, FETCH_REQUESTS)
+
+    for _ in range(2):
+        report = loading.load_requests(asked, pages, str(tmp_path), page_size=3)
+
+    assert hours_in(CandleStore(spark, str(tmp_path)).read()) == {"AAA": [1, 2, 3, 4, 7, 8, 9]}
+    assert sorted(report.collect()) == [
+        (i, "AAA", 3, hour(first), hour(first + 2), i < 2) for i, (first, _) in enumerate(ranges)
+    ]
+
+
+@pytest.mark.parametrize(
+    "load", [loading.load_next_page, loading.backfill, loading.apply_corrections]
+)
+def test_loading_new_candles_opens_no_earlier_month(spark, store, tmp_path, load):
+    (january,) = tmp_path.glob("store/1h/*/candles/month=2026-01-01/*.parquet")
+    january.write_text("made unreadable for this test")
+
+    load(store, pages_of(spark, ("AAA", body([24 * 40]))))
+
+    assert [row.timestamp for row in store.since(hour(24 * 31)).collect()] == [hour(24 * 40)]
+
+
 def test_updates_go_on_from_each_symbols_own_mark(store, five_bars_each):
     first = loading.load_next_page(store, five_bars_each, page_size=1)
     second = loading.load_next_page(store, five_bars_each, Selection(end=hour(3)))
@@ -101,12 +151,13 @@ def test_a_shared_mark_reports_what_lagging_symbols_lose(store, five_bars_each):
 
 
 def test_a_stopped_load_resumes_without_loss_or_repeats(store, five_bars_each, monkeypatch):
-    def stop(*_):
+    def stop_halfway(candles):
+        store.append(candles.where("hour(timestamp) = 2 OR hour(timestamp) = 1 AND symbol = 'CCC'"))
         raise KeyboardInterrupt
 
     selection = Selection(["BBB", "CCC"], hour(1), hour(4))
     with monkeypatch.context() as patch, pytest.raises(KeyboardInterrupt):
-        patch.setattr(loading, "with_is_new", stop)
+        patch.setattr(store, "append_missing", stop_halfway)
         loading.load_history(store, five_bars_each, selection, page_size=2)
     assert hours_in(store.read())["CCC"] == [1, 2]
 

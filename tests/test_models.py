@@ -21,7 +21,7 @@ from chandlery.queries.common_sql import TRADABLE_BARS
 from chandlery.queries.screens_sql import VSA_VECTOR_SPACE
 from chandlery.queries.strategy_sql import SIGNALS
 from chandlery.session import CHUNK_ROWS, small_frame
-from chandlery.sources.table import Table
+from chandlery.sources.snapshots import Snapshots
 from tests.support import (
     about,
     assert_matches_sql,
@@ -69,11 +69,21 @@ def test_bar_kinds_are_nearly_as_tight_as_the_best_of_ten_runs(spark, awkward_di
     assert_matches_sql(labelled.drop("cluster_id"), VSA_VECTOR_SPACE, awkward_dir)
 
 
+def test_learned_centres_are_the_means_of_their_own_points(spark):
+    points = np.random.default_rng(0).uniform(size=(3_000, 3)) * [4, 4, 1]
+    frame = small_frame(spark, points.tolist(), ", ".join(f"{axis} double" for axis in AXES))
+
+    centres = np.array(bar_kinds.learn_centres(frame, restarts=1, tolerance=1e-9))
+
+    labels = ((points[:, None] - centres) ** 2).sum(axis=2).argmin(axis=1)
+    np.testing.assert_allclose(centres, [points[labels == kind].mean(axis=0) for kind in range(6)])
+
+
 @pytest.mark.parametrize("distinct", [2, 7])
 def test_points_that_nearly_coincide_still_get_their_kinds(spark, tmp_path, distinct):
     rows = [(1 + step / 10_000, 0.3, 0.5) for step in range(distinct)] * 3
     points = small_frame(spark, rows, ", ".join(f"{axis} double" for axis in AXES))
-    table = Table(spark, str(tmp_path))
+    table = Snapshots(spark, str(tmp_path))
     bar_kinds.save_centres(bar_kinds.learn_centres(points), table)
 
     labelled = set(bar_kinds.with_kind(points, bar_kinds.load_centres(table)).collect())
@@ -97,7 +107,7 @@ def test_direction_is_scored_by_a_regression_on_earlier_bars(spark, awkward_dir,
         if row[1] >= CUT
     }
 
-    bars, table = stored_bars(spark, awkward_dir), Table(spark, str(tmp_path))
+    bars, table = stored_bars(spark, awkward_dir), Snapshots(spark, str(tmp_path))
     scored = train_and_score(bars, CUT, table)
     assert {row[:2]: row[2:] for row in scored.collect()} == expected
     scored_again = DirectionModel.load(table).score(direction_examples(bars))
@@ -145,7 +155,7 @@ def market_with_two_moods(spark, seed):
 
 def test_learned_states_find_the_regimes_of_an_unseen_market(spark, tmp_path):
     seen, _ = market_with_two_moods(spark, seed=1)
-    table = Table(spark, str(tmp_path))
+    table = Snapshots(spark, str(tmp_path))
     learned = market_states.learn_states(market_states.state_features(seen), states=2)
     market_states.save_states(learned, table)
 
@@ -163,6 +173,20 @@ def test_learned_states_find_the_regimes_of_an_unseen_market(spark, tmp_path):
     assert_same_rows(without_later_bars, labels.where(is_early).collect())
 
 
+def test_training_ignores_the_chunks_and_refuses_to_stop_unsettled(spark):
+    bars, _ = market_with_two_moods(spark, seed=3)
+
+    def learn(**options):
+        return market_states.learn_states(market_states.state_features(bars), states=2, **options)
+
+    with settings(spark, {CHUNK_ROWS: 100}):
+        chunked = learn()
+    for found, wanted in zip(chunked, learn(), strict=True):
+        np.testing.assert_allclose(found, wanted, rtol=1e-6)
+    with pytest.raises(RuntimeError, match="not settled"):
+        learn(most_passes=2)
+
+
 def test_every_tradable_bar_gets_a_state_despite_halts_and_junk(spark, awkward_dir):
     labels = models.learned_regimes(spark, awkward_dir)
 

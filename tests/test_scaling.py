@@ -17,6 +17,7 @@ from chandlery.operators.indicators import with_indicators
 from chandlery.operators.joins import lookup
 from chandlery.operators.ordering import with_running_totals
 from chandlery.operators.series import Series
+from chandlery.operators.strategy import strategy_events
 from chandlery.plans.backtest import run_backtest
 from chandlery.queries import (
     accounting,
@@ -85,6 +86,7 @@ def test_ids_that_lie_far_apart_are_cut_evenly(spark):
         (indicators.incremental_indicators, indicators_sql.INCREMENTAL_INDICATORS),
         (accounting.max_drawdown, accounting_sql.MAX_DRAWDOWN),
         (accounting.capital_allocation, accounting_sql.CAPITAL_ALLOCATION),
+        (accounting.fill_slippage, accounting_sql.FILL_SLIPPAGE),
         (loading.candle_range_page, loading_sql.CANDLE_RANGE_PAGE),
     ],
     ids=lambda value: getattr(value, "__name__", "sql"),
@@ -141,6 +143,20 @@ def test_the_strategy_scans_once_shuffles_twice_and_visits_python_once(spark, sa
     assert (operators["Scan"], operators["Exchange"], operators["MapInArrow"]) == (1, 2, 1)
 
 
+def test_the_chunked_strategy_reads_its_input_twice_in_all(spark, awkward_dir, as_if_huge):
+    rows_read = spark.sparkContext.accumulator(0)
+
+    def counted(batches):
+        for batch in batches:
+            rows_read.add(len(batch))
+            yield batch
+
+    raw = raw_candles(spark, awkward_dir)
+    strategy_events(candle_series(raw.mapInArrow(counted, raw.schema))).collect()
+
+    assert rows_read.value == 2 * raw.count()
+
+
 def test_fixed_windows_read_only_what_they_need_and_stay_in_the_jvm(spark, sample_dir, capsys):
     series = candle_series(of_symbols(raw_candles(spark, sample_dir), ["AAA"]))
     columns = ["cross_medium_slow", "signal_bb"]

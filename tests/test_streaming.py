@@ -6,13 +6,13 @@ import pytest
 from pyspark.sql import functions as F
 
 from chandlery.queries import streams_sql
-from chandlery.queries.common import FIRST_QUARTER
-from chandlery.session import small_frame
+from chandlery.queries.common import FIRST_QUARTER, raw_candles
+from chandlery.session import BATCH_BYTES, small_frame
 from chandlery.sources import landing
 from chandlery.sources.inputs import SIGNALS, read_input
 from chandlery.sources.store import CandleStore
-from chandlery.streaming import candles, pages, signals
-from tests.support import assert_matches_sql, hour
+from chandlery.streaming import candles, pages, signals, trading
+from tests.support import assert_matches_sql, hour, settings
 
 # For each input: the id that rises with arrival, how it lands and how it is streamed.
 FEEDS = {
@@ -61,14 +61,12 @@ def play(spark, data_dir, name, start, deliveries, folder: Path):
         (candles.follow_daily_candles, "bronze_candles", streams_sql.STREAM_DAILY_CANDLES),
         (candles.follow_coverage, "bronze_candles", streams_sql.STREAM_STORE_COVERAGE),
         (signals.follow_accounts, "signal_feed", streams_sql.STREAM_POSITIONS),
-        (candles.trade_live, "bronze_candles", streams_sql.STREAM_TRADE_LOG),
     ],
-    ids=["store", "health", "crosses", "screen", "daily", "coverage", "accounts", "trade_log"],
+    ids=["store", "health", "crosses", "screen", "daily", "coverage", "accounts"],
 )
 class TestAgainstBatchResult:
     def test_whole_series(self, spark, awkward_dir, tmp_path, start, name, sql):
-        deliveries = in_arrival_order if start is candles.trade_live else with_stragglers
-        result = play(spark, awkward_dir, name, start, deliveries, tmp_path)
+        result = play(spark, awkward_dir, name, start, with_stragglers, tmp_path)
         assert_matches_sql(result, sql, awkward_dir)
 
     @pytest.mark.exhaustive
@@ -77,6 +75,37 @@ class TestAgainstBatchResult:
         assert_matches_sql(result, sql, awkward_dir)
 
 
+def test_live_trading_in_chunks_resumes_after_stops(spark, awkward_dir, tmp_path, as_if_huge):
+    def start(_stream, folder):
+        return trading.trade_live(spark, f"{tmp_path}/inbox", folder)
+
+    result = play(spark, awkward_dir, "bronze_candles", start, in_arrival_order, tmp_path)
+
+    assert_matches_sql(result, streams_sql.STREAM_TRADE_LOG, awkward_dir)
+
+
+def test_a_backlog_that_landed_backwards_is_traded_in_order(spark, awkward_dir, tmp_path):
+    first, second, third = in_arrival_order(raw_candles(spark, awkward_dir), "row_id")
+    for delivery in (second, first, third):
+        landing.land_rows(delivery.coalesce(1), f"{tmp_path}/inbox")
+
+    with settings(spark, {BATCH_BYTES: 1}):
+        job = trading.trade_live(spark, f"{tmp_path}/inbox", f"{tmp_path}/job")
+
+    assert_matches_sql(job.result(), streams_sql.STREAM_TRADE_LOG, awkward_dir)
+    assert job.query.lastProgress.batchId == 2
+
+
+def test_live_trading_ignores_a_redelivery_but_stops_at_a_missed_row(spark, awkward_dir, tmp_path):
+    def deliver(condition):
+        landing.land_rows(raw_candles(spark, awkward_dir).where(condition), f"{tmp_path}/inbox")
+        return trading.trade_live(spark, f"{tmp_path}/inbox", f"{tmp_path}/job").result().count()
+
+    assert deliver("row_id % 50 != 0") == deliver("row_id % 50 = 1") > 0
+    with pytest.raises(Exception, match="landed after rows with higher ids"):
+        deliver("row_id % 50 = 0")
+
+
 def test_a_running_job_is_current_after_each_batch(spark, tmp_path):
     inbox = tmp_path / "inbox"
     inbox.mkdir()
@@ -98,5 +127,6 @@ def test_a_running_job_is_current_after_each_batch(spark, tmp_path):
             (4, "AAA", hour(30), 120, 1, 0),
             (5, "BBB", hour(0), None, 1, 0),
         ) == {"AAA": (1, 12_000)}
+        assert accounts_after((6, "AAA", hour(24 * 99), 150, 1, 0)) == {"AAA": (1, 15_000)}
     finally:
         job.query.stop()

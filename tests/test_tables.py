@@ -6,9 +6,13 @@ from urllib.parse import urlparse
 import pytest
 from pyspark.sql import functions as F
 
-from chandlery.scratch import stage, staging_area
+from chandlery.schema import KEY_SCHEMA
+from chandlery.scratch import stage, stage_result, staging_area
 from chandlery.session import small_frame
+from chandlery.sources.snapshots import Snapshots
 from chandlery.sources.table import Table
+from chandlery.streaming.live_table import LiveTable
+from tests.support import files_read, hour
 
 SCHEMA = "name string, amount int"
 
@@ -19,54 +23,58 @@ def rows(spark):
 
 
 def test_a_reader_keeps_the_table_that_it_opened(spark, tmp_path, rows):
-    table = Table(spark, str(tmp_path))
+    table = Table(spark, str(tmp_path), time=None)
     table.append(rows(a=1))
     opened = table.read()
-    table.append(rows(b=2))
-    assert dict(table.read().collect()) == {"a": 1, "b": 2}
 
-    table.replace(rows(c=3))
-    assert table.read().collect() == [("c", 3)]
+    assert table.append_missing(rows(a=9, b=2), ["name"]).collect() == [("b", 2)]
+    assert dict(table.read().collect()) == {"a": 1, "b": 2}
     assert opened.collect() == [("a", 1)]
-    assert len(table.superseded_paths()) == 2
 
 
-@pytest.mark.parametrize("compact_after", [None, 2])
-def test_merges_replace_and_withdraw_keys(spark, tmp_path, rows, compact_after):
-    table = Table(spark, str(tmp_path), ["name"], compact_after=compact_after)
-    table.append(rows(kept=1, changed=1, gone=1, back=1))
-    table.merge(rows(changed=None, new=2), withdrawn=rows(changed=0, gone=0, back=0))
-    table.merge(rows(back=3))
+def test_a_late_row_reads_only_its_own_bucket_and_months(spark, tmp_path):
+    table = Table(spark, str(tmp_path), buckets=8)
+    logged = [(f"S{n}", hour(24 * day)) for n in range(64) for day in range(120)]
+    table.append(small_frame(spark, logged, KEY_SCHEMA))
+    late = small_frame(spark, [("S1", hour(24 * 70))], KEY_SCHEMA)
 
-    expected = [("back", 3), ("changed", None), ("kept", 1), ("new", 2)]
-    assert sorted(table.read().collect()) == expected
+    around, onwards = table.around(late), table.onwards(late, F.col("timestamp"))
 
+    assert sorted(table.read().collect()) == sorted(logged)
+    assert [row.symbol for row in around.collect()].count("S1") == 1
+    assert [row.symbol for row in onwards.collect()].count("S1") == 50
+    assert (files_read(around), files_read(onwards), files_read(table.read())) == (1, 2, 32)
 
-def test_a_version_is_written_only_once(spark, tmp_path, rows):
-    table = Table(spark, str(tmp_path))
-    table.append(rows(a=1), version=0)
 
-    assert table.append(rows(a=2), version=0).collect() == [("a", 1)]
-    assert table.read().collect() == [("a", 1)]
+def test_a_snapshot_replaces_the_last_but_not_for_its_readers(spark, tmp_path, rows):
+    output = Snapshots(spark, str(tmp_path))
+    opened = output.write(rows(a=1))
+    output.write(rows(c=3))
 
+    assert output.read().collect() == [("c", 3)]
+    assert opened.collect() == [("a", 1)]
+    assert len(output.superseded_paths()) == 1
 
-def test_a_stream_that_lost_its_progress_cannot_write_over_later_versions(spark, tmp_path, rows):
-    table = Table(spark, str(tmp_path))
-    for version in (9, 10):
-        table.append(rows(a=version), version)
 
-    assert table.next_version() == 11
-    with pytest.raises(ValueError, match="already past"):
-        table.append(rows(a=0), version=0)
+def test_a_failed_write_leaves_the_snapshot_as_it_was(spark, tmp_path, rows):
+    output = Snapshots(spark, str(tmp_path))
+    output.write(rows(a=1))
+    with pytest.raises(Exception, match="made up"):
+        output.write(output.read().withColumn("amount", F.raise_error("made up").cast("int")))
 
+    assert output.read().collect() == [("a", 1)]
+    assert output.write(rows(b=2)).collect() == output.read().collect() == [("b", 2)]
 
-def test_a_failed_write_leaves_the_table_as_it_was(spark, tmp_path, rows):
-    table = Table(spark, str(tmp_path))
-    table.append(rows(a=1))
-    with pytest.raises(Exception, match="made up"):
-        table.replace(table.read().withColumn("amount", F.raise_error("made up").cast("int")))
 
-    assert table.read().collect() == [("a", 1)]
+def test_the_last_change_of_a_key_counts_and_a_repeated_batch_alters_nothing(spark, tmp_path, rows):
+    table = LiveTable(spark, str(tmp_path), ["name"], SCHEMA)
+    table.record(0, rows(kept=1, changed=1, gone=1, back=1))
+    for _ in range(2):
+        table.record(1, rows(changed=None, new=2), withdrawn=rows(changed=0, gone=0, back=0))
+    table.record(2, rows(back=3))
+
+    expected = [("back", 3), ("changed", None), ("kept", 1), ("new", 2)]
+    assert sorted(table.read().collect()) == expected
 
 
 def test_an_unwritten_table_needs_a_schema(spark, tmp_path):
@@ -86,3 +94,14 @@ def test_a_staging_area_removes_only_its_own_files(spark, rows):
 
     assert inside.is_relative_to(spark.conf.get("spark.checkpoint.dir"))
     assert outside.exists() and not inside.exists()
+
+
+def test_a_staged_result_outlives_what_it_was_made_from(spark, rows):
+    steps = []
+
+    def build():
+        steps.append(stage(rows(a=1)))
+        return steps[0].withColumn("amount", F.col("amount") + 1)
+
+    assert stage_result(spark, build).collect() == [("a", 2)]
+    assert not Path(urlparse(steps[0].inputFiles()[0]).path).exists()
