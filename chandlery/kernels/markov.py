@@ -1,13 +1,20 @@
 """The sequential parts of a hidden Markov model with Gaussian observations (Rabiner, 1989).
 
+A run of bars acts on the state probabilities as one matrix. So stretches of a series are cut into
+short segments that advance side by side, and only the segments' matrices are taken in turn.
+
 Observations are arrays whose last axis holds the features. One with a NaN is missing: it fits
 every state equally, so the chain simply moves on.
 """
 
+from collections.abc import Sequence
+from functools import reduce
+from itertools import accumulate
 from typing import NamedTuple
 
 import numpy as np
 
+SEGMENT_BARS = 64
 # No state is ever ruled out entirely, which keeps products of likelihoods away from zero.
 _LEAST_LIKELIHOOD = 1e-12
 
@@ -21,52 +28,106 @@ class Chain(NamedTuple):
     covariances: np.ndarray
 
 
-def likelihoods(chain: Chain, observations: np.ndarray) -> np.ndarray:
-    """How well each state explains each observation, relative to the state that does so best."""
+def likelihoods(chain: Chain, observations: np.ndarray) -> tuple[np.ndarray, float]:
+    """How well each state explains each observation, relative to the state that does so best.
+
+    Also returns the sum of the logarithms of those best likelihoods, up to a constant.
+    """
     logs = []
     for mean, covariance in zip(chain.means, chain.covariances):
         centred = observations - mean
         distance = np.einsum("...i,...i", centred @ np.linalg.inv(covariance), centred)
         logs.append(-0.5 * (distance + np.linalg.slogdet(covariance)[1]))
     logs = np.nan_to_num(np.stack(logs))
-    return np.moveaxis(np.exp(logs - logs.max(axis=0)).clip(_LEAST_LIKELIHOOD), 0, -1)
-
-
-def expected_counts(chain: Chain, segments: np.ndarray) -> np.ndarray:
-    """One forward-backward pass over `segments` (time, segment, feature), all side by side.
-
-    Row `s` holds the expected moves from state `s` to each state, then the flattened sum of the
-    outer products of (1, features) over the bars in `s`: its count, sums and sums of squares.
-    """
-    fits = np.ascontiguousarray(likelihoods(chain, segments))
-    forward, backward = np.empty_like(fits), np.ones_like(fits)
-    forward[0] = _normalised(chain.shares * fits[0])
-    for t in range(1, len(fits)):
-        forward[t] = _normalised(forward[t - 1] @ chain.transitions * fits[t])
-        backward[-t - 1] = _normalised((fits[-t] * backward[-t]) @ chain.transitions.T)
-
-    is_seen = ~np.isnan(segments).any(axis=-1, keepdims=True)
-    arriving = fits[1:] * backward[1:]
-    arriving *= is_seen[1:] / _total(forward[:-1] @ chain.transitions * arriving)
-    moves = np.tensordot(forward[:-1], arriving, axes=([0, 1], [0, 1])) * chain.transitions
-
-    seen = is_seen[..., 0]
-    terms = np.insert(segments[seen], 0, 1.0, axis=1)
-    weights = _normalised(forward * backward)[seen]
-    return np.hstack([moves, [((terms.T * weight) @ terms).ravel() for weight in weights.T]])
+    best = logs.max(axis=0)
+    fits = np.moveaxis(np.exp(logs - best).clip(_LEAST_LIKELIHOOD), 0, -1)
+    return np.ascontiguousarray(fits), best.sum()
 
 
-def filtered(chain: Chain, observations: np.ndarray, doublings: int) -> np.ndarray:
-    """Each bar's state probabilities, given the last `2 ** doublings` bars up to and including it.
+def hand_over(
+    transfers: np.ndarray, opening: np.ndarray, closing: np.ndarray
+) -> tuple[np.ndarray, np.ndarray]:
+    """The opening and the closing of each of consecutive runs, from those of all together.
 
-    A stretch of bars acts on the probabilities as one matrix, and two neighbouring stretches
-    multiply to one of twice the length, so all bars are done at once in a few products.
+    An opening holds the chances of the run's first state given all earlier bars. A closing says how
+    well each state of the bar after the run explains all later bars.
     """
-    stretches = chain.transitions * likelihoods(chain, observations)[:, None, :]
-    for length in (2**step for step in range(doublings)):
-        stretches[length:] = stretches[:-length] @ stretches[length:]
-        stretches /= np.einsum("tij->t", stretches)[:, None, None]
-    return _normalised(chain.shares @ stretches)
+    openings = accumulate(transfers[:-1], lambda v, run: _normalised(v @ run), initial=opening)
+    closings = accumulate(transfers[:0:-1], lambda v, run: _normalised(run @ v), initial=closing)
+    return np.array(list(openings)), np.array(list(closings))[::-1]
+
+
+class Stretches:
+    """Stretches of series under one chain. All but a series' last must be whole segments."""
+
+    def __init__(self, chain: Chain, stretches: Sequence[np.ndarray]) -> None:
+        self._transitions = chain.transitions
+        self._lengths = np.array([len(stretch) for stretch in stretches])
+        self._cuts = np.cumsum(-(-self._lengths // SEGMENT_BARS))[:-1]
+        filler = np.full((SEGMENT_BARS, chain.means.shape[1]), np.nan)
+        padded = [np.vstack([bars, filler[: -len(bars) % SEGMENT_BARS]]) for bars in stretches]
+        # By place within the segment, segment and feature.
+        self._bars = np.vstack(padded).reshape(-1, *filler.shape).swapaxes(0, 1).copy()
+        self._fits, self._best_fit = likelihoods(chain, self._bars)
+
+        states = len(chain.shares)
+        transfers = np.tile(np.eye(states), (self._bars.shape[1], 1, 1))
+        for fits in self._fits:
+            stepped = (transfers * fits[:, None]).reshape(-1, states) @ chain.transitions
+            transfers = _normalised(stepped.reshape(len(fits), -1)).reshape(transfers.shape)
+        self._segment_transfers = np.split(transfers, self._cuts)
+
+    def transfers(self) -> np.ndarray:
+        """The matrix that takes each stretch's opening to that of the next, up to a factor."""
+        return np.array([reduce(_scaled_product, own) for own in self._segment_transfers])
+
+    def filtered(self, openings: np.ndarray) -> np.ndarray:
+        """Every bar's state probabilities, given all bars up to and including it."""
+        forward, _ = self._forward(self._boundaries(openings, np.ones_like(openings))[0])
+        padded = np.split(forward.swapaxes(0, 1), self._cuts)
+        return np.vstack([np.vstack(own)[:n] for own, n in zip(padded, self._lengths, strict=True)])
+
+    def expected_counts(
+        self, openings: np.ndarray, closings: np.ndarray
+    ) -> tuple[np.ndarray, float]:
+        """One forward-backward pass, and the log-likelihood of the bars up to a constant.
+
+        Row `s` holds the expected moves from state `s` to each state, then the flattened sum of the
+        outer products of (1, features) over the bars in `s`: its count, sums and sums of squares.
+        """
+        openings, closings = self._boundaries(openings, closings)
+        forward, log_likelihood = self._forward(openings)
+        # How well each state of the next bar explains that bar and all after it.
+        ahead = np.empty_like(forward)
+        ahead[-1] = closings
+        for t in range(SEGMENT_BARS - 1, 0, -1):
+            ahead[t - 1] = _normalised(self._fits[t] * (ahead[t] @ self._transitions.T))
+
+        seen = ~np.isnan(self._bars).any(axis=-1)
+        forward, ahead = forward[seen], ahead[seen]
+        joint = forward * (ahead @ self._transitions.T)
+        moves = (forward / _total(joint)).T @ ahead * self._transitions
+        terms = np.insert(self._bars[seen], 0, 1.0, axis=1)
+        moments = [((terms.T * weight) @ terms).ravel() for weight in _normalised(joint).T]
+        return np.hstack([moves, moments]), log_likelihood
+
+    def _boundaries(self, openings: np.ndarray, closings: np.ndarray) -> list[np.ndarray]:
+        per_stretch = map(hand_over, self._segment_transfers, openings, closings)
+        return [np.vstack(side) for side in zip(*per_stretch, strict=True)]
+
+    def _forward(self, expected: np.ndarray) -> tuple[np.ndarray, float]:
+        forward, log_likelihood = np.empty_like(self._fits), self._best_fit
+        for t, fits in enumerate(self._fits):
+            evidence = _total(joint := expected * fits)
+            forward[t] = joint / evidence
+            expected = forward[t] @ self._transitions
+            log_likelihood += np.log(evidence).sum()
+        return forward, log_likelihood
+
+
+def _scaled_product(first: np.ndarray, second: np.ndarray) -> np.ndarray:
+    product = first @ second
+    return product / product.sum()
 
 
 def _total(values: np.ndarray) -> np.ndarray:
