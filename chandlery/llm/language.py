@@ -25,7 +25,6 @@ from chandlery.llm.kernels.ngrams import (
     slice_filters,
 )
 from chandlery.operators.joins import lookup
-from chandlery.operators.ordering import first_rows
 from chandlery.scratch import stage, staging_area
 from chandlery.session import small_frame
 
@@ -33,6 +32,8 @@ from chandlery.session import small_frame
 MAX_LANGUAGES = 512
 # An n-gram is taken for a quotation if another language uses it this many times as often.
 _DOMINANCE = 8
+# With this resolution a sample falls short of its bound by less than a tenth.
+_LEVELS_PER_DOUBLING = 8
 
 
 @dataclass(frozen=True)
@@ -111,12 +112,22 @@ def keep_known_languages(
 
 
 def _sample(labelled: DataFrame, texts_per_language: int) -> DataFrame:
-    drawn = labelled.withColumn("draw", F.xxhash64("text"))
-    lowest = first_rows(drawn.drop("text").distinct(), ["lang"], ["draw"], texts_per_language)
-    cutoffs = stage(lowest.groupBy("lang").agg(F.max("draw").alias("cutoff")))
+    """Each language's texts with the lowest hashes, cut off by a histogram rather than a sort."""
+    size = F.log2(F.shiftrightunsigned("draw", 2) + 1)
+    level = F.floor(size * _LEVELS_PER_DOUBLING)
+    drawn = labelled.withColumn("draw", F.xxhash64("text")).withColumn("level", level)
+    so_far = F.sum("texts").over(Window.partitionBy("lang").orderBy("level"))
+    last_that_fits = F.max(F.when(F.col("so_far") <= texts_per_language, F.col("level")))
+    cutoffs = stage(
+        drawn.groupBy("lang", "level")
+        .agg(F.count_distinct("draw").alias("texts"))
+        .withColumn("so_far", so_far)
+        .groupBy("lang")
+        .agg(F.coalesce(last_that_fits, F.min("level")).alias("cutoff"))
+    )
     if cutoffs.count() > MAX_LANGUAGES:
         raise ValueError(f"a model holds at most {MAX_LANGUAGES} languages")
-    chosen = lookup(drawn, cutoffs, ["lang"]).where("draw <= cutoff")
+    chosen = lookup(drawn, cutoffs, ["lang"]).where("level <= cutoff")
     return chosen.select("lang", "text").distinct()
 
 
