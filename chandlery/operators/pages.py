@@ -12,6 +12,7 @@ from chandlery.functions.times import from_epoch_millis
 from chandlery.operators.candles import coerce_numbers
 from chandlery.operators.joins import lookup
 from chandlery.schema import NUMBERS
+from chandlery.scratch import stage
 
 # The most candles that the exchange returns for one symbol and request.
 PAGE_SIZE = 1_000
@@ -54,9 +55,9 @@ def with_entries(pages: DataFrame) -> DataFrame:
 def parse_pages(pages: DataFrame) -> DataFrame:
     """One typed row per entry, and one row without `entry_index` for a page that has none.
 
-    A page that landed several times is parsed once, and `copies` counts them. One that cannot
-    be loaded keeps its `body` and has a `failure`: `http_error`, `unparsable`, or `damaged` if
-    it does not even name a symbol.
+    A page that cannot be loaded keeps its `body` and has a `failure`: `http_error`, `unparsable`,
+    or `damaged` if it does not even name a symbol. No body is shuffled, so a page that landed
+    several times gives its rows as often. The functions below count it once.
     """
     failure = (
         F.when(F.isnull("symbol"), "damaged")
@@ -69,7 +70,7 @@ def parse_pages(pages: DataFrame) -> DataFrame:
     millis = F.when(start.rlike(_EPOCH_MILLIS), start.try_cast("long"))
     fields = {name: F.get("entry", place) for place, name in enumerate(NUMBERS, start=1)}
     return (
-        with_entries(_once_each(pages))
+        with_entries(pages.select("page_id", *_ABOUT_PAGE, "body"))
         .withColumn("failure", failure)
         .withColumn("body", F.when(~is_good, F.col("body")))
         .select("*", each_entry.alias("entry_index", "entry"))
@@ -80,17 +81,22 @@ def parse_pages(pages: DataFrame) -> DataFrame:
 
 
 def entries(parsed: DataFrame) -> DataFrame:
-    """Every entry of the good pages, repeated and flawed ones included."""
-    return parsed.where("entry_index IS NOT NULL").select(
-        "page_id", "entry_index", "symbol", "bar_interval", "timestamp", *NUMBERS
-    )
+    """Every entry of the good pages, repeated and flawed ones included.
+
+    Only the entries of pages that landed several times are shuffled.
+    """
+    found = stage(parsed).where("entry_index IS NOT NULL")
+    repeats = found.where("entry_index = 0").groupBy("page_id").count().where("count > 1")
+    counted = lookup(found, repeats, ["page_id"], "left")
+    columns = ["page_id", "entry_index", "symbol", "bar_interval", "timestamp", *NUMBERS]
+    single, repeated = counted.where("count IS NULL"), counted.where("count > 1")
+    return single.select(columns).union(repeated.select(columns).distinct())
 
 
 def failed_pages(parsed: DataFrame) -> DataFrame:
     """The pages that cannot be loaded, with their `body` and `verdict`."""
-    return parsed.where("failure IS NOT NULL").select(
-        "page_id", *_ABOUT_PAGE, "body", F.col("failure").alias("verdict")
-    )
+    failed = parsed.where("failure IS NOT NULL").withColumnRenamed("failure", "verdict")
+    return failed.select("page_id", *_ABOUT_PAGE, "body", "verdict").distinct()
 
 
 def page_verdicts(parsed: DataFrame) -> DataFrame:
@@ -98,12 +104,14 @@ def page_verdicts(parsed: DataFrame) -> DataFrame:
     lacks_field = any_of(F.isnull(name) for name in ("timestamp", *NUMBERS))
     count, flawed = F.count("entry_index"), F.count_if(F.isnotnull("entry_index") & lacks_field)
     if_good = F.when(count == 0, "empty").when(flawed > 0, "flawed").otherwise("ok")
+    copies = F.count_if(F.zeroifnull("entry_index") == 0)
     return (
-        parsed.groupBy("page_id", "symbol", "copies", "failure")
+        parsed.groupBy("page_id", "symbol", "failure")
         .agg(
+            copies.alias("copies"),
             F.coalesce("failure", if_good).alias("verdict"),
-            F.when(F.isnull("failure"), count).alias("entry_count"),
-            F.when(F.isnull("failure"), flawed).alias("flawed_entries"),
+            F.when(F.isnull("failure"), count / copies).cast("long").alias("entry_count"),
+            F.when(F.isnull("failure"), flawed / copies).cast("long").alias("flawed_entries"),
         )
         .drop("failure")
     )
@@ -116,10 +124,11 @@ def latest_candles(parsed: DataFrame) -> DataFrame:
     many there were.
     """
     fetched = F.struct("fetched_at", "page_id", "entry_index").alias("fetched")
+    versions = F.count_distinct("page_id", "entry_index").alias("versions")
     return (
         parsed.where("timestamp IS NOT NULL")
         .groupBy("symbol", "bar_interval", "timestamp")
-        .agg(F.max(F.struct(fetched, *NUMBERS)).alias("latest"), F.count("*").alias("versions"))
+        .agg(F.max(F.struct(fetched, *NUMBERS)).alias("latest"), versions)
         .select("symbol", "bar_interval", "timestamp", "latest.*", "versions")
     )
 
@@ -131,17 +140,9 @@ def delivered_coverage(parsed: DataFrame) -> DataFrame:
         .groupBy("symbol", "bar_interval")
         .agg(
             F.count_distinct("page_id").alias("page_count"),
-            F.count("*").alias("entry_count"),
+            F.count_distinct("page_id", "entry_index").alias("entry_count"),
             F.count_distinct("timestamp").alias("candle_count"),
             F.min("timestamp").alias("first_ts"),
             F.max("timestamp").alias("last_ts"),
         )
     )
-
-
-def _once_each(pages: DataFrame) -> DataFrame:
-    """One row per page, with its `copies`. Only the bodies of repeated pages are shuffled."""
-    repeats = pages.groupBy("page_id").agg(F.count("*").alias("copies")).where("copies > 1")
-    counted = lookup(pages.select("page_id", *_ABOUT_PAGE, "body"), repeats, ["page_id"], "left")
-    single = counted.where("copies IS NULL").fillna(1, ["copies"])
-    return single.unionByName(counted.where("copies > 1").dropDuplicates(["page_id"]))

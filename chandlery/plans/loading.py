@@ -58,7 +58,8 @@ def fetched_candles(store: CandleStore, pages: DataFrame, selection: Selection)
     if selection.symbols is not None:
         wanted &= F.col("symbol").isin(list(selection.symbols))
     parsed = screen_pages(pages.where(wanted | F.isnull("symbol")), store.quarantine)
-    return latest_candles(parsed.where(within(F.col("timestamp"), selection.start, selection.end)))
+    in_range = within(F.col("timestamp"), selection.start, selection.end)
+    return latest_candles(parsed.where(in_range)).drop("versions")
 
 
 def backfill(store: CandleStore, pages: DataFrame, selection: Selection = EVERYTHING) -> DataFrame:
@@ -92,14 +93,16 @@ def load_history(
     Returns each stored symbol's `bars_added`, `bar_count`, first and last time, and `reached_end`.
     """
 
-    def load() -> DataFrame:
+    def missing() -> DataFrame:
         source = stage(fetched_candles(store, pages, selection))
-        first_page = _earliest(source, page_size)
-        marks = last_times(stacked(_stored_since(source, store), first_page.select(*KEY)))
+        first_page, stored = _earliest(source, page_size), _stored_since(source, store)
+        marks = last_times(stacked(stored, first_page.select(*KEY)))
         later_pages = with_is_new(source, marks).where("is_new").drop("is_new")
-        return count_rows(bars_added=store.append_missing(first_page.unionByName(later_pages)))
+        return first_page.join(stored, list(KEY), "left_anti").unionByName(later_pages)
+
+    new_candles = stage_result(store.spark, missing)
+    store.append(new_candles)
 
-    added = stage_result(store.spark, load)
     last = F.max("timestamp")
     reached_end = F.lit(False) if selection.end is None else last >= instant(selection.end)
     coverage = (
@@ -112,6 +115,7 @@ def load_history(
             reached_end.alias("reached_end"),
         )
     )
+    added = count_rows(bars_added=new_candles)
     return added.join(coverage, "symbol", "right").fillna(0, ["bars_added"])
 
 
@@ -197,7 +201,8 @@ def load_requests(
     with staging_area(spark):
         wanted = requested_pages(requests, pages).unionByName(pages.where(F.isnull("symbol")))
         parsed = screen_pages(wanted, Table(spark, f"{root}/request_quarantine", time=None))
-        candles = stage(requested_candles(requests, latest_candles(parsed), page_size))
+        offered = latest_candles(parsed).drop("versions")
+        candles = stage(requested_candles(requests, offered, page_size))
         for (interval,) in candles.select("bar_interval").distinct().collect():
             is_plain = interval.isascii() and interval.isalnum()
             name = interval if is_plain else f"x{interval.encode().hex()}"

@@ -152,12 +152,12 @@ def test_a_shared_mark_reports_what_lagging_symbols_lose(store, five_bars_each):
 
 def test_a_stopped_load_resumes_without_loss_or_repeats(store, five_bars_each, monkeypatch):
     def stop_halfway(candles):
-        store.append(candles.where("hour(timestamp) = 2 OR hour(timestamp) = 1 AND symbol = 'CCC'"))
+        CandleStore.append(store, candles.where("hour(timestamp) <= 2"))
         raise KeyboardInterrupt
 
     selection = Selection(["BBB", "CCC"], hour(1), hour(4))
     with monkeypatch.context() as patch, pytest.raises(KeyboardInterrupt):
-        patch.setattr(store, "append_missing", stop_halfway)
+        patch.setattr(store, "append", stop_halfway)
         loading.load_history(store, five_bars_each, selection, page_size=2)
     assert hours_in(store.read())["CCC"] == [1, 2]
 
