@@ -48,8 +48,9 @@ class Mix:
         )
         taken = stage(turns.where("2 * words >= size").select("document", "begins.*"))
         rows = self.docs.select(document_key("source").alias("document"), whole_row())
-        repeated = rows.dropDuplicates(["document"]).join(taken, "document")
-        return repeated.orderBy("slot", "position").select("row.*")
+        place = ["slot", "position"]
+        in_ranges = rows.join(taken, "document").repartitionByRange(*place)
+        return in_ranges.dropDuplicates(place).sortWithinPartitions(*place).select("row.*")
 
 
 def cycled_weights(docs: DataFrame, cycle: Sequence[float]) -> DataFrame:
