@@ -54,6 +54,8 @@ def encode(docs: DataFrame, model: PieceModel) -> DataFrame:
                         "round_trips": pc.equal(decode_ids(ids, model), texts),
                     }
                 )
+                # Workers are reused, and would keep this memory through the job's other stages.
+                pa.default_memory_pool().release_unused()
 
     added = StructType.fromDDL("token_ids array<int>, n_tokens long, round_trips boolean")
     texts = docs.select("doc_id", text_or_empty().alias("text"))
