@@ -12,9 +12,13 @@ from pyspark.sql import functions as F
 
 from chandlery.functions.columns import sum_of
 from chandlery.llm.columns import quotient
+from chandlery.llm.hot_keys import HotKeys
 from chandlery.llm.kernels.minhash import PARITY_WORDS
 from chandlery.scratch import stage
 
+# A posting is tested against all seekers of its shingle, so a task takes this many times fewer.
+_POSTING_COST = 16
+
 
 def possible_links(sets: DataFrame, threshold: Fraction) -> DataFrame:
     """Edges that include every pair of different `group` with a Jaccard similarity of `threshold`.
@@ -30,10 +34,13 @@ def possible_links(sets: DataFrame, threshold: Fraction) -> DataFrame:
     )
     per_shingle = per_group.groupBy("shingle").agg(
         F.max_by("group", F.struct("members", "group")).alias("leader"),
+        F.sum("members").alias("count"),
         F.min("size").alias("least_size"),
         F.max("room").alias("most_room"),
     )
-    seekers = postings.join(stage(per_shingle), "shingle").where(
+    per_shingle = stage(per_shingle)
+    shingles = HotKeys.among(per_shingle, "shingle", _POSTING_COST)
+    seekers = shingles.join(postings, per_shingle, by="node").where(
         "group != leader AND room >= least_size AND size <= most_room"
     )
 
@@ -43,10 +50,10 @@ def possible_links(sets: DataFrame, threshold: Fraction) -> DataFrame:
     )
     slack = (1 - threshold) / (1 + threshold)
     allowed = quotient(F.expr("a.size + b.size") * slack.numerator, slack.denominator)
+    posting = ("node", "group", "size", "room", "parity")
+    seeking = stage(seekers.select("shingle", F.struct(*posting, "leader").alias("a")))
     return (
-        stage(seekers)
-        .alias("a")
-        .join(postings.alias("b"), "shingle")
+        shingles.join(postings.select("shingle", F.struct(*posting).alias("b")), seeking, "b.node")
         .where("b.group = a.leader OR b.group < a.group")
         .where("a.size <= b.room AND b.size <= a.room")
         .where(difference <= allowed)
@@ -62,13 +69,12 @@ def _rare_shingles(sets: DataFrame, threshold: Fraction) -> DataFrame:
     """
     occurrences = sets.select("node", "group", "size", F.explode("shingles").alias("shingle"))
     counts = occurrences.groupBy("shingle").agg(
-        F.count("*").alias("frequency"), (F.min("group") != F.max("group")).alias("crosses_groups")
+        F.count("*").alias("count"), (F.min("group") != F.max("group")).alias("crosses_groups")
     )
     shareable = stage(counts.where("crosses_groups").drop("crosses_groups"))
-    commonest_first = Window.partitionBy("node", "size").orderBy(F.desc("frequency"), "shingle")
-    ranked = occurrences.join(shareable, "shingle").withColumn(
-        "overlap", F.row_number().over(commonest_first).cast("long")
-    )
+    commonest_first = Window.partitionBy("node", "size").orderBy(F.desc("count"), "shingle")
+    counted = HotKeys.among(shareable, "shingle").join(occurrences, shareable, by="node")
+    ranked = counted.withColumn("overlap", F.row_number().over(commonest_first).cast("long"))
     part, whole = threshold.as_integer_ratio()
     room = quotient(F.col("overlap") * (part + whole), part) - F.col("size")
     could_suffice = F.col("overlap") * whole >= F.col("size") * part

@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from chandlery.functions.columns import named
 from chandlery.llm import spans
 from chandlery.llm.columns import document_key, text_or_empty
+from chandlery.llm.hot_keys import HotKeys
 from chandlery.llm.kernels.arrays import in_slices
 from chandlery.scratch import stage, stage_result
 
@@ -80,15 +81,16 @@ def _units(unit: str) -> Column:
 def _repeats(units: DataFrame) -> DataFrame:
     """Every occurrence but the earliest.
 
-    The earliest is found by aggregation, not by a window, and is staged, so that Spark is free to
-    split the join's partitions where one unit is very common.
+    The earliest is found by aggregation, not by a window, and joined back with salts, so a very
+    common unit is shared among many tasks.
     """
     occurrence = F.struct("rank", "document", "start")
     earliest = units.groupBy("digest").agg(
-        F.min(occurrence).alias("first"), F.count("*").alias("occurrences")
+        F.min(occurrence).alias("first"), F.count("*").alias("count")
     )
-    repeated = stage(earliest.where("occurrences > 1").drop("occurrences"))
-    later = units.join(repeated, "digest").where(occurrence != F.col("first"))
+    repeated = stage(earliest.where("count > 1"))
+    known = HotKeys.among(repeated, "digest").join(units, repeated, by="document")
+    later = known.where(occurrence != F.col("first"))
     return later.select("document", "start", "end", "words").distinct()
 
 

@@ -1,16 +1,20 @@
 """From hash buckets to groups of similar documents, without listing the pairs of a bucket.
 
-A bucket of n documents gives the n - 1 edges of a star. Facts about buckets are aggregated and
-staged before they are joined back, so that Spark can split the partitions of a huge bucket.
-An edge has the columns `node` and `other`.
+A bucket of n documents gives the n - 1 edges of a star. Facts about buckets are aggregated
+first and joined back with salts, so no task receives a huge bucket whole. An edge has the columns
+`node` and `other`.
 """
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from chandlery.llm.hot_keys import HotKeys
 from chandlery.operators.joins import lookup
 from chandlery.scratch import stage
 
+# An edge that carries a text or a set weighs about as much as this many narrow rows.
+_LOADED_EDGE_COST = 16
+
 
 def collapse_copies(sketches: DataFrame) -> tuple[DataFrame, DataFrame]:
     """Let the least `node` of each `digest` stand for all that have it.
@@ -19,10 +23,10 @@ def collapse_copies(sketches: DataFrame) -> tuple[DataFrame, DataFrame]:
     """
     classes = stage(
         sketches.groupBy("digest")
-        .agg(F.min("node").alias("other"), F.count("*").alias("size"))
-        .where("size > 1")
+        .agg(F.min("node").alias("other"), F.count("*").alias("count"))
+        .where("count > 1")
     )
-    known = sketches.join(classes, "digest", "left")
+    known = HotKeys.among(classes, "digest").join(sketches, classes, by="node", how="left")
     is_copy = F.coalesce(F.col("node") != F.col("other"), F.lit(False))
     members = known.where(~is_copy).select(F.explode("buckets").alias("bucket"), "node")
     return known.where(is_copy).select("node", "other"), members
@@ -35,14 +39,15 @@ def star_edges(members: DataFrame) -> DataFrame:
     of a cloud of variants, so most edges hold, and most of the cloud's buckets give the same edges.
     """
     sizes = stage(members.groupBy("bucket").count().where("count > 1"))
-    shared = stage(members.join(sizes, "bucket"))
+    buckets = HotKeys.among(sizes, "bucket")
+    shared = stage(buckets.join(members, sizes, by="node"))
     remoteness = -F.sum("count").over(Window.partitionBy("node"))
     hubs = stage(
         shared.withColumn("remoteness", remoteness)
         .groupBy("bucket")
         .agg(F.min_by("node", F.struct("remoteness", "node")).alias("other"))
     )
-    return stage(shared.drop("count").join(hubs, "bucket").where("node != other"))
+    return stage(buckets.join(shared.drop("count"), hubs, by="node").where("node != other"))
 
 
 def texts_on(edges: DataFrame, docs: DataFrame) -> DataFrame:
@@ -53,9 +58,10 @@ def texts_on(edges: DataFrame, docs: DataFrame) -> DataFrame:
 
 def with_both_ends(edges: DataFrame, facts: DataFrame, name: str) -> DataFrame:
     """Each different edge with its node's fact as `name`, and the other's as `other_<name>`."""
+    edges = stage(edges.select("node", "other").distinct())
+    hubs = HotKeys.among(edges.groupBy("other").count(), "other", _LOADED_EDGE_COST)
     own = facts.select("node", name)
-    others = own.toDF("other", f"other_{name}")
-    return edges.select("node", "other").distinct().join(own, "node").join(others, "other")
+    return hubs.join(edges.join(own, "node"), own.toDF("other", f"other_{name}"), by="node")
 
 
 def unsettled_members(stars: DataFrame, roots: DataFrame) -> DataFrame:
@@ -67,8 +73,10 @@ def unsettled_members(stars: DataFrame, roots: DataFrame) -> DataFrame:
         "bucket", "node", F.coalesce("root", "node").alias("group")
     )
     is_mixed = (F.min("group") != F.max("group")).alias("is_mixed")
-    mixed = stage(members.groupBy("bucket").agg(is_mixed).where("is_mixed"))
-    return members.join(mixed, "bucket", "left_semi").drop("bucket").distinct()
+    per_bucket = members.groupBy("bucket").agg(is_mixed, F.count("*").alias("count"))
+    mixed = stage(per_bucket.where("is_mixed"))
+    unsettled = HotKeys.among(mixed, "bucket").join(members, mixed, by="node", how="left_semi")
+    return unsettled.drop("bucket").distinct()
 
 
 def with_components(rows: DataFrame, roots: DataFrame) -> DataFrame:

@@ -10,8 +10,9 @@ import pytest
 from chandlery.llm import stars
 from chandlery.llm.kernels.minhash import band_rows, shingle_hashes, signatures, sketch
 from chandlery.llm.near_duplicates import drop_near_duplicates, find_near_duplicates
-from chandlery.session import small_frame
+from chandlery.session import CHUNK_ROWS, small_frame
 from tests.llm.corpus import by_id, components, documents, prose, words
+from tests.support import settings
 
 
 def shingles(text, width):
@@ -32,8 +33,10 @@ def cloud(seed, variants, most_edits):
     return [" ".join(text) for text in texts]
 
 
-@pytest.mark.parametrize("width, similarity", [(3, "0.85"), (5, "0.8")])
-def test_components_equal_those_of_all_pairs(spark, width, similarity):
+@pytest.mark.parametrize(
+    "width, similarity, task_rows", [(3, "0.85", 50_000), (5, "0.8", 50_000), (3, "0.85", 8)]
+)
+def test_components_equal_those_of_all_pairs(spark, width, similarity, task_rows):
     shared = prose(60, "shared")
     texts = cloud(1, 200, 9) + cloud(2, 12, 4) + [f"{prose(40, n)} {shared}" for n in range(60)]
     texts += [None, None, "", " \t", "One", "oNE\x0b", "one two", "one two", "É", "é"]
@@ -46,7 +49,8 @@ def test_components_equal_those_of_all_pairs(spark, width, similarity):
     ]
     expected = components(range(len(texts)), links)
 
-    found = by_id(find_near_duplicates(documents(spark, texts), width, float(similarity)))
+    with settings(spark, {CHUNK_ROWS: task_rows}):
+        found = by_id(find_near_duplicates(documents(spark, texts), width, float(similarity)))
 
     assert {i: row["component_id"] for i, row in found.items()} == expected
     assert [found[i]["n_shingles"] for i in range(len(texts))] == list(map(len, sets))

@@ -17,7 +17,7 @@ def without(text, spans):
     return text
 
 
-def test_line_removal_equals_one_pass_with_a_set(spark):
+def test_line_removal_equals_one_pass_with_a_set(spark, any_chunking):
     chance = random.Random(3)
     lines = [f"😀 {prose(3, n)}" for n in range(300)]
     spellings = [str, str.upper, lambda line: line.replace(" ", " \t")]
