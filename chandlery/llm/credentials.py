@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from chandlery.functions.columns import all_of
 from chandlery.llm import spans
-from chandlery.llm.columns import document_key, let, quotient, running, text_or_empty
+from chandlery.llm.columns import document_key, let, quotient, running, text_or_empty, whole_row
 from chandlery.scratch import stage
 
 IDENTIFIER, SECRET, ENDPOINT = "identifier", "secret", "endpoint"
@@ -100,17 +100,39 @@ def find_credentials(docs: DataFrame, reach: int = 300, parts: Sequence[Part] =
     spans. Rows with a null or repeated id each get the spans of their own text, and an empty table
     gives no rows.
     """
+    scanned = _scanned(docs, parts)
+    return scanned.join(_reported(scanned, reach), "document", "left").select(
+        "document.doc_id", F.coalesce("spans", F.array()).alias("spans")
+    )
+
+
+def redact_credentials(
+    docs: DataFrame, reach: int = 300, parts: Sequence[Part] = PARTS
+) -> DataFrame:
+    """The input rows, with all their columns and each span of `find_credentials` replaced.
+
+    A span becomes its kind, such as `[ACCESS]`. A null text stays null, repeated rows stay
+    repeated, and an empty table gives no rows.
+    """
+    rows = docs.select(document_key().alias("document"), whole_row())
+    found = rows.join(stage(_reported(_scanned(docs, parts), reach)), "document", "left")
+    clean = F.col("row").withField("text", spans.redacted(F.col("row.text"), F.col("spans")))
+    return found.select(clean.alias("row")).select("row.*")
+
+
+def _scanned(docs: DataFrame, parts: Sequence[Part]) -> DataFrame:
     found = _scoped_parts(text_or_empty(), parts).alias("parts")
-    scanned = stage(docs.select(document_key().alias("document"), found))
+    return stage(docs.select(document_key().alias("document"), found))
+
+
+def _reported(scanned: DataFrame, reach: int) -> DataFrame:
+    """The `spans` of each `document` that has any."""
     candidates = scanned.select("document", F.inline("parts")).distinct()
     reported = _with_partners(candidates, reach).where(F.col("strong") | (F.size("partners") > 0))
 
     span = F.struct("kind", "role", "start", "end", "partners").alias("span")
     in_order = F.array_sort(F.collect_list(F.struct("place", span)))["span"]
-    per_document = reported.groupBy("document").agg(in_order.alias("spans"))
-    return scanned.join(per_document, "document", "left").select(
-        "document.doc_id", F.coalesce("spans", F.array()).alias("spans")
-    )
+    return reported.groupBy("document").agg(in_order.alias("spans"))
 
 
 def _found(text: Column, part: Part) -> Column:

@@ -3,7 +3,9 @@
 import random
 import re
 
-from chandlery.llm.credentials import find_credentials
+from pyspark.sql import functions as F
+
+from chandlery.llm.credentials import find_credentials, redact_credentials
 from tests.llm.corpus import by_id, documents
 
 ACCESS = "AKIA" + "MADEUP0FOR0TESTS"
@@ -78,6 +80,19 @@ def test_the_reach_is_exact_wherever_the_parts_lie_in_their_bins(spark):
     assert list(map(len, found)) == [2 if gap <= 50 else 0 for _, gap in layouts]
 
 
+def test_redaction_replaces_linked_parts_and_leaves_everything_else(spark):
+    texts = [f"😀 {ACCESS} and {RANDOM_WORD}!", RANDOM_WORD, "", None]
+    expected = ["😀 [ACCESS] and [RANDOM_WORD]!", *texts[1:]]
+    docs = documents(spark, texts).withColumns(dict.fromkeys(["spans", "document"], F.lit(7)))
+
+    clean = redact_credentials(docs.union(docs))
+
+    assert clean.columns == docs.columns
+    rows = clean.orderBy("doc_id").select("text", "spans", "document").collect()
+    assert rows == [(text, 7, 7) for text in expected for _ in range(2)]
+    assert redact_credentials(docs.limit(0)).isEmpty()
+
+
 def test_a_dump_of_credentials_is_linked_without_pairing_all_its_parts(spark):
     (spans,) = scanned(spark, ["user=ann pwd=abcd\n" * 5000])
 
