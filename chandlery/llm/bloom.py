@@ -1,7 +1,8 @@
-"""A Bloom filter of the hashes that occur more than once, built and probed by Spark expressions.
+"""Bloom filters that keep most rows out of a shuffle, built and probed by Spark expressions.
 
-A hash sets three bits of one 64-bit word. The first pass finds the bits that were set at least
-twice. A hash that lacks one of its three there is certainly unique.
+A hash sets three bits of one 64-bit word. A filter of repeats holds the bits that were set at least
+twice, so a hash that lacks one of its three there is certainly unique. A filter of join keys holds
+all their bits, so a row that lacks one certainly has no partner.
 """
 
 import math
@@ -11,8 +12,12 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from chandlery.llm.columns import quotient
+from chandlery.operators.joins import lookup, stacked
 from chandlery.scratch import stage
+from chandlery.session import broadcast_rows
 
+# Keeps false suspects below a tenth for up to about 200 million different hashes.
+FILTER_BYTES = 256 * 2**20
 _PROBES, _BITS_PER_PROBE = 3, 21
 _ROWS_PER_WORD = 2
 _PAGE_WORDS = 64
@@ -26,12 +31,40 @@ def split_by_repeats(rows: DataFrame, max_bytes: int) -> tuple[DataFrame, DataFr
     never a repeated hash to the first.
     """
     word = F.pmod("hash", F.lit(rows.count() // _ROWS_PER_WORD + 1))
-    repeated = stage(_bits_set_twice(rows.select(word.alias("word"), _mask().alias("mask"))))
+    repeated = _bits_set_twice(rows.select(word.alias("word"), _mask().alias("mask")))
+    return _split(rows, word, stage(repeated), max_bytes)
+
+
+def sparse_lookup(
+    rows: DataFrame, facts: DataFrame, key: str, how: str = "inner", max_bytes: int = FILTER_BYTES
+) -> DataFrame:
+    """`lookup` for wide rows of which only a minority has a fact.
+
+    If the facts are too many to broadcast, a filter of their keys of at most `max_bytes` is sent
+    instead, and only the rows that pass it are shuffled.
+    """
+    facts = stage(facts)
+    count = facts.count()
+    if count <= broadcast_rows(rows.sparkSession):
+        return rows.join(F.broadcast(facts), key, how)
+
+    hashed = F.xxhash64(F.col(key).cast("string")).alias("hash")
+    word = F.pmod("hash", F.lit(count // _ROWS_PER_WORD + 1))
+    words = facts.select(hashed).groupBy(word.alias("word")).agg(F.bit_or(_mask()).alias("bits"))
+    strangers, suspects = _split(rows.select("*", hashed), word, stage(words), max_bytes)
+    joined = lookup(suspects.drop("hash"), facts, [key], how)
+    return joined if how == "inner" else stacked(joined, strangers.drop("hash"))
+
+
+def _split(
+    rows: DataFrame, word: Column, words: DataFrame, max_bytes: int
+) -> tuple[DataFrame, DataFrame]:
+    """The rows that lack one of their bits in the filter's `words`, and those that have all."""
     most_pages = max_bytes // (8 * _PAGE_WORDS)
-    slots = _PAGE_WORDS * max(1, min(math.ceil(repeated.count() / _PAGE_WORDS), most_pages))
+    slots = _PAGE_WORDS * max(1, min(math.ceil(words.count() / _PAGE_WORDS), most_pages))
 
     probed = rows.withColumn("page", quotient(word % slots, _PAGE_WORDS)).join(
-        F.broadcast(stage(_pages(repeated, slots))), "page", "left"
+        F.broadcast(stage(_pages(words, slots))), "page", "left"
     )
     bits = F.zeroifnull(F.get("page_words", (word % _PAGE_WORDS).cast("int")))
     is_suspect = bits.bitwiseAND(_mask()) == _mask()

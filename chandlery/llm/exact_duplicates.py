@@ -7,14 +7,11 @@ one with the largest `doc_id` stays. A null id counts as the smallest.
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from chandlery.llm.bloom import split_by_repeats
+from chandlery.llm.bloom import FILTER_BYTES, split_by_repeats
 from chandlery.llm.columns import text_or_empty, whole_row
 from chandlery.operators.joins import lookup
 from chandlery.scratch import stage
 
-# Keeps false suspects below a tenth for up to about 200 million different repeated texts.
-FILTER_BYTES = 256 * 2**20
-
 
 def find_copies(docs: DataFrame, filter_bytes: int = FILTER_BYTES) -> DataFrame:
     """`doc_id`, `keep_id`, `group_size`, `kept` and `text_sha256` for every input row.

@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from chandlery.llm import stars
+from chandlery.llm.bloom import sparse_lookup
 from chandlery.llm.columns import text_or_empty, whole_row
 from chandlery.llm.kernels.arrays import in_slices
 from chandlery.llm.kernels.minhash import SET_TYPE, SKETCH_TYPE, band_rows, shingle_sets, sketch
@@ -54,7 +55,7 @@ def drop_near_duplicates(
     verdicts = find_near_duplicates(docs, shingle_words, min_similarity)
     exceptions = verdicts.groupBy("doc_id", "kept").count().where("NOT kept OR count > 1")
     rows = docs.select("doc_id", whole_row())
-    plain = lookup(rows, exceptions, ["doc_id"], "left").where("kept IS NULL").select("row.*")
+    plain = sparse_lookup(rows, exceptions, "doc_id", "left").where("kept IS NULL").select("row.*")
     repeated = stage(exceptions.where("kept AND doc_id IS NOT NULL"))
     if repeated.isEmpty():
         return plain

@@ -8,8 +8,8 @@ first and joined back with salts, so no task receives a huge bucket whole. An ed
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from chandlery.llm.bloom import sparse_lookup
 from chandlery.llm.hot_keys import HotKeys
-from chandlery.operators.joins import lookup
 from chandlery.scratch import stage
 
 # An edge that carries a text or a set weighs about as much as this many narrow rows.
@@ -53,7 +53,7 @@ def star_edges(members: DataFrame) -> DataFrame:
 def texts_on(edges: DataFrame, docs: DataFrame) -> DataFrame:
     """`node` and `text` of the documents at either end of an edge."""
     nodes = edges.select(F.explode(F.array("node", "other")).alias("node")).distinct()
-    return lookup(docs.select(F.col("doc_id").alias("node"), "text"), nodes, ["node"]).distinct()
+    return sparse_lookup(docs.selectExpr("doc_id AS node", "text"), nodes, "node").distinct()
 
 
 def with_both_ends(edges: DataFrame, facts: DataFrame, name: str) -> DataFrame:

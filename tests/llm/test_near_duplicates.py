@@ -10,7 +10,7 @@ import pytest
 from chandlery.llm import stars
 from chandlery.llm.kernels.minhash import band_rows, shingle_hashes, signatures, sketch
 from chandlery.llm.near_duplicates import drop_near_duplicates, find_near_duplicates
-from chandlery.session import CHUNK_ROWS, small_frame
+from chandlery.session import BROADCAST_ROWS, CHUNK_ROWS, small_frame
 from tests.llm.corpus import by_id, components, documents, prose, words
 from tests.support import settings
 
@@ -34,9 +34,10 @@ def cloud(seed, variants, most_edits):
 
 
 @pytest.mark.parametrize(
-    "width, similarity, task_rows", [(3, "0.85", 50_000), (5, "0.8", 50_000), (3, "0.85", 8)]
+    "width, similarity, limits",
+    [(3, "0.85", {}), (5, "0.8", {}), (3, "0.85", {CHUNK_ROWS: 8, BROADCAST_ROWS: 150})],
 )
-def test_components_equal_those_of_all_pairs(spark, width, similarity, task_rows):
+def test_components_equal_those_of_all_pairs(spark, width, similarity, limits):
     shared = prose(60, "shared")
     texts = cloud(1, 200, 9) + cloud(2, 12, 4) + [f"{prose(40, n)} {shared}" for n in range(60)]
     texts += [None, None, "", " \t", "One", "oNE\x0b", "one two", "one two", "É", "é"]
@@ -49,7 +50,7 @@ def test_components_equal_those_of_all_pairs(spark, width, similarity, task_rows
     ]
     expected = components(range(len(texts)), links)
 
-    with settings(spark, {CHUNK_ROWS: task_rows}):
+    with settings(spark, limits):
         found = by_id(find_near_duplicates(documents(spark, texts), width, float(similarity)))
 
     assert {i: row["component_id"] for i, row in found.items()} == expected
