@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from chandlery.functions.columns import named
 from chandlery.llm import spans
-from chandlery.llm.columns import document_key, text_or_empty
+from chandlery.llm.columns import document_key, text_or_empty, whole_row
 from chandlery.llm.hot_keys import HotKeys
 from chandlery.llm.kernels.arrays import in_slices
 from chandlery.scratch import stage, stage_result
@@ -35,7 +35,7 @@ _UNIT_TYPE = pa.struct(
 def remove_repeated_passages(
     docs: DataFrame, unit: str = "sentence", min_words: int = 20, rank: Column | None = None
 ) -> DataFrame:
-    """`doc_id`, the `text` that remains and the `removed` spans, for every input row.
+    """Every input row with all its columns, the `text` that remains and the `removed` spans.
 
     Occurrences are ranked by `rank` if given, then by `doc_id`, nulls first, and then by position,
     so a document can also repeat itself. Units are equal up to case, white space and Unicode
@@ -44,7 +44,8 @@ def remove_repeated_passages(
     offsets in code points of the original text.
 
     Null and empty texts stay as they are. Rows equal in id and text are one occurrence and get the
-    same result. Other ties go by a hash of the text. An empty table gives no rows.
+    same result. Other ties go by a hash of the text. An input column named `removed` is replaced.
+    An empty table gives no rows.
     """
     if unit not in UNIT_ENDS:
         raise ValueError(f"unit must be one of {sorted(UNIT_ENDS)}")
@@ -53,10 +54,10 @@ def remove_repeated_passages(
         document, (F.lit(0) if rank is None else rank).alias("rank"), F.inline(_units(unit))
     )
     cuts = stage_result(docs.sparkSession, lambda: _long_runs(_repeats(stage(units)), min_words))
-    joined = docs.select(document, "text").join(cuts, "document", "left")
-    remaining = spans.replaced(F.col("text"), F.col("removed"), lambda span: F.lit(""))
-    removed = F.coalesce("removed", F.array())
-    return joined.select("document.doc_id", remaining.alias("text"), removed.alias("removed"))
+    joined = docs.drop("removed").select(document, whole_row()).join(cuts, "document", "left")
+    remaining = spans.replaced(F.col("row.text"), F.col("removed"), lambda span: F.lit(""))
+    cleaned = joined.withColumn("row", F.col("row").withField("text", remaining))
+    return cleaned.select("row.*", F.coalesce("removed", F.array()).alias("removed"))
 
 
 def split_units(text: str, unit_end: re.Pattern) -> Iterator[tuple[bytes, int, int, int]]:

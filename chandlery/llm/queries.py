@@ -55,7 +55,7 @@ def language_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document without the passages that occurred before, and where those stood."""
-    cleaned = remove_repeated_passages(read_documents(spark, data_dir))
+    cleaned = remove_repeated_passages(read_documents(spark, data_dir).select("doc_id", "text"))
     characters = F.aggregate("removed", F.lit(0), lambda n, span: n + span["end"] - span["start"])
     return cleaned.select(
         "doc_id",
