@@ -25,8 +25,10 @@ def lookup(
     if facts.count() <= limit:
         return rows.join(F.broadcast(facts), keys, how)
 
-    by_size = rows.groupBy(*keys).count().orderBy(F.desc("count"))
+    by_size = rows.groupBy(*keys).count().where("count > 1").orderBy(F.desc("count"))
     busy = F.broadcast(stage(by_size.limit(min(limit, _MOST_BUSY_KEYS)).select(*keys)))
+    if busy.isEmpty():
+        return rows.join(facts, keys, how)
     busy_facts = F.broadcast(facts.join(busy, keys, "left_semi"))
     busy_rows = rows.join(busy, keys, "left_semi").join(busy_facts, keys, how)
     other_rows = rows.join(busy, keys, "left_anti").join(facts, keys, how)

@@ -118,8 +118,9 @@ def test_components_follow_long_chains(spark):
     assert dict(roots.collect()) == {2: 1} | dict.fromkeys(range(11, 40), 10)
 
 
-def test_lookup_without_room_to_broadcast(spark):
-    names = ["HOT"] * 50 + ["A", "B", "C", "UNKNOWN", None]
+@pytest.mark.parametrize("hot_rows", [50, 1])
+def test_lookup_without_room_to_broadcast(spark, hot_rows):
+    names = ["HOT"] * hot_rows + ["A", "B", "C", "UNKNOWN", None]
     facts = {"HOT": 1, "A": 2, "B": 3, "C": 4}
     rows = small_frame(spark, [(name,) for name in names], "symbol string")
     table = small_frame(spark, list(facts.items()), "symbol string, fact int")
