@@ -10,7 +10,7 @@ from chandlery.operators.trades import feed_calls
 from chandlery.plans.loading import Selection
 from chandlery.plans.maintenance import import_raw
 from chandlery.scratch import scratch_path
-from chandlery.sources.inputs import read_input
+from chandlery.sources.inputs import over_all_cores, read_input
 from chandlery.sources.landing import land_pages, read_pages
 from chandlery.sources.snapshots import Snapshots
 from chandlery.sources.store import CandleStore
@@ -42,6 +42,11 @@ def pages(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_input(spark, data_dir, "kline_pages")
 
 
+def pages_to_parse(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The exchange's answers, in enough partitions to be parsed on all cores."""
+    return over_all_cores(pages(spark, data_dir))
+
+
 def landed_pages(spark: SparkSession, data_dir: str) -> DataFrame:
     """The exchange's answers, landed as JSON files and read from there."""
     folder = scratch_path(spark)

@@ -16,7 +16,7 @@ from chandlery.queries.common import (
     empty_store,
     landed_pages,
     new_quarantine,
-    pages,
+    pages_to_parse,
     raw_candles,
     seeded_store,
 )
@@ -28,22 +28,22 @@ _UNTIL_QUARTER_END = loading.Selection(end=FIRST_QUARTER.end)
 
 def kline_scan(spark: SparkSession, data_dir: str) -> DataFrame:
     """One typed row per entry of every good page. Failed pages are quarantined."""
-    return entries(loading.screen_pages(pages(spark, data_dir), new_quarantine(spark)))
+    return entries(_screened_pages(spark, data_dir))
 
 
 def page_validation(spark: SparkSession, data_dir: str) -> DataFrame:
     """A verdict on every page. Those that cannot be loaded are quarantined."""
-    return page_verdicts(loading.screen_pages(pages(spark, data_dir), new_quarantine(spark)))
+    return page_verdicts(_screened_pages(spark, data_dir))
 
 
 def clean_candles(spark: SparkSession, data_dir: str) -> DataFrame:
     """The last fetched version of each candle in the pages."""
-    return latest_candles(parse_pages(pages(spark, data_dir))).drop("fetched")
+    return latest_candles(parse_pages(pages_to_parse(spark, data_dir))).drop("fetched")
 
 
 def ingest_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
     """What the pages deliver for each symbol and interval."""
-    return delivered_coverage(parse_pages(pages(spark, data_dir)))
+    return delivered_coverage(parse_pages(pages_to_parse(spark, data_dir)))
 
 
 def candle_range_page(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -59,7 +59,7 @@ def ingest_complete(spark: SparkSession, data_dir: str) -> DataFrame:
 def load_requested_ranges(spark: SparkSession, data_dir: str) -> DataFrame:
     """What each request receives when all requested ranges are loaded in full into new stores."""
     asked = read_input(spark, data_dir, "fetch_requests")
-    return loading.load_requests(asked, pages(spark, data_dir), scratch_path(spark))
+    return loading.load_requests(asked, pages_to_parse(spark, data_dir), scratch_path(spark))
 
 
 def backfill(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -76,28 +76,34 @@ def load_history(spark: SparkSession, data_dir: str) -> DataFrame:
 def incremental_update(spark: SparkSession, data_dir: str) -> DataFrame:
     """The page of candles appended after each symbol's own latest stored time."""
     store, raw = empty_store(spark), raw_candles(spark, data_dir)
-    return loading.load_next_page(store, pages(spark, data_dir), _UNTIL_QUARTER_END, archive=raw)
+    return loading.load_next_page(
+        store, pages_to_parse(spark, data_dir), _UNTIL_QUARTER_END, archive=raw
+    )
 
 
 def incremental_update_global(spark: SparkSession, data_dir: str) -> DataFrame:
     """What one page after the whole store's latest time adds, leaves pending and skips."""
     store, raw = empty_store(spark), raw_candles(spark, data_dir)
     return loading.load_next_page_after_shared_mark(
-        store, pages(spark, data_dir), _UNTIL_QUARTER_END, archive=raw
+        store, pages_to_parse(spark, data_dir), _UNTIL_QUARTER_END, archive=raw
     )
 
 
 def bronze_append(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each symbol's bar counts around an append of all candles that were not stored yet."""
-    return loading.fill_holes(seeded_store(spark, data_dir), pages(spark, data_dir))
+    return loading.fill_holes(seeded_store(spark, data_dir), pages_to_parse(spark, data_dir))
 
 
 def candle_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     """The store after fetched candles were merged over it, with what happened to each."""
-    return loading.apply_corrections(seeded_store(spark, data_dir), pages(spark, data_dir))
+    return loading.apply_corrections(seeded_store(spark, data_dir), pages_to_parse(spark, data_dir))
+
+
+def _screened_pages(spark: SparkSession, data_dir: str) -> DataFrame:
+    return loading.screen_pages(pages_to_parse(spark, data_dir), new_quarantine(spark))
 
 
 def _requests_and_candles(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
     asked = read_input(spark, data_dir, "fetch_requests")
-    parsed = parse_pages(requests.requested_pages(asked, pages(spark, data_dir)))
+    parsed = parse_pages(requests.requested_pages(asked, pages_to_parse(spark, data_dir)))
     return asked, latest_candles(parsed).drop("fetched", "versions")

@@ -44,6 +44,15 @@ def read_input(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.schema(SCHEMAS[name]).parquet(f"{data_dir}/{name}.parquet")
 
 
+def over_all_cores(scan: DataFrame) -> DataFrame:
+    """Deal out a table that is too small to keep half of the cores busy. Others are not shuffled.
+
+    This pays only where rows are few but costly, as pages are to parse.
+    """
+    cores = scan.sparkSession.sparkContext.defaultParallelism
+    return scan.repartition(cores) if 2 * scan.rdd.getNumPartitions() < cores else scan
+
+
 def stream_input(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """The same table as a stream of its files, those added later included."""
     return file_stream(spark).schema(SCHEMAS[name]).parquet(input_pattern(data_dir, name))

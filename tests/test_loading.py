@@ -12,7 +12,7 @@ from chandlery.plans import loading
 from chandlery.plans.loading import Selection
 from chandlery.schema import NUMBERS
 from chandlery.session import small_frame
-from chandlery.sources.inputs import FETCH_REQUESTS, PAGES
+from chandlery.sources.inputs import FETCH_REQUESTS, PAGES, over_all_cores
 from chandlery.sources.landing import land_pages, read_pages
 from chandlery.sources.store import CandleStore
 from tests.support import bars_of, by_symbol, closes_of, hour, millis
@@ -60,6 +60,14 @@ def test_only_finite_decimals_are_numbers(spark):
     assert dict(typed.select("text", "close").collect()) == expected
 
 
+def test_only_a_table_that_would_leave_cores_idle_is_dealt_out(spark):
+    cores = spark.sparkContext.defaultParallelism
+    small, large = spark.range(99, numPartitions=1), spark.range(99, numPartitions=cores)
+
+    assert 2 * over_all_cores(small).rdd.getNumPartitions() >= cores
+    assert over_all_cores(large) is large
+
+
 def test_page_verdicts(spark):
     whole = body([0])
     expected = {whole: "ok", f" \n{whole}\n": "ok", "[]": "empty", "[[]]": "flawed"}
