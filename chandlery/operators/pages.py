@@ -16,6 +16,8 @@ from chandlery.scratch import stage
 
 # The most candles that the exchange returns for one symbol and request.
 PAGE_SIZE = 1_000
+# Why a page cannot be loaded.
+FAILURES = ("damaged", "http_error", "unparsable")
 
 _HTTP_OK = 200
 _BODY = "array<array<string>>"
@@ -57,7 +59,8 @@ def parse_pages(pages: DataFrame) -> DataFrame:
 
     A page that cannot be loaded keeps its `body` and has a `failure`: `http_error`, `unparsable`,
     or `damaged` if it does not even name a symbol. No body is shuffled, so a page that landed
-    several times gives its rows as often. The functions below count it once.
+    several times gives its rows as often, each time with another `delivery` number. The functions
+    below count it once.
     """
     failure = (
         F.when(F.isnull("symbol"), "damaged")
@@ -73,6 +76,7 @@ def parse_pages(pages: DataFrame) -> DataFrame:
         with_entries(pages.select("page_id", *_ABOUT_PAGE, "body"))
         .withColumn("failure", failure)
         .withColumn("body", F.when(~is_good, F.col("body")))
+        .withColumn("delivery", F.monotonically_increasing_id())
         .select("*", each_entry.alias("entry_index", "entry"))
         .withColumns({"timestamp": from_epoch_millis(millis), **fields})
         .drop("entries", "entry")
@@ -83,14 +87,21 @@ def parse_pages(pages: DataFrame) -> DataFrame:
 def entries(parsed: DataFrame) -> DataFrame:
     """Every entry of the good pages, repeated and flawed ones included.
 
-    Only the entries of pages that landed several times are shuffled.
+    Of a page that landed several times one delivery is chosen, from a single row per delivery.
+    Staging is what keeps their numbers fixed between the choice and its use.
     """
     found = stage(parsed).where("entry_index IS NOT NULL")
-    repeats = found.where("entry_index = 0").groupBy("page_id").count().where("count > 1")
-    counted = lookup(found, repeats, ["page_id"], "left")
-    columns = ["page_id", "entry_index", "symbol", "bar_interval", "timestamp", *NUMBERS]
-    single, repeated = counted.where("count IS NULL"), counted.where("count > 1")
-    return single.select(columns).union(repeated.select(columns).distinct())
+    repeats = (
+        found.where("entry_index = 0")
+        .groupBy("page_id")
+        .agg(F.min("delivery").alias("chosen"), F.count("*").alias("copies"))
+        .where("copies > 1")
+    )
+    return (
+        lookup(found, repeats, ["page_id"], "left")
+        .where("chosen IS NULL OR delivery = chosen")
+        .select("page_id", "entry_index", "symbol", "bar_interval", "timestamp", *NUMBERS)
+    )
 
 
 def failed_pages(parsed: DataFrame) -> DataFrame:

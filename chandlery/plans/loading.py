@@ -10,7 +10,7 @@ from collections.abc import Sequence
 from dataclasses import dataclass
 from datetime import datetime
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
 from chandlery.functions.times import instant, within
@@ -18,7 +18,7 @@ from chandlery.operators.candles import with_bar_index
 from chandlery.operators.coverage import last_times, with_is_new
 from chandlery.operators.joins import stacked
 from chandlery.operators.ordering import first_rows
-from chandlery.operators.pages import PAGE_SIZE, failed_pages, latest_candles, parse_pages
+from chandlery.operators.pages import FAILURES, PAGE_SIZE, failed_pages, latest_candles, parse_pages
 from chandlery.operators.requests import request_coverage, requested_candles, requested_pages
 from chandlery.plans.reports import count_rows
 from chandlery.schema import KEY, KEY_SCHEMA, NUMBERS
@@ -43,12 +43,17 @@ EVERYTHING = Selection()
 
 
 def screen_pages(pages: DataFrame, quarantine: Table) -> DataFrame:
-    """Parse pages once, quarantine and log those that fail, and return the `parse_pages` rows."""
-    parsed = stage(parse_pages(pages))
-    failed = failed_pages(parsed)
-    if verdicts := dict(failed.groupBy("verdict").count().collect()):
-        quarantine.append_missing(failed, ["page_id"])
-        logger.warning("pages set aside in %s: %s", quarantine.path, verdicts)
+    """Parse pages once, quarantine those that fail, and return the `parse_pages` rows.
+
+    The quarantine holds each failed page once. The log counts every delivery of one, which the
+    parsing pass does on its way, so a sound batch is not read again.
+    """
+    failures = Observation()
+    counts = [F.count_if(F.col("failure") == name).alias(name) for name in FAILURES]
+    parsed = stage(parse_pages(pages).observe(failures, *counts))
+    if verdicts := {name: count for name, count in failures.get.items() if count}:
+        quarantine.append_missing(failed_pages(parsed), ["page_id"])
+        logger.warning("failed deliveries %s, pages set aside in %s", verdicts, quarantine.path)
     return parsed
 
 

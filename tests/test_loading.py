@@ -92,6 +92,29 @@ def test_a_time_is_judged_by_its_own_spelling(spark):
     assert found["open"] == [1, None, 0, None, None, None]
 
 
+def test_a_page_that_landed_often_gives_its_entries_once_without_shuffling_them(spark, capsys):
+    pages = pages_of(spark, ("AAA", body([0, 1, 1])), ("BBB", body([2])))
+    again = pages.where("symbol = 'AAA'")
+
+    found = entries(parse_pages(pages.union(again).union(again)))
+    found.explain()
+
+    assert hours_in(found) == {"AAA": [0, 1, 1], "BBB": [2]}
+    assert "hashpartitioning" not in capsys.readouterr().out
+
+
+def test_failed_deliveries_are_logged_and_their_page_is_set_aside_once(spark, store, caplog):
+    sound, broken = pages_of(spark, ("AAA", body([0]))), pages_of(spark, ("AAA", "<html>"))
+
+    for pages in (sound, sound.where("false")):
+        loading.screen_pages(pages, store.quarantine)
+    assert not store.quarantine.exists() and "failed deliveries" not in caplog.text
+
+    loading.screen_pages(broken.union(broken), store.quarantine)
+    assert store.quarantine.read().count() == 1
+    assert "{'unparsable': 2}" in caplog.text
+
+
 @pytest.mark.parametrize("limit, count", [(None, 2_500), (1_200, 1_200)])
 def test_the_page_limit_can_be_raised_or_lifted(spark, store, as_if_huge, limit, count):
     pages = pages_of(spark, ("NEW", body(range(2_500))))
