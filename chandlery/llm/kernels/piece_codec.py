@@ -5,8 +5,14 @@ import pyarrow as pa
 import pyarrow.compute as pc
 
 from chandlery.llm.kernels.arrays import code_points, list_array, offsets_of
+from chandlery.llm.kernels.long_words import segment_any_length
 from chandlery.llm.kernels.piece_model import SPACE_MARK, PieceModel
-from chandlery.llm.kernels.viterbi import NO_PIECE, segment
+from chandlery.llm.kernels.viterbi import NO_PIECE
+
+# Longer words are too few to fill a batch of each length, so they are padded to a common one.
+_LONGEST_UNPADDED = 32
+# One past the last code point. No piece holds it, so a word ends there as if nothing followed.
+_PADDING = 0x110000
 
 
 def encode_texts(texts: pa.Array, model: PieceModel) -> pa.ListArray:
@@ -52,13 +58,19 @@ def _words(texts: pa.Array, model: PieceModel) -> tuple[pa.Array, np.ndarray]:
 
 def _encode_words(words: pa.Array, model: PieceModel) -> pa.ListArray:
     lengths = pc.utf8_length(words).to_numpy()
+    batches = np.where(lengths <= _LONGEST_UNPADDED, lengths, 2 ** np.ceil(np.log2(lengths)))
     groups = [pa.array([], pa.list_(pa.int32()))]
-    for length in np.unique(lengths):
-        alike = words.filter(lengths == length)
-        letters = pc.binary_join(list_array(alike, [len(alike)]), "")[0].as_py()
-        codes = code_points(letters).reshape(-1, length)
-        groups.append(_id_lists(segment(codes, model), codes, model))
-    return pa.concat_arrays(groups).take(lengths.argsort(kind="stable").argsort())
+    groups += [_encode_batch(words.filter(batches == batch), model) for batch in np.unique(batches)]
+    return pa.concat_arrays(groups).take(batches.argsort(kind="stable").argsort())
+
+
+def _encode_batch(words: pa.Array, model: PieceModel) -> pa.ListArray:
+    lengths = pc.utf8_length(words).to_numpy()
+    is_letter = np.arange(lengths.max()) < lengths[:, None]
+    codes = np.full(is_letter.shape, _PADDING, np.uint32)
+    codes[is_letter] = code_points(pc.binary_join(list_array(words, [len(words)]), "")[0].as_py())
+    paths = np.where(is_letter, segment_any_length(codes, model), NO_PIECE)
+    return _id_lists(paths, codes, model)
 
 
 def _id_lists(paths: np.ndarray, codes: np.ndarray, model: PieceModel) -> pa.ListArray:

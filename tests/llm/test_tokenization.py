@@ -10,6 +10,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 from sentencepiece import SentencePieceProcessor
 
+from chandlery.llm.kernels import long_words, viterbi
 from chandlery.llm.kernels.piece_codec import decode_ids, encode_texts
 from chandlery.llm.kernels.piece_model import PieceModel
 from chandlery.llm.tokenization import DEFAULT_MODEL, decode, encode, load_model
@@ -60,6 +61,32 @@ def test_runs_of_random_pieces_are_segmented_as_by_merging(model, original):
     assert encode_texts(pa.array(texts), model).to_pylist() == original.encode(texts)
 
 
+@pytest.mark.parametrize("alphabet", ["a", " ", "=", ["ha"], ["abc"], "acgt", ["-" * 70, "|", "."]])
+def test_very_long_words_take_few_steps(model, original, monkeypatch, alphabet):
+    text = "x" + "".join(random.Random(7).choices(alphabet, k=60_000))[:60_001]
+    steps = []
+
+    def counted(codes, model):
+        steps.append(codes.shape[1])
+        return viterbi.segment(codes, model)
+
+    monkeypatch.setattr(long_words, "segment", counted)
+
+    assert encode_texts(pa.array([text]), model).to_pylist() == original.encode([text])
+    assert sum(steps) < len(text) / 10
+
+
+@pytest.mark.parametrize("overlap", [1, 8, 24])
+def test_ids_are_right_however_little_the_stretches_overlap(model, original, monkeypatch, overlap):
+    for name, value in {"_STRETCH": 48, "_OVERLAP": overlap, "_SEARCHES_PER_WORD": 1}.items():
+        monkeypatch.setattr(long_words, name, value)
+    chance = random.Random(overlap)
+    runs = ["a", "aaaaaaa", "e", "in", "st", "-" * 9, "=" * 20]
+    texts = ["".join(chance.choices(chance.sample(runs, 3), k=20 + n)) for n in range(20)]
+
+    assert encode_texts(pa.array(texts), model).to_pylist() == original.encode(texts)
+
+
 def test_unigram_ids_equal_those_of_sentencepiece():
     chance, serialized = random.Random(6), unigram_model()
     texts = ["".join(chance.choices("aaabbbccc  xy", k=n % 30)) for n in range(3000)]
@@ -69,6 +96,15 @@ def test_unigram_ids_equal_those_of_sentencepiece():
     assert ids.to_pylist() == SentencePieceProcessor(model_proto=serialized).encode(texts)
 
 
+def test_padding_long_words_changes_no_unigram_id():
+    chance, serialized = random.Random(8), unigram_model()
+    texts = ["".join(chance.choices("abc", k=length)) for length in range(30, 300)]
+
+    ids = encode_texts(pa.array(texts), PieceModel(serialized))
+
+    assert ids.to_pylist() == SentencePieceProcessor(model_proto=serialized).encode(texts)
+
+
 def test_a_model_that_maps_characters_is_refused():
     with pytest.raises(ValueError, match="character map"):
         PieceModel(unigram_model(nested(2, b"map")))
