@@ -5,12 +5,16 @@ An option that is left out has the default of the operator behind the command.
 
 import argparse
 from collections.abc import Callable, Sequence
+from pathlib import Path
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from chandlery.llm import tokenization
+from chandlery.llm.conversation_trie import build_trie
 from chandlery.llm.credentials import redact_credentials
 from chandlery.llm.exact_duplicates import drop_copies
+from chandlery.llm.filter_audit import audit_filters
 from chandlery.llm.fingerprints import find_edited_copies
 from chandlery.llm.language import LanguageModel, keep_known_languages
 from chandlery.llm.mixing import mix_sources
@@ -18,6 +22,8 @@ from chandlery.llm.near_duplicates import drop_near_duplicates
 from chandlery.llm.passages import UNIT_ENDS, remove_repeated_passages
 from chandlery.llm.personal_data import redact_personal_data
 from chandlery.llm.sharding import write_shards
+from chandlery.llm.text_checks import CHECKS, check_texts
+from chandlery.llm.url_filter import ALLOW, BLOCK, junk_rules, keep_allowed, parse_rules
 from chandlery.scratch import staging_area
 from chandlery.session import build_session
 
@@ -46,6 +52,21 @@ def _decode(tokens: DataFrame, tokenizer: str | None = None) -> DataFrame:
     return tokenization.decode(tokens, tokenization.load_model(tokenizer))
 
 
+def _share_prefixes(turns: DataFrame, **options) -> DataFrame:
+    trie = build_trie(turns, **options)
+    return trie.nodes.join(trie.texts(), ["conv_id", "depth"], "left")
+
+
+def _audit_filters(docs: DataFrame, **options) -> DataFrame:
+    failures = {name: F.col(name) for name in CHECKS}
+    return audit_filters(check_texts(docs, **options), failures, F.col("source"))
+
+
+def _filter_urls(pages: DataFrame, rules: str, block_junk: bool = False, **options) -> DataFrame:
+    listed = parse_rules(Path(rules).read_text(encoding="utf-8").splitlines())
+    return keep_allowed(pages, listed + (junk_rules() if block_junk else []), **options)
+
+
 _OPTIONS = {
     "texts-per-language": {"type": int, "help": "most texts from which a language is learned"},
     "languages": {"required": True, "help": "folder that learn-languages wrote"},
@@ -62,6 +83,10 @@ _OPTIONS = {
     "seed": {"type": int, "help": "seed of the shuffle"},
     "tokenizer": {"help": "SentencePiece model file (default: the one in TOKENIZER_DIR)"},
     "shards": {"required": True, "type": int, "help": "number of shards"},
+    "band-height": {"type": int, "help": "most ancestors that a node of the trie is copied to"},
+    "rules": {"required": True, "help": "text file with lines such as 'block example.org/ads/'"},
+    "block-junk": {"action": "store_true", "help": "also block spam hosts and binary files"},
+    "default": {"choices": (ALLOW, BLOCK), "help": "verdict for a URL that no rule fits"},
 }
 # Each command's purpose, its job of (table, output folder), and its options.
 _COMMANDS = {
@@ -93,6 +118,17 @@ _COMMANDS = {
     "encode": ("turn texts into token ids", _writing(_encode), ["tokenizer"]),
     "decode": ("turn token ids into texts", _writing(_decode), ["tokenizer"]),
     "shard": ("deal documents into shards", write_shards, ["shards"]),
+    "share-prefixes": (
+        "store conversations as a trie of their turns",
+        _writing(_share_prefixes),
+        ["band-height"],
+    ),
+    "audit-filters": ("count what five text checks remove", _writing(_audit_filters), []),
+    "filter-urls": (
+        "keep the pages whose URL is allowed",
+        _writing(_filter_urls),
+        ["rules", "block-junk", "default"],
+    ),
 }
 
 

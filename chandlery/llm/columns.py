@@ -13,6 +13,11 @@ def text_or_empty() -> Column:
     return F.coalesce("text", F.lit(""))
 
 
+def words() -> Column:
+    """The runs of characters other than ASCII white space in the document's text."""
+    return F.regexp_extract_all(text_or_empty(), F.lit(_WORD), 0)
+
+
 def word_count() -> Column:
     """How many runs of characters other than ASCII white space the document's text has."""
     return F.regexp_count(text_or_empty(), F.lit(_WORD)).cast("long")

@@ -1,4 +1,4 @@
-"""Ready-made queries over the table `documents` in a folder of input tables."""
+"""Ready-made queries over the tables `documents`, `labels`, `pages` and `conversations`."""
 
 from collections.abc import Sequence
 
@@ -7,8 +7,11 @@ from pyspark.sql import functions as F
 
 from chandlery.llm import tokenization
 from chandlery.llm.columns import text_or_empty
+from chandlery.llm.conversation_trie import PrefixTrie, build_trie
 from chandlery.llm.credentials import find_credentials
+from chandlery.llm.digests import id_digests
 from chandlery.llm.exact_duplicates import find_copies
+from chandlery.llm.filter_audit import audit_filters
 from chandlery.llm.language import LanguageModel, identify_languages
 from chandlery.llm.mixing import cycled_weights, mix_sources
 from chandlery.llm.near_duplicates import find_near_duplicates
@@ -16,10 +19,19 @@ from chandlery.llm.passages import remove_repeated_passages
 from chandlery.llm.personal_data import RECOGNIZERS, find_personal_data
 from chandlery.llm.sharding import shard_of, write_shards
 from chandlery.llm.spans import listing
+from chandlery.llm.text_checks import CHECKS, check_texts
+from chandlery.llm.url_filter import judge_urls, junk_rules, parse_rules
 from chandlery.scratch import scratch_path
 
 WEIGHT_CYCLE = (5, 2, 1)
 SHARDS = 24
+SITE_RULES = (
+    "allow org/",
+    "block example.org/es/",
+    "block example.org/en/1",
+    "allow com/fr/",
+    "block com/de/",
+)
 
 
 def read_documents(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -27,6 +39,11 @@ def read_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     return spark.read.parquet(f"{data_dir}/documents.parquet")
 
 
+def read_conversations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The turns of the chats: `conv_id`, `turn`, `role` and `text`."""
+    return spark.read.parquet(f"{data_dir}/conversations.parquet")
+
+
 def near_duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's group, linking those that share 85% of their three-word shingles."""
     docs = read_documents(spark, data_dir)
@@ -100,6 +117,54 @@ def exact_copies(spark: SparkSession, data_dir: str) -> DataFrame:
     return find_copies(read_documents(spark, data_dir))
 
 
+def conversation_prefixes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The `trie_report` of the conversations."""
+    return trie_report(build_trie(read_conversations(spark, data_dir)))
+
+
+def trie_report(trie: PrefixTrie) -> DataFrame:
+    """The trie's nodes, each with `ends_sha256`, a digest of the conversations that end at it."""
+    node = ["conv_id", "depth"]
+    digest = F.coalesce("sha256", F.sha2(F.lit(""), 256)).alias("ends_sha256")
+    with_ends = trie.nodes.join(id_digests(trie.ends(), node, "member"), node, "left")
+    return with_ends.select(*trie.nodes.columns, digest)
+
+
+def filter_interactions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per source, what the five text checks, lettered A to E, remove in each of their orders.
+
+    `good_lost` and `toxic_lost` count the removed documents that `labels` rates so.
+    """
+    ratings = (
+        spark.read.parquet(f"{data_dir}/labels.parquet")
+        .groupBy("doc_id")
+        .agg(F.expr("bool_or(quality = 1) AS good"), F.expr("bool_or(toxic = 1) AS toxic"))
+    )
+    checked = check_texts(read_documents(spark, data_dir)).join(ratings, "doc_id", "left")
+    failures = dict(zip("ABCDE", map(F.col, CHECKS), strict=True))
+    weights = {name: F.col(name) for name in ("good", "toxic")}
+    return audit_filters(checked, failures, F.col("source"), weights).select(
+        "part",
+        F.array_join("filter_order", "").alias("filter_order"),
+        *("step", "kept", "removed", "redundant", "unique_fails"),
+        *("good_lost", "toxic_lost", "shapley"),
+    )
+
+
+def url_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """A page's verdict by the longest `rule` of `SITE_RULES`, or else by whether it `is_junk`."""
+    pages = spark.read.parquet(f"{data_dir}/pages.parquet")
+    is_site_rule = F.col("priority") == 0
+    return judge_urls(pages, [*parse_rules(SITE_RULES), *junk_rules()]).select(
+        "page_id",
+        "host",
+        "path",
+        F.when(is_site_rule, F.col("rule")).alias("rule"),
+        "verdict",
+        is_site_rule.eqNullSafe(False).alias("is_junk"),
+    )
+
+
 def _span_report(found: DataFrame, counted_kinds: Sequence[str]) -> DataFrame:
     """A count for each of `counted_kinds`, a digest of their spans, and all spans as text."""
     kinds = F.col("spans")["kind"]

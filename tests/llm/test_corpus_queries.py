@@ -18,10 +18,20 @@ def sample(spark, sample_dir):
     return by_id(queries.read_documents(spark, sample_dir))
 
 
-@pytest.mark.parametrize("name", ["exact_copies", "near_duplicate_groups"])
+@pytest.mark.parametrize(
+    "name",
+    [
+        "exact_copies",
+        "near_duplicate_groups",
+        "conversation_prefixes",
+        "filter_interactions",
+        "url_verdicts",
+    ],
+)
 def test_a_query_equals_its_sql(spark, sample_dir, name):
     with duckdb.connect() as database:
-        database.execute(f"CREATE VIEW documents AS FROM '{sample_dir}/documents.parquet'")
+        for table in ("documents", "labels", "pages", "conversations"):
+            database.execute(f"CREATE VIEW {table} AS FROM '{sample_dir}/{table}.parquet'")
         expected = database.sql(getattr(queries_sql, name.upper()))
         found = getattr(queries, name)(spark, sample_dir)
 
