@@ -27,18 +27,27 @@ class Smoothed(NamedTuple):
 
 
 class Summary(NamedTuple):
-    """What a chunk does to whatever state it starts from.
+    """What a stretch of bars does to whatever state it starts from.
 
-    After `lead` missing values comes the value `first`. Smoothed on its own the chunk ends at
-    `last`, `gap` bars after its final value, and `last` moves by `weight` times any change in the
-    average at `first`.
+    After `lead` missing values comes the value `first`, if there is any. Smoothed on its own the
+    stretch ends at `last`, `gap` bars after its final value, and `last` moves by `weight` times any
+    change in the average at `first`.
     """
 
+    alpha: float
     lead: int
-    first: float = math.nan
-    last: float = math.nan
-    weight: float = 1.0
-    gap: int = 0
+    first: float | None
+    last: float | None
+    weight: float
+    gap: int
+
+
+class Draft(NamedTuple):
+    """A chunk smoothed on its own. `weights` are as in the summary, before and after each bar."""
+
+    alone: Smoothed
+    weights: np.ndarray
+    summary: Summary
 
 
 def smooth(values: np.ndarray, alpha: float, state: State) -> Smoothed:
@@ -57,30 +66,17 @@ def smooth(values: np.ndarray, alpha: float, state: State) -> Smoothed:
     return Smoothed(levels[1:], levels[:-1], np.arange(len(values)) - np.maximum.accumulate(latest))
 
 
-def summarise(values: np.ndarray, alpha: float) -> Summary:
-    """Reduce a chunk to five numbers."""
-    places = np.flatnonzero(~np.isnan(values))
-    if not places.size:
-        return Summary(lead=len(values))
+def draft(values: np.ndarray, alpha: float) -> Draft:
+    """Smooth a chunk whose opening state is not known yet."""
+    places, count = np.flatnonzero(~np.isnan(values)), len(values)
     alone = smooth(values, alpha, State())
-    aged = (1 - alpha) ** np.diff(places)
-    return Summary(
-        lead=int(places[0]),
-        first=float(values[places[0]]),
-        last=float(alone.levels[-1]),
-        weight=float(np.prod(aged / (aged + alpha))),
-        gap=int(alone.gaps[-1]),
-    )
-
-
-def advance(state: State, chunk: Summary, alpha: float) -> State:
-    """The state after a chunk, from the state before it and its summary alone."""
-    if math.isnan(chunk.first):
-        return State(state.level, state.gap + chunk.lead)
-    if math.isinf(state.level) or math.isinf(chunk.last):
-        return State(math.inf, chunk.gap)
-    shift = _blend(state, chunk.first, alpha, chunk.lead) - chunk.first
-    return State(chunk.last + chunk.weight * shift, chunk.gap)
+    aged, kept = (1 - alpha) ** np.diff(places), np.ones(count + 1)
+    kept[places[1:] + 1] = aged / (aged + alpha)
+    weights = np.cumprod(kept)
+    if not places.size:
+        return Draft(alone, weights, Summary(alpha, count, None, None, 1.0, count))
+    ends = values[places[0]], alone.levels[-1], weights[-1]
+    return Draft(alone, weights, Summary(alpha, places[0], *ends, alone.gaps[-1]))
 
 
 def _blend(state: State, value: float, alpha: float, missed: int) -> float:

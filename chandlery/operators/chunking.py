@@ -1,103 +1,133 @@
 """Cutting long series into chunks of about equal length, without sorting them.
 
-Rows are counted per series and cell (a day, as a rule). A row's place in its series is
+The rows of a long series are counted per cell (a day, as a rule). A row's place in its series is
 estimated from the counts of the earlier cells and its position within its own, and that place
 names its chunk. The estimate never falls as time advances, so chunks are consecutive stretches.
+
+A frame with cuts is the union of a short and a long part, in each of which `is_cut` is a constant.
+A filter on it passes through windows and joins down to that union, where Spark drops the other part
+from the plan. So whatever is done for the long series never reads the short ones.
 """
 
 from collections.abc import Sequence
 from math import isqrt
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Observation, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import IntegralType
 
 from chandlery.functions.times import bucket_start, day_of
-from chandlery.functions.windows import earlier, whole
+from chandlery.functions.windows import earlier
+from chandlery.operators.joins import lookup
 from chandlery.operators.ordering import latest_rows
 from chandlery.scratch import stage
 
-CHUNK = "chunk"
+CHUNK_COLUMNS = IS_CUT, CHUNK = "is_cut", "chunk"
 
 # A cell with more rows than this many chunks could hide a burst that would overfill a chunk.
 _CROWDED_CHUNKS = 4
+# Up to this many long series are told apart by a filter, which reaches the files' statistics.
+_MOST_LISTED = 100
 
 
 def cut_into_chunks(
     rows: DataFrame, keys: Sequence[str], order: str, version: str | None, limit: int
 ) -> DataFrame | None:
-    """Add `chunk`: 0 for series of at most `limit` rows, and rising from 1 along longer ones.
+    """Add the `CHUNK_COLUMNS`, with chunks rising from 1 along the series of over `limit` rows.
 
-    Returns None if no series is longer. One scan of the keys and the order gives both the lengths
-    and the cells. If a cell is crowded, copies of a bar are first merged by a map-side aggregation,
-    and the rows are counted again in finer cells.
+    Returns None if there is no such series, which a scan of the keys alone tells. If a cell is
+    crowded, copies of a bar are first merged by a map-side aggregation, and the rows are counted
+    again in finer cells.
     """
+    lengths = rows.groupBy(*keys).count().where(F.col("count") > limit).dropna()
+    longest = lengths.orderBy(F.desc("count")).take(_MOST_LISTED + 1)
+    if not longest:
+        return None
+    if len(keys) == 1 and len(longest) <= _MOST_LISTED:
+        is_long = F.col(keys[0]).isin([name for name, _ in longest])
+        short, long = rows.where(F.isnull(keys[0]) | ~is_long), rows.where(is_long)
+    else:
+        marked = lookup(rows, lengths.select(*keys, F.lit(True).alias(IS_CUT)), keys, "left")
+        short = marked.where(F.isnull(IS_CUT)).select(rows.columns)
+        long = marked.where(IS_CUT).select(rows.columns)
+
+    # Chunks grow with the square root of a huge series, and so does the number of them.
+    limit = max(limit, isqrt(longest[0]["count"]))
+    return both_parts(short, _numbered(long, keys, order, version, limit))
+
+
+def both_parts(short: DataFrame, long: DataFrame) -> DataFrame:
+    """The rows of the short series, as chunk 0, and those of the long ones in one frame."""
+    return as_chunk_zero(short).unionByName(long.withColumn(IS_CUT, F.lit(True)))
+
+
+def as_chunk_zero(rows: DataFrame, is_cut: bool = False) -> DataFrame:
+    """The rows as a whole series, or as what comes before the first chunk of a cut one."""
+    return rows.withColumns({IS_CUT: F.lit(is_cut), CHUNK: F.lit(0).cast("long")})
+
+
+def short_series(rows: DataFrame) -> DataFrame:
+    """The rows of the series that were left whole."""
+    return rows.where(~F.col(IS_CUT))
+
+
+def long_series(rows: DataFrame) -> DataFrame:
+    """The rows of the series that were cut."""
+    return rows.where(IS_CUT)
+
+
+def _numbered(
+    rows: DataFrame, keys: Sequence[str], order: str, version: str | None, limit: int
+) -> DataFrame:
     position = F.col(order)
     cell, fine_cell = _cells(rows, order, limit)
-    counts = _count_cells(rows, keys, position, cell).persist()
-    try:
-        lengths = counts.groupBy(*keys).agg(F.sum("cell_rows").alias("length"))
-        longest = lengths.orderBy(F.desc("length")).first()
-        if longest is None or longest.length <= limit:
-            return None
-        # Chunks grow with the square root of a huge series, and so does the number of them.
-        limit = max(limit, isqrt(longest.length))
-        if counts.where(F.col("cell_rows") > _CROWDED_CHUNKS * limit).isEmpty():
-            cells = _paced(counts, keys, limit)
-        else:
-            if version is not None:
-                rows = stage(latest_rows(rows, [*keys, order], version))
-            cell = fine_cell
-            cells = _paced(_count_cells(rows, keys, position, cell), keys, limit)
-    finally:
-        counts.unpersist()
+    cells, fullest = _paced_cells(rows, keys, position, cell)
+    if fullest > _CROWDED_CHUNKS * limit:
+        if version is not None:
+            rows = stage(latest_rows(rows, [*keys, order], version))
+        cell = fine_cell
+        cells, _ = _paced_cells(rows, keys, position, cell)
 
     place = F.col("rows_before") + F.floor(F.col("pace") * _into_cell(position))
     return (
         rows.withColumn("cell", cell)
-        .join(cells, [*keys, "cell"], "left")
-        .select(*rows.columns, F.zeroifnull(F.floor(place / limit) + 1).alias(CHUNK))
+        .join(cells, [*keys, "cell"])
+        .select(*rows.columns, (F.floor(place / limit) + 1).alias(CHUNK))
     )
 
 
-def long_series(rows: DataFrame) -> DataFrame:
-    """The rows of the series that were cut."""
-    return rows.where(F.col(CHUNK) > 0)
-
-
 def _cells(rows: DataFrame, order: str, limit: int) -> tuple[Column, Column]:
     """A row's usual and its fine cell: a day and a minute, or ranges of integers."""
     position = F.col(order)
     if not isinstance(rows.schema[order].dataType, IntegralType):
         return day_of(position), bucket_start(position, "1m")
     first, last, count = rows.agg(F.min(position), F.max(position), F.count("*")).first()
-    spacing = max((last - first) / count, 1) if count else 1
+    spacing = max((last - first) / count, 1)
     return F.floor(position / (limit * spacing)), F.floor(position / limit)
 
 
-def _count_cells(rows: DataFrame, keys: Sequence[str], position: Column, cell: Column) -> DataFrame:
-    return rows.groupBy(*keys, cell.alias("cell")).agg(
-        F.count("*").alias("cell_rows"),
-        F.min(position).alias("cell_first"),
-        F.max(position).alias("cell_last"),
-    )
-
-
-def _paced(counts: DataFrame, keys: Sequence[str], limit: int) -> DataFrame:
-    """One row per cell of each long series, with the rows before it and its own rows' pace."""
-    along = Window.partitionBy(*keys).orderBy("cell")
-    span = _into_cell(F.col("cell_last"))
-    return stage(
-        counts.withColumns(
+def _paced_cells(
+    rows: DataFrame, keys: Sequence[str], position: Column, cell: Column
+) -> tuple[DataFrame, int]:
+    """Each cell with the rows before it and its own rows' pace, and the most rows in any."""
+    along, size = Window.partitionBy(*keys).orderBy("cell"), F.col("cell_rows")
+    sizes = Observation()
+    cells = stage(
+        rows.groupBy(*keys, cell.alias("cell"))
+        .agg(
+            F.count("*").alias("cell_rows"),
+            F.min(position).alias("cell_first"),
+            F.max(position).alias("cell_last"),
+        )
+        .withColumns(
             {
-                "rows_before": F.zeroifnull(F.sum("cell_rows").over(earlier(along))),
-                "series_rows": F.sum("cell_rows").over(whole(along)),
-                "pace": F.zeroifnull(F.try_divide(F.col("cell_rows") - 1, span)),
+                "rows_before": F.zeroifnull(F.sum(size).over(earlier(along))),
+                "pace": F.zeroifnull(F.try_divide(size - 1, _into_cell(F.col("cell_last")))),
             }
         )
-        .where(F.col("series_rows") > limit)
-        .drop("series_rows", "cell_last")
+        .observe(sizes, F.max(size).alias("fullest"))
     )
+    return cells, sizes.get["fullest"]
 
 
 def _into_cell(position: Column) -> Column:

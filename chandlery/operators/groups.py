@@ -30,7 +30,7 @@ def map_groups(
     three times cheaper. Rows that come from a window over the same groups are not shuffled again.
 
     `facts` has at most one row per key, and its other columns are joined to the group's first row.
-    They should not be arrays, since Spark takes quadratic time to write a run of null arrays.
+    On all other rows an array is empty, since Spark takes quadratic time to write a run of nulls.
     """
     along = Window.partitionBy(*keys).orderBy(order)
     rows = rows.withColumn(_IS_FIRST, F.row_number().over(along) == 1)
@@ -38,7 +38,9 @@ def map_groups(
         renamed = {key: f"{key}_of_facts" for key in keys}
         same_key = all_of(F.col(key) == F.col(other) for key, other in renamed.items())
         rows = rows.join(facts.withColumnsRenamed(renamed), same_key & F.col(_IS_FIRST), "left")
-        rows = rows.drop(*renamed.values())
+        arrays = [name for name, kind in facts.dtypes if kind.startswith("array")]
+        never_null = {name: F.coalesce(name, F.array()) for name in arrays}
+        rows = rows.drop(*renamed.values()).withColumns(never_null)
 
     def apply(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         burst, size = [], 0

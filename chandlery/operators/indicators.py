@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from chandlery.functions.columns import Columns, named
 from chandlery.indicators import Average, ContextStart, Indicator
 from chandlery.indicators.base import side_by_side
-from chandlery.operators.chunking import CHUNK
+from chandlery.operators.chunking import CHUNK_COLUMNS
 from chandlery.operators.series import IS_CONTEXT, Series
 from chandlery.operators.smoothing import state_columns, with_averages
 from chandlery.schema import KEY
@@ -75,7 +75,7 @@ def with_indicators(
     elif where is not None:
         frame = frame.where(where)
     frame = frame.withColumns(formulas.smoothed_columns).select(*returned)
-    return frame.drop(CHUNK) if series.is_split and isinstance(bars, DataFrame) else frame
+    return frame.drop(*CHUNK_COLUMNS) if series.is_split and bars is not series else frame
 
 
 def combine_indicators(*tables: DataFrame) -> DataFrame:

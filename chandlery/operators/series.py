@@ -9,6 +9,9 @@ and chunk, and what has to cross a cut is handed over exactly:
 * running sums and maxima start from the totals of the earlier chunks;
 * smoothed averages and positions start from a one-row summary of each earlier chunk.
 
+Only the long series pay for this. The short ones are never staged and take the same one shuffle as
+if nothing had been cut.
+
 Long series number their chunks from 1. Chunk 0 is the whole of a short series, and also the
 place of the state saved by an earlier run, so that resuming is just one more hand-over.
 """
@@ -23,9 +26,17 @@ from pyspark.sql import functions as F
 
 from chandlery.functions.columns import Columns, named
 from chandlery.functions.windows import earlier, so_far, whole
-from chandlery.operators.chunking import CHUNK, cut_into_chunks, long_series
+from chandlery.operators.chunking import (
+    CHUNK,
+    CHUNK_COLUMNS,
+    as_chunk_zero,
+    both_parts,
+    cut_into_chunks,
+    long_series,
+    short_series,
+)
 from chandlery.operators.joins import stacked
-from chandlery.scratch import stage
+from chandlery.scratch import is_staged, stage
 from chandlery.session import chunk_rows
 
 IS_CONTEXT = "is_context"
@@ -65,7 +76,7 @@ class Series:
     @property
     def partition(self) -> list[str]:
         """The columns that name one chunk."""
-        return [*self.keys, CHUNK] if self.is_split else list(self.keys)
+        return [*self.keys, *CHUNK_COLUMNS] if self.is_split else list(self.keys)
 
     @property
     def window(self) -> WindowSpec:
@@ -98,9 +109,13 @@ class Series:
         return replace(self, history=history, state=state)
 
     def derive(self, bars: DataFrame, extra_keys: Sequence[str] = ()) -> Series:
-        """A series with the same cuts, over `bars` that were computed from this one."""
-        rows = stage(bars) if self.is_split else bars
-        return Series(rows, (*extra_keys, *self.keys), self.order, self.is_split, state=self.state)
+        """A series with the same cuts, over `bars` that were computed from this one.
+
+        Hand-overs read the long series more than once, so those are staged.
+        """
+        if self.is_split and not is_staged(bars):
+            bars = both_parts(short_series(bars), stage(long_series(bars)))
+        return Series(bars, (*extra_keys, *self.keys), self.order, self.is_split, state=self.state)
 
     def bars(self) -> DataFrame:
         """One row per bar. Windows over `self.window` add no further shuffle or sort."""
@@ -113,22 +128,21 @@ class Series:
         passes read that copy, and not the input.
         """
         rows = self.rows.withColumn(IS_CONTEXT, F.lit(False))
-        if (history := self._in_first_chunk(self.history)) is not None:
-            rows = stacked(rows, history.withColumn(IS_CONTEXT, F.lit(True)))
-        bars = self._settle(rows)
-        if not (self.is_split and (before or after)):
-            return bars
-        number = F.row_number().over(self.window)
-        size = F.count("*").over(whole(self.window))
-        ranked = stage(bars.withColumns({"from_start": number, "from_end": size - number + 1}))
-        neighbours = self._neighbours(ranked, before, after).withColumn(IS_CONTEXT, F.lit(True))
-        return ranked.unionByName(neighbours).drop("from_start", "from_end")
+        history = None if self.history is None else self.history.withColumn(IS_CONTEXT, F.lit(True))
+        if not self.is_split:
+            return self._settle(stacked(rows, history))
+        long = long_series(rows)
+        if before or after:
+            earlier_run = None if history is None else as_chunk_zero(history, is_cut=True)
+            long = self._padded(stacked(long, earlier_run), before, after)
+        return self._settle(both_parts(stacked(short_series(rows), history), long))
 
     def saved(self, *columns: Column | str) -> DataFrame | None:
         """The given columns of an earlier run's state, if there is one, as the rows of chunk 0."""
         if self.state is None:
             return None
-        return self._in_first_chunk(self.state.select(*self.keys, *columns))
+        state = self.state.select(*self.keys, *columns)
+        return as_chunk_zero(state) if self.is_split else state
 
     def running_sums(self, bars: DataFrame, exclusive: bool = False, **values: Column) -> DataFrame:
         """Add the running sum of each value along its whole series. Nulls add nothing.
@@ -170,11 +184,6 @@ class Series:
             running[name] = combine(opening, total.over(frame))
         return bars.withColumns(running).drop("opening")
 
-    def _in_first_chunk(self, rows: DataFrame | None) -> DataFrame | None:
-        if rows is None or not self.is_split:
-            return rows
-        return rows.withColumn(CHUNK, F.lit(0).cast("long"))
-
     def _settle(self, rows: DataFrame) -> DataFrame:
         """Drop superseded versions and unusable bars, in the shuffle that windows will reuse."""
         if self.version is not None:
@@ -185,12 +194,16 @@ class Series:
             rows = rows.where(_IS_USABLE).drop(_IS_USABLE)
         return rows
 
-    def _neighbours(self, ranked: DataFrame, before: int, after: int) -> DataFrame:
-        """Copies of the bars next to each chunk, labelled with the chunk that needs them."""
-        bars = ranked.where((F.col(CHUNK) > 0) | F.col(IS_CONTEXT))
+    def _padded(self, long: DataFrame, before: int, after: int) -> DataFrame:
+        """The bars of the long series, and copies labelled with the chunks that they lie next to."""
+        number, size = F.row_number().over(self.window), F.count("*").over(whole(self.window))
+        depths = {"from_start": number, "from_end": size - number + 1}
+        bars = stage(self._settle(long).withColumns(depths))
         preceding = self._hand_on(bars, "from_end", before, F.asc(CHUNK)) if before else None
         following = self._hand_on(bars, "from_start", after, F.desc(CHUNK)) if after else None
-        return stage(stacked(preceding, following))
+        neighbours = stacked(preceding, following).withColumn(IS_CONTEXT, F.lit(True))
+        padded = bars.where(~F.col(IS_CONTEXT)).unionByName(neighbours)
+        return padded.withColumn(_IS_USABLE, F.lit(True)).select(long.columns)
 
     def _hand_on(self, bars: DataFrame, depth: str, count: int, direction: Column) -> DataFrame:
         """Copy edge bars to every chunk within `count` bars, past chunks shorter than that.
@@ -200,11 +213,10 @@ class Series:
         edges = bars.where(F.col(depth) <= count)
         along = Window.partitionBy(*self.keys).orderBy(direction)
         within_reach = along.orderBy("reach").rangeBetween(Window.currentRow, count - 1)
+        reach = F.sum(F.col("from_start") + F.col("from_end") - 1).over(so_far(along))
         routes = (
-            edges.groupBy(*self.partition)
-            .count()
-            .withColumn("reach", F.sum("count").over(so_far(along)))
-            .withColumn("reader", F.lead(CHUNK).over(along))
+            bars.where(F.col(depth) == 1)
+            .withColumns({"reach": reach, "reader": F.lead(CHUNK).over(along)})
             .withColumn("routes", F.collect_list(F.struct("reader", "reach")).over(within_reach))
             .withColumn("route", F.explode("routes"))
             .selectExpr(*self.partition, "route.reader", "route.reach - reach AS bars_between")

@@ -1,13 +1,11 @@
 """Exponential and Wilder averages over whole histories.
 
 Spark has no window function for a recurrence, so this is the one step of the indicators that
-runs in Python: a single Arrow pass per chunk for all averages. Each step is linear in the
-previous average, so a chunk reduces to a few numbers, and folding those along a series gives
-every chunk its true opening state (Blelloch, "Prefix Sums and Their Applications", 1990).
+runs in Python: a single Arrow pass for all averages. A short series is simply smoothed. Each chunk
+of a long one is smoothed as if nothing came before it, and corrected afterwards in closed form
+(`carried_averages.py`), so its windows and its Python pass run only once as well.
 """
 
-import json
-import math
 from collections.abc import Sequence
 from typing import Protocol
 
@@ -15,17 +13,26 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_type
+from pyspark.sql.types import DataType
 
+from chandlery.functions.columns import Columns, named
 from chandlery.indicators import Average
-from chandlery.kernels.smoothing import Smoothed, State, Summary, advance, smooth, summarise
-from chandlery.operators.chunking import CHUNK, long_series
+from chandlery.kernels.smoothing import Draft, Smoothed, State, draft, smooth
+from chandlery.operators.carried_averages import (
+    EARLIER,
+    OWN,
+    SUMMARIES,
+    corrected,
+    opening,
+    saved_summaries,
+    with_earlier,
+)
+from chandlery.operators.chunking import both_parts, long_series, short_series
 from chandlery.operators.groups import map_groups
-from chandlery.operators.joins import stacked
 from chandlery.operators.series import Series
 from chandlery.scratch import stage
 
-# States and summaries travel as JSON text, with one list of numbers per average.
-_STATES = "opening_states"
 _IS_WANTED = "is_wanted"
 
 
@@ -55,14 +62,16 @@ def with_averages(
     average also gets `<name>_gap`, which makes any output row a state to resume from.
     """
     work = _SmoothColumns(averages, resumable)
-    schema = [
-        bars.schema.toNullable().toDDL(),
-        *(f"{name}_previous double" for name in work.with_previous),
-        *(f"{name}_gap bigint" for name in work.with_gap),
-    ]
-    if where is not None:
-        bars = bars.withColumn(_IS_WANTED, where)
-    return smooth_chunks(series, bars, work, ", ".join(schema))
+    added = [f"{name}_previous double" for name in work.with_previous]
+    added += [f"{name}_gap bigint" for name in work.with_gap]
+    schema = ", ".join([bars.schema.toNullable().toDDL(), *added])
+    bars = bars.withColumn(_IS_WANTED, F.lit(True) if where is None else where.eqNullSafe(True))
+    saved = saved_summaries(series, work.alphas)
+    if not series.is_split:
+        return _from_openings(series, bars, work, schema, saved)
+    short = _from_openings(series, short_series(bars), work, schema, saved)
+    long = _drafted_and_corrected(series, long_series(bars), work, schema, saved)
+    return both_parts(short, long.select(short.columns))
 
 
 def state_columns(averages: Sequence[Average]) -> list[str]:
@@ -71,20 +80,28 @@ def state_columns(averages: Sequence[Average]) -> list[str]:
 
 
 def smooth_chunks(series: Series, bars: DataFrame, work: ChunkWork, schema: str) -> DataFrame:
-    """Do `work` on each chunk of `bars`, with averages that run on from the chunk before."""
+    """Do `work` on each chunk of `bars`, with averages that run on from the chunk before.
 
-    def smooth_chunk(chunk: pa.Table) -> pa.Table:
-        values, states = work.values(chunk), _opening(chunk, work)
-        averages = {
-            name: smooth(values[name], alpha, state)
-            for (name, alpha), state in zip(work.alphas.items(), states, strict=True)
-        }
-        return work.result(chunk, averages)
+    Its result is opaque and cannot be corrected, so long series first take a pass for summaries.
+    """
+    saved = saved_summaries(series, work.alphas)
+    if not series.is_split:
+        return _from_openings(series, bars, work, schema, saved)
+
+    partition, order, packed = series.partition, series.order, _summaries_type()
 
-    openings = saved = _saved_states(series, work)
-    if series.is_split:
-        openings = stacked(stage(_opening_states(series, bars, work, saved)), saved)
-    return map_groups(bars, series.partition, series.order, smooth_chunk, schema, openings)
+    def summarise(chunk: pa.Table) -> pa.Table:
+        summaries = [each.summary for each in _drafts(chunk, work).values()]
+        return chunk.select(partition).take([0]).append_column(OWN, pa.array([summaries], packed))
+
+    long = long_series(bars)
+    per_chunk = f"{long.select(*partition).schema.toNullable().toDDL()}, {OWN} {SUMMARIES}"
+    inputs = long.select(*partition, order, *work.inputs)
+    chunks = with_earlier(series, map_groups(inputs, partition, order, summarise, per_chunk), saved)
+    return both_parts(
+        _from_openings(series, short_series(bars), work, schema, saved),
+        _from_openings(series, long, work, schema, stage(chunks.drop(OWN))),
+    )
 
 
 class _SmoothColumns:
@@ -96,62 +113,100 @@ class _SmoothColumns:
         self.with_previous = sorted({each.name for each in averages if each.keeps_previous})
         self.with_gap = list(self.alphas) if resumable else []
 
+    @property
+    def levels(self) -> dict[str, str]:
+        """Every output column that holds an average, and that average's name."""
+        previous = {f"{name}_previous": name for name in self.with_previous}
+        return {name: name for name in self.alphas} | previous
+
     def values(self, chunk: pa.Table) -> dict[str, np.ndarray]:
         return {name: chunk[name].to_numpy() for name in self.alphas}
 
     def result(self, chunk: pa.Table, averages: dict[str, Smoothed]) -> pa.Table:
+        columns = self._columns(chunk, averages)
+        is_wanted = columns.pop(_IS_WANTED)
+        return pa.table(columns).filter(is_wanted)
+
+    def drafted(self, chunk: pa.Table, packed: pa.ListType) -> pa.Table:
+        """The wanted bars with each level's weight, and the last bar with the summaries."""
+        drafts = _drafts(chunk, self)
+        columns = self._columns(chunk, {name: each.alone for name, each in drafts.items()})
+        for column, name in self.levels.items():
+            weights = drafts[name].weights
+            columns[f"{column}_weight"] = weights[1:] if column == name else weights[:-1]
+        is_last = np.arange(len(chunk)) == len(chunk) - 1
+        summaries = pa.array([[], [each.summary for each in drafts.values()]], packed)
+        columns[OWN] = summaries.take(is_last.astype(np.int8))
+        return pa.table(columns).filter(chunk[_IS_WANTED].to_numpy() | is_last)
+
+    def _columns(self, chunk: pa.Table, averages: dict[str, Smoothed]) -> dict[str, pa.Array]:
         added = {name: average.levels for name, average in averages.items()}
         added |= {f"{name}_previous": averages[name].previous for name in self.with_previous}
         added |= {f"{name}_gap": averages[name].gaps for name in self.with_gap}
-        columns = dict(zip(chunk.column_names, chunk.columns, strict=True))
-        columns |= {name: pa.array(values, from_pandas=True) for name, values in added.items()}
-        columns.pop(_STATES, None)
-        is_wanted = columns.pop(_IS_WANTED, None)
-        return pa.table(columns) if is_wanted is None else pa.table(columns).filter(is_wanted)
+        columns = {name: chunk[name] for name in chunk.column_names if name != EARLIER}
+        return columns | {name: pa.array(each, from_pandas=True) for name, each in added.items()}
 
 
-def _saved_states(series: Series, work: ChunkWork) -> DataFrame | None:
-    if series.state is None:
-        return None
-    states = [
-        F.array(F.coalesce(name, F.lit(math.nan)), F.zeroifnull(f"{name}_gap"))
-        for name in work.alphas
-    ]
-    return series.saved(F.to_json(F.array(*states)).alias(_STATES))
+def _from_openings(
+    series: Series, bars: DataFrame, work: ChunkWork, schema: str, earlier: DataFrame | None
+) -> DataFrame:
+    """Do `work` on chunks whose `EARLIER` summaries are known, or which start afresh."""
+
+    def smooth_chunk(chunk: pa.Table) -> pa.Table:
+        values, states = work.values(chunk), _opening_states(chunk, work)
+        averages = {
+            name: smooth(values[name], alpha, state)
+            for (name, alpha), state in zip(work.alphas.items(), states, strict=True)
+        }
+        return work.result(chunk, averages)
+
+    return map_groups(bars, series.partition, series.order, smooth_chunk, schema, earlier)
 
 
-def _opening_states(
-    series: Series, bars: DataFrame, work: ChunkWork, saved: DataFrame | None
+def _drafted_and_corrected(
+    series: Series, bars: DataFrame, work: _SmoothColumns, schema: str, saved: DataFrame | None
 ) -> DataFrame:
-    """The state of every average at the start of each chunk of the long series."""
-    partition, order = series.partition, series.order
-    identity = bars.select(*partition).schema.toNullable().toDDL()
-
-    def summarise_chunk(chunk: pa.Table) -> pa.Table:
-        values = work.values(chunk)
-        summaries = [summarise(values[name], alpha) for name, alpha in work.alphas.items()]
-        row = chunk.select(partition).take([0])
-        return row.append_column("summaries", pa.array([json.dumps(summaries)]))
-
-    def fold(chunks: pa.Table) -> pa.Table:
-        openings, states = [], _opening(chunks, work)
-        for packed in chunks["summaries"]:
-            openings.append(json.dumps(states))
-            summaries = map(Summary._make, json.loads(packed.as_py()))
-            states = list(map(advance, states, summaries, work.alphas.values()))
-        return chunks.select(partition).append_column(_STATES, pa.array(openings))
-
-    inputs = long_series(bars).select(*partition, order, *work.inputs)
-    schema = f"{identity}, summaries string"
-    summarised = map_groups(inputs, partition, order, summarise_chunk, schema)
-    schema = f"{identity}, {_STATES} string"
-    per_series = None if saved is None else saved.drop(CHUNK)
-    return map_groups(summarised, series.keys, CHUNK, fold, schema, per_series)
-
-
-def _opening(group: pa.Table, work: ChunkWork) -> list[State]:
-    """The states that were joined to the group's first row, or fresh ones."""
-    packed = group[_STATES][0].as_py() if _STATES in group.column_names else None
-    if packed is None:
+    partition, packed = series.partition, _summaries_type()
+    weights = [f"{column}_weight double" for column in work.levels]
+    schema = ", ".join([schema, f"{_IS_WANTED} boolean", *weights, f"{OWN} {SUMMARIES}"])
+    names = DataType.fromDDL(schema).names
+
+    def draft_chunk(chunk: pa.Table) -> pa.Table:
+        return work.drafted(chunk, packed).select(names)
+
+    drafts = stage(map_groups(bars, partition, series.order, draft_chunk, schema))
+    chunks = with_earlier(series, drafts.where(F.size(OWN) > 0).select(*partition, OWN), saved)
+    each_opening = {
+        f"{name}_opening": opening(F.get(EARLIER, number), F.get(OWN, number))
+        for number, name in enumerate(work.alphas)
+    }
+    openings = chunks.select(*partition, *named(each_opening))
+    return drafts.where(_IS_WANTED).join(stage(openings), partition).withColumns(_corrections(work))
+
+
+def _corrections(work: _SmoothColumns) -> Columns:
+    columns = {}
+    for column, name in work.levels.items():
+        parts = column, f"{column}_weight", f"{name}_opening.level", f"{name}_opening.shift"
+        columns[column] = corrected(*map(F.col, parts))
+    for name in work.with_gap:
+        missed_before = F.when(F.isnull(name), F.col(f"{name}_opening.gap"))
+        columns[f"{name}_gap"] = F.col(f"{name}_gap") + F.zeroifnull(missed_before)
+    return columns
+
+
+def _summaries_type() -> pa.ListType:
+    return to_arrow_type(DataType.fromDDL(SUMMARIES))
+
+
+def _drafts(chunk: pa.Table, work: ChunkWork) -> dict[str, Draft]:
+    values = work.values(chunk)
+    return {name: draft(values[name], alpha) for name, alpha in work.alphas.items()}
+
+
+def _opening_states(chunk: pa.Table, work: ChunkWork) -> list[State]:
+    """The states after the summaries that were joined to the chunk's first row, or fresh ones."""
+    earlier = chunk[EARLIER][0].as_py() if EARLIER in chunk.column_names else None
+    if not earlier:
         return [State()] * len(work.alphas)
-    return [State(float(level), int(gap)) for level, gap in json.loads(packed)]
+    return [State() if e["last"] is None else State(e["last"], e["gap"]) for e in earlier]

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from chandlery.operators.candles import candle_series, of_symbols, tradable
-from chandlery.operators.chunking import CHUNK
+from chandlery.operators.chunking import CHUNK_COLUMNS
 from chandlery.operators.joins import lookup
 from chandlery.operators.runs import daily_curves, turns, valid_runs
 from chandlery.operators.statistics import summary
@@ -40,7 +40,7 @@ def run_backtest(
     """
     with staging_area(candles.sparkSession):
         calls = strategy_calls(candle_series(of_symbols(candles, symbols)), params)
-        equity = publish(folder, equity=accounts(calls, capital).drop(CHUNK))["equity"]
+        equity = publish(folder, equity=accounts(calls, capital).drop(*CHUNK_COLUMNS))["equity"]
         outputs = {"trades": closed_trades(equity, capital), "trade_log": trade_log(equity)}
         if symbols is not None:
             outputs = _in_turns(equity, outputs, symbols, capital)

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from chandlery.indicators import Indicator
 from chandlery.operators.candles import candle_series, of_symbols
-from chandlery.operators.chunking import CHUNK
+from chandlery.operators.chunking import CHUNK_COLUMNS
 from chandlery.operators.coverage import with_is_new
 from chandlery.operators.indicators import combine_indicators, with_indicators
 from chandlery.operators.screens import cross_markers
@@ -98,7 +98,7 @@ def extend_indicators(
 
     def compute() -> DataFrame:
         rows = with_indicators(series, *families, columns=columns, resumable=True)
-        return rows.drop(CHUNK, "context_from")
+        return rows.drop(*CHUNK_COLUMNS, "context_from")
 
     added = stage_result(spark, compute)
     Table(spark, f"{folder}/indicators").append_missing(added, KEY)

@@ -35,7 +35,12 @@ def scratch_path(spark: SparkSession) -> str:
 
 def stage(frame: DataFrame) -> DataFrame:
     """Compute `frame` now and return it as read back from scratch storage."""
-    return frame if frame in _staged else _written(frame, scratch_path(frame.sparkSession))
+    return frame if is_staged(frame) else _written(frame, scratch_path(frame.sparkSession))
+
+
+def is_staged(frame: DataFrame) -> bool:
+    """Whether this very frame was read back from scratch storage."""
+    return frame in _staged
 
 
 def stage_result(spark: SparkSession, build: Callable[[], DataFrame]) -> DataFrame:

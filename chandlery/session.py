@@ -17,6 +17,8 @@ _DEFAULTS = {
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     # The strategy alone generates about as many classes as the default cache holds.
     "spark.sql.codegen.cache.maxEntries": "2000",
+    # Without their stage's number in their names, equal classes are compiled only once.
+    "spark.sql.codegen.useIdInClassName": "false",
     # Rows here are small but costly, so even a small shuffle is worth spreading over all cores.
     "spark.sql.adaptive.coalescePartitions.minPartitionSize": "128k",
 }

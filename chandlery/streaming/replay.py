@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from chandlery.functions.times import bucket_start
 from chandlery.functions.windows import so_far
 from chandlery.operators.candles import day_ends
-from chandlery.operators.chunking import CHUNK
+from chandlery.operators.chunking import CHUNK_COLUMNS
 from chandlery.operators.joins import lookup, stacked
 from chandlery.operators.ordering import latest_rows
 from chandlery.operators.series import Series
@@ -71,7 +71,7 @@ class Replay:
         else:
             series, resumed, stale = Series.of(arrived, version=self._version), None, None
 
-        bars = stage(self._compute(series).drop(CHUNK))
+        bars = stage(self._compute(series).drop(*CHUNK_COLUMNS))
         ends = stage(_with_bar_counts(day_ends(bars, day_bars=F.count("*")), resumed))
         self._points.record(batch_id, ends.where("day_bars IS NOT NULL").drop("day_bars"), stale)
         return Revision(changed, bars, latest_rows(ends, ["symbol"], "timestamp"))

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from chandlery.operators.candles import coerce_numbers
-from chandlery.operators.chunking import CHUNK
+from chandlery.operators.chunking import CHUNK_COLUMNS
 from chandlery.operators.series import Series
 from chandlery.operators.strategy import INPUTS, decisive_signals, lookback
 from chandlery.operators.trades import ledger, trade_log
@@ -82,7 +82,7 @@ def _decisions(
     accepted = stage(_advancing(rows.where("close > 0"), bookmark.last_times()))
     series = bookmark.resume(Series.of(accepted))
     signals = decisive_signals(series, params, INPUTS, last_bars=lookback(params), resumable=True)
-    return stage(ledger(series.derive(signals), capital).drop(CHUNK))
+    return stage(ledger(series.derive(signals), capital).drop(*CHUNK_COLUMNS))
 
 
 def _advancing(rows: DataFrame, last_times: DataFrame | None) -> DataFrame:

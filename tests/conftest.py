@@ -3,6 +3,7 @@ from pathlib import Path
 
 import pytest
 
+from chandlery import scratch
 from chandlery.session import BROADCAST_ROWS, CHUNK_ROWS, build_session
 from tests.awkward_market import write_awkward_market, write_empty_market
 from tests.support import settings
@@ -53,3 +54,16 @@ def any_chunking(spark, request):
     """Runs a test on whole series, and again on chunks shorter than its windows."""
     with settings(spark, {CHUNK_ROWS: request.param}):
         yield
+
+
+@pytest.fixture
+def stagings(monkeypatch) -> list:
+    """Each frame that the test stages, paired with that frame as it is read back."""
+    pairs, written = [], scratch._written
+
+    def recorded(frame, path):
+        pairs.append((frame, written(frame, path)))
+        return pairs[-1][1]
+
+    monkeypatch.setattr(scratch, "_written", recorded)
+    return pairs

@@ -1,9 +1,11 @@
 """Building small inputs, and comparing results."""
 
+import io
 import math
 import random
-from collections import defaultdict
-from contextlib import contextmanager
+import re
+from collections import Counter, defaultdict
+from contextlib import contextmanager, redirect_stdout
 from datetime import datetime, timedelta
 
 import duckdb
@@ -72,6 +74,16 @@ def settings(spark, values: dict):
                 spark.conf.set(name, value)
 
 
+def plan_of(frame) -> str:
+    with redirect_stdout(io.StringIO()) as printed:
+        frame.explain("formatted")
+    return printed.getvalue()
+
+
+def operators_in(plan: str) -> Counter:
+    return Counter(re.findall(r"^\(\d+\) (\w+)", plan, re.MULTILINE))
+
+
 def files_read(frame) -> int:
     """How many files are opened for a frame that is one scan without a shuffle."""
     unread = frame.select("*")

@@ -11,7 +11,7 @@ from hypothesis import strategies as st
 
 from chandlery.kernels.markov import SEGMENT_BARS, Chain, Stretches, hand_over, likelihoods
 from chandlery.kernels.rolling import trailing_moments, trailing_sums
-from chandlery.kernels.smoothing import State, advance, smooth, summarise
+from chandlery.kernels.smoothing import State, smooth
 
 repeatable = settings(derandomize=True, database=None, deadline=None)
 values_with_holes = st.lists(st.just(math.nan) | st.integers(0, 50).map(float), max_size=60)
@@ -43,8 +43,9 @@ def test_smoothing_gives_the_same_wherever_the_series_is_cut(before, after, span
     values, alpha = np.array(before + after), 2 / (span + 1)
     state, levels = State(), []
     for start, stop in pairwise([0, *sorted(cuts), None]):
-        levels += smooth(values[start:stop], alpha, state).levels.tolist()
-        state = advance(state, summarise(values[start:stop], alpha), alpha)
+        chunk = smooth(values[start:stop], alpha, state)
+        levels += chunk.levels.tolist()
+        state = State(chunk.levels[-1], chunk.gaps[-1]) if chunk.levels.size else state
 
     assert levels == close_to(smoothed_step_by_step(values, alpha))
 

@@ -17,7 +17,6 @@ from chandlery.operators.indicators import with_indicators
 from chandlery.operators.joins import lookup
 from chandlery.operators.ordering import with_running_totals
 from chandlery.operators.series import Series
-from chandlery.operators.strategy import strategy_events
 from chandlery.plans.backtest import run_backtest
 from chandlery.queries import (
     accounting,
@@ -34,16 +33,7 @@ from chandlery.queries import (
 from chandlery.queries.common import raw_candles, stored_bars
 from chandlery.schema import KEY_SCHEMA
 from chandlery.session import BROADCAST_ROWS, CHUNK_ROWS, small_frame
-from tests.support import assert_matches_sql, hour, settings
-
-
-def plan_of(frame, capsys) -> str:
-    frame.explain("formatted")
-    return capsys.readouterr().out
-
-
-def operators_in(plan: str) -> Counter:
-    return Counter(re.findall(r"^\(\d+\) (\w+)", plan, re.MULTILINE))
+from tests.support import assert_matches_sql, hour, operators_in, plan_of, settings
 
 
 @pytest.mark.parametrize(
@@ -138,30 +128,16 @@ def test_running_totals_across_ranges(spark):
     assert dict(totals) == dict(zip(downwards, accumulate(downwards)))
 
 
-def test_the_strategy_scans_once_shuffles_twice_and_visits_python_once(spark, sample_dir, capsys):
-    operators = operators_in(plan_of(strategy.strategy_trades(spark, sample_dir), capsys))
+def test_the_strategy_scans_once_shuffles_twice_and_visits_python_once(spark, sample_dir):
+    operators = operators_in(plan_of(strategy.strategy_trades(spark, sample_dir)))
 
     assert (operators["Scan"], operators["Exchange"], operators["MapInArrow"]) == (1, 2, 1)
 
 
-def test_the_chunked_strategy_reads_its_input_twice_in_all(spark, awkward_dir, as_if_huge):
-    rows_read = spark.sparkContext.accumulator(0)
-
-    def counted(batches):
-        for batch in batches:
-            rows_read.add(len(batch))
-            yield batch
-
-    raw = raw_candles(spark, awkward_dir)
-    strategy_events(candle_series(raw.mapInArrow(counted, raw.schema))).collect()
-
-    assert rows_read.value == 2 * raw.count()
-
-
-def test_fixed_windows_read_only_what_they_need_and_stay_in_the_jvm(spark, sample_dir, capsys):
+def test_fixed_windows_read_only_what_they_need_and_stay_in_the_jvm(spark, sample_dir):
     series = candle_series(of_symbols(raw_candles(spark, sample_dir), ["AAA"]))
     columns = ["cross_medium_slow", "signal_bb"]
-    plan = plan_of(with_indicators(series, Crosses(), Bollinger(), columns=columns), capsys)
+    plan = plan_of(with_indicators(series, Crosses(), Bollinger(), columns=columns))
 
     operators = operators_in(plan)
     assert (operators["Exchange"], operators["Sort"], operators["MapInArrow"]) == (1, 1, 0)
