@@ -9,6 +9,7 @@ from datetime import datetime
 from chandlery import commands
 from chandlery.parameters import DEFAULT_CAPITAL
 from chandlery.session import build_session
+from chandlery.sources.table import PERIODS
 
 
 def _positive(text: str) -> float:
@@ -27,6 +28,7 @@ _OPTIONS = {
     "requests": {"help": "Parquet table of candle requests"},
     "runs": {"help": "Parquet table of requested runs"},
     "page-size": {"type": int, "help": "most candles per request and symbol (default: no limit)"},
+    "buckets": {"type": int, "help": "buckets per table (default: the shuffle partitions)"},
     "table": {"choices": commands.LIVE_TABLES, "help": "the table to keep current"},
     "interval": {"default": "1h", "help": "bar interval (default: 1h)"},
     "symbols": {"nargs": "+", "help": "trading pairs"},
@@ -50,6 +52,7 @@ _STRATEGY = ("sma-rolls", "rsi-length", "rsi-high", "rsi-low", "bb-rolls", "bb-k
 _COMMANDS = {
     "download": (commands.download, ("endpoint", "landing", *_RANGE[1:]), ("interval",)),
     "import": (commands.import_candles, ("source", "store"), ("interval",)),
+    "adopt": (commands.adopt, ("source", "store"), ("interval",)),
     "load": (commands.load, ("landing", "store"), _RANGE),
     "load-ranges": (commands.load_ranges, ("requests", "landing", "store"), ("page-size",)),
     "update": (commands.update, ("landing", "store"), (*_RANGE, "shared-mark")),
@@ -57,7 +60,10 @@ _COMMANDS = {
     "correct": (commands.correct, ("landing", "store"), _RANGE),
     "catch-up": (commands.catch_up, ("landing", "store", "out"), (*_RANGE, "every")),
     "holes": (commands.holes, ("store",), ("interval", "symbols")),
+    "marks": (commands.marks, ("store",), ("interval", "symbols")),
     "compact": (commands.compact, ("store",), ("interval",)),
+    "superseded": (commands.superseded, ("store",), ("interval",)),
+    "families": (commands.families, ("store", "out"), (*_RANGE[:2], "buckets", *_STRATEGY)),
     "screen": (commands.screen, ("store", "out"), ("interval", "symbols", *_STRATEGY)),
     "extend": (commands.extend, ("store", "out"), ("interval", "symbols", *_STRATEGY)),
     "backtest": (commands.backtest, ("store", "out"), (*_RANGE[:2], "capital", *_STRATEGY)),
@@ -74,6 +80,9 @@ def build_parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="chandlery", description=commands.__doc__)
     parser.add_argument("--master", help="Spark master, unless spark-submit names one")
     parser.add_argument("--rows", type=int, default=20, help="report rows to print (default: 20)")
+    parser.add_argument(
+        "--period", choices=PERIODS, default="month", help="how a new store is partitioned"
+    )
     subparsers = parser.add_subparsers(required=True, metavar="command")
     for name, (command, required, others) in _COMMANDS.items():
         subparser = subparsers.add_parser(name, help=command.__doc__, description=command.__doc__)

@@ -44,11 +44,7 @@ def download(spark: SparkSession, options: Namespace) -> DataFrame:
 
 def import_candles(spark: SparkSession, options: Namespace) -> DataFrame:
     """Replace the store by the bars of a raw, append-only candle table."""
-    if options.source.endswith((".db", ".sqlite")):
-        raw = read_sqlite_candles(spark, options.source)
-    else:
-        raw = spark.read.schema(inputs.RAW_CANDLES).parquet(options.source)
-    return maintenance.compact_raw(_store(spark, options), raw)
+    return maintenance.compact_raw(_store(spark, options), _raw(spark, options))
 
 
 def load(spark: SparkSession, options: Namespace) -> DataFrame:
@@ -84,7 +80,8 @@ def catch_up(spark: SparkSession, options: Namespace) -> DataFrame:
     """Stream landed pages into the store, going on from where the last run stopped."""
     store, arriving = _store(spark, options), landing.stream_pages(spark, options.landing)
     job = pages.catch_up(arriving, options.out, store, _selection(options), options.every)
-    return coverage.high_water_marks(job.result())
+    job.query.awaitTermination()
+    return store.coverage()
 
 
 def holes(spark: SparkSession, options: Namespace) -> DataFrame:
@@ -92,14 +89,36 @@ def holes(spark: SparkSession, options: Namespace) -> DataFrame:
     return paging.repair_requests(coverage.gaps(_stored(spark, options)))
 
 
-def compact(spark: SparkSession, options: Namespace) -> DataFrame:
-    """Rewrite the store in one piece, and list the folders that it no longer needs."""
+def marks(spark: SparkSession, options: Namespace) -> DataFrame:
+    """Report each stored symbol's number of bars and its first and last time."""
+    return of_symbols(_store(spark, options).coverage(), options.symbols)
+
+
+def adopt(spark: SparkSession, options: Namespace) -> DataFrame:
+    """Let updates go on after a raw candle table, without importing it."""
     store = _store(spark, options)
-    store.compact()
-    unused = store.versions.superseded_paths()
+    store.continue_after(_raw(spark, options))
+    return store.last_times()
+
+
+def compact(spark: SparkSession, options: Namespace) -> DataFrame:
+    """Rewrite the store in large files, and list the folders that it no longer needs."""
+    _store(spark, options).compact()
+    return superseded(spark, options)
+
+
+def superseded(spark: SparkSession, options: Namespace) -> DataFrame:
+    """List the folders that the store no longer needs."""
+    unused = _store(spark, options).superseded_paths()
     return small_frame(spark, [(path,) for path in unused], "path string")
 
 
+def families(spark: SparkSession, options: Namespace) -> DataFrame:
+    """Write one table per indicator family, bucketed so that they join without a shuffle."""
+    stored = _stored(spark, options)
+    return screener.store_families(stored, options.out, _params(options), options.buckets)
+
+
 def screen(spark: SparkSession, options: Namespace) -> DataFrame:
     """Write the data behind the moving average, band, RSI and volume spread charts."""
     return screener.export_charts(_stored(spark, options), options.out, params=_params(options))
@@ -157,13 +176,19 @@ def trade(spark: SparkSession, options: Namespace) -> DataFrame:
 
 
 def _store(spark: SparkSession, options: Namespace) -> CandleStore:
-    return CandleStore(spark, options.store, options.interval)
+    return CandleStore(spark, options.store, options.interval, options.period)
+
+
+def _raw(spark: SparkSession, options: Namespace) -> DataFrame:
+    if options.source.endswith((".db", ".sqlite")):
+        return read_sqlite_candles(spark, options.source)
+    return spark.read.schema(inputs.RAW_CANDLES).parquet(options.source)
 
 
 def _stored(spark: SparkSession, options: Namespace) -> DataFrame:
     store = _store(spark, options)
     if not store.exists():
-        raise FileNotFoundError(f"no candles at {store.versions.path}")
+        raise FileNotFoundError(f"no candles at {store.path}")
     return of_symbols(store.read(), options.symbols)
 
 

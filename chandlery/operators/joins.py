@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from chandlery.scratch import stage
-from chandlery.session import broadcast_rows
+from chandlery.session import broadcast_rows, chunk_rows
 
 _MOST_BUSY_KEYS = 10_000
 
@@ -35,6 +35,23 @@ def lookup(
     return busy_rows.unionByName(other_rows)
 
 
+def salted_join(rows: DataFrame, facts: DataFrame, keys: Sequence[str], by: str) -> DataFrame:
+    """Inner join to facts that are too wide to broadcast, with a busy key's rows dealt by `by`.
+
+    A fact is copied once for every `spark.chandlery.chunkRows` rows of its key.
+    """
+    rows, keys = stage(rows), list(keys)
+    needed = F.ceil(F.count("*") / chunk_rows(rows.sparkSession)).alias("salts")
+    salts = stage(rows.groupBy(*keys).agg(needed).where("salts > 1"))
+    if salts.isEmpty():
+        return rows.join(facts.hint("merge"), keys)
+    count = F.coalesce("salts", F.lit(1))
+    dealt = lookup(rows, salts, keys, "left").withColumn("salt", F.pmod(F.xxhash64(by), count))
+    each_salt = F.explode(F.sequence(F.lit(0), count - 1))
+    copied = lookup(facts, salts, keys, "left").withColumn("salt", each_salt).drop("salts")
+    return dealt.join(copied.hint("merge"), [*keys, "salt"]).drop("salt", "salts")
+
+
 def stacked(*frames: DataFrame | None) -> DataFrame | None:
     """The union by name of the frames that are there. Columns that one of them lacks are null."""
     union = None

@@ -4,6 +4,7 @@ A page's body is an array of entries. An entry is an array that starts with the
 epoch milliseconds, followed by open, high, low, close and volume.
 """
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -12,7 +13,6 @@ from chandlery.functions.times import from_epoch_millis
 from chandlery.operators.candles import coerce_numbers
 from chandlery.operators.joins import lookup
 from chandlery.schema import NUMBERS
-from chandlery.scratch import stage
 
 # The most candles that the exchange returns for one symbol and request.
 PAGE_SIZE = 1_000
@@ -32,6 +32,27 @@ _STRICT_JSON = {
 _ABOUT_PAGE = ("symbol", "bar_interval", "fetched_at", "http_status")
 
 
+def distinct_pages(pages: DataFrame) -> DataFrame:
+    """One delivery of each page, so that no copy is parsed.
+
+    Rows read from Parquet are told apart by their file and their place in it, so the choice needs
+    only the ids, and the bodies stay where they are unless the repeats are too many to broadcast.
+    Other rows have no such mark, and are shuffled.
+    """
+    try:
+        place = pages.metadataColumn("_metadata")
+        placed = pages.withColumn("delivery", F.xxhash64(place["file_path"], place["row_index"]))
+    except AnalysisException:
+        return pages.dropDuplicates(["page_id"])
+    repeats = (
+        placed.groupBy("page_id")
+        .agg(F.min("delivery").alias("chosen"), F.count("*").alias("copies"))
+        .where("copies > 1")
+    )
+    judged = lookup(placed, repeats, ["page_id"], "left")
+    return judged.where("chosen IS NULL OR delivery = chosen").select(pages.columns)
+
+
 def with_entries(pages: DataFrame) -> DataFrame:
     """Add `entries`, null unless the request succeeded and the body is an array of arrays.
 
@@ -59,8 +80,7 @@ def parse_pages(pages: DataFrame) -> DataFrame:
 
     A page that cannot be loaded keeps its `body` and has a `failure`: `http_error`, `unparsable`,
     or `damaged` if it does not even name a symbol. No body is shuffled, so a page that landed
-    several times gives its rows as often, each time with another `delivery` number. The functions
-    below count it once.
+    several times gives its rows as often, unless `distinct_pages` came first.
     """
     failure = (
         F.when(F.isnull("symbol"), "damaged")
@@ -76,7 +96,6 @@ def parse_pages(pages: DataFrame) -> DataFrame:
         with_entries(pages.select("page_id", *_ABOUT_PAGE, "body"))
         .withColumn("failure", failure)
         .withColumn("body", F.when(~is_good, F.col("body")))
-        .withColumn("delivery", F.monotonically_increasing_id())
         .select("*", each_entry.alias("entry_index", "entry"))
         .withColumns({"timestamp": from_epoch_millis(millis), **fields})
         .drop("entries", "entry")
@@ -85,23 +104,9 @@ def parse_pages(pages: DataFrame) -> DataFrame:
 
 
 def entries(parsed: DataFrame) -> DataFrame:
-    """Every entry of the good pages, repeated and flawed ones included.
-
-    Of a page that landed several times one delivery is chosen, from a single row per delivery.
-    Staging is what keeps their numbers fixed between the choice and its use.
-    """
-    found = stage(parsed).where("entry_index IS NOT NULL")
-    repeats = (
-        found.where("entry_index = 0")
-        .groupBy("page_id")
-        .agg(F.min("delivery").alias("chosen"), F.count("*").alias("copies"))
-        .where("copies > 1")
-    )
-    return (
-        lookup(found, repeats, ["page_id"], "left")
-        .where("chosen IS NULL OR delivery = chosen")
-        .select("page_id", "entry_index", "symbol", "bar_interval", "timestamp", *NUMBERS)
-    )
+    """Every entry of the good pages, repeated and flawed ones included."""
+    found = parsed.where("entry_index IS NOT NULL")
+    return found.select("page_id", "entry_index", "symbol", "bar_interval", "timestamp", *NUMBERS)
 
 
 def failed_pages(parsed: DataFrame) -> DataFrame:
@@ -132,10 +137,10 @@ def latest_candles(parsed: DataFrame) -> DataFrame:
     """One candle per symbol, interval and time: the entry that was fetched last.
 
     `fetched` says which entry that was, in a form that compares by age, and `versions` how
-    many there were.
+    many there were. Copies of a page change nothing but that count.
     """
     fetched = F.struct("fetched_at", "page_id", "entry_index").alias("fetched")
-    versions = F.count_distinct("page_id", "entry_index").alias("versions")
+    versions = F.count("*").alias("versions")
     return (
         parsed.where("timestamp IS NOT NULL")
         .groupBy("symbol", "bar_interval", "timestamp")

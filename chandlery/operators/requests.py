@@ -1,68 +1,54 @@
 """Answering many candle requests at once, up to a limit per request and symbol or without one.
 
-Joining requests to candles by symbol would pair every request with a whole history. Instead the
-requests' bounds are sorted in among the candles, which turns each time range into a range of
-bar numbers, and requests then meet only the blocks of candles that they return.
+Joining requests to candles by symbol would pair every request with a whole history. Instead a
+`BlockIndex` turns each time range into a range of bar numbers, to which the limit is plain
+arithmetic, and requests then meet only the blocks of candles that they return.
 
 Candles have a `bar_interval`, start on whole milliseconds and are unique per series and time.
 """
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from chandlery.functions.columns import named
 from chandlery.functions.times import from_epoch_millis
+from chandlery.operators.block_index import SERIES, BlockIndex
 from chandlery.operators.joins import lookup, stacked
 from chandlery.operators.pages import PAGE_SIZE
 from chandlery.operators.series import Series
 from chandlery.schema import KEY, NUMBERS
 from chandlery.scratch import stage
 
-_SERIES = ("symbol", "bar_interval")
 # Epoch milliseconds of the years 1000 and 9000, which stand in for open or absurd bounds.
 _EARLIEST_MS, _LATEST_MS = -30_610_224_000_000, 221_845_392_000_000
-_BLOCK_BARS = 250
-# Requests for one block are spread over up to this many tasks.
-_SALTS = 64
 
 
 def requested_pages(requests: DataFrame, pages: DataFrame) -> DataFrame:
     """The pages of the symbols and intervals that some request names. No other need be parsed."""
-    return lookup(pages, _each_symbol(requests).select(*_SERIES).distinct(), _SERIES)
+    return lookup(pages, _each_symbol(requests).select(*SERIES).distinct(), SERIES)
 
 
 def answer_requests(
     requests: DataFrame, candles: DataFrame, limit: int | None = PAGE_SIZE
 ) -> DataFrame:
     """The earliest `limit` candles within each request's bounds, for each symbol that it lists."""
-    numbered, ranges = _locate(requests, candles)
-    first, last = F.col("first_bar"), F.col("last_bar")
-    wanted = (
-        ranges.withColumn("last_bar", _past_answer(limit) - 1)
-        .withColumn("salt", F.pmod(F.xxhash64("request_id"), F.lit(_SALTS)))
-        .withColumn("block", F.explode(F.sequence(_block(first), _block(last))))
-    )
-    block_key = [*_SERIES, "block"]
-    return (
-        numbered.withColumn("block", _block(F.col("bars_before")))
-        .join(wanted.select(*block_key, "salt").distinct(), block_key)
-        .join(wanted, [*block_key, "salt"])
-        .where(F.col("bars_before").between(first, last))
-        .select("request_id", *KEY, *NUMBERS)
-    )
+    index = BlockIndex(candles, "request_id", NUMBERS)
+    return index.unpack(_answers(requests, index, limit)).select("request_id", *KEY, *NUMBERS)
 
 
 def request_progress(
     requests: DataFrame, candles: DataFrame, limit: int | None = PAGE_SIZE
 ) -> DataFrame:
-    """Whether each request's answer reaches its end for every symbol that returned candles."""
-    _, ranges = _locate(requests, candles.drop(*NUMBERS))
+    """Whether each request's answer reaches its end for every symbol that returned candles.
+
+    Only times matter here, so `candles` may still hold several versions of a candle.
+    """
+    answers = _answers(requests, BlockIndex(candles, "request_id"), limit)
     return (
-        stacked(requests.select("request_id"), ranges)
+        stacked(requests.select("request_id"), answers)
         .groupBy("request_id")
         .agg(
             F.count("symbol").alias("symbols_returned"),
-            F.count_if(~_reaches_end(limit)).alias("symbols_behind"),
+            F.count_if(~F.col("reached_end")).alias("symbols_behind"),
         )
         .withColumn("complete", F.col("symbols_behind") == 0)
     )
@@ -71,35 +57,34 @@ def request_progress(
 def requested_candles(requests: DataFrame, candles: DataFrame, limit: int | None) -> DataFrame:
     """The candles that are in the answer to any request, each once.
 
-    The answers themselves are never built. A candle is wanted if a range that starts at or before
-    it ends after it, which a running maximum of the ranges' ends tells.
+    The answers themselves are never built. Each range is cut down to what the ranges that start
+    before it leave uncovered, which a running maximum of their ends tells.
     """
-    numbered, ranges = _locate(requests, candles)
-    starts = ranges.groupBy(*_SERIES, F.col("first_bar").alias("bars_before")).agg(
-        F.max(_past_answer(limit)).alias("until")
+    others = [name for name in candles.columns if name not in (*SERIES, "timestamp")]
+    index = BlockIndex(candles, "request_id", others)
+    longest = stage(
+        _answers(requests, index, limit)
+        .groupBy(*SERIES, "first_bar")
+        .agg(F.max("past_bar").alias("past_bar"), F.min("request_id").alias("request_id"))
     )
-    series = Series.of(numbered, keys=_SERIES)
-    marked = series.bars().join(stage(starts), [*_SERIES, "bars_before"], "left")
-    covered = series.running_maxima(marked, covered_until=F.col("until"))
-    return covered.where("bars_before < covered_until").select(candles.columns)
+    series = Series.of(longest, keys=SERIES, order="first_bar")
+    disjoint = (
+        series.running_maxima(series.bars(), exclusive=True, covered=F.col("past_bar"))
+        .selectExpr("request_id", *SERIES, "greatest(first_bar, covered) AS first_bar", "past_bar")
+        .where("past_bar > first_bar")
+    )
+    return index.unpack(disjoint).select(candles.columns)
 
 
 def request_coverage(requests: DataFrame, candles: DataFrame, limit: int | None) -> DataFrame:
     """Per request and symbol: its `candle_count`, first and last time and `reached_end`."""
-    numbered, ranges = _locate(requests, candles.drop(*NUMBERS))
-    outer_bars = F.explode(F.array("first_bar", _past_answer(limit) - 1)).alias("bars_before")
-    count = (_past_answer(limit) - F.col("first_bar")).alias("candle_count")
-    reached = _reaches_end(limit).alias("reached_end")
-    ends = stage(ranges.select("request_id", *_SERIES, count, reached, outer_bars))
-    bar = [*_SERIES, "bars_before"]
-    answered = (
-        lookup(ends, numbered.join(ends.select(*bar).distinct(), bar), bar)
-        .groupBy("request_id", "symbol", "candle_count", "reached_end")
-        .agg(F.min("timestamp").alias("first_ts"), F.max("timestamp").alias("last_ts"))
-    )
+    index = BlockIndex(candles, "request_id")
+    past = F.col("past_bar")
+    to_last_bar = {"candle_count": past - F.col("first_bar"), "first_bar": past - 1}
+    answered = index.unpack(_answers(requests, index, limit).withColumns(to_last_bar))
     return (
         _each_symbol(requests)
-        .join(answered, ["request_id", "symbol"], "left")
+        .join(answered.withColumnRenamed("timestamp", "last_ts"), ["request_id", "symbol"], "left")
         .fillna({"candle_count": 0, "reached_end": False})
         .select("request_id", "symbol", "candle_count", "first_ts", "last_ts", "reached_end")
     )
@@ -109,54 +94,18 @@ def _each_symbol(requests: DataFrame) -> DataFrame:
     return requests.withColumn("symbol", F.explode(F.array_distinct(F.array_compact("symbols"))))
 
 
-def _past_answer(limit: int | None) -> Column:
-    """The number of the first candle after a range's answer."""
-    to_end = F.col("bars_to_end")
-    return to_end if limit is None else F.least(to_end, F.col("first_bar") + limit)
-
-
-def _reaches_end(limit: int | None) -> Column:
-    """Whether a range's answer has a candle at the very end that was asked for."""
-    return _past_answer(limit) > F.col("bars_before_end")
-
-
-def _block(bar: Column) -> Column:
-    return F.floor(bar / _BLOCK_BARS)
-
-
-def _locate(requests: DataFrame, candles: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """Number the candles (`bars_before`), and count those before each request's bounds.
-
-    The second frame has a row for each request and symbol with a candle in range: `first_bar`
-    counts the candles before the start, `bars_before_end` those before the end and
-    `bars_to_end` those up to and including it.
-    """
+def _answers(requests: DataFrame, index: BlockIndex, limit: int | None) -> DataFrame:
+    """The bar numbers that each request gets of each symbol, if any, and if it `reached_end`."""
+    if limit is not None and limit < 1:
+        raise ValueError("a page holds at least one candle")
     earliest, latest = F.lit(_EARLIEST_MS), F.lit(_LATEST_MS)
     start = F.least(F.greatest("start_ms", earliest), latest)
     end = F.greatest(F.least("end_ms", latest), earliest)
-    counted_before = {"first_bar": start, "bars_before_end": end, "bars_to_end": end + 1}
-    just_before = from_epoch_millis(F.col("bound")) - F.expr("INTERVAL 1 MICROSECOND")
-    bounds = (
-        _each_symbol(requests.where(F.isnotnull("bar_interval") & (start <= end)))
-        .select("*", F.posexplode(F.array(*counted_before.values())).alias("kind", "bound"))
-        .select("request_id", *_SERIES, "kind", just_before.alias("timestamp"))
-    )
-
-    place = [*_SERIES, "timestamp"]
-    markers = bounds.select(*place).distinct().withColumn("is_candle", F.lit(False))
-    mixed = stage(stacked(candles.withColumn("is_candle", F.lit(True)), markers))
-    series = Series.of(mixed, keys=_SERIES)
-    one_per_candle = F.col("is_candle").cast("int")
-    timeline = stage(series.running_sums(series.bars(), exclusive=True, bars_before=one_per_candle))
-
-    counts = {
-        name: F.max(F.when(F.col("kind") == kind, F.col("bars_before")))
-        for kind, name in enumerate(counted_before)
-    }
-    ranges = (
-        lookup(bounds, timeline.where("NOT is_candle").select(*place, "bars_before"), place)
-        .groupBy("request_id", *_SERIES)
-        .agg(*named(counts))
-        .where("bars_to_end > first_bar")
-    )
-    return timeline.where("is_candle").select(*candles.columns, "bars_before"), ranges
+    bounds = from_epoch_millis(start).alias("start"), from_epoch_millis(end).alias("end")
+    ranges = index.locate(_each_symbol(requests).select("request_id", *SERIES, *bounds))
+
+    whole = F.col("past_bar")
+    past = whole if limit is None else F.least(whole, F.col("first_bar") + limit)
+    reached_end = (F.col("ends_on_bar") & (past == whole)).alias("reached_end")
+    answer = "first_bar", past.alias("past_bar"), "first_ts", reached_end
+    return ranges.select("request_id", *SERIES, *answer)

@@ -1,8 +1,9 @@
 """Loading fetched pages into the candle store.
 
 Every job sets aside the pages that it cannot load, leaves its input untouched, and may be
-stopped and run again: each step works out from the store what is still missing. It reads only
-the stored months that its candles can concern. A `page_size` of None lifts the limit of a page.
+stopped and run again: each step works out from the store what is still missing. It reads the
+store's marks, and of its candles at most the months that the fetched ones fall into. A `page_size`
+of None lifts the limit of a page.
 """
 
 import logging
@@ -16,15 +17,13 @@ from pyspark.sql import functions as F
 from chandlery.functions.times import instant, within
 from chandlery.operators.candles import with_bar_index
 from chandlery.operators.coverage import last_times, with_is_new
-from chandlery.operators.joins import stacked
 from chandlery.operators.ordering import first_rows
 from chandlery.operators.pages import FAILURES, PAGE_SIZE, failed_pages, latest_candles, parse_pages
 from chandlery.operators.requests import request_coverage, requested_candles, requested_pages
 from chandlery.plans.reports import count_rows
-from chandlery.schema import KEY, KEY_SCHEMA, NUMBERS
+from chandlery.schema import KEY, NUMBERS
 from chandlery.scratch import stage, stage_result, staging_area
-from chandlery.session import small_frame
-from chandlery.sources.store import CandleStore
+from chandlery.sources.store import CandleStore, StoreRoot, stored_name
 from chandlery.sources.table import Table
 
 logger = logging.getLogger(__name__)
@@ -57,14 +56,21 @@ def screen_pages(pages: DataFrame, quarantine: Table) -> DataFrame:
     return parsed
 
 
-def fetched_candles(store: CandleStore, pages: DataFrame, selection: Selection) -> DataFrame:
-    """The latest version of each selected candle in the pages of the store's interval."""
+def fetched_candles(
+    store: CandleStore, pages: DataFrame, selection: Selection, after: DataFrame | None = None
+) -> DataFrame:
+    """The latest version of each selected candle in the pages of the store's interval.
+
+    With `after`, those up to their symbol's `last_ts` there are left out before the shuffle.
+    """
     wanted = F.col("bar_interval") == store.interval
     if selection.symbols is not None:
         wanted &= F.col("symbol").isin(list(selection.symbols))
     parsed = screen_pages(pages.where(wanted | F.isnull("symbol")), store.quarantine)
-    in_range = within(F.col("timestamp"), selection.start, selection.end)
-    return latest_candles(parsed.where(in_range)).drop("versions")
+    selected = parsed.where(within(F.col("timestamp"), selection.start, selection.end))
+    if after is not None:
+        selected = with_is_new(selected, after).where("is_new")
+    return latest_candles(selected).drop("versions")
 
 
 def backfill(store: CandleStore, pages: DataFrame, selection: Selection = EVERYTHING) -> DataFrame:
@@ -78,11 +84,22 @@ def fill_holes(
     store: CandleStore, pages: DataFrame, selection: Selection = EVERYTHING
 ) -> DataFrame:
     """Load like `backfill`, and report each symbol's bars before, offered, appended and after."""
-    before = store.read()
     offered = stage(fetched_candles(store, pages, selection))
+    totals, touched = store.coverage(), store.around(offered)
     appended = store.append_missing(offered)
-    return count_rows(
-        bars_before=before, bars_offered=offered, bars_appended=appended, bars_after=store.read()
+    counts = count_rows(
+        touched=touched, bars_offered=offered, bars_appended=appended, written=store.around(offered)
+    )
+    return (
+        totals.join(counts, "symbol", "full")
+        .fillna(0)
+        .selectExpr(
+            "symbol",
+            "bar_count AS bars_before",
+            "bars_offered",
+            "bars_appended",
+            "bar_count - touched + written AS bars_after",
+        )
     )
 
 
@@ -100,26 +117,19 @@ def load_history(
 
     def missing() -> DataFrame:
         source = stage(fetched_candles(store, pages, selection))
-        first_page, stored = _earliest(source, page_size), _stored_since(source, store)
-        marks = last_times(stacked(stored, first_page.select(*KEY)))
+        first_page = _earliest(source, page_size)
+        stored_ends = store.last_times().withColumnRenamed("last_ts", "timestamp")
+        marks = last_times(stored_ends.unionByName(first_page.select(*KEY)))
         later_pages = with_is_new(source, marks).where("is_new").drop("is_new")
-        return first_page.join(stored, list(KEY), "left_anti").unionByName(later_pages)
+        unstored = first_page.join(store.around(source), list(KEY), "left_anti")
+        return unstored.unionByName(later_pages)
 
     new_candles = stage_result(store.spark, missing)
     store.append(new_candles)
 
-    last = F.max("timestamp")
-    reached_end = F.lit(False) if selection.end is None else last >= instant(selection.end)
-    coverage = (
-        store.read()
-        .groupBy("symbol")
-        .agg(
-            F.count("*").alias("bar_count"),
-            F.min("timestamp").alias("first_ts"),
-            last.alias("last_ts"),
-            reached_end.alias("reached_end"),
-        )
-    )
+    end = selection.end
+    reached_end = F.lit(False) if end is None else F.col("last_ts") >= instant(end)
+    coverage = store.coverage().withColumn("reached_end", reached_end)
     added = count_rows(bars_added=new_candles)
     return added.join(coverage, "symbol", "right").fillna(0, ["bars_added"])
 
@@ -129,17 +139,14 @@ def load_next_page(
     pages: DataFrame,
     selection: Selection = EVERYTHING,
     page_size: int | None = PAGE_SIZE,
-    archive: DataFrame | None = None,
 ) -> DataFrame:
-    """Append one page after each symbol's own latest stored time, and return the new candles.
+    """Append one page after each symbol's own mark, and return the new candles.
 
-    Candles in `archive`, such as a raw store that was never imported, count as stored.
+    No stored candle is read, however old the fetched ones are.
     """
 
     def next_page() -> DataFrame:
-        source = fetched_candles(store, pages, selection)
-        marks = last_times(_stored_since(source, store, archive))
-        return _earliest(with_is_new(source, marks).where("is_new"), page_size)
+        return _earliest(fetched_candles(store, pages, selection, store.last_times()), page_size)
 
     page = stage_result(store.spark, next_page)
     store.append(page)
@@ -151,15 +158,14 @@ def load_next_page_after_shared_mark(
     pages: DataFrame,
     selection: Selection = EVERYTHING,
     page_size: int | None = PAGE_SIZE,
-    archive: DataFrame | None = None,
 ) -> DataFrame:
-    """Append one page per symbol after the latest time in the whole store and its `archive`.
+    """Append one page per symbol after the latest of all the store's marks.
 
     A lagging or new symbol loses the candles between its own latest time and that mark. The
     report counts them as `bars_skipped`, and those beyond the page as `bars_pending`.
     """
     source = stage(fetched_candles(store, pages, selection))
-    own_marks = stage(last_times(_stored_since(source, store, archive)))
+    own_marks = stage(store.last_times())
     (mark,) = own_marks.agg(F.max("last_ts")).first()
     is_due = F.lit(True) if mark is None else F.col("timestamp") > instant(mark)
     appended = stage(_earliest(source.where(is_due), page_size))
@@ -198,32 +204,15 @@ def load_requests(
 ) -> DataFrame:
     """Store every candle that any request asks for, in one store per interval under `root`.
 
-    Returns the `request_coverage` of the stores as written. An interval whose name is not made of
-    letters and digits is stored under `x` and the name's bytes in hexadecimal.
+    One write serves all intervals. Returns the `request_coverage` of the stores as written.
     """
-    spark = requests.sparkSession
-    stored = [small_frame(spark, [], f"{KEY_SCHEMA}, bar_interval string")]
-    with staging_area(spark):
+    stores = StoreRoot(requests.sparkSession, root)
+    with staging_area(requests.sparkSession):
         wanted = requested_pages(requests, pages).unionByName(pages.where(F.isnull("symbol")))
-        parsed = screen_pages(wanted, Table(spark, f"{root}/request_quarantine", time=None))
-        offered = latest_candles(parsed).drop("versions")
-        candles = stage(requested_candles(requests, offered, page_size))
-        for (interval,) in candles.select("bar_interval").distinct().collect():
-            is_plain = interval.isascii() and interval.isalnum()
-            name = interval if is_plain else f"x{interval.encode().hex()}"
-            store = CandleStore(spark, root, name)
-            store.append_missing(candles.where(F.col("bar_interval") == interval))
-            stored.append(store.read().select(*KEY, F.lit(interval).alias("bar_interval")))
-    return request_coverage(requests, stacked(*stored), page_size)
-
-
-def _stored_since(
-    candles: DataFrame, store: CandleStore, archive: DataFrame | None = None
-) -> DataFrame:
-    """The stored keys from the earliest of `candles` on. No earlier one can be later than them."""
-    start = candles.agg(F.min("timestamp")).first()[0] if store.exists() else None
-    archived = None if archive is None else archive.select(*KEY)
-    return stacked(store.since(start).select(*KEY), archived)
+        offered = latest_candles(screen_pages(wanted, stores.quarantine)).drop("versions")
+        stores.append_missing(requested_candles(requests, offered, page_size))
+    as_stored = requests.withColumn("bar_interval", stored_name(F.col("bar_interval")))
+    return request_coverage(as_stored, stores.candles.read(), page_size)
 
 
 def _earliest(candles: DataFrame, count: int | None) -> DataFrame:

@@ -35,7 +35,7 @@ def compact_raw(store: CandleStore, raw: DataFrame) -> DataFrame:
     bars = stage(latest_rows(coerce_numbers(raw), KEY, "row_id", copies=copies, conflicts=disagree))
     written = store.replace(bars)
     if not written.groupBy(*KEY).count().where("count > 1").isEmpty():
-        raise RuntimeError(f"{store.versions.path} holds a symbol and time more than once")
+        raise RuntimeError(f"{store.path} holds a symbol and time more than once")
 
     return (
         bars.groupBy("symbol")

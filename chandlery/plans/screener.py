@@ -1,8 +1,9 @@
 """Jobs that write indicator tables: for charts, per family, and extended run by run."""
 
 from collections.abc import Sequence
+from functools import partial
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from chandlery.indicators import Indicator
@@ -18,9 +19,12 @@ from chandlery.plans.reports import count_where
 from chandlery.schema import KEY
 from chandlery.scratch import stage, stage_result, staging_area
 from chandlery.sources.bookmark import Bookmark
+from chandlery.sources.bucketed import BucketedSnapshots, in_buckets
 from chandlery.sources.snapshots import publish
 from chandlery.sources.table import Table
 
+FAMILY_TABLES = ("sma", "rsi", "bollinger", "vsa")
+
 
 def export_charts(
     candles: DataFrame,
@@ -65,18 +69,35 @@ def export_charts(
 
 
 def store_families(
-    candles: DataFrame, folder: str, params: StrategyParams = DEFAULT_PARAMS
+    candles: DataFrame,
+    folder: str,
+    params: StrategyParams = DEFAULT_PARAMS,
+    buckets: int | None = None,
 ) -> DataFrame:
-    """Write the tables `sma`, `rsi`, `bollinger` and `vsa`, and return them joined by bar."""
+    """Write the `FAMILY_TABLES`, and return them joined by bar.
+
+    They share their `buckets`, by default one per shuffle partition. Laying those out takes one
+    shuffle for all four, and neither this join nor any later one takes another.
+    """
     families = indicator_families(params)
     with staging_area(candles.sparkSession):
-        columns = [name for family in families for name in _table_columns(family)]
-        frame = stage(with_indicators(candle_series(candles), *families, columns=columns))
+        columns = list(dict.fromkeys(name for each in families for name in _table_columns(each)))
+        frame = with_indicators(candle_series(candles), *families, columns=columns)
+        frame = stage(in_buckets(frame.select(columns), buckets))
         tables = {
             name: frame.select(_table_columns(family))
-            for name, family in zip(("sma", "rsi", "bollinger", "vsa"), families, strict=True)
+            for name, family in zip(FAMILY_TABLES, families, strict=True)
         }
-        return combine_indicators(*publish(folder, **tables).values())
+        written = publish(folder, partial(BucketedSnapshots, buckets=buckets), **tables)
+    return combine_indicators(*written.values())
+
+
+def read_families(
+    spark: SparkSession, folder: str, names: Sequence[str] = FAMILY_TABLES
+) -> DataFrame:
+    """The named tables that `store_families` last wrote, joined by bar without a shuffle."""
+    tables = (BucketedSnapshots(spark, f"{folder}/{name}").read() for name in names)
+    return combine_indicators(*tables)
 
 
 def extend_indicators(

@@ -5,6 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from chandlery.operators import requests
 from chandlery.operators.pages import (
     delivered_coverage,
+    distinct_pages,
     entries,
     latest_candles,
     page_verdicts,
@@ -22,23 +23,27 @@ from chandlery.queries.common import (
 )
 from chandlery.scratch import scratch_path
 from chandlery.sources.inputs import read_input
+from chandlery.sources.store import CandleStore
 
 _UNTIL_QUARTER_END = loading.Selection(end=FIRST_QUARTER.end)
 
 
 def kline_scan(spark: SparkSession, data_dir: str) -> DataFrame:
     """One typed row per entry of every good page. Failed pages are quarantined."""
-    return entries(_screened_pages(spark, data_dir))
+    once_each = distinct_pages(pages_to_parse(spark, data_dir))
+    return entries(loading.screen_pages(once_each, new_quarantine(spark)))
 
 
 def page_validation(spark: SparkSession, data_dir: str) -> DataFrame:
     """A verdict on every page. Those that cannot be loaded are quarantined."""
-    return page_verdicts(_screened_pages(spark, data_dir))
+    parsed = loading.screen_pages(pages_to_parse(spark, data_dir), new_quarantine(spark))
+    return page_verdicts(parsed)
 
 
 def clean_candles(spark: SparkSession, data_dir: str) -> DataFrame:
     """The last fetched version of each candle in the pages."""
-    return latest_candles(parse_pages(pages_to_parse(spark, data_dir))).drop("fetched")
+    once_each = distinct_pages(pages_to_parse(spark, data_dir))
+    return latest_candles(parse_pages(once_each)).drop("fetched")
 
 
 def ingest_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -48,12 +53,13 @@ def ingest_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def candle_range_page(spark: SparkSession, data_dir: str) -> DataFrame:
     """The first page of candles for every request and symbol."""
-    return requests.answer_requests(*_requests_and_candles(spark, data_dir))
+    asked, parsed = _requests_and_entries(spark, data_dir)
+    return requests.answer_requests(asked, latest_candles(parsed))
 
 
 def ingest_complete(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether each request's first page reaches its end, or another page is needed."""
-    return requests.request_progress(*_requests_and_candles(spark, data_dir))
+    return requests.request_progress(*_requests_and_entries(spark, data_dir))
 
 
 def load_requested_ranges(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -75,18 +81,14 @@ def load_history(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def incremental_update(spark: SparkSession, data_dir: str) -> DataFrame:
     """The page of candles appended after each symbol's own latest stored time."""
-    store, raw = empty_store(spark), raw_candles(spark, data_dir)
-    return loading.load_next_page(
-        store, pages_to_parse(spark, data_dir), _UNTIL_QUARTER_END, archive=raw
-    )
+    store, pages = _store_after_raw(spark, data_dir), pages_to_parse(spark, data_dir)
+    return loading.load_next_page(store, pages, _UNTIL_QUARTER_END)
 
 
 def incremental_update_global(spark: SparkSession, data_dir: str) -> DataFrame:
     """What one page after the whole store's latest time adds, leaves pending and skips."""
-    store, raw = empty_store(spark), raw_candles(spark, data_dir)
-    return loading.load_next_page_after_shared_mark(
-        store, pages_to_parse(spark, data_dir), _UNTIL_QUARTER_END, archive=raw
-    )
+    store, pages = _store_after_raw(spark, data_dir), pages_to_parse(spark, data_dir)
+    return loading.load_next_page_after_shared_mark(store, pages, _UNTIL_QUARTER_END)
 
 
 def bronze_append(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -99,11 +101,13 @@ def candle_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     return loading.apply_corrections(seeded_store(spark, data_dir), pages_to_parse(spark, data_dir))
 
 
-def _screened_pages(spark: SparkSession, data_dir: str) -> DataFrame:
-    return loading.screen_pages(pages_to_parse(spark, data_dir), new_quarantine(spark))
+def _store_after_raw(spark: SparkSession, data_dir: str) -> CandleStore:
+    store = empty_store(spark)
+    store.continue_after(raw_candles(spark, data_dir))
+    return store
 
 
-def _requests_and_candles(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
+def _requests_and_entries(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
     asked = read_input(spark, data_dir, "fetch_requests")
     parsed = parse_pages(requests.requested_pages(asked, pages_to_parse(spark, data_dir)))
-    return asked, latest_candles(parsed).drop("fetched", "versions")
+    return asked, parsed.where("timestamp IS NOT NULL")

@@ -4,7 +4,7 @@ Nothing is overwritten, so a failed run leaves the last output in place, and a r
 has opened.
 """
 
-from collections.abc import Iterator, Sequence
+from collections.abc import Callable, Iterator, Sequence
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
 from dataclasses import dataclass
@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from chandlery.scratch import hadoop_path
 from chandlery.session import small_frame
+from chandlery.sources.folders import is_finished, mark_finished, matching
 
 
 @dataclass(frozen=True)
@@ -25,29 +26,31 @@ class Snapshots:
 
     def exists(self) -> bool:
         """Whether any run has finished."""
-        return self._last_number(finished=True) > 0
+        return self.current_path() is not None
 
-    def current_path(self) -> str:
-        """The folder that counts, which is number 0 until a run has finished."""
-        return self._folder(self._last_number(finished=True))
+    def current_path(self) -> str | None:
+        """The folder that counts, if there is one."""
+        return next((path for path in self._begun()[::-1] if is_finished(self.spark, path)), None)
+
+    def was_interrupted(self) -> bool:
+        """Whether the last run that began did not finish."""
+        return any(not is_finished(self.spark, path) for path in self._begun()[-1:])
 
     def superseded_paths(self) -> list[str]:
         """The folders before the current one. Deleting them is left to their owner."""
-        file_system, pattern = hadoop_path(self.spark, f"{self.path}/v[0-9]*")
-        names = [folder.getPath().getName() for folder in file_system.globStatus(pattern)]
-        current = self.current_path()
-        return [path for name in names if (path := f"{self.path}/{name}") < current]
+        current = self.current_path() or ""
+        return [path for path in self._begun() if path < current]
 
     def read(self) -> DataFrame:
         """The rows of the last finished run."""
-        if not self.exists():
+        if (path := self.current_path()) is None:
             raise FileNotFoundError(f"no table at {self.path}")
-        return self.spark.read.parquet(self.current_path())
+        return self._open(path)
 
     def write(self, rows: DataFrame) -> DataFrame:
         """Make `rows` the output, and return them as written."""
         with self.next_path() as path:
-            rows.write.parquet(path)
+            rows.write.mode("append").parquet(path)
         return self.spark.read.schema(rows.schema).parquet(path)
 
     def write_rows(self, rows: Sequence[tuple], schema: str) -> None:
@@ -56,32 +59,30 @@ class Snapshots:
 
     @contextmanager
     def next_path(self) -> Iterator[str]:
-        """An unused folder, which becomes the current one if the block ends without an error."""
-        path = self._folder(self._last_number(finished=False) + 1)
+        """A new folder, which becomes the current one if the block ends without an error."""
+        last = max((int(path.rpartition("/v")[2]) for path in self._begun()), default=0)
+        path = f"{self.path}/v{last + 1:010d}"
+        file_system, folder = hadoop_path(self.spark, path)
+        file_system.mkdirs(folder)
         yield path
-        file_system, marker = hadoop_path(self.spark, f"{path}/_SUCCESS")
-        file_system.createNewFile(marker)
+        mark_finished(self.spark, path)
 
-    def _folder(self, number: int) -> str:
-        return f"{self.path}/v{number:010d}"
+    def _open(self, path: str) -> DataFrame:
+        return self.spark.read.parquet(path)
 
-    def _last_number(self, finished: bool) -> int:
-        pattern = f"{self.path}/v[0-9]*{'/_SUCCESS' if finished else ''}"
-        file_system, location = hadoop_path(self.spark, pattern)
-        found = file_system.globStatus(location)
-        if not len(found):
-            return 0
-        last = found[len(found) - 1].getPath()
-        return int((last.getParent() if finished else last).getName().removeprefix("v"))
+    def _begun(self) -> list[str]:
+        return [f"{self.path}/{name}" for (name,) in matching(self.spark, self.path, "v[0-9]*")]
 
 
-def publish(folder: str, **outputs: DataFrame) -> dict[str, DataFrame]:
+def publish(
+    folder: str, kind: Callable[[SparkSession, str], Snapshots] = Snapshots, /, **outputs: DataFrame
+) -> dict[str, DataFrame]:
     """Write each output as a snapshot of `<folder>/<name>`, side by side, and return it as read."""
     spark = next(iter(outputs.values())).sparkSession
     in_callers_job_group = inheritable_thread_target(spark)
     with ThreadPoolExecutor(len(outputs)) as pool:
         writes = {}
         for name, rows in outputs.items():
-            write = in_callers_job_group(Snapshots(spark, f"{folder}/{name}").write)
+            write = in_callers_job_group(kind(spark, f"{folder}/{name}").write)
             writes[name] = pool.submit(write, rows)
     return {name: write.result() for name, write in writes.items()}

@@ -1,78 +1,143 @@
-"""The candle store: one typed table per interval, with one row per symbol and time."""
+"""The candle store: one typed table per interval, with one row per symbol and time.
 
-from collections.abc import Callable
+    <root>/candles/bar_interval=1h/month=2026-01-01/revision=0/
+    <root>/marks/
+    <root>/quarantine/
+
+A root must have one writer at a time, whichever interval it writes.
+"""
+
+import re
+from dataclasses import replace
 from datetime import datetime
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from chandlery.functions.columns import all_of
-from chandlery.operators.ordering import latest_rows
 from chandlery.schema import KEY, KEY_SCHEMA, NUMBERS, NUMBERS_SCHEMA
 from chandlery.scratch import stage
+from chandlery.sources.folders import any_matching
+from chandlery.sources.marks import Marks
 from chandlery.sources.snapshots import Snapshots
-from chandlery.sources.table import Table
+from chandlery.sources.table import PERIODS, KeyedTable, Table
 
 # The page entry that a candle came from. It is null for candles imported from elsewhere.
 _FETCHED = "struct<fetched_at: timestamp_ntz, page_id: bigint, entry_index: int>"
 _SCHEMA = f"{KEY_SCHEMA}, {NUMBERS_SCHEMA}, fetched {_FETCHED}"
+_PLAIN_NAME = "[A-Za-z0-9]{1,64}"
+
+
+class StoreRoot:
+    """The `candles` of all intervals under `root`, their `marks`, and the pages' `quarantine`.
+
+    `period` partitions a new store, and an existing one keeps its own. A correction rewrites the
+    period that it falls into, so a store that is corrected many times a day should take "day".
+    """
+
+    def __init__(self, spark: SparkSession, root: str, period: str = "month") -> None:
+        path = f"{root}/candles"
+        in_use = (name for name in PERIODS if any_matching(spark, path, "*", f"{name}=*"))
+        schema, period = f"{_SCHEMA}, bar_interval string", next(in_use, period)
+        self.candles = KeyedTable(spark, path, schema, by="bar_interval", period=period)
+        self.marks = Marks(Snapshots(spark, f"{root}/marks"), self.candles)
+        self.quarantine = Table(spark, f"{root}/quarantine", time="fetched_at")
+
+    def append_missing(self, candles: DataFrame) -> None:
+        """Add the candles that are not stored yet, whatever their `bar_interval`, in one write."""
+        interval = stored_name(F.col("bar_interval")).alias("bar_interval")
+        offered, key = stage(_as_stored(candles, interval)), ["bar_interval", *KEY]
+        self.marks.keep_current(lambda: self.candles.append_missing(offered, key))
 
 
 class CandleStore:
-    """The candles of one interval under `root`, and the quarantine for that interval's pages.
+    """The candles of one interval. Every method takes typed candles with one row per key.
 
-    The table `candles` has each candle as it was first stored, and `corrections` its later
-    versions. Both are partitioned by month. Every method takes typed candles with one row per key.
+    A write lists and reads only the periods of its own candles, and keeps the marks current.
     """
 
-    def __init__(self, spark: SparkSession, root: str, interval: str = "1h") -> None:
-        if not (interval.isascii() and interval.isalnum()):
+    def __init__(
+        self, spark: SparkSession, root: str, interval: str = "1h", period: str = "month"
+    ) -> None:
+        if not re.fullmatch(_PLAIN_NAME, interval):
             raise ValueError(f"{interval!r} is not an interval name such as '1h'")
-        self.spark = spark
-        self.interval = interval
-        self.versions = Snapshots(spark, f"{root}/{interval}")
-        self.quarantine = Table(spark, f"{root}/{interval}/quarantine", time=None)
+        whole = StoreRoot(spark, root, period)
+        self.spark, self.interval = spark, interval
+        self.path = f"{whole.candles.path}/bar_interval={interval}"
+        self.quarantine, self._marks = whole.quarantine, whole.marks
+        self._table = replace(whole.candles, path=self.path, schema=_SCHEMA, by=None)
 
     def exists(self) -> bool:
-        """Whether any candle is stored."""
-        return self._table("candles").exists()
+        """Whether any candle has been written."""
+        return self._table.exists()
 
     def read(self) -> DataFrame:
-        """The stored candles; none if the store is new."""
-        return self._corrected(Table.read).drop("fetched")
+        """The stored candles, as a plain scan; none if the store is new."""
+        return self._table.read().drop("fetched")
+
+    def since(self, start: datetime) -> DataFrame:
+        """The candles from `start` on."""
+        return self._table.since(start).drop("fetched")
+
+    def around(self, candles: DataFrame) -> DataFrame:
+        """The stored candles in the periods and the span of time that `candles` fall into."""
+        return self._table.around(candles).drop("fetched")
+
+    def coverage(self) -> DataFrame:
+        """Each stored symbol's `bar_count`, `first_ts` and `last_ts`. No candle is read."""
+        stored = self._own_marks().where("bar_count > 0")
+        return stored.select("symbol", "bar_count", "first_ts", "last_ts")
 
-    def since(self, start: datetime | None) -> DataFrame:
-        """The candles from `start` on, read from those months alone; none without a start."""
-        return self._corrected(lambda table: table.since(start)).drop("fetched")
+    def last_times(self) -> DataFrame:
+        """Each symbol's latest stored or archived time, as `last_ts`. No candle is read."""
+        latest = F.greatest("last_ts", "archived_until").alias("last_ts")
+        return self._own_marks().select("symbol", latest)
+
+    def continue_after(self, archive: DataFrame) -> None:
+        """Let all updates from now on start after `archive`, candles that are kept elsewhere."""
+        self._marks.note_archive(self._labelled(archive))
 
     def replace(self, candles: DataFrame) -> DataFrame:
-        """Make `candles` the whole store, in a new folder, and return them as written."""
-        with self.versions.next_path() as folder:
-            self._table("candles", folder).append(_as_stored(candles), KEY)
-        return self.read()
+        """Make `candles` the whole store, and return them as written."""
+
+        def write() -> DataFrame:
+            self._table.replace(_as_stored(candles))
+            return self._labelled(self.read())
+
+        return self._marks.keep_current(write, replaced=self.interval).drop("bar_interval")
 
     def append(self, candles: DataFrame) -> None:
-        """Add candles that are known not to be stored yet."""
-        self._table("candles").append(_as_stored(candles), KEY)
+        """Add candles that are known not to be stored yet. Stage them first if they are costly."""
+
+        def write() -> DataFrame:
+            self._table.append(_as_stored(candles))
+            return self._labelled(candles)
+
+        self._marks.keep_current(write)
 
     def append_missing(self, candles: DataFrame) -> DataFrame:
         """Add and return the candles whose key is not stored."""
-        table = self._table("candles")
-        offered = stage(candles) if table.exists() else candles
-        return table.append_missing(_as_stored(offered), KEY).drop("fetched")
+        if not self.exists():
+            return self.replace(candles)
+        offered = _as_stored(stage(candles))
+
+        def write() -> DataFrame:
+            return self._labelled(self._table.append_missing(offered, KEY))
+
+        return self._marks.keep_current(write).select(*KEY, *NUMBERS)
 
     def upsert(self, candles: DataFrame) -> DataFrame:
         """Insert fetched candles and replace stored ones, unless those were fetched later.
 
         Returns the keys written, each with its `outcome`: `inserted`, `updated`, or `kept` if
-        the numbers are the same.
+        the numbers are the same. Even then the later fetch is noted, since a page from in between
+        may still arrive, and must not win.
         """
         if not self.exists():
-            self.append(candles)
-            return self.read().select(*KEY, F.lit("inserted").alias("outcome"))
+            return self.replace(candles).select(*KEY, F.lit("inserted").alias("outcome"))
 
         candles = stage(candles)
-        stored = self._corrected(lambda table: table.around(candles))
+        stored = self._table.around(candles)
         stored = stored.select(*KEY, F.struct(*NUMBERS, "fetched").alias("stored"))
         is_same = all_of(F.col(name).eqNullSafe(F.col(f"stored.{name}")) for name in NUMBERS)
         outcome = F.when(F.isnull("stored"), "inserted").when(is_same, "kept").otherwise("updated")
@@ -81,25 +146,31 @@ class CandleStore:
             .where("stored.fetched IS NULL OR stored.fetched < fetched")
             .select(*KEY, *NUMBERS, "fetched", outcome.alias("outcome"))
         )
+        self._table.merge(_as_stored(changes.where("outcome != 'inserted'")))
         self.append(changes.where("outcome = 'inserted'"))
-        self._table("corrections").append(_as_stored(changes.where("outcome != 'inserted'")), KEY)
         return changes.select(*KEY, "outcome")
 
     def compact(self) -> None:
-        """Rewrite the store in large files, with its corrections worked in."""
-        self.replace(self._corrected(Table.read))
+        """Rewrite the store in large files."""
+        self._table.replace(self._table.read())
+
+    def superseded_paths(self) -> list[str]:
+        """The folders that the store no longer reads. Deleting them is left to their owner."""
+        return self._table.superseded_paths() + self._marks.snapshots.superseded_paths()
+
+    def _own_marks(self) -> DataFrame:
+        return self._marks.read().where(F.col("bar_interval") == self.interval)
+
+    def _labelled(self, candles: DataFrame) -> DataFrame:
+        return candles.withColumn("bar_interval", F.lit(self.interval))
 
-    def _table(self, name: str, folder: str | None = None) -> Table:
-        return Table(self.spark, f"{folder or self.versions.current_path()}/{name}", _SCHEMA)
 
-    def _corrected(self, read: Callable[[Table], DataFrame]) -> DataFrame:
-        candles, corrections = read(self._table("candles")), self._table("corrections")
-        if not corrections.exists():
-            return candles
-        latest = latest_rows(read(corrections), KEY, "fetched")
-        return candles.join(latest, list(KEY), "left_anti").unionByName(latest)
+def stored_name(interval: Column) -> Column:
+    """The `bar_interval` under which an interval is stored: a digest, unless its name is plain."""
+    digest = F.concat(F.lit("sha-"), F.sha2(interval, 256))
+    return F.when(interval.rlike(rf"\A{_PLAIN_NAME}\z"), interval).otherwise(digest)
 
 
-def _as_stored(candles: DataFrame) -> DataFrame:
+def _as_stored(candles: DataFrame, *others: Column) -> DataFrame:
     fetched = F.col("fetched") if "fetched" in candles.columns else F.lit(None).cast(_FETCHED)
-    return candles.select(*KEY, *NUMBERS, fetched.alias("fetched"))
+    return candles.select(*KEY, *NUMBERS, fetched.alias("fetched"), *others)

@@ -1,24 +1,35 @@
-"""Append-only Parquet tables, partitioned so that a job reads only what its rows can touch."""
+"""Partitioned Parquet tables, of which a job lists and reads only what its rows can touch."""
 
-from collections.abc import Sequence
-from dataclasses import dataclass
+from collections.abc import Collection, Iterable, Sequence
+from dataclasses import dataclass, replace
 from datetime import datetime
+from itertools import groupby
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from chandlery.functions.columns import Columns, any_of
-from chandlery.functions.times import instant, month_of, within
-from chandlery.scratch import hadoop_path
+from chandlery.functions.columns import Columns
+from chandlery.functions.times import day_of, month_of, within
+from chandlery.operators.joins import stacked
+from chandlery.schema import KEY
+from chandlery.scratch import stage
 from chandlery.session import small_frame
+from chandlery.sources.folders import Names, any_matching, is_finished, mark_finished, matching
+
+PERIODS = {"month": month_of, "day": day_of}
+
+# How Spark names the folder of a null value.
+_NULL_FOLDER = "__HIVE_DEFAULT_PARTITION__"
+_REVISION = "revision"
 
 
 @dataclass(frozen=True)
 class Table:
-    """A folder of plain Parquet that any engine can read. It must have one writer at a time.
+    """An append-only folder of plain Parquet. It must have one writer at a time.
 
-    It is partitioned by the `month` of the column `time`, if there is one, and with several
-    `buckets` also by a hash of the symbol. `schema` is needed to read it while it has no rows.
+    Its partitions are, from the top: the column `by`, which must hold plain names; with several
+    `buckets` a hash of the symbol; and the `period` of the column `time`, if there is one.
+    `schema` is needed to read it while it has no rows.
     """
 
     spark: SparkSession
@@ -26,78 +37,205 @@ class Table:
     schema: str | None = None
     time: str | None = "timestamp"
     buckets: int = 1
+    by: str | None = None
+    period: str = "month"
 
     def exists(self) -> bool:
         """Whether any data file has been written."""
-        file_system, data = hadoop_path(self.spark, f"{self.path}/[!_.]*")
-        return len(file_system.globStatus(data)) > 0
+        return any_matching(self.spark, self.path, "[!_.]*")
 
     def read(self) -> DataFrame:
-        """The rows written so far. Later appends do not change the returned frame."""
-        return self._scan(F.lit(True))
+        """The rows written so far. Later writes do not change the returned frame."""
+        return self._scan([self._all_partitions()])
 
-    def since(self, start: datetime | None) -> DataFrame:
-        """The rows from `start` on, or none without one."""
-        return self._scan(F.lit(False) if start is None else self._from(start))
+    def since(self, start: datetime) -> DataFrame:
+        """The rows from `start` on."""
+        later = self._scan(self._partitions_from(start))
+        return later.where(within(F.col(self.time), start, None))
 
     def around(self, rows: DataFrame) -> DataFrame:
         """The stored rows in the partitions and the span of time that `rows` fall into."""
-        time = F.col(self.time)
-        spans = self._per_bucket(rows, F.collect_set(month_of(time)), F.min(time), F.max(time))
-        return self._scan(
-            *(
-                in_bucket & F.col("month").isin(months) & within(time, first, last)
-                for in_bucket, months, first, last in spans
-            )
-        )
+        return self._spanned(self._touched(rows))
 
     def onwards(self, rows: DataFrame, start: Column | None) -> DataFrame:
-        """The stored rows of the buckets that `rows` fall into, each from its earliest `start`."""
-        starts = self._per_bucket(rows, F.min(F.lit(start)))
-        return self._scan(
-            *(own if first is None else own & self._from(first) for own, first in starts)
-        )
+        """The stored rows of the buckets that `rows` fall into, from at least their `start` on."""
+        starts = dict(rows.groupBy(self._bucket()).agg(F.min(F.lit(start))).collect())
+        later = [names for own in starts for names in self._partitions_from(starts[own], own)]
+        earliest = None if None in starts.values() else min(starts.values(), default=None)
+        return self._scan(later).where(within(F.col(self.time), earliest, None))
 
     def append(self, rows: DataFrame, order: Sequence[str] = ()) -> None:
         """Add rows, in files of even size that are sorted by `order`."""
-        partitions = self._partitions()
-        laid_out = rows.withColumns(partitions).hint("rebalance", *partitions)
-        if order:
-            laid_out = laid_out.sortWithinPartitions(*partitions, *order)
-        laid_out.write.mode("append").partitionBy(*partitions).parquet(self.path)
+        self._write(rows, order)
 
     def append_missing(self, rows: DataFrame, key: Sequence[str]) -> DataFrame:
         """Add and return the rows whose key is not stored, which makes a job safe to repeat.
 
         `rows` is read more than once, so stage it first if it is costly to compute.
         """
-        if self.exists():
-            stored = self.read() if self.time is None else self.around(rows)
-            rows = rows.join(stored, list(key), "left_anti")
-        self.append(rows, key)
+        touched = self._touched(rows) if self.exists() else {}
+        if touched:
+            stored = replace(self, schema=rows.schema.toNullable().toDDL())._spanned(touched)
+            rows = rows.join(stored, list(key), "left_anti").select(rows.columns)
+        self._write(rows, key, **self._open_folders(touched))
         return rows
 
-    def _partitions(self) -> Columns:
-        by_bucket = {"bucket": self._bucket()} if self.buckets > 1 else {}
-        return by_bucket | ({} if self.time is None else {"month": month_of(F.col(self.time))})
+    def _columns(self) -> Columns:
+        columns = {} if self.by is None else {self.by: F.col(self.by)}
+        if self.buckets > 1:
+            columns["bucket"] = self._bucket()
+        if self.time is not None:
+            columns[self.period] = PERIODS[self.period](F.col(self.time))
+        return columns
 
     def _bucket(self) -> Column:
-        return F.pmod(F.hash("symbol"), F.lit(self.buckets)) if self.buckets > 1 else F.lit(0)
+        return F.pmod(F.hash("symbol"), F.lit(self.buckets))
+
+    def _partition_of_row(self) -> Column:
+        names = [
+            F.concat(F.lit(f"{name}="), F.coalesce(value.cast("string"), F.lit(_NULL_FOLDER)))
+            for name, value in self._columns().items()
+        ]
+        return F.concat_ws("/", *names)
+
+    def _all_partitions(self, bucket: int | str = "*") -> Names:
+        return tuple(f"{name}={bucket if name == 'bucket' else '*'}" for name in self._columns())
+
+    def _partitions_from(self, start: datetime | None, bucket: int | str = "*") -> list[Names]:
+        found = matching(self.spark, self.path, *self._all_partitions(bucket))
+        if start is None:
+            return found
+        first = start.date().replace(day=1) if self.period == "month" else start.date()
+        return [names for names in found if names[-1] >= f"{self.period}={first}"]
+
+    def _touched(self, rows: DataFrame) -> dict[Names, list[datetime]]:
+        """The partitions that `rows` fall into, each with their first and last time there."""
+        if not self._columns():
+            return {(): []}
+        time = (F.lit(None) if self.time is None else F.col(self.time)).cast("timestamp_ntz")
+        span = F.array_compact(F.array(F.min(time), F.max(time)))
+        found = rows.groupBy(self._partition_of_row()).agg(span).collect()
+        return {tuple(partition.split("/")): times for partition, times in found}
+
+    def _spanned(self, touched: dict[Names, list[datetime]]) -> DataFrame:
+        stored, times = self._scan(touched), [time for span in touched.values() for time in span]
+        if not (times and all(touched.values())):
+            return stored
+        return stored.where(within(F.col(self.time), min(times), max(times)))
+
+    def _folders(self, partitions: Iterable[Names]) -> list[Names]:
+        """The folders that hold the partitions' rows."""
+        return [found for names in partitions for found in matching(self.spark, self.path, *names)]
+
+    def _open_folders(self, partitions: Collection[Names]) -> Columns:
+        """The columns that lead a new row on from its partition to the folder that takes it."""
+        return {}
+
+    def _scan(self, partitions: Iterable[Names]) -> DataFrame:
+        if self.schema is None and not self.exists():
+            raise FileNotFoundError(f"no table at {self.path}")
+        paths = [self._path_of(names) for names in self._folders(partitions)]
+        reader = self.spark.read.option("basePath", self.path)
+        if self.schema is None:
+            rows = reader.parquet(*paths) if paths else reader.parquet(self.path).limit(0)
+        elif paths:
+            rows = reader.schema(self.schema).parquet(*paths)
+        else:
+            rows = small_frame(self.spark, [], self.schema)
+        return rows.drop(*self._columns().keys() - {self.by}, *self._open_folders(()))
+
+    def _write(self, rows: DataFrame, order: Sequence[str], **inner_folders: Column) -> None:
+        folders = self._columns() | inner_folders
+        laid_out = rows.withColumns(folders).hint("rebalance", *self._columns())
+        if order:
+            laid_out = laid_out.sortWithinPartitions(*dict.fromkeys([*folders, *order]))
+        laid_out.write.mode("append").partitionBy(*folders).parquet(self.path)
+
+    def _path_of(self, names: Names) -> str:
+        return "/".join([self.path, *names])
 
-    def _per_bucket(self, rows: DataFrame, *aggregates: Column) -> list[tuple]:
-        """For each bucket of `rows`, the condition that selects it and the aggregates over it."""
-        found = rows.groupBy(self._bucket().alias("bucket")).agg(*aggregates).collect()
-        stored_in = F.col("bucket") if self.buckets > 1 else F.lit(0)
-        return [(stored_in == bucket, *values) for bucket, *values in found]
 
-    def _from(self, start: datetime) -> Column:
-        return (F.col("month") >= month_of(instant(start))) & within(F.col(self.time), start, None)
+@dataclass(frozen=True)
+class KeyedTable(Table):
+    """A table with one row per `key`, in which rows can be replaced and removed.
+
+    A change rewrites the partitions that it touches, each to a new folder `revision=<number>`, so
+    reading is a plain scan. A revision counts once it is finished, and none is overwritten: a
+    stopped change loses nothing, and readers keep what they opened. The partitions must follow from
+    the key.
+    """
+
+    key: Sequence[str] = KEY
 
-    def _scan(self, *alternatives: Column) -> DataFrame:
+    def append(self, rows: DataFrame, order: Sequence[str] = ()) -> None:
+        """Add rows whose keys are not stored. They are read twice, and sorted by key by default."""
+        touched = self._touched(rows) if self.exists() else {}
+        self._write(rows, order or self.key, **self._open_folders(touched))
+
+    def merge(self, rows: DataFrame, withdrawn: DataFrame | None = None) -> None:
+        """Take the keys of `withdrawn` out, then put `rows` in. Doing so again alters nothing."""
         if not self.exists():
-            if self.schema is None:
-                raise FileNotFoundError(f"no table at {self.path}")
-            return small_frame(self.spark, [], self.schema)
-        reader = self.spark.read if self.schema is None else self.spark.read.schema(self.schema)
-        wanted = reader.parquet(self.path).where(any_of([F.lit(False), *alternatives]))
-        return wanted.drop(*self._partitions())
+            self.append(rows)
+            return
+        changes = stage(
+            stacked(
+                rows.withColumn("is_present", F.lit(True)),
+                None if withdrawn is None else withdrawn.select(*self.key),
+            )
+        )
+        if touched := self._touched(changes):
+            unchanged = self._scan(touched).join(changes, list(self.key), "left_anti")
+            present = changes.where("is_present").drop("is_present")
+            self._rewrite(present.unionByName(unchanged), touched)
+
+    def replace(self, rows: DataFrame) -> None:
+        """Make `rows` the whole table."""
+        self._rewrite(rows, [self._all_partitions()])
+
+    def superseded_paths(self) -> list[str]:
+        """The revisions that no longer count. Deleting them is left to their owner."""
+        everything = [self._all_partitions()]
+        current = self._current(everything)
+        return [
+            self._path_of(_revision(partition, number))
+            for partition, numbers in self._revisions(everything).items()
+            for number in numbers
+            if number < current.get(partition, 0)
+        ]
+
+    def _rewrite(self, rows: DataFrame, partitions: Collection[Names]) -> None:
+        number = 1 + max(map(max, self._revisions(partitions).values()), default=0)
+        self._write(rows, self.key, revision=F.lit(number))
+        for partition in self._revisions(partitions):
+            mark_finished(self.spark, self._path_of(_revision(partition, number)))
+
+    def _revisions(self, partitions: Iterable[Names]) -> dict[Names, list[int]]:
+        found = super()._folders(_revision(partition, "*") for partition in partitions)
+        return {
+            partition: sorted(int(names[-1].partition("=")[2]) for names in folders)
+            for partition, folders in groupby(found, key=lambda names: names[:-1])
+        }
+
+    def _current(self, partitions: Iterable[Names]) -> dict[Names, int]:
+        """Each partition's last finished revision. Revision 0 is only appended to, and counts."""
+        current = {}
+        for partition, numbers in self._revisions(partitions).items():
+            for number in reversed(numbers):
+                path = self._path_of(_revision(partition, number))
+                if number == 0 or is_finished(self.spark, path):
+                    current[partition] = number
+                    break
+        return current
+
+    def _folders(self, partitions: Iterable[Names]) -> list[Names]:
+        return [_revision(*current) for current in self._current(partitions).items()]
+
+    def _open_folders(self, partitions: Collection[Names]) -> Columns:
+        current = self._current(partitions)
+        names = F.lit(["/".join(partition) for partition in current]).cast("array<string>")
+        numbers = F.map_from_arrays(names, F.lit(list(current.values())).cast("array<int>"))
+        return {_REVISION: F.zeroifnull(F.try_element_at(numbers, self._partition_of_row()))}
+
+
+def _revision(partition: Names, number: int | str) -> Names:
+    return *partition, f"{_REVISION}={number}"

@@ -18,8 +18,7 @@ from chandlery.operators.series import Series
 from chandlery.operators.strategy import INPUTS, indicator_families
 from chandlery.parameters import DEFAULT_PARAMS, StrategyParams
 from chandlery.schema import KEY, KEY_SCHEMA, NUMBERS, NUMBERS_SCHEMA
-from chandlery.sources.table import Table
-from chandlery.streaming.live_table import LiveTable
+from chandlery.sources.table import KeyedTable, Table
 from chandlery.streaming.periods import rows_of_touched_periods
 from chandlery.streaming.replay import Replay
 from chandlery.streaming.runner import LOG_BUCKETS, LiveJob, start_batches
@@ -44,22 +43,22 @@ def follow_crosses(
     """Keep the golden and death `crosses` current, withdrawing those that later rows undo."""
     spark, medium = candles.sparkSession, f"sma{params.medium}"
     schema = f"{KEY_SCHEMA}, kind string, {medium} double"
-    table = LiveTable(spark, f"{folder}/crosses", KEY, schema, time="timestamp")
+    table = KeyedTable(spark, f"{folder}/crosses", schema)
 
     def compute(bars: Series) -> DataFrame:
         columns = [medium, "cross_medium_slow"]
         return with_indicators(bars, Crosses(params.sma_rolls), columns=columns, resumable=True)
 
-    replay = Replay(spark, folder, compute, version="row_id")
     typed = coerce_numbers(candles).select("row_id", *KEY, "close")
+    replay = Replay(typed, folder, compute, version="row_id")
 
-    def write_batch(batch: DataFrame, batch_id: int) -> None:
-        revision = replay.apply(batch, batch_id)
+    def write_batch(batch: DataFrame) -> None:
+        revision = replay.apply(batch)
         outdated = None
-        if table.log.exists():
-            known = table.before(batch_id, revision.changed, F.col("changed_from"))
+        if table.exists():
+            known = table.onwards(revision.changed, F.col("changed_from"))
             outdated = lookup(known, revision.changed).where("timestamp >= changed_from")
-        table.record(batch_id, cross_markers(revision.bars, params), outdated)
+        table.merge(cross_markers(revision.bars, params), outdated)
 
     return LiveJob(start_batches(typed, write_batch, folder, every), table)
 
@@ -72,18 +71,18 @@ def follow_screen(
 ) -> LiveJob:
     """Keep a `screen` of each symbol's newest RSI, band signal and volume momentum."""
     spark, families = candles.sparkSession, indicator_families(params)
-    table = LiveTable(spark, f"{folder}/screen", ["symbol"], _SCREEN)
+    table = KeyedTable(spark, f"{folder}/screen", _SCREEN, time=None, key=["symbol"])
 
     def compute(bars: Series) -> DataFrame:
         return with_indicators(tradable(bars), *families, columns=_READINGS, resumable=True)
 
-    replay = Replay(spark, folder, compute, version="row_id")
     typed = coerce_numbers(candles).select("row_id", *KEY, *INPUTS)
+    replay = Replay(typed, folder, compute, version="row_id")
 
-    def write_batch(batch: DataFrame, batch_id: int) -> None:
-        revision = replay.apply(batch, batch_id)
+    def write_batch(batch: DataFrame) -> None:
+        revision = replay.apply(batch)
         screen = revision.newest.select(*KEY, *_READINGS, "bar_count")
-        table.record(batch_id, screen, revision.changed)
+        table.merge(screen, revision.changed)
 
     return LiveJob(start_batches(typed, write_batch, folder, every), table)
 
@@ -91,15 +90,16 @@ def follow_screen(
 def follow_daily_candles(candles: DataFrame, folder: str, every: str | None = None) -> LiveJob:
     """Keep `daily_candles` current, in which a repeated or corrected bar counts once."""
     spark, time = candles.sparkSession, F.col("timestamp")
-    table = LiveTable(spark, f"{folder}/daily_candles", ["symbol", "bar_date"], _DAILY)
-    log = Table(spark, f"{folder}/arrivals", time="day_start", buckets=LOG_BUCKETS)
+    day = ["symbol", "bar_date"]
+    table = KeyedTable(spark, f"{folder}/daily_candles", _DAILY, "bar_date", key=day)
     typed = coerce_numbers(candles).withColumn("day_start", bucket_start(time, "1d"))
+    log = Table(spark, f"{folder}/arrivals", typed.schema.toDDL(), "day_start", LOG_BUCKETS)
 
-    def write_batch(batch: DataFrame, batch_id: int) -> None:
+    def write_batch(batch: DataFrame) -> None:
         rows = rows_of_touched_periods(log, batch, ["symbol"])
         daily = resample(latest_rows(rows, KEY, "row_id"), ["1d"])
         dated = daily.select("symbol", day_of(time).alias("bar_date"), *NUMBERS, "bar_count")
-        table.record(batch_id, dated)
+        table.merge(dated)
 
     return LiveJob(start_batches(typed, write_batch, folder, every), table)
 
@@ -116,9 +116,6 @@ def follow_coverage(candles: DataFrame, folder: str, every: str | None = None) -
         last.alias("last_ts"),
         (epoch_millis(last) + 1).alias("next_start_ms"),
     )
-    table = LiveTable(candles.sparkSession, f"{folder}/coverage", ["symbol"], _COVERAGE)
-
-    def write_batch(changed: DataFrame, batch_id: int) -> None:
-        table.record(batch_id, changed)
-
-    return LiveJob(start_batches(coverage, write_batch, folder, every, "update"), table)
+    spark = candles.sparkSession
+    table = KeyedTable(spark, f"{folder}/coverage", _COVERAGE, time=None, key=["symbol"])
+    return LiveJob(start_batches(coverage, table.merge, folder, every, "update"), table)

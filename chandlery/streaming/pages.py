@@ -7,8 +7,7 @@ from chandlery.functions.times import bucket_start
 from chandlery.operators.pages import with_entries
 from chandlery.plans.loading import EVERYTHING, Selection, fetched_candles
 from chandlery.sources.store import CandleStore
-from chandlery.sources.table import Table
-from chandlery.streaming.live_table import LiveTable
+from chandlery.sources.table import KeyedTable, Table
 from chandlery.streaming.periods import rows_of_touched_periods
 from chandlery.streaming.runner import LiveJob, start_batches
 
@@ -28,10 +27,11 @@ def catch_up(
     """Upsert the candles of each batch of pages into the store, keeping progress in `folder`.
 
     The store knows which fetch each candle came from, so pages may arrive in any order or more
-    than once, and a repeated batch changes nothing.
+    than once, and a repeated batch changes nothing. A batch reads only the months of its candles,
+    and rewrites only those in which it replaces one.
     """
 
-    def write_batch(batch: DataFrame, _batch_id: int) -> None:
+    def write_batch(batch: DataFrame) -> None:
         store.upsert(fetched_candles(store, batch, selection))
 
     return LiveJob(start_batches(pages, write_batch, folder, every), store)
@@ -43,19 +43,20 @@ def follow_feed_health(pages: DataFrame, folder: str, every: str | None = None)
     A page counts once, however often and however late it lands.
     """
     spark, delivered = pages.sparkSession, F.col("delivered")
-    table = LiveTable(spark, f"{folder}/feed_health", ["hour_start"], _FEED_HEALTH)
-    log = Table(spark, f"{folder}/arrivals", time="hour_start")
+    hour = "hour_start"
+    table = KeyedTable(spark, f"{folder}/feed_health", _FEED_HEALTH, hour, key=[hour])
     outcomes = with_entries(pages.where("fetched_at IS NOT NULL")).select(
         "page_id",
-        bucket_start(F.col("fetched_at"), "1h").alias("hour_start"),
+        bucket_start(F.col("fetched_at"), "1h").alias(hour),
         F.array_size("entries").alias("delivered"),
     )
+    log = Table(spark, f"{folder}/arrivals", outcomes.schema.toDDL(), hour)
 
-    def write_batch(batch: DataFrame, batch_id: int) -> None:
+    def write_batch(batch: DataFrame) -> None:
         hours = (
             rows_of_touched_periods(log, batch)
             .distinct()
-            .groupBy("hour_start")
+            .groupBy(hour)
             .agg(
                 F.count("*").alias("page_count"),
                 F.count_if(delivered.isNull()).alias("failed_pages"),
@@ -63,6 +64,6 @@ def follow_feed_health(pages: DataFrame, folder: str, every: str | None = None)
                 F.zeroifnull(F.sum(delivered)).alias("entry_count"),
             )
         )
-        table.record(batch_id, hours)
+        table.merge(hours)
 
     return LiveJob(start_batches(outcomes, write_batch, folder, every), table)

@@ -10,7 +10,7 @@ operators as the batch jobs. Its cost follows how far back it reaches, not the h
 from collections.abc import Callable
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from chandlery.functions.times import bucket_start
@@ -22,8 +22,7 @@ from chandlery.operators.ordering import latest_rows
 from chandlery.operators.series import Series
 from chandlery.schema import KEY
 from chandlery.scratch import stage
-from chandlery.sources.table import Table
-from chandlery.streaming.live_table import LiveTable
+from chandlery.sources.table import KeyedTable, Table
 from chandlery.streaming.runner import LOG_BUCKETS
 
 
@@ -40,7 +39,7 @@ class Revision(NamedTuple):
 
 
 class Replay:
-    """The log and the resume points of one computation, kept under `folder`.
+    """The log and the resume points of one computation on `stream`, kept under `folder`.
 
     `compute` maps a `Series` to one row per bar. A row must hold the state to resume from, and
     in `context_from` the time of the earliest bar that the bars after it still look back on.
@@ -48,44 +47,50 @@ class Replay:
     """
 
     def __init__(
-        self, spark: SparkSession, folder: str, compute: Callable[[Series], DataFrame], version: str
+        self, stream: DataFrame, folder: str, compute: Callable[[Series], DataFrame], version: str
     ) -> None:
-        self._log = Table(spark, f"{folder}/arrivals", buckets=LOG_BUCKETS)
+        spark, schema = stream.sparkSession, stream.schema.toNullable().toDDL()
+        self._log = Table(spark, f"{folder}/arrivals", schema, buckets=LOG_BUCKETS)
+        no_rows = Series(small_frame(spark, [], schema), ("symbol",), "timestamp", False, version)
+        point = f"{compute(no_rows).schema.toNullable().toDDL()}, bar_date date, bar_count bigint"
         day = ["symbol", "bar_date"]
-        self._points = LiveTable(spark, f"{folder}/resume_points", day, time="bar_date")
+        self._points = KeyedTable(spark, f"{folder}/resume_points", point, "bar_date", key=day)
         self._compute = compute
         self._version = version
 
-    def apply(self, batch: DataFrame, batch_id: int) -> Revision:
-        """Take in a batch. Taking it in again gives the same revision."""
-        arrived = stage(batch)
+    def apply(self, batch: DataFrame) -> Revision:
+        """Take in a batch. Taking it in again may rewind further, but ends in the same rows."""
+        arrived, is_first = stage(batch), not self._log.exists()
         self._log.append(arrived, ["timestamp"])
         changed = arrived.groupBy("symbol").agg(F.min("timestamp").alias("changed_from"))
-        if self._points.log.exists():
+        if is_first:
+            series, resumed, stale = Series.of(arrived, version=self._version), None, None
+        else:
             changed = stage(changed)
-            points = lookup(self._known_points(changed, batch_id), changed)
+            points = lookup(self._known_points(changed), changed)
             stale = points.where("timestamp >= changed_from")
             sound = points.where("timestamp < changed_from").drop("changed_from")
             resumed = stage(latest_rows(sound, ["symbol"], "timestamp"))
             series = self._rewind(changed, resumed)
-        else:
-            series, resumed, stale = Series.of(arrived, version=self._version), None, None
 
         bars = stage(self._compute(series).drop(*CHUNK_COLUMNS))
         ends = stage(_with_bar_counts(day_ends(bars, day_bars=F.count("*")), resumed))
-        self._points.record(batch_id, ends.where("day_bars IS NOT NULL").drop("day_bars"), stale)
+        self._points.merge(ends.where("day_bars IS NOT NULL").drop("day_bars"), stale)
         return Revision(changed, bars, latest_rows(ends, ["symbol"], "timestamp"))
 
-    def _known_points(self, changed: DataFrame, batch_id: int) -> DataFrame:
+    def _known_points(self, changed: DataFrame) -> DataFrame:
         """The changed symbols' points from the last one before their change on, and maybe more.
 
         That one is mostly of the day before. Earlier days are read only for the other symbols.
         """
         day_before = F.col("changed_from") - F.expr("INTERVAL 1 DAY")
-        recent = stage(self._points.before(batch_id, changed, bucket_start(day_before, "1d")))
+        recent = stage(self._points_of(changed, bucket_start(day_before, "1d")))
         found = recent.join(changed, "symbol").where("timestamp < changed_from").select("symbol")
         others = changed.join(found, "symbol", "left_anti")
-        return recent.unionByName(self._points.before(batch_id, others, start=None))
+        return recent.unionByName(self._points_of(others, start=None))
+
+    def _points_of(self, symbols: DataFrame, start: Column | None) -> DataFrame:
+        return self._points.onwards(symbols, start).join(symbols, "symbol", "left_semi")
 
     def _rewind(self, changed: DataFrame, resumed: DataFrame) -> Series:
         """The logged rows after each symbol's point in `resumed`, going on from that point.

@@ -9,7 +9,6 @@ from pyspark.sql.streaming import StreamingQuery
 from chandlery.scratch import staging_area
 from chandlery.sources.store import CandleStore
 from chandlery.sources.table import Table
-from chandlery.streaming.live_table import LiveTable
 
 # Logs of arrivals are split by symbol into this many buckets, so a late row rereads only its own.
 LOG_BUCKETS = 8
@@ -19,7 +18,7 @@ class LiveJob(NamedTuple):
     """A running query and the table that it keeps current."""
 
     query: StreamingQuery
-    table: LiveTable | Table | CandleStore
+    table: Table | CandleStore
 
     def result(self) -> DataFrame:
         """Wait for the query to end, and read the table."""
@@ -29,7 +28,7 @@ class LiveJob(NamedTuple):
 
 def start_batches(
     stream: DataFrame,
-    write_batch: Callable[[DataFrame, int], None],
+    write_batch: Callable[[DataFrame], None],
     folder: str,
     every: str | None,
     output_mode: str = "append",
@@ -37,12 +36,12 @@ def start_batches(
     """Feed `stream` to `write_batch`, keeping the progress in `<folder>/progress`.
 
     With `every`, such as `"1 minute"`, the query polls until it is stopped. Without, it ends
-    when no input is left. After a failure the last batch comes again, with the same number.
+    when no input is left. After a failure the last batch comes again.
     """
 
-    def write_and_tidy(batch: DataFrame, batch_id: int) -> None:
+    def write_and_tidy(batch: DataFrame, _batch_id: int) -> None:
         with staging_area(stream.sparkSession):
-            write_batch(batch, batch_id)
+            write_batch(batch)
 
     trigger = {"availableNow": True} if every is None else {"processingTime": every}
     return (

@@ -6,7 +6,7 @@ from chandlery.operators.candles import tradable
 from chandlery.operators.series import Series
 from chandlery.operators.trades import accounts, holdings
 from chandlery.parameters import DEFAULT_CAPITAL
-from chandlery.streaming.live_table import LiveTable
+from chandlery.sources.table import KeyedTable
 from chandlery.streaming.replay import Replay
 from chandlery.streaming.runner import LiveJob, start_batches
 
@@ -25,18 +25,18 @@ def follow_accounts(
     Late and corrected signals rewrite the trades that follow them.
     """
     spark = signals.sparkSession
-    table = LiveTable(spark, f"{folder}/accounts", ["symbol"], _ACCOUNTS)
+    table = KeyedTable(spark, f"{folder}/accounts", _ACCOUNTS, time=None, key=["symbol"])
 
     def compute(calls: Series) -> DataFrame:
         return accounts(tradable(calls), capital).selectExpr(
             "symbol", "timestamp", *_BALANCES, "entry_ts", "realised", "timestamp AS context_from"
         )
 
-    replay = Replay(spark, folder, compute, version="signal_id")
+    replay = Replay(signals, folder, compute, version="signal_id")
 
-    def write_batch(batch: DataFrame, batch_id: int) -> None:
-        revision = replay.apply(batch, batch_id)
+    def write_batch(batch: DataFrame) -> None:
+        revision = replay.apply(batch)
         newest = holdings(revision.newest).selectExpr("symbol", "timestamp AS last_ts", *_BALANCES)
-        table.record(batch_id, newest, revision.changed)
+        table.merge(newest, revision.changed)
 
     return LiveJob(start_batches(signals, write_batch, folder, every), table)

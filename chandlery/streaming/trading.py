@@ -1,5 +1,7 @@
 """Running the strategy live, on candles in the order in which they were appended."""
 
+import math
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -12,7 +14,6 @@ from chandlery.parameters import DEFAULT_CAPITAL, DEFAULT_PARAMS, StrategyParams
 from chandlery.schema import KEY, KEY_SCHEMA
 from chandlery.scratch import stage
 from chandlery.sources.bookmark import Bookmark
-from chandlery.sources.inputs import RAW_CANDLES
 from chandlery.sources.landing import stream_candles
 from chandlery.sources.snapshots import Snapshots
 from chandlery.sources.table import Table
@@ -28,6 +29,7 @@ def trade_live(
     every: str | None = None,
     params: StrategyParams = DEFAULT_PARAMS,
     capital: float = DEFAULT_CAPITAL,
+    step_rows: int = 100_000_000,
     **source_options,
 ) -> LiveJob:
     """Trade the raw candles that land in `inbox`, and append each event to `trade_log` once.
@@ -35,45 +37,67 @@ def trade_live(
     A live decision cannot be revised, so a row counts only if its close is positive and it is
     later than all that counted before for its symbol.
 
-    Spark hands files over by age, not by `row_id`. So a batch trades all landed rows up to its own
-    highest id, and the log depends on neither the files' order nor the batches' size. A row that
-    lands only after a higher id was traded stops the job, since it would be lost unnoticed.
+    Spark hands files over by age, not by `row_id`. So streamed rows go to a log, and wait there
+    while the inbox still holds a lower id. They are then traded in ranges of about `step_rows`
+    rows, and the events depend on neither the files' order nor the size of batches and steps. A row
+    that lands only after a higher id was traded stops the job, since it would be lost unnoticed.
     """
+    row_id = F.col("row_id")
+    arriving = coerce_numbers(stream_candles(spark, inbox, **source_options))
+    arriving = arriving.select(row_id, *KEY, *INPUTS)
+    log = Table(spark, f"{folder}/arrivals", arriving.schema.toDDL(), time=None)
     events = Table(spark, f"{folder}/trade_log", _TRADE_LOG)
-    traded_ids = Table(spark, f"{folder}/traded_ids", "row_id bigint", time=None)
     marks = Snapshots(spark, f"{folder}/last_row_id")
-    row_id = F.col("row_id")
 
-    def write_batch(batch: DataFrame, _batch_id: int) -> None:
-        lowest, highest = batch.agg(F.min(row_id), F.max(row_id)).first()
-        if highest is None:
-            return
-        due = spark.read.schema(RAW_CANDLES).parquet(inbox).where(row_id <= highest)
-        if marks.exists():
-            (mark,) = marks.read().first()
-            if lowest <= mark:
-                passed = row_id.between(lowest, min(highest, mark))
-                _require_traded(batch.where(passed), traded_ids.read().where(passed))
-            if highest <= mark:
-                return
-            due = due.where(row_id > mark)
-
-        rows = stage(coerce_numbers(due).select(row_id, *KEY, *INPUTS))
+    def trade(rows: DataFrame, last_id: int) -> None:
         bookmark = Bookmark(spark, f"{folder}/bookmark", lookback(params))
         decisions = _decisions(rows, bookmark, params, capital)
-        # In this order, a stop between any two writes is made good by repeating the batch.
+        # In this order, a stop between any two writes is made good by repeating the step.
         events.append_missing(trade_log(decisions), KEY)
         bookmark.advance(decisions)
-        traded_ids.append(rows.select(row_id), ["row_id"])
-        marks.write_rows([(highest,)], "row_id bigint")
+        marks.write_rows([(last_id,)], "row_id bigint")
+
+    def write_batch(batch: DataFrame) -> None:
+        is_due = row_id > marks.read().first().row_id if marks.exists() else F.lit(True)
+        unlogged = _unlogged(stage(batch), log)
+        if missed := unlogged.where(~is_due).first():
+            raise ValueError(f"row {missed.row_id} landed after rows with higher ids were traded")
+        log.append(unlogged, ["row_id"])
+
+        landed = spark.read.schema("row_id bigint").parquet(inbox).where(is_due)
+        ready = _below_backlog(log.read().where(is_due), landed)
+        for last_id in _step_ends(ready, step_rows):
+            with staging_area(spark):
+                trade(ready.where(is_due & (row_id <= last_id)), last_id)
+            is_due = row_id > last_id
 
-    arriving = stream_candles(spark, inbox, **source_options).select(row_id)
     return LiveJob(start_batches(arriving, write_batch, folder, every), events)
 
 
-def _require_traded(ids: DataFrame, traded_ids: DataFrame) -> None:
-    if missed := ids.join(traded_ids, "row_id", "left_anti").first():
-        raise ValueError(f"row {missed.row_id} landed after rows with higher ids were traded")
+def _unlogged(batch: DataFrame, log: Table) -> DataFrame:
+    if not log.exists():
+        return batch
+    lowest, highest = batch.agg(F.min("row_id"), F.max("row_id")).first()
+    logged = log.read().where(F.col("row_id").between(lowest, highest))
+    return batch.join(logged, "row_id", "left_anti")
+
+
+def _below_backlog(waiting: DataFrame, landed_ids: DataFrame) -> DataFrame:
+    """The waiting rows below the lowest id that has landed but has not been streamed yet."""
+    (highest,) = waiting.agg(F.max("row_id")).first()
+    backlog = landed_ids.where(F.col("row_id") < highest).join(waiting, "row_id", "left_anti")
+    (lowest,) = backlog.agg(F.min("row_id")).first()
+    return waiting if lowest is None else waiting.where(F.col("row_id") < lowest)
+
+
+def _step_ends(rows: DataFrame, step_rows: int) -> list[int]:
+    """The last ids of ranges that each hold about `step_rows` of the rows."""
+    count, highest = rows.agg(F.count("*"), F.max("row_id")).first()
+    steps = math.ceil(count / step_rows)
+    if steps < 2:
+        return [highest] * steps
+    inner = rows.approxQuantile("row_id", [step / steps for step in range(1, steps)], 0.05 / steps)
+    return sorted({highest, *(min(int(end), highest) for end in inner)})
 
 
 def _decisions(

@@ -84,7 +84,11 @@ def test_reports(run, awkward_dir, line, sql):
 def test_a_store_that_was_streamed_into_can_be_compacted_and_screened(run):
     symbols = run("catch-up {landing} {store} {out}").count()
 
-    assert run("compact {store}").count() == 1
+    unused = set(run("superseded {store}").collect())
+    assert unused < set(run("compact {store}").collect())
+    assert run("adopt --source {data}/bronze_candles.parquet {store}").count() == symbols
+    bars = sum(row.bar_count for row in run("marks {store}").collect())
+    assert run("families {store} {out}-families --buckets 3").count() == bars
     assert run("screen {store} {out}").count() == symbols
     assert run("extend {store} {out}").count() == symbols
 

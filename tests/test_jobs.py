@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from chandlery.plans.backtest import run_backtest
 from chandlery.plans.maintenance import compact_raw, validate_raw
-from chandlery.plans.screener import extend_indicators
+from chandlery.plans.screener import extend_indicators, read_families, store_families
 from chandlery.queries.common import raw_candles
 from chandlery.queries.common_sql import CANDLE, STORED_BARS, events, traded
 from chandlery.queries.indicators_sql import INDICATOR_FRAME
@@ -15,7 +15,15 @@ from chandlery.sources.bookmark import Bookmark
 from chandlery.sources.snapshots import Snapshots
 from chandlery.sources.store import CandleStore
 from chandlery.sources.table import Table
-from tests.support import about, assert_matches_sql, assert_same_rows, run_sql
+from tests.support import (
+    about,
+    assert_matches_sql,
+    assert_same_rows,
+    operators_in,
+    plan_of,
+    run_sql,
+    settings,
+)
 
 
 @pytest.fixture
@@ -81,3 +89,17 @@ def test_an_indicator_table_grows_across_stops(spark, raw, awkward_dir, tmp_path
     assert extend_indicators(raw, folder).isEmpty()
     names, expected = run_sql(INDICATOR_FRAME, awkward_dir)
     assert_same_rows(Table(spark, f"{folder}/indicators").read().select(names).collect(), expected)
+
+
+def test_stored_families_join_without_a_shuffle_then_and_later(spark, raw, awkward_dir, tmp_path):
+    folder = f"{tmp_path}/it's here"
+    names, expected = run_sql(INDICATOR_FRAME, awkward_dir)
+
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": -1}):
+        for joined in (store_families(raw, folder, buckets=5), read_families(spark, folder)):
+            operators = operators_in(plan_of(joined))
+            assert (operators["SortMergeJoin"], operators["Exchange"]) == (3, 0)
+            assert_same_rows(joined.select(names).collect(), expected)
+
+    assert len(joined.inputFiles()) == 4 * 5
+    assert spark.catalog.listTables() == []

@@ -6,7 +6,13 @@ from datetime import datetime
 import pytest
 
 from chandlery.operators.candles import coerce_numbers
-from chandlery.operators.pages import entries, latest_candles, page_verdicts, parse_pages
+from chandlery.operators.pages import (
+    distinct_pages,
+    entries,
+    latest_candles,
+    page_verdicts,
+    parse_pages,
+)
 from chandlery.operators.requests import answer_requests
 from chandlery.plans import loading
 from chandlery.plans.loading import Selection
@@ -15,7 +21,7 @@ from chandlery.session import small_frame
 from chandlery.sources.inputs import FETCH_REQUESTS, PAGES, over_all_cores
 from chandlery.sources.landing import land_pages, read_pages
 from chandlery.sources.store import CandleStore
-from tests.support import bars_of, by_symbol, closes_of, hour, millis
+from tests.support import bars_of, by_symbol, closes_of, hour, millis, plan_of
 
 
 def body(hours, close="1.5") -> str:
@@ -92,15 +98,20 @@ def test_a_time_is_judged_by_its_own_spelling(spark):
     assert found["open"] == [1, None, 0, None, None, None]
 
 
-def test_a_page_that_landed_often_gives_its_entries_once_without_shuffling_them(spark, capsys):
+def test_a_page_that_landed_often_is_parsed_once_and_no_body_is_shuffled(spark, tmp_path):
     pages = pages_of(spark, ("AAA", body([0, 1, 1])), ("BBB", body([2])))
     again = pages.where("symbol = 'AAA'")
+    for delivery in (pages.union(again), again):
+        delivery.coalesce(1).write.mode("append").parquet(str(tmp_path))
 
-    found = entries(parse_pages(pages.union(again).union(again)))
-    found.explain()
+    chosen = distinct_pages(spark.read.parquet(str(tmp_path)))
+    found, candles = entries(parse_pages(chosen)), latest_candles(parse_pages(chosen))
 
+    assert [plan_of(frame).count("hashpartitioning") for frame in (found, candles)] == [0, 1]
+    assert sorted(chosen.collect()) == pages.collect()
+    assert sorted(distinct_pages(pages.union(again)).collect()) == pages.collect()
     assert hours_in(found) == {"AAA": [0, 1, 1], "BBB": [2]}
-    assert "hashpartitioning" not in capsys.readouterr().out
+    assert by_symbol(candles)["AAA"]["versions"] == [1, 2]
 
 
 def test_failed_deliveries_are_logged_and_their_page_is_set_aside_once(spark, store, caplog):
@@ -146,7 +157,7 @@ def test_overlapping_requests_store_each_wanted_candle_once(spark, tmp_path):
     "load", [loading.load_next_page, loading.backfill, loading.apply_corrections]
 )
 def test_loading_new_candles_opens_no_earlier_month(spark, store, tmp_path, load):
-    (january,) = tmp_path.glob("store/1h/*/candles/month=2026-01-01/*.parquet")
+    (january,) = tmp_path.glob("store/candles/*/month=2026-01-01/*/*.parquet")
     january.write_text("made unreadable for this test")
 
     load(store, pages_of(spark, ("AAA", body([24 * 40]))))
@@ -165,9 +176,9 @@ def test_updates_go_on_from_each_symbols_own_mark(store, five_bars_each):
 
 
 def test_archived_candles_count_for_the_marks(spark, store, five_bars_each):
-    archive = closes_of(spark, AAA=[7], CCC=[7] * 4)
+    store.continue_after(closes_of(spark, AAA=[7], CCC=[7] * 4))
 
-    added = loading.load_next_page(store, five_bars_each, archive=archive)
+    added = loading.load_next_page(store, five_bars_each)
 
     assert hours_in(added) == {"AAA": [3, 4], "BBB": [2, 3, 4], "CCC": [4]}
 

@@ -84,16 +84,20 @@ def test_live_trading_in_chunks_resumes_after_stops(spark, awkward_dir, tmp_path
     assert_matches_sql(result, streams_sql.STREAM_TRADE_LOG, awkward_dir)
 
 
-def test_a_backlog_that_landed_backwards_is_traded_in_order(spark, awkward_dir, tmp_path):
-    first, second, third = in_arrival_order(raw_candles(spark, awkward_dir), "row_id")
-    for delivery in (second, first, third):
+def test_a_backlog_that_landed_backwards_is_traded_in_bounded_steps(spark, awkward_dir, tmp_path):
+    raw = raw_candles(spark, awkward_dir)
+    for delivery in reversed(in_arrival_order(raw, "row_id")):
         landing.land_rows(delivery.coalesce(1), f"{tmp_path}/inbox")
+    step_rows = raw.count() // 3 + 1
 
     with settings(spark, {BATCH_BYTES: 1}):
-        job = trading.trade_live(spark, f"{tmp_path}/inbox", f"{tmp_path}/job")
+        job = trading.trade_live(spark, f"{tmp_path}/inbox", f"{tmp_path}/job", step_rows=step_rows)
 
     assert_matches_sql(job.result(), streams_sql.STREAM_TRADE_LOG, awkward_dir)
     assert job.query.lastProgress.batchId == 2
+    step_ends = sorted(spark.read.parquet(f"{tmp_path}/job/last_row_id/*").collect())
+    traded = [raw.where(F.col("row_id") <= end.row_id).count() for end in step_ends]
+    assert traded == pytest.approx([step_rows, 2 * step_rows, raw.count()], abs=step_rows / 10)
 
 
 def test_live_trading_ignores_a_redelivery_but_stops_at_a_missed_row(spark, awkward_dir, tmp_path):

@@ -10,8 +10,7 @@ from chandlery.schema import KEY_SCHEMA
 from chandlery.scratch import stage, stage_result, staging_area
 from chandlery.session import small_frame
 from chandlery.sources.snapshots import Snapshots
-from chandlery.sources.table import Table
-from chandlery.streaming.live_table import LiveTable
+from chandlery.sources.table import KeyedTable, Table
 from tests.support import files_read, hour
 
 SCHEMA = "name string, amount int"
@@ -67,14 +66,18 @@ def test_a_failed_write_leaves_the_snapshot_as_it_was(spark, tmp_path, rows):
 
 
 def test_the_last_change_of_a_key_counts_and_a_repeated_batch_alters_nothing(spark, tmp_path, rows):
-    table = LiveTable(spark, str(tmp_path), ["name"], SCHEMA)
-    table.record(0, rows(kept=1, changed=1, gone=1, back=1))
+    table = KeyedTable(spark, str(tmp_path), SCHEMA, time=None, key=["name"])
+    table.merge(rows(kept=1, changed=1, gone=1, back=1))
     for _ in range(2):
-        table.record(1, rows(changed=None, new=2), withdrawn=rows(changed=0, gone=0, back=0))
-    table.record(2, rows(back=3))
+        table.merge(rows(changed=None, new=2), withdrawn=rows(changed=0, gone=0, back=0))
+    table.merge(rows(back=3))
 
     expected = [("back", 3), ("changed", None), ("kept", 1), ("new", 2)]
     assert sorted(table.read().collect()) == expected
+    assert files_read(table.read()) == 1
+
+    table.merge(rows(), withdrawn=table.read())
+    assert table.read().collect() == []
 
 
 def test_an_unwritten_table_needs_a_schema(spark, tmp_path):
