@@ -7,7 +7,7 @@ from chandlery.indicators.base import Average, Indicator
 from chandlery.indicators.bollinger import Bollinger
 from chandlery.indicators.ema import Ema
 from chandlery.indicators.moving_averages import Crosses, MovingAverages
-from chandlery.indicators.neighbours import ContextStart, LaterCloses, NextBar, Tail
+from chandlery.indicators.neighbours import ContextStart, DayEnd, LaterCloses, NextBar, Tail
 from chandlery.indicators.rsi import Rsi
 from chandlery.indicators.volume_spread import VolumeSpread
 
@@ -16,6 +16,7 @@ __all__ = [
     "Bollinger",
     "ContextStart",
     "Crosses",
+    "DayEnd",
     "Ema",
     "Indicator",
     "LaterCloses",

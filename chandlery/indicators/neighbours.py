@@ -7,6 +7,7 @@ from pyspark.sql import WindowSpec
 from pyspark.sql import functions as F
 
 from chandlery.functions.columns import Columns
+from chandlery.functions.times import day_of
 from chandlery.functions.windows import so_far
 from chandlery.indicators.base import Indicator, require_at_least
 
@@ -64,6 +65,20 @@ class Tail(Indicator):
         return {"in_tail": F.col("in_tail")}
 
 
+@dataclass(frozen=True)
+class DayEnd(Indicator):
+    """`ends_day`, which marks the last bar of each day and, like `Tail`, of each chunk."""
+
+    inputs = ()
+
+    def steps(self, along: WindowSpec) -> list[Columns]:
+        day = day_of(F.col("timestamp"))
+        return [{"ends_day": ~F.lead(day).over(along).eqNullSafe(day)}]
+
+    def columns(self) -> Columns:
+        return {"ends_day": F.col("ends_day")}
+
+
 @dataclass(frozen=True)
 class ContextStart(Indicator):
     """`context_from`, when the last `bars` bars begin: what a resumed run must read again."""

@@ -52,13 +52,18 @@ class DirectionModel:
     weights: tuple[float, ...] = (0.0,) * len(FEATURES)
 
     @classmethod
-    def train(cls, examples: DataFrame) -> Self:
-        """Fit without a penalty. Unless both outcomes occur, the odds stay even."""
+    def train(cls, examples: DataFrame, most_steps: int = 1_000) -> Self:
+        """Fit without a penalty. Unless both outcomes occur, the odds stay even.
+
+        Raises `RuntimeError` if the fit has not settled within `most_steps`.
+        """
         if examples.select("went_up").distinct().count() < 2:
             return cls()
         labelled = examples.withColumn("label", F.col("went_up").cast("double"))
         assembler = VectorAssembler(inputCols=list(FEATURES), outputCol="features")
-        fit = LogisticRegression().fit(assembler.transform(labelled))
+        fit = LogisticRegression(maxIter=most_steps).fit(assembler.transform(labelled))
+        if fit.summary.totalIterations >= most_steps:
+            raise RuntimeError(f"the weights have not settled in {most_steps} steps")
         return cls(fit.intercept, tuple(fit.coefficients.toArray().tolist()))
 
     @classmethod

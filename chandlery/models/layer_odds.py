@@ -59,5 +59,5 @@ def ridge_logistic(features: np.ndarray, trials: np.ndarray, successes: np.ndarr
         size = np.abs(step).sum()
         weights -= step / max(1.0, size)
         if size < _SMALLEST_STEP:
-            break
-    return weights
+            return weights
+    raise RuntimeError(f"the weights have not settled in {_MOST_STEPS} steps")

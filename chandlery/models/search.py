@@ -160,6 +160,8 @@ def _variations(
             seen.add(params)
             number = len(tried) + len(children)
             children.append(_Candidate(number, generation, params, parent=parent.number))
+    if len(children) < count:
+        raise RuntimeError(f"generation {generation} found no {count} new sets to try")
     return children
 
 

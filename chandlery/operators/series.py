@@ -195,7 +195,7 @@ class Series:
         return rows
 
     def _padded(self, long: DataFrame, before: int, after: int) -> DataFrame:
-        """The bars of the long series, and copies labelled with the chunks that they lie next to."""
+        """The long series' bars, and copies labelled with the chunks that they lie next to."""
         number, size = F.row_number().over(self.window), F.count("*").over(whole(self.window))
         depths = {"from_start": number, "from_end": size - number + 1}
         bars = stage(self._settle(long).withColumns(depths))

@@ -181,7 +181,7 @@ def _drafted_and_corrected(
         for number, name in enumerate(work.alphas)
     }
     openings = chunks.select(*partition, *named(each_opening))
-    return drafts.where(_IS_WANTED).join(stage(openings), partition).withColumns(_corrections(work))
+    return drafts.where(_IS_WANTED).join(openings, partition).withColumns(_corrections(work))
 
 
 def _corrections(work: _SmoothColumns) -> Columns:

@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from chandlery.functions.columns import Columns, all_of, named
-from chandlery.indicators import Bollinger, Crosses, Indicator, Rsi, Tail, VolumeSpread
+from chandlery.indicators import Bollinger, Crosses, DayEnd, Indicator, Rsi, Tail, VolumeSpread
 from chandlery.operators.candles import tradable
 from chandlery.operators.indicators import with_indicators
 from chandlery.operators.series import Series
@@ -34,6 +34,7 @@ _READS = {
     "conviction": ("vsa_momentum",),
 }
 READINGS = tuple(name for names in _READS.values() for name in names)
+_IS_CROSS = "NOT cross_medium_slow <=> 0 OR cross_fast_medium != 0"
 
 
 def indicator_families(params: StrategyParams) -> tuple[Crosses, Rsi, Bollinger, VolumeSpread]:
@@ -134,13 +135,12 @@ def decisive_signals(
     A position can change only on a cross, so these few bars are enough for the trades, and all
     others are spared the way back from the smoothing pass and a second shuffle.
     """
-    is_decisive = F.expr("NOT cross_medium_slow <=> 0 OR cross_fast_medium != 0 OR in_tail")
     return strategy_signals(
         candles,
         params,
         Tail(last_bars),
         also=[*also, "in_tail"],
-        where=is_decisive,
+        where=F.expr(_IS_CROSS) | F.col("in_tail"),
         resumable=resumable,
     ).drop("in_tail")
 
@@ -161,5 +161,12 @@ def strategy_events(
     return ledger(_as_calls(series, decisive_signals(series, params)), capital)
 
 
+def daily_calls(candles: DataFrame | Series, params: StrategyParams = DEFAULT_PARAMS) -> Series:
+    """`strategy_calls` on just the crosses and each day's last bar, enough for daily accounts."""
+    series, is_wanted = Series.of(candles), F.expr(_IS_CROSS) | F.col("ends_day")
+    signals = strategy_signals(series, params, DayEnd(), also=["ends_day"], where=is_wanted)
+    return _as_calls(series, signals)
+
+
 def _as_calls(series: Series, signals: DataFrame) -> Series:
     return series.derive(signals.select(*series.partition, series.order, *CALL))

@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from chandlery.operators import correlation, screens, vsa_views
+from chandlery.operators import analogues, correlation, screens, vsa_views
 from chandlery.queries.common import stored_bars
 from chandlery.queries.indicators import sma_signals
 
@@ -47,6 +47,11 @@ def vsa_extent(spark: SparkSession, data_dir: str) -> DataFrame:
     return vsa_views.extent(recent_vsa_vectors(spark, data_dir))
 
 
+def vsa_analogues(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each symbol's five earlier stretches most like its last 60 vectors, and what came next."""
+    return analogues.closest_stretches(stored_bars(spark, data_dir))
+
+
 def vsa_density(spark: SparkSession, data_dir: str) -> DataFrame:
     """The whole market's points, counted on a grid."""
     return vsa_views.density(vsa_vector_space(spark, data_dir))

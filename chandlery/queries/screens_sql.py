@@ -120,3 +120,32 @@ SYMBOL_GROUPS = f"""
     )
     SELECT symbol, min(member) AS group_symbol, count(*) AS group_size FROM reach GROUP BY symbol
 """
+
+VSA_ANALOGUES = f"""
+    WITH RECURSIVE points AS MATERIALIZED (
+        SELECT symbol, timestamp, close, spread_z, volume_z,
+            least(greatest(close_loc, 0), 1) AS location,
+            lead(close, 24) OVER (PARTITION BY symbol ORDER BY timestamp) AS later_close,
+            row_number() OVER (PARTITION BY symbol ORDER BY timestamp DESC) AS age
+        FROM ({ROLLED_BARS}) WHERE spread_z + volume_z + close_loc IS NOT NULL
+    ), candidates AS MATERIALIZED (
+        SELECT own.symbol, own.age - pattern.age AS shift,
+            min(own.timestamp) AS start_ts, max(own.timestamp) AS end_ts,
+            sqrt(sum((own.spread_z - pattern.spread_z) ** 2 + (own.volume_z - pattern.volume_z) ** 2
+                + (own.location - pattern.location) ** 2)) AS distance,
+            max(own.later_close / own.close - 1)
+                FILTER (pattern.age = 1 AND own.close > 0 AND own.later_close > 0) AS forward_return
+        FROM points AS own JOIN points AS pattern
+            ON pattern.symbol = own.symbol AND pattern.age <= 60 AND own.age >= pattern.age + 60
+        GROUP BY 1, 2 HAVING count(*) = 60
+    ), taken(symbol, shifts) AS (
+        SELECT DISTINCT symbol, []::BIGINT[] FROM candidates
+        UNION ALL
+        SELECT symbol, list_append(shifts, first(shift ORDER BY round(distance, 6), start_ts))
+        FROM taken JOIN candidates USING (symbol)
+        WHERE len(shifts) < 5 AND len([other FOR other IN shifts IF abs(other - shift) < 60]) = 0
+        GROUP BY symbol, shifts
+    )
+    SELECT taken.symbol, len(shifts)::INT AS place, start_ts, end_ts, distance, forward_return
+    FROM taken JOIN candidates ON candidates.symbol = taken.symbol AND shift = shifts[-1]
+"""

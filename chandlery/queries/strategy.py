@@ -5,11 +5,13 @@ from pyspark.sql import DataFrame, SparkSession
 from chandlery.operators import portfolio, research, statistics, sweep, trades
 from chandlery.operators.strategy import (
     FLAGS,
+    daily_calls,
     single_layer,
     strategy_calls,
     strategy_events,
     strategy_signals,
 )
+from chandlery.operators.value_at_risk import value_at_risk
 from chandlery.plans import backtest
 from chandlery.queries.common import (
     FIRST_QUARTER,
@@ -84,6 +86,11 @@ def chained_equity_curve(spark: SparkSession, data_dir: str) -> DataFrame:
     return portfolio.chained_equity(trades.accounts(strategy_calls(stored_bars(spark, data_dir))))
 
 
+def portfolio_value_at_risk(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each day's 95 percent value at risk and expected shortfall of all open positions together."""
+    return value_at_risk(trades.ledger(daily_calls(stored_bars(spark, data_dir))))
+
+
 def backtest_run_reports(spark: SparkSession, data_dir: str) -> DataFrame:
     """The summary of every requested run, each with its own symbols and capital."""
     runs = read_input(spark, data_dir, "backtest_runs")

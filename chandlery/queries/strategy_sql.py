@@ -196,3 +196,37 @@ WALK_FORWARD = f"""
     WINDOW ranking AS (PARTITION BY week_start ORDER BY round(train_pnl, 2) DESC, param_id)
     QUALIFY row_number() OVER ranking = 1
 """
+
+PORTFOLIO_VALUE_AT_RISK = f"""
+    WITH ends AS MATERIALIZED (
+        SELECT symbol, timestamp::DATE AS day, close, position, qty FROM ({_ACCOUNT})
+        QUALIFY row_number() OVER (PARTITION BY symbol, day ORDER BY timestamp DESC) = 1
+    ), returns AS (
+        SELECT now.symbol, now.day AS scenario, now.close / before.close - 1 AS change
+        FROM ends AS now JOIN ends AS before
+            ON before.symbol = now.symbol AND before.day = now.day - 1
+    ), calendar AS (
+        SELECT DISTINCT day AS bar_date FROM ends
+    ), held AS (
+        SELECT bar_date, symbol, arg_max(position * qty * close, day) AS exposure
+        FROM calendar JOIN ends ON day <= bar_date
+        GROUP BY ALL HAVING arg_max(position, day) != 0
+    ), losses AS (
+        SELECT bar_date, scenario, coalesce(-sum(exposure * change), 0) AS loss
+        FROM calendar JOIN (SELECT DISTINCT scenario FROM returns)
+            ON scenario BETWEEN bar_date - 89 AND bar_date + 1
+        LEFT JOIN held USING (bar_date) LEFT JOIN returns USING (symbol, scenario)
+        GROUP BY ALL
+    ), tails AS (
+        SELECT bar_date, loss, count(*) OVER (PARTITION BY bar_date) AS scenarios
+        FROM losses WHERE scenario <= bar_date
+        QUALIFY row_number() OVER (PARTITION BY bar_date ORDER BY loss DESC) <= ceil(scenarios / 20)
+    )
+    SELECT bar_date,
+        (SELECT count(*) FROM held WHERE held.bar_date = calendar.bar_date) AS open_positions,
+        coalesce(max(scenarios), 0) AS scenario_count,
+        min(loss) AS value_at_risk, avg(loss) AS expected_shortfall,
+        (SELECT loss FROM losses WHERE losses.bar_date = calendar.bar_date
+            AND scenario > losses.bar_date) AS next_loss
+    FROM calendar LEFT JOIN tails USING (bar_date) GROUP BY calendar.bar_date
+"""

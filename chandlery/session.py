@@ -19,6 +19,8 @@ _DEFAULTS = {
     "spark.sql.codegen.cache.maxEntries": "2000",
     # Without their stage's number in their names, equal classes are compiled only once.
     "spark.sql.codegen.useIdInClassName": "false",
+    # Every sort and window claims a page at once, which by default is up to 64 MB.
+    "spark.buffer.pageSize": "2m",
     # Rows here are small but costly, so even a small shuffle is worth spreading over all cores.
     "spark.sql.adaptive.coalescePartitions.minPartitionSize": "128k",
 }

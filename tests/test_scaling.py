@@ -72,6 +72,8 @@ def test_ids_that_lie_far_apart_are_cut_evenly(spark):
     [
         (strategy.strategy_trades, strategy_sql.STRATEGY_TRADES),
         (strategy.parameter_sweep, strategy_sql.PARAMETER_SWEEP),
+        (strategy.portfolio_value_at_risk, strategy_sql.PORTFOLIO_VALUE_AT_RISK),
+        (screens.vsa_analogues, screens_sql.VSA_ANALOGUES),
         (screens.regime_spans, screens_sql.REGIME_SPANS),
         (indicators.incremental_indicators, indicators_sql.INCREMENTAL_INDICATORS),
         (accounting.max_drawdown, accounting_sql.MAX_DRAWDOWN),
