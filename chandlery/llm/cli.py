@@ -70,6 +70,7 @@ def _filter_urls(pages: DataFrame, rules: str, block_junk: bool = False, **optio
 _OPTIONS = {
     "texts-per-language": {"type": int, "help": "most texts from which a language is learned"},
     "languages": {"required": True, "help": "folder that learn-languages wrote"},
+    "keep": {"nargs": "+", "help": "languages to keep (default: all that were learned)"},
     "min-score": {"type": float, "help": "least score that counts, from 0 to 1"},
     "shingle-words": {"type": int, "help": "words in a shingle"},
     "min-similarity": {"type": float, "help": "least Jaccard similarity that links two texts"},
@@ -94,7 +95,7 @@ _COMMANDS = {
     "filter-languages": (
         "keep the texts in a learned language",
         _writing(_filter_languages),
-        ["languages", "min-score"],
+        ["languages", "min-score", "keep"],
     ),
     "drop-copies": ("keep one row of each text", _writing(drop_copies), []),
     "drop-near-copies": (

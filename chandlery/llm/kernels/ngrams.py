@@ -2,19 +2,22 @@
 
 import sys
 from collections.abc import Iterator, Sequence
+from itertools import batched
 
 import numpy as np
 import pyarrow as pa
 
-from chandlery.llm.kernels.arrays import code_points, group_bounds, offsets_of
+from chandlery.llm.kernels.arrays import code_points, offsets_of
 from chandlery.llm.kernels.hashing import MULTIPLIER
 
 UNDETERMINED = "und"
 _ORDERS = (2, 3, 5)
-_ADDRESS_BITS, _PROBES = 21, 2
-_FILTER_BITS = 2**_ADDRESS_BITS
-# With this many n-grams, one probe in twenty is a false positive.
-CAPACITY = _FILTER_BITS // 8
+_PROBES = 2
+# With at least this many bits, fewer than one n-gram in seventy is a false positive.
+_BITS_PER_NGRAM = 16
+_LEAST_FILTER_BITS = 2**12
+# The planes, of eight languages each, whose counts a slice of texts holds at one time.
+_PLANES_AT_ONCE = 64
 _BLOCK_CHARACTERS = 2**16
 _BITS_OF_BYTE = np.unpackbits(np.arange(256, dtype=np.uint8)[:, None], axis=1, bitorder="little")
 
@@ -22,29 +25,32 @@ _BITS_OF_BYTE = np.unpackbits(np.arange(256, dtype=np.uint8)[:, None], axis=1, b
 def ngram_blocks(texts: Sequence[str]) -> Iterator[tuple[np.ndarray, np.ndarray]]:
     """The number of the text and the hash of every n-gram, a bounded block at a time.
 
-    Letters are put in lower case, and each run of anything else becomes one word boundary. A text
-    longer than a block is read as several passages.
+    Letters are put in lower case, and each run of anything else becomes one word boundary. A block
+    begins with the last symbols of the one before it, so the n-grams do not depend on its size.
     """
     is_letter = np.strings.isalpha(np.arange(sys.maxunicode + 1, dtype=np.uint32).view("U1"))
-    numbers, passages = [], []
-    for number, text in enumerate(texts):
-        for start in range(0, len(text), _BLOCK_CHARACTERS):
-            numbers.append(number)
-            passages.append(f" {text[start : start + _BLOCK_CHARACTERS].lower()} ")
-    lengths = [len(passage) for passage in passages]
-
-    for start, stop in group_bounds(lengths, _BLOCK_CHARACTERS):
-        codes = code_points("".join(passages[start:stop]))
-        letters = is_letter[codes]
-        counted = letters | np.roll(letters, 1)
-        counted[offsets_of(lengths[start:stop])[:-1]] = True
-        symbols = np.where(letters, codes, ord(" "))[counted].astype(np.uint64)
-        owners = np.repeat(numbers[start:stop], lengths[start:stop])[counted]
+    padded = [f" {text.lower()} " for text in texts]
+    joined, bounds = "".join(padded), offsets_of([len(text) for text in padded])
+    symbols, owners, follows_letter = np.empty(0, np.uint64), np.empty(0, np.int64), False
+    for start in range(0, len(joined), _BLOCK_CHARACTERS):
+        codes = code_points(joined[start : start + _BLOCK_CHARACTERS])
+        letters, begins = is_letter[codes], bounds - start
+        counted = letters | np.append(follows_letter, letters[:-1])
+        counted[begins[(begins >= 0) & (begins < len(codes))]] = True
+        numbers = np.repeat(np.arange(len(texts)), np.diff(begins.clip(0, len(codes))))
+
+        carried, follows_letter = min(len(symbols), max(_ORDERS) - 1), letters[-1]
+        new_symbols = np.where(letters, codes, ord(" "))[counted]
+        symbols = np.append(symbols[len(symbols) - carried :], new_symbols)
+        owners = np.append(owners[len(owners) - carried :], numbers[counted])
         hashes = symbols * MULTIPLIER
         for order in range(2, max(_ORDERS) + 1):
             hashes = ((hashes ^ (hashes >> 29))[:-1] + symbols[order - 1 :]) * MULTIPLIER
-            if order in _ORDERS and (inside := owners[: len(hashes)] == owners[order - 1 :]).any():
-                yield owners[order - 1 :][inside], hashes[inside]
+            if order in _ORDERS:
+                is_new = owners[: len(hashes)] == owners[order - 1 :]
+                is_new[: max(carried - order + 1, 0)] = False
+                if is_new.any():
+                    yield owners[order - 1 :][is_new], hashes[is_new]
 
 
 def count_ngrams(texts: Sequence[str]) -> Iterator[tuple[np.ndarray, np.ndarray]]:
@@ -52,52 +58,62 @@ def count_ngrams(texts: Sequence[str]) -> Iterator[tuple[np.ndarray, np.ndarray]
     return (np.unique(hashes, return_counts=True) for _, hashes in ngram_blocks(texts))
 
 
-def filter_bits(ngrams: np.ndarray) -> bytes:
-    """The Bloom filter of the n-grams."""
-    bits = np.zeros(_FILTER_BITS, bool)
-    for addresses in _addresses(ngrams):
-        bits[addresses] = True
+def filter_bits(ngrams: np.ndarray, bits_per_ngram: int = _BITS_PER_NGRAM) -> bytes:
+    """The Bloom filter of the n-grams. Its size is the power of two that they need."""
+    needed = max(len(ngrams) * bits_per_ngram, _LEAST_FILTER_BITS)
+    bits = np.zeros(1 << (needed - 1).bit_length(), bool)
+    for probe in _probes(ngrams):
+        bits[probe & (len(bits) - 1)] = True
     return np.packbits(bits).tobytes()
 
 
-def slice_filters(filters: Sequence[bytes]) -> tuple[np.ndarray, np.ndarray]:
-    """The filters side by side, eight to a row of bytes, and each one's false positive rate."""
-    slices = np.zeros(((len(filters) + 7) // 8, _FILTER_BITS), np.uint8)
-    false_rates = np.zeros(len(filters))
-    for language, packed in enumerate(filters):
-        bits = np.unpackbits(np.frombuffer(packed, np.uint8))
-        slices[language // 8] |= bits << (language % 8)
-        false_rates[language] = bits.mean() ** _PROBES
-    return slices, false_rates
+def slice_filters(filters: Sequence[bytes]) -> tuple[list[np.ndarray], np.ndarray]:
+    """The filters side by side, eight to a plane of bytes, and each one's false positive rate.
+
+    A filter that is shorter than its plane is repeated, which changes none of its answers.
+    """
+    slices, false_rates = [], []
+    for eight in batched(filters, 8):
+        slices.append(plane := np.zeros(8 * max(map(len, eight)), np.uint8))
+        for place, packed in enumerate(eight):
+            bits = np.unpackbits(np.frombuffer(packed, np.uint8))
+            plane |= np.resize(bits, len(plane)) << place
+            false_rates.append(bits.mean() ** _PROBES)
+    return slices, np.array(false_rates)
 
 
 def classify(
-    texts: pa.Array, languages: Sequence[str], slices: np.ndarray, false_rates: np.ndarray
+    texts: pa.Array, languages: Sequence[str], slices: list[np.ndarray], false_rates: np.ndarray
 ) -> pa.StructArray:
     """Per text: the language that holds the greatest share of its n-grams, and that share."""
-    totals, hits = _popcounts(texts.to_pylist(), slices)
-    hit_rates = hits[:, : len(languages)] / np.maximum(totals, 1)[:, None]
-    shares = (hit_rates - false_rates) / (1 - false_rates)
-    shares = np.column_stack([shares, np.where(totals == 0, np.inf, -np.inf)])
-    names = pa.array([*languages, UNDETERMINED]).take(shares.argmax(axis=1))
-    scores = np.where(totals == 0, 0.0, shares.max(axis=1).clip(0, 1))
-    return pa.StructArray.from_arrays([names, pa.array(scores)], ["lang_pred", "score"])
-
-
-def _addresses(ngrams: np.ndarray) -> list[np.ndarray]:
-    shifts = (64 - _ADDRESS_BITS * (probe + 1) for probe in range(_PROBES))
-    return [(ngrams >> shift).view(np.int64) & (_FILTER_BITS - 1) for shift in shifts]
-
-
-def _popcounts(texts: Sequence[str], slices: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    strings = texts.to_pylist()
+    winners, best = np.full(len(texts), len(languages)), np.full(len(texts), -np.inf)
+    for first in range(0, len(slices), _PLANES_AT_ONCE):
+        totals, hits = _popcounts(strings, slices[first : first + _PLANES_AT_ONCE])
+        by_chance = false_rates[8 * first : 8 * (first + _PLANES_AT_ONCE)]
+        hit_rates = hits[:, : len(by_chance)] / np.maximum(totals, 1)[:, None]
+        shares = (hit_rates - by_chance) / (1 - by_chance)
+        is_better = (totals > 0) & (shares.max(axis=1) > best)
+        winners[is_better] = 8 * first + shares.argmax(axis=1)[is_better]
+        best[is_better] = shares.max(axis=1)[is_better]
+    names = pa.array([*languages, UNDETERMINED]).take(winners)
+    return pa.StructArray.from_arrays([names, pa.array(best.clip(0, 1))], ["lang_pred", "score"])
+
+
+def _probes(ngrams: np.ndarray) -> list[np.ndarray]:
+    high = ngrams >> 32
+    return [high.view(np.int64), (ngrams ^ high).view(np.int64)]
+
+
+def _popcounts(texts: Sequence[str], slices: list[np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
     """Each text's number of n-grams, and for each language how many of their masks have its bit."""
     totals, hits = np.zeros(len(texts)), np.zeros((len(texts), len(slices), 8))
     for owners, ngrams in ngram_blocks(texts):
         first, stop = owners[0], owners[-1] + 1
-        addresses, rows = _addresses(ngrams), (owners - first) * 256
+        probes, rows = _probes(ngrams), (owners - first) * 256
         totals[first:stop] += np.diff(np.searchsorted(owners, np.arange(first, stop + 1)))
         for plane, masks_at in enumerate(slices):
-            masks = np.bitwise_and.reduce([masks_at[probe] for probe in addresses])
+            masks = np.bitwise_and(*(masks_at[probe & (len(masks_at) - 1)] for probe in probes))
             tally = np.bincount(rows + masks, minlength=(stop - first) * 256)
             hits[first:stop, plane] += tally.reshape(-1, 256) @ _BITS_OF_BYTE
     return totals, hits.reshape(len(texts), -1)

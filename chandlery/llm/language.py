@@ -5,7 +5,7 @@ that one probe returns the bitmask of all languages that may contain an n-gram.
 contains most of a text's n-grams wins, after the hits expected from false positives are deducted.
 """
 
-from collections.abc import Iterator
+from collections.abc import Collection, Iterator
 from dataclasses import dataclass
 from functools import partial
 from typing import Self
@@ -17,7 +17,6 @@ from pyspark.sql import functions as F
 
 from chandlery.llm.kernels.arrays import in_slices
 from chandlery.llm.kernels.ngrams import (
-    CAPACITY,
     UNDETERMINED,
     classify,
     count_ngrams,
@@ -28,8 +27,6 @@ from chandlery.operators.joins import lookup
 from chandlery.scratch import stage, staging_area
 from chandlery.session import small_frame
 
-# A filter takes 256 KB, so this bounds the model that every executor receives to 128 MB.
-MAX_LANGUAGES = 512
 # An n-gram is taken for a quotation if another language uses it this many times as often.
 _DOMINANCE = 8
 # With this resolution a sample falls short of its bound by less than a tenth.
@@ -47,8 +44,8 @@ class LanguageModel:
         """Learn from `text` and `lang`, leaving out rows without a label or without a letter.
 
         Each language is learned from at most `texts_per_language` different whole texts, chosen by
-        their hash, so copies and the order of rows change nothing. No rows give a model without
-        languages.
+        their hash, so copies and the order of rows change nothing. That also bounds the model, in
+        which an n-gram takes two to four bytes. No rows give a model without languages.
         """
         labelled = docs.where(F.col("lang").isNotNull() & has_letter()).select("lang", "text")
         with staging_area(docs.sparkSession):
@@ -92,23 +89,30 @@ def has_letter() -> Column:
 def identify_languages(docs: DataFrame, model: LanguageModel) -> DataFrame:
     """`doc_id`, `lang_pred` and `score` for every input row, from its text alone.
 
-    Null ids and repeated rows pass through, and an empty table gives no rows.
+    Null ids and repeated rows pass through. Other columns are not read, whatever their names, and
+    an empty table gives no rows.
     """
     predicted = docs.select("doc_id", model.predict(F.col("text")).alias("prediction"))
     return predicted.select("doc_id", "prediction.*")
 
 
 def keep_known_languages(
-    docs: DataFrame, model: LanguageModel, min_score: float = 0.3
+    docs: DataFrame,
+    model: LanguageModel,
+    min_score: float = 0.3,
+    keep: Collection[str] | None = None,
 ) -> DataFrame:
     """The input rows, unchanged, whose text is in one of the model's languages by `min_score`.
 
-    Null and letterless texts go. A model without languages has no ground to reject any others.
+    With `keep`, it must be one of those. Null and letterless texts go. A model without languages
+    has no ground to reject any others, unless `keep` asks for some.
     """
-    if not model.filters:
+    if not model.filters and keep is None:
         return docs.where(has_letter())
     found = model.predict(F.col("text"))
-    return docs.where((found["lang_pred"] != UNDETERMINED) & (found["score"] >= min_score))
+    language = found["lang_pred"]
+    is_wanted = F.lit(True) if keep is None else language.isin(list(keep))
+    return docs.where((language != UNDETERMINED) & is_wanted & (found["score"] >= min_score))
 
 
 def _sample(labelled: DataFrame, texts_per_language: int) -> DataFrame:
@@ -125,20 +129,17 @@ def _sample(labelled: DataFrame, texts_per_language: int) -> DataFrame:
         .groupBy("lang")
         .agg(F.coalesce(last_that_fits, F.min("level")).alias("cutoff"))
     )
-    if cutoffs.count() > MAX_LANGUAGES:
-        raise ValueError(f"a model holds at most {MAX_LANGUAGES} languages")
     chosen = lookup(drawn, cutoffs, ["lang"]).where("level <= cutoff")
     return chosen.select("lang", "text").distinct()
 
 
 def _typical_ngrams(sample: DataFrame) -> DataFrame:
-    """Each language's frequent n-grams. At most `CAPACITY` can have a share of 1/`CAPACITY`."""
+    """All of each language's n-grams, but for those that it seems to quote from another."""
     partial_counts = sample.mapInArrow(_count_batches, "lang string, ngram long, n long")
     counts = stage(partial_counts.groupBy("lang", "ngram").agg(F.sum("n").alias("n")))
     totals = counts.groupBy("lang").agg(F.sum("n").alias("total"))
     shares = lookup(counts, totals, ["lang"]).withColumn("share", F.expr("n / total"))
-    frequent = shares.where(F.col("share") * CAPACITY >= 1)
-    compared = frequent.withColumn("most", F.max("share").over(Window.partitionBy("ngram")))
+    compared = shares.withColumn("most", F.max("share").over(Window.partitionBy("ngram")))
     return compared.where(F.col("share") * _DOMINANCE >= F.col("most")).select("lang", "ngram")
 
 

@@ -1,9 +1,12 @@
 import random
+import re
+from collections import Counter
 
 import numpy as np
 import pyarrow as pa
 import pytest
 
+from chandlery.llm.kernels import ngrams
 from chandlery.llm.kernels.hashing import random_table
 from chandlery.llm.kernels.ngrams import classify, filter_bits, slice_filters
 from chandlery.llm.language import LanguageModel, identify_languages, keep_known_languages
@@ -65,10 +68,11 @@ def test_the_filter_keeps_known_and_mixed_texts_and_drops_foreign_ones(spark, mo
     texts = [sample("x5", "c"), mixed, "完全に別の言語です", "zzxq qqwj", "1234", None]
 
     assert set(by_id(keep_known_languages(documents(spark, texts), model))) == {0, 1}
+    assert set(by_id(keep_known_languages(documents(spark, texts), model, keep=["x5"]))) == {0}
 
 
 def test_hits_by_chance_in_an_overfull_filter_are_deducted():
-    slices, false_rates = slice_filters([filter_bits(random_table(9, 2_000_000))])
+    slices, false_rates = slice_filters([filter_bits(random_table(9, 2_000_000), 1)])
     letters = np.random.default_rng(0).choice(list("abcdefghijklmnopqrstuvwxyzабвгдежз"), 50_000)
 
     (verdict,) = classify(pa.array(["".join(letters)]), ["full"], slices, false_rates).to_pylist()
@@ -98,3 +102,58 @@ def test_without_labels_nothing_is_identified_and_no_lettered_text_is_rejected(s
 
     assert predicted(spark, blank, ["words"]) == [("und", 0.0)]
     assert set(by_id(keep_known_languages(docs, blank))) == {0}
+
+
+def plain_ngrams(text):
+    spelled = re.sub(r"[\W\d_]+", " ", f" {text.lower()} ")
+    return [spelled[at : at + n] for n in (2, 3, 5) for at in range(len(spelled) - n + 1)]
+
+
+def hashed_ngrams(texts):
+    return Counter(pair for block in ngrams.ngram_blocks(texts) for pair in zip(*block))
+
+
+@pytest.mark.parametrize("block", [1, 2, 7, 100])
+def test_the_ngrams_do_not_depend_on_the_size_of_a_block(monkeypatch, block):
+    texts = ["", "A", f"{sample('x1', 0)}{' 1' * 99} ΟΔΟΣ, b", "7", sample("cyrillic", 0)]
+    at_once = hashed_ngrams(texts)
+
+    monkeypatch.setattr(ngrams, "_BLOCK_CHARACTERS", block)
+
+    assert hashed_ngrams(texts) == at_once
+    plain = Counter((i, ngram) for i, text in enumerate(texts) for ngram in plain_ngrams(text))
+    assert sorted((i, n) for (i, _), n in at_once.items()) == sorted(
+        (i, n) for (i, _), n in plain.items()
+    )
+
+
+def test_predictions_equal_those_of_plain_sets_of_ngrams(spark, model):
+    counts = {lang: Counter() for lang in SYLLABLES}
+    for row in labelled(spark).dropna(subset="text").collect():
+        counts[row.lang].update(plain_ngrams(row.text))
+    totals = {lang: own.total() for lang, own in counts.items()}
+
+    def is_typical(ngram, lang):
+        shares = {each: own[ngram] / totals[each] for each, own in counts.items()}
+        return 8 * shares[lang] >= max(shares.values()) > 0
+
+    langs = list(SYLLABLES)
+    texts = [f"{sample(a, 'p', 90)} {sample(b, 'q', 30)}" for a, b in zip(langs, langs[3:] + langs)]
+    for text, found in zip(texts, predicted(spark, model, texts), strict=True):
+        own = plain_ngrams(text)
+        hits, lang = max((sum(is_typical(ngram, lang) for ngram in own), lang) for lang in langs)
+        assert found == (lang, pytest.approx(hits / len(own), abs=0.02))
+
+
+def test_any_number_of_languages_with_filters_of_any_size():
+    texts = ["".join(random.Random(n).choices("abcdefgh", k=30 + n)) for n in range(600)]
+    members = [np.concatenate([own for _, own in ngrams.ngram_blocks([t])]) for t in texts[::75]]
+    filters = [filter_bits(random_table(n, 50)) for n in range(600)]
+    filters[::75] = map(filter_bits, members)
+    filters[1] = filter_bits(random_table(1, 1_000_000))
+    slices, false_rates = slice_filters(filters)
+
+    found = classify(pa.array(texts[::75]), list(map(str, range(600))), slices, false_rates)
+
+    assert found.to_pylist() == [{"lang_pred": str(n), "score": 1} for n in range(0, 600, 75)]
+    assert false_rates.max() < 0.015
