@@ -18,6 +18,9 @@ from chandlery.operators.joins import lookup
 from chandlery.operators.ordering import with_running_totals
 from chandlery.scratch import stage
 
+# The columns that place a mixed document. Sorting by the first two gives the training order.
+PLACE = ("mix_slot", "mix_position", "mix_epoch")
+
 
 @dataclass(frozen=True)
 class Mix:
@@ -39,18 +42,20 @@ class Mix:
         )
 
     def documents(self) -> DataFrame:
-        """The input rows in the order of the schedule, once for every time that they are taken.
+        """The input rows with their `PLACE` in the schedule, once for every time they are taken.
 
-        Texts stay whole: the document at which a source's target ends is in if half of it is.
+        They come sorted, but only those columns keep the order once they are written and read.
+        Input columns of the same names are replaced. Texts stay whole: the document at which a
+        source's target ends is in if half of it is.
         """
         turns = self.pieces.groupBy("document", "epoch", "size").agg(
             F.sum("words").alias("words"), F.min(F.struct("slot", "position")).alias("begins")
         )
-        taken = stage(turns.where("2 * words >= size").select("document", "begins.*"))
-        rows = self.docs.select(document_key("source").alias("document"), whole_row())
-        place = ["slot", "position"]
-        in_ranges = rows.join(taken, "document").repartitionByRange(*place)
-        return in_ranges.dropDuplicates(place).sortWithinPartitions(*place).select("row.*")
+        taken = turns.where("2 * words >= size").select("document", "begins.*", "epoch")
+        rows = self.docs.drop(*PLACE).select(document_key("source").alias("document"), whole_row())
+        placed, order = rows.join(stage(taken.toDF("document", *PLACE)), "document"), PLACE[:2]
+        once_each = placed.repartitionByRange(*order).dropDuplicates(order)
+        return once_each.sortWithinPartitions(*order).select("row.*", *PLACE)
 
 
 def cycled_weights(docs: DataFrame, cycle: Sequence[float]) -> DataFrame:
@@ -77,7 +82,8 @@ def mix_sources(
 
     Null is a source like any other, and a source without a positive weight has target 0. A null or
     empty text has size 0 and is never taken. A long text spans several blocks. Rows equal in id
-    (null included), text and source are one document. An empty table gives an empty mix.
+    (null included), text and source are one document. Other columns only travel along, whatever
+    their names. An empty table gives an empty mix.
     """
     # In a struct, a null source joins like any other.
     origin = F.struct("source").alias("origin")

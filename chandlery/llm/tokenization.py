@@ -5,7 +5,7 @@ tasks.
 """
 
 import os
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from pathlib import Path
 
 import pyarrow as pa
@@ -18,6 +18,7 @@ from chandlery.llm.columns import text_or_empty
 from chandlery.llm.kernels.arrays import slice_bounds
 from chandlery.llm.kernels.piece_codec import decode_ids, encode_texts
 from chandlery.llm.kernels.piece_model import PieceModel
+from chandlery.llm.mixing import PLACE
 
 DEFAULT_MODEL = "piece_bpe_32k.model"
 # Each different word of a slice is segmented once, so larger slices do less work.
@@ -26,20 +27,23 @@ _SLICE_BYTES = 8 * 2**20
 
 def load_model(path: str | Path | None = None) -> PieceModel:
     """Read a SentencePiece model file, by default `DEFAULT_MODEL` in the folder `TOKENIZER_DIR`."""
+    if not path and "TOKENIZER_DIR" not in os.environ:
+        raise ValueError("name a model file, or set TOKENIZER_DIR to the folder of the default one")
     file = Path(path) if path else Path(os.environ["TOKENIZER_DIR"], DEFAULT_MODEL)
     return PieceModel(file.read_bytes())
 
 
-def encode(docs: DataFrame, model: PieceModel) -> DataFrame:
-    """`doc_id`, `token_ids`, `n_tokens` and `round_trips` for every input row.
+def encode(docs: DataFrame, model: PieceModel, keep: Sequence[str] = PLACE) -> DataFrame:
+    """`doc_id`, `token_ids`, `n_tokens`, `round_trips` and any columns of `keep` for every row.
 
     The ids are those that SentencePiece itself gives for the whole text, without markers for its
     start and end. `round_trips` says whether decoding them restores the text. With byte fallback
     that fails only for U+2581, which the format reserves for a space.
 
     A null text is encoded as the empty one, which has no tokens. Null ids and repeated rows pass
-    through, and an empty table gives no rows.
+    through. Other columns are not read, whatever their names, and an empty table gives no rows.
     """
+    kept = [name for name in keep if name in docs.columns]
 
     def encode_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -52,14 +56,16 @@ def encode(docs: DataFrame, model: PieceModel) -> DataFrame:
                         "token_ids": ids,
                         "n_tokens": ids.value_lengths().cast(pa.int64()),
                         "round_trips": pc.equal(decode_ids(ids, model), texts),
+                        **{name: batch[name][start:stop] for name in kept},
                     }
                 )
                 # Workers are reused, and would keep this memory through the job's other stages.
                 pa.default_memory_pool().release_unused()
 
     added = StructType.fromDDL("token_ids array<int>, n_tokens long, round_trips boolean")
-    texts = docs.select("doc_id", text_or_empty().alias("text"))
-    return texts.mapInArrow(encode_batches, StructType([texts.schema["doc_id"], *added]))
+    texts = docs.select("doc_id", text_or_empty().alias("text"), *kept)
+    doc_id, _, *others = texts.schema
+    return texts.mapInArrow(encode_batches, StructType([doc_id, *added, *others]))
 
 
 def decode(tokens: DataFrame, model: PieceModel) -> DataFrame:

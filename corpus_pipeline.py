@@ -17,13 +17,17 @@ from chandlery.llm.near_duplicates import drop_near_duplicates
 from chandlery.llm.queries import WEIGHT_CYCLE, read_documents
 from chandlery.scratch import stage_result
 
+# The setting that lists the languages to keep, such as "de,en". By default all known ones stay.
+LANGUAGES = "spark.chandlery.languages"
+
 
 def filter_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Learn the languages from the labelled documents, and drop texts that are in none of them.
+    """Learn the languages from the labelled documents, and keep the texts in the `LANGUAGES`.
 
     Null and letterless texts go. A document without a label is judged like any other.
     """
-    return keep_known_languages(docs, LanguageModel.fit(docs))
+    listed = spark.conf.get(LANGUAGES, "").replace(",", " ").split()
+    return keep_known_languages(docs, LanguageModel.fit(docs), keep=listed or None)
 
 
 def remove_exact_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -40,15 +44,16 @@ def remove_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Dat
 
 
 def mix(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Repeat or leave out documents until the sources have their weights, in training order.
+    """Repeat or leave out documents until the sources have their weights.
 
-    Null is a source of its own. Wordless texts go, and a repeated row counts once.
+    The training order is by the added `mix_slot` and `mix_position`, and `mix_epoch` tells repeats
+    apart. Null is a source of its own. Wordless texts go, and a repeated row counts once.
     """
     return mix_sources(docs, cycled_weights(docs, WEIGHT_CYCLE)).documents()
 
 
 def tokenize(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Encode every row, repeats included. A null or empty text has no tokens."""
+    """Encode every row, keeping its place in the mix. A null or empty text has no tokens."""
     return tokenization.encode(docs, tokenization.load_model())
 
 
@@ -63,6 +68,8 @@ STAGES = [
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Apply the stages to `documents`, each written to the shared scratch folder and read back."""
+    # A missing model file should stop the run now, not after four stages.
+    tokenization.load_model()
     docs = read_documents(spark, sf_dir)
     for _, function in STAGES:
         docs = stage_result(spark, partial(function, spark, docs, sf_dir))

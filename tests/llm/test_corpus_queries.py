@@ -9,8 +9,10 @@ import pytest
 
 import corpus_pipeline
 from chandlery.llm import queries, queries_sql, tokenization
+from chandlery.llm.mixing import cycled_weights, mix_sources
 from tests.llm import test_credentials, test_personal_data
 from tests.llm.corpus import by_id, documents, prose
+from tests.support import settings
 
 
 @pytest.fixture(scope="module")
@@ -101,3 +103,30 @@ def test_every_stages_decision_shows_in_the_pipelines_tokens(spark, tmp_path):
     twice_each = dict.fromkeys([1, 2, 3, 4, 14], 2)
     assert {i: n for i, n in copies.items() if sources[i] == "a"} == twice_each
     assert [n for i, n in copies.items() if sources[i] == "b"] == [1] * 4
+
+
+def test_the_training_order_survives_many_files(spark, sample_dir, monkeypatch):
+    monkeypatch.setattr(corpus_pipeline, "STAGES", corpus_pipeline.STAGES[-2:])
+    docs = queries.read_documents(spark, sample_dir)
+    pieces = mix_sources(docs, cycled_weights(docs, queries.WEIGHT_CYCLE)).pieces
+    beginnings = pieces.where("first_word = 0").orderBy("slot", "position")
+    scheduled = list(map(tuple, beginnings.select("document.doc_id", "epoch").collect()))
+    apart = {"spark.sql.adaptive.coalescePartitions.enabled": False}
+
+    with settings(spark, {"spark.sql.shuffle.partitions": 16} | apart):
+        tokens = corpus_pipeline.run(spark, sample_dir)
+
+    in_order = tokens.orderBy("mix_slot", "mix_position").select("doc_id", "mix_epoch")
+    restored = list(map(tuple, in_order.collect()))
+    assert restored == [turn for turn in scheduled if turn in set(restored)]
+    assert len(scheduled) - len(restored) <= docs.select("source").distinct().count()
+
+
+def test_the_language_stage_keeps_the_listed_languages(spark, sample_dir):
+    docs = queries.read_documents(spark, sample_dir)
+
+    with settings(spark, {corpus_pipeline.LANGUAGES: "de, fr"}):
+        kept = corpus_pipeline.filter_languages(spark, docs, sample_dir).select("lang").collect()
+
+    listed = docs.where("lang IN ('de', 'fr')").count()
+    assert sum(row.lang in ("de", "fr") for row in kept) > 0.9 * max(listed, len(kept))

@@ -11,7 +11,7 @@ from chandlery.llm.credentials import find_credentials
 from chandlery.llm.exact_duplicates import find_copies
 from chandlery.llm.fingerprints import find_edited_copies
 from chandlery.llm.language import LanguageModel, identify_languages
-from chandlery.llm.mixing import cycled_weights, mix_sources
+from chandlery.llm.mixing import PLACE, cycled_weights, mix_sources
 from chandlery.llm.near_duplicates import find_near_duplicates
 from chandlery.llm.passages import remove_repeated_passages
 from chandlery.llm.personal_data import find_personal_data, redact_personal_data
@@ -110,5 +110,6 @@ def test_a_stage_keeps_the_documented_rows_and_all_columns(spark, odd, empty, na
     result = function(spark, odd, "")
 
     assert Counter(row.doc_id for row in result.collect()) == Counter(STAGE_RESULTS[name])
-    assert result.dtypes == odd.dtypes or name == "sentencepiece"
+    added = [(column, "bigint") for column in PLACE if name == "source_mixing"]
+    assert result.dtypes == odd.dtypes + added or name == "sentencepiece"
     assert function(spark, empty, "").collect() == []
