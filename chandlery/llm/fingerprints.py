@@ -1,11 +1,9 @@
 """Document fingerprints under which few edits mean few differing digits.
 
-`kernels/edit_embedding.py` makes the fingerprints. Here they are compared, cut into bands, and used
+`kernels/edit_embedding.py` makes the fingerprints. Here they are compared, and their bands are used
 to find the documents that are within a small edit distance of each other.
 """
 
-import math
-from fractions import Fraction
 from functools import partial
 
 import pyarrow as pa
@@ -13,19 +11,20 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from chandlery.llm import stars
+from chandlery.llm.columns import text_or_empty
 from chandlery.llm.kernels.arrays import in_slices
-from chandlery.llm.kernels.edit_distance import bounded_distances, gram_sets
-from chandlery.llm.kernels.edit_embedding import DIGITS, SLICE_BYTES, embed
-from chandlery.llm.kernels.minhash import SET_TYPE
-from chandlery.llm.overlap_filter import possible_links
-from chandlery.operators.components import component_roots
-from chandlery.operators.joins import lookup
+from chandlery.llm.kernels.edit_distance import EditPool, bounded_distances
+from chandlery.llm.kernels.edit_embedding import (
+    DIGITS,
+    EMBEDDING_TYPE,
+    SLICE_BYTES,
+    embed,
+    embed_and_band,
+)
 from chandlery.scratch import stage, stage_result
 
-_BAND_DIGITS = 16
 _CHANCE_AGREEMENT = 1 / 16
-# Wider runs of characters are rarer, but the allowed edits should spoil only this share of them.
-_WIDEST_GRAM, _MOST_SPOILED = 8, 0.1
+_BLOCK_CHARACTERS = 2**20
 
 
 def fingerprint(text: Column) -> Column:
@@ -37,16 +36,12 @@ def fingerprint(text: Column) -> Column:
 
 
 def likeness(one: Column, other: Column) -> Column:
-    """The share of equal digits in two fingerprints beyond chance: from 0 for none to 1 for all."""
+    """The share of two texts that their fingerprints find alike: from 0 for none to 1 for all."""
     same = F.zip_with(F.split(one, ""), F.split(other, ""), lambda a, b: a == b)
     agreement = F.size(F.array_remove(same, False)) / DIGITS
-    return F.greatest((agreement - _CHANCE_AGREEMENT) / (1 - _CHANCE_AGREEMENT), F.lit(0.0))
-
-
-def bands(digits: Column) -> Column:
-    """The bucket keys of a fingerprint. Texts that are a few edits apart likely share one."""
-    starts = F.sequence(F.lit(1), F.lit(DIGITS), F.lit(_BAND_DIGITS))
-    return F.transform(starts, lambda at: F.xxhash64(at, F.substring(digits, at, _BAND_DIGITS)))
+    beyond_chance = F.greatest((agreement - _CHANCE_AGREEMENT) / (1 - _CHANCE_AGREEMENT), F.lit(0))
+    # Samples are drawn from both texts together, in which the common part counts only once.
+    return 2 - 2 / (1 + beyond_chance)
 
 
 def edit_distance(one: Column, other: Column, max_edit_share: float = 0.01) -> Column:
@@ -59,29 +54,18 @@ def edit_distance(one: Column, other: Column, max_edit_share: float = 0.01) -> C
     return distances(one, other)
 
 
-def compare(one: Column, other: Column, max_edit_share: float = 0.01) -> Column:
-    """The `likeness` and `edits` of two structs that each hold a `text` and its `fingerprint`.
-
-    Only a pair that shares a band is verified. `edits` is null for others, and beyond the limit.
-    """
-    is_candidate = F.arrays_overlap(bands(one["fingerprint"]), bands(other["fingerprint"]))
-    texts = (F.when(is_candidate, side["text"]) for side in (one, other))
-    return F.struct(
-        likeness(one["fingerprint"], other["fingerprint"]).alias("likeness"),
-        edit_distance(*texts, max_edit_share).alias("edits"),
-    )
-
-
 def find_edited_copies(docs: DataFrame, max_edit_share: float = 0.01) -> DataFrame:
     """`doc_id`, `fingerprint`, `component_id` and `kept` for every input row.
 
-    Two documents are linked if they share a band and their edit distance, computed on the whole
-    texts, is at most `max_edit_share` of the longer one. Each component is named by its least id,
-    which is kept. The chance of sharing a band falls with the square of the number of edits, so
-    this finds typos and small insertions. For rewritten copies use `find_near_duplicates`.
+    Documents that share a band are linked if their edit distance, computed on the whole texts, is
+    at most `max_edit_share` of the longer one. Each component is named by its least id, which is
+    kept. At 1% of scattered edits, over 95% of pairs share a band, whatever their length. That
+    falls quickly with a larger share, and for texts that only repeat a few lines. For rewritten
+    copies use `find_near_duplicates`.
 
     Null and empty texts have no links, nor have rows with a null id. Rows that share an id are one
-    document with the links of all its texts. An empty table gives no rows.
+    document with the links of all its texts. Other columns are not read, whatever their names. An
+    empty table gives no rows.
     """
     if not 0 <= max_edit_share <= 0.5:
         raise ValueError("max_edit_share must be from 0 to 0.5")
@@ -89,33 +73,11 @@ def find_edited_copies(docs: DataFrame, max_edit_share: float = 0.01) -> DataFra
 
 
 def _verdicts(docs: DataFrame, max_edit_share: float) -> DataFrame:
+    embedding = F.arrow_udf(in_slices(embed_and_band, SLICE_BYTES), EMBEDDING_TYPE)(text_or_empty())
     digest = F.unhex(F.sha2(F.nullif("text", F.lit("")), 256)).alias("digest")
-    prints = stage(docs.select("doc_id", fingerprint(F.col("text")).alias("fingerprint"), digest))
-    sketches = prints.dropna().select(
-        F.col("doc_id").alias("node"), "digest", bands(F.col("fingerprint")).alias("buckets")
-    )
-    copies, members = stars.collapse_copies(sketches)
-    candidates = stars.star_edges(members)
-    texts = stage(stars.texts_on(candidates, docs))
-    roots = component_roots(_verified(candidates, texts, max_edit_share))
-
-    unsettled = stage(stars.unsettled_members(candidates, roots))
-    late_edges = _possibly_close(lookup(texts, unsettled, ["node"]), max_edit_share)
-    links = roots.withColumnRenamed("root", "other").unionByName(copies)
-    links = links.unionByName(_verified(late_edges, texts, max_edit_share))
-    return stars.with_components(prints.drop("digest"), component_roots(links))
-
-
-def _possibly_close(texts: DataFrame, max_edit_share: float) -> DataFrame:
-    """The pairs from different groups that share enough runs of characters to be close."""
-    share = Fraction(math.ceil(max_edit_share * 10_000), 10_000)
-    width = max((w for w in range(1, _WIDEST_GRAM + 1) if w * share <= _MOST_SPOILED), default=1)
-    grams = F.arrow_udf(in_slices(partial(gram_sets, width=width)), SET_TYPE)
-    sets = stage(texts.withColumn("set", grams("text")).select("node", "group", "set.*"))
-    return possible_links(sets, (1 - width * share) / (1 + width * share))
-
-
-def _verified(edges: DataFrame, texts: DataFrame, max_edit_share: float) -> DataFrame:
-    edits = edit_distance(F.col("text"), F.col("other_text"), max_edit_share)
-    pairs = stars.with_both_ends(edges, texts, "text")
-    return pairs.where(edits.isNotNull()).select("node", "other")
+    embedded = docs.select("doc_id", digest, embedding.alias("embedding"))
+    prints = stage(embedded.select("doc_id", "digest", "embedding.*"))
+    sketches = prints.dropna().selectExpr("doc_id AS node", "digest", "buckets")
+    pool_of = partial(EditPool, max_share=max_edit_share)
+    roots = stars.linked_groups(sketches, docs, pool_of, _BLOCK_CHARACTERS)
+    return stars.with_components(prints.select("doc_id", "fingerprint"), roots)

@@ -1,66 +1,113 @@
 """Exact edit distances up to a limit, and the sets that tell which pairs cannot be within it."""
 
+import math
+from fractions import Fraction
+from functools import cached_property
+from itertools import count
+
 import numpy as np
 import pyarrow as pa
+from numpy.lib.stride_tricks import sliding_window_view
 
-from chandlery.llm.kernels.arrays import code_points
+from chandlery.llm.kernels.arrays import code_points, offsets_of
 from chandlery.llm.kernels.hashing import MULTIPLIER, scramble
-from chandlery.llm.kernels.minhash import with_parity
 
+# Wider runs of characters are rarer, but the allowed edits should spoil only this share of them.
+_WIDEST_GRAM, _MOST_SPOILED = 3, 0.1
+# The most characters that are compared at once: on one diagonal, and on all.
+_WIDEST_LOOK, _MOST_COMPARED = 4_096, 2**22
 
-def bounded_distance(one: str, other: str, limit: int) -> int | None:
-    """The edit distance if it is at most `limit` (Ukkonen, 1985).
 
-    Each further edit widens a wave that holds how far every diagonal of the table has come, so the
-    time is about the texts' length plus the square of the distance.
-    """
-    target = len(other) - len(one)
-    if abs(target) > limit:
-        return None
-    # Two different closing marks end every run of equal characters.
-    a, b = np.append(code_points(one), -1), np.append(code_points(other), -2)
-    reached = np.zeros(1, np.int64)
-    for edits in range(limit + 1):
-        diagonals = np.arange(-edits, edits + 1)
-        reached = np.minimum(reached, np.minimum(len(one), len(other) - diagonals))
-        inside = np.flatnonzero((reached >= 0) & (reached + diagonals >= 0))
-        for at in inside[a[reached[inside]] == b[(reached + diagonals)[inside]]]:
-            reached[at] += _common_prefix(a[reached[at] :], b[reached[at] + diagonals[at] :])
-        if abs(target) <= edits and reached[edits + target] == len(one):
-            return edits
-        wave = np.concatenate([[-1, -1], reached, [-1, -1]])
-        reached = np.maximum.reduce([wave[:-2], wave[1:-1] + 1, wave[2:] + 1])
-    return None
+class EditPool:
+    """Texts of which two are linked if their edit distance is at most `max_share` of the longer."""
+
+    sets_decide = False
+
+    def __init__(self, texts: pa.Array, max_share: float) -> None:
+        self._texts, self._max_share = texts.to_pylist(), max_share
+        self._lengths = np.array([len(text) for text in self._texts], np.int64)
+        self._starts = offsets_of(self._lengths)
+        codes = code_points("".join([*self._texts, " " * _WIDEST_LOOK]))
+        self._ahead = sliding_window_view(codes, _WIDEST_LOOK)
+
+        share = Fraction(math.ceil(max_share * 10_000), 10_000)
+        widths = (width for width in range(1, _WIDEST_GRAM + 1) if width * share <= _MOST_SPOILED)
+        self._width = max(widths, default=1)
+        self.threshold = (1 - self._width * share) / (1 + self._width * share)
+
+    @cached_property
+    def sets(self) -> list[np.ndarray]:
+        """Each text's `gram_set`. Those of linked texts have a similarity of `threshold`."""
+        return [gram_set(text, self._width) for text in self._texts]
+
+    def are_linked(self, ones: np.ndarray, others: np.ndarray) -> np.ndarray:
+        """For pairs of the texts' numbers."""
+        return self.distances(ones, others) >= 0
+
+    def distances(
+        self, ones: np.ndarray, others: np.ndarray, limits: np.ndarray | None = None
+    ) -> np.ndarray:
+        """Each pair's edit distance, or -1 beyond its limit (Ukkonen, 1985).
+
+        Each further edit widens a wave that holds how far every diagonal of the table has come, so
+        a pair takes about its length plus the square of its distance. All waves advance together.
+        """
+        lengths = self._lengths[ones], self._lengths[others]
+        if limits is None:
+            limits = (self._max_share * np.maximum(*lengths)).astype(np.int64)
+        found = np.full(len(ones), -1, np.int32)
+        pending = np.flatnonzero(abs(lengths[0] - lengths[1]) <= limits)
+        reached = np.zeros((len(pending), 1), np.int64)
+        for edits in count():
+            if not pending.size:
+                return found
+            diagonals = np.arange(-edits, edits + 1)
+            length, other_length = (each[pending, None] for each in lengths)
+            ends = np.minimum(length, other_length - diagonals)
+            reached = np.minimum(reached, ends)
+            cells = pair, _ = np.nonzero((reached >= np.maximum(-diagonals, 0)) & (reached < ends))
+            here = self._starts[ones[pending]][pair] + reached[cells]
+            there = self._starts[others[pending]][pair] + (reached + diagonals)[cells]
+            reached[cells] += self._equal_run(here, there, (ends - reached)[cells])
+
+            is_done = ((reached == length) & (diagonals == other_length - length)).any(axis=1)
+            found[pending[is_done]] = edits
+            goes_on = ~is_done & (limits[pending] > edits)
+            pending, wave = pending[goes_on], np.full((goes_on.sum(), 2 * edits + 5), -1)
+            wave[:, 2:-2] = reached[goes_on]
+            reached = np.maximum(wave[:, :-2], np.maximum(wave[:, 1:-1], wave[:, 2:]) + 1)
+
+    def _equal_run(self, here: np.ndarray, there: np.ndarray, most: np.ndarray) -> np.ndarray:
+        """How many characters are equal from each two places on, looking ever further ahead."""
+        run = (self._ahead[here, 0] == self._ahead[there, 0]).astype(np.int64)
+        running, width = np.flatnonzero((run > 0) & (run < most)), 2
+        while running.size:
+            width = min(8 * width, _WIDEST_LOOK, max(_MOST_COMPARED // running.size, 1))
+            one, other = (self._ahead[at[running] + run[running], :width] for at in (here, there))
+            differs = one != other
+            has_ended = differs.any(axis=1)
+            run[running] += np.where(has_ended, differs.argmax(axis=1), width)
+            running = running[~has_ended & (run[running] < most[running])]
+        return np.minimum(run, most)
 
 
 def bounded_distances(ones: pa.Array, others: pa.Array, max_share: float) -> pa.Array:
     """Each pair's distance, or null if it exceeds `max_share` of the longer or a text is null."""
-    distances = [
-        None if None in pair else bounded_distance(*pair, int(max_share * max(map(len, pair))))
-        for pair in zip(ones.to_pylist(), others.to_pylist(), strict=True)
-    ]
-    return pa.array(distances, pa.int32())
+    texts, numbers = pa.concat_arrays([ones, others]), np.arange(len(ones))
+    found = EditPool(texts.fill_null(""), max_share).distances(numbers, numbers + len(ones))
+    has_null = texts.is_null().to_numpy(zero_copy_only=False).reshape(2, -1).any(axis=0)
+    return pa.array(found, mask=has_null | (found < 0))
 
 
-def gram_sets(texts: pa.Array, width: int) -> pa.StructArray:
-    """Per text, one hash for each run of `width` characters, with repeated runs numbered apart.
+def gram_set(text: str, width: int) -> np.ndarray:
+    """One hash for each run of `width` characters, with repeated runs numbered apart.
 
     An edit then removes at most `width` members of a set.
     """
-    sets = []
-    for text in texts.to_pylist():
-        codes = np.pad(code_points(text) + 1, width - 1)
-        hashes = np.zeros(len(codes) - width + 1, np.uint64)
-        for place in range(width):
-            hashes = (hashes + codes[place : place + len(hashes)]) * MULTIPLIER
-        hashes.sort()
-        repeats = np.arange(len(hashes)) - hashes.searchsorted(hashes)
-        sets.append(scramble(hashes ^ scramble(repeats)))
-    return with_parity(sets)
-
-
-def _common_prefix(a: np.ndarray, b: np.ndarray) -> int:
-    width, most = 8, min(len(a), len(b))
-    while not (differs := a[: min(width, most)] != b[: min(width, most)]).any():
-        width *= 4
-    return int(differs.argmax())
+    codes = np.pad(code_points(text) + 1, width - 1)
+    hashes = np.zeros(len(codes) - width + 1, np.uint64)
+    for place in range(width):
+        hashes = (hashes + codes[place : place + len(hashes)]) * MULTIPLIER
+    hashes.sort()
+    repeats = np.arange(len(hashes)) - hashes.searchsorted(hashes)
+    return scramble(hashes ^ scramble(repeats))

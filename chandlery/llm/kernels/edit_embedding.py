@@ -4,101 +4,95 @@ A walk writes out the character that it stands on, and a coin that depends on th
 character says whether it moves on. All texts share the coins, so two walks that an edit has put out
 of step drift until they meet, and then stay together (Chakraborty, Goldenberg and Koucký, 2016).
 Sampled places of the outputs then estimate their Hamming distance (Zhang and Zhang, 2017).
+
+Over many edits two walks drift too far to meet again, so one walk cannot serve a long text. Here a
+walk starts at every character, and a sample names a start and a step. The start is the one whose
+first characters have the sample's least hash, on which similar texts agree wherever it stands. Only
+the sampled walks are run.
 """
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 
-from chandlery.llm.kernels.arrays import code_points
+from chandlery.llm.kernels.arrays import code_points, offsets_of, rows_as_lists
 from chandlery.llm.kernels.hashing import MULTIPLIER, random_table, scramble
-
-_WALKS, _SAMPLES = 4, 64
-DIGITS = _WALKS * _SAMPLES
-# Single characters of unrelated texts agree so often that bands would collide by chance.
-_SAMPLED_CHARACTERS = 4
-# A group takes as many steps as its longest text has characters, so large slices are cheaper.
-SLICE_BYTES = 64 * 2**20
-_GROUP_CHARACTERS = 2**21
-# Enough jumps for a sample to pass the end of any text.
-_JUMPS = 64
+from chandlery.llm.kernels.minhash import BINS, least_in_bins, signatures
+
+DIGITS = BINS
+EMBEDDING_TYPE = "struct<fingerprint: string, buckets: array<long>>"
+SLICE_BYTES = 2**19
+_START_CHARACTERS = 12
+_LONGEST_WALK = 64
+_BAND_SAMPLES = 7
+_MULTIPLIER = np.uint32(MULTIPLIER >> 32)
+_PLACE_BITS = np.uint64(2**32 - 1)
 _HEX_DIGITS = np.frombuffer(b"0123456789abcdef", np.uint8)
 
 
 def embed(texts: pa.Array) -> pa.Array:
-    """Each text's fingerprint. Texts of similar length walk together."""
-    lengths = np.maximum(pc.utf8_length(texts).to_numpy(), 1)
-    waiting = np.argsort(-lengths)
-    departures, jumps = departure_table(), _sample_jumps()
-    digits = np.empty((len(texts), DIGITS), np.uint8)
-    while len(waiting):
-        longest = lengths[waiting[0]]
-        group, waiting = np.split(waiting, [max(1, _GROUP_CHARACTERS // longest)])
-        codes = np.zeros((len(group), longest), np.uint32)
-        for row, text in zip(codes, texts.take(group).to_pylist(), strict=True):
-            row[: len(text)] = code_points(text) + 1
-        digits[group] = _sampled_digits(codes, lengths[group], stays(codes, departures), jumps)
-    return pa.array(_HEX_DIGITS[digits].view(f"S{DIGITS}").ravel()).cast(pa.string())
+    """Each text's fingerprint: four bits of each of its samples."""
+    return _digits(samples(texts))
 
 
-def coins() -> np.ndarray:
-    """Whether a walk moves on, by the class of its character and by its step modulo 256."""
-    return random_table(3, 256, 256) & 1 == 1
+def embed_and_band(texts: pa.Array) -> pa.StructArray:
+    """Each text's fingerprint, and a bucket key for each band of its samples."""
+    sampled, bands = samples(texts), DIGITS // _BAND_SAMPLES
+    banded = sampled[:, : bands * _BAND_SAMPLES].reshape(len(texts), _BAND_SAMPLES, bands)
+    buckets = rows_as_lists(banded.sum(axis=1).view(np.int64))
+    return pa.StructArray.from_arrays([_digits(sampled), buckets], ["fingerprint", "buckets"])
+
 
+def samples(texts: pa.Array) -> np.ndarray:
+    """By text and sample, a hash of the walk's start and of what it writes at the sampled step."""
+    # Each text lies between margins of zeros, wide enough to start in and never to walk out of.
+    strings = texts.to_pylist()
+    lengths = [len(text) + _START_CHARACTERS for text in strings]
+    offsets = offsets_of([length + _LONGEST_WALK for length in lengths])
+    codes = np.zeros(offsets[-1], np.uint32)
+    for offset, length, text in zip(offsets, lengths, strings):
+        codes[offset + _START_CHARACTERS : offset + length] = code_points(text) + 1
 
-def departure_table() -> np.ndarray:
-    """By class and step of arrival, the step at which a walk reaches the next character."""
-    moves, stay, is_held = coins(), np.ones((256, 256), np.uint8), np.ones((256, 256), bool)
-    while (is_held := is_held & ~moves).any():
-        stay += is_held
-        moves = np.roll(moves, -1, axis=1)
-    return (stay + np.arange(256, dtype=np.uint8)).ravel()
+    ranked = _start_hashes(codes).astype(np.uint64) << 32
+    ranked |= np.arange(len(ranked), dtype=np.uint64)
+    chosen = signatures([least_in_bins(ranked[at : at + n]) for at, n in zip(offsets, lengths)])
+    starts = np.ascontiguousarray((chosen & _PLACE_BITS).T, np.intp)
+    written = codes[walk(character_classes(codes), starts, sampled_steps())].T
+    return scramble((chosen & ~_PLACE_BITS | written) ^ random_table(5, DIGITS))
+
+
+def coins() -> np.ndarray:
+    """Whether a walk moves on, by its step and by the class of its character."""
+    return random_table(3, _LONGEST_WALK, 256) & 1 == 1
 
 
 def character_classes(codes: np.ndarray) -> np.ndarray:
-    """For each walk its own class of every character, in the high byte of 16 bits."""
-    hashes = np.multiply(codes, MULTIPLIER, order="C")
-    hashes &= np.uint64(0xFF00_FF00_FF00_FF00)
-    return hashes.view(np.uint16).reshape(*codes.shape, _WALKS)
-
-
-def stays(codes: np.ndarray, departures: np.ndarray) -> np.ndarray:
-    """By walk, text and position, the number of steps spent on that character."""
-    texts, width = codes.shape
-    classes = character_classes(codes.T).reshape(width, -1)
-    arrivals = np.zeros((width + 1, texts * _WALKS), np.uint8)
-    for standing, arrival, departure in zip(classes, arrivals[:-1], arrivals[1:], strict=True):
-        departures.take(standing | arrival, out=departure, mode="wrap")
-    return np.diff(arrivals, axis=0).reshape(width, texts, _WALKS).T
-
-
-def _sample_jumps() -> np.ndarray:
-    """By walk and sample, the steps that a reservoir of one would pick up.
-
-    The last of them within a walk is uniform over the whole walk, and is mostly the same step for
-    walks of nearly the same length. So no text has to be padded or cut to a common length.
-    """
-    chances = ((random_table(4, _JUMPS, _WALKS, _SAMPLES) >> 11) + 1) / 2.0**53
-    jumps = np.zeros_like(chances)
-    for jump in range(1, _JUMPS):
-        jumps[jump] = np.minimum(np.floor((jumps[jump - 1] + 1) / chances[jump]), 2.0**52)
-    return np.ascontiguousarray(np.moveaxis(jumps, 0, -1), np.int64)
-
-
-def _sampled_digits(
-    codes: np.ndarray, lengths: np.ndarray, walks: np.ndarray, jumps: np.ndarray
-) -> np.ndarray:
-    """Four hashed bits of the last characters that each walk had written at each sampled step."""
-    inside = np.arange(codes.shape[1]) < lengths[:, None]
-    samples = []
-    for walk, walk_jumps in zip(walks, jumps, strict=True):
-        leaves_at = np.multiply(walk, inside, order="C").cumsum(dtype=np.int64)
-        ends = leaves_at.reshape(codes.shape)[:, -1]
-        durations = np.diff(ends, prepend=0)
-        steps = np.column_stack([own[own.searchsorted(durations) - 1] for own in walk_jumps])
-        cells = leaves_at.searchsorted((ends - durations)[:, None] + steps, "right")
-        written, places = scramble(steps), cells % codes.shape[1]
-        for back in range(_SAMPLED_CHARACTERS):
-            written = written * MULTIPLIER + codes.take(cells - np.minimum(places, back))
-        samples.append(written)
-    return scramble(np.hstack(samples) ^ random_table(5, DIGITS)) & 15
+    """A hash of each character in one byte."""
+    return (codes * _MULTIPLIER >> 24).astype(np.uint8)
+
+
+def sampled_steps() -> np.ndarray:
+    """The step at which each sample looks, rising evenly to the longest walk."""
+    return np.arange(DIGITS) * _LONGEST_WALK // DIGITS + 1
+
+
+def walk(classes: np.ndarray, starts: np.ndarray, steps: np.ndarray) -> np.ndarray:
+    """Where the walks from each row of `starts` stand after that row's `steps`, which ascend."""
+    places = starts.copy()
+    for step, moves in enumerate(coins()):
+        going = places[steps.searchsorted(step, "right") :]
+        going += moves.take(classes.take(going))
+    return places
+
+
+def _start_hashes(codes: np.ndarray) -> np.ndarray:
+    """For each place a hash of its `_START_CHARACTERS`, put together from three runs of four."""
+    hashes = codes * _MULTIPLIER
+    for width in (1, 2):
+        hashes = ((hashes ^ (hashes >> 15))[:-width] * _MULTIPLIER + hashes[width:]) * _MULTIPLIER
+    hashes ^= hashes >> 15
+    return ((hashes[:-8] * _MULTIPLIER + hashes[4:-4]) * _MULTIPLIER + hashes[8:]) * _MULTIPLIER
+
+
+def _digits(sampled: np.ndarray) -> pa.Array:
+    digits = np.ascontiguousarray(_HEX_DIGITS[sampled & 15])
+    return pa.array(digits.view(f"S{DIGITS}").ravel()).cast(pa.string())

@@ -5,6 +5,8 @@ Each shingle is hashed once. The top bits of the hash choose a bin, and a bin ke
 of all bins (Shrivastava, "Optimal Densification for Fast and Accurate Minwise Hashing", 2017).
 """
 
+from fractions import Fraction
+
 import numpy as np
 import pyarrow as pa
 import xxhash
@@ -14,8 +16,6 @@ from chandlery.llm.kernels.hashing import MULTIPLIER, random_table, scramble
 
 _BIN_BITS = 8
 BINS = 2**_BIN_BITS
-PARITY_WORDS = 16
-SET_TYPE = "struct<shingles: array<long>, parity: array<long>>"
 SKETCH_TYPE = "struct<n_shingles: long, digest: binary, buckets: array<long>>"
 _MISS_CHANCE = 1e-5
 
@@ -37,6 +37,14 @@ def shingle_hashes(text: bytes, shingle_words: int) -> np.ndarray:
     return np.concatenate([hashes[:1], hashes[1:][hashes[1:] != hashes[:-1]]])
 
 
+def least_in_bins(hashes: np.ndarray) -> np.ndarray:
+    """Each filled bin's least hash: a sorted set with the signature of all the hashes."""
+    bins = (hashes >> (64 - _BIN_BITS)).view(np.int64)
+    least = np.full(BINS, np.iinfo(np.uint64).max, np.uint64)
+    np.minimum.at(least, bins, hashes)
+    return least[least <= hashes.max()]
+
+
 def signatures(sets: list[np.ndarray]) -> np.ndarray:
     """A row of `BINS` hashes per sorted set. Rows agree about as much as their sets overlap."""
     hashes = np.concatenate(sets)
@@ -49,6 +57,8 @@ def signatures(sets: list[np.ndarray]) -> np.ndarray:
 
     owner, empty = np.nonzero(~filled & filled.any(axis=1, keepdims=True))
     for donors in random_table(1, BINS, BINS).argsort(axis=0):
+        if not empty.size:
+            break
         donor = donors[empty]
         lends = filled[owner, donor]
         least[owner[lends], empty[lends]] = least[owner[lends], donor[lends]]
@@ -72,23 +82,28 @@ def sketch(texts: pa.Array, shingle_words: int, rows: int) -> pa.StructArray:
     )
 
 
-def shingle_sets(texts: pa.Array, shingle_words: int) -> pa.StructArray:
-    """Each text's full set, `with_parity`."""
-    return with_parity(_sets(texts, shingle_words))
+def shingle_sets(texts: pa.Array, shingle_words: int) -> pa.ListArray:
+    """Each text's full set."""
+    sets = _sets(texts, shingle_words)
+    return list_array(np.concatenate(sets).view(np.int64), [len(shingles) for shingles in sets])
 
 
-def with_parity(sets: list[np.ndarray]) -> pa.StructArray:
-    """Each set of hashes, and a bitmap in which every member has flipped one bit."""
-    sets = [shingles.view(np.int64) for shingles in sets]
-    bits = 64 * PARITY_WORDS
-    parity = [np.packbits(np.bincount(shingles % bits, minlength=bits) & 1) for shingles in sets]
-    return pa.StructArray.from_arrays(
-        [
-            list_array(np.concatenate(sets), [len(shingles) for shingles in sets]),
-            rows_as_lists(np.stack(parity).view(np.int64)),
-        ],
-        ["shingles", "parity"],
-    )
+class ShinglePool:
+    """Texts of which two are linked if their sets have a Jaccard similarity of `threshold`."""
+
+    sets_decide = True
+
+    def __init__(self, texts: pa.Array, shingle_words: int, threshold: Fraction) -> None:
+        self.sets, self.threshold = _sets(texts, shingle_words), threshold
+
+    def are_linked(self, ones: np.ndarray, others: np.ndarray) -> np.ndarray:
+        """For pairs of the texts' numbers."""
+        return np.fromiter(map(self._is_linked, ones, others), bool)
+
+    def _is_linked(self, one: int, other: int) -> bool:
+        a, b = self.sets[one], self.sets[other]
+        common = len(np.intersect1d(a, b, assume_unique=True))
+        return common >= self.threshold * (len(a) + len(b) - common)
 
 
 def _sets(texts: pa.Array, shingle_words: int) -> list[np.ndarray]:

@@ -3,7 +3,7 @@
 1. One pass sketches every text by one-permutation hashing and cuts the sketch into bands.
 2. Documents with equal shingle sets are collapsed to one.
 3. Each band's bucket gives a star of candidate edges, which are confirmed on the full sets.
-4. Buckets that are then still divided get an exact search, so that the stars lose no link.
+4. Buckets that are then still divided get an exact search in tiles, so that the stars lose no link.
 5. The groups are the connected components of the confirmed links.
 """
 
@@ -17,12 +17,13 @@ from chandlery.llm import stars
 from chandlery.llm.bloom import sparse_lookup
 from chandlery.llm.columns import text_or_empty, whole_row
 from chandlery.llm.kernels.arrays import in_slices
-from chandlery.llm.kernels.minhash import SET_TYPE, SKETCH_TYPE, band_rows, shingle_sets, sketch
-from chandlery.llm.overlap_filter import possible_links
-from chandlery.operators.components import component_roots
+from chandlery.llm.kernels.minhash import SKETCH_TYPE, ShinglePool, band_rows, shingle_sets, sketch
+from chandlery.llm.overlap_filter import rare_shingles
 from chandlery.operators.joins import lookup
 from chandlery.scratch import stage, stage_result
 
+_BLOCK_CHARACTERS = 2**23
+
 
 def find_near_duplicates(
     docs: DataFrame, shingle_words: int = 5, min_similarity: float = 0.8
@@ -36,8 +37,8 @@ def find_near_duplicates(
     the very threshold shares no bucket with a chance of about 1 in 100,000 or less.
 
     A null or wordless text has an empty set and no links. A row with a null id has no links either,
-    and is kept. Rows that share an id are one document with the links of all its texts. An empty
-    table gives no rows.
+    and is kept. Rows that share an id are one document with the links of all its texts. Other
+    columns are not read, whatever their names. An empty table gives no rows.
     """
     if shingle_words < 1 or not 0 < min_similarity <= 1:
         raise ValueError("shingle_words must be positive, and min_similarity above 0 and at most 1")
@@ -50,7 +51,8 @@ def drop_near_duplicates(
 ) -> DataFrame:
     """The input rows that `find_near_duplicates` keeps, with all their columns.
 
-    Of several rows with the same kept id, the one with the least text stays.
+    Of several rows with the same kept id, the one with the least text stays, and then the one that
+    is least as JSON.
     """
     verdicts = find_near_duplicates(docs, shingle_words, min_similarity)
     exceptions = verdicts.groupBy("doc_id", "kept").count().where("NOT kept OR count > 1")
@@ -59,7 +61,7 @@ def drop_near_duplicates(
     repeated = stage(exceptions.where("kept AND doc_id IS NOT NULL"))
     if repeated.isEmpty():
         return plain
-    chosen = F.min_by("row", F.struct("row.text")).alias("row")
+    chosen = F.min_by("row", F.struct("row.text", F.to_json("row"))).alias("row")
     once = lookup(rows, repeated, ["doc_id"]).groupBy("doc_id").agg(chosen)
     return plain.union(once.select("row.*"))
 
@@ -69,24 +71,13 @@ def _verdicts(docs: DataFrame, shingle_words: int, threshold: Fraction) -> DataF
     sketched = F.arrow_udf(in_slices(sketcher), SKETCH_TYPE)(text_or_empty()).alias("sketch")
     sketches = stage(docs.select("doc_id", sketched).select("doc_id", "sketch.*"))
     linkable = sketches.where("n_shingles > 0 AND doc_id IS NOT NULL")
-    copies, members = stars.collapse_copies(linkable.withColumnRenamed("doc_id", "node"))
-    candidates = stars.star_edges(members)
-
-    shingler = F.arrow_udf(in_slices(partial(shingle_sets, shingle_words=shingle_words)), SET_TYPE)
-    texts = stars.texts_on(candidates, docs)
-    sets = stage(texts.withColumn("set", shingler(text_or_empty())).select("node", "set.*"))
-    roots = component_roots(_confirmed(candidates, sets, threshold))
-
-    unsettled = stage(stars.unsettled_members(candidates, roots))
-    open_sets = lookup(sets, unsettled, ["node"])
-    late_links = _confirmed(possible_links(open_sets, threshold), open_sets, threshold)
-    links = roots.withColumnRenamed("root", "other").unionByName(late_links).unionByName(copies)
-    return stars.with_components(sketches.select("doc_id", "n_shingles"), component_roots(links))
-
-
-def _confirmed(edges: DataFrame, sets: DataFrame, threshold: Fraction) -> DataFrame:
-    part, whole = threshold.as_integer_ratio()
-    common = F.size(F.array_intersect("shingles", "other_shingles")).cast("long")
-    both = F.size("shingles").cast("long") + F.size("other_shingles")
-    pairs = stars.with_both_ends(edges, sets, "shingles")
-    return pairs.where(common * (part + whole) >= both * part).select("node", "other")
+    linkable = linkable.withColumnRenamed("doc_id", "node")
+
+    def by_rare_shingles(texts: DataFrame) -> DataFrame:
+        shingler = in_slices(partial(shingle_sets, shingle_words=shingle_words))
+        shingles = F.arrow_udf(shingler, "array<long>")("text").alias("shingles")
+        return rare_shingles(stage(texts.select("node", "group", shingles)), threshold)
+
+    pool_of = partial(ShinglePool, shingle_words=shingle_words, threshold=threshold)
+    roots = stars.linked_groups(linkable, docs, pool_of, _BLOCK_CHARACTERS, by_rare_shingles)
+    return stars.with_components(sketches.select("doc_id", "n_shingles"), roots)

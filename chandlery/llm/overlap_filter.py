@@ -1,8 +1,8 @@
-"""The exact search for links that a star can miss: those between two documents unlike its hub.
+"""Narrowing the search for links that a star can miss: those between two documents unlike its hub.
 
-It uses prefix and position filters (Xiao et al., "Efficient Similarity Joins for Near Duplicate
-Detection", 2008) and a parity bitmap (Sandes et al., "Bitmap Filter", 2020). None of them can
-discard a pair that is similar enough.
+Similar sets share one of their rarest members (Chaudhuri, Ganti and Kaushik, "A Primitive Operator
+for Similarity Joins in Data Cleaning", 2006). So buckets of rare shingles lose no pair that is
+similar enough, while documents that share only a common passage fall out of them.
 """
 
 from fractions import Fraction
@@ -10,72 +10,26 @@ from fractions import Fraction
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from chandlery.functions.columns import sum_of
-from chandlery.llm.columns import quotient
 from chandlery.llm.hot_keys import HotKeys
-from chandlery.llm.kernels.minhash import PARITY_WORDS
 from chandlery.scratch import stage
 
-# A posting is tested against all seekers of its shingle, so a task takes this many times fewer.
-_POSTING_COST = 16
 
+def rare_shingles(sets: DataFrame, threshold: Fraction) -> DataFrame:
+    """Each `node` and its `group`, with the shingles that it needs as its `bucket`s.
 
-def possible_links(sets: DataFrame, threshold: Fraction) -> DataFrame:
-    """Edges that include every pair of different `group` with a Jaccard similarity of `threshold`.
-
-    `sets` has `node`, `group`, `shingles` and `parity`. Among the documents that share a rare
-    shingle, only those outside the leading group look for partners. So a cloud of variants that
-    the stars have already joined costs nothing here, whatever its size.
-    """
-    sets = sets.withColumn("size", F.size("shingles").cast("long"))
-    postings = stage(_rare_shingles(sets, threshold).join(sets.drop("shingles"), ["node", "size"]))
-    per_group = postings.groupBy("shingle", "group").agg(
-        F.count("*").alias("members"), F.min("size").alias("size"), F.max("room").alias("room")
-    )
-    per_shingle = per_group.groupBy("shingle").agg(
-        F.max_by("group", F.struct("members", "group")).alias("leader"),
-        F.sum("members").alias("count"),
-        F.min("size").alias("least_size"),
-        F.max("room").alias("most_room"),
-    )
-    per_shingle = stage(per_shingle)
-    shingles = HotKeys.among(per_shingle, "shingle", _POSTING_COST)
-    seekers = shingles.join(postings, per_shingle, by="node").where(
-        "group != leader AND room >= least_size AND size <= most_room"
-    )
-
-    # The bitmaps differ in no more bits than the sets do in shingles.
-    difference = sum_of(
-        F.expr(f"bit_count(a.parity[{word}] ^ b.parity[{word}])") for word in range(PARITY_WORDS)
-    )
-    slack = (1 - threshold) / (1 + threshold)
-    allowed = quotient(F.expr("a.size + b.size") * slack.numerator, slack.denominator)
-    posting = ("node", "group", "size", "room", "parity")
-    seeking = stage(seekers.select("shingle", F.struct(*posting, "leader").alias("a")))
-    return (
-        shingles.join(postings.select("shingle", F.struct(*posting).alias("b")), seeking, "b.node")
-        .where("b.group = a.leader OR b.group < a.group")
-        .where("a.size <= b.room AND b.size <= a.room")
-        .where(difference <= allowed)
-        .selectExpr("greatest(a.node, b.node) AS node", "least(a.node, b.node) AS other")
-    )
-
-
-def _rare_shingles(sets: DataFrame, threshold: Fraction) -> DataFrame:
-    """The shingles that could be the rarest one that a document shares with a similar one.
-
-    If a shingle is that one, the two share at most it and the document's commoner shingles. `room`
-    is the size of the largest partner for which this would be enough.
+    `sets` has `node`, `group` and `shingles`. If a shingle is the rarest that two documents share,
+    they share at most it and the commoner ones, which must be enough for the `threshold`. Shingles
+    that stay within one group cannot be shared with another at all.
     """
-    occurrences = sets.select("node", "group", "size", F.explode("shingles").alias("shingle"))
-    counts = occurrences.groupBy("shingle").agg(
+    size = F.size("shingles").cast("long").alias("size")
+    occurrences = sets.select("node", "group", size, F.explode("shingles").alias("bucket"))
+    counts = occurrences.groupBy("bucket").agg(
         F.count("*").alias("count"), (F.min("group") != F.max("group")).alias("crosses_groups")
     )
     shareable = stage(counts.where("crosses_groups").drop("crosses_groups"))
-    commonest_first = Window.partitionBy("node", "size").orderBy(F.desc("count"), "shingle")
-    counted = HotKeys.among(shareable, "shingle").join(occurrences, shareable, by="node")
+    commonest_first = Window.partitionBy("node", "size").orderBy(F.desc("count"), "bucket")
+    counted = HotKeys.among(shareable, "bucket").join(occurrences, shareable, by="node")
     ranked = counted.withColumn("overlap", F.row_number().over(commonest_first).cast("long"))
     part, whole = threshold.as_integer_ratio()
-    room = quotient(F.col("overlap") * (part + whole), part) - F.col("size")
     could_suffice = F.col("overlap") * whole >= F.col("size") * part
-    return ranked.where(could_suffice).select("shingle", "node", "size", room.alias("room"))
+    return stage(ranked.where(could_suffice).select("bucket", "node", "group"))

@@ -12,6 +12,7 @@ from chandlery.llm.credentials import find_credentials
 from chandlery.llm.digests import id_digests
 from chandlery.llm.exact_duplicates import find_copies
 from chandlery.llm.filter_audit import audit_filters
+from chandlery.llm.fingerprints import find_edited_copies
 from chandlery.llm.language import LanguageModel, identify_languages
 from chandlery.llm.mixing import cycled_weights, mix_sources
 from chandlery.llm.near_duplicates import find_near_duplicates
@@ -112,6 +113,11 @@ def shard_manifest(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def edited_copies(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's fingerprint and group, linking those that are 1% of edits apart."""
+    return find_edited_copies(read_documents(spark, data_dir))
+
+
 def exact_copies(spark: SparkSession, data_dir: str) -> DataFrame:
     """For each document, the one with the same text that stays."""
     return find_copies(read_documents(spark, data_dir))

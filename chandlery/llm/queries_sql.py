@@ -58,7 +58,8 @@ nodes AS (
 families AS (
     SELECT node.*,
            (SELECT conv_id FROM nodes parent
-            WHERE node.depth > 0 AND parent.prefix = node.prefix[:node.depth - 1]) AS parent_conv_id,
+            WHERE node.depth > 0 AND parent.prefix = node.prefix[:node.depth - 1])
+               AS parent_conv_id,
            (SELECT count(*) FROM nodes child
             WHERE child.depth > 0 AND child.prefix[:child.depth - 1] = node.prefix) AS n_children
     FROM nodes node),

@@ -5,15 +5,46 @@ first and joined back with salts, so no task receives a huge bucket whole. An ed
 `node` and `other`.
 """
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from chandlery.llm.bloom import sparse_lookup
 from chandlery.llm.hot_keys import HotKeys
+from chandlery.llm.kernels.linking import PoolOf
+from chandlery.llm.tiles import Tiles
+from chandlery.operators.components import component_roots
+from chandlery.operators.joins import lookup
 from chandlery.scratch import stage
 
-# An edge that carries a text or a set weighs about as much as this many narrow rows.
-_LOADED_EDGE_COST = 16
+
+def linked_groups(
+    sketches: DataFrame,
+    docs: DataFrame,
+    pool_of: PoolOf,
+    block_characters: int,
+    finer_buckets: Callable[[DataFrame], DataFrame] | None = None,
+) -> DataFrame:
+    """The `component_roots` of all links between documents whose sketches share a bucket.
+
+    The stars' edges are confirmed first. Buckets that they leave divided are searched in full, so
+    no link is lost. `finer_buckets` may narrow that search: it maps the `node`, `group` and `text`
+    of the documents concerned to their `bucket`, `node` and `group`.
+    """
+    copies, members = collapse_copies(sketches)
+    candidates = star_edges(members)
+    tiles = Tiles(stage(texts_on(candidates, docs)), pool_of, block_characters)
+    roots = component_roots(tiles.confirm(candidates))
+    links = roots.withColumnRenamed("root", "other").unionByName(copies)
+
+    unsettled = stage(unsettled_members(candidates, roots))
+    if not unsettled.isEmpty():
+        if finer_buckets is not None:
+            concerned = lookup(tiles.texts, unsettled.drop("bucket").distinct(), ["node"])
+            unsettled = finer_buckets(concerned)
+        links = links.unionByName(tiles.search(unsettled))
+    return component_roots(links)
 
 
 def collapse_copies(sketches: DataFrame) -> tuple[DataFrame, DataFrame]:
@@ -51,21 +82,14 @@ def star_edges(members: DataFrame) -> DataFrame:
 
 
 def texts_on(edges: DataFrame, docs: DataFrame) -> DataFrame:
-    """`node` and `text` of the documents at either end of an edge."""
+    """`node`, `text` and `length` of the documents at either end of an edge."""
     nodes = edges.select(F.explode(F.array("node", "other")).alias("node")).distinct()
-    return sparse_lookup(docs.selectExpr("doc_id AS node", "text"), nodes, "node").distinct()
-
-
-def with_both_ends(edges: DataFrame, facts: DataFrame, name: str) -> DataFrame:
-    """Each different edge with its node's fact as `name`, and the other's as `other_<name>`."""
-    edges = stage(edges.select("node", "other").distinct())
-    hubs = HotKeys.among(edges.groupBy("other").count(), "other", _LOADED_EDGE_COST)
-    own = facts.select("node", name)
-    return hubs.join(edges.join(own, "node"), own.toDF("other", f"other_{name}"), by="node")
+    texts = sparse_lookup(docs.selectExpr("doc_id AS node", "text"), nodes, "node").distinct()
+    return texts.withColumn("length", F.length("text"))
 
 
 def unsettled_members(stars: DataFrame, roots: DataFrame) -> DataFrame:
-    """Each `node`, with its `group`, of the buckets in which a link could still join two groups.
+    """Each `bucket` in which a link could still join two groups, with every `node` and `group`.
 
     A hub has been compared with its whole bucket, so it is left out.
     """
@@ -75,8 +99,7 @@ def unsettled_members(stars: DataFrame, roots: DataFrame) -> DataFrame:
     is_mixed = (F.min("group") != F.max("group")).alias("is_mixed")
     per_bucket = members.groupBy("bucket").agg(is_mixed, F.count("*").alias("count"))
     mixed = stage(per_bucket.where("is_mixed"))
-    unsettled = HotKeys.among(mixed, "bucket").join(members, mixed, by="node", how="left_semi")
-    return unsettled.drop("bucket").distinct()
+    return HotKeys.among(mixed, "bucket").join(members, mixed, by="node", how="left_semi")
 
 
 def with_components(rows: DataFrame, roots: DataFrame) -> DataFrame:

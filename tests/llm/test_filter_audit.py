@@ -64,7 +64,9 @@ def test_nulls_repeats_clashing_names_and_no_rows(spark):
     docs = small_frame(spark, rows, "mask string, part boolean, amount0 int")
     arguments = {"only": F.col("part")}, F.col("mask"), {"size": F.col("amount0")}
 
-    assert audit_filters(docs, *arguments).collect() == [("", ["only"], 1, "only", 1, 3, 0, 3, 3, 5)]
+    (row,) = audit_filters(docs, *arguments).collect()
+
+    assert row == ("", ["only"], 1, "only", 1, 3, 0, 3, 3, 5)
     assert audit_filters(docs.limit(0), *arguments).collect() == []
 
 

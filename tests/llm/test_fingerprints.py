@@ -7,12 +7,13 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
-from chandlery.llm.fingerprints import find_edited_copies, fingerprint, likeness
+from chandlery.llm import fingerprints
+from chandlery.llm.fingerprints import edit_distance, find_edited_copies, fingerprint, likeness
 from chandlery.llm.kernels import edit_embedding
 from chandlery.llm.kernels.arrays import code_points
-from chandlery.llm.kernels.edit_distance import bounded_distance, gram_sets
+from chandlery.llm.kernels.edit_distance import EditPool, gram_set
 from chandlery.session import small_frame
-from tests.llm.corpus import by_id, documents, prose
+from tests.llm.corpus import by_id, components, documents, prose
 
 
 def with_typos(text, count, seed):
@@ -24,33 +25,56 @@ def with_typos(text, count, seed):
     return "".join(letters)
 
 
-def test_the_batched_walks_equal_a_walk_coin_by_coin():
-    codes = np.stack([code_points(prose(200, seed)[:700]) for seed in range(3)])
-    coins, classes = edit_embedding.coins(), edit_embedding.character_classes(codes) >> 8
-
-    found = edit_embedding.stays(codes, edit_embedding.departure_table())
-
-    for walk, text in np.ndindex(found.shape[:2]):
-        step, at, stays = 0, 0, [0] * 700
-        while at < 700:
-            stays[at] += 1
-            at, step = at + coins[classes[text, at, walk], step % 256], step + 1
-        assert found[walk, text].tolist() == stays
-
-
-@settings(max_examples=1_000, deadline=None)
-@given(st.text("ab😀", max_size=25), st.text("ab😀", max_size=25), st.integers(0, 30))
-def test_the_bounded_distance_equals_the_full_table_and_bounds_the_lost_grams(one, other, limit):
+def full_table_distance(one, other):
     row = list(range(len(other) + 1))
     for i, a in enumerate(one, start=1):
         above, row = row, [i]
         for j, b in enumerate(other):
             row.append(min(above[j] + (a != b), above[j + 1] + 1, row[j] + 1))
+    return row[-1]
+
+
+def links_of_all_pairs(texts):
+    pairs = np.column_stack(np.triu_indices(len(texts), 1))
+    return pairs[EditPool(pa.array(texts), 0.01).are_linked(*pairs.T)].tolist()
+
+
+def test_the_batched_walks_equal_a_walk_coin_by_coin():
+    classes = edit_embedding.character_classes(code_points(prose(200, 0)))
+    coins, steps = edit_embedding.coins(), edit_embedding.sampled_steps()
+    starts = np.random.default_rng(0).integers(0, 1_000, (len(steps), 3))
+
+    found = edit_embedding.walk(classes, starts, steps)
+
+    for (sample, text), at in np.ndenumerate(starts):
+        for step in range(steps[sample]):
+            at += coins[step, classes[at]]
+        assert found[sample, text] == at
+
+
+@settings(max_examples=300, deadline=None)
+@given(st.lists(st.text("ab😀", max_size=25), min_size=2, max_size=4), st.integers(0, 30))
+def test_the_bounded_distance_equals_the_full_table_and_bounds_the_lost_grams(texts, limit):
+    ones, others = np.indices((len(texts), len(texts))).reshape(2, -1)
+    limits = (limit + np.arange(len(ones))) % 31
 
-    ones, others = gram_sets(pa.array([one, other]), 3).field("shingles").to_pylist()
+    found = EditPool(pa.array(texts), 0).distances(ones, others, limits)
 
-    assert bounded_distance(one, other, limit) == (row[-1] if row[-1] <= limit else None)
-    assert len(set(ones) & set(others)) >= max(len(one), len(other)) + 2 - 3 * row[-1]
+    for i, j, most, bounded in zip(ones, others, limits, found, strict=True):
+        distance = full_table_distance(one := texts[i], other := texts[j])
+        common = set(gram_set(one, 3)) & set(gram_set(other, 3))
+        assert bounded == (distance if distance <= most else -1)
+        assert len(common) >= max(len(one), len(other)) + 2 - 3 * distance
+
+
+def test_the_distance_of_long_runs_and_of_nulls(spark):
+    run = "a" * 20_000
+    pairs = {(run, f"{run[:9_000]}b{run[9_002:]}"): 2, (run, None): None, ("", ""): 0}
+    frame = small_frame(spark, list(pairs), "one string, other string")
+
+    found = frame.withColumn("edits", edit_distance(F.col("one"), F.col("other"))).collect()
+
+    assert {(one, other): edits for one, other, edits in found} == pairs
 
 
 def test_a_fingerprint_does_not_depend_on_the_texts_around_it():
@@ -90,3 +114,34 @@ def test_edited_copies_are_grouped_and_candidates_beyond_the_distance_are_not(sp
 
     expected = [*range(20), *range(20), 40, 40, 1, 43, 44, 45]
     assert [found[i]["component_id"] for i in range(len(texts))] == expected
+
+
+def test_nine_in_ten_links_of_all_pairs_are_found_at_every_length(spark):
+    chance, texts, cells = random.Random(0), [], []
+    for lengths in ((500, 1_000), (1_000, 3_000), (3_000, 10_000), (10_000, 40_000)):
+        for share in (0.005, 0.009) * 40:
+            text = prose(lengths[1] // 6, len(texts))[: chance.randrange(*lengths)]
+            texts += [text, with_typos(text, int(share * len(text)), len(texts))]
+            cells += [(lengths, share)] * 2
+
+    found = by_id(find_edited_copies(documents(spark, texts)))
+
+    links = links_of_all_pairs(texts)
+    groups = components(range(len(texts)), links)
+    assert all(groups[i] == groups[row["component_id"]] for i, row in found.items())
+    for cell in set(cells):
+        met = [found[j]["component_id"] == i for i, j in links if cells[i] == cell]
+        assert len(met) == 40 and sum(met) >= 36
+
+
+def test_the_groups_in_a_cloud_of_variants_equal_those_of_all_pairs(spark, monkeypatch):
+    monkeypatch.setattr(fingerprints, "_BLOCK_CHARACTERS", 60_000)
+    chance, texts = random.Random(0), [prose(200, 0)]
+    for seed in range(200):
+        texts.append(with_typos(chance.choice(texts), chance.choice([2, 8, 12, 25]), seed))
+    expected = components(range(len(texts)), links_of_all_pairs(texts))
+
+    found = by_id(find_edited_copies(documents(spark, texts)))
+
+    assert 10 < len(set(expected.values())) < 100
+    assert {i: row["component_id"] for i, row in found.items()} == expected

@@ -7,9 +7,11 @@ import numpy as np
 import pyarrow as pa
 import pytest
 
-from chandlery.llm import stars
+from chandlery.llm import near_duplicates, stars, tiles
+from chandlery.llm.kernels.linking import overlap_matrix
 from chandlery.llm.kernels.minhash import band_rows, shingle_hashes, signatures, sketch
 from chandlery.llm.near_duplicates import drop_near_duplicates, find_near_duplicates
+from chandlery.scratch import stage
 from chandlery.session import BROADCAST_ROWS, CHUNK_ROWS, small_frame
 from tests.llm.corpus import by_id, components, documents, prose, words
 from tests.support import settings
@@ -58,6 +60,42 @@ def test_components_equal_those_of_all_pairs(spark, width, similarity, limits):
     assert {i for i, row in found.items() if row["kept"]} == set(expected.values())
 
 
+def test_long_texts_just_below_the_threshold_give_no_row_per_pair(spark, monkeypatch):
+    chance, template, texts = random.Random(0), words(3_000, "template"), []
+    for number in range(300):
+        variant = texts[-1].split() if number % 10 == 9 else list(template)
+        for at in chance.sample(range(0, 3_000, 3), 70 if number % 10 == 9 else 46):
+            variant[at] = f"own{number}x{at}"
+        texts.append(" ".join(variant))
+    sets = [set(shingle_hashes(text.encode(), 3).tolist()) for text in texts]
+    pairs = combinations(enumerate(sets), 2)
+    links = [(i, j) for (i, a), (j, b) in pairs if 185 * len(a & b) >= 85 * (len(a) + len(b))]
+    traffic, map_groups = [], tiles.map_groups
+
+    def counted(seated, *arguments):
+        returned = stage(map_groups(seated, *arguments))
+        traffic.append((seated.count(), returned.count()))
+        return returned
+
+    monkeypatch.setattr(tiles, "map_groups", counted)
+    monkeypatch.setattr(near_duplicates, "_BLOCK_CHARACTERS", 2**22)
+    found = by_id(find_near_duplicates(documents(spark, texts), 3, 0.85))
+
+    assert {i: row["component_id"] for i, row in found.items()} == components(range(300), links)
+    (star_texts, _), (searched_texts, late_links) = traffic
+    # Of the 44,850 pairs, none moves a text: each travels at most once for every block.
+    assert max(star_texts, searched_texts) <= 5 * 300 and 20 < late_links < 300
+
+
+def test_the_overlap_matrix_equals_intersecting_every_pair():
+    chance = np.random.default_rng(0)
+    sets = [np.unique(chance.geometric(1 / 1_500, size)) for size in range(0, 9_000, 150)]
+
+    found = overlap_matrix(sets[::3], sets)
+
+    assert found.tolist() == [[len(np.intersect1d(a, b)) for b in sets] for a in sets[::3]]
+
+
 def test_the_threshold_itself_links_and_the_least_id_stays(spark):
     def numbered(prefix, count):
         return " ".join(f"{prefix}{n}" for n in range(count + 2))
