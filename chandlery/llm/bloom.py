@@ -44,16 +44,23 @@ def sparse_lookup(
     instead, and only the rows that pass it are shuffled.
     """
     facts = stage(facts)
-    count = facts.count()
-    if count <= broadcast_rows(rows.sparkSession):
+    if facts.count() <= broadcast_rows(rows.sparkSession):
         return rows.join(F.broadcast(facts), key, how)
 
+    strangers, suspects = split_by_keys(rows, facts, key, max_bytes)
+    joined = lookup(suspects, facts, [key], how)
+    return joined if how == "inner" else stacked(joined, strangers)
+
+
+def split_by_keys(
+    rows: DataFrame, facts: DataFrame, key: str, max_bytes: int = FILTER_BYTES
+) -> tuple[DataFrame, DataFrame]:
+    """The rows whose `key` is certainly not in `facts`, and the rest. Neither side is shuffled."""
     hashed = F.xxhash64(F.col(key).cast("string")).alias("hash")
-    word = F.pmod("hash", F.lit(count // _ROWS_PER_WORD + 1))
+    word = F.pmod("hash", F.lit(facts.count() // _ROWS_PER_WORD + 1))
     words = facts.select(hashed).groupBy(word.alias("word")).agg(F.bit_or(_mask()).alias("bits"))
     strangers, suspects = _split(rows.select("*", hashed), word, stage(words), max_bytes)
-    joined = lookup(suspects.drop("hash"), facts, [key], how)
-    return joined if how == "inner" else stacked(joined, strangers.drop("hash"))
+    return strangers.drop("hash"), suspects.drop("hash")
 
 
 def _split(

@@ -24,7 +24,7 @@ from chandlery.llm.kernels.edit_embedding import (
 from chandlery.scratch import stage, stage_result
 
 _CHANCE_AGREEMENT = 1 / 16
-_BLOCK_CHARACTERS = 2**20
+_BLOCK_CHARACTERS = 2**21
 
 
 def fingerprint(text: Column) -> Column:

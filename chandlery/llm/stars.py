@@ -10,7 +10,7 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from chandlery.llm.bloom import sparse_lookup
+from chandlery.llm.bloom import sparse_lookup, split_by_keys
 from chandlery.llm.hot_keys import HotKeys
 from chandlery.llm.kernels.linking import PoolOf
 from chandlery.llm.tiles import Tiles
@@ -53,14 +53,16 @@ def collapse_copies(sketches: DataFrame) -> tuple[DataFrame, DataFrame]:
     Returns the edges from the others to it, and its (`bucket`, `node`) for each of its `buckets`.
     """
     classes = stage(
-        sketches.groupBy("digest")
-        .agg(F.min("node").alias("other"), F.count("*").alias("count"))
-        .where("count > 1")
+        sketches.groupBy("digest").agg(
+            F.min("node").alias("other"),
+            F.count("*").alias("count"),
+            F.first("buckets").alias("buckets"),
+        )
     )
-    known = HotKeys.among(classes, "digest").join(sketches, classes, by="node", how="left")
-    is_copy = F.coalesce(F.col("node") != F.col("other"), F.lit(False))
-    members = known.where(~is_copy).select(F.explode("buckets").alias("bucket"), "node")
-    return known.where(is_copy).select("node", "other"), members
+    repeated = classes.where("count > 1").drop("buckets")
+    known = HotKeys.among(repeated, "digest").join(sketches, repeated, by="node")
+    members = classes.selectExpr("explode(buckets) AS bucket", "other AS node")
+    return known.where("node != other").select("node", "other"), members
 
 
 def star_edges(members: DataFrame) -> DataFrame:
@@ -71,7 +73,9 @@ def star_edges(members: DataFrame) -> DataFrame:
     """
     sizes = stage(members.groupBy("bucket").count().where("count > 1"))
     buckets = HotKeys.among(sizes, "bucket")
-    shared = stage(buckets.join(members, sizes, by="node"))
+    # Nearly every bucket has one member, and a filter keeps those out of a second shuffle.
+    _, suspects = split_by_keys(members, sizes, "bucket")
+    shared = stage(buckets.join(suspects, sizes, by="node"))
     remoteness = -F.sum("count").over(Window.partitionBy("node"))
     hubs = stage(
         shared.withColumn("remoteness", remoteness)

@@ -9,7 +9,7 @@ from dataclasses import dataclass
 from functools import partial
 
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from chandlery.llm.hot_keys import HotKeys
@@ -45,9 +45,9 @@ class Tiles:
     def search(self, members: DataFrame) -> DataFrame:
         """Links that join every two groups with linked texts in one bucket.
 
-        `members` has `bucket`, `node` and `group`. Two blocks meet only if they share a bucket in
-        which one of them has a text outside the leading group. So a cloud of variants that is
-        joined already costs a visit per block of outsiders, whatever its size.
+        `members` has `bucket`, `node` and `group`. A text meets another block only if they share a
+        bucket in which it, or a text of that block, is outside the leading group. So a cloud of
+        variants that is joined already costs a visit per block of outsiders, whatever its size.
         """
         per_group = members.groupBy("bucket", "group").agg(
             F.count("*").alias("members"), F.min("node").alias("least")
@@ -59,28 +59,35 @@ class Tiles:
             F.count("*").alias("groups"),
         )
         divided = stage(per_bucket.where("groups > 1"))
-        members = HotKeys.among(divided, "bucket").join(members, divided, by="node")
-        members = stage(members.withColumn("is_outsider", F.col("group") != F.col("leader")))
+        buckets = HotKeys.among(divided, "bucket")
+        members = stage(
+            buckets.join(members, divided, by="node")
+            .withColumn("is_outsider", F.col("group") != F.col("leader"))
+            .withColumn("least", F.min("least").over(Window.partitionBy("node")))
+        )
 
+        # The least node within two buckets' reach is the same for nearly all of a dense cloud.
+        labels = members.groupBy("bucket").agg(F.min("least").alias("label"))
         mostly_outsider = F.max(F.struct("count", "is_outsider"))["is_outsider"]
-        home = F.xxhash64(F.min("least"), mostly_outsider).alias("home")
-        placed = self._in_blocks(members.groupBy("node", "group").agg(home))
-        present = stage(
-            members.join(placed, "node")
-            .groupBy("bucket", "block")
-            .agg(F.bool_or("is_outsider").alias("has_outsider"))
+        home = F.xxhash64(F.min("label"), mostly_outsider).alias("home")
+        homes = buckets.join(members, labels, by="node").groupBy("node").agg(home)
+        placed = members.join(self._in_blocks(stage(homes)), "node")
+
+        block, is_outsider = F.col("block"), F.col("is_outsider")
+        present = placed.groupBy("bucket").agg(
+            F.sort_array(F.collect_set(block)).alias("blocks"),
+            F.sort_array(F.collect_set(F.when(is_outsider, block))).alias("with_outsiders"),
         )
-        block, first, second = map(F.col, ("block", "first", "second"))
-        sides = (
-            present.where("has_outsider")
-            .join(present.selectExpr("bucket", "block AS visited"), "bucket")
-            .selectExpr("least(block, visited) AS first", "greatest(block, visited) AS second")
-            .distinct()
-            .withColumn("block", F.explode(F.array_distinct(F.array(first, second))))
+        to_meet = F.collect_set(F.expr("IF(is_outsider, blocks, with_outsiders)"))
+        first, second = F.least(block, "met"), F.greatest(block, "met")
+        seats = (
+            buckets.join(placed, present, by="node")
+            .groupBy("node", "group", block)
+            .agg(F.explode(F.array_distinct(F.flatten(to_meet))).alias("met"))
             .withColumns({"in_first": block == first, "in_second": block == second})
-            .select(F.concat_ws(":", first, second).alias("tile"), block, "in_first", "in_second")
+            .withColumn("tile", F.concat_ws(":", first, second))
         )
-        return self._run(sides.join(placed, "block").drop("block"), spanning_links)
+        return self._run(seats.drop("block", "met"), spanning_links)
 
     def _share(self) -> Column:
         """How much of a block a text fills."""

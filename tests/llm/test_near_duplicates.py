@@ -1,6 +1,7 @@
 import random
 import re
 from fractions import Fraction
+from functools import partial
 from itertools import combinations
 
 import numpy as np
@@ -9,7 +10,7 @@ import pytest
 
 from chandlery.llm import near_duplicates, stars, tiles
 from chandlery.llm.kernels.linking import overlap_matrix
-from chandlery.llm.kernels.minhash import band_rows, shingle_hashes, signatures, sketch
+from chandlery.llm.kernels.minhash import ShinglePool, band_rows, shingle_hashes, signatures, sketch
 from chandlery.llm.near_duplicates import drop_near_duplicates, find_near_duplicates
 from chandlery.scratch import stage
 from chandlery.session import BROADCAST_ROWS, CHUNK_ROWS, small_frame
@@ -84,7 +85,21 @@ def test_long_texts_just_below_the_threshold_give_no_row_per_pair(spark, monkeyp
     assert {i: row["component_id"] for i, row in found.items()} == components(range(300), links)
     (star_texts, _), (searched_texts, late_links) = traffic
     # Of the 44,850 pairs, none moves a text: each travels at most once for every block.
-    assert max(star_texts, searched_texts) <= 5 * 300 and 20 < late_links < 300
+    assert max(star_texts, searched_texts) <= 5 * 300 and late_links <= len(links) == 30
+
+
+def test_a_search_across_blocks_joins_a_bucket_as_all_its_pairs_would(spark):
+    texts = cloud(3, 150, 9)
+    sets = [shingles(text, 3) for text in texts]
+    pairs = combinations(enumerate(sets), 2)
+    links = [(i, j) for (i, a), (j, b) in pairs if 100 * len(a & b) >= 85 * len(a | b)]
+    nodes = documents(spark, texts).selectExpr("doc_id AS node", "text", "length(text) AS length")
+    pool_of = partial(ShinglePool, shingle_words=3, threshold=Fraction("0.85"))
+
+    one_bucket = nodes.selectExpr("0 AS bucket", "node", "node AS group")
+    found = tiles.Tiles(nodes, pool_of, 60_000).search(one_bucket).collect()
+
+    assert components(range(151), found) == components(range(151), links)
 
 
 def test_the_overlap_matrix_equals_intersecting_every_pair():
