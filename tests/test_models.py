@@ -7,7 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from chandlery.functions.times import instant
-from chandlery.models import bar_kinds, market_states
+from chandlery.models import bar_kinds, layer_odds, market_states
 from chandlery.models.direction import FEATURES, DirectionModel, direction_examples, train_and_score
 from chandlery.models.search import period_starts, search_parameters
 from chandlery.operators.candles import tradable
@@ -220,3 +220,14 @@ def test_an_empty_store_teaches_nothing(spark, empty_dir):
         assert query(spark, empty_dir).collect() == []
     assert {row.weight for row in models.layer_weights(spark, empty_dir).collect()} == {0}
     assert {row.test_trades for row in models.parameter_search(spark, empty_dir).collect()} == {0}
+
+
+def test_a_fit_that_has_not_settled_raises(spark, monkeypatch):
+    features = {name: F.rand(seed) for seed, name in enumerate(FEATURES)}
+    examples = spark.range(99).withColumns(features | {"went_up": F.expr("id < 9")})
+    monkeypatch.setattr(layer_odds, "_MOST_STEPS", 1)
+
+    with pytest.raises(RuntimeError, match="not settled"):
+        DirectionModel.train(examples, most_steps=1)
+    with pytest.raises(RuntimeError, match="not settled"):
+        layer_odds.ridge_logistic(np.ones((1, 1)), np.array([99.0]), np.array([9.0]))

@@ -8,11 +8,13 @@ import pytest
 
 from chandlery.operators import correlation
 from chandlery.operators.chains import chain_from_zero
+from chandlery.operators.fills import slippage
 from chandlery.operators.portfolio import chained_equity, daily_equity
 from chandlery.operators.trades import accounts
+from chandlery.operators.value_at_risk import value_at_risk
 from chandlery.schema import KEY_SCHEMA
 from chandlery.session import CHUNK_ROWS, small_frame
-from tests.support import about, hour, settings
+from tests.support import about, assert_same_rows, bars_of, hour, settings
 
 CALLS = f"{KEY_SCHEMA}, close double, regime int, entry_signal int"
 RETURNS = "symbol string, hours array<int>, returns array<double>"
@@ -94,3 +96,48 @@ def test_tiles_that_never_traded_at_the_same_time_do_not_meet(spark, monkeypatch
 
     assert sorted((row.symbol, row.peer) for row in peers) == [("A", "B"), ("B", "A")]
     assert meetings.value == len(starts) + 1
+
+
+def test_fills_equal_a_loop_over_the_bars(spark, any_chunking):
+    chance = random.Random(0)
+    opens = {name: [chance.choice([None, 0, -1, 5, 6, 7]) for _ in range(30)] for name in "AB"}
+    trades = [
+        (name, hour(at), hour(at + chance.choice([0.5, 1, 9])), chance.choice([1, -1]), 25.0)
+        for name in "ABC"
+        for at in (-3, 0, 4.5, 11, 20, 29)
+    ]
+    schema = "symbol string, entry_ts timestamp_ntz, exit_ts timestamp_ntz, side int, pnl double"
+
+    def fill(name, time):
+        bars = ((hour(at), price) for at, price in enumerate(opens.get(name, [])) if price)
+        return next(((at, price) for at, price in bars if at > time and price > 0), (None, None))
+
+    expected = []
+    for name, entered, left, side, pnl in trades:
+        (_, paid), (_, received) = fills = fill(name, entered), fill(name, left)
+        filled = paid and received and (received - paid) * (10_000 / paid) * side
+        lost = None if filled is None else pnl - filled
+        expected.append((name, entered, left, side, pnl, *fills[0], *fills[1], filled, lost))
+
+    candles = bars_of(spark, **{name: {"open": own} for name, own in opens.items()})
+    assert_same_rows(slippage(small_frame(spark, trades, schema), candles).collect(), expected)
+
+
+def test_value_at_risk_carries_an_idle_position_and_skips_days_without_returns(spark):
+    closes = {"LONG": {0: 100, 1: 90, 2: 99}, "SHORT": {1: 10, 2: 12, 3: 9, 7: 8}}
+    rows = [
+        (symbol, hour(24 * day), close, 1 if symbol == "LONG" else -(day < 7), 2)
+        for symbol, own in closes.items()
+        for day, close in own.items()
+    ]
+    ledger = small_frame(spark, rows, f"{KEY_SCHEMA}, close double, position int, qty double")
+
+    days = sorted(value_at_risk(ledger, confidence=0.5, window_days=3).collect())
+
+    assert [day[1:] for day in days] == [
+        about((1, 0, None, None, 20)),
+        about((2, 1, 18, 18, -18 + 4)),
+        about((2, 2, 19.8, 19.8, -6)),
+        about((2, 3, -4.5, (19.8 - 4.5) / 2, None)),
+        about((1, 0, None, None, None)),
+    ]
