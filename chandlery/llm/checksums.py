@@ -3,7 +3,7 @@
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from chandlery.llm.columns import let
+from chandlery.functions.arrays import let
 
 
 def digits_of(value: Column) -> Column:

@@ -1,7 +1,5 @@
 """Column functions that the corpus operators share."""
 
-from collections.abc import Callable
-
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -36,29 +34,3 @@ def whole_row() -> Column:
 def quotient(dividend: Column, divisor: Column | int) -> Column:
     """Exact integer division, rounding towards zero."""
     return F.call_function("div", dividend, F.lit(divisor))
-
-
-def let(value: Column, body: Callable[[Column], Column]) -> Column:
-    """`body(value)` with `value` evaluated once, which Spark does not ensure in array functions."""
-    return F.transform(F.array(value), lambda bound: body(bound))[0]
-
-
-def running(values: Column, combine: Callable[[Column, Column], Column]) -> Column:
-    """The running results of an associative `combine` along an array.
-
-    Each pass doubles the distance covered, so n elements take n log n steps. Appending to an
-    accumulator would copy it every time.
-    """
-
-    def widen(results: Column, level: Column) -> Column:
-        distance = F.call_function("shiftleft", F.lit(1), level)
-        return F.transform(
-            results,
-            lambda own, i: F.when(i < distance, own).otherwise(combine(results[i - distance], own)),
-        )
-
-    def scan(array: Column) -> Column:
-        last_level = F.log2(F.greatest(F.size(array), F.lit(1))).cast("int")
-        return F.aggregate(F.sequence(F.lit(0), last_level), array, widen)
-
-    return let(values, scan)

@@ -12,9 +12,10 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from chandlery.functions.arrays import let, running
 from chandlery.functions.columns import all_of
 from chandlery.llm import spans
-from chandlery.llm.columns import document_key, let, quotient, running, text_or_empty, whole_row
+from chandlery.llm.columns import document_key, quotient, text_or_empty, whole_row
 from chandlery.scratch import stage
 
 IDENTIFIER, SECRET, ENDPOINT = "identifier", "secret", "endpoint"
@@ -97,8 +98,8 @@ def find_credentials(docs: DataFrame, reach: int = 300, parts: Sequence[Part] =
     other way round. Weak parts without a partner, or within another part, are left out.
 
     Whole texts are scanned once, and only positions are shuffled. A null or empty text has no
-    spans. Rows with a null or repeated id each get the spans of their own text, and an empty table
-    gives no rows.
+    spans. Rows with a null or repeated id each get the spans of their own text. Other columns are
+    not read, whatever their names, and an empty table gives no rows.
     """
     scanned = _scanned(docs, parts)
     return scanned.join(_reported(scanned, reach), "document", "left").select(

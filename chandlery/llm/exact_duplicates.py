@@ -16,8 +16,9 @@ from chandlery.scratch import stage
 def find_copies(docs: DataFrame, filter_bytes: int = FILTER_BYTES) -> DataFrame:
     """`doc_id`, `keep_id`, `group_size`, `kept` and `text_sha256` for every input row.
 
-    The texts are read once. Rows that repeat both id and text all count in `group_size` and get the
-    same verdict. An empty table gives no rows.
+    The texts are read once and whole, and however long they are, only digests are shuffled. Rows
+    that repeat both id and text all count in `group_size` and get the same verdict. Other columns
+    are not read, whatever their names. An empty table gives no rows.
     """
     digests = stage(docs.select("doc_id", _sha256()))
     hashed = digests.withColumn("hash", F.xxhash64("text_sha256"))

@@ -127,7 +127,8 @@ def find_personal_data(
     """`doc_id` and `spans` for every input row, as `personal_spans` finds them.
 
     Rows are scanned one by one and to their end, so null ids, repeated rows and long texts need no
-    special care. A null or empty text has no spans, and an empty table gives no rows.
+    special care. A null or empty text has no spans. Other columns are not read, whatever their
+    names, and an empty table gives no rows.
     """
     return docs.select("doc_id", personal_spans(recognizers, min_score).alias("spans"))
 

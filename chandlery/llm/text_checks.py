@@ -3,7 +3,8 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from chandlery.llm.columns import let, text_or_empty, words
+from chandlery.functions.arrays import let
+from chandlery.llm.columns import text_or_empty, words
 from chandlery.operators.joins import lookup
 from chandlery.scratch import stage
 

@@ -47,3 +47,20 @@ def test_an_existing_folder_is_never_overwritten(spark, tmp_path):
 
     with pytest.raises(AnalysisException, match="already exists"):
         main(["shard", "--shards", "2", f"{tmp_path}/docs", f"{tmp_path}/docs"])
+
+
+def test_commands_for_urls_audits_and_conversations(spark, tmp_path):
+    # The addresses and chat turns are made up for the test.
+    rows = [(n, n, 0, "user", "hi", "web", f"http://site{n}.test/") for n in range(3)]
+    schema = "doc_id long, conv_id long, turn long, role string, text string, source string"
+    small_frame(spark, rows, f"{schema}, url string").write.parquet(f"{tmp_path}/in")
+    (tmp_path / "rules").write_text("block site[01].test  # two of the three")
+
+    def run(line):
+        command, *options = line.split()
+        main([command, f"{tmp_path}/in", f"{tmp_path}/{command}", *options])
+        return spark.read.parquet(f"{tmp_path}/{command}").collect()
+
+    assert [row.doc_id for row in run(f"filter-urls --rules {tmp_path}/rules --block-junk")] == [2]
+    assert sum(row.removed for row in run("audit-filters")) == 3 * 120
+    assert {(row.text, row.saved_tokens) for row in run("share-prefixes")} == {(None, 4), ("hi", 4)}

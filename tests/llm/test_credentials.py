@@ -97,3 +97,27 @@ def test_a_dump_of_credentials_is_linked_without_pairing_all_its_parts(spark):
     (spans,) = scanned(spark, ["user=ann pwd=abcd\n" * 5000])
 
     assert len(spans) == 10_000
+
+
+def test_linking_equals_trying_all_pairs_of_parts(spark):
+    roles = {ACCESS: "identifier", "user=ann": "identifier", "host=db.example": "endpoint"}
+    roles |= {RANDOM_WORD: "secret", "pwd=abcd": "secret"}
+    chance, texts, expected = random.Random(5), [], []
+    for _ in range(300):
+        text, parts = "", []
+        for part in chance.choices(list(roles), k=chance.randint(0, 8)):
+            parts.append((len(text), len(text) + len(part), text.count("\n\n"), part))
+            text += part + chance.choice([" ", " " * 140, " " * 300, " " * 301, "\n\n"])
+        spans = []
+        for start, end, scope, part in parts:
+            gaps = ((max(s - end, start - e), other) for s, e, own, other in parts if own == scope)
+            near = {roles[other] for gap, other in gaps if gap <= 300}
+            partners = near - {"secret"} if roles[part] == "secret" else near & {"secret"}
+            if partners or part == ACCESS:
+                spans.append((start, end, sorted(partners)))
+        texts.append(text)
+        expected.append(spans)
+
+    found = scanned(spark, texts)
+
+    assert [[(s["start"], s["end"], s["partners"]) for s in spans] for spans in found] == expected

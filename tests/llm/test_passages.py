@@ -1,4 +1,6 @@
 import random
+from collections import Counter
+from itertools import groupby
 
 import pytest
 from pyspark.sql import functions as F
@@ -62,3 +64,27 @@ def test_paragraphs_are_kept_where_the_rank_is_best(spark):
 def test_an_unknown_unit_is_refused(spark):
     with pytest.raises(ValueError, match="unit"):
         remove_repeated_passages(documents(spark, ["a"]), "page")
+
+
+def test_the_default_settings_equal_one_pass_with_a_set(spark):
+    chance = random.Random(4)
+    stock = [prose(chance.randint(2, 15), n) for n in range(400)]
+    docs = [
+        [f"{unit}{chance.choice(['. ', '.\n', '! '])}" for unit in chance.choices(stock, k=n % 14)]
+        for n in range(150)
+    ]
+    seen, expected = Counter(), []
+
+    def is_repeat(unit):
+        seen[unit.strip()] += 1
+        return seen[unit.strip()] > 1
+
+    for units in docs:
+        runs = [(repeated, "".join(run)) for repeated, run in groupby(units, is_repeat)]
+        kept = (run for repeated, run in runs if not repeated or len(run.split()) < 20)
+        expected.append("".join(kept))
+    texts = list(map("".join, docs))
+
+    found = by_id(remove_repeated_passages(documents(spark, texts)))
+
+    assert [found[i]["text"] for i in range(len(texts))] == expected != texts
