@@ -15,6 +15,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, WindowSpec
 from pyspark.sql import functions as F
 
+from chandlery.functions.columns import named
 from chandlery.functions.numbers import unsigned_zero
 from chandlery.functions.windows import earlier, so_far
 from chandlery.operators.candles import tradable
@@ -28,6 +29,8 @@ from chandlery.scratch import stage
 CALL = ("close", "regime", "entry_signal")
 
 _HOLDING = ("position", "entry_ts", "entry_price")
+_TOTALS = ("total_trades", "realised")
+_POSITIONS = (-1, 0, 1)
 
 
 def feed_calls(feed: DataFrame) -> Series:
@@ -52,36 +55,28 @@ def ledger(calls: DataFrame | Series, capital: float = DEFAULT_CAPITAL) -> DataF
     * `entry_ts`, `entry_price` and `qty` of the latest entry, if there was one;
     * `pnl`, on exit bars only, and `unrealised`, the open position's profit at this close.
     """
-    series = Series.of(calls)
-    bars = _two_sided(series.bars())
-    openings = series.saved(F.struct(*_HOLDING).alias("opening"))
-    if series.is_split:
-        openings = stacked(stage(_opening_holdings(series, bars)), openings)
-    if openings is None:
-        bars = bars.withColumn("opening", _without_entry(F.lit(0)))
-    else:
-        bars = bars.join(openings, series.partition, "left")
-
-    qty = float(capital) / F.col("entry_price")
-    rise = (F.col("close") - F.col("entry_price")) * qty
-    money = {
-        "qty": qty,
-        "pnl": F.when(F.col("is_exit"), unsigned_zero(rise * F.col("previous_position"))),
-        "unrealised": F.when(F.col("position") == 0, 0.0).otherwise(
-            unsigned_zero(rise * F.col("position"))
-        ),
-    }
-    return _follow(bars, series.window).drop("opening").withColumns(money)
+    return _traded(Series.of(calls), capital, with_totals=False).drop("opening", "is_carried")
 
 
 def accounts(calls: DataFrame | Series, capital: float = DEFAULT_CAPITAL) -> DataFrame:
     """The ledger with the series' `total_trades`, `realised`, `cash` and `value` after each bar."""
     series = Series.of(calls)
-    totals = series.running_sums(
-        ledger(series, capital), total_trades=F.col("is_exit").cast("int"), realised=F.col("pnl")
-    )
+
+    def in_chunk(value: Column) -> Column:
+        return F.zeroifnull(F.sum(value).over(so_far(series.window)))
+
+    # The profits are added in the same order as in `_openings`, so that no cut moves the cash.
+    carried = in_chunk(F.when(F.col("is_carried"), F.col("pnl")))
+    own = in_chunk(F.when(~F.col("is_carried"), F.col("pnl")))
+    gains = {"total_trades": in_chunk(F.col("is_exit").cast("int")), "realised": carried + own}
+    totals = {name: F.zeroifnull(f"opening.{name}") + gain for name, gain in gains.items()}
     cash = F.col("realised") + capital
-    return totals.withColumns({"cash": cash, "value": cash + F.col("unrealised")})
+    return (
+        _traded(series, capital, with_totals=True)
+        .withColumns(totals)
+        .drop("opening", "is_carried")
+        .withColumns({"cash": cash, "value": cash + F.col("unrealised")})
+    )
 
 
 def holdings(ledger: DataFrame) -> DataFrame:
@@ -143,6 +138,37 @@ def trade_log(ledger: DataFrame) -> DataFrame:
     )
 
 
+def _traded(series: Series, capital: float, with_totals: bool) -> DataFrame:
+    """The ledger, with each chunk's `opening` and whether a bar's entry `is_carried` from there."""
+    bars = _two_sided(series.bars())
+    totals = _TOTALS if with_totals else ()
+    openings = series.saved(F.struct(*_HOLDING, *totals).alias("opening"))
+    if series.is_split:
+        openings = stacked(stage(_openings(series, bars, capital, with_totals)), openings)
+    if openings is None:
+        bars = bars.withColumn("opening", _without_entry(F.lit(0), *totals))
+    else:
+        bars = bars.join(openings, series.partition, "left")
+
+    position = F.col("position")
+    open_profit = _profit(position, F.col("entry_price"), F.col("close"), capital)
+    money = {
+        "qty": float(capital) / F.col("entry_price"),
+        "pnl": _exit_profit(capital),
+        "unrealised": F.when(position == 0, 0.0).otherwise(open_profit),
+    }
+    return _follow(bars, series.window).withColumns(money)
+
+
+def _profit(side: Column, entry_price: Column, price: Column, capital: float) -> Column:
+    return unsigned_zero((price - entry_price) * (float(capital) / entry_price) * side)
+
+
+def _exit_profit(capital: float) -> Column:
+    side, entry_price, close = map(F.col, ("previous_position", "entry_price", "close"))
+    return F.when(F.col("is_exit"), _profit(side, entry_price, close, capital))
+
+
 def _two_sided(calls: DataFrame) -> DataFrame:
     return calls.withColumn("regime", F.when(F.col("regime") == 1, 1).otherwise(-1))
 
@@ -153,12 +179,13 @@ def _turns_and_signals(bars: DataFrame, along: WindowSpec) -> DataFrame:
     return marked.where("NOT continues OR entry_signal = regime").drop("continues")
 
 
-def _without_entry(position: Column) -> Column:
-    """A holding whose entry, if it has one, is not known."""
+def _without_entry(position: Column, *totals: str) -> Column:
+    """A holding whose entry, if it has one, is not known, and whose `totals` are 0."""
     return F.struct(
         position.alias("position"),
         F.lit(None).cast("timestamp_ntz").alias("entry_ts"),
         F.lit(None).cast("double").alias("entry_price"),
+        *(F.lit(0).alias(name) for name in totals),
     )
 
 
@@ -193,6 +220,7 @@ def _follow(bars: DataFrame, along: WindowSpec) -> DataFrame:
     for name, source in (("entry_ts", "timestamp"), ("entry_price", "close")):
         in_chunk = F.last(F.when(F.col("is_entry"), F.col(source)), ignorenulls=True)
         latest_entry[name] = F.coalesce(in_chunk.over(so_far(along)), f"opening.{name}")
+    latest_entry["is_carried"] = ~F.max("is_entry").over(so_far(along))
     return (
         bars.withColumn("previous_regime", F.lag("regime").over(along))
         .transform(_with_positions, along, leaves_open, held)
@@ -202,42 +230,66 @@ def _follow(bars: DataFrame, along: WindowSpec) -> DataFrame:
     )
 
 
-def _opening_holdings(series: Series, bars: DataFrame) -> DataFrame:
-    """What each chunk of the long series holds when it begins.
+def _outcomes(series: Series, bars: DataFrame, capital: float, with_totals: bool) -> DataFrame:
+    """Each long chunk's last `regime`, and its `closings` from each of the three positions.
 
-    A chunk's turning points are followed from all three possible positions. If it closes alike
-    from flat and from open, it settles the position just as a bar does.
+    A closing is a holding. With totals it also counts the chunk's trades and sums the profit of
+    those that it opened itself. A position that it took over is closed at `carried_exit`, if at all.
     """
-    trials = (-1, 0, 1)
-    holding, time = F.struct(*_HOLDING), F.col(series.order)
-    outcomes = [F.max_by(holding, F.when(F.col("trial") == trial, time)) for trial in trials]
+    time, is_exit = F.col(series.order), F.col("is_exit")
+    closing = {name: F.max_by(name, time) for name in _HOLDING}
+    saved_closing = {name: F.col(name) for name in _HOLDING}
+    if with_totals:
+        closing |= {
+            "total_trades": F.count_if(is_exit),
+            "realised": F.zeroifnull(F.sum(_exit_profit(capital))),
+            "carried_exit": F.max(F.when(is_exit & F.col("is_carried"), F.col("close"))),
+        }
+        saved_closing |= {name: F.col(name) for name in _TOTALS}
+        saved_closing["carried_exit"] = F.lit(None).cast("double")
+
+    by_trial = [F.first(F.expr(f"if(trial = {held}, closing, null)"), True) for held in _POSITIONS]
     chunks = (
         _turns_and_signals(long_series(bars), series.window)
-        .withColumn("trial", F.explode(F.lit(list(trials))))
+        .withColumn("trial", F.explode(F.lit(list(_POSITIONS))))
         .withColumn("opening", _without_entry(F.col("trial")))
         .transform(_follow, series.window.partitionBy(*series.partition, "trial"))
+        .groupBy(*series.partition, "trial")
+        .agg(F.max_by("regime", time).alias("regime"), F.struct(*named(closing)).alias("closing"))
         .groupBy(*series.partition)
-        .agg(F.max_by("regime", time).alias("regime"), F.array(*outcomes).alias("closings"))
-    )
-    saved = series.saved(
-        F.col("position").alias("regime"), F.array_repeat(holding, len(trials)).alias("closings")
+        .agg(F.first("regime").alias("regime"), F.array(*by_trial).alias("closings"))
     )
+    from_any = F.array_repeat(F.struct(*named(saved_closing)), len(_POSITIONS)).alias("closings")
+    return stacked(chunks, series.saved(F.col("position").alias("regime"), from_any))
+
+
+def _openings(series: Series, bars: DataFrame, capital: float, with_totals: bool) -> DataFrame:
+    """What each chunk of the long series holds when it begins, and the totals up to there.
+
+    A chunk that closes alike from flat and from open settles the position just as a bar does. The
+    position then picks the chunk's true outcome, so the totals need no second pass over the bars.
+    """
 
     def closing_from(position: Column | int) -> Column:
         return F.col("closings")[position + 1]
 
     along = series.chunk_window
+    before, held = earlier(along), F.col("previous_position")
     from_flat, from_open = closing_from(0), closing_from(F.zeroifnull("previous_regime"))
     leaves_open = F.when(from_flat.position == from_open.position, from_flat.position != 0)
-    closing = closing_from(F.col("previous_position"))
-    opening = F.struct(
-        F.col("previous_position").alias("position"),
-        F.last(closing.entry_ts, ignorenulls=True).over(earlier(along)).alias("entry_ts"),
-        F.last(closing.entry_price, ignorenulls=True).over(earlier(along)).alias("entry_price"),
-    )
+    closing = closing_from(held)
+    entry = {name: F.last(closing[name], ignorenulls=True).over(before) for name in _HOLDING[1:]}
+
+    totals = {}
+    if with_totals:
+        carried = F.zeroifnull(_profit(held, F.col("entry_price"), closing.carried_exit, capital))
+        gains = {"total_trades": closing.total_trades, "realised": carried + closing.realised}
+        totals = {name: F.sum(gain).over(before) for name, gain in gains.items()}
+    opening = F.struct(held.alias("position"), *entry, *named(totals))
     return long_series(
-        stacked(chunks, saved)
+        _outcomes(series, bars, capital, with_totals)
         .withColumn("previous_regime", F.lag("regime").over(along))
         .transform(_with_positions, along, leaves_open, F.lit(0))
+        .withColumns(entry)
         .select(*series.partition, opening.alias("opening"))
     )

@@ -1,13 +1,18 @@
 """Entry signals, positions, equity and statistics."""
 
 import math
+import random
 from itertools import product
 
+import pytest
+
 from chandlery.operators import statistics, trades
+from chandlery.operators.ordering import latest_rows
 from chandlery.operators.portfolio import chained_equity
+from chandlery.operators.series import Series
 from chandlery.operators.strategy import with_entry_signals
-from chandlery.session import small_frame
-from tests.support import about, bars_of, by_symbol
+from chandlery.session import CHUNK_ROWS, small_frame
+from tests.support import about, bars_of, by_symbol, settings
 
 # Entries on a turn and within a regime, a signal while open, and signals on exit bars.
 CALLS = {
@@ -80,6 +85,49 @@ def test_every_short_sequence_of_calls_trades_like_a_loop(spark, any_chunking):
         assert list(zip(result[symbol]["position"], result[symbol]["entry_price"])) == held
 
 
+def totals_by_loop(calls: dict[str, list]) -> list[tuple[int, float]]:
+    position, entry_price, count, realised, totals = 0, None, 0, 0.0, []
+    for close, regime, signal in zip(*calls.values(), strict=True):
+        if position == 0 and signal == regime:
+            position, entry_price = regime, close
+        elif position == -regime:
+            realised += (close - entry_price) * 10_000 / entry_price * position
+            position, count = 0, count + 1
+        totals.append((count, realised))
+    return totals
+
+
+@pytest.mark.parametrize("resumed_at", [0, 24])
+def test_one_hand_over_carries_positions_and_totals_across_cuts(spark, stagings, resumed_at):
+    chance, markets = random.Random(0), {}
+    for number in range(80):
+        turning, regimes = chance.choice([0.03, 0.3, 0.9]), [1]
+        for _ in range(chance.randint(25, 90)):
+            regimes.append(-regimes[-1] if chance.random() < turning else regimes[-1])
+        markets[f"S{number}"] = {
+            "close": [chance.uniform(1, 9) for _ in regimes],
+            "regime": regimes,
+            "entry_signal": [regime * (chance.random() < 0.7) for regime in regimes],
+        }
+    bars = bars_of(spark, **markets)
+    with settings(spark, {CHUNK_ROWS: 9}):
+        series = Series.of(bars.where("day(timestamp) > 1") if resumed_at else bars)
+    if resumed_at:
+        first_day = trades.accounts(bars.where("day(timestamp) = 1"))
+        series = series.resume(None, latest_rows(first_day, ["symbol"], "timestamp"))
+    stagings.clear()
+
+    found = by_symbol(trades.accounts(series))
+
+    assert len(stagings) == 1
+    for symbol, calls in markets.items():
+        counts, profits = zip(*totals_by_loop(calls)[resumed_at:], strict=True)
+        cash, exits = found[symbol]["realised"], found[symbol]["is_exit"]
+        assert found[symbol]["total_trades"] == list(counts)
+        assert cash == about(list(profits))
+        assert all(exits[i] or cash[i] == cash[i - 1] for i in range(1, len(cash)))
+
+
 def test_a_chained_account_carries_cash_but_no_position(spark):
     accounts = trades.accounts(bars_of(spark, BBB=CALLS, CCC=CALLS, AAA=CALLS))
     curves = by_symbol(chained_equity(accounts, first=["CCC"]))
