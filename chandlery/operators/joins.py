@@ -5,8 +5,9 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from chandlery.functions.sizes import variable_bytes
 from chandlery.scratch import stage
-from chandlery.session import broadcast_rows, chunk_rows
+from chandlery.session import broadcast_bytes, broadcast_rows, chunk_rows
 
 _MOST_BUSY_KEYS = 10_000
 
@@ -16,18 +17,15 @@ def lookup(
 ) -> DataFrame:
     """Inner or left join `rows` to `facts`, which has at most one row per key.
 
-    The facts are counted, and broadcast if they are few enough. Otherwise only the facts of the
-    busiest keys are, and the other keys, each with a small share of the rows, are shuffled.
+    The facts are measured, and broadcast if they fit. Otherwise only the facts of the busiest keys
+    are, as many as fit, and the other keys, each with a smaller share of the rows, are shuffled.
     """
-    keys = list(keys)
-    limit = broadcast_rows(rows.sparkSession)
-    facts = stage(facts)
-    if facts.count() <= limit:
+    keys, facts = list(keys), stage(facts)
+    if fits_broadcast(facts):
         return rows.join(F.broadcast(facts), keys, how)
 
-    by_size = rows.groupBy(*keys).count().where("count > 1").orderBy(F.desc("count"))
-    busy = F.broadcast(stage(by_size.limit(min(limit, _MOST_BUSY_KEYS)).select(*keys)))
-    if busy.isEmpty():
+    busy = _busy_keys(rows, facts, keys)
+    if busy is None:
         return rows.join(facts, keys, how)
     busy_facts = F.broadcast(facts.join(busy, keys, "left_semi"))
     busy_rows = rows.join(busy, keys, "left_semi").join(busy_facts, keys, how)
@@ -35,6 +33,13 @@ def lookup(
     return busy_rows.unionByName(other_rows)
 
 
+def fits_broadcast(frame: DataFrame) -> bool:
+    """Whether the frame's rows and its uncompressed bytes are both within the session's limits."""
+    spark, size = frame.sparkSession, variable_bytes(frame.schema)
+    rows, used = frame.agg(F.count("*"), F.zeroifnull(F.sum(size))).first()
+    return rows <= broadcast_rows(spark) and used <= broadcast_bytes(spark)
+
+
 def salted_join(rows: DataFrame, facts: DataFrame, keys: Sequence[str], by: str) -> DataFrame:
     """Inner join to facts that are too wide to broadcast, with a busy key's rows dealt by `by`.
 
@@ -59,3 +64,18 @@ def stacked(*frames: DataFrame | None) -> DataFrame | None:
         if frame is not None:
             union = frame if union is None else union.unionByName(frame, allowMissingColumns=True)
     return union
+
+
+def _busy_keys(rows: DataFrame, facts: DataFrame, keys: list[str]) -> DataFrame | None:
+    """The repeated keys with the most rows, halved in number until their facts fit a broadcast."""
+    most = min(broadcast_rows(rows.sparkSession), _MOST_BUSY_KEYS)
+    busiest_first = F.desc("count"), *keys
+    repeated = rows.groupBy(*keys).count().where("count > 1")
+    candidates = stage(repeated.orderBy(*busiest_first).limit(most))
+    taken = candidates.count()
+    while taken:
+        busy = F.broadcast(candidates.orderBy(*busiest_first).limit(taken).select(*keys))
+        if fits_broadcast(facts.join(busy, keys, "left_semi")):
+            return busy
+        taken //= 2
+    return None

@@ -9,6 +9,8 @@ from pyspark.sql.types import StructType
 
 CHUNK_ROWS = "spark.chandlery.chunkRows"
 BROADCAST_ROWS = "spark.chandlery.broadcastRows"
+BROADCAST_BYTES = "spark.chandlery.broadcastBytes"
+LOG_BUCKETS = "spark.chandlery.logBuckets"
 BATCH_BYTES = "spark.chandlery.batchBytes"
 
 _DEFAULTS = {
@@ -44,6 +46,11 @@ def small_frame(spark: SparkSession, rows: Sequence[tuple], schema: str) -> Data
     return spark.createDataFrame(pa.Table.from_pylist(records, to_arrow_schema(fields)), fields)
 
 
+def cores(spark: SparkSession) -> int:
+    """How many tasks the cluster runs at once."""
+    return spark.sparkContext.defaultParallelism
+
+
 def chunk_rows(spark: SparkSession) -> int:
     """Length beyond which an ordered series is cut into chunks that run in parallel."""
     return int(spark.conf.get(CHUNK_ROWS, "50000"))
@@ -54,6 +61,16 @@ def broadcast_rows(spark: SparkSession) -> int:
     return int(spark.conf.get(BROADCAST_ROWS, "500000"))
 
 
+def broadcast_bytes(spark: SparkSession) -> int:
+    """Most bytes of texts and arrays in a table that may be broadcast."""
+    return int(spark.conf.get(BROADCAST_BYTES, str(128 * 2**20)))
+
+
+def log_buckets(spark: SparkSession) -> int:
+    """Buckets of a new stream's arrival log: by default one for every 8 cores, and at least 8."""
+    return int(spark.conf.get(LOG_BUCKETS, str(max(8, cores(spark) // 8))))
+
+
 def batch_bytes(spark: SparkSession) -> int:
     """Most bytes of landed files that one micro-batch takes, so that a backlog comes in steps."""
     return int(spark.conf.get(BATCH_BYTES, str(16 * 2**30)))

@@ -18,10 +18,10 @@ from chandlery.operators.series import Series
 from chandlery.operators.strategy import INPUTS, indicator_families
 from chandlery.parameters import DEFAULT_PARAMS, StrategyParams
 from chandlery.schema import KEY, KEY_SCHEMA, NUMBERS, NUMBERS_SCHEMA
-from chandlery.sources.table import KeyedTable, Table
+from chandlery.sources.table import KeyedTable
 from chandlery.streaming.periods import rows_of_touched_periods
 from chandlery.streaming.replay import Replay
-from chandlery.streaming.runner import LOG_BUCKETS, LiveJob, start_batches
+from chandlery.streaming.runner import LiveJob, arrival_log, start_batches
 
 _READINGS = ("close", "rsi", "signal_bb", "vsa_momentum")
 _SCREEN = (
@@ -93,7 +93,7 @@ def follow_daily_candles(candles: DataFrame, folder: str, every: str | None = No
     day = ["symbol", "bar_date"]
     table = KeyedTable(spark, f"{folder}/daily_candles", _DAILY, "bar_date", key=day)
     typed = coerce_numbers(candles).withColumn("day_start", bucket_start(time, "1d"))
-    log = Table(spark, f"{folder}/arrivals", typed.schema.toDDL(), "day_start", LOG_BUCKETS)
+    log = arrival_log(spark, folder, typed.schema.toDDL(), "day_start")
 
     def write_batch(batch: DataFrame) -> None:
         rows = rows_of_touched_periods(log, batch, ["symbol"])

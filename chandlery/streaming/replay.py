@@ -23,8 +23,8 @@ from chandlery.operators.series import Series
 from chandlery.schema import KEY
 from chandlery.scratch import stage
 from chandlery.session import small_frame
-from chandlery.sources.table import KeyedTable, Table
-from chandlery.streaming.runner import LOG_BUCKETS
+from chandlery.sources.table import KeyedTable
+from chandlery.streaming.runner import arrival_log
 
 
 class Revision(NamedTuple):
@@ -51,7 +51,7 @@ class Replay:
         self, stream: DataFrame, folder: str, compute: Callable[[Series], DataFrame], version: str
     ) -> None:
         spark, schema = stream.sparkSession, stream.schema.toNullable().toDDL()
-        self._log = Table(spark, f"{folder}/arrivals", schema, buckets=LOG_BUCKETS)
+        self._log = arrival_log(spark, folder, schema)
         no_rows = Series(small_frame(spark, [], schema), ("symbol",), "timestamp", False, version)
         point = f"{compute(no_rows).schema.toNullable().toDDL()}, bar_date date, bar_count bigint"
         day = ["symbol", "bar_date"]

@@ -3,15 +3,17 @@
 from collections.abc import Callable
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from chandlery.scratch import staging_area
+from chandlery.session import log_buckets
+from chandlery.sources.folders import mark_finished, matching
 from chandlery.sources.store import CandleStore
 from chandlery.sources.table import Table
 
-# Logs of arrivals are split by symbol into this many buckets, so a late row rereads only its own.
-LOG_BUCKETS = 8
+# The buckets of an arrival log that has no record of their number.
+_UNRECORDED_BUCKETS = 8
 
 
 class LiveJob(NamedTuple):
@@ -26,6 +28,23 @@ class LiveJob(NamedTuple):
         return self.table.read()
 
 
+def arrival_log(spark: SparkSession, folder: str, schema: str, time: str = "timestamp") -> Table:
+    """A job's log of arrivals, in buckets by symbol, so that a late row rereads only its own.
+
+    The number of buckets follows the cluster on which the job first starts. It is recorded, since
+    under any other number a symbol's earlier rows would be sought in the wrong bucket.
+    """
+    path, layout = f"{folder}/arrivals", f"{folder}/arrival_buckets"
+    if recorded := matching(spark, layout, "*", "_SUCCESS"):
+        buckets = int(recorded[0][0])
+    else:
+        buckets = _UNRECORDED_BUCKETS if Table(spark, path).exists() else log_buckets(spark)
+        if buckets < 1:
+            raise ValueError("an arrival log needs at least one bucket")
+        mark_finished(spark, f"{layout}/{buckets}")
+    return Table(spark, path, schema, time, buckets)
+
+
 def start_batches(
     stream: DataFrame,
     write_batch: Callable[[DataFrame], None],
