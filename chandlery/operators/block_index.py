@@ -8,7 +8,7 @@ numbered, and a range unpacks only the part of a block that it returns.
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Observation, Window
 from pyspark.sql import functions as F
 
 from chandlery.functions.arrays import count_below
@@ -17,7 +17,7 @@ from chandlery.functions.times import day_of, epoch_hour
 from chandlery.functions.windows import earlier
 from chandlery.operators.joins import salted_join
 from chandlery.scratch import stage
-from chandlery.session import broadcast_rows
+from chandlery.session import broadcast_rows, cores
 
 SERIES = ("symbol", "bar_interval")
 _BLOCK = (*SERIES, "block_end")
@@ -39,10 +39,12 @@ class BlockIndex:
             packed = F.sort_array(F.collect_list(F.struct(time, *columns)))
         else:
             packed = F.arrays_zip(F.sort_array(F.collect_set(time)).alias("timestamp"))
+        written = Observation()
         self._blocks = stage(
             candles.groupBy(*SERIES, period)
             .agg(F.max(time).alias("block_end"), packed.alias("packed"))
             .select(*_BLOCK, "packed", F.size("packed").alias("size"))
+            .observe(written, F.zeroifnull(F.sum("size")).alias("candles"))
         )
         before = F.sum("size").over(earlier(Window.partitionBy(*SERIES).orderBy("block_end")))
         self._directory = (
@@ -51,8 +53,8 @@ class BlockIndex:
             .agg(F.sort_array(F.collect_list(F.struct("block_end", "before"))).alias("blocks"))
             .selectExpr(*SERIES, "blocks.block_end AS block_ends", "blocks.before AS befores")
         )
-        (count,) = self._blocks.agg(F.zeroifnull(F.sum("size"))).first()
-        self._is_small, self._range_id = count <= broadcast_rows(candles.sparkSession), range_id
+        self._is_small = written.get["candles"] <= broadcast_rows(candles.sparkSession)
+        self._range_id = range_id
 
     def locate(self, ranges: DataFrame) -> DataFrame:
         """The ranges with a candle from their `start` to their `end`, both included.
@@ -96,6 +98,9 @@ class BlockIndex:
             .select(*ranges.columns, F.transform(F.sequence(*holding), _entry).alias("entries"))
             .select(*ranges.columns, F.inline_outer("entries"))
         )
+        if self._is_small:
+            # A broadcast join would leave the whole answer to the few tasks that read the ranges.
+            touched = touched.repartition(cores(ranges.sparkSession), self._range_id, *_BLOCK)
         start, stop = F.greatest(first - before, F.lit(0)), F.least(past - before, F.col("size"))
         returned = F.slice("packed", (start + 1).cast("int"), (stop - start).cast("int"))
         return self._join(touched, self._blocks, _BLOCK).select(*ranges.columns, F.inline(returned))

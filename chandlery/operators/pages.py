@@ -32,13 +32,18 @@ _STRICT_JSON = {
 _ABOUT_PAGE = ("symbol", "bar_interval", "fetched_at", "http_status")
 
 
-def distinct_pages(pages: DataFrame) -> DataFrame:
+def distinct_pages(pages: DataFrame, deal_out: bool = False) -> DataFrame:
     """One delivery of each page, so that no copy is parsed.
 
     Rows read from Parquet are told apart by their file and their place in it, so the choice needs
     only the ids, and the bodies stay where they are unless the repeats are too many to broadcast.
     Other rows have no such mark, and are shuffled.
+
+    With `deal_out` the pages are to be spread over the cores anyway, and that one shuffle drops the
+    copies, most of them before it.
     """
+    if deal_out:
+        return pages.dropDuplicates(["page_id"])
     try:
         place = pages.metadataColumn("_metadata")
         placed = pages.withColumn("delivery", F.xxhash64(place["file_path"], place["row_index"]))

@@ -5,12 +5,13 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 
 from chandlery.operators.candles import candle_series
+from chandlery.operators.pages import distinct_pages
 from chandlery.operators.series import Series
 from chandlery.operators.trades import feed_calls
 from chandlery.plans.loading import Selection
 from chandlery.plans.maintenance import import_raw
 from chandlery.scratch import scratch_path
-from chandlery.sources.inputs import over_all_cores, read_input
+from chandlery.sources.inputs import leaves_cores_idle, over_all_cores, read_input
 from chandlery.sources.landing import land_pages, read_pages
 from chandlery.sources.snapshots import Snapshots
 from chandlery.sources.store import CandleStore
@@ -47,6 +48,12 @@ def pages_to_parse(spark: SparkSession, data_dir: str) -> DataFrame:
     return over_all_cores(pages(spark, data_dir))
 
 
+def distinct_pages_to_parse(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Like `pages_to_parse`, with one delivery of each page."""
+    delivered = pages(spark, data_dir)
+    return distinct_pages(delivered, deal_out=leaves_cores_idle(delivered))
+
+
 def landed_pages(spark: SparkSession, data_dir: str) -> DataFrame:
     """The exchange's answers, landed as JSON files and read from there."""
     folder = scratch_path(spark)

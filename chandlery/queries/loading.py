@@ -5,7 +5,6 @@ from pyspark.sql import DataFrame, SparkSession
 from chandlery.operators import requests
 from chandlery.operators.pages import (
     delivered_coverage,
-    distinct_pages,
     entries,
     latest_candles,
     page_verdicts,
@@ -14,6 +13,7 @@ from chandlery.operators.pages import (
 from chandlery.plans import loading
 from chandlery.queries.common import (
     FIRST_QUARTER,
+    distinct_pages_to_parse,
     empty_store,
     landed_pages,
     new_quarantine,
@@ -30,7 +30,7 @@ _UNTIL_QUARTER_END = loading.Selection(end=FIRST_QUARTER.end)
 
 def kline_scan(spark: SparkSession, data_dir: str) -> DataFrame:
     """One typed row per entry of every good page. Failed pages are quarantined."""
-    once_each = distinct_pages(pages_to_parse(spark, data_dir))
+    once_each = distinct_pages_to_parse(spark, data_dir)
     return entries(loading.screen_pages(once_each, new_quarantine(spark)))
 
 
@@ -42,7 +42,7 @@ def page_validation(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def clean_candles(spark: SparkSession, data_dir: str) -> DataFrame:
     """The last fetched version of each candle in the pages."""
-    once_each = distinct_pages(pages_to_parse(spark, data_dir))
+    once_each = distinct_pages_to_parse(spark, data_dir)
     return latest_candles(parse_pages(once_each)).drop("fetched")
 
 

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamReader
 
-from chandlery.session import batch_bytes
+from chandlery.session import batch_bytes, cores
 
 # The raw candle store: append-only, numbers as text, a higher row_id appended later.
 RAW_CANDLES = (
@@ -44,13 +44,17 @@ def read_input(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.schema(SCHEMAS[name]).parquet(f"{data_dir}/{name}.parquet")
 
 
+def leaves_cores_idle(scan: DataFrame) -> bool:
+    """Whether a table is too small to keep half of the cores busy."""
+    return 2 * scan.rdd.getNumPartitions() < cores(scan.sparkSession)
+
+
 def over_all_cores(scan: DataFrame) -> DataFrame:
-    """Deal out a table that is too small to keep half of the cores busy. Others are not shuffled.
+    """Deal out a table that `leaves_cores_idle`. Others are not shuffled.
 
     This pays only where rows are few but costly, as pages are to parse.
     """
-    cores = scan.sparkSession.sparkContext.defaultParallelism
-    return scan.repartition(cores) if 2 * scan.rdd.getNumPartitions() < cores else scan
+    return scan.repartition(cores(scan.sparkSession)) if leaves_cores_idle(scan) else scan
 
 
 def stream_input(spark: SparkSession, data_dir: str, name: str) -> DataFrame:

@@ -114,6 +114,17 @@ def test_a_page_that_landed_often_is_parsed_once_and_no_body_is_shuffled(spark,
     assert by_symbol(candles)["AAA"]["versions"] == [1, 2]
 
 
+def test_pages_that_are_dealt_out_lose_their_copies_in_that_one_shuffle(spark, tmp_path, stagings):
+    pages = pages_of(spark, ("AAA", body([0, 1, 1])), ("BBB", body([2])))
+    pages.union(pages).write.parquet(str(tmp_path / "pages"))
+
+    chosen = distinct_pages(spark.read.parquet(str(tmp_path / "pages")), deal_out=True)
+    found = entries(parse_pages(chosen))
+
+    assert not stagings and plan_of(found).count("hashpartitioning") == 1
+    assert hours_in(found) == {"AAA": [0, 1, 1], "BBB": [2]}
+
+
 def test_failed_deliveries_are_logged_and_their_page_is_set_aside_once(spark, store, caplog):
     sound, broken = pages_of(spark, ("AAA", body([0]))), pages_of(spark, ("AAA", "<html>"))
 
