@@ -24,16 +24,17 @@ def shard_of(key: Column, shards: int) -> Column:
     def jump(hashes: pa.Array) -> pa.Array:
         return pa.array(jump_hash(hashes.to_numpy(), shards))
 
-    return jump(F.xxhash64(key.cast("string")))
+    # Known not to be null, a shard is not computed once more for the null check before a join.
+    return F.coalesce(jump(F.xxhash64(key.cast("string"))), F.lit(0))
 
 
 def with_shards(docs: DataFrame, shards: int) -> DataFrame:
     """Every input row with its `shard`, and its `slot` there, gapless from 0.
 
     Slots follow a fixed pseudo-random order of the ids, so a shard is also shuffled. Rows with
-    equal or null ids share a shard and take different slots, and texts of any length or none
-    change no shard. Input columns named `shard` or `slot` are replaced. An empty table gives no
-    rows.
+    equal or null ids share a shard and take different slots, by their text and then their other
+    columns as JSON. Texts of any length or none change no shard. Input columns named `shard` or
+    `slot` are replaced. An empty table gives no rows.
     """
     lanes = math.isqrt(docs.count() // max(shards, 1)) + 1
     rows = docs.drop("shard", "slot").select(
@@ -41,7 +42,7 @@ def with_shards(docs: DataFrame, shards: int) -> DataFrame:
         shard_of(F.col("doc_id"), shards).alias("shard"),
         F.xxhash64("doc_id").alias("draw"),
     )
-    order = ["draw", "row.doc_id", "row.text"]
+    order = ["draw", "row.doc_id", "row.text", F.to_json(F.col("row").dropFields("text"))]
     placed = with_offsets(rows, ["shard"], F.pmod("draw", F.lit(lanes)), order, F.lit(1))
     return placed.select("row.*", F.col("offset").alias("slot"), "shard")
 

@@ -6,7 +6,9 @@ from pyspark.sql import functions as F
 
 from chandlery.llm.kernels.hashing import jump_hash, random_table
 from chandlery.llm.sharding import moves, shard_of, with_shards, write_shards
+from chandlery.session import small_frame
 from tests.llm.corpus import by_id, documents
+from tests.support import operators_in, plan_of
 
 
 def one_jump_hash(key, buckets):
@@ -49,6 +51,17 @@ def test_written_shards_hold_every_row_once_in_gapless_stable_slots(spark, tmp_p
     assert by_id(with_shards(docs.repartition(8), 5)) == written
 
 
+def test_rows_that_differ_only_in_other_columns_keep_their_slots(spark):
+    rows = [(7, "same", source) for source in ("a", "b", None, "c")]
+    placed, reversed_input = (
+        with_shards(small_frame(spark, each, "doc_id long, text string, source string"), 3)
+        for each in (rows, rows[::-1])
+    )
+
+    assert operators_in(plan_of(placed))["ArrowEvalPython"] == 2
+    assert set(placed.collect()) == set(reversed_input.collect())
+
+
 def test_no_shards_are_refused(spark):
     with pytest.raises(ValueError, match="at least one"):
         shard_of(F.col("doc_id"), 0)
