@@ -87,6 +87,7 @@ _OPTIONS = {
     "band-height": {"type": int, "help": "most ancestors that a node of the trie is copied to"},
     "rules": {"required": True, "help": "text file with lines such as 'block example.org/ads/'"},
     "block-junk": {"action": "store_true", "help": "also block spam hosts and binary files"},
+    "as-spelled": {"action": "store_true", "help": "match URLs with their ports, escapes and dots"},
     "default": {"choices": (ALLOW, BLOCK), "help": "verdict for a URL that no rule fits"},
 }
 # Each command's purpose, its job of (table, output folder), and its options.
@@ -128,7 +129,7 @@ _COMMANDS = {
     "filter-urls": (
         "keep the pages whose URL is allowed",
         _writing(_filter_urls),
-        ["rules", "block-junk", "default"],
+        ["rules", "block-junk", "as-spelled", "default"],
     ),
 }
 

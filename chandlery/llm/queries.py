@@ -161,7 +161,7 @@ def url_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """A page's verdict by the longest `rule` of `SITE_RULES`, or else by whether it `is_junk`."""
     pages = spark.read.parquet(f"{data_dir}/pages.parquet")
     is_site_rule = F.col("priority") == 0
-    return judge_urls(pages, [*parse_rules(SITE_RULES), *junk_rules()]).select(
+    return judge_urls(pages, [*parse_rules(SITE_RULES), *junk_rules()], as_spelled=True).select(
         "page_id",
         "host",
         "path",

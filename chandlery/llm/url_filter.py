@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 
 from chandlery.llm.kernels.arrays import in_slices
 from chandlery.llm.kernels.shift_and import Automaton, Pattern, Wildcard
+from chandlery.llm.url_forms import TO_LOWER_CASE, normal_host, normal_path
 
 ALLOW, BLOCK = "allow", "block"
 _HOST_AND_PATH = r"://([^/?#]*)([^?#]*)"
@@ -23,7 +24,6 @@ _HOST_AND_PATH = r"://([^/?#]*)([^?#]*)"
 _BARRIER = "#"
 _WILDCARDS = {"*": Wildcard.RUN, "?": Wildcard.ONE}
 _PLACE = re.compile(r"\\(.)|\[([^\]]+)\]|(.)", re.DOTALL)
-_TO_LOWER_CASE = str.maketrans(ascii_uppercase, ascii_lowercase)
 
 
 @dataclass(frozen=True)
@@ -52,7 +52,7 @@ class UrlRule:
         host, slash, path = self.pattern.partition("/")
         is_whole = [place[3] for place in _PLACE.finditer(path)][-1:] == ["$"]
         path = slash + (path[:-1] if is_whole else path)
-        subdomains = _places(f"*.{host.translate(_TO_LOWER_CASE)}")
+        subdomains = _places(f"*.{host.translate(TO_LOWER_CASE)}")
         return [*subdomains, _BARRIER, *_places(path), *([] if is_whole else [Wildcard.RUN])]
 
 
@@ -89,8 +89,14 @@ def path_of(url: Column) -> Column:
     return _field(url, 2)
 
 
-def ruling(url: Column, rules: Sequence[UrlRule], default: str = ALLOW) -> Column:
-    """A struct of the winning `rule`'s pattern and `priority`, null if none fits, and `verdict`."""
+def ruling(
+    url: Column, rules: Sequence[UrlRule], default: str = ALLOW, as_spelled: bool = False
+) -> Column:
+    """A struct of the winning `rule`'s pattern and `priority`, null if none fits, and `verdict`.
+
+    Rules meet the normal forms of host and path (`url_forms.py`), so no user name, port, escape or
+    `..` gets around one. With `as_spelled` they meet `host_of` and `path_of` as those are.
+    """
     _require_verdict(default)
     ranked = sorted(set(rules), key=_strongest_first)
     automaton = Automaton([rule.places() for rule in ranked], _BARRIER)
@@ -99,6 +105,8 @@ def ruling(url: Column, rules: Sequence[UrlRule], default: str = ALLOW) -> Colum
     outcomes = pa.array([*outcomes, (None, None, default)], fields)
 
     def decide(urls: pa.Array) -> pa.Array:
+        if not as_spelled:
+            urls = pa.array(map(_normalised, urls.to_pylist()), urls.type)
         return outcomes.take(automaton.first_matches(urls).fill_null(len(outcomes) - 1))
 
     # With a dot in front, a host ends in `.name` both if it is that name and if it is a subdomain.
@@ -107,8 +115,10 @@ def ruling(url: Column, rules: Sequence[UrlRule], default: str = ALLOW) -> Colum
     return F.arrow_udf(in_slices(decide), schema)(canonical)
 
 
-def judge_urls(pages: DataFrame, rules: Sequence[UrlRule], default: str = ALLOW) -> DataFrame:
-    """`page_id`, `host`, `path` and the fields of `ruling` for every input row.
+def judge_urls(
+    pages: DataFrame, rules: Sequence[UrlRule], default: str = ALLOW, as_spelled: bool = False
+) -> DataFrame:
+    """`page_id`, `host` and `path` as spelled, and the fields of `ruling` for every input row.
 
     A URL of any length is read to its end. One that is null or has no `://` has an empty host and
     path, which only a rule of wildcards fits. Null ids and repeated rows pass through, other
@@ -116,13 +126,21 @@ def judge_urls(pages: DataFrame, rules: Sequence[UrlRule], default: str = ALLOW)
     """
     url = F.col("url")
     parts = host_of(url).alias("host"), path_of(url).alias("path")
-    judged = pages.select("page_id", *parts, ruling(url, rules, default).alias("ruling"))
+    decided = ruling(url, rules, default, as_spelled).alias("ruling")
+    judged = pages.select("page_id", *parts, decided)
     return judged.select("page_id", "host", "path", "ruling.*")
 
 
-def keep_allowed(pages: DataFrame, rules: Sequence[UrlRule], default: str = ALLOW) -> DataFrame:
+def keep_allowed(
+    pages: DataFrame, rules: Sequence[UrlRule], default: str = ALLOW, as_spelled: bool = False
+) -> DataFrame:
     """The input rows, unchanged, whose `url` is allowed as in `judge_urls`."""
-    return pages.where(ruling(F.col("url"), rules, default)["verdict"] == ALLOW)
+    return pages.where(ruling(F.col("url"), rules, default, as_spelled)["verdict"] == ALLOW)
+
+
+def _normalised(canonical: str) -> str:
+    host, _, path = canonical[1:].partition(_BARRIER)
+    return f".{normal_host(host)}{_BARRIER}{normal_path(path)}" if host or path else canonical
 
 
 def _require_verdict(verdict: str) -> None:
