@@ -234,7 +234,8 @@ def _outcomes(series: Series, bars: DataFrame, capital: float, with_totals: bool
     """Each long chunk's last `regime`, and its `closings` from each of the three positions.
 
     A closing is a holding. With totals it also counts the chunk's trades and sums the profit of
-    those that it opened itself. A position that it took over is closed at `carried_exit`, if at all.
+    those that it opened itself. If it closes a position that it took over, it does so at the price
+    `carried_exit`.
     """
     time, is_exit = F.col(series.order), F.col("is_exit")
     closing = {name: F.max_by(name, time) for name in _HOLDING}
