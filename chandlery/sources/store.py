@@ -1,9 +1,11 @@
 """The candle store: one typed table per interval, with one row per symbol and time.
 
     <root>/candles/bar_interval=1h/month=2026-01-01/revision=0/
+    <root>/refetches/bar_interval=1h/month=2026-01-01/revision=0/
     <root>/marks/
     <root>/quarantine/
 
+`refetches` notes the fetches that changed no number. Only `upsert` and `compact` read it.
 A root must have one writer at a time, whichever interval it writes.
 """
 
@@ -11,12 +13,12 @@ import re
 from dataclasses import replace
 from datetime import datetime
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
-from chandlery.functions.columns import all_of
 from chandlery.schema import KEY, KEY_SCHEMA, NUMBERS, NUMBERS_SCHEMA
 from chandlery.scratch import stage
+from chandlery.session import small_frame
 from chandlery.sources.folders import any_matching
 from chandlery.sources.marks import Marks
 from chandlery.sources.snapshots import Snapshots
@@ -66,6 +68,8 @@ class CandleStore:
         self.path = f"{whole.candles.path}/bar_interval={interval}"
         self.quarantine, self._marks = whole.quarantine, whole.marks
         self._table = replace(whole.candles, path=self.path, schema=_SCHEMA, by=None)
+        notes = f"{root}/refetches/bar_interval={interval}"
+        self._refetches = replace(self._table, path=notes, key=(*KEY, "fetched"))
 
     def exists(self) -> bool:
         """Whether any candle has been written."""
@@ -102,6 +106,7 @@ class CandleStore:
 
         def write() -> DataFrame:
             self._table.replace(_as_stored(candles))
+            self._forget_refetches()
             return self._labelled(self.read())
 
         return self._marks.keep_current(write, replaced=self.interval).drop("bar_interval")
@@ -131,32 +136,59 @@ class CandleStore:
 
         Returns the keys written, each with its `outcome`: `inserted`, `updated`, or `kept` if
         the numbers are the same. Even then the later fetch is noted, since a page from in between
-        may still arrive, and must not win.
+        may still arrive, and must not win. That note is an append, so only a period in which a
+        number changes is rewritten.
         """
         if not self.exists():
             return self.replace(candles).select(*KEY, F.lit("inserted").alias("outcome"))
 
-        candles = stage(candles)
-        stored = self._table.around(candles)
-        stored = stored.select(*KEY, F.struct(*NUMBERS, "fetched").alias("stored"))
-        is_same = all_of(F.col(name).eqNullSafe(F.col(f"stored.{name}")) for name in NUMBERS)
-        outcome = F.when(F.isnull("stored"), "inserted").when(is_same, "kept").otherwise("updated")
+        candles, seen = stage(candles), Observation()
+        stored, offered = F.col("numbers"), F.struct(*NUMBERS)
+        outcome = F.when(stored.isNull(), "inserted").when(stored == offered, "kept")
         changes = stage(
-            candles.join(stored, list(KEY), "left")
-            .where("stored.fetched IS NULL OR stored.fetched < fetched")
-            .select(*KEY, *NUMBERS, "fetched", outcome.alias("outcome"))
+            candles.join(self._last_fetches(candles), list(KEY), "left")
+            .where("last_fetch IS NULL OR last_fetch < fetched")
+            .select(*KEY, *NUMBERS, "fetched", outcome.otherwise("updated").alias("outcome"))
+            .observe(seen, F.concat_ws(" ", F.collect_set("outcome")).alias("outcomes"))
         )
-        self._table.merge(_as_stored(changes.where("outcome != 'inserted'")))
-        self.append(changes.where("outcome = 'inserted'"))
+        writers = {
+            "updated": self._table.merge,
+            "kept": self._refetches.append,
+            "inserted": self.append,
+        }
+        for name, write in writers.items():
+            if name in seen.get["outcomes"].split():
+                write(_as_stored(changes.where(F.col("outcome") == name)))
         return changes.select(*KEY, "outcome")
 
     def compact(self) -> None:
-        """Rewrite the store in large files."""
-        self._table.replace(self._table.read())
+        """Rewrite the store in large files, with the noted fetches folded into their candles."""
+        candles = self._last_fetches().selectExpr(*KEY, "numbers.*", "last_fetch AS fetched")
+        self._table.replace(candles)
+        self._forget_refetches()
 
     def superseded_paths(self) -> list[str]:
         """The folders that the store no longer reads. Deleting them is left to their owner."""
-        return self._table.superseded_paths() + self._marks.snapshots.superseded_paths()
+        parts = self._table, self._refetches, self._marks.snapshots
+        return [path for part in parts for path in part.superseded_paths()]
+
+    def _last_fetches(self, around: DataFrame | None = None) -> DataFrame:
+        """The stored keys, each with its `numbers` and the `last_fetch` that gave them."""
+
+        def read(table: KeyedTable) -> DataFrame:
+            rows = table.read() if around is None else table.around(around)
+            return rows.select(*KEY, F.struct(*NUMBERS).alias("numbers"), "fetched")
+
+        candle, stored = [*KEY, "numbers"], read(self._table)
+        if not self._refetches.exists():
+            return stored.withColumnRenamed("fetched", "last_fetch")
+        noted = read(self._refetches).groupBy(candle).agg(F.max("fetched").alias("refetched"))
+        latest = F.greatest("fetched", "refetched").alias("last_fetch")
+        return stored.join(noted, candle, "left").select(*candle, latest)
+
+    def _forget_refetches(self) -> None:
+        if self._refetches.exists():
+            self._refetches.replace(small_frame(self.spark, [], _SCHEMA))
 
     def _own_marks(self) -> DataFrame:
         return self._marks.read().where(F.col("bar_interval") == self.interval)

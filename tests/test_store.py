@@ -125,6 +125,30 @@ def test_a_correction_rewrites_its_own_month_and_reading_stays_a_plain_scan(spar
     assert store.coverage().collect() == counted(store.read())
 
 
+def test_an_unchanged_candle_rewrites_nothing_yet_outranks_earlier_fetches(spark, tmp_path):
+    store = CandleStore(spark, str(tmp_path))
+
+    def outcomes(close, fetched):
+        pages = pages_of(spark, ("AAA", body([0], close=close)), fetched=fetched)
+        written = store.upsert(loading.fetched_candles(store, pages, loading.EVERYTHING))
+        return [row.outcome for row in written.collect()]
+
+    assert outcomes("no number", fetched=1) == ["inserted"]
+    files = store.read().inputFiles()
+    assert outcomes("no number", fetched=5) == ["kept"]
+    assert outcomes("2", fetched=3) == []
+    assert store.read().inputFiles() == files
+
+    store.compact()
+    for path in store.superseded_paths():
+        shutil.rmtree(path)
+
+    assert not list(tmp_path.glob("refetches/**/*.parquet"))
+    assert outcomes("2", fetched=4) == []
+    assert outcomes("2", fetched=6) == ["updated"]
+    assert by_symbol(store.read())["AAA"]["close"] == [2]
+
+
 def test_a_merge_that_stops_halfway_loses_nothing_and_can_be_repeated(spark, store, monkeypatch):
     def finish_only_january(session, folder, mark_finished=table.mark_finished):
         if "2026-01" not in folder:
