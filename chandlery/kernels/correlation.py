@@ -19,6 +19,11 @@ class Tile:
         self.hours = hours.flatten().to_numpy()
         self.returns = returns.flatten().to_numpy()
         self.owners = np.repeat(np.arange(len(symbols)), hours.value_lengths().to_numpy())
+        self.first, self.last = self.hours.min(), self.hours.max()
+
+    def overlap(self, other: "Tile") -> int:
+        """The hours that lie within the spans of both tiles, which no pair can exceed."""
+        return max(0, min(self.last, other.last) - max(self.first, other.first) + 1)
 
     def dense(self, hours: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Two symbol-by-hour matrices: 1 where there is a return, and the returns (else 0)."""

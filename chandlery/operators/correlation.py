@@ -1,12 +1,16 @@
 """Which symbols move together, by the correlation of their hourly returns.
 
 An exact answer has to weigh every pair of symbols, but no pair needs to become a row. Symbols
-are dealt into tiles of bounded size, a task multiplies two tiles as matrices, and only each
+are dealt into panels, a task multiplies two panels tile by tile as matrices, and only each
 symbol's best peers, or one link per symbol, leave it. Whatever the bars' interval, a symbol is
 reduced to one value per hour first, so the calendar bounds its vector.
+
+A vector is shuffled once for each panel that it meets. There are only as many panels as give every
+core a pair, so the shuffle grows in proportion to the symbols until a panel fills a task's memory.
 """
 
 from collections.abc import Callable
+from itertools import combinations_with_replacement, product
 from math import ceil, sqrt
 
 import numpy as np
@@ -23,10 +27,12 @@ from chandlery.operators.joins import lookup
 from chandlery.operators.ordering import first_rows, with_running_totals
 from chandlery.operators.series import Series
 from chandlery.scratch import stage
+from chandlery.session import cores
 
-# A tile holds at most this many symbols, and fewer if it would exceed this many returns.
+# The symbols that are multiplied at once, which bounds the matrices.
 TILE_SYMBOLS = 512
-_TILE_RETURNS = 4_000_000
+# A panel holds at most about this many returns, and this many tiles.
+_PANEL_RETURNS, _PANEL_TILES = 8_000_000, 16
 
 
 def hourly_returns(candles: DataFrame | Series) -> DataFrame:
@@ -107,45 +113,58 @@ def _over_tile_pairs(
 ) -> DataFrame:
     """Call `reduce_pair` for every two tiles that overlap in time, and for each tile with itself.
 
-    Symbols that were listed at about the same time share a tile, which keeps its hours few. Tiles
-    are small enough to give every core a pair.
+    Symbols that were listed at about the same time share a tile, which keeps its hours few.
     """
-    returns = returns.where(f"size(hours) >= {least_hours}")
-    spans = stage(
-        returns.selectExpr(
-            "symbol", "array_min(hours) AS first", "array_max(hours) AS last", "size(hours) AS size"
-        )
-    )
-    symbols, longest = spans.agg(F.count("*"), F.max("size")).first()
-    fewest_tiles = sqrt(2 * returns.sparkSession.sparkContext.defaultParallelism)
-    size = max(1, min(tile_symbols, _TILE_RETURNS // (longest or 1), ceil(symbols / fewest_tiles)))
-    numbered = with_running_totals(spans, ["first", "symbol"], exclusive=True, number=F.lit(1))
-    tiles = stage(numbered.withColumn("tile", (F.col("number") / size).cast("int")))
+    returns = returns.where(F.size("hours") >= max(least_hours, 1))
+    panels, count = _panels(returns, _PANEL_TILES * tile_symbols)
+
+    def tiles_of(members: pa.Table, panel: pa.Scalar) -> list[Tile]:
+        own = np.flatnonzero(members["panel"].to_numpy() == panel.as_py())
+        listed = own[members["place"].to_numpy()[own].argsort()]
+        cuts = range(tile_symbols, len(listed), tile_symbols)
+        return [Tile(members.take(rows)) for rows in np.split(listed, cuts)]
 
     def reduce_group(key: tuple, members: pa.Table) -> pa.Table:
-        is_left = members["tile"].to_numpy() == key[0].as_py()
-        left = Tile(members.filter(is_left))
-        return reduce_pair(left, left if is_left.all() else Tile(members.filter(~is_left)))
+        sides = [tiles_of(members, panel) for panel in dict.fromkeys(key)]
+        pairs = product(*sides) if len(sides) == 2 else combinations_with_replacement(*sides, 2)
+        return pa.concat_tables(
+            reduce_pair(left, right) for left, right in pairs if left.overlap(right) >= least_hours
+        )
 
-    pair = ["left_tile", "right_tile"]
-    routes = _overlapping(tiles, ceil(symbols / size), least_hours).withColumn(
-        "tile", F.explode(F.array_distinct(F.array(*pair)))
+    pair = ["left_panel", "right_panel"]
+    routes = _overlapping(panels, count, least_hours).withColumn(
+        "panel", F.explode(F.array_distinct(F.array(*pair)))
     )
     return (
-        returns.join(tiles.select("symbol", "tile"), "symbol")
-        .join(routes, "tile")
+        returns.join(panels.select("symbol", "panel", "place"), "symbol")
+        .join(routes, "panel")
         .groupBy(*pair)
         .applyInArrow(reduce_group, schema)
     )
 
 
-def _overlapping(tiles: DataFrame, count: int, least_hours: int) -> DataFrame:
-    """The pairs of tiles of which the later begins at least `least_hours` before the other ends."""
-    spans = tiles.groupBy("tile").agg(F.min("first").alias("first"), F.max("last").alias("last"))
-    later = F.explode(F.sequence("tile", F.lit(count - 1))).alias("right_tile")
+def _panels(returns: DataFrame, most_symbols: int) -> tuple[DataFrame, int]:
+    """Each symbol's `first` and `last` hour, `place` and `panel`, and the number of panels.
+
+    Panels are filled by their returns, so that one long history does not make them all small.
+    """
+    room = F.greatest(F.size("hours"), F.lit(ceil(_PANEL_RETURNS / most_symbols))).alias("room")
+    ends = F.array_min("hours").alias("first"), F.array_max("hours").alias("last")
+    spans = stage(returns.select("symbol", *ends, room))
+    total = spans.agg(F.sum("room")).first()[0] or 1
+    capacity = min(_PANEL_RETURNS, ceil(total / sqrt(2 * cores(returns.sparkSession))))
+    placed = with_running_totals(spans, ["first", "symbol"], exclusive=True, place=F.col("room"))
+    panel = (F.col("place") / capacity).cast("int")
+    return stage(placed.withColumn("panel", panel)), ceil(total / capacity)
+
+
+def _overlapping(panels: DataFrame, count: int, least_hours: int) -> DataFrame:
+    """The pairs of panels of which the later begins `least_hours` or more before the other ends."""
+    spans = panels.groupBy("panel").agg(F.min("first").alias("first"), F.max("last").alias("last"))
+    later = F.explode(F.sequence("panel", F.lit(count - 1))).alias("right_panel")
     return (
-        spans.select(F.col("tile").alias("left_tile"), "last", later)
-        .join(spans.selectExpr("tile AS right_tile", "first"), "right_tile")
+        spans.select(F.col("panel").alias("left_panel"), "last", later)
+        .join(spans.selectExpr("panel AS right_panel", "first"), "right_panel")
         .where(F.col("last") - F.col("first") + 1 >= least_hours)
-        .select("left_tile", "right_tile")
+        .select("left_panel", "right_panel")
     )

@@ -98,6 +98,28 @@ def test_tiles_that_never_traded_at_the_same_time_do_not_meet(spark, monkeypatch
     assert meetings.value == len(starts) + 1
 
 
+def test_a_vector_is_shuffled_no_more_often_as_the_symbols_double(spark, monkeypatch):
+    received, tile = spark.sparkContext.accumulator(0), correlation.Tile
+
+    def counted(symbols):
+        received.add(len(symbols))
+        return tile(symbols)
+
+    monkeypatch.setattr(correlation, "Tile", counted)
+    monkeypatch.setattr(correlation, "cores", lambda _: 8)
+    for count in (32, 64):
+        noise = np.random.default_rng(count).normal(size=(count, 120))
+        rows = [(str(number), list(range(120)), each.tolist()) for number, each in enumerate(noise)]
+        received.value = 0
+
+        peers = correlation.closest_peers(small_frame(spark, rows, RETURNS), 1, tile_symbols=3)
+
+        closest = (np.corrcoef(noise) - 2 * np.eye(count)).argmax(axis=1)
+        found = {int(row.symbol): int(row.peer) for row in peers.collect()}
+        assert found == dict(enumerate(closest))
+        assert received.value == 4 * count
+
+
 def test_fills_equal_a_loop_over_the_bars(spark, any_chunking):
     chance = random.Random(0)
     opens = {name: [chance.choice([None, 0, -1, 5, 6, 7]) for _ in range(30)] for name in "AB"}
