@@ -13,11 +13,12 @@ from pyspark.sql import functions as F
 
 from chandlery.functions.arrays import count_below
 from chandlery.functions.columns import named
+from chandlery.functions.sizes import variable_bytes
 from chandlery.functions.times import day_of, epoch_hour
 from chandlery.functions.windows import earlier
 from chandlery.operators.joins import salted_join
 from chandlery.scratch import stage
-from chandlery.session import broadcast_rows, cores
+from chandlery.session import cores, may_broadcast
 
 SERIES = ("symbol", "bar_interval")
 _BLOCK = (*SERIES, "block_end")
@@ -39,13 +40,15 @@ class BlockIndex:
             packed = F.sort_array(F.collect_list(F.struct(time, *columns)))
         else:
             packed = F.arrays_zip(F.sort_array(F.collect_set(time)).alias("timestamp"))
-        written = Observation()
-        self._blocks = stage(
+        blocks = (
             candles.groupBy(*SERIES, period)
             .agg(F.max(time).alias("block_end"), packed.alias("packed"))
             .select(*_BLOCK, "packed", F.size("packed").alias("size"))
-            .observe(written, F.zeroifnull(F.sum("size")).alias("candles"))
         )
+        written = Observation()
+        totals = {name: F.zeroifnull(F.sum(name)) for name in ("size", "bytes")}
+        weighed = blocks.withColumn("bytes", variable_bytes(blocks.schema))
+        self._blocks = stage(weighed.observe(written, *named(totals)).drop("bytes"))
         before = F.sum("size").over(earlier(Window.partitionBy(*SERIES).orderBy("block_end")))
         self._directory = (
             self._blocks.withColumn("before", F.zeroifnull(before))
@@ -53,7 +56,8 @@ class BlockIndex:
             .agg(F.sort_array(F.collect_list(F.struct("block_end", "before"))).alias("blocks"))
             .selectExpr(*SERIES, "blocks.block_end AS block_ends", "blocks.before AS befores")
         )
-        self._is_small = written.get["candles"] <= broadcast_rows(candles.sparkSession)
+        measured = written.get
+        self._is_small = may_broadcast(candles.sparkSession, measured["size"], measured["bytes"])
         self._range_id = range_id
 
     def locate(self, ranges: DataFrame) -> DataFrame:

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from chandlery.functions.sizes import variable_bytes
 from chandlery.scratch import stage
-from chandlery.session import broadcast_bytes, broadcast_rows, chunk_rows
+from chandlery.session import broadcast_rows, chunk_rows, may_broadcast
 
 _MOST_BUSY_KEYS = 10_000
 
@@ -37,7 +37,7 @@ def fits_broadcast(frame: DataFrame) -> bool:
     """Whether the frame's rows and its uncompressed bytes are both within the session's limits."""
     spark, size = frame.sparkSession, variable_bytes(frame.schema)
     rows, used = frame.agg(F.count("*"), F.zeroifnull(F.sum(size))).first()
-    return rows <= broadcast_rows(spark) and used <= broadcast_bytes(spark)
+    return may_broadcast(spark, rows, used)
 
 
 def salted_join(rows: DataFrame, facts: DataFrame, keys: Sequence[str], by: str) -> DataFrame:

@@ -66,6 +66,11 @@ def broadcast_bytes(spark: SparkSession) -> int:
     return int(spark.conf.get(BROADCAST_BYTES, str(128 * 2**20)))
 
 
+def may_broadcast(spark: SparkSession, rows: int, size: int) -> bool:
+    """Whether a table of so many rows, with `size` bytes of texts and arrays, may be broadcast."""
+    return rows <= broadcast_rows(spark) and size <= broadcast_bytes(spark)
+
+
 def log_buckets(spark: SparkSession) -> int:
     """Buckets of a new stream's arrival log: by default one for every 8 cores, and at least 8."""
     return int(spark.conf.get(LOG_BUCKETS, str(max(8, cores(spark) // 8))))

@@ -11,6 +11,9 @@ from chandlery.operators.series import Series
 from chandlery.scratch import stage
 from chandlery.sources.snapshots import Snapshots
 
+# The most runs that the index refers to, however many there have been.
+_MOST_RUNS = 64
+
 
 class Bookmark:
     """Each symbol's last `bars` output rows, kept under `folder`. It serves one run.
@@ -18,7 +21,8 @@ class Bookmark:
     The rows must be resumable and keep the computation's input columns. They then give the windows
     their earlier bars, and the newest one gives the averages and positions their state. A run reads
     and writes only the rows of the symbols that it continues. An index with one row per symbol
-    names the run that wrote them last.
+    names the run that wrote them last. Once it names too many runs, the next one takes over the
+    symbols of the smaller half, so that resuming opens a bounded number of folders.
     """
 
     def __init__(self, spark: SparkSession, folder: str, bars: int) -> None:
@@ -36,18 +40,17 @@ class Bookmark:
         if self._index is None:
             return later_bars
         continued = stage(self._index.join(later_bars.rows.select("symbol").distinct(), "symbol"))
-        paths = [self._path(row.run) for row in continued.select("run").distinct().collect()]
-        if not paths:
+        runs = [row.run for row in continued.select("run").distinct().collect()]
+        if not runs:
             return later_bars
-        rows = stage(self._spark.read.parquet(*paths).join(continued, ["symbol", "run"], "semi"))
-        self._resumed = rows
+        self._resumed = rows = stage(self._rows(runs, continued))
         history = rows.select([name for name in later_bars.rows.columns if name in rows.columns])
         return later_bars.resume(history, rows.where("recency = 1"))
 
     def advance(self, new_rows: DataFrame) -> None:
         """Move on past the resumed series' output, which must include each symbol's last bars."""
         run = uuid.uuid4().hex
-        rows = stacked(new_rows, self._resumed).withColumn("run", F.lit(run))
+        rows = stacked(new_rows, self._resumed, self._taken_over()).withColumn("run", F.lit(run))
         latest = first_rows(rows, ["symbol"], [F.desc("timestamp")], self._bars, rank="recency")
         latest.write.parquet(self._path(run))
 
@@ -56,5 +59,19 @@ class Bookmark:
         others = None if self._index is None else self._index.join(moved, "symbol", "left_anti")
         self._indexes.write(stacked(moved, others))
 
+    def _taken_over(self) -> DataFrame | None:
+        """The rows of the resting symbols that move to this run to make room for it, if any."""
+        if self._index is None:
+            return None
+        smallest_first = self._index.groupBy("run").count().orderBy("count", "run").take(_MOST_RUNS)
+        if len(smallest_first) < _MOST_RUNS:
+            return None
+        rows = self._rows([row.run for row in smallest_first[: _MOST_RUNS // 2]], self._index)
+        return rows if self._resumed is None else rows.join(self._resumed, "symbol", "left_anti")
+
+    def _rows(self, runs: list[str], entries: DataFrame) -> DataFrame:
+        written = self._spark.read.parquet(*map(self._path, runs))
+        return written.join(entries, ["symbol", "run"], "left_semi")
+
     def _path(self, run: str) -> str:
         return f"{self._folder}/rows/{run}"

@@ -1,14 +1,18 @@
-"""What is broadcast is bounded in bytes, and a stream's log is sized for its cluster."""
+"""Broadcasts are bounded in bytes and bookmarks in runs, and logs are sized for their cluster."""
 
 import pytest
 from pyspark.sql import functions as F
 
 from chandlery.functions.sizes import variable_bytes
+from chandlery.operators.block_index import BlockIndex
 from chandlery.operators.joins import fits_broadcast, lookup
+from chandlery.operators.series import Series
 from chandlery.session import BROADCAST_BYTES, LOG_BUCKETS
+from chandlery.sources import bookmark
+from chandlery.sources.snapshots import Snapshots
 from chandlery.sources.table import Table
 from chandlery.streaming.runner import arrival_log
-from tests.support import assert_same_rows, closes_of, operators_in, plan_of, settings
+from tests.support import assert_same_rows, by_symbol, closes_of, operators_in, plan_of, settings
 
 
 def test_texts_are_measured_at_any_depth(spark):
@@ -41,6 +45,39 @@ def test_few_but_wide_facts_are_broadcast_only_as_far_as_they_fit(spark, room, b
     assert_same_rows(joined.collect(), rows.join(facts, "key", "left").collect())
 
 
+@pytest.mark.parametrize("room, broadcasts", [(10_000, True), (1_000, False)])
+def test_an_index_of_few_but_wide_candles_is_broadcast_only_if_it_fits(spark, room, broadcasts):
+    candles = closes_of(spark, AAA=[1, 2, 3]).withColumns(
+        {"bar_interval": F.lit("1h"), "note": F.lit("x" * 1_000)}
+    )
+    wanted = "0 AS id", "'AAA' AS symbol", "'1h' AS bar_interval", "1 AS first_bar", "3 AS past_bar"
+
+    with settings(spark, {BROADCAST_BYTES: room}):
+        index = BlockIndex(candles, "id", ["close", "note"])
+        found = index.unpack(spark.range(1).selectExpr(*wanted))
+
+    assert ("Broadcast" in plan_of(found)) == broadcasts
+    assert by_symbol(found)["AAA"]["close"] == [2, 3]
+
+
+def test_resting_symbols_move_on_so_that_a_bookmark_refers_to_few_runs(
+    spark, tmp_path, monkeypatch
+):
+    def resumed(bars):
+        mark = bookmark.Bookmark(spark, str(tmp_path), bars=3)
+        return mark, mark.resume(Series.of(bars))
+
+    monkeypatch.setattr(bookmark, "_MOST_RUNS", 2)
+    closes = {"A": [0, 0, 2], "B": [0], "C": [1], "D": [1], "E": [1, 1], "F": [2]}
+    bars = closes_of(spark, **closes)
+    for run in range(3):
+        arrived = bars.where(F.col("close") == run)
+        resumed(arrived)[0].advance(arrived)
+
+    assert Snapshots(spark, f"{tmp_path}/index").read().select("run").distinct().count() == 2
+    assert_same_rows(resumed(bars)[1].history.collect(), bars.collect())
+
+
 def test_an_arrival_log_keeps_the_buckets_that_it_started_with(spark, tmp_path):
     rows = closes_of(spark, **{f"S{number}": [1] for number in range(12)})
     schema = rows.schema.toDDL()
