@@ -24,6 +24,7 @@ from chandlery.llm.personal_data import redact_personal_data
 from chandlery.llm.sharding import write_shards
 from chandlery.llm.text_checks import CHECKS, check_texts
 from chandlery.llm.url_filter import ALLOW, BLOCK, junk_rules, keep_allowed, parse_rules
+from chandlery.llm.url_lists import keep_allowed_by_list, read_rules
 from chandlery.scratch import staging_area
 from chandlery.session import build_session
 
@@ -67,6 +68,10 @@ def _filter_urls(pages: DataFrame, rules: str, block_junk: bool = False, **optio
     return keep_allowed(pages, listed + (junk_rules() if block_junk else []), **options)
 
 
+def _filter_listed_urls(pages: DataFrame, lists: str, **options) -> DataFrame:
+    return keep_allowed_by_list(pages, read_rules(pages.sparkSession, lists), **options)
+
+
 _OPTIONS = {
     "texts-per-language": {"type": int, "help": "most texts from which a language is learned"},
     "languages": {"required": True, "help": "folder that learn-languages wrote"},
@@ -86,6 +91,7 @@ _OPTIONS = {
     "shards": {"required": True, "type": int, "help": "number of shards"},
     "band-height": {"type": int, "help": "most ancestors that a node of the trie is copied to"},
     "rules": {"required": True, "help": "text file with lines such as 'block example.org/ads/'"},
+    "lists": {"required": True, "help": "shared files with lines such as 'block example.org'"},
     "block-junk": {"action": "store_true", "help": "also block spam hosts and binary files"},
     "as-spelled": {"action": "store_true", "help": "match URLs with their ports, escapes and dots"},
     "default": {"choices": (ALLOW, BLOCK), "help": "verdict for a URL that no rule fits"},
@@ -131,6 +137,11 @@ _COMMANDS = {
         _writing(_filter_urls),
         ["rules", "block-junk", "as-spelled", "default"],
     ),
+    "filter-listed-urls": (
+        "keep the pages whose URL is allowed by lists of any length",
+        _writing(_filter_listed_urls),
+        ["lists", "as-spelled", "default"],
+    ),
 }
 
 

@@ -2,7 +2,8 @@
 
 Every place in every pattern is one bit of a long state, which is spread over 64-bit words. Reading
 a character shifts the state by one bit and keeps the places that take this character. A `*` lets
-the place before it stay set. All texts of a batch take each step together.
+the place before it stay set. All texts of a batch take each step together, until only the few
+longest are left. Those finish alone, with their state in one long integer.
 """
 
 from collections.abc import Sequence
@@ -16,6 +17,8 @@ from chandlery.llm.kernels.arrays import code_points, offsets_of
 
 # The texts that advance together hold about this many words of state, which fit a core's cache.
 _STATE_WORDS = 2**15
+# For up to this many texts, calling NumPy costs more than the step itself.
+_FEW_TEXTS = 16
 
 
 class Wildcard(Enum):
@@ -58,6 +61,7 @@ class Automaton:
                     taken = wild_rows if place is Wildcard.ONE else [rows[each] for each in place]
                     _set(self.enters, (taken,), bit)
             _set(self.accepting, (), bit)
+        self.long_masks = [tuple(map(_as_integer, pair)) for pair in zip(self.enters, self.stays)]
 
     def first_matches(self, texts: pa.Array) -> pa.Array:
         """For each text, the number of the first pattern that matches it, or null."""
@@ -77,15 +81,26 @@ class Automaton:
     def _run(self, symbols: np.ndarray, starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
         """The final states of texts that come longest first, so those unfinished are a prefix."""
         states = np.tile(self.initial, (len(starts), 1))
-        unfinished = np.searchsorted(-lengths, -np.arange(lengths[0]))
+        shared_steps = lengths[_FEW_TEXTS] if len(lengths) > _FEW_TEXTS else 0
+        unfinished = np.searchsorted(-lengths, -np.arange(shared_steps))
         for step, count in enumerate(unfinished):
             state, read = states[:count], symbols[starts[:count] + step]
             shifted = state << 1
             shifted[:, 1:] |= state[:, :-1] >> 63
             state &= self.stays[read]
             state |= shifted & self.enters[read]
+        for row in np.flatnonzero(lengths > shared_steps):
+            rest = symbols[starts[row] + shared_steps : starts[row] + lengths[row]]
+            states[row] = self._run_alone(states[row], rest)
         return states
 
+    def _run_alone(self, words: np.ndarray, symbols: np.ndarray) -> np.ndarray:
+        state = _as_integer(words)
+        for symbol in symbols.tolist():
+            enters, stays = self.long_masks[symbol]
+            state = (state << 1) & enters | state & stays
+        return np.frombuffer(state.to_bytes(words.nbytes, "little"), "<u8")
+
     def _first_accepted(self, states: np.ndarray) -> np.ndarray:
         accepted = states & self.accepting
         word = (accepted != 0).argmax(axis=1)
@@ -94,5 +109,9 @@ class Automaton:
         return np.where(bits != 0, self.first_bits.searchsorted(lowest, "right") - 1, -1)
 
 
+def _as_integer(words: np.ndarray) -> int:
+    return int.from_bytes(words.astype("<u8").tobytes(), "little")
+
+
 def _set(masks: np.ndarray, rows: tuple, bit: int) -> None:
     masks[*rows, bit // 64] |= np.uint64(1 << bit % 64)

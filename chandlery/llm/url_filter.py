@@ -2,7 +2,7 @@
 
 All rules are packed into one automaton (`kernels/shift_and.py`), strongest first, so the first that
 matches a URL decides. Its size follows the rules and not the data: a character of a URL costs a few
-word operations for every 64 characters of rules.
+word operations for every 64 characters of rules. `url_lists.py` takes lists too long for that.
 """
 
 import re
@@ -19,9 +19,10 @@ from chandlery.llm.kernels.shift_and import Automaton, Pattern, Wildcard
 from chandlery.llm.url_forms import TO_LOWER_CASE, normal_host, normal_path
 
 ALLOW, BLOCK = "allow", "block"
+RULING = "rule string, priority int, verdict string"
 _HOST_AND_PATH = r"://([^/?#]*)([^?#]*)"
 # Stands between host and path in the canonical form, since neither can hold it.
-_BARRIER = "#"
+BARRIER = "#"
 _WILDCARDS = {"*": Wildcard.RUN, "?": Wildcard.ONE}
 _PLACE = re.compile(r"\\(.)|\[([^\]]+)\]|(.)", re.DOTALL)
 
@@ -43,8 +44,8 @@ class UrlRule:
     priority: int = 0
 
     def __post_init__(self) -> None:
-        _require_verdict(self.verdict)
-        if not self.pattern or self.pattern.startswith("/") or _BARRIER in self.pattern:
+        require_verdict(self.verdict)
+        if not self.pattern or self.pattern.startswith("/") or BARRIER in self.pattern:
             raise ValueError(f"{self.pattern!r} must start with a host or *, and have no fragment")
 
     def places(self) -> Pattern:
@@ -53,7 +54,30 @@ class UrlRule:
         is_whole = [place[3] for place in _PLACE.finditer(path)][-1:] == ["$"]
         path = slash + (path[:-1] if is_whole else path)
         subdomains = _places(f"*.{host.translate(TO_LOWER_CASE)}")
-        return [*subdomains, _BARRIER, *_places(path), *([] if is_whole else [Wildcard.RUN])]
+        return [*subdomains, BARRIER, *_places(path), *([] if is_whole else [Wildcard.RUN])]
+
+
+class RuleMatcher:
+    """The automaton of `rules`, and what each of its matches means."""
+
+    def __init__(self, rules: Iterable[UrlRule], default: str = ALLOW) -> None:
+        require_verdict(default)
+        ranked = sorted(set(rules), key=_strongest_first)
+        outcomes = [(rule.pattern, rule.priority, rule.verdict) for rule in ranked]
+        fields = pa.struct({"rule": pa.string(), "priority": pa.int32(), "verdict": pa.string()})
+        self._automaton = Automaton([rule.places() for rule in ranked], BARRIER)
+        self._outcomes = pa.array([*outcomes, (None, None, default)], fields)
+
+    def decide(self, forms: pa.Array) -> pa.StructArray:
+        """The `RULING` for each `canonical_form`."""
+        winners = self._automaton.first_matches(forms)
+        return self._outcomes.take(winners.fill_null(len(self._outcomes) - 1))
+
+
+def require_verdict(verdict: str) -> None:
+    """Raise unless this is `ALLOW` or `BLOCK`."""
+    if verdict not in (ALLOW, BLOCK):
+        raise ValueError(f"a verdict is {ALLOW!r} or {BLOCK!r}, not {verdict!r}")
 
 
 def parse_rules(lines: Iterable[str], priority: int = 0) -> list[UrlRule]:
@@ -89,6 +113,19 @@ def path_of(url: Column) -> Column:
     return _field(url, 2)
 
 
+def canonical_form(url: Column, as_spelled: bool = False) -> Column:
+    """What rules are matched with: a dot, the host, the `BARRIER` and the path. It is never null.
+
+    With the dot, a host ends in `.name` both if it is that name and if it is a subdomain.
+    """
+
+    def normalised(forms: pa.Array) -> pa.Array:
+        return pa.array(map(_normalised, forms.to_pylist()), forms.type)
+
+    spelled = F.concat(F.lit("."), host_of(url), F.lit(BARRIER), path_of(url))
+    return spelled if as_spelled else F.arrow_udf(normalised, "string")(spelled)
+
+
 def ruling(
     url: Column, rules: Sequence[UrlRule], default: str = ALLOW, as_spelled: bool = False
 ) -> Column:
@@ -97,22 +134,8 @@ def ruling(
     Rules meet the normal forms of host and path (`url_forms.py`), so no user name, port, escape or
     `..` gets around one. With `as_spelled` they meet `host_of` and `path_of` as those are.
     """
-    _require_verdict(default)
-    ranked = sorted(set(rules), key=_strongest_first)
-    automaton = Automaton([rule.places() for rule in ranked], _BARRIER)
-    outcomes = [(rule.pattern, rule.priority, rule.verdict) for rule in ranked]
-    fields = pa.struct({"rule": pa.string(), "priority": pa.int32(), "verdict": pa.string()})
-    outcomes = pa.array([*outcomes, (None, None, default)], fields)
-
-    def decide(urls: pa.Array) -> pa.Array:
-        if not as_spelled:
-            urls = pa.array(map(_normalised, urls.to_pylist()), urls.type)
-        return outcomes.take(automaton.first_matches(urls).fill_null(len(outcomes) - 1))
-
-    # With a dot in front, a host ends in `.name` both if it is that name and if it is a subdomain.
-    canonical = F.concat(F.lit("."), host_of(url), F.lit(_BARRIER), path_of(url))
-    schema = "struct<rule: string, priority: int, verdict: string>"
-    return F.arrow_udf(in_slices(decide), schema)(canonical)
+    decide = F.arrow_udf(in_slices(RuleMatcher(rules, default).decide), RULING)
+    return decide(canonical_form(url, as_spelled))
 
 
 def judge_urls(
@@ -139,13 +162,8 @@ def keep_allowed(
 
 
 def _normalised(canonical: str) -> str:
-    host, _, path = canonical[1:].partition(_BARRIER)
-    return f".{normal_host(host)}{_BARRIER}{normal_path(path)}" if host or path else canonical
-
-
-def _require_verdict(verdict: str) -> None:
-    if verdict not in (ALLOW, BLOCK):
-        raise ValueError(f"a verdict is {ALLOW!r} or {BLOCK!r}, not {verdict!r}")
+    host, _, path = canonical[1:].partition(BARRIER)
+    return f".{normal_host(host)}{BARRIER}{normal_path(path)}" if host or path else canonical
 
 
 def _strongest_first(rule: UrlRule) -> tuple:
@@ -171,4 +189,4 @@ def _spelled_out(choices: str) -> str:
             raise ValueError(f"the range {ends[0]!r} runs backwards")
         return "".join(map(chr, range(ord(ends[1]), ord(ends[2]) + 1)))
 
-    return re.sub("(.)-(.)", between, choices).replace(_BARRIER, "")
+    return re.sub("(.)-(.)", between, choices).replace(BARRIER, "")
