@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from chandlery.llm import tokenization
-from chandlery.llm.conversation_trie import build_trie
+from chandlery.llm.conversation_trie import build_trie, restore_conversations
 from chandlery.llm.credentials import redact_credentials
 from chandlery.llm.exact_duplicates import drop_copies
 from chandlery.llm.filter_audit import audit_filters
@@ -25,6 +25,7 @@ from chandlery.llm.sharding import write_shards
 from chandlery.llm.text_checks import CHECKS, check_texts
 from chandlery.llm.url_filter import ALLOW, BLOCK, junk_rules, keep_allowed, parse_rules
 from chandlery.llm.url_lists import keep_allowed_by_list, read_rules
+from chandlery.operators.joins import stacked
 from chandlery.scratch import staging_area
 from chandlery.session import build_session
 
@@ -58,6 +59,17 @@ def _share_prefixes(turns: DataFrame, **options) -> DataFrame:
     return trie.nodes.join(trie.texts(), ["conv_id", "depth"], "left")
 
 
+def _pack_conversations(turns: DataFrame, out: str) -> None:
+    trie = build_trie(turns)
+    texts, stretches = trie.texts(), trie.stretches()
+    parts = texts.withColumn("part", F.lit("texts")), stretches.withColumn("part", F.lit("paths"))
+    stacked(*parts).write.partitionBy("part").parquet(out)
+
+
+def _unpack_conversations(packed: DataFrame) -> DataFrame:
+    return restore_conversations(packed.where("part = 'paths'"), packed.where("part = 'texts'"))
+
+
 def _audit_filters(docs: DataFrame, **options) -> DataFrame:
     failures = {name: F.col(name) for name in CHECKS}
     return audit_filters(check_texts(docs, **options), failures, F.col("source"))
@@ -131,6 +143,8 @@ _COMMANDS = {
         _writing(_share_prefixes),
         ["band-height"],
     ),
+    "pack-conversations": ("store shared openings once, reversibly", _pack_conversations, []),
+    "unpack-conversations": ("restore packed conversations", _writing(_unpack_conversations), []),
     "audit-filters": ("count what five text checks remove", _writing(_audit_filters), []),
     "filter-urls": (
         "keep the pages whose URL is allowed",

@@ -57,6 +57,18 @@ class PrefixTrie:
         once = contents.dropDuplicates(["conv_id", "digest"])
         return owned.join(once, ["conv_id", "digest"]).select(*_NODE, "role", "text")
 
+    def stretches(self) -> DataFrame:
+        """Each conversation's path, as runs of one `owner`'s nodes from depth `first` to `last`.
+
+        With `texts` they are all that `restore_conversations` needs. No run is longer than a lane.
+        """
+        return (
+            self.paths.where("depth > 0")
+            .groupBy("conv_id", "owner", quotient(F.col("depth"), _LANE_TURNS))
+            .agg(F.min("depth").alias("first"), F.max("depth").alias("last"))
+            .select("conv_id", "owner", "first", "last")
+        )
+
 
 def build_trie(
     turns: DataFrame,
@@ -93,6 +105,19 @@ def build_trie(
     return PrefixTrie(nodes, paths.select(*_NODE, "owner", "is_last"), turns, steps)
 
 
+def restore_conversations(stretches: DataFrame, texts: DataFrame) -> DataFrame:
+    """The `conv_id`, `turn`, `role` and `text` of all turns, from those two tables of a trie.
+
+    Turns are numbered from 0 in the trie's order, and a null role or text comes back empty. A
+    conversation without turns has no row. An opening that most conversations share is not
+    gathered in one task.
+    """
+    depth = F.explode(F.sequence("first", "last")).alias("depth")
+    spoken = texts.selectExpr("conv_id AS owner", "depth", "role", "text")
+    turns = lookup(stretches.select("conv_id", "owner", depth), spoken, ["owner", "depth"])
+    return turns.selectExpr("conv_id", "depth - 1 AS turn", "role", "text")
+
+
 def with_positions(turns: DataFrame, *ties: str) -> DataFrame:
     """Add each turn's `position` in its conversation, from 0, and whether it `is_last`.
 

@@ -64,3 +64,18 @@ def test_commands_for_urls_audits_and_conversations(spark, tmp_path):
     assert [row.doc_id for row in run(f"filter-urls --rules {tmp_path}/rules --block-junk")] == [2]
     assert sum(row.removed for row in run("audit-filters")) == 3 * 120
     assert {(row.text, row.saved_tokens) for row in run("share-prefixes")} == {(None, 4), ("hi", 4)}
+
+
+def test_packed_conversations_hold_shared_turns_once_and_come_back_whole(spark, tmp_path):
+    # The chat turns are made up: a copy, a prefix, two forks, and one that is longer than a lane.
+    chats = ["abc", "abc", "ab", "abd", "axc", ["a", None], "ab" + "z" * 5_000]
+    rows = [(n, at, "user", text) for n, chat in enumerate(chats) for at, text in enumerate(chat)]
+    turns = small_frame(spark, rows, "conv_id long, turn long, role string, text string")
+    turns.write.parquet(f"{tmp_path}/in")
+
+    main(["pack-conversations", f"{tmp_path}/in", f"{tmp_path}/packed"])
+    main(["unpack-conversations", f"{tmp_path}/packed", f"{tmp_path}/out"])
+
+    restored = sorted(spark.read.parquet(f"{tmp_path}/out").collect())
+    assert restored == [(*row[:3], row[3] or "") for row in rows]
+    assert spark.read.parquet(f"{tmp_path}/packed/part=texts").count() == 7 + 5_000
