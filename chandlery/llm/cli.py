@@ -59,11 +59,10 @@ def _share_prefixes(turns: DataFrame, **options) -> DataFrame:
     return trie.nodes.join(trie.texts(), ["conv_id", "depth"], "left")
 
 
-def _pack_conversations(turns: DataFrame, out: str) -> None:
+def _pack_conversations(turns: DataFrame) -> DataFrame:
     trie = build_trie(turns)
-    texts, stretches = trie.texts(), trie.stretches()
-    parts = texts.withColumn("part", F.lit("texts")), stretches.withColumn("part", F.lit("paths"))
-    stacked(*parts).write.partitionBy("part").parquet(out)
+    parts = {"texts": trie.texts(), "paths": trie.stretches()}
+    return stacked(*(rows.withColumn("part", F.lit(name)) for name, rows in parts.items()))
 
 
 def _unpack_conversations(packed: DataFrame) -> DataFrame:
@@ -143,7 +142,7 @@ _COMMANDS = {
         _writing(_share_prefixes),
         ["band-height"],
     ),
-    "pack-conversations": ("store shared openings once, reversibly", _pack_conversations, []),
+    "pack-conversations": ("store shared openings only once", _writing(_pack_conversations), []),
     "unpack-conversations": ("restore packed conversations", _writing(_unpack_conversations), []),
     "audit-filters": ("count what five text checks remove", _writing(_audit_filters), []),
     "filter-urls": (

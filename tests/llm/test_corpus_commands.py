@@ -78,4 +78,4 @@ def test_packed_conversations_hold_shared_turns_once_and_come_back_whole(spark,
 
     restored = sorted(spark.read.parquet(f"{tmp_path}/out").collect())
     assert restored == [(*row[:3], row[3] or "") for row in rows]
-    assert spark.read.parquet(f"{tmp_path}/packed/part=texts").count() == 7 + 5_000
+    assert spark.read.parquet(f"{tmp_path}/packed").where("part = 'texts'").count() == 7 + 5_000
