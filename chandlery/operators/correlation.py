@@ -7,11 +7,13 @@ reduced to one value per hour first, so the calendar bounds its vector.
 
 A vector is shuffled once for each panel that it meets. There are only as many panels as give every
 core a pair, so the shuffle grows in proportion to the symbols until a panel fills a task's memory.
+A task holds only the first panel of its pair. The second passes by one tile at a time.
 """
 
-from collections.abc import Callable
-from itertools import combinations_with_replacement, product
+from collections.abc import Callable, Iterator
+from itertools import groupby
 from math import ceil, sqrt
+from operator import itemgetter
 
 import numpy as np
 import pyarrow as pa
@@ -27,12 +29,17 @@ from chandlery.operators.joins import lookup
 from chandlery.operators.ordering import first_rows, with_running_totals
 from chandlery.operators.series import Series
 from chandlery.scratch import stage
-from chandlery.session import cores
+from chandlery.session import arrow_batches_of, cores
 
 # The symbols that are multiplied at once, which bounds the matrices.
 TILE_SYMBOLS = 512
 # A panel holds at most about this many returns, and this many tiles.
 _PANEL_RETURNS, _PANEL_TILES = 8_000_000, 16
+# Long histories fill a tile before its symbols do.
+_TILE_RETURNS = 1_000_000
+# A row is a whole history, so a batch of the usual size would hold much of a panel.
+_BATCH_BYTES = 2 * 2**20
+_PAIR = ("left_panel", "right_panel")
 
 
 def hourly_returns(candles: DataFrame | Series) -> DataFrame:
@@ -118,29 +125,50 @@ def _over_tile_pairs(
     returns = returns.where(F.size("hours") >= max(least_hours, 1))
     panels, count = _panels(returns, _PANEL_TILES * tile_symbols)
 
-    def tiles_of(members: pa.Table, panel: pa.Scalar) -> list[Tile]:
-        own = np.flatnonzero(members["panel"].to_numpy() == panel.as_py())
-        listed = own[members["place"].to_numpy()[own].argsort()]
-        cuts = range(tile_symbols, len(listed), tile_symbols)
-        return [Tile(members.take(rows)) for rows in np.split(listed, cuts)]
+    def reduce_pairs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        pair, held = None, []
+        for (first, second, panel), rows in groupby(_single_rows(batches), itemgetter(0)):
+            if (first, second) != pair:
+                pair, held = (first, second), []
+            for right in map(Tile, _tile_rows(map(itemgetter(1), rows), tile_symbols)):
+                if panel == first:
+                    held.append(right)
+                for left in held if panel == second else ():
+                    if left.overlap(right) >= least_hours:
+                        yield from reduce_pair(left, right).to_batches()
 
-    def reduce_group(key: tuple, members: pa.Table) -> pa.Table:
-        sides = [tiles_of(members, panel) for panel in dict.fromkeys(key)]
-        pairs = product(*sides) if len(sides) == 2 else combinations_with_replacement(*sides, 2)
-        return pa.concat_tables(
-            reduce_pair(left, right) for left, right in pairs if left.overlap(right) >= least_hours
-        )
-
-    pair = ["left_panel", "right_panel"]
     routes = _overlapping(panels, count, least_hours).withColumn(
-        "panel", F.explode(F.array_distinct(F.array(*pair)))
+        "panel", F.explode(F.array_distinct(F.array(*_PAIR)))
     )
-    return (
+    in_order = (
         returns.join(panels.select("symbol", "panel", "place"), "symbol")
         .join(routes, "panel")
-        .groupBy(*pair)
-        .applyInArrow(reduce_group, schema)
+        .repartition(*_PAIR)
+        .sortWithinPartitions(*_PAIR, "place")
     )
+    with arrow_batches_of(returns.sparkSession, _BATCH_BYTES):
+        return stage(in_order.mapInArrow(reduce_pairs, schema))
+
+
+def _single_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[tuple, pa.RecordBatch]]:
+    """Each symbol's pair of panels and own panel, and a view of its row."""
+    for batch in batches:
+        routes = zip(*(batch[name].to_pylist() for name in (*_PAIR, "panel")), strict=True)
+        for index, route in enumerate(routes):
+            yield route, batch.slice(index, 1)
+
+
+def _tile_rows(rows: Iterator[pa.RecordBatch], tile_symbols: int) -> Iterator[pa.Table]:
+    """Gather single rows until they fill a tile."""
+    gathered, size = [], 0
+    for row in rows:
+        gathered.append(row)
+        size += len(row["hours"][0])
+        if len(gathered) == tile_symbols or size >= _TILE_RETURNS:
+            yield pa.Table.from_batches(gathered)
+            gathered, size = [], 0
+    if gathered:
+        yield pa.Table.from_batches(gathered)
 
 
 def _panels(returns: DataFrame, most_symbols: int) -> tuple[DataFrame, int]:

@@ -1,6 +1,7 @@
 """The session, and the settings that bound how much data one task or one batch may hold."""
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
+from contextlib import contextmanager
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
@@ -39,6 +40,18 @@ def build_session(master: str | None = None, settings: dict | None = None) -> Sp
     return builder.getOrCreate()
 
 
+@contextmanager
+def arrow_batches_of(spark: SparkSession, size: int) -> Iterator[None]:
+    """Let the jobs that run inside the block send Python about `size` bytes of rows at a time."""
+    name = "spark.sql.execution.arrow.maxBytesPerBatch"
+    before = spark.conf.get(name)
+    spark.conf.set(name, str(size))
+    try:
+        yield
+    finally:
+        spark.conf.set(name, before)
+
+
 def small_frame(spark: SparkSession, rows: Sequence[tuple], schema: str) -> DataFrame:
     """A few rows as a DataFrame. Sent through Arrow, they need no Python worker to be read."""
     fields = StructType.fromDDL(schema)

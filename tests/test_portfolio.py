@@ -2,6 +2,7 @@
 
 import math
 import random
+from weakref import WeakSet
 
 import numpy as np
 import pytest
@@ -120,6 +121,26 @@ def test_a_vector_is_shuffled_no_more_often_as_the_symbols_double(spark, monkeyp
         assert received.value == 4 * count
 
 
+def test_a_task_holds_one_panel_while_the_other_passes_by(spark, monkeypatch):
+    overfull, held, tile = spark.sparkContext.accumulator(0), WeakSet(), correlation.Tile
+    tiles_in_panel = 8
+
+    def watched(symbols):
+        held.add(made := tile(symbols))
+        overfull.add(int(len(held) > tiles_in_panel + 2))
+        return made
+
+    monkeypatch.setattr(correlation, "Tile", watched)
+    monkeypatch.setattr(correlation, "cores", lambda _: 8)
+    noise = np.random.default_rng(0).normal(size=(32, 120)).tolist()
+    rows = [(f"{number:02}", list(range(120)), noise[number % 32]) for number in range(64)]
+
+    groups = correlation.moving_together(small_frame(spark, rows, RETURNS), tile_symbols=2)
+
+    assert sorted(groups.collect()) == [(f"{n:02}", f"{n % 32:02}", 2) for n in range(64)]
+    assert overfull.value == 0
+
+
 def test_fills_equal_a_loop_over_the_bars(spark, any_chunking):
     chance = random.Random(0)
     opens = {name: [chance.choice([None, 0, -1, 5, 6, 7]) for _ in range(30)] for name in "AB"}
