@@ -1,15 +1,14 @@
 """The sequential parts of a hidden Markov model with Gaussian observations (Rabiner, 1989).
 
 A run of bars acts on the state probabilities as one matrix. So stretches of a series are cut into
-short segments that advance side by side, and only the segments' matrices are taken in turn.
+short segments that advance side by side, and the segments' matrices are combined by doubling.
 
 Observations are arrays whose last axis holds the features. One with a NaN is missing: it fits
 every state equally, so the chain simply moves on.
 """
 
+import math
 from collections.abc import Sequence
-from functools import reduce
-from itertools import accumulate
 from typing import NamedTuple
 
 import numpy as np
@@ -17,6 +16,8 @@ import numpy as np
 SEGMENT_BARS = 64
 # No state is ever ruled out entirely, which keeps products of likelihoods away from zero.
 _LEAST_LIKELIHOOD = 1e-12
+# A product of so many likelihoods cannot underflow, so it needs no rescaling on the way.
+_UNSCALED_BARS = 8
 
 
 class Chain(NamedTuple):
@@ -33,15 +34,8 @@ def likelihoods(chain: Chain, observations: np.ndarray) -> tuple[np.ndarray, flo
 
     Also returns the sum of the logarithms of those best likelihoods, up to a constant.
     """
-    logs = []
-    for mean, covariance in zip(chain.means, chain.covariances):
-        centred = observations - mean
-        distance = np.einsum("...i,...i", centred @ np.linalg.inv(covariance), centred)
-        logs.append(-0.5 * (distance + np.linalg.slogdet(covariance)[1]))
-    logs = np.nan_to_num(np.stack(logs))
-    best = logs.max(axis=0)
-    fits = np.moveaxis(np.exp(logs - best).clip(_LEAST_LIKELIHOOD), 0, -1)
-    return np.ascontiguousarray(fits), best.sum()
+    fits, best_fit = _fits(chain, _terms(observations.reshape(-1, observations.shape[-1]).T))
+    return fits.T.reshape(*observations.shape[:-1], -1), best_fit
 
 
 def hand_over(
@@ -52,40 +46,50 @@ def hand_over(
     An opening holds the chances of the run's first state given all earlier bars. A closing says how
     well each state of the bar after the run explains all later bars.
     """
-    openings = accumulate(transfers[:-1], lambda v, run: _normalised(v @ run), initial=opening)
-    closings = accumulate(transfers[:0:-1], lambda v, run: _normalised(run @ v), initial=closing)
-    return np.array(list(openings)), np.array(list(closings))[::-1]
+    return _hand_over(transfers, np.array([len(transfers)]), opening[None], closing[None])
 
 
 class Stretches:
-    """Stretches of series under one chain. All but a series' last must be whole segments."""
+    """Stretches of series under one chain. All but a series' last must be whole segments.
+
+    Its arrays go by state or term, then by place within the segment, then by segment, so that each
+    step works on long rows of adjacent numbers.
+    """
 
     def __init__(self, chain: Chain, stretches: Sequence[np.ndarray]) -> None:
+        states, features = chain.means.shape
         self._transitions = chain.transitions
         self._lengths = np.array([len(stretch) for stretch in stretches])
-        self._cuts = np.cumsum(-(-self._lengths // SEGMENT_BARS))[:-1]
-        filler = np.full((SEGMENT_BARS, chain.means.shape[1]), np.nan)
-        padded = [np.vstack([bars, filler[: -len(bars) % SEGMENT_BARS]]) for bars in stretches]
-        # By place within the segment, segment and feature.
-        self._bars = np.vstack(padded).reshape(-1, *filler.shape).swapaxes(0, 1).copy()
-        self._fits, self._best_fit = likelihoods(chain, self._bars)
-
-        states = len(chain.shares)
-        transfers = np.tile(np.eye(states), (self._bars.shape[1], 1, 1))
-        for fits in self._fits:
-            stepped = (transfers * fits[:, None]).reshape(-1, states) @ chain.transitions
-            transfers = _normalised(stepped.reshape(len(fits), -1)).reshape(transfers.shape)
-        self._segment_transfers = np.split(transfers, self._cuts)
+        self._segments = -(-self._lengths // SEGMENT_BARS)
+        self._starts = (np.cumsum(self._segments) - self._segments) * SEGMENT_BARS
+        bars = np.full((features, self._segments.sum() * SEGMENT_BARS), np.nan)
+        for start, stretch in zip(self._starts, stretches, strict=True):
+            bars[:, start : start + len(stretch)] = stretch.T
+        by_place = bars.reshape(features, -1, SEGMENT_BARS).swapaxes(1, 2)
+        self._terms = _terms(by_place.reshape(features, -1))
+        fits, self._best_fit = _fits(chain, self._terms)
+        self._fits = fits.reshape(states, SEGMENT_BARS, -1)
+
+        # By the state after the segment, the state at its start, and the segment.
+        transfers = np.eye(states)[..., None]
+        for t in range(SEGMENT_BARS):
+            weighted = (transfers * self._fits[:, t, None]).reshape(states, -1)
+            transfers = (chain.transitions.T @ weighted).reshape(states, states, -1)
+            if (t + 1) % _UNSCALED_BARS == 0:
+                transfers /= transfers.sum(axis=(0, 1))
+        self._transfers = np.ascontiguousarray(transfers.T)
 
     def transfers(self) -> np.ndarray:
         """The matrix that takes each stretch's opening to that of the next, up to a factor."""
-        return np.array([reduce(_scaled_product, own) for own in self._segment_transfers])
+        per_stretch = np.split(self._transfers, np.cumsum(self._segments)[:-1])
+        return np.array([_product_of_all(own) for own in per_stretch])
 
     def filtered(self, openings: np.ndarray) -> np.ndarray:
         """Every bar's state probabilities, given all bars up to and including it."""
-        forward, _ = self._forward(self._boundaries(openings, np.ones_like(openings))[0])
-        padded = np.split(forward.swapaxes(0, 1), self._cuts)
-        return np.vstack([np.vstack(own)[:n] for own, n in zip(padded, self._lengths, strict=True)])
+        forward, _ = self._forward(_carried(self._transfers, self._segments, openings))
+        padded = forward.T.reshape(-1, len(forward))
+        spans = zip(self._starts, self._starts + self._lengths, strict=True)
+        return np.vstack([padded[start:stop] for start, stop in spans])
 
     def expected_counts(
         self, openings: np.ndarray, closings: np.ndarray
@@ -95,44 +99,93 @@ class Stretches:
         Row `s` holds the expected moves from state `s` to each state, then the flattened sum of the
         outer products of (1, features) over the bars in `s`: its count, sums and sums of squares.
         """
-        openings, closings = self._boundaries(openings, closings)
+        openings, closings = _hand_over(self._transfers, self._segments, openings, closings)
         forward, log_likelihood = self._forward(openings)
+        terms = self._terms.reshape(len(self._terms), SEGMENT_BARS, -1)
+        moves, sums = np.zeros_like(self._transitions), np.zeros((len(forward), len(terms)))
         # How well each state of the next bar explains that bar and all after it.
-        ahead = np.empty_like(forward)
-        ahead[-1] = closings
-        for t in range(SEGMENT_BARS - 1, 0, -1):
-            ahead[t - 1] = _normalised(self._fits[t] * (ahead[t] @ self._transitions.T))
-
-        seen = ~np.isnan(self._bars).any(axis=-1)
-        forward, ahead = forward[seen], ahead[seen]
-        joint = forward * (ahead @ self._transitions.T)
-        moves = (forward / _total(joint)).T @ ahead * self._transitions
-        terms = np.insert(self._bars[seen], 0, 1.0, axis=1)
-        moments = [((terms.T * weight) @ terms).ravel() for weight in _normalised(joint).T]
-        return np.hstack([moves, moments]), log_likelihood
-
-    def _boundaries(self, openings: np.ndarray, closings: np.ndarray) -> list[np.ndarray]:
-        per_stretch = map(hand_over, self._segment_transfers, openings, closings)
-        return [np.vstack(side) for side in zip(*per_stretch, strict=True)]
-
-    def _forward(self, expected: np.ndarray) -> tuple[np.ndarray, float]:
-        forward, log_likelihood = np.empty_like(self._fits), self._best_fit
-        for t, fits in enumerate(self._fits):
-            evidence = _total(joint := expected * fits)
-            forward[t] = joint / evidence
-            expected = forward[t] @ self._transitions
+        ahead = closings.T
+        for t in reversed(range(SEGMENT_BARS)):
+            later = self._transitions @ ahead
+            weights = forward[:, t] * (terms[0, t] / (forward[:, t] * later).sum(axis=0))
+            moves += weights @ ahead.T
+            sums += (weights * later) @ terms[:, t].T
+            ahead = self._fits[:, t] * later
+            ahead /= ahead.sum(axis=0)
+
+        size = math.isqrt(2 * len(terms))
+        rows, columns = np.triu_indices(size)
+        moments = np.empty((len(sums), size, size))
+        moments[:, rows, columns] = moments[:, columns, rows] = sums
+        counts = np.hstack([moves * self._transitions, moments.reshape(len(sums), -1)])
+        return counts, log_likelihood
+
+    def _forward(self, openings: np.ndarray) -> tuple[np.ndarray, float]:
+        forward, log_likelihood, expected = np.empty_like(self._fits), self._best_fit, openings.T
+        for t in range(SEGMENT_BARS):
+            joint = expected * self._fits[:, t]
+            evidence = joint.sum(axis=0)
+            expected = self._transitions.T @ np.divide(joint, evidence, out=forward[:, t])
             log_likelihood += np.log(evidence).sum()
         return forward, log_likelihood
 
 
-def _scaled_product(first: np.ndarray, second: np.ndarray) -> np.ndarray:
-    product = first @ second
-    return product / product.sum()
+def _terms(features: np.ndarray) -> np.ndarray:
+    """Per column, the upper triangle of the outer product of (1, features); 0 if one is missing."""
+    size = len(features) + 1
+    pairs = np.transpose(np.triu_indices(size))
+    seen = ~np.isnan(features).any(axis=0)
+    terms = np.empty((len(pairs), len(seen)))
+    terms[0], terms[1:size] = seen, features
+    terms[1:size, np.flatnonzero(~seen)] = 0
+    for term, (one, other) in zip(terms[size:], pairs[size:], strict=True):
+        np.multiply(terms[one], terms[other], out=term)
+    return terms
+
+
+def _fits(chain: Chain, terms: np.ndarray) -> tuple[np.ndarray, float]:
+    """`likelihoods` with a row per state. A Gaussian's logarithm is linear in the `_terms`."""
+    weights = []
+    for mean, covariance in zip(chain.means, chain.covariances, strict=True):
+        centring = np.column_stack([-mean, np.eye(len(mean))])
+        form = centring.T @ np.linalg.inv(covariance) @ centring
+        form[0, 0] += np.linalg.slogdet(covariance)[1]
+        weights.append((form * (np.eye(len(form)) / 2 - 1))[np.triu_indices(len(form))])
+    logs = np.array(weights) @ terms
+    best = logs.max(axis=0)
+    logs -= best
+    np.maximum(logs, math.log(_LEAST_LIKELIHOOD), out=logs)
+    return np.exp(logs, out=logs), best.sum()
 
 
-def _total(values: np.ndarray) -> np.ndarray:
-    return (values @ np.ones(values.shape[-1]))[..., None]
+def _hand_over(
+    transfers: np.ndarray, runs: np.ndarray, openings: np.ndarray, closings: np.ndarray
+) -> tuple[np.ndarray, np.ndarray]:
+    """`hand_over` for stretches that lie end to end, each with its number of `runs`."""
+    backwards = _carried(transfers[::-1].swapaxes(1, 2), runs[::-1], closings[::-1])
+    return _carried(transfers, runs, openings), backwards[::-1]
 
 
-def _normalised(values: np.ndarray) -> np.ndarray:
-    return values / _total(values)
+def _carried(transfers: np.ndarray, runs: np.ndarray, openings: np.ndarray) -> np.ndarray:
+    """Each stretch's opening as it arrives at each of its runs."""
+    reaching = np.concatenate([transfers[:1], transfers[:-1]])
+    # A matrix of equal rows forgets all that came before it, which keeps the stretches apart.
+    reaching[np.cumsum(runs) - runs] = openings[:, None]
+    for level in range(int(runs.max() - 1).bit_length()):
+        distance = 2**level
+        reaching[distance:] = _scaled_product(reaching[:-distance], reaching[distance:])
+    arriving = reaching.sum(axis=1)
+    return arriving / arriving.sum(axis=1, keepdims=True)
+
+
+def _product_of_all(matrices: np.ndarray) -> np.ndarray:
+    while len(matrices) > 1:
+        paired = _scaled_product(matrices[:-1:2], matrices[1::2])
+        matrices = np.concatenate([paired, matrices[2 * len(paired) :]])
+    return matrices[0]
+
+
+def _scaled_product(first: np.ndarray, second: np.ndarray) -> np.ndarray:
+    product = first @ second
+    product *= 1 / np.einsum("nij->n", product)[:, None, None]
+    return product

@@ -3,6 +3,7 @@
 A hidden Markov model is trained by expectation-maximisation. In each pass tasks sum expected counts
 over stretches of the series, and only those sums come back. A series of several stretches hands its
 state probabilities across them exactly, so the cuts change neither the model nor the labels.
+The stretches are packed once. A pass only scans them, and only cut series need the hand-over.
 
 Features and labels use no later bars, so with a saved model the resulting `regime` can stand in
 for the moving-average regime in `operators.trades`.
@@ -10,6 +11,7 @@ for the moving-average regime in `operators.trades`.
 
 import math
 from collections.abc import Iterator
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -21,11 +23,14 @@ from chandlery.functions.numbers import clamped, finite
 from chandlery.indicators import Rsi
 from chandlery.kernels.markov import SEGMENT_BARS, Chain, Stretches, hand_over
 from chandlery.operators.candles import tradable
+from chandlery.operators.chunking import long_series, short_series
+from chandlery.operators.groups import map_groups
 from chandlery.operators.indicators import with_indicators
+from chandlery.operators.joins import stacked
 from chandlery.operators.series import Series
 from chandlery.schema import KEY_SCHEMA
 from chandlery.scratch import stage, staging_area
-from chandlery.session import chunk_rows
+from chandlery.session import chunk_rows, may_broadcast
 from chandlery.sources.snapshots import Snapshots
 
 FEATURES = ("move", "spread", "volume")
@@ -37,6 +42,7 @@ _BARS_AT_ONCE = 100_000
 _FIRST_PERSISTENCE = 0.98
 # Added to every variance, so that the identical bars of a halt cannot collapse a state.
 _VARIANCE_FLOOR = 0.01
+_STRETCH_KEY = "symbol string, stretch bigint"
 _LABELS = f"{KEY_SCHEMA}, state int, probability double, expected_move double"
 _STATES = (
     "state int, share double, transitions array<double>, mean array<double>,"
@@ -83,10 +89,12 @@ def learn_states(
     """
     prior = chain = _first_guess(states)
     with staging_area(features.rows.sparkSession):
-        stretches, bars, previous = _stretches(features), features.rows.count(), -math.inf
+        whole, cut = _stretches(features, with_times=False)
+        cut_count = 0 if cut is None else cut.count()
+        bars, previous = features.rows.count(), -math.inf
         for _ in range(most_passes):
-            bounded = _with_boundaries(stretches, chain, features.is_split)
-            counts, log_likelihood = _summed_counts(bounded, chain)
+            parts = [whole, _with_boundaries(cut, cut_count, chain)] if cut_count else [whole]
+            counts, log_likelihood = _summed_counts(parts, chain)
             chain = _most_likely(counts, prior)
             if abs(log_likelihood - previous) <= tolerance * bars:
                 break
@@ -118,8 +126,9 @@ def label_states(features: Series, chain: Chain) -> DataFrame:
                 }
             )
 
-    bounded = _with_boundaries(_stretches(features), chain, features.is_split)
-    labelled = bounded.mapInArrow(label, _LABELS)
+    whole, cut = _stretches(features, with_times=True)
+    parts = [whole] if cut is None else [whole, _with_boundaries(cut, cut.count(), chain)]
+    labelled = stacked(*(part.mapInArrow(label, _LABELS) for part in parts))
     return labelled.withColumn("regime", F.when(F.col("expected_move") > 0, 1).otherwise(-1))
 
 
@@ -135,21 +144,45 @@ def load_states(table: Snapshots) -> Chain:
     return Chain(*map(np.array, parts))
 
 
-def _stretches(features: Series) -> DataFrame:
-    """One row per stretch of about a chunk, with its times and features as parallel arrays."""
-    rows = features.rows
-    longest = rows.agg(F.max("bars_so_far")).first()[0] if features.is_split else 0
+def _stretches(features: Series, with_times: bool) -> tuple[DataFrame, DataFrame | None]:
+    """The series that are one stretch each, and the stretches of about a chunk of any others."""
+    rows, first = features.rows, F.lit(0).cast("long")
+    if not features.is_split:
+        return _packed(rows.withColumn("stretch", first), with_times), None
+    longest = long_series(rows).agg(F.max("bars_so_far")).first()[0]
     length = max(chunk_rows(rows.sparkSession), math.isqrt(longest or 0))
-    stretch = F.expr(f"(bars_so_far - 1) div {length + -length % SEGMENT_BARS}").alias("stretch")
-    bars = F.sort_array(F.collect_list(F.struct("timestamp", *FEATURES))).alias("bars")
-    arrays = [f"bars.{name}" for name in ("timestamp", *FEATURES)]
-    return stage(rows.groupBy("symbol", stretch).agg(bars).select("symbol", "stretch", *arrays))
+    stretch = F.expr(f"(bars_so_far - 1) div {length + -length % SEGMENT_BARS}")
+    return (
+        _packed(short_series(rows).withColumn("stretch", first), with_times),
+        _packed(long_series(rows).withColumn("stretch", stretch), with_times),
+    )
+
 
+def _packed(bars: DataFrame, with_times: bool) -> DataFrame:
+    """One staged row per `stretch`, with each feature as the bytes of its doubles in time order.
 
-def _with_boundaries(stretches: DataFrame, chain: Chain, is_split: bool) -> DataFrame:
-    """Add each stretch's `opening` and `closing`, folded from one matrix per stretch."""
-    if not is_split:
-        return stretches
+    Spark copies bytes in one piece, but would convert an array number by number in every pass.
+    """
+    key = ["symbol", "stretch"]
+
+    def pack(stretch: pa.Table) -> pa.Table:
+        row = {name: stretch[name].take([0]) for name in key}
+        for name in FEATURES:
+            row[name] = pa.array([stretch[name].to_numpy().tobytes()], pa.binary())
+        if with_times:
+            times = stretch["timestamp"].take(np.arange(len(stretch))).combine_chunks()
+            row["timestamp"] = pa.ListArray.from_arrays([0, len(times)], times)
+        return pa.table(row)
+
+    fields = [_STRETCH_KEY, *(f"{name} binary" for name in FEATURES)]
+    if with_times:
+        fields.append(f"timestamp array<{dict(bars.dtypes)['timestamp']}>")
+    narrow = bars.select(*key, "timestamp", *FEATURES)
+    return stage(map_groups(narrow, key, "timestamp", pack, ", ".join(fields)))
+
+
+def _with_boundaries(stretches: DataFrame, count: int, chain: Chain) -> DataFrame:
+    """Add `opening` and `closing` to `count` stretches, folded from one matrix per stretch."""
     states = len(chain.shares)
 
     def summarise(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -164,28 +197,28 @@ def _with_boundaries(stretches: DataFrame, chain: Chain, is_split: bool) -> Data
         names = ["symbol", "stretch", "opening", "closing"]
         return pa.table([series["symbol"], series["stretch"], *ends], names)
 
-    key = "symbol string, stretch bigint"
     boundaries = (
         stretches.drop("timestamp")
-        .mapInArrow(summarise, f"{key}, transfer array<double>")
+        .mapInArrow(summarise, f"{_STRETCH_KEY}, transfer array<double>")
         .groupBy("symbol")
-        .applyInArrow(fold, f"{key}, opening array<double>, closing array<double>")
+        .applyInArrow(fold, f"{_STRETCH_KEY}, opening array<double>, closing array<double>")
     )
+    if may_broadcast(stretches.sparkSession, count, 2 * count * chain.shares.nbytes):
+        boundaries = F.broadcast(boundaries)
     return stretches.join(boundaries, ["symbol", "stretch"])
 
 
 def _unpacked(
     batches: Iterator[pa.RecordBatch], chain: Chain
 ) -> Iterator[tuple[pa.RecordBatch, Stretches]]:
-    """The rows of `_stretches`, a bounded number of bars at a time."""
+    """The rows of `_packed`, a bounded number of bars at a time."""
     for batch in batches:
-        lengths = batch[FEATURES[0]].value_lengths().to_numpy()
-        portions = np.cumsum(lengths + SEGMENT_BARS) // _BARS_AT_ONCE
-        for portion in np.unique(portions):
-            rows = batch.filter(portions == portion)
-            values = [rows[name].flatten().to_numpy(zero_copy_only=False) for name in FEATURES]
-            ends = np.cumsum(lengths[portions == portion])
-            yield rows, Stretches(chain, np.split(np.column_stack(values), ends[:-1]))
+        columns = [[np.frombuffer(each.as_buffer()) for each in batch[name]] for name in FEATURES]
+        portions = np.cumsum([len(values) + SEGMENT_BARS for values in columns[0]]) // _BARS_AT_ONCE
+        starts = np.unique(portions, return_index=True)[1]
+        for start, stop in pairwise([*starts, len(batch)]):
+            own = zip(*(column[start:stop] for column in columns), strict=True)
+            yield batch[start:stop], Stretches(chain, [np.array(values).T for values in own])
 
 
 def _boundaries(rows: pa.RecordBatch, chain: Chain) -> tuple[np.ndarray, np.ndarray]:
@@ -196,8 +229,8 @@ def _boundaries(rows: pa.RecordBatch, chain: Chain) -> tuple[np.ndarray, np.ndar
     return openings, np.ones_like(openings)
 
 
-def _summed_counts(stretches: DataFrame, chain: Chain) -> tuple[np.ndarray, float]:
-    """`Stretches.expected_counts` over all stretches."""
+def _summed_counts(parts: list[DataFrame], chain: Chain) -> tuple[np.ndarray, float]:
+    """`Stretches.expected_counts` over the stretches of all parts."""
     states = len(chain.shares)
     cells = states * (states + (len(FEATURES) + 1) ** 2) + 1
 
@@ -207,10 +240,11 @@ def _summed_counts(stretches: DataFrame, chain: Chain) -> tuple[np.ndarray, floa
             total += np.append(*own.expected_counts(*_boundaries(rows, chain)))
         yield pa.record_batch({"cell": np.arange(cells), "total": total})
 
-    per_task = stretches.drop("timestamp").mapInArrow(count, "cell bigint, total double")
+    # Each part is summed by itself, so that the whole series do not wait for the hand-over.
+    per_task = (part.mapInArrow(count, "cell bigint, total double") for part in parts)
     sums = np.zeros(cells)
-    for cell, total in per_task.groupBy("cell").sum("total").collect():
-        sums[cell] = total
+    for cell, total in stacked(*(own.groupBy("cell").sum("total") for own in per_task)).collect():
+        sums[cell] += total
     return sums[:-1].reshape(states, -1), sums[-1]
 
 

@@ -187,6 +187,30 @@ def test_training_ignores_the_chunks_and_refuses_to_stop_unsettled(spark):
         learn(most_passes=2)
 
 
+def test_a_training_pass_visits_only_the_cut_series_twice(spark, monkeypatch):
+    visits, unpacked = spark.sparkContext.accumulator(0), market_states._unpacked
+
+    def counted(batches, chain):
+        for rows, stretches in unpacked(batches, chain):
+            visits.add(len(rows))
+            yield rows, stretches
+
+    def after_one_pass():
+        return market_states.learn_states(market_states.state_features(bars), tolerance=np.inf)
+
+    long, _ = market_with_two_moods(spark, seed=4)
+    opening = long.where(F.col("timestamp") < instant(hour(90)))
+    bars = long.unionByName(opening.withColumn("symbol", F.explode(F.lit(list("BCDEF")))))
+    uncut = after_one_pass()
+    monkeypatch.setattr(market_states, "_unpacked", counted)
+    with settings(spark, {CHUNK_ROWS: 640}):
+        in_three = after_one_pass()
+
+    assert visits.value == 5 + 2 * 3
+    for found, wanted in zip(in_three, uncut, strict=True):
+        np.testing.assert_allclose(found, wanted, rtol=1e-6)
+
+
 def test_every_tradable_bar_gets_a_state_despite_halts_and_junk(spark, awkward_dir):
     labels = models.learned_regimes(spark, awkward_dir)
 
