@@ -2,6 +2,7 @@
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 
 # Hours that are spread out into dense matrices at a time.
 _SLAB_HOURS = 4_096
@@ -10,43 +11,56 @@ _ILL_CONDITIONED = 1e-4
 
 
 class Tile:
-    """Symbols in name order, with their hourly returns as flat arrays."""
+    """Symbols in name order, each with its hourly returns in time order.
+
+    `hours` lists the hours of all its symbols once, and a return keeps only its place in that list.
+    So a tile takes about ten bytes a return, and it is built without a copy of all its rows.
+    """
 
     def __init__(self, symbols: pa.Table) -> None:
-        symbols = symbols.sort_by("symbol")
-        hours, returns = (symbols[name].combine_chunks() for name in ("hours", "returns"))
-        self.names = symbols["symbol"].combine_chunks()
-        self.hours = hours.flatten().to_numpy()
-        self.returns = returns.flatten().to_numpy()
-        self.owners = np.repeat(np.arange(len(symbols)), hours.value_lengths().to_numpy())
-        self.first, self.last = self.hours.min(), self.hours.max()
+        order = pc.sort_indices(symbols["symbol"]).to_pylist()
+        hours, returns = (
+            [symbols[name][row].values.to_numpy() for row in order] for name in ("hours", "returns")
+        )
+        self.names = symbols["symbol"].take(order).combine_chunks()
+        self.hours = np.sort(pc.unique(pa.chunked_array(hours)).to_numpy())
+        self.first, self.last = self.hours[0], self.hours[-1]
+        self._places, self._returns, narrowest = [], [], np.min_scalar_type(len(self.hours))
+        for own_hours, own_returns in zip(hours, returns, strict=True):
+            in_time = own_hours.argsort(kind="stable")
+            self._places.append(self.hours.searchsorted(own_hours[in_time]).astype(narrowest))
+            self._returns.append(own_returns[in_time])
 
     def overlap(self, other: "Tile") -> int:
         """The hours that lie within the spans of both tiles, which no pair can exceed."""
         return max(0, min(self.last, other.last) - max(self.first, other.first) + 1)
 
     def dense(self, hours: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """Two symbol-by-hour matrices: 1 where there is a return, and the returns (else 0)."""
-        wanted = np.isin(self.hours, hours)
-        cells = self.owners[wanted], np.searchsorted(hours, self.hours[wanted])
-        present, values = np.zeros((2, len(self.names), len(hours)))
-        present[cells], values[cells] = 1.0, self.returns[wanted]
-        return present, values
+        """Two matrices over some of its `hours`: 1 where there is a return, and those (else 0)."""
+        wanted = self.hours.searchsorted(hours)
+        bounds = np.array([wanted[0], wanted[-1] + 1], self._places[0].dtype)
+        # The returns of all other hours land in a spare last column.
+        column_of = np.full(len(self.hours), len(hours))
+        column_of[wanted] = np.arange(len(hours))
+        present, values = np.zeros((2, len(self.names), len(hours) + 1))
+        for row, (places, returns) in enumerate(zip(self._places, self._returns, strict=True)):
+            start, stop = places.searchsorted(bounds)
+            columns = column_of.take(places[start:stop])
+            present[row][columns], values[row][columns] = 1.0, returns[start:stop]
+        return present[:, :-1], values[:, :-1]
 
     def series(self, index: int) -> tuple[np.ndarray, np.ndarray]:
         """One symbol's hours and returns."""
-        start, stop = np.searchsorted(self.owners, [index, index + 1])
-        return self.hours[start:stop], self.returns[start:stop]
+        return self.hours[self._places[index]], self._returns[index]
 
 
 def correlate(left: Tile, right: Tile, least_hours: int) -> tuple[np.ndarray, np.ndarray]:
     """The correlation (NaN where there is none) and the common hours of every pair."""
     count, x, y, xx, yy, xy = sums = np.zeros((6, len(left.names), len(right.names)))
-    shared = np.intersect1d(left.hours, right.hours)
+    shared = np.intersect1d(left.hours, right.hours, assume_unique=True)
     with np.errstate(all="ignore"):
         for start in range(0, len(shared), _SLAB_HOURS):
-            (p, a), (q, b) = (tile.dense(shared[start:][:_SLAB_HOURS]) for tile in (left, right))
-            sums += [p @ q.T, a @ q.T, p @ b.T, (a * a) @ q.T, p @ (b * b).T, a @ b.T]
+            sums += _sums(left, right, shared[start:][:_SLAB_HOURS])
         x_scatter, y_scatter = xx - x * x / count, yy - y * y / count
         result = (xy - x * y / count) / (np.sqrt(x_scatter) * np.sqrt(y_scatter))
 
@@ -96,6 +110,13 @@ def spanning_links(left: Tile, right: Tile, linked: np.ndarray) -> pa.Table:
     return pa.table([members, firsts], schema=pa.schema({"node": "string", "other": "string"}))
 
 
+def _sums(left: Tile, right: Tile, hours: np.ndarray) -> list[np.ndarray]:
+    """Every pair's count, sums, sums of squares and sum of products over some common hours."""
+    (p, a), (q, b) = left.dense(hours), right.dense(hours)
+    count, x, y, xy = p @ q.T, a @ q.T, p @ b.T, a @ b.T
+    return [count, x, y, np.square(a, out=a) @ q.T, p @ np.square(b, out=b).T, xy]
+
+
 def _pearson(one: tuple[np.ndarray, np.ndarray], other: tuple[np.ndarray, np.ndarray]) -> float:
     """One pair's correlation from centred returns, or NaN if either is constant where they meet."""
     _, *common = np.intersect1d(one[0], other[0], assume_unique=True, return_indices=True)

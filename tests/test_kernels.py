@@ -2,13 +2,16 @@
 
 import math
 import statistics
+import tracemalloc
 from itertools import pairwise, product
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
+from chandlery.kernels.correlation import Tile, correlate
 from chandlery.kernels.markov import SEGMENT_BARS, Chain, Stretches, hand_over, likelihoods
 from chandlery.kernels.rolling import trailing_moments, trailing_sums
 from chandlery.kernels.smoothing import State, smooth
@@ -114,3 +117,25 @@ def test_persistent_states_are_remembered_across_segments_and_stretches():
     np.testing.assert_allclose(cut.filtered(openings), expected)
     for found, wanted in zip(cut.expected_counts(openings, closings), uncut, strict=True):
         np.testing.assert_allclose(found, wanted)
+
+
+def test_a_tile_is_compact_and_correlates_over_gaps_in_any_order():
+    draws = np.random.default_rng(0)
+    hours = np.array([draws.permutation(9_000)[:6_000] for _ in range(30)])
+    returns = draws.normal(size=hours.shape)
+    names = [f"{number:02}" for number in range(len(hours))]
+    rows = pa.table({"symbol": names, "hours": list(hours), "returns": list(returns)})
+    first = Tile(rows[:1])
+
+    tracemalloc.start()
+    before = pa.total_allocated_bytes()
+    others = Tile(rows[1:])
+    used = tracemalloc.get_traced_memory()[0] + pa.total_allocated_bytes() - before
+    tracemalloc.stop()
+
+    assert used < 12 * returns[1:].size
+    (correlations,), (counts,) = correlate(first, others, 100)
+    for other in range(1, len(hours)):
+        common, left, right = np.intersect1d(hours[0], hours[other], return_indices=True)
+        expected = np.corrcoef(returns[0, left], returns[other, right])[0, 1]
+        assert (counts[other - 1], correlations[other - 1]) == (len(common), close_to(expected))
