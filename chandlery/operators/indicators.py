@@ -78,14 +78,14 @@ def with_indicators(
     return frame.drop(*CHUNK_COLUMNS) if series.is_split and bars is not series else frame
 
 
-def combine_indicators(*tables: DataFrame) -> DataFrame:
+def combine_indicators(*tables: DataFrame, key: Sequence[str] = KEY) -> DataFrame:
     """Join separately stored indicator tables into one row per bar that is in all of them.
 
     A column that several tables hold is taken from the first.
     """
 
     def join(left: DataFrame, right: DataFrame) -> DataFrame:
-        return left.join(right.drop(*set(left.columns) - set(KEY)), list(KEY))
+        return left.join(right.drop(*set(left.columns) - set(key)), list(key))
 
     return reduce(join, tables)
 

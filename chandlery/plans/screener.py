@@ -8,10 +8,12 @@ from pyspark.sql import functions as F
 
 from chandlery.indicators import Indicator
 from chandlery.operators.candles import candle_series, of_symbols
-from chandlery.operators.chunking import CHUNK_COLUMNS
+from chandlery.operators.chunking import CHUNK, CHUNK_COLUMNS, both_parts, long_series, short_series
 from chandlery.operators.coverage import with_is_new
 from chandlery.operators.indicators import combine_indicators, with_indicators
+from chandlery.operators.joins import stacked
 from chandlery.operators.screens import cross_markers
+from chandlery.operators.series import Series
 from chandlery.operators.strategy import INPUTS, READINGS, indicator_families, lookback
 from chandlery.operators.vsa_views import AXES, complete_points, extent, recent_points
 from chandlery.parameters import DEFAULT_PARAMS, StrategyParams
@@ -19,7 +21,13 @@ from chandlery.plans.reports import count_where
 from chandlery.schema import KEY
 from chandlery.scratch import stage, stage_result, staging_area
 from chandlery.sources.bookmark import Bookmark
-from chandlery.sources.bucketed import BucketedSnapshots, in_buckets
+from chandlery.sources.bucketed import (
+    PIECE,
+    BucketedSnapshots,
+    in_buckets,
+    joining_session,
+    stage_by_symbol,
+)
 from chandlery.sources.snapshots import publish
 from chandlery.sources.table import Table
 
@@ -76,28 +84,33 @@ def store_families(
 ) -> DataFrame:
     """Write the `FAMILY_TABLES`, and return them joined by bar.
 
-    They share their `buckets`, by default one per shuffle partition. Laying those out takes one
-    shuffle for all four, and neither this join nor any later one takes another.
+    They share their `buckets`, by default one per shuffle partition. Only candles are shuffled to
+    lay those out. The indicators, which are several times as large, are written where they arise.
     """
-    families = indicator_families(params)
-    with staging_area(candles.sparkSession):
-        columns = list(dict.fromkeys(name for each in families for name in _table_columns(each)))
-        frame = with_indicators(candle_series(candles), *families, columns=columns)
-        frame = stage(in_buckets(frame.select(columns), buckets))
-        tables = {
-            name: frame.select(_table_columns(family))
-            for name, family in zip(FAMILY_TABLES, families, strict=True)
-        }
-        written = publish(folder, partial(BucketedSnapshots, buckets=buckets), **tables)
-    return combine_indicators(*written.values())
+    spark, families = candles.sparkSession, indicator_families(params)
+    with staging_area(spark):
+        series = candle_series(candles).select(*INPUTS)
+        short, long = _short_in_buckets(series, buckets), _long_in_pieces(series, families)
+        tables = {}
+        for name, family in zip(FAMILY_TABLES, families, strict=True):
+            columns = _table_columns(family)
+            own = with_indicators(short, family, columns=columns).withColumn(PIECE, F.col("symbol"))
+            tables[name] = stacked(own, long).select(*columns, PIECE)
+        publish(folder, partial(BucketedSnapshots, buckets=buckets), **tables)
+    return read_families(spark, folder)
 
 
 def read_families(
     spark: SparkSession, folder: str, names: Sequence[str] = FAMILY_TABLES
 ) -> DataFrame:
-    """The named tables that `store_families` last wrote, joined by bar without a shuffle."""
-    tables = (BucketedSnapshots(spark, f"{folder}/{name}").read() for name in names)
-    return combine_indicators(*tables)
+    """The named tables that `store_families` last wrote, joined by bar without a shuffle.
+
+    The result belongs to a `joining_session`, as do temporary views that are made of it.
+    """
+    session = joining_session(spark)
+    tables = [BucketedSnapshots(session, f"{folder}/{name}").read() for name in names]
+    key = [*KEY, PIECE] if all(PIECE in table.columns for table in tables) else KEY
+    return combine_indicators(*tables, key=key).drop(PIECE)
 
 
 def extend_indicators(
@@ -127,5 +140,22 @@ def extend_indicators(
     return added
 
 
+def _short_in_buckets(series: Series, buckets: int | None) -> Series:
+    """The series that were left whole: typed, rid of repeats and staged in their buckets."""
+    short = series.transform(short_series) if series.is_split else series
+    bars = short.transform(partial(in_buckets, buckets=buckets, by="symbol")).bars()
+    staged = stage_by_symbol(bars.drop(*CHUNK_COLUMNS), buckets)
+    return Series(staged, series.keys, series.order, is_split=False)
+
+
+def _long_in_pieces(series: Series, families: Sequence[Indicator]) -> DataFrame | None:
+    """All families along any series that were cut. A chunk's rows lie together, as one piece."""
+    if not series.is_split:
+        return None
+    columns = [name for family in families for name in _table_columns(family)]
+    rows = long_series(with_indicators(series, *families, columns=columns))
+    return rows.withColumn(PIECE, F.concat_ws("#", "symbol", CHUNK))
+
+
 def _table_columns(family: Indicator) -> list[str]:
     return [*KEY, "close", *family.columns(), *family.smoothed_columns()]

@@ -1,62 +1,95 @@
 """Tables with a row per bar that can be joined to each other without a shuffle.
 
-They are bucketed by symbol and time together, so a busy symbol is spread over all buckets. Spark
+They are bucketed by `piece`, which is a short series or one chunk of a long one. So a busy symbol
+is spread over all buckets, and what windows compute along a series is already in its bucket. Spark
 knows a table's buckets only through its catalog, so each gets an entry for as long as it takes to
 write or open it. The entry is that of an external table, whose files outlive it.
 """
 
 import uuid
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 
 from chandlery.schema import KEY
-from chandlery.scratch import hadoop_path
+from chandlery.scratch import hadoop_path, scratch_path
 from chandlery.sources.folders import matching
 from chandlery.sources.snapshots import Snapshots
 
+PIECE = "piece"
+
+# Version 2 of Parquet stores the times of consecutive bars as their differences.
+_ENCODING = {"compression": "zstd", "parquet.writer.version": "v2"}
+
 
 @dataclass(frozen=True)
 class BucketedSnapshots(Snapshots):
     """`Snapshots` whose files lie in a folder `buckets_<number>`, sorted by symbol and time.
 
     `buckets` matters only for writing, and is by default the number of shuffle partitions.
+    The column `by` picks a row's bucket. In a table without it, symbol and time do.
     """
 
     buckets: int | None = None
+    by: str = PIECE
 
     def write(self, rows: DataFrame) -> DataFrame:
         """Make `rows` the output. Pass them through `in_buckets` first, or the files are many."""
         buckets = _bucket_count(self.spark, self.buckets)
         with self.next_path() as path, _catalog_entry(self.spark) as name:
-            writer = rows.write.bucketBy(buckets, *KEY).sortBy(*KEY)
+            writer = rows.write.options(**_ENCODING)
+            writer = writer.bucketBy(buckets, *self._bucket_key(rows)).sortBy(*KEY)
             writer.saveAsTable(name, "parquet", path=self._absolute(f"{path}/buckets_{buckets}"))
             return self.spark.table(name)
 
     def _open(self, path: str) -> DataFrame:
         ((folder,),) = matching(self.spark, path, "buckets_*")
         files, buckets = f"{path}/{folder}", int(folder.removeprefix("buckets_"))
-        columns, key = self.spark.read.parquet(files).schema.toDDL(), ", ".join(KEY)
+        rows = self.spark.read.parquet(files)
+        columns, key = rows.schema.toDDL(), ", ".join(self._bucket_key(rows))
         location = self._absolute(files).replace("\\", "\\\\").replace("'", "\\'")
         with _catalog_entry(self.spark) as name:
             self.spark.sql(
                 f"CREATE TABLE {name} ({columns}) USING parquet CLUSTERED BY ({key})"
-                f" SORTED BY ({key}) INTO {buckets} BUCKETS LOCATION '{location}'"
+                f" SORTED BY ({', '.join(KEY)}) INTO {buckets} BUCKETS LOCATION '{location}'"
             )
             return self.spark.table(name)
 
+    def _bucket_key(self, rows: DataFrame) -> Sequence[str]:
+        return [self.by] if self.by in rows.columns else KEY
+
     def _absolute(self, path: str) -> str:
         """The catalog would look for a relative path in the warehouse."""
         file_system, location = hadoop_path(self.spark, path)
         return str(file_system.makeQualified(location))
 
 
-def in_buckets(rows: DataFrame, buckets: int | None = None) -> DataFrame:
-    """The rows with one bucket in each partition, in the order in which they will be stored."""
-    count = _bucket_count(rows.sparkSession, buckets)
-    return rows.repartition(count, *KEY).sortWithinPartitions(*KEY)
+def in_buckets(rows: DataFrame, buckets: int | None = None, by: str = PIECE) -> DataFrame:
+    """The rows with one bucket in each partition."""
+    return rows.repartition(_bucket_count(rows.sparkSession, buckets), by)
+
+
+def stage_by_symbol(bars: DataFrame, buckets: int | None = None) -> DataFrame:
+    """Stage bars that are `in_buckets` by symbol. Windows along them then need no shuffle."""
+    spark = bars.sparkSession
+    return BucketedSnapshots(spark, scratch_path(spark), buckets, by="symbol").write(bars)
+
+
+def joining_session(spark: SparkSession) -> SparkSession:
+    """A session with the same settings, which joins by bar within the buckets of the pieces.
+
+    By default Spark shuffles tables whose buckets go by only a part of the join's key, for fear of
+    skew. Pieces are of bounded size, but the caller's other joins should keep that protection.
+    """
+    session = spark.newSession()
+    inherited = session.conf.getAll
+    for name, value in spark.conf.getAll.items():
+        if inherited.get(name) != value:
+            session.conf.set(name, value)
+    session.conf.set("spark.sql.requireAllClusterKeysForCoPartition", "false")
+    return session
 
 
 def _bucket_count(spark: SparkSession, buckets: int | None) -> int:

@@ -3,6 +3,9 @@
 import pytest
 from pyspark.sql import functions as F
 
+from chandlery.operators.indicators import with_indicators
+from chandlery.operators.strategy import indicator_families
+from chandlery.parameters import DEFAULT_PARAMS
 from chandlery.plans.backtest import run_backtest
 from chandlery.plans.maintenance import compact_raw, validate_raw
 from chandlery.plans.screener import extend_indicators, read_families, store_families
@@ -11,7 +14,9 @@ from chandlery.queries.common_sql import CANDLE, STORED_BARS, events, traded
 from chandlery.queries.indicators_sql import INDICATOR_FRAME
 from chandlery.queries.strategy_sql import SIGNALS
 from chandlery.schema import KEY
+from chandlery.session import CHUNK_ROWS
 from chandlery.sources.bookmark import Bookmark
+from chandlery.sources.bucketed import BucketedSnapshots
 from chandlery.sources.snapshots import Snapshots
 from chandlery.sources.store import CandleStore
 from chandlery.sources.table import Table
@@ -19,6 +24,7 @@ from tests.support import (
     about,
     assert_matches_sql,
     assert_same_rows,
+    bars_of,
     operators_in,
     plan_of,
     run_sql,
@@ -103,3 +109,24 @@ def test_stored_families_join_without_a_shuffle_then_and_later(spark, raw, awkwa
 
     assert len(joined.inputFiles()) == 4 * 5
     assert spark.catalog.listTables() == []
+
+
+def zigzag(bars: int) -> dict[str, list]:
+    close = [100.0 + number * 7 % 13 for number in range(bars)]
+    high = [price + 1 + number % 3 for number, price in enumerate(close)]
+    return {"high": high, "low": [99.0] * bars, "close": close, "volume": close[::-1]}
+
+
+def test_families_of_short_series_go_straight_to_their_tables(spark, tmp_path, stagings):
+    bars = bars_of(spark, LONG=zigzag(600), SHORT=zigzag(220))
+
+    with settings(spark, {CHUNK_ROWS: 250, "spark.sql.autoBroadcastJoinThreshold": -1}):
+        joined = store_families(bars, str(tmp_path))
+
+    assert not [frame for frame, _ in stagings if "vsa_momentum" in frame.columns]
+    assert operators_in(plan_of(joined))["Exchange"] == 0
+    assert spark.conf.get("spark.sql.requireAllClusterKeysForCoPartition") == "true"
+    pieces = BucketedSnapshots(spark, f"{tmp_path}/rsi").read().groupBy("piece").count()
+    assert sorted(size for _, size in pieces.collect()) == [100, 220, 250, 250]
+    expected = with_indicators(bars, *indicator_families(DEFAULT_PARAMS))
+    assert_same_rows(joined.collect(), expected.select(joined.columns).collect())
