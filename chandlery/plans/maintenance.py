@@ -1,20 +1,27 @@
 """Jobs that turn the raw append-only store into typed, checked and coarser tables."""
 
 from collections.abc import Sequence
+from functools import partial
+from math import ceil
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from chandlery.functions.columns import any_of
+from chandlery.functions.times import day_of
 from chandlery.operators.candles import candle_series, coerce_numbers, resample, with_broken_rules
-from chandlery.operators.joins import stacked
+from chandlery.operators.joins import lookup, stacked
 from chandlery.operators.ordering import latest_rows
 from chandlery.operators.series import Series
 from chandlery.schema import KEY, NUMBERS
 from chandlery.scratch import stage, staging_area
+from chandlery.session import chunk_rows, cores
 from chandlery.sources.snapshots import publish
 from chandlery.sources.store import CandleStore
 
+# A task that groups rows by candle takes about as many as fill this number of chunks.
+_TASK_CHUNKS = 4
+
 
 def import_raw(store: CandleStore, raw: DataFrame) -> DataFrame:
     """Replace the store's candles by the raw store's bars, and return them as written."""
@@ -32,9 +39,14 @@ def compact_raw(store: CandleStore, raw: DataFrame) -> DataFrame:
     disagree = any_of(
         (F.min(name) < F.max(name)) | F.count(name).between(1, copies - 1) for name in NUMBERS
     )
-    bars = stage(latest_rows(coerce_numbers(raw), KEY, "row_id", copies=copies, conflicts=disagree))
+    row_count = raw.count()
+    ordinary, crowded = _split_off_crowded_days(coerce_numbers(raw))
+    merge = partial(latest_rows, keys=KEY, order="row_id", copies=copies, conflicts=disagree)
+    merged = merge(_dealt_by_key(ordinary, row_count))
+    bars = stage(merged if crowded is None else merged.unionByName(merge(crowded)))
     written = store.replace(bars)
-    if not written.groupBy(*KEY).count().where("count > 1").isEmpty():
+    keys = _dealt_by_key(written.select(*KEY), row_count)
+    if not keys.groupBy(*KEY).count().where("count > 1").isEmpty():
         raise RuntimeError(f"{store.path} holds a symbol and time more than once")
 
     return (
@@ -76,3 +88,28 @@ def derive_intervals(candles: DataFrame, folder: str, intervals: Sequence[str])
             for interval in intervals
         }
         return stacked(*publish(folder, **tables).values())
+
+
+def _dealt_by_key(rows: DataFrame, most_rows: int) -> DataFrame:
+    """The rows in partitions of bounded size, with those of one candle together.
+
+    Most candles have one row. Grouping them before the shuffle would save nothing, and would keep
+    an entry in memory for each row of a file, however well that is compressed.
+    """
+    spark = rows.sparkSession
+    tasks = ceil(most_rows / (_TASK_CHUNKS * chunk_rows(spark)))
+    return rows.repartition(max(tasks, cores(spark)), *KEY)
+
+
+def _split_off_crowded_days(rows: DataFrame) -> tuple[DataFrame, DataFrame | None]:
+    """The ordinary rows, and those of any days on which a symbol has more than a task should take.
+
+    Only such a day can hide a candle with so many copies that they must be merged before a shuffle.
+    """
+    dated, cell = rows.withColumn("bar_date", day_of(F.col("timestamp"))), ["symbol", "bar_date"]
+    sizes = dated.groupBy(*cell).agg(F.count("*").alias("day_rows"))
+    crowded = stage(sizes.where(F.col("day_rows") > _TASK_CHUNKS * chunk_rows(rows.sparkSession)))
+    if crowded.isEmpty():
+        return rows, None
+    marked, is_ordinary = lookup(dated, crowded, cell, "left"), F.isnull("day_rows")
+    return tuple(marked.where(side).select(rows.columns) for side in (is_ordinary, ~is_ordinary))

@@ -13,7 +13,7 @@ from chandlery.queries.common import raw_candles
 from chandlery.queries.common_sql import CANDLE, STORED_BARS, events, traded
 from chandlery.queries.indicators_sql import INDICATOR_FRAME
 from chandlery.queries.strategy_sql import SIGNALS
-from chandlery.schema import KEY
+from chandlery.schema import KEY, NUMBERS
 from chandlery.session import CHUNK_ROWS
 from chandlery.sources.bookmark import Bookmark
 from chandlery.sources.bucketed import BucketedSnapshots
@@ -130,3 +130,21 @@ def test_families_of_short_series_go_straight_to_their_tables(spark, tmp_path, s
     assert sorted(size for _, size in pieces.collect()) == [100, 220, 250, 250]
     expected = with_indicators(bars, *indicator_families(DEFAULT_PARAMS))
     assert_same_rows(joined.collect(), expected.select(joined.columns).collect())
+
+
+def test_compaction_groups_a_bounded_number_of_candles_in_a_task(spark, tmp_path, stagings):
+    raw = spark.range(11_000, numPartitions=1).selectExpr(
+        "id AS row_id",
+        "if(id < 8000, 'AAA', 'STUCK') AS symbol",
+        "timestampadd(HOUR, if(id < 8000, id, 0), TIMESTAMP_NTZ '2025-01-01') AS timestamp",
+        *(f"string(id) AS {name}" for name in NUMBERS),
+    )
+    store = CandleStore(spark, str(tmp_path))
+
+    with settings(spark, {CHUNK_ROWS: 250}):
+        report = compact_raw(store, raw).collect()
+
+    assert sorted(report) == [("AAA", 8_000, 8_000, 0, 0), ("STUCK", 3_000, 1, 1, 1)]
+    assert store.read().where("symbol = 'STUCK'").first().close == 10_999
+    (merged,) = (staged for _, staged in stagings if "copies" in staged.columns)
+    assert max(size for _, size in merged.groupBy("_metadata.file_name").count().collect()) <= 1_000
