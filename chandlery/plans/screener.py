@@ -3,15 +3,17 @@
 from collections.abc import Sequence
 from functools import partial
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from chandlery.functions.times import day_of
+from chandlery.functions.windows import earlier
 from chandlery.indicators import Indicator
 from chandlery.operators.candles import candle_series, of_symbols
 from chandlery.operators.chunking import CHUNK, CHUNK_COLUMNS, both_parts, long_series, short_series
 from chandlery.operators.coverage import with_is_new
 from chandlery.operators.indicators import combine_indicators, with_indicators
-from chandlery.operators.joins import stacked
+from chandlery.operators.joins import lookup, stacked
 from chandlery.operators.screens import cross_markers
 from chandlery.operators.series import Series
 from chandlery.operators.strategy import INPUTS, READINGS, indicator_families, lookback
@@ -134,12 +136,33 @@ def extend_indicators(
         rows = with_indicators(series, *families, columns=columns, resumable=True)
         return rows.drop(*CHUNK_COLUMNS, "context_from")
 
-    added = stage_result(spark, compute)
-    Table(spark, f"{folder}/indicators").append_missing(added, KEY)
-    bookmark.advance(added)
+    table = Table(spark, f"{folder}/indicators")
+    if table.exists():
+        added = stage_result(spark, compute)
+        table.append_missing(added, KEY)
+    else:
+        with staging_area(spark):
+            added = table.start_with(compute(), KEY)
+    bookmark.advance(_last_days(added, lookback(params)))
     return added
 
 
+def _last_days(bars: DataFrame, count: int) -> DataFrame:
+    """The bars of the days that hold each symbol's last `count`, found from their keys alone."""
+    day = day_of(F.col("timestamp"))
+    later_days = earlier(Window.partitionBy("symbol").orderBy(F.desc("day")))
+    older = (
+        bars.groupBy("symbol", day.alias("day"))
+        .count()
+        .withColumn("later_bars", F.sum("count").over(later_days))
+        .where(F.col("later_bars") >= count)
+        .groupBy("symbol")
+        .agg(F.max("day").alias("last_old_day"))
+    )
+    is_old = (day <= F.col("last_old_day")).eqNullSafe(True)
+    return lookup(bars, older, how="left").where(~is_old).select(bars.columns)
+
+
 def _short_in_buckets(series: Series, buckets: int | None) -> Series:
     """The series that were left whole: typed, rid of repeats and staged in their buckets."""
     short = series.transform(short_series) if series.is_split else series

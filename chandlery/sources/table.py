@@ -68,6 +68,18 @@ class Table:
         """Add rows, in files of even size that are sorted by `order`."""
         self._write(rows, order)
 
+    def start_with(self, rows: DataFrame, order: Sequence[str]) -> DataFrame:
+        """Write the first rows of the table, and return them as read back.
+
+        A first load is the largest, so it is computed once and not shuffled: each task writes a
+        file, sorted by `order`, to each partition that it has rows for.
+        """
+        if self.exists():
+            raise FileExistsError(f"there is a table at {self.path}")
+        folders = self._columns() | self._open_folders(())
+        self._write_in_place(rows.withColumns(folders), order, folders)
+        return replace(self, schema=rows.schema.toNullable().toDDL()).read().select(rows.columns)
+
     def append_missing(self, rows: DataFrame, key: Sequence[str]) -> DataFrame:
         """Add and return the rows whose key is not stored, which makes a job safe to repeat.
 
@@ -147,9 +159,12 @@ class Table:
     def _write(self, rows: DataFrame, order: Sequence[str], **inner_folders: Column) -> None:
         folders = self._columns() | inner_folders
         laid_out = rows.withColumns(folders).hint("rebalance", *self._columns())
+        self._write_in_place(laid_out, order, folders)
+
+    def _write_in_place(self, rows: DataFrame, order: Sequence[str], folders: Columns) -> None:
         if order:
-            laid_out = laid_out.sortWithinPartitions(*dict.fromkeys([*folders, *order]))
-        laid_out.write.mode("append").partitionBy(*folders).parquet(self.path)
+            rows = rows.sortWithinPartitions(*dict.fromkeys([*folders, *order]))
+        rows.write.mode("append").partitionBy(*folders).parquet(self.path)
 
     def _path_of(self, names: Names) -> str:
         return "/".join([self.path, *names])

@@ -148,3 +148,16 @@ def test_compaction_groups_a_bounded_number_of_candles_in_a_task(spark, tmp_path
     assert store.read().where("symbol = 'STUCK'").first().close == 10_999
     (merged,) = (staged for _, staged in stagings if "copies" in staged.columns)
     assert max(size for _, size in merged.groupBy("_metadata.file_name").count().collect()) <= 1_000
+
+
+def test_a_first_run_writes_its_rows_once_and_ranks_only_the_last_days(
+    spark, tmp_path, stagings, monkeypatch
+):
+    offered = []
+    monkeypatch.setattr(Bookmark, "advance", lambda _, rows: offered.append(rows))
+
+    added = extend_indicators(bars_of(spark, OLD=zigzag(960), NEW=zigzag(30)), str(tmp_path))
+
+    assert added.count() == 990
+    assert not [frame for frame, _ in stagings if "rsi" in frame.columns]
+    assert dict(offered[0].groupBy("symbol").count().collect()) == {"OLD": 9 * 24, "NEW": 30}
